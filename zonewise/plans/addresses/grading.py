@@ -42,6 +42,12 @@ def addresses(sources: Sources, *extra: str) -> DataFrame:
     return clean(spread(raw_addresses(sources, *extra), "id"))
 
 
+def addresses_of(rows: DataFrame, sources: Sources) -> DataFrame:
+    """The cleaned addresses that some rows point to with ``enderecoid``, each once."""
+    wanted = rows.selectExpr("enderecoid AS id").distinct()
+    return clean(spread(raw_addresses(sources), "id").join(wanted, "id"))
+
+
 class Grader:
     """Grades cleaned addresses against the city's neighbourhoods.
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from zonewise.functions.geometry import bounds, to_wkt, vertex_count
 from zonewise.operators.columns import nan_to_null
 from zonewise.operators.partitioning import spread
-from zonewise.plans.boundaries.zones import NEIGHBOURHOODS, REGIONS
 from zonewise.sources.archives import (
     ACCEPTED,
     IS_ACCEPTED,
@@ -22,7 +21,7 @@ from zonewise.sources.archives import (
     read_archive_folder,
     reproject,
 )
-from zonewise.sources.catalog import Source, Sources
+from zonewise.sources.catalog import NEIGHBOURHOODS, REGIONS, Source, Sources
 from zonewise.sources.tables import StoredTable
 from zonewise.workspace import cached, materialize_measuring, output_folder
 

@@ -9,10 +9,7 @@ from zonewise.functions.geometry import bounds, from_wkt, vertex_count
 from zonewise.functions.text import name_key, sentence_case
 from zonewise.operators.ranking import top_per_key
 from zonewise.operators.spatial_join import ZoneIndex
-from zonewise.sources.catalog import Source, Sources
-
-NEIGHBOURHOODS = "bairros"
-REGIONS = "regionais"
+from zonewise.sources.catalog import NEIGHBOURHOODS, REGIONS, Source, Sources
 
 # The neighbourhood layer also holds parks and other areas. Neighbourhoods proper are of this kind.
 NEIGHBOURHOOD_KIND = "DIVISA DE BAIRROS"

@@ -10,6 +10,10 @@ from zonewise.operators.columns import conform, normalize_columns
 
 CATALOG_PREFIX = "catalog:"
 
+# The two boundary layers, as the column camada names them.
+NEIGHBOURHOODS = "bairros"
+REGIONS = "regionais"
+
 SCHEMAS: dict[str, dict[str, str]] = {
     "atendimento": {
         "id": "bigint",
