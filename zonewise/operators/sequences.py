@@ -12,26 +12,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def microseconds(moment: str) -> str:
-    """SQL for a zoneless timestamp as microseconds since 1970, whatever the session's time zone."""
-    return f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {moment})"
+def _interval(length: timedelta) -> str:
+    return f"INTERVAL {length // timedelta(microseconds=1)} MICROSECONDS"
 
 
-def time_slice(moment: str, width: timedelta) -> str:
-    """SQL for the start, in :func:`microseconds`, of the slice of time that holds a timestamp."""
-    return f"({microseconds(moment)} - pmod({microseconds(moment)}, {width // timedelta(microseconds=1)}L))"
+def _time_slice(moment: str, width: timedelta) -> str:
+    """SQL for the number of the slice that holds a zoneless timestamp.
+
+    ``timestampdiff`` and ``unix_micros`` would pass through the session's time zone; subtraction does not.
+    """
+    return f"({moment} - TIMESTAMP_NTZ '0001-01-01') DIV {_interval(width)}"
 
 
 def episodes(events: DataFrame, key: str, moment: str, gap: timedelta) -> DataFrame:
     """Runs of a key's events with no pause longer than ``gap``: ``started``, ``ended`` and ``events``."""
     # No pause within a slice as wide as the gap can end an episode, so each slice folds to one row.
-    slices = events.groupBy(key, F.expr(time_slice(moment, gap))).agg(
+    slices = events.groupBy(key, F.expr(_time_slice(moment, gap))).agg(
         F.min(moment).alias("started"), F.max(moment).alias("ended"), F.count("*").alias("events")
     )
     in_order = f"OVER (PARTITION BY {key} ORDER BY started)"
-    pause = f"timestampdiff(MICROSECOND, lag(ended) {in_order}, started)"
+    opens = f"started - lag(ended) {in_order} > {_interval(gap)} AS opens"
     return (
-        slices.selectExpr(key, "started", "ended", "events", f"{pause} > {gap // timedelta(microseconds=1)}L AS opens")
+        slices.selectExpr(key, "started", "ended", "events", opens)
         .selectExpr("*", f"count_if(opens) {in_order} AS episode")
         .groupBy(key, "episode")
         .agg(F.min("started").alias("started"), F.max("ended").alias("ended"), F.sum("events").alias("events"))
@@ -45,7 +47,7 @@ def state_periods(
     """Fold a change log, unique by key and time, into ``version``, ``valid_from`` and ``valid_to`` per state."""
     in_slice = f"OVER (PARTITION BY {key}, slice ORDER BY {moment})"
     runs = (
-        changes.selectExpr(key, moment, state, f"{time_slice(moment, slice_width)} AS slice")
+        changes.selectExpr(key, moment, state, f"{_time_slice(moment, slice_width)} AS slice")
         .selectExpr("*", f"{state} <=> lag({state}) {in_slice} AS repeated")
         .where("NOT repeated")
         .selectExpr("* EXCEPT (repeated)", f"row_number() {in_slice} AS run", f"lead({moment}) {in_slice} AS run_end")

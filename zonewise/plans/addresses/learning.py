@@ -1,8 +1,9 @@
 """Guessing the real neighbourhood of addresses without a coordinate, from those that have one.
 
 The model is naive Bayes over two clues, the postal code and the typed name. It is trained by
-counting and applied by joining. A rare postal code leans on its sector, a rare sector or name on
-the whole city, and an official name starts with a vote for its own neighbourhood.
+counting and applied by joining. A rare postal code leans on ever shorter leading parts of itself,
+and finally on the whole city. A name that is official, or nearly so, starts with votes for that
+neighbourhood, which places even misspellings that training never saw.
 """
 
 from __future__ import annotations
@@ -12,57 +13,66 @@ from pyspark.sql import functions as F
 
 from zonewise.operators.joins import lookup
 from zonewise.plans.addresses.grading import IS_LOCATED, Grader, addresses
+from zonewise.plans.addresses.names import suggest_names
 from zonewise.sources.catalog import Source, Sources
 from zonewise.workspace import materialize
 
 # One located address in five is held out of training, to measure the model on.
 SPLIT = f"CASE WHEN NOT {IS_LOCATED} THEN 'apply' WHEN id % 5 = 0 THEN 'test' ELSE 'train' END"
 
-_SECTOR_DIGITS = 5
+_POSTAL_AREA_DIGITS = (5, 6, 8)
 _OFFICIAL_NAME_VOTES = 2
 
 
+def _tally(votes: DataFrame, clue: str) -> DataFrame:
+    """Per value of the clue, a ``tally`` with the votes ``by_label`` and their ``total``."""
+    per_label = votes.where(f"{clue} IS NOT NULL").groupBy(clue, "label").agg(F.sum("votes").alias("votes"))
+    tally = "struct(map_from_entries(collect_list(struct(label, votes))) AS by_label, sum(votes) AS total) AS tally"
+    return per_label.groupBy(clue).agg(F.expr(tally))
+
+
+def _shares(tally: str, fallback: str) -> str:
+    """SQL for each label's share of a tally, with one more vote that is split as in ``fallback``."""
+    share = f"(coalesce({tally}.by_label[label], 0) + share) / (coalesce({tally}.total, 0) + 1)"
+    return f"zip_with(labels, {fallback}, (label, share) -> {share})"
+
+
 def _scored(sources: Sources) -> DataFrame:
     """Every address with the ``labels`` seen in training, its ``scores`` for them, and their ``total``."""
     grader = Grader(sources)
     examples = materialize(
         grader.grade(addresses(sources)).selectExpr(
             "id",
+            "cep",
+            "bairro_chave",
             f"{SPLIT} AS split",
             "bairro_coordenada AS label",
-            "bairro_chave",
             "IF(mapped, bairro_original, NULL) AS typed_label",
-            "cep",
-            f"left(cep, {_SECTOR_DIGITS}) AS sector",
         )
     )
     training = examples.where("split = 'train'").withColumn("votes", F.lit(1))
 
-    # There is one row per official neighbourhood at most.
+    # There is at most one row per official neighbourhood.
     sizes = dict(sorted(training.groupBy("label").count().collect()))
-    constants = {
-        "labels": F.lit(list(sizes)).cast("array<string>"),
-        "prior": F.expr(f"array({', '.join(f'{n / sum(sizes.values())}D' for n in sizes.values())})").cast("array<double>"),
-    }
-
-    def tally(votes: DataFrame, *clue: str) -> DataFrame:
-        per_label = votes.where(f"{clue[0]} IS NOT NULL").groupBy(*clue, "label").agg(F.sum("votes").alias("votes"))
-        tallies = F.expr("map_from_entries(collect_list(struct(label, votes))) AS tally")
-        return per_label.groupBy(*clue).agg(tallies, F.sum("votes").alias("votes")).withColumns(constants)
-
-    def leaning_on(fallback: str) -> str:
-        return f"zip_with(labels, {fallback}, (label, share) -> (coalesce(tally[label], 0) + share) / (votes + 1))"
-
-    by_sector = tally(training, "sector").selectExpr("sector", f"{leaning_on('prior')} AS by_sector")
-    by_code = tally(training, "cep", "sector").join(by_sector, "sector").selectExpr("cep", f"{leaning_on('by_sector')} AS by_code")
-    official = grader.names.selectExpr("bairro_chave", "official_name AS label", f"{_OFFICIAL_NAME_VOTES} AS votes")
-    by_name = tally(training.select(*official.columns).union(official), "bairro_chave").selectExpr(
-        "bairro_chave", f"zip_with({leaning_on('prior')}, prior, (share, usual) -> share / usual) AS name_lift"
-    )
-
-    clues = lookup(lookup(lookup(examples, by_name, "bairro_chave"), by_code, "cep"), by_sector, "sector")
-    by_place = "coalesce(by_code, by_sector, prior)"
-    return clues.withColumns(constants).selectExpr(
+    prior = ", ".join(f"{size / sum(sizes.values())}D" for size in sizes.values())
+    city = {"labels": F.lit(list(sizes)).cast("array<string>"), "prior": F.expr(f"CAST(array({prior}) AS array<double>)")}
+
+    areas = {digits: f"left(cep, {digits})" for digits in _POSTAL_AREA_DIGITS}
+    by_area = _tally(training.selectExpr("*", f"explode(array({', '.join(areas.values())})) AS area"), "area")
+    codes, code_shares = examples.select("cep").distinct(), "prior"
+    for digits, area in areas.items():
+        codes = codes.join(by_area.toDF(f"area_{digits}", f"tally_{digits}"), F.expr(f"area_{digits} = {area}"), "left")
+        code_shares = _shares(f"tally_{digits}", code_shares)
+    by_code = codes.withColumns(city).selectExpr("cep", f"{code_shares} AS by_code")
+
+    suggested = suggest_names(examples.select("bairro_chave").distinct(), grader.names).dropna()
+    head_start = suggested.selectExpr("bairro_chave", "suggested_name AS label", f"{_OFFICIAL_NAME_VOTES} AS votes")
+    names = _tally(training.select(*head_start.columns).union(head_start), "bairro_chave").withColumns(city)
+    lift = f"zip_with({_shares('tally', 'prior')}, prior, (share, usual) -> share / usual) AS name_lift"
+
+    clues = lookup(lookup(examples, names.selectExpr("bairro_chave", lift), "bairro_chave"), by_code, "cep")
+    by_place = "coalesce(by_code, prior)"
+    return clues.withColumns(city).selectExpr(
         "id",
         "split",
         "typed_label",

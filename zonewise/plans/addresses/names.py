@@ -15,6 +15,8 @@ from zonewise.sources.catalog import Source, Sources
 from zonewise.sources.tables import StoredTable
 from zonewise.workspace import output_folder
 
+MAX_EDITS = 2
+
 
 def _unmapped_counts(rows: DataFrame, names: DataFrame, *by: str) -> DataFrame:
     """The number of ``addresses`` per name key that ``names`` lacks. A key is derived once per spelling."""
@@ -23,21 +25,25 @@ def _unmapped_counts(rows: DataFrame, names: DataFrame, *by: str) -> DataFrame:
     return keys.where("addresses > 0").join(names, "bairro_chave", "left_anti")
 
 
-def fuzzy_match_typed_names(spark: SparkSession, source: Source, max_edits: int = 2) -> DataFrame:
-    """For each unmapped name key, the closest official name if one is within ``max_edits``."""
-    sources = Sources.of(spark, source)
-    names = name_map(sources)
-    unmapped = _unmapped_counts(sources.read("endereco", "bairro"), names)
+def suggest_names(keys: DataFrame, names: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+    """Add the closest official ``suggested_name`` and its ``edits`` to distinct rows with a ``bairro_chave``."""
     official = names.withColumnRenamed("bairro_chave", "official_key")
     closest = F.expr("min(struct(edits, official_key, official_name)) FILTER (WHERE edits IS NOT NULL) AS closest")
     return (
-        similar_words(unmapped, "bairro_chave", official, "official_key", max_edits)
-        .groupBy("bairro_chave", "addresses")
+        similar_words(keys, "bairro_chave", official, "official_key", max_edits)
+        .groupBy(*keys.columns)
         .agg(closest)
-        .selectExpr("bairro_chave", "addresses", "closest.official_name AS suggested_name", "closest.edits")
+        .selectExpr(*keys.columns, "closest.official_name AS suggested_name", "closest.edits")
     )
 
 
+def fuzzy_match_typed_names(spark: SparkSession, source: Source, max_edits: int = MAX_EDITS) -> DataFrame:
+    """For each unmapped name key, the closest official name if one is within ``max_edits``."""
+    sources = Sources.of(spark, source)
+    names = name_map(sources)
+    return suggest_names(_unmapped_counts(sources.read("endereco", "bairro"), names), names, max_edits)
+
+
 def mine_name_aliases(
     spark: SparkSession, source: Source, output: str | None = None, min_support: int = 2, min_share: float = 0.6
 ) -> DataFrame:
