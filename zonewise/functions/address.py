@@ -8,31 +8,35 @@ from pyspark.sql import functions as F
 from zonewise.functions.text import trim
 
 # First and last postal code of the metropolitan area.
-POSTAL_RANGE = ("80000000", "83999999")
+POSTAL_RANGE = (80000000, 83999999)
 
 DECIMAL_NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 
 # Stricter than Spark's cast, which also takes 'inf', '1.5d' and hexadecimal.
 _COORDINATE = rf"\A(?:{DECIMAL_NUMBER}|NaN|-?Infinity)\z"
+_PLAIN_COORDINATE = r"\A-?\d++[.,]\d++\z"
 
 
-def postal_code(text: Column | str, accepted: tuple[str, str] = POSTAL_RANGE) -> Column:
+def postal_code(text: Column | str, accepted: tuple[int, int] = POSTAL_RANGE) -> Column:
     """The code's digits if their number lies in the accepted range, else null.
 
     Leading zeros do not count towards the number but stay in the result, which is cut to the
     width of a code: ``'080010000'`` gives ``'08001000'``.
     """
-    first, last = accepted
+    width = len(str(accepted[1]))
     digits = F.regexp_replace(text, r"\D+", "")
-    significant = F.ltrim(digits, F.lit("0"))
-    in_range = (F.length(significant) == len(last)) & significant.between(first, last)
-    return F.when(in_range, F.substring(digits, 1, len(last)))
+    # A cast that fails costs an exception, so only a number of the right width is tried.
+    in_range = digits.rlike(rf"\A0*+\d{{1,{width}}}\z") & digits.try_cast("bigint").between(*accepted)
+    return F.when(in_range, F.substring(digits, 1, width))
 
 
 def coordinate(text: Column | str) -> Column:
     """A number written with a decimal comma or point, else null. Its range is not checked."""
-    number = F.replace(trim(text), F.lit(","), F.lit("."))
-    return F.when(number.rlike(_COORDINATE), number.try_cast("double"))
+    comma, point = F.lit(","), F.lit(".")
+    number = F.replace(trim(text), comma, point)
+    # Nearly all values are plain, and skipping the trim for them halves the cost.
+    plain = F.when(F.rlike(text, F.lit(_PLAIN_COORDINATE)), F.replace(text, comma, point))
+    return plain.when(number.rlike(_COORDINATE), number).try_cast("double")
 
 
 def is_finite(number: Column | str) -> Column:

@@ -44,7 +44,7 @@ def name_key(text: Column | str) -> Column:
     plain = F.translate(
         F.upper(trim(text)), "".join(_KEY_REPLACEMENTS) + _COMBINING_ACCENTS, "".join(_KEY_REPLACEMENTS.values())
     )
-    return blank_to_null(F.regexp_replace(plain, " {2,}", " "))
+    return blank_to_null(F.regexp_replace(plain, "  +", " "))
 
 
 def contains_any(text: Column | str, *keywords: str) -> Column:

@@ -2,24 +2,54 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 128 * 2**20
 
+# The hash of each hot key, and the number of parts to split its rows into.
+HotKeys = dict[int, int]
+
+_HOT_SHARE = 0.01
+_SAMPLE_FRACTION = 0.01
+_PARTS_PER_PARTITION = 16
 
-def lookup(facts: DataFrame, dimension: DataFrame, keys: str | list[str], how: str = "left") -> DataFrame:
-    """An equi-join in which adaptive execution can always split a hot key of ``facts`` over tasks.
 
-    Spark splits a skewed partition only if both sides come straight from a shuffle and nothing
-    downstream reuses the join's partitioning. Neither holds when the dimension was just aggregated
-    on the same key, or the result is about to be. Joining on a hash of the key as well gives the
-    join shuffles of its own. A dimension that is small enough is still broadcast.
+def find_hot_keys(scan: DataFrame, *keys: str) -> HotKeys:
+    """The keys, null included, that hold a hundredth or more of a sample of a stored table.
+
+    A table that is read by a single task is too small for skew to matter, and is not sampled.
+    """
+    if scan.rdd.getNumPartitions() <= 1:
+        return {}
+    hashes = scan.selectExpr(f"xxhash64({', '.join(keys)}) AS key").sample(_SAMPLE_FRACTION, seed=0)
+    frequent, total = hashes.selectExpr(f"approx_top_k(key, {math.ceil(1 / _HOT_SHARE)})", "count(*)").first()
+    parts = _PARTS_PER_PARTITION * int(scan.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return {key: math.ceil(parts * rows / total) for key, rows in frequent if rows > max(1, _HOT_SHARE * total)}
+
+
+def lookup(
+    facts: DataFrame, dimension: DataFrame, keys: str | list[str], how: str = "left", hot: HotKeys | None = None
+) -> DataFrame:
+    """An inner, left or semi equi-join in which no key of ``facts`` has to fit in one task.
+
+    Keys known to be ``hot`` are salted: their facts are dealt out by a hash of the row, and only
+    their dimension rows are repeated. Adaptive execution splits any other skewed partition. It can
+    only do so when the join has shuffles of its own, which joining on the salt guarantees even if a
+    side was just aggregated on the keys. A dimension that is small enough is still broadcast.
     """
     keys = [keys] if isinstance(keys, str) else keys
-    key_hash = F.hash(*keys).alias("_key_hash")
-    joined = facts.select("*", key_hash).join(dimension.select("*", key_hash), [*keys, "_key_hash"], how)
-    return joined.drop("_key_hash")
+    key_hash = f"xxhash64({', '.join(keys)})"
+    fact_salt, dimension_salts = key_hash, f"array({key_hash})"
+    if hot:
+        parts = f"CASE {key_hash} {' '.join(f'WHEN {key}L THEN {count}' for key, count in hot.items())} ELSE 1 END"
+        fact_salt, dimension_salts = f"pmod(hash(*), {parts})", f"sequence(0, {parts} - 1)"
+    # Exploding also hides that the dimension's keys are unique. Knowing that, Spark would guess a far
+    # too small size for the result and could broadcast it; as it is, Spark waits to measure it.
+    salted = dimension.selectExpr("*", f"explode({dimension_salts}) AS _salt")
+    return facts.selectExpr("*", f"{fact_salt} AS _salt").join(salted, [*keys, "_salt"], how).drop("_salt")
 
 
 def broadcast_if_small(rows: DataFrame, most_bytes: float, limit: float = BROADCAST_BYTES) -> DataFrame:

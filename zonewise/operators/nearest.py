@@ -7,13 +7,16 @@ that size which its circle touches. Cells are therefore small where sites are de
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonewise.functions import distance
 from zonewise.functions.distance import X_METRES, Y_METRES
+from zonewise.operators.joins import find_hot_keys, lookup
 from zonewise.operators.ranking import top_per_key
-from zonewise.workspace import materialize
+from zonewise.workspace import materialize, materialize_measuring
 
 # Cells are 2**level metres wide. After the shift, one cell of the last level holds the whole Earth.
 _LEVELS = (2, 4, 5, 6, 7, 8, 9, 10, 11, 12, 14, 16, 19, 22, 26)
@@ -24,44 +27,49 @@ def _cell(metres: str) -> str:
     return f"shiftright(floor({metres}) + {_SHIFT}, level)"
 
 
-def _on_every_level(rows: DataFrame) -> DataFrame:
-    levels = rows.selectExpr("*", f"explode(array{_LEVELS}) AS level")
-    return levels.selectExpr("*", f"{_cell(X_METRES)} AS cell_x", f"{_cell(Y_METRES)} AS cell_y")
+def _on_levels(rows: DataFrame, levels: Iterable[int]) -> DataFrame:
+    repeated = rows.withColumn("level", F.explode(F.lit(list(levels)).cast("array<int>")))
+    return repeated.selectExpr("*", f"{_cell(X_METRES)} AS cell_x", f"{_cell(Y_METRES)} AS cell_y")
 
 
 def nearest_sites(points: DataFrame, sites: DataFrame, kind: str, site: str, count: int) -> DataFrame:
-    """For each distinct row of ``points``, the ``count`` nearest ``sites`` of the same ``kind``, however far.
+    """For each row of ``points``, the ``count`` nearest ``sites`` of the same ``kind``, however far.
 
     Both sides have a valid ``longitude`` and ``latitude``. Adds the ``site`` id, ``distance_m`` and
     ``position``; equally distant sites come in the order of their ids.
     """
-    cell = [kind, "level", "cell_x", "cell_y"]
-    # Of the sites piled on one spot, only the first few can ever be chosen.
-    distinct_sites = top_per_key(sites, [kind, "longitude", "latitude"], site, count)
-    pyramid = _on_every_level(materialize(distinct_sites.select(kind, site, "longitude", "latitude")))
-    box = {"west": f"min({X_METRES})", "south": f"min({Y_METRES})", "east": f"max({X_METRES})", "north": f"max({Y_METRES})"}
-    full_cells = (
-        pyramid.groupBy(*cell)
-        .agg(F.count("*").alias("sites"), *(F.expr(f"{sql} AS {side}") for side, sql in box.items()))
-        .where(f"sites >= {count} OR level = {_LEVELS[-1]}")
-    )
-
-    reach = f"min({distance.to_far_corner(X_METRES, Y_METRES)}) + 1e-3 AS reach"
-    circles = (
-        _on_every_level(points)
-        .join(full_cells.hint("merge"), cell)
-        .groupBy(*points.columns)
-        .agg(F.min("level").alias("level"), F.expr(reach))
+    spot, cell = [kind, "longitude", "latitude"], [kind, "level", "cell_x", "cell_y"]
+    # Points piled on one spot share a search, and of the sites piled on one only the first few can win.
+    points = materialize(points)
+    sites = materialize(top_per_key(sites, spot, site, count).select(*spot, site))
+    circles, used = materialize_measuring(
+        _search_circles(points.select(*spot).distinct(), sites, cell, count), levels="collect_set(level)"
     )
 
     def cells_touched(axis: str) -> str:
         return f"explode(sequence({_cell(f'{axis} - reach')}, {_cell(f'{axis} + reach')}))"
 
+    placed_sites = _on_levels(sites, used["levels"]).withColumnsRenamed({"longitude": "site_x", "latitude": "site_y"})
     candidates = (
         circles.selectExpr("*", f"{cells_touched(X_METRES)} AS cell_x")
         .selectExpr("*", f"{cells_touched(Y_METRES)} AS cell_y")
-        .join(pyramid.withColumnsRenamed({"longitude": "site_x", "latitude": "site_y"}).hint("merge"), cell)
-        .selectExpr(*points.columns, site, "reach", f"{distance.metres_from('site_x', 'site_y')} AS distance_m")
+        .join(placed_sites.hint("merge"), cell)
+        .selectExpr(*spot, site, "reach", f"{distance.metres_from('site_x', 'site_y')} AS distance_m")
         .where("distance_m <= reach")
     )
-    return top_per_key(candidates.drop("reach"), points.columns, f"distance_m, {site}", count)
+    nearest = top_per_key(candidates.drop("reach"), spot, f"distance_m, {site}", count)
+    return lookup(points, nearest, spot, "inner", find_hot_keys(points, *spot))
+
+
+def _search_circles(spots: DataFrame, sites: DataFrame, cell: list[str], count: int) -> DataFrame:
+    """Per spot, a ``reach`` that is sure to take in its nearest sites, and the ``level`` to search on."""
+    box = {"west": f"min({X_METRES})", "east": f"max({X_METRES})", "south": f"min({Y_METRES})", "north": f"max({Y_METRES})"}
+    full_cells = (
+        _on_levels(sites, _LEVELS)
+        .groupBy(*cell)
+        .agg(F.count("*").alias("sites"), *(F.expr(f"{sql} AS {side}") for side, sql in box.items()))
+        .where(f"sites >= {count} OR level = {_LEVELS[-1]}")
+    )
+    reach = f"min({distance.to_far_corner(X_METRES, Y_METRES)}) + 1e-3 AS reach"
+    around = lookup(_on_levels(spots, _LEVELS), materialize(full_cells), cell, "inner")
+    return around.groupBy(*spots.columns).agg(F.min("level").alias("level"), F.expr(reach))

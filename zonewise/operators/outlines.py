@@ -5,6 +5,8 @@ from __future__ import annotations
 import cmath
 import math
 from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,9 @@ from zonewise.workspace import materialize
 
 Point = tuple[float, float]
 Step = tuple[Point, int | None]
+Side = tuple[float, float, float, float]
+
+_SHAPES_PER_CALL = 32
 
 
 def trace_outlines(borders: DataFrame, layer: str, sliver_width: float, decimals: int) -> DataFrame:
@@ -44,31 +49,36 @@ def trace_outlines(borders: DataFrame, layer: str, sliver_width: float, decimals
     slivers = sides.where(f"shape = {NOBODY}").groupBy(layer).applyInArrow(give_away_slivers, sides.schema)
     outline = f"layer string, shape int, rings array<{RING_TYPE}>, polygons array<array<int>>"
     owned = sides.where(f"shape != {NOBODY}").unionByName(slivers)
-    return owned.groupBy(layer, "shape").applyInArrow(_outline, outline).withColumnRenamed("layer", layer)
+    batches = owned.selectExpr("*", f"shape DIV {_SHAPES_PER_CALL} AS batch").groupBy(layer, "batch")
+    return batches.applyInArrow(_outlines, outline).withColumnRenamed("layer", layer)
+
+
+def _rows(table: pa.Table, *columns: str) -> Iterator[tuple]:
+    return zip(*(table[name].to_numpy().tolist() for name in columns))
 
 
-def _exits(sides: pa.Table) -> dict[Point, list[Step]]:
+def _exits(sides: Iterable[Side]) -> dict[Point, list[Step]]:
     """The steps that leave each point: the rows of ``sides``, and the vertical steps that they imply."""
     exits: dict[Point, list[Step]] = defaultdict(list)
     surplus: Counter[Point] = Counter()
-    for row, (x1, y1, x2, y2) in enumerate(zip(*(sides[name].to_pylist() for name in EDGE))):
+    for row, (x1, y1, x2, y2) in enumerate(sides):
         start, end = (x1, y1), (x2, y2)
         surplus[start] -= 1
         surplus[end] += 1
-        opposite = next((step for step in exits[end] if step[0] == start), None)
-        if opposite:
-            exits[end].remove(opposite)
+        if opposite := [step for step in exits[end] if step[0] == start]:
+            exits[end].remove(opposite[0])
         else:
             exits[start].append((end, row))
     points, northwards = sorted(surplus), 0
     for south, north in zip(points, points[1:]):
         northwards += surplus[south]
-        exits[south] += [(north, None)] * northwards
-        exits[north] += [(south, None)] * -northwards
+        if northwards:
+            start, end = (south, north) if northwards > 0 else (north, south)
+            exits[start] += [(end, None)] * abs(northwards)
     return exits
 
 
-def _loops(sides: pa.Table) -> list[list[Step]]:
+def _loops(sides: Iterable[Side]) -> list[list[Step]]:
     """Walk all steps as simple loops, keeping to the right where several leave one point."""
     exits, loops = _exits(sides), []
     for start in sorted(exits):
@@ -96,7 +106,7 @@ def _slivers(gaps: pa.Table, widest: float) -> pa.Table:
     """The sides of thin enclosed gaps, relabelled with the neighbour that is to absorb each."""
     neighbour = gaps["other"].to_numpy()
     taker = np.full(len(gaps), NOBODY, np.int32)
-    loops = _loops(gaps)
+    loops = _loops(_rows(gaps, *EDGE))
     rings = [_closed([point for point, _ in loop]) for loop in loops]
     for gap in group_into_polygons(rings):
         lengths = np.concatenate([np.hypot(*np.diff(rings[n], axis=0).T) for n in gap])
@@ -107,19 +117,29 @@ def _slivers(gaps: pa.Table, widest: float) -> pa.Table:
     return gaps.set_column(gaps.column_names.index("shape"), "shape", pa.array(taker)).filter(taker != NOBODY)
 
 
-def _outline(key: tuple[pa.Scalar, ...], sides: pa.Table) -> pa.Table:
-    course = dict(enumerate(zip(sides["edge"].to_pylist(), sides["other"].to_pylist())))
+def _rings(sides: list[tuple]) -> list[np.ndarray]:
+    """One shape's rings, from rows of shape, source edge, neighbour and the four coordinates."""
     rings = []
-    for loop in _loops(sides):
+    for loop in _loops(side[3:] for side in sides):
         # A point at which the same edge goes on along the same neighbour is only a seam between strips.
         corners = [
             point
             for (point, arriving), (_, leaving) in zip(loop, loop[1:] + loop[:1])
-            if arriving is None or course[arriving] != course.get(leaving)
+            if arriving is None or leaving is None or sides[arriving][:3] != sides[leaving][:3]
         ]
         if len(corners) >= 3:
             rings.append(_closed(corners))
-    polygons = pa.array([group_into_polygons(rings)], pa.list_(pa.list_(pa.int32())))
+    return rings
+
+
+def _outlines(key: tuple[pa.Scalar, ...], sides: pa.Table) -> pa.Table:
+    by_shape = groupby(sorted(_rows(sides, "shape", "edge", "other", *EDGE)), lambda side: side[0])
+    shapes = {shape: _rings(list(own_sides)) for shape, own_sides in by_shape}
     return pa.table(
-        {"layer": pa.repeat(key[0], 1), "shape": pa.repeat(key[1], 1), "rings": shapes_to_arrow([rings]), "polygons": polygons}
+        {
+            "layer": pa.repeat(key[0], len(shapes)),
+            "shape": pa.array(list(shapes), pa.int32()),
+            "rings": shapes_to_arrow(list(shapes.values())),
+            "polygons": pa.array(map(group_into_polygons, shapes.values()), pa.list_(pa.list_(pa.int32()))),
+        }
     )

@@ -78,7 +78,8 @@ class ZoneIndex:
         for grid in self.grids:
             cell, pieces = f"_cell_{grid}", f"_pieces_{grid}"
             index = F.broadcast(by_cell.toDF(cell, pieces))
-            joined = joined.join(index, F.expr(f"{cell} = {_cell_of_point(grid)}"), "left")
+            # On a plain unique key Spark would underestimate the result, and might then broadcast the points.
+            joined = joined.join(index, F.expr(f"-{cell} = -{_cell_of_point(grid)}"), "left")
             found.append(f"coalesce(filter({pieces}, p -> {_contains('p.crossings', 'p.edges')}).zone, array())")
             helpers += [cell, pieces]
         return joined.selectExpr(f"* EXCEPT ({', '.join(helpers)})", f"inline_outer({pick.format(' || '.join(found))})")

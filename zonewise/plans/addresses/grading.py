@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from zonewise.functions.address import coordinate, postal_code
 from zonewise.functions.text import blank_to_null, name_key, sentence_case
 from zonewise.functions.verdicts import corrected, verdict
+from zonewise.operators.joins import lookup
 from zonewise.operators.partitioning import spread
 from zonewise.operators.raster import join_first_approximately
 from zonewise.operators.spatial_join import ZoneIndex
@@ -77,7 +78,7 @@ class Grader:
 
     def spell(self, rows: DataFrame) -> DataFrame:
         """Add ``bairro_chave``, whether it is ``mapped`` to an official name, and ``bairro_original``."""
-        keyed = rows.withColumn("bairro_chave", name_key("bairro")).join(self.names, "bairro_chave", "left")
+        keyed = lookup(rows.withColumn("bairro_chave", name_key("bairro")), self.names, "bairro_chave")
         return keyed.select(
             F.expr("* EXCEPT (official_name)"),
             F.expr("official_name IS NOT NULL AS mapped"),
@@ -92,6 +93,11 @@ class Grader:
         """One row per address and containing zone, named or not; one row for an address in none."""
         return _judge(self.spell(self.full_index.join_all(rows)))
 
+    def correct_per_zone(self, rows: DataFrame) -> DataFrame:
+        """Like :meth:`grade_per_zone`, but only correct ``bairro``. That spares spelling the names it replaces."""
+        placed = self.full_index.join_all(rows).withColumn("bairro", F.expr("IF(bairro_coordenada IS NULL, bairro, NULL)"))
+        return _judge(self.spell(placed)).select(*rows.columns)
+
 
 def _judge(rows: DataFrame) -> DataFrame:
     names = ("bairro_original", "bairro_coordenada")

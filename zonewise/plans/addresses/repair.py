@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from zonewise.functions import verdicts
 from zonewise.functions.address import is_finite
 from zonewise.operators.columns import computed_once
-from zonewise.operators.joins import lookup
+from zonewise.operators.joins import find_hot_keys, lookup
 from zonewise.operators.proximity import outlines_within
 from zonewise.operators.ranking import first_per_key
 from zonewise.plans.addresses.grading import IS_LOCATED, Grader, addresses, graded_addresses, located_addresses
@@ -107,7 +107,7 @@ def merge_duplicate_addresses(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.min("id").alias("master_id"), F.count("*").alias("group_size"))
         .where("group_size > 1")
     )
-    return lookup(cleaned, repeated, place).selectExpr(
+    return lookup(cleaned, repeated, place, hot=find_hot_keys(cleaned, *place)).selectExpr(
         "id", "coalesce(master_id, id) AS master_id", "coalesce(group_size, 1) AS group_size"
     )
 

@@ -26,6 +26,8 @@ APPROVAL_STATES = ("Deferido", "DeferimentoCanceladoViaAdm", "DeferimentoCancela
 GROUP_NAMES = {7: "Berçário", 8: "Maternal"}
 GROUP_CLASSES = {7: (1, 2, 7), 8: (3, 4, 8)}
 
+APPLICATIONS, VOUCHER_LOG = "intencaovaga", "valecrechehistorico"
+
 ACTIVE_STATUS = 1
 MIN_AGE_MONTHS = 4
 
@@ -70,9 +72,10 @@ def with_class_groups(rows: DataFrame, sources: Sources) -> DataFrame:
     return grouped.withColumn("turma", decode("grupo_turma", GROUP_NAMES))
 
 
-def with_home(rows: DataFrame, sources: Sources) -> DataFrame:
-    """Add the cleaned address of ``enderecoid``, dropping rows that have none."""
-    return clean(lookup(rows, raw_addresses(sources).withColumnRenamed("id", "enderecoid"), "enderecoid", "inner"))
+def with_home(rows: DataFrame, sources: Sources, origin: str = "crianca") -> DataFrame:
+    """Add the cleaned address of an ``enderecoid`` from the table ``origin``, dropping rows that have none."""
+    homes = raw_addresses(sources).withColumnRenamed("id", "enderecoid")
+    return clean(lookup(rows, homes, "enderecoid", "inner", sources.hot_keys(origin, "enderecoid")))
 
 
 def first_choices(sources: Sources, *extra: str) -> DataFrame:
@@ -90,7 +93,7 @@ def with_region_name(rows: DataFrame, sources: Sources) -> DataFrame:
 def queue_entries(sources: Sources, first: date, last: date) -> DataFrame:
     """The active applications without an approved voucher that were registered on those days."""
     return (
-        sources.read("intencaovaga")
+        sources.read(APPLICATIONS)
         .where(F.expr(f"status = {ACTIVE_STATUS} AND NOT valecrechedeferido") & on_days("datacadastro", first, last))
         .selectExpr("id AS intencaovagaid", "criancaid", "datacadastro AS data")
         .distinct()
@@ -100,7 +103,7 @@ def queue_entries(sources: Sources, first: date, last: date) -> DataFrame:
 
 def voucher_changes(sources: Sources, states: tuple[str, ...], first: date, last: date) -> DataFrame:
     """The changes of children's vouchers into one of ``states`` on those days."""
-    history = sources.read("valecrechehistorico", "intencaovagaid", "criancaid", "data", "situacao")
+    history = sources.read(VOUCHER_LOG, "intencaovagaid", "criancaid", "data", "situacao")
     wanted = F.expr(f"situacao IN {states} AND criancaid IS NOT NULL") & on_days("data", first, last)
     return history.where(wanted).withColumn("data_referencia", F.to_date("data"))
 
@@ -117,21 +120,26 @@ def approval_entries(sources: Sources, first: date, last: date) -> DataFrame:
     return changes.drop("data", "situacao").distinct().withColumn("situacao", F.lit(APPROVED))
 
 
-def eligible(entries: DataFrame, sources: Sources, run_date: date) -> DataFrame:
-    """One row per cohort entry and class group of its child. Only the queue has a minimum age."""
-    known = lookup(entries, children(sources), "criancaid", "inner")
+def eligible(entries: DataFrame, sources: Sources, run_date: date, *origins: str) -> DataFrame:
+    """One row per cohort entry and class group of its child. Only the queue has a minimum age.
+
+    A child with a great many rows in one of the ``origins``, the entries' source tables, is salted.
+    """
+    hot = {key: parts for table in origins for key, parts in sources.hot_keys(table, "criancaid").items()}
+    known = lookup(entries, children(sources), "criancaid", "inner", hot)
     return with_class_groups(known.where(f"situacao != '{QUEUED}' OR {OLD_ENOUGH_FROM} <= DATE '{run_date}'"), sources)
 
 
-def enrich(entries: DataFrame, sources: Sources, run_date: date) -> DataFrame:
+def enrich(entries: DataFrame, sources: Sources, run_date: date, *origins: str) -> DataFrame:
     """The :func:`eligible` entries with their first-choice region and, last since it is widest, their home."""
-    chosen = lookup(eligible(entries, sources, run_date), first_choices(sources), "intencaovagaid")
+    chosen = lookup(eligible(entries, sources, run_date, *origins), first_choices(sources), "intencaovagaid")
     return with_region_name(with_home(chosen, sources), sources)
 
 
 def queue(sources: Sources, run_date: date) -> DataFrame:
     """The rows of the queue cohort without their choices; ``data`` is the time of registration."""
-    return with_home(eligible(queue_entries(sources, *year_to_date(run_date)), sources, run_date), sources)
+    entries = queue_entries(sources, *year_to_date(run_date))
+    return with_home(eligible(entries, sources, run_date, APPLICATIONS), sources)
 
 
 def child_addresses(spark: SparkSession, source: Source) -> DataFrame:
@@ -151,7 +159,7 @@ def child_class_groups(spark: SparkSession, source: Source, run_date: date = RUN
 def first_choice_region(spark: SparkSession, source: Source) -> DataFrame:
     """Every application's first-choice unit and its region; nulls for one without choices."""
     sources = Sources.of(spark, source)
-    applications = sources.read("intencaovaga", "id").toDF("intencaovagaid").distinct()
+    applications = sources.read(APPLICATIONS, "id").toDF("intencaovagaid").distinct()
     chosen = applications.join(first_choices(sources, "unidadeid"), "intencaovagaid", "left")
     return with_region_name(chosen, sources).select("intencaovagaid", "unidadeid", "nucleoid", "nucleo")
 
@@ -159,7 +167,8 @@ def first_choice_region(spark: SparkSession, source: Source) -> DataFrame:
 def queue_cohort(spark: SparkSession, source: Source, run_date: date = RUN_DATE) -> DataFrame:
     """This year's active queue, with home address, class group and first-choice region."""
     sources = Sources.of(spark, source)
-    return enrich(queue_entries(sources, *year_to_date(run_date)), sources, run_date).select(*COHORT_COLUMNS)
+    entries = queue_entries(sources, *year_to_date(run_date))
+    return enrich(entries, sources, run_date, APPLICATIONS).select(*COHORT_COLUMNS)
 
 
 def awarded_cohort(spark: SparkSession, source: Source, run_date: date = RUN_DATE) -> DataFrame:
@@ -171,4 +180,5 @@ def awarded_cohort(spark: SparkSession, source: Source, run_date: date = RUN_DAT
 def approved_cohort(spark: SparkSession, source: Source, run_date: date = RUN_DATE) -> DataFrame:
     """The year's voucher approvals, with home address, class group and first-choice region."""
     sources = Sources.of(spark, source)
-    return enrich(approval_entries(sources, *year_to_date(run_date)), sources, run_date).select(*COHORT_COLUMNS)
+    entries = approval_entries(sources, *year_to_date(run_date))
+    return enrich(entries, sources, run_date, VOUCHER_LOG).select(*COHORT_COLUMNS)

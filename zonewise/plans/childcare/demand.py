@@ -41,7 +41,9 @@ def queue_exclusion_reasons(spark: SparkSession, source: Source, run_date: date
     homes = sources.read("endereco", "id").selectExpr("id AS enderecoid", "true AS has_address")
     birthdays = with_class_groups(children(sources).select("born").distinct(), sources)
     classed = birthdays.selectExpr("born", "true AS has_class").distinct()
-    child_facts = lookup(lookup(children(sources), homes, "enderecoid"), classed, "born").withColumn("has_child", F.lit(True))
+    housed = lookup(children(sources), homes, "enderecoid", hot=sources.hot_keys("crianca", "enderecoid"))
+    child_facts = lookup(housed, classed, "born").withColumn("has_child", F.lit(True))
+    facts = lookup(applications, child_facts, "criancaid", hot=sources.hot_keys("intencaovaga", "criancaid"))
 
     requirements = {
         "not_active": F.expr(f"status = {ACTIVE_STATUS}"),
@@ -55,7 +57,7 @@ def queue_exclusion_reasons(spark: SparkSession, source: Source, run_date: date
     }
     failures = (F.when(met, None).otherwise(reason) for reason, met in requirements.items())
     outcome = F.coalesce(*failures, F.lit("queued")).alias("outcome")
-    return lookup(applications, child_facts, "criancaid").select("intencaovagaid", "criancaid", outcome)
+    return facts.select("intencaovagaid", "criancaid", outcome)
 
 
 def childcare_demand_rollup(spark: SparkSession, source: Source, run_date: date = RUN_DATE) -> DataFrame:

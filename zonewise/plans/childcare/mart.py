@@ -12,9 +12,11 @@ from zonewise.functions.text import sentence_case
 from zonewise.functions.verdicts import WRONG_REGION, corrected, verdict
 from zonewise.plans.boundaries.zones import locate_in_both_layers
 from zonewise.plans.childcare.cohorts import (
+    APPLICATIONS,
     COHORT_COLUMNS,
     OLD_ENOUGH_FROM,
     QUEUED,
+    VOUCHER_LOG,
     approval_entries,
     award_entries,
     enrich,
@@ -54,7 +56,7 @@ def placed(rows: DataFrame, sources: Sources) -> DataFrame:
 
 def placed_cohorts(sources: Sources, run_date: date) -> DataFrame:
     """The mart's rows, with the audit columns."""
-    return placed(enrich(cohort_entries(sources, run_date), sources, run_date), sources)
+    return placed(enrich(cohort_entries(sources, run_date), sources, run_date, APPLICATIONS, VOUCHER_LOG), sources)
 
 
 def childcare_mart(spark: SparkSession, source: Source, output: str | None = None, run_date: date = RUN_DATE) -> DataFrame:
@@ -94,7 +96,8 @@ def snapshot_rows(sources: Sources, run_dates: list[date]) -> DataFrame:
         .unionByName(queue_entries(sources, *period).drop("data"), allowMissingColumns=True)
         .unionByName(approval_entries(sources, *period), allowMissingColumns=True)
     )
-    dated = placed(enrich(entries, sources, max(run_dates)), sources).withColumn("run_date", F.explode(F.lit(run_dates)))
+    enriched = enrich(entries, sources, max(run_dates), APPLICATIONS, VOUCHER_LOG)
+    dated = placed(enriched, sources).withColumn("run_date", F.explode(F.lit(run_dates)))
     return dated.where(
         f"""data_referencia BETWEEN trunc(run_date, 'year') AND run_date
         AND (superseded_on IS NULL OR run_date < superseded_on)

@@ -33,7 +33,7 @@ def nearest_childcare_units(spark: SparkSession, source: Source, run_date: date
     homes = _located(queue(sources, run_date), grader, "criancaid", "grupo_turma").drop("bairro")
     premises = sources.read("vagaporunidade").groupBy("unidadeid").agg(F.min("enderecoid").alias("enderecoid"))
     open_units = free_places(sources, "unidadeid").where("places > 0").join(premises, "unidadeid")
-    units = _located(with_home(open_units, sources), grader, "unidadeid", "grupo_turma")
+    units = _located(with_home(open_units, sources, "vagaporunidade"), grader, "unidadeid", "grupo_turma")
     nearest = nearest_sites(homes, units, "grupo_turma", "unidadeid", count)
     return nearest.select("criancaid", "grupo_turma", "position", "unidadeid", "distance_m")
 
@@ -50,7 +50,8 @@ def allocate_childcare_places(spark: SparkSession, source: Source, run_date: dat
     by_preference = "ordempreferencia NULLS LAST, id"
     choices = sources.read("intencaovagaunidade", "id", "intencaovagaid", "ordempreferencia", "unidadeid")
     offers = free_places(sources, "unidadeid").where("places > 0")
-    available = lookup(lookup(choices, applicants, "intencaovagaid", "inner"), offers, ["unidadeid", "grupo_turma"], "inner")
+    theirs = lookup(choices, applicants, "intencaovagaid", "inner", sources.hot_keys("intencaovagaunidade", "intencaovagaid"))
+    available = lookup(theirs, offers, ["unidadeid", "grupo_turma"], "inner")
     wishes = first_per_key(available, ["intencaovagaid", "unidadeid"], by_preference).selectExpr(
         "intencaovagaid AS applicant",
         "to_date(data) AS slice",

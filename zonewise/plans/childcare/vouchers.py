@@ -33,7 +33,7 @@ def voucher_wait_times(spark: SparkSession, source: Source) -> DataFrame:
     applications = registered.withColumnRenamed("id", key).dropDuplicates([key])
     decisions = _history(sources).where(F.col("situacao").isin(AWARD, APPROVAL))
     milestones = (
-        lookup(decisions, applications, key, "inner")
+        lookup(decisions, applications, key, "inner", sources.hot_keys("valecrechehistorico", key))
         .where("data >= datacadastro")
         .groupBy(key)
         .agg(

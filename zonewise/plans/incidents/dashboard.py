@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 from zonewise.functions import verdicts
 from zonewise.functions.calendar import REPORT_YEAR, RUN_DATE
-from zonewise.operators.joins import lookup
 from zonewise.operators.ranking import top_per_key
 from zonewise.plans.addresses.grading import Grader, addresses, graded_addresses, located_addresses
 from zonewise.plans.boundaries.zones import IS_OFFICIAL, features
-from zonewise.plans.incidents.mart import OPEN_STATUSES, OTHER_TYPE, TYPES, with_address, year_incidents
+from zonewise.plans.incidents.mart import OPEN_STATUSES, OTHER_TYPE, TYPES, year_incidents
 from zonewise.sources.catalog import Source, Sources
 
 IS_CRIME = f"tipo_ocorrencia = '{TYPES['flg_crime']}'"
@@ -36,7 +35,7 @@ def located(counts: DataFrame, sources: Sources) -> DataFrame:
 
 def under_mart_names(counts: DataFrame, sources: Sources) -> DataFrame:
     """Repeat per-address rows for each distinct ``bairro`` the mart shows them under; one is ``first_name``."""
-    graded = Grader(sources).grade_per_zone(addresses(sources)).selectExpr("id AS enderecoid", "bairro")
+    graded = Grader(sources).correct_per_zone(addresses(sources)).selectExpr("id AS enderecoid", "bairro")
     numbered = graded.selectExpr("*", "dense_rank() OVER (PARTITION BY enderecoid ORDER BY bairro) AS name_number")
     return counts.join(numbered.distinct(), "enderecoid", "left").selectExpr(
         "* EXCEPT (name_number)", "coalesce(name_number, 1) = 1 AS first_name"
@@ -88,7 +87,8 @@ def location_quality_trend(
     sources = Sources.of(spark, source)
     group = ["mes_ano", "origem_registro"]
     monthly = (
-        with_address(per_address(year_incidents(sources, year, run_date), *group), graded_addresses(sources))
+        per_address(year_incidents(sources, year, run_date), *group)
+        .join(graded_addresses(sources).selectExpr("id AS enderecoid", "verdict"), "enderecoid", "left")
         .groupBy(*group)
         .agg(
             F.expr("sum(incidents) AS incidents"),
@@ -189,10 +189,10 @@ def approx_distinct_incident_addresses(
     One HyperLogLog sketch is built per neighbourhood and month, and the totals merge those.
     """
     sources = Sources.of(spark, source)
-    incidents = lookup(year_incidents(sources, year, run_date), located_addresses(sources), "enderecoid", "inner")
     return (
-        incidents.groupBy("bairro", "mes_ano")
-        .agg(F.count("*").alias("incidents"), F.hll_sketch_agg("enderecoid", 13).alias("sketch"))
+        located(per_address(year_incidents(sources, year, run_date), "mes_ano"), sources)
+        .groupBy("bairro", "mes_ano")
+        .agg(F.sum("incidents").alias("incidents"), F.hll_sketch_agg("enderecoid", 13).alias("sketch"))
         .cube("bairro", "mes_ano")
         .agg(F.sum("incidents").alias("incidents"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("addresses"))
     )

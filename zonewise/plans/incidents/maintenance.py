@@ -10,20 +10,11 @@ from pyspark.sql import functions as F
 
 from zonewise.functions.calendar import REPORT_YEAR, RUN_DATE, month_end, year_until
 from zonewise.operators.joins import lookup
-from zonewise.plans.addresses.grading import Grader, addresses_of
-from zonewise.plans.incidents.mart import (
-    MART_COLUMNS,
-    TYPES,
-    consolidate,
-    evidence,
-    label,
-    mart_table,
-    placed_incidents,
-    with_address,
-)
+from zonewise.plans.addresses.grading import Grader
+from zonewise.plans.incidents.mart import TYPES, consolidate, evidence, mart_rows, mart_rows_of, mart_table
 from zonewise.sources.catalog import Source, Sources
 from zonewise.sources.tables import StoredTable
-from zonewise.workspace import cached, output_folder
+from zonewise.workspace import materialize, output_folder
 
 QUARTERLY_DELIVERIES = (date(2026, 4, 1), date(2026, 7, 1), date(2026, 10, 1))
 LATE_MONTHS = (date(2026, 8, 1), date(2026, 9, 1))
@@ -54,7 +45,7 @@ class MartMerger:
         """Merge the incidents and nature links of ``delivery``. Batches come in ascending order."""
         if self.mart.is_done(batch):
             return
-        self.ledger.append(evidence(delivery, *self._period).withColumn("batch", F.lit(batch)), batch)
+        self.ledger.append(evidence(delivery, *self._period).distinct().withColumn("batch", F.lit(batch)), batch)
         ledger = self.ledger.read()
         touched = ledger.where(f"batch = {batch}").select("atendimento_id").distinct()
 
@@ -66,10 +57,8 @@ class MartMerger:
             F.expr(f"{complete_since} AS inserted_in"),
             F.expr(f"IF(coalesce({type_since}) > {complete_since}, coalesce({type_since}), NULL) AS updated_in"),
         )
-        with cached(incidents.where(f"coalesce(updated_in, inserted_in) = {batch}")) as changed:
-            graded = self._grader.grade_per_zone(addresses_of(changed, self._grader.sources))
-            rows = label(with_address(changed, graded)).select(*MART_COLUMNS, "inserted_in", "updated_in")
-            self.mart.upsert(rows, "atendimento_id", batch)
+        changed = materialize(incidents.where(f"coalesce(updated_in, inserted_in) = {batch}"))
+        self.mart.upsert(mart_rows_of(changed, self._grader, "inserted_in", "updated_in"), "atendimento_id", batch)
 
 
 def incident_mart_merge(
@@ -96,8 +85,8 @@ def rebuild_months(table: StoredTable, grader: Grader, months: Sequence[date], r
     months = [month.replace(day=1) for month in months]
     if not months:
         return 0
-    rows = placed_incidents(grader.sources, min(months), min(month_end(max(months)), run_date), grader)
-    return table.replace_partitions(rows.where(F.col("mes_ano").isin(months)).select(*MART_COLUMNS), months)
+    rows = mart_rows(grader.sources, min(months), min(month_end(max(months)), run_date), grader)
+    return table.replace_partitions(rows.where(F.col("mes_ano").isin(months)), months)
 
 
 def incident_mart_backfill(
@@ -117,7 +106,7 @@ def incident_mart_backfill(
     grader, table = Grader(sources), mart_table(spark, output_folder(spark, output))
     if not table.exists():
         early = delivered_between(sources, None, first_load)
-        table.replace(placed_incidents(early, date(run_date.year - 1, 1, 1), run_date, grader).select(*MART_COLUMNS))
+        table.replace(mart_rows(early, date(run_date.year - 1, 1, 1), run_date, grader))
     rebuild_months(table, grader, months, run_date)
     return (
         table.read()

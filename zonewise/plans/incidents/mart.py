@@ -11,8 +11,8 @@ from zonewise.functions.calendar import REPORT_YEAR, RUN_DATE, iso_weekday, on_d
 from zonewise.functions.labels import decode, first_flag_label, flag, pack_flags
 from zonewise.functions.text import contains_any, trim
 from zonewise.functions.verdicts import NO_COORDINATE
-from zonewise.operators.joins import lookup
-from zonewise.plans.addresses.grading import Grader, addresses
+from zonewise.operators.joins import HotKeys, find_hot_keys, lookup
+from zonewise.plans.addresses.grading import Grader, addresses, addresses_of
 from zonewise.sources.catalog import Source, Sources
 from zonewise.sources.tables import StoredTable
 from zonewise.workspace import output_folder
@@ -123,19 +123,25 @@ def year_incidents(sources: Sources, year: int, run_date: date) -> DataFrame:
     return label(consolidate(evidence(sources, *year_until(year, run_date))))
 
 
-def with_address(incidents: DataFrame, graded: DataFrame) -> DataFrame:
-    """Attach graded addresses to rows with an ``enderecoid``. Rows without one count as having no coordinate."""
-    joined = lookup(incidents, graded.withColumnRenamed("id", "enderecoid"), "enderecoid")
-    return joined.withColumn("verdict", F.coalesce("verdict", F.lit(NO_COORDINATE)))
+def with_address(incidents: DataFrame, places: DataFrame, hot: HotKeys) -> DataFrame:
+    """Attach addresses to rows with an ``enderecoid``, keeping the rows that have none."""
+    return lookup(incidents, places.withColumnRenamed("id", "enderecoid"), "enderecoid", hot=hot)
 
 
-def placed_incidents(sources: Sources, first: date, last: date, grader: Grader | None = None) -> DataFrame:
-    """The mart's rows for those days, with the audit columns. Overlapping zones give a row each.
+def mart_rows(sources: Sources, first: date, last: date, grader: Grader) -> DataFrame:
+    """The mart's rows for those days. Overlapping zones give a row each.
 
-    Addresses are graded before the join, so a much-reported one is located once.
+    Addresses are located before the join, so a much-reported one is located once.
     """
-    graded = (grader or Grader(sources)).grade_per_zone(addresses(sources))
-    return label(with_address(consolidate(evidence(sources, first, last)), graded))
+    places = grader.correct_per_zone(addresses(sources))
+    incidents = consolidate(evidence(sources, first, last))
+    return label(with_address(incidents, places, sources.hot_keys("atendimento", "enderecoid"))).select(*MART_COLUMNS)
+
+
+def mart_rows_of(incidents: DataFrame, grader: Grader, *extra: str) -> DataFrame:
+    """The mart's rows for some stored :func:`consolidate` rows. Only their own addresses are located."""
+    places = grader.correct_per_zone(addresses_of(incidents, grader.sources))
+    return label(with_address(incidents, places, find_hot_keys(incidents, "enderecoid"))).select(*MART_COLUMNS, *extra)
 
 
 def mart_table(spark: SparkSession, output: str, name: str = MART_TABLE) -> StoredTable:
@@ -173,8 +179,8 @@ def incident_mart(
     spark: SparkSession, source: Source, output: str | None = None, year: int = REPORT_YEAR, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Rebuild the stored incident mart for the map dashboard, and return it with the newest day first."""
-    table = mart_table(spark, output_folder(spark, output))
-    table.replace(placed_incidents(Sources.of(spark, source), *year_until(year, run_date)).select(*MART_COLUMNS))
+    sources, table = Sources.of(spark, source), mart_table(spark, output_folder(spark, output))
+    table.replace(mart_rows(sources, *year_until(year, run_date), Grader(sources)))
     return table.read().orderBy(F.desc("data_ocorrencia"), "atendimento_id")
 
 
@@ -182,12 +188,15 @@ def incident_location_audit(
     spark: SparkSession, source: Source, year: int = REPORT_YEAR, run_date: date = RUN_DATE
 ) -> DataFrame:
     """For every mart row, whether the typed neighbourhood agrees with the coordinate, and what replaced it."""
-    return placed_incidents(Sources.of(spark, source), *year_until(year, run_date)).selectExpr(
+    sources = Sources.of(spark, source)
+    incidents = year_incidents(sources, year, run_date).select("atendimento_id", "data_ocorrencia", "enderecoid")
+    graded = Grader(sources).grade_per_zone(addresses(sources))
+    return with_address(incidents, graded, sources.hot_keys("atendimento", "enderecoid")).selectExpr(
         "atendimento_id",
         "objectid",
         "data_ocorrencia",
         "bairro_original",
         "bairro_coordenada",
-        "verdict AS validacao_coordenada",
+        f"coalesce(verdict, '{NO_COORDINATE}') AS validacao_coordenada",
         "bairro",
     )

@@ -22,10 +22,10 @@ _LOCAL_CREDIBILITY = 200
 _CITY_CREDIBILITY = 50
 
 
-def dated_incidents(sources: Sources) -> DataFrame:
-    """Every incident that has a creation time, once, with or without natures."""
+def dated_reports(sources: Sources) -> DataFrame:
+    """The rows of all incidents that have a creation time, with or without natures, copies included."""
     rows = sources.read("atendimento", "id", "datacriacaoatendimento", "enderecoid").toDF("id", "created", "enderecoid")
-    return rows.where("created IS NOT NULL").distinct()
+    return rows.where("created IS NOT NULL")
 
 
 def _daily_counts(incidents: DataFrame, sources: Sources) -> DataFrame:
@@ -54,7 +54,7 @@ def incident_daily_spikes(
 def repeat_incident_episodes(spark: SparkSession, source: Source, gap_hours: float = 48.0) -> DataFrame:
     """Runs of two or more incidents at one address, each within ``gap_hours`` of the one before."""
     sources = Sources.of(spark, source)
-    runs = episodes(dated_incidents(sources), "enderecoid", "created", timedelta(hours=gap_hours)).where("events > 1")
+    runs = episodes(dated_reports(sources).distinct(), "enderecoid", "created", timedelta(hours=gap_hours)).where("events > 1")
     names = graded_addresses(sources).selectExpr("id AS enderecoid", "bairro")
     return runs.withColumnRenamed("events", "incidents").join(names, "enderecoid")
 
@@ -99,7 +99,7 @@ def forecast_daily_incidents(
     learned_days = [learn_from + timedelta(days=n) for n in range((first - learn_from).days)]
     if not learned_days:
         raise ValueError("learn_from must lie before the month to forecast")
-    incidents = dated_incidents(sources).where(on_days("created", learn_from, last))
+    incidents = dated_reports(sources).distinct().where(on_days("created", learn_from, last))
     daily = _daily_counts(incidents.withColumn("data_ocorrencia", F.to_date("created")), sources).selectExpr(
         "*", f"datediff(DATE '{first}', data_ocorrencia) AS age", "IF(age > 0, incidents, 0) AS learned"
     )

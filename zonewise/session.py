@@ -11,6 +11,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One mart compiles more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows plan building severalfold.

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from zonewise.operators.columns import conform, normalize_columns
+from zonewise.operators.joins import HotKeys, find_hot_keys
 
 CATALOG_PREFIX = "catalog:"
 
@@ -116,6 +117,10 @@ class Sources:
         wanted = {name: declared[name] for name in columns or declared}
         return conform(normalize_columns(self._tables[table]), wanted, table)
 
+    def hot_keys(self, table: str, column: str) -> HotKeys:
+        """The values of a foreign key that are frequent enough to be salted in joins."""
+        return find_hot_keys(self.read(table, column), column)
+
     def _open(self, table: str) -> DataFrame:
         if self.location.startswith(CATALOG_PREFIX):
             return self.spark.table(f"{self.location.removeprefix(CATALOG_PREFIX)}.{table}")

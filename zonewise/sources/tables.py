@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from zonewise.operators.columns import conform
 from zonewise.sources.files import Folder
-from zonewise.workspace import cached, observed
+from zonewise.workspace import materialize_measuring, observed
 
 log = logging.getLogger(__name__)
 
@@ -86,11 +86,12 @@ class StoredTable:
             return self._write(rows, [], batch)
         if batch is not None and self.is_done(batch):
             return 0
-        with cached(rows):
-            touched = rows.agg(F.collect_set(self.partition_by)).first()[0]
-            if not touched and batch is None:
-                return 0
-            return self.replace_partitions(combine(self.read(touched), rows), touched, batch)
+        rows, found = materialize_measuring(rows, touched=f"collect_set({self.partition_by})")
+        if not found["touched"] and batch is None:
+            return 0
+        # Rebalancing keeps repeated merges from leaving ever more small files, and splits a large partition.
+        merged = combine(self.read(found["touched"]), rows).hint("rebalance", self.partition_by)
+        return self.replace_partitions(merged, found["touched"], batch)
 
     def upsert(self, rows: DataFrame, key: str, batch: int | None = None) -> int:
         """Replace all stored rows of each ``key`` in ``rows``. A key must stay in its partition."""
@@ -121,13 +122,11 @@ class StoredTable:
             stored = StructType.fromJson(previous["schema"])
             rows = conform(rows, {field.name: field.dataType.simpleString() for field in stored}, f"new rows of {self.name}")
 
+        counted, written = observed(rows, rows="count(*)")
         if self.partition_by:
-            # Rebalancing gives few files for a small partition and splits a large one over tasks.
-            counted, written = observed(rows.hint("rebalance", self.partition_by), rows="count(*)")
             counted.withColumn("load", F.lit(load)).write.parquet(self.path, "append", [self.partition_by, "load"])
             folders = self._folder.glob(f"*/load={load}")
         else:
-            counted, written = observed(rows, rows="count(*)")
             counted.write.parquet(f"{self.path}/load={load}")
             folders = [f"load={load}"]
 

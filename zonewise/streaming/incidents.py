@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonewise.functions.calendar import REPORT_YEAR, RUN_DATE, year_until
+from zonewise.operators.joins import find_hot_keys
 from zonewise.plans.addresses.grading import Grader, addresses_of
 from zonewise.plans.addresses.quality import IS_DIVERGENT
-from zonewise.plans.incidents.mart import MART_COLUMNS, consolidate, evidence, label, mart_table, with_address
-from zonewise.plans.incidents.patterns import dated_incidents
+from zonewise.plans.incidents.mart import consolidate, evidence, mart_rows_of, mart_table, with_address
+from zonewise.plans.incidents.patterns import dated_reports
 from zonewise.sources.catalog import Source, Sources
 from zonewise.sources.tables import StoredTable
-from zonewise.streaming.runner import FILES_PER_BATCH, arriving, catch_up
-from zonewise.workspace import output_folder
+from zonewise.streaming.runner import FILES_PER_BATCH, arriving, catch_up, first_deliveries
+from zonewise.workspace import materialize, output_folder
 
 
 def stream_incident_mart(
@@ -34,8 +35,7 @@ def stream_incident_mart(
     table, grader = mart_table(spark, output, "incident_mart_live"), Grader(sources)
 
     def write(changed: DataFrame, batch: int) -> None:
-        rows = label(with_address(changed, grader.grade_per_zone(addresses_of(changed, sources))))
-        table.upsert(rows.select(*MART_COLUMNS), "atendimento_id", batch)
+        table.upsert(mart_rows_of(materialize(changed), grader), "atendimento_id", batch)
 
     live = arriving(sources, files_per_batch, "atendimento", "atendimentonatureza")
     catch_up(consolidate(evidence(live, *year_until(year, run_date))), output, table.name, write)
@@ -54,15 +54,18 @@ def stream_incident_hourly_counts(
         return rows.groupBy("month", "hour_start", "bairro").agg(*sums)
 
     def write(first_seen: DataFrame, batch: int) -> None:
+        incidents = materialize(first_seen)
+        places = grader.grade(addresses_of(incidents, sources))
         # date_trunc would pass through the session's time zone and its daylight-saving gaps.
-        counted = with_address(first_seen, grader.grade(addresses_of(first_seen, sources))).selectExpr(
+        counted = with_address(incidents, places, find_hot_keys(incidents, "enderecoid")).selectExpr(
             "trunc(created, 'month') AS month",
             "timestampadd(HOUR, hour(created), CAST(to_date(created) AS timestamp_ntz)) AS hour_start",
             "bairro_coordenada AS bairro",
             "1 AS incidents",
-            f"int({IS_DIVERGENT}) AS divergent",
+            f"IF({IS_DIVERGENT}, 1, 0) AS divergent",
         )
         table.merge(totals(counted), lambda stored, new: totals(stored.unionByName(new)), batch)
 
-    catch_up(dated_incidents(arriving(sources, files_per_batch, "atendimento")), output, table.name, write)
+    reports = dated_reports(arriving(sources, files_per_batch, "atendimento"))
+    catch_up(first_deliveries(reports), output, table.name, write)
     return table.read().drop("month")

@@ -7,11 +7,11 @@ from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zonewise.operators.columns import ddl
 from zonewise.sources.catalog import SCHEMAS, Sources
 from zonewise.sources.files import escape_glob
-from zonewise.workspace import cached
 
 FILES_PER_BATCH = 1000
 
@@ -36,11 +36,23 @@ def arriving(sources: Sources, files_per_batch: int, *tables: str) -> Sources:
     return sources.replacing(**{table: stream(table) for table in tables})
 
 
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first brings it.
+
+    ``dropDuplicates`` would send all copies of a row to one task. An aggregation folds them before
+    the shuffle, and the batch's timestamp, which a replay repeats, tells new rows from known ones.
+    """
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    seen = stamped.groupBy(*stream.columns).agg(F.expr("min(_batch_time) = max(_batch_time) AS _new"))
+    return seen.where("_new").drop("_new")
+
+
 def catch_up(stream: DataFrame, output: str, name: str, write: Callable[[DataFrame, int], None]) -> None:
     """Pass everything that has arrived since the last run to ``write``, batch by batch, and return.
 
     Progress and state are kept under ``output``, beside the tables they describe. After a stop the
-    last batch comes again under the same number, which stored tables use to skip it.
+    last batch comes again under the same number, which stored tables use to skip it. The ``write``
+    of a stateful stream must read its whole batch exactly once even then, by storing it first.
     """
     spark = stream.sparkSession
     view = f"batch_{uuid4().hex}"
@@ -48,10 +60,7 @@ def catch_up(stream: DataFrame, output: str, name: str, write: Callable[[DataFra
     def write_batch(batch: DataFrame, number: int) -> None:
         # The stream's own session has adaptive execution off, so the batch moves to the caller's.
         batch.createOrReplaceGlobalTempView(view)
-        with cached(spark.table(f"global_temp.{view}")) as rows:
-            # State only advances if every partition is read, even when the write is skipped.
-            rows.write.format("noop").mode("overwrite").save()
-            write(rows, number)
+        write(spark.table(f"global_temp.{view}"), number)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).trigger(availableNow=True)
     with _defaults(spark, _STATE_SETTINGS):
