@@ -11,7 +11,7 @@ from tests.support.stops import Stopped, stopping_at_write
 from tests.support.tables import Sample, assert_same_rows, rows_of
 from tests.support.town import TABLES, build_town, feature
 from zonewise.cli import main
-from zonewise.plans.addresses.repair import address_correction_merge
+from zonewise.plans.addresses.upkeep import address_correction_merge
 from zonewise.plans.boundaries.coverage import boundary_revision_impact
 from zonewise.plans.boundaries.loading import LAYERS, RejectedArchiveError
 from zonewise.plans.childcare.cohorts import queue_cohort

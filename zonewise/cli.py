@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from zonewise import plans, streaming
 from zonewise.session import build_session
+from zonewise.sources.tables import NAMESPACE_SETTING
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -28,11 +29,15 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     return dict(sorted(found.items()))
 
 
+def _day(text: str) -> date:
+    return date.today() if text == "today" else date.fromisoformat(text)
+
+
 def _option(hint: Any) -> dict[str, Any]:
     if hint is bool:
         return {"action": argparse.BooleanOptionalAction}
     item = next(iter(get_args(hint)), hint)
-    return {"type": date.fromisoformat if item is date else item, "nargs": "+" if get_origin(hint) is Sequence else None}
+    return {"type": _day if item is date else item, "nargs": "+" if get_origin(hint) is Sequence else None}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -45,6 +50,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--source", required=True, help="folder of source tables, or catalog:<namespace>")
         command.add_argument("--save", help="a new Parquet folder for the returned rows; otherwise a few are shown")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
+        command.add_argument("--namespace", help="an existing catalog namespace in which stored tables get a view")
         hints = get_type_hints(job)
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             flag = "--" + parameter.name.replace("_", "-")
@@ -55,10 +61,10 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job named by the arguments."""
     options = vars(_parser().parse_args(arguments))
-    job, master, save = (options.pop(name) for name in ("job", "master", "save"))
+    job, master, save, namespace = (options.pop(name) for name in ("job", "master", "save", "namespace"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("zonewise").setLevel(logging.INFO)
-    result = job(build_session(master), **options)
+    result = job(build_session(master, {NAMESPACE_SETTING: namespace} if namespace else None), **options)
     if save:
         result.write.parquet(save)
     else:

@@ -51,6 +51,15 @@ def to_wkt(geometry: str, decimals: int | None = None) -> Column:
     )
 
 
+def to_geojson(geometry: str, properties: str, decimals: int) -> Column:
+    """A GeoJSON feature with a struct of ``properties``. Rings are reversed, as GeoJSON winds against shapefiles."""
+    ring = f"transform(reverse(ring), v -> array(round(v.x, {decimals}), round(v.y, {decimals})))"
+    coordinates = f"transform({geometry}, polygon -> transform(polygon, ring -> {ring}))"
+    shape = f"named_struct('type', 'MultiPolygon', 'coordinates', {coordinates})"
+    feature = f"named_struct('type', 'Feature', 'properties', {properties}, 'geometry', {shape})"
+    return F.expr(f"to_json({feature}, map('ignoreNullFields', 'false'))")
+
+
 def vertex_count(geometry: str) -> Column:
     """The number of points in a geometry, closing ones included; 0 for null."""
     return F.expr(f"coalesce(aggregate(flatten({geometry}), 0, (n, ring) -> n + size(ring)), 0)")

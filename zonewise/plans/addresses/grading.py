@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from zonewise.functions.address import coordinate, postal_code
 from zonewise.functions.text import blank_to_null, name_key, sentence_case
-from zonewise.functions.verdicts import corrected, verdict
+from zonewise.functions.verdicts import WRONG_NEIGHBOURHOOD, corrected, verdict
 from zonewise.operators.joins import lookup
 from zonewise.operators.partitioning import spread
 from zonewise.operators.raster import join_first_approximately
@@ -24,6 +24,7 @@ from zonewise.plans.boundaries.zones import (
 from zonewise.sources.catalog import Source, Sources
 
 IS_LOCATED = "objectid IS NOT NULL"
+IS_DIVERGENT = f"verdict = '{WRONG_NEIGHBOURHOOD}'"
 
 
 def raw_addresses(sources: Sources, *extra: str) -> DataFrame:

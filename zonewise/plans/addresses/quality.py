@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from zonewise.functions import verdicts
 from zonewise.functions.address import is_finite
-from zonewise.functions.distance import metres_from
+from zonewise.functions.distance import NEGLIGIBLE_M, metres_from
 from zonewise.functions.text import name_key, sentence_case
 from zonewise.operators.columns import computed_once
 from zonewise.operators.edges import polygon_rings, ring_edges, shared_edges
@@ -16,19 +16,21 @@ from zonewise.operators.medians import exact_medians
 from zonewise.operators.paths import hop_counts
 from zonewise.operators.proximity import distance_to_outline
 from zonewise.operators.ranking import top_per_key
-from zonewise.plans.addresses.grading import IS_LOCATED, Grader, addresses, graded_addresses, locate_two_layers
+from zonewise.plans.addresses.grading import (
+    IS_DIVERGENT,
+    IS_LOCATED,
+    Grader,
+    addresses,
+    graded_addresses,
+    locate_two_layers,
+)
 from zonewise.plans.boundaries.zones import IN_NEIGHBOURHOOD_LAYER, IS_OFFICIAL, features, zones
 from zonewise.sources.catalog import Source, Sources
 from zonewise.workspace import materialize
 
-IS_DIVERGENT = f"verdict = '{verdicts.WRONG_NEIGHBOURHOOD}'"
-
 # The postal code that stands for the whole city, and so says nothing about position.
 CITY_WIDE_POSTAL_CODE = "80000000"
 
-# Distances below a millimetre are floating-point noise.
-NEGLIGIBLE_M = 0.001
-
 
 def verdict_summary(spark: SparkSession, source: Source) -> DataFrame:
     """The four verdicts counted per source system and corrected neighbourhood."""

@@ -1,22 +1,21 @@
-"""Recovering addresses that cannot be located as they stand, and writing corrections back."""
+"""Finding a neighbourhood for addresses that cannot be located as they stand."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonewise.functions import verdicts
-from zonewise.functions.address import is_finite
+from zonewise.functions.distance import NEGLIGIBLE_M
+from zonewise.functions.text import name_key
 from zonewise.operators.columns import computed_once
-from zonewise.operators.joins import find_hot_keys, lookup
+from zonewise.operators.joins import lookup
 from zonewise.operators.proximity import outlines_within
 from zonewise.operators.ranking import first_per_key
-from zonewise.plans.addresses.grading import IS_LOCATED, Grader, addresses, graded_addresses, located_addresses
-from zonewise.plans.addresses.quality import NEGLIGIBLE_M
+from zonewise.plans.addresses.grading import IS_LOCATED, Grader, addresses
+from zonewise.plans.addresses.names import suggest_names
 from zonewise.plans.boundaries.zones import neighbourhood_zones
 from zonewise.sources.catalog import Source, Sources
-from zonewise.sources.tables import StoredTable
-from zonewise.workspace import materialize, output_folder
+from zonewise.workspace import materialize
 
 # Common slips in typing a coordinate, in the order they are tried, with the latitude and longitude that undo them.
 COORDINATE_REPAIRS = {
@@ -24,32 +23,36 @@ COORDINATE_REPAIRS = {
     "sign": ("-abs(latitude)", "-abs(longitude)"),
     "scale": ("latitude / 1000000", "longitude / 1000000"),
 }
+NEARBY_M = 500.0
 
+# A postal code places an address if this many of its located addresses, and this share, lie in one neighbourhood.
+MIN_CODE_ADDRESSES = 3
+MIN_CODE_SHARE = 0.8
 
-def _outside_points(grader: Grader) -> DataFrame:
+
+def _placed(grader: Grader) -> DataFrame:
+    return grader.official_index.join_first(addresses(grader.sources))
+
+
+def _outside(placed: DataFrame) -> DataFrame:
     """The addresses that have both coordinates but lie in no official zone."""
-    points = computed_once(addresses(grader.sources).select("id", "latitude", "longitude"))
-    placed = grader.official_index.join_first(points.where("latitude IS NOT NULL AND longitude IS NOT NULL"))
-    return placed.where(f"NOT {IS_LOCATED}").select(*points.columns)
+    unlocated = computed_once(placed.where(f"NOT {IS_LOCATED}").select("id", "latitude", "longitude"))
+    return unlocated.where("latitude IS NOT NULL AND longitude IS NOT NULL")
 
 
-def repair_coordinates(spark: SparkSession, source: Source) -> DataFrame:
-    """For each address outside the city, the first simple repair that brings it inside, or ``none``."""
-    grader = Grader(Sources.of(spark, source))
+def _first_repairs(outside: DataFrame, grader: Grader) -> DataFrame:
     attempts = [*COORDINATE_REPAIRS.items(), ("none", ("double(NULL)", "double(NULL)"))]
     candidates = ", ".join(
         f"struct({order} AS attempt, '{name}' AS repair, {latitude} AS latitude, {longitude} AS longitude)"
         for order, (name, (latitude, longitude)) in enumerate(attempts)
     )
-    tried = grader.official_index.join_first(_outside_points(grader).selectExpr("id", f"inline(array({candidates}))"))
+    tried = grader.official_index.join_first(outside.selectExpr("id", f"inline(array({candidates}))"))
     best = first_per_key(tried.where(f"{IS_LOCATED} OR repair = 'none'"), ["id"], "attempt")
     return best.select("id", "repair", "latitude", "longitude", "bairro_coordenada")
 
 
-def nearest_zone_for_outside_points(spark: SparkSession, source: Source, radius_m: float = 500.0) -> DataFrame:
-    """The nearest official zone of each address on a border, in a gap or just outside the city."""
-    sources = Sources.of(spark, source)
-    near = outlines_within(_outside_points(Grader(sources)), neighbourhood_zones(sources), radius_m + NEGLIGIBLE_M)
+def _nearest_zones(outside: DataFrame, sources: Sources, radius_m: float) -> DataFrame:
+    near = outlines_within(outside, neighbourhood_zones(sources), radius_m + NEGLIGIBLE_M)
     tied = near.selectExpr("*", "min(distance_m) OVER (PARTITION BY id) AS least_m").where(
         f"least_m <= {radius_m} AND distance_m <= least_m + {NEGLIGIBLE_M}"
     )
@@ -58,96 +61,78 @@ def nearest_zone_for_outside_points(spark: SparkSession, source: Source, radius_
     )
 
 
-def _crosswalk(located: DataFrame) -> DataFrame:
-    pairs = located.groupBy("cep", "bairro_coordenada").agg(F.count("cep").alias("addresses")).where("addresses > 0")
-    return pairs.selectExpr(
+def _crosswalk(placed: DataFrame) -> DataFrame:
+    pairs = placed.where(IS_LOCATED).groupBy("cep", "bairro_coordenada").agg(F.count("cep").alias("addresses"))
+    return pairs.where("addresses > 0").selectExpr(
         "*",
         "addresses / sum(addresses) OVER (PARTITION BY cep) AS share",
         "row_number() OVER (PARTITION BY cep ORDER BY addresses DESC, bairro_coordenada) = 1 AS is_main",
     )
 
 
+def _clear_codes(placed: DataFrame, min_addresses: int, min_share: float) -> DataFrame:
+    clear = _crosswalk(placed).where(f"is_main AND addresses >= {min_addresses} AND share >= {min_share}D")
+    return clear.selectExpr("cep", "bairro_coordenada AS by_postal_code")
+
+
+def _stored_placements(grader: Grader) -> DataFrame:
+    """All addresses, located once for several uses. Only the unlocated ones keep their typed text."""
+    return materialize(_placed(grader).withColumn("bairro", F.expr(f"IF({IS_LOCATED}, NULL, bairro)")))
+
+
+def repair_coordinates(spark: SparkSession, source: Source) -> DataFrame:
+    """For each address outside the city, the first simple repair that brings it inside, or ``none``."""
+    grader = Grader(Sources.of(spark, source))
+    return _first_repairs(_outside(_placed(grader)), grader)
+
+
+def nearest_zone_for_outside_points(spark: SparkSession, source: Source, radius_m: float = NEARBY_M) -> DataFrame:
+    """The nearest official zone of each address on a border, in a gap or just outside the city."""
+    sources = Sources.of(spark, source)
+    return _nearest_zones(_outside(_placed(Grader(sources))), sources, radius_m)
+
+
 def postal_code_crosswalk(spark: SparkSession, source: Source) -> DataFrame:
     """The neighbourhoods that each postal code covers, judged by its located addresses."""
-    return _crosswalk(located_addresses(Sources.of(spark, source)).withColumnRenamed("bairro", "bairro_coordenada"))
+    return _crosswalk(_placed(Grader(Sources.of(spark, source))))
 
 
 def fill_neighbourhood_from_postal_code(
-    spark: SparkSession, source: Source, min_addresses: int = 3, min_share: float = 0.8
+    spark: SparkSession, source: Source, min_addresses: int = MIN_CODE_ADDRESSES, min_share: float = MIN_CODE_SHARE
 ) -> DataFrame:
     """A neighbourhood for each unlocated address: its postal code's if that is clear, else the typed one."""
-    sources = Sources.of(spark, source)
-    grader = Grader(sources)
-    placed = materialize(
-        grader.official_index.join_first(addresses(sources)).selectExpr(
-            "id", "cep", "bairro_coordenada", f"IF({IS_LOCATED}, NULL, bairro) AS bairro"
-        )
-    )
-    clear_codes = (
-        _crosswalk(placed.where("bairro_coordenada IS NOT NULL"))
-        .where(f"is_main AND addresses >= {min_addresses} AND share >= {min_share}D")
-        .selectExpr("cep", "bairro_coordenada AS by_code")
-    )
-    return lookup(grader.spell(placed.where("bairro_coordenada IS NULL")), clear_codes, "cep").selectExpr(
-        "id",
-        "cep",
-        "coalesce(by_code, bairro_original) AS bairro",
-        "CASE WHEN by_code IS NOT NULL THEN 'postal_code' WHEN bairro_chave IS NOT NULL THEN 'typed' ELSE 'none' END AS basis",
-    )
-
-
-def merge_duplicate_addresses(spark: SparkSession, source: Source) -> DataFrame:
-    """One master id for all addresses with the same postal code and the same real coordinate."""
-    place = ["cep", "latitude", "longitude"]
-    cleaned = materialize(addresses(Sources.of(spark, source)).select("id", *place))
-    repeated = (
-        cleaned.where("cep IS NOT NULL AND latitude != 0 AND longitude != 0")
-        .where(is_finite("latitude") & is_finite("longitude"))
-        .groupBy(*place)
-        .agg(F.min("id").alias("master_id"), F.count("*").alias("group_size"))
-        .where("group_size > 1")
-    )
-    return lookup(cleaned, repeated, place, hot=find_hot_keys(cleaned, *place)).selectExpr(
-        "id", "coalesce(master_id, id) AS master_id", "coalesce(group_size, 1) AS group_size"
+    grader = Grader(Sources.of(spark, source))
+    placed = _stored_placements(grader)
+    unlocated = grader.spell(placed.where(f"NOT {IS_LOCATED}"))
+    return lookup(unlocated, _clear_codes(placed, min_addresses, min_share), "cep").selectExpr(
+        "id", "cep", *_first_answer(postal_code="by_postal_code", typed="bairro_original")
     )
 
 
-def apply_corrections(table: StoredTable, change_log: StoredTable, corrections: DataFrame) -> None:
-    """Set ``bairro`` to ``new_bairro`` for each ``id`` in ``corrections``, and log what it was.
+def resolve_addresses(spark: SparkSession, source: Source) -> DataFrame:
+    """The best available official neighbourhood for every address, and the ``basis`` for it.
 
-    The log is written first and neither step repeats itself, so a stopped run is simply run again.
+    The evidence is tried from strongest to weakest: the coordinate, a repaired coordinate, the
+    nearest zone, the postal code, and the typed name with typos forgiven.
     """
-    changes = materialize(table.read().join(corrections, "id"))
-    entries = changes.selectExpr("id", "bairro AS old_bairro", "new_bairro")
-    if change_log.exists():
-        already_logged = F.expr(
-            "new.id = old.id AND new.new_bairro = old.new_bairro"
-            " AND (new.old_bairro <=> old.old_bairro OR new.old_bairro = old.new_bairro)"
-        )
-        entries = entries.alias("new").join(change_log.read().alias("old"), already_logged, "left_anti")
-    change_log.append(entries)
-    outdated = changes.where("NOT bairro <=> new_bairro")
-    table.upsert(outdated.withColumn("bairro", F.col("new_bairro")).drop("new_bairro"), "id")
-
-
-def address_correction_merge(
-    spark: SparkSession, source: Source, output: str | None = None, buckets: int = 8
-) -> DataFrame:
-    """Correct the divergent names in a stored copy of the addresses, keeping a change log."""
-    sources, output = Sources.of(spark, source), output_folder(spark, output)
-    table = StoredTable(spark, output, "endereco_corrigido", partition_by="bucket")
-    change_log = StoredTable(spark, output, "endereco_change_log")
-    if not table.exists():
-        table.replace(sources.read("endereco").selectExpr("*", f"pmod(hash(id), {buckets}) AS bucket"))
-
-    graded = computed_once(graded_addresses(sources).selectExpr("id", "verdict", "bairro AS new_bairro"))
-    apply_corrections(table, change_log, graded.where(F.col("verdict") == verdicts.WRONG_NEIGHBOURHOOD).drop("verdict"))
-
-    logged = change_log.read().selectExpr("id", "new_bairro AS bairro", "old_bairro", "true AS logged")
-    return (
-        table.read()
-        .join(first_per_key(logged, ["id", "bairro"], "old_bairro"), ["id", "bairro"], "left")
-        .selectExpr(
-            "id", "bairro", "old_bairro AS previous_bairro", "logged IS NOT NULL AS corrected", "cep", "latitude", "longitude"
-        )
+    sources = Sources.of(spark, source)
+    grader = Grader(sources)
+    placed = _stored_placements(grader)
+    unlocated = placed.where(f"NOT {IS_LOCATED}").withColumn("bairro_chave", name_key("bairro"))
+    repaired = _first_repairs(_outside(placed), grader).selectExpr("id", "bairro_coordenada AS by_repair")
+    nearest = _nearest_zones(_outside(placed), sources, NEARBY_M).selectExpr("id", "bairro_coordenada AS by_nearness")
+    spellings = suggest_names(unlocated.select("bairro_chave").distinct(), grader.names)
+    codes = _clear_codes(placed, MIN_CODE_ADDRESSES, MIN_CODE_SHARE)
+
+    by_text = lookup(lookup(unlocated, codes, "cep"), spellings, "bairro_chave")
+    answers = _first_answer(
+        repaired_coordinate="by_repair", nearest_zone="by_nearness", postal_code="by_postal_code", typed="suggested_name"
     )
+    recovered = by_text.join(repaired, "id", "left").join(nearest, "id", "left").selectExpr("id", *answers)
+    return recovered.union(placed.where(IS_LOCATED).selectExpr("id", "bairro_coordenada", "'coordinate'"))
+
+
+def _first_answer(**columns: str) -> tuple[str, str]:
+    """SQL for ``bairro``, the first non-null of the columns, and for ``basis``, its keyword or ``none``."""
+    bases = " ".join(f"WHEN {column} IS NOT NULL THEN '{basis}'" for basis, column in columns.items())
+    return f"coalesce({', '.join(columns.values())}) AS bairro", f"CASE {bases} ELSE 'none' END AS basis"

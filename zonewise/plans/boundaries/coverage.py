@@ -5,26 +5,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonewise.functions.geometry import to_geojson
 from zonewise.functions.text import sentence_case
 from zonewise.operators.spatial_join import ZoneIndex
 from zonewise.plans.addresses.grading import Grader, addresses
 from zonewise.plans.boundaries.loading import NEIGHBOURHOOD_LAYER, city_records, delivered_records, layer_features
 from zonewise.plans.boundaries.zones import NEIGHBOURHOOD_KIND
-from zonewise.sources.archives import reproject
+from zonewise.sources.archives import assembled_geometry, reproject
 from zonewise.sources.catalog import Source, Sources
+from zonewise.workspace import materialize
+
+
+def _locate_in_records(sources: Sources, records: DataFrame) -> DataFrame:
+    # Delivered rings may be tangled or misdirected, so the even-odd rule runs over all of a record's at once.
+    zones = records.selectExpr("caminho", "record", "bairro_coordenada", "array(rings) AS geometry")
+    return ZoneIndex.build(zones).join_all(addresses(sources)).select("id", "caminho", "record", "bairro_coordenada")
+
+
+def _delivered_neighbourhoods(sources: Sources) -> DataFrame:
+    name = sentence_case(F.col("attributes")["nome"]).alias("bairro_coordenada")
+    records = reproject(delivered_records(sources, NEIGHBOURHOOD_LAYER))
+    return records.select("caminho", "record", name, "rings", "polygons")
 
 
 def locate_in_delivered_boundaries(spark: SparkSession, source: Source) -> DataFrame:
     """Every delivered neighbourhood, of any town, that contains each address; nulls where none does."""
     sources = Sources.of(spark, source)
-    # Delivered rings may be tangled or misdirected, so the even-odd rule runs over all of a record's at once.
-    zones = reproject(delivered_records(sources, NEIGHBOURHOOD_LAYER)).select(
-        "caminho",
-        "record",
-        sentence_case(F.col("attributes")["nome"]).alias("bairro_coordenada"),
-        F.array("rings").alias("geometry"),
-    )
-    return ZoneIndex.build(zones).join_all(addresses(sources)).select("id", "caminho", "record", "bairro_coordenada")
+    return _locate_in_records(sources, _delivered_neighbourhoods(sources))
+
+
+def neighbourhood_map_features(spark: SparkSession, source: Source, decimals: int = 6) -> DataFrame:
+    """Every drawn delivered neighbourhood as a GeoJSON feature with its number of addresses, for a shaded map."""
+    sources = Sources.of(spark, source)
+    records = materialize(_delivered_neighbourhoods(sources)).where("size(rings) > 0")
+    counts = _locate_in_records(sources, records).groupBy("caminho", "record").agg(F.count("*").alias("addresses"))
+    drawn = records.join(counts, ["caminho", "record"], "left").fillna(0).withColumn("geometry", assembled_geometry())
+    feature = to_geojson("geometry", "struct(bairro_coordenada AS bairro, addresses)", decimals)
+    return drawn.select("caminho", "record", "addresses", feature.alias("feature"))
 
 
 def boundary_revision_impact(spark: SparkSession, source: Source) -> DataFrame:

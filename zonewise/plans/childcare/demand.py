@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from zonewise.functions.calendar import RUN_DATE, on_days, year_to_date
 from zonewise.functions.text import sentence_case
 from zonewise.operators.joins import lookup
+from zonewise.operators.range_join import range_join
 from zonewise.operators.spatial_join import ZoneIndex
 from zonewise.plans.boundaries.zones import IN_REGION_LAYER, zones
 from zonewise.plans.childcare.cohorts import (
@@ -60,6 +61,22 @@ def queue_exclusion_reasons(spark: SparkSession, source: Source, run_date: date
     return facts.select("intencaovagaid", "criancaid", outcome)
 
 
+def age_band_coverage(spark: SparkSession, source: Source) -> DataFrame:
+    """How many children each distinct age band holds, to spot bands that are reversed, open-ended or stale."""
+    sources = Sources.of(spark, source)
+    band = "struct(turma, to_date(datainicial) AS first_day, to_date(datafinal) AS last_day) AS band"
+    bands = sources.read("configuracaocorteetario").selectExpr(band)
+    ranges = bands.selectExpr("band", "unix_date(band.first_day) AS first", "unix_date(band.last_day) AS last")
+    held = range_join(children(sources).groupBy("born").count(), "unix_date(born)", ranges)
+    return (
+        held.unionByName(bands, allowMissingColumns=True)
+        .groupBy("band")
+        .agg(F.expr("coalesce(sum(count), 0) AS children"))
+        .select("band.*", "children")
+        .select("turma", class_group(), "first_day", "last_day", "children")
+    )
+
+
 def childcare_demand_rollup(spark: SparkSession, source: Source, run_date: date = RUN_DATE) -> DataFrame:
     """Distinct children per cohort by corrected region, neighbourhood and class group, with subtotals.
 

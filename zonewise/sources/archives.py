@@ -5,16 +5,17 @@ A zip file cannot be split, so the unit of parallel work is the archive.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonewise.functions.geometry import RING_TYPE
 from zonewise.functions.projection import coordinate_system, to_lonlat
-from zonewise.operators.rings import group_into_polygons, nest, shapes_to_arrow
+from zonewise.operators.rings import group_into_polygons, nest, shapes_to_arrow, signed_area
 from zonewise.sources.shapefile import Shapefile, unpack
 
 ACCEPTED = "ok"
@@ -40,11 +41,12 @@ def open_archives(archives: DataFrame, required: Mapping[str, Sequence[str]], wi
     ``missing_column`` and ``ok``.
     """
     unpacked = archives.select("caminho", "camada", "conteudo").mapInArrow(partial(_unpack, with_shapes), _UNPACKED)
-    by_layer = " ".join(f"WHEN '{layer}' THEN split('{','.join(sorted(names))}', ',')" for layer, names in required.items())
+    by_layer = " ".join(f"WHEN '{layer}' THEN {_sorted_array(names)}" for layer, names in required.items())
+    of_any_layer = _sorted_array(set.intersection(*map(set, required.values())))
     checked = unpacked.select(
         "*",
         coordinate_system("prj").alias("crs"),
-        F.expr(f"array_except(CASE camada {by_layer} END, fields) AS missing"),
+        F.expr(f"array_except(CASE camada {by_layer} ELSE {of_any_layer} END, fields) AS missing"),
     )
     return checked.selectExpr(
         "* EXCEPT (readable, prj)",
@@ -87,6 +89,18 @@ def assembled_geometry() -> Column:
     return F.expr("IF(size(rings) > 0, transform(polygons, numbers -> transform(numbers, n -> rings[n])), NULL)")
 
 
+def _sorted_array(names: Iterable[str]) -> str:
+    return f"array({', '.join(map(repr, sorted(names)))})"
+
+
+def _polygons(rings: list[np.ndarray]) -> list[list[int]]:
+    """The ring numbers of each polygon. By the format's rule, a sole clockwise ring owns all the others."""
+    outer = [n for n, ring in enumerate(rings) if len(rings) == 1 or signed_area(ring) < 0]
+    if len(outer) == 1:
+        return [outer + [n for n in range(len(rings)) if n not in outer]]
+    return group_into_polygons(rings)
+
+
 def _unpack(with_shapes: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     texts = pa.list_(pa.string())
     for batch in batches:
@@ -95,7 +109,7 @@ def _unpack(with_shapes: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             results = [unpack(content) for content in archives["conteudo"].to_pylist()]
             files = [result or Shapefile(None, [], [], []) for result in results]
             shapes = [shape if with_shapes else [] for file in files for shape in file.shapes]
-            polygons = pa.array(map(group_into_polygons, shapes), pa.list_(pa.list_(pa.int32())))
+            polygons = pa.array(map(_polygons, shapes), pa.list_(pa.list_(pa.int32())))
             records = [len(file.shapes) for file in files]
             yield pa.record_batch(
                 {

@@ -4,6 +4,9 @@ Spark's overwrite mode deletes a table before it knows that the new rows can be
 write goes to new ``load=<id>`` folders instead, and then a small file in ``_commits`` names the
 folders that make up the table. A run that fails or is stopped leaves the table as it was, and
 nothing that an earlier run wrote is ever changed or removed. A table has one writer at a time.
+
+If the session setting ``zonewise.namespace`` is made, each write also points a catalog view of the
+table's name at its current folders, for dashboards and SQL users.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ from zonewise.workspace import materialize_measuring, observed
 
 log = logging.getLogger(__name__)
 
+NAMESPACE_SETTING = "zonewise.namespace"
+
 Partitions = Iterable[date | int]
 
 
@@ -97,6 +102,18 @@ class StoredTable:
         """Replace all stored rows of each ``key`` in ``rows``. A key must stay in its partition."""
         return self.merge(rows, lambda stored, new: stored.join(new, key, "left_anti").unionByName(new), batch)
 
+    def create_view(self, view: str) -> None:
+        """Create or replace a catalog view of the table as it is now."""
+        commit = self._latest()
+        fields = StructType.fromJson(commit["schema"])
+        value, origin = "NULL", "WHERE false"
+        if commit["folders"]:
+            folder = " || '/' || ".join(f"'{name}=' || string({name})" for name in (self.partition_by, "load") if name)
+            current = ", ".join(map(repr, commit["folders"]))
+            value, origin = None, f"FROM parquet.`{self.path}` WHERE {folder} IN ({current})"
+        columns = (f"CAST({value or f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(columns)} {origin}")
+
     def superseded(self) -> list[str]:
         """The folders that are no longer part of the table, for a retention job to clear."""
         on_disk = self._folder.glob("*/load=*" if self.partition_by else "load=*")
@@ -137,6 +154,8 @@ class StoredTable:
             "schema": rows.schema.jsonValue(),
         }
         self._folder.publish_text(f"_commits/{version:010}.json", json.dumps(commit), draft=f"_commits/{load}.draft")
+        if namespace := self.spark.conf.get(NAMESPACE_SETTING, None):
+            self.create_view(f"{namespace}.{self.name}")
         count = written.get["rows"]
         log.info("wrote %d rows to %s", count, self.path)
         return count

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from zonewise.functions.calendar import REPORT_YEAR, RUN_DATE, year_until
 from zonewise.operators.joins import find_hot_keys
-from zonewise.plans.addresses.grading import Grader, addresses_of
-from zonewise.plans.addresses.quality import IS_DIVERGENT
+from zonewise.plans.addresses.grading import IS_DIVERGENT, Grader, addresses_of
 from zonewise.plans.incidents.mart import consolidate, evidence, mart_rows_of, mart_table, with_address
 from zonewise.plans.incidents.patterns import dated_reports
 from zonewise.sources.catalog import Source, Sources
