@@ -42,7 +42,9 @@ def archive(path, records, layer="bairros", prj=DEGREES, fields=None, encoding=N
         if rings:
             starts = [sum(map(len, rings[:n])) for n in range(len(rings))]
             numbers = [number for ring in rings for point in ring for number in point]
-            content = struct.pack(f"<i32xii{len(rings)}i{len(numbers)}d", 5, len(rings), len(numbers) // 2, *starts, *numbers)
+            content = struct.pack(
+                f"<i32xii{len(rings)}i{len(numbers)}d", 5, len(rings), len(numbers) // 2, *starts, *numbers
+            )
         body += struct.pack(">ii", number, len(content) // 2) + content
     shp = struct.pack(">i20xi", 9994, 50 + len(body) // 2) + struct.pack("<ii64x", 1000, 5) + body
 
@@ -87,5 +89,6 @@ def to_utm_south(longitude, latitude, meridian):
         - 35 * e2**3 / 3072 * math.sin(6 * phi)
     )
     east = n * (d + (1 - t + c) * d**3 / 6 + (5 - 18 * t + t**2 + 72 * c - 58 * second) * d**5 / 120)
-    bend = d**2 / 2 + (5 - t + 9 * c + 4 * c**2) * d**4 / 24 + (61 - 58 * t + t**2 + 600 * c - 330 * second) * d**6 / 720
+    bend = d**2 / 2 + (5 - t + 9 * c + 4 * c**2) * d**4 / 24
+    bend += (61 - 58 * t + t**2 + 600 * c - 330 * second) * d**6 / 720
     return 500_000 + 0.9996 * east, 10_000_000 + 0.9996 * (arc + n * math.tan(phi) * bend)

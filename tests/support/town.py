@@ -36,7 +36,9 @@ def address(number, typed, x, y, cep="80010-000", system="guarda"):
 
 TABLES = {
     "dim_geometria": [
-        feature("bairros", 1, "ÁGUA FRIA", block(0, 0, 4, 4), block(1, 1, 2, 2)[::-1], nm_regiona="SUL", shape_area=2e6),
+        feature(
+            "bairros", 1, "ÁGUA FRIA", block(0, 0, 4, 4), block(1, 1, 2, 2)[::-1], nm_regiona="SUL", shape_area=2e6
+        ),
         feature("bairros", 2, " MORRO ALTO\t", block(4, 0, 8, 4), nm_regiona="NORTE", shape_area=0.0),
         feature("bairros", 3, "ILHA", block(1, 1, 2, 2)),
         feature("bairros", 4, "BEIRA", block(3, 3, 5, 5), nm_regiona=" sul "),
@@ -54,7 +56,7 @@ TABLES = {
     ],
     "endereco": [
         address(1, "água fria", 0.5, 0.5),
-        address(2, "ÁGUA \t FRIA\n", 0.5, 1, system="educacao"),
+        address(2, "A\u0301GUA \t FRIA\n", 0.5, 1, system="educacao"),
         address(3, "Agua Fria", 1.5, 1.5),
         address(4, "beira", 3.5, 3.5, system="educacao"),
         address(5, "Ilha", 4, 1),
@@ -83,13 +85,16 @@ TABLES = {
         (1, "Alagamento", False),
         (2, "Lei MARIA DA PENHA", None),
         (3, "Acidente de TRÂNSITO", False),
-        (4, "trânsito", False),
+        (4, "tra\u0302nsito", False),
         (5, "Furto", True),
         (6, None, None),
         (12, "Porte", True),
     ],
     "atendimento": [
-        *((n, f"2026-0{n % 9 + 1}-04 {n % 24:02}:30", n % 6, ("156", " 156 ", "\t", None)[n % 4], n, EARLY) for n in range(1, 25)),
+        *(
+            (n, f"2026-0{n % 9 + 1}-04 {n % 24:02}:30", n % 6, ("156", " 156 ", "\t", None)[n % 4], n, EARLY)
+            for n in range(1, 25)
+        ),
         *((30 + n, f"2026-03-08 02:{n:02}", 1, "Rádio", 4, EARLY) for n in range(9)),
         (30, "2026-03-08 02:00", 1, "Rádio", 4, EARLY),
         (40, "2026-03-10 02:08", 2, "156", 4, MIDYEAR),

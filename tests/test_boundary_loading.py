@@ -1,12 +1,15 @@
 """Grading, converting and loading boundary archives."""
 
+import json
+
 import numpy as np
 import pytest
 
 from tests.support.archives import DEGREES, FIELDS, archive, box, read_archive, shapes_only, to_utm_south
 from tests.support.plane import contains, parse_wkt, rings_of
 from tests.support.tables import Sample, rows_of
-from zonewise.plans.boundaries.coverage import locate_in_delivered_boundaries
+from tests.support.town import block
+from zonewise.plans.boundaries.coverage import locate_in_delivered_boundaries, neighbourhood_map_features
 from zonewise.plans.boundaries.loading import (
     RejectedArchiveError,
     load_neighbourhood_boundaries,
@@ -30,7 +33,9 @@ def test_each_archive_gets_the_first_status_that_applies(spark, tmp_path):
         shapes_only("no table", [SQUARE], prj=None, edit=lambda parts: parts | {"dbf": None}),
         shapes_only("cut table", [SQUARE], edit=lambda parts: parts | {"dbf": parts["dbf"][:-9]}),
         shapes_only("cut shapes", [SQUARE], edit=lambda parts: parts | {"shp": parts["shp"][:-9]}),
-        shapes_only("lines", [SQUARE], edit=lambda parts: parts | {"shp": parts["shp"][:32] + b"\3" + parts["shp"][33:]}),
+        shapes_only(
+            "lines", [SQUARE], edit=lambda parts: parts | {"shp": parts["shp"][:32] + b"\3" + parts["shp"][33:]}
+        ),
         shapes_only("no prj", [SQUARE], prj=None, fields=["NOME"]),
         shapes_only("blank prj", [SQUARE], prj=" \n"),
         shapes_only("old datum", [SQUARE], prj=DEGREES.replace("SIRGAS_2000", "Corrego_Alegre"), fields=["NOME"]),
@@ -40,7 +45,9 @@ def test_each_archive_gets_the_first_status_that_applies(spark, tmp_path):
     assert {row.caminho: row[1:] for row in graded.collect()} == {
         "sound": ("ok", None, 2),
         "no records": ("ok", None, 0),
-        **dict.fromkeys(["cut zip", "flipped bytes", "no table", "cut table", "cut shapes", "lines"], ("unreadable", None, None)),
+        **dict.fromkeys(
+            ["cut zip", "flipped bytes", "no table", "cut table", "cut shapes", "lines"], ("unreadable", None, None)
+        ),
         **dict.fromkeys(["no prj", "blank prj"], ("no_crs", None, None)),
         "old datum": ("unsupported_crs", None, None),
         "other layer": ("missing_column", "cod_leg,nome_leg", None),
@@ -50,7 +57,13 @@ def test_each_archive_gets_the_first_status_that_applies(spark, tmp_path):
 def test_attributes_are_decoded_and_typed(spark, tmp_path):
     values = {"NOME": "  SÃO JOÃO ", "CODIGO": "3.50000", "SHAPE_AREA": "*****", "SHAPE_LEN": "NaN", "cod-leg": "007"}
     archives = [
-        archive(str(encoding), [(values, SQUARE), ({}, [])], "regionais", fields=(*FIELDS["regionais"], "EXTRA"), encoding=encoding)
+        archive(
+            str(encoding),
+            [(values, SQUARE), ({}, [])],
+            "regionais",
+            fields=(*FIELDS["regionais"], "EXTRA"),
+            encoding=encoding,
+        )
         for encoding in ("UTF-8", "1252", None)
     ]
     loaded = load_region_boundaries(spark, Sample.of(tmp_path, arquivo_limites=archives).path).drop("caminho")
@@ -60,7 +73,8 @@ def test_attributes_are_decoded_and_typed(spark, tmp_path):
 
 
 def test_holes_go_under_the_ring_around_them(spark, tmp_path):
-    land, lake, island, pond, rock = box(0, 0, 9, 9), box(1, 1, 8, 8)[::-1], box(2, 2, 7, 7), box(3, 3, 4, 4)[::-1], box(20, 0, 21, 1)
+    land, island, rock = box(0, 0, 9, 9), box(2, 2, 7, 7), box(20, 0, 21, 1)
+    lake, pond = box(1, 1, 8, 8)[::-1], box(3, 3, 4, 4)[::-1]
     shapes = [[rock, pond, land, island, lake], [land, lake], [lake]]
     loaded = load_neighbourhood_boundaries(spark, Sample.of(tmp_path, arquivo_limites=[shapes_only("a", shapes)]).path)
     polygons = [parse_wkt(row.geometry_wkt) for row in loaded.orderBy("record").collect()]
@@ -108,6 +122,24 @@ def test_locating_in_delivered_boundaries(spark, city):
     for zone in load_neighbourhood_boundaries(spark, city.path).where("vertices > 0").collect():
         near = (x >= zone.min_lon) & (x <= zone.max_lon) & (y >= zone.min_lat) & (y <= zone.max_lat)
         name = zone.nome and zone.nome.strip().capitalize()
-        expected += [(n, zone.caminho, zone.record, name) for n in ids[near][contains(rings_of(zone.geometry_wkt), x[near], y[near])]]
+        expected += [
+            (n, zone.caminho, zone.record, name)
+            for n in ids[near][contains(rings_of(zone.geometry_wkt), x[near], y[near])]
+        ]
     expected += [(n, None, None, None) for n in set(ids) - {row[0] for row in expected}]
     assert rows_of(locate_in_delivered_boundaries(spark, city.path)) == sorted(expected)
+
+
+def test_map_features_are_anticlockwise_geojson_with_address_counts(spark, town):
+    drawn = {"Água fria": block(-1, 0, 3.25, 4), "Morro novo": block(3.25, 0, 8, 4), None: block(8, 0, 10, 4)}
+    addresses = town.expected("clean_addresses").to_pandas().query("abs(longitude) < 180")
+    expected = [
+        {
+            "type": "Feature",
+            "properties": {"bairro": name, "addresses": sum(contains([ring], addresses.longitude, addresses.latitude))},
+            "geometry": {"type": "MultiPolygon", "coordinates": [[[list(point) for point in reversed(ring)]]]},
+        }
+        for name, ring in drawn.items()
+    ]
+    features = neighbourhood_map_features(spark, town.path, decimals=9).orderBy("record").collect()
+    assert [json.loads(row.feature) for row in features] == expected

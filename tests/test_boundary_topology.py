@@ -8,7 +8,15 @@ import numpy as np
 import pytest
 
 from tests.support.archives import box, read_archive, shapes_only
-from tests.support.plane import common_area, contains, crosses_itself, distance_to_segment, edges_of, parse_wkt, rings_of
+from tests.support.plane import (
+    common_area,
+    contains,
+    crosses_itself,
+    distance_to_segment,
+    edges_of,
+    parse_wkt,
+    rings_of,
+)
 from tests.support.tables import Sample, rows_of
 from zonewise.plans.boundaries.loading import load_neighbourhood_boundaries, validate_boundary_archives
 from zonewise.plans.boundaries.topology import (
@@ -89,7 +97,9 @@ def test_overlaps_whatever_the_strips(spark, delivery, layers):
         for a, b in combinations([record for record, area in areas.items() if area > 1e-12], 2):
             if (share := common_area(shapes[a], shapes[b]) / min(areas[a], areas[b])) >= 0.001:
                 expected[path, a, b] = share
-    wide, narrow = ({r[:3]: r[3] for r in boundary_overlaps(spark, delivery.path, points_per_strip=n).collect()} for n in (2000, 30))
+    wide, narrow = (
+        {r[:3]: r[3] for r in boundary_overlaps(spark, delivery.path, points_per_strip=n).collect()} for n in (2000, 30)
+    )
     assert wide == pytest.approx(expected, abs=1e-3)
     assert narrow == pytest.approx(wide, abs=1e-8)
     exact = {(1, 4): 0.25, (3, 4): 0.25, (3, 5): 1, (3, 6): 1, (5, 6): 1, (7, 8): 0.625 / 2}
@@ -131,7 +141,8 @@ def test_repair_leaves_every_covered_point_in_exactly_one_of_its_zones(spark, de
     for path in sorted({path for path, _ in loaded}):
         before = {record: rings_of(wkt) for record, wkt in loaded.items() if record[0] == path and wkt}
         outlines = [np.concatenate(rings) for rings in before.values()]
-        x, y = np.concatenate([chance.uniform(points.min(axis=0), points.max(axis=0), (40, 2)) for points in outlines]).T
+        samples = [chance.uniform(points.min(axis=0), points.max(axis=0), (40, 2)) for points in outlines]
+        x, y = np.concatenate(samples).T
         was_in = np.array([contains(rings, x, y) for rings in before.values()])
         is_in = np.array([contains(repaired[record], x, y) for record in before])
         assert (is_in.sum(axis=0) == was_in.any(axis=0)).all() and (was_in >= is_in).all(), path

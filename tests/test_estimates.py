@@ -19,7 +19,7 @@ from zonewise.plans.addresses.quality import verdict_audit_sample
 from zonewise.plans.childcare.demand import approx_queue_wait_quantiles
 from zonewise.plans.childcare.placement import allocate_childcare_places, cluster_queue_demand, demand_median_sites
 from zonewise.plans.incidents.dashboard import approx_distinct_incident_addresses
-from zonewise.plans.incidents.patterns import forecast_daily_incidents
+from zonewise.plans.incidents.forecast import forecast_daily_incidents
 from zonewise.sources.catalog import Sources
 
 
@@ -94,13 +94,16 @@ def test_neighbourhood_model_beats_the_typed_name_on_held_out_rows(spark, city,
     assert len(rows) == len(graded) and rows.confidence.between(0, 1).all()
     assert (test.predicted_bairro == test.bairro_coordenada).mean() > (test.verdict == "OK").mean() + 0.15
     assert set(rows.predicted_bairro) <= set(rows[rows.split == "train"].bairro_coordenada)
-    assert (rows.groupby(["bairro_chave", "cep"], dropna=False)[["predicted_bairro", "confidence"]].nunique() == 1).all(axis=None)
+    by_clues = rows.groupby(["bairro_chave", "cep"], dropna=False)
+    assert (by_clues[["predicted_bairro", "confidence"]].nunique() == 1).all(axis=None)
 
 
 def test_held_out_coordinates_do_not_reach_the_model(spark, town):
     sources = Sources(spark, town.path)
     blinded = sources.read("endereco").selectExpr("* EXCEPT (latitude)", "IF(id % 5 = 0, NULL, latitude) AS latitude")
-    seen, unseen = (learn_neighbourhood_from_text(spark, s).drop("split") for s in (sources, sources.replacing(endereco=blinded)))
+    seen, unseen = (
+        learn_neighbourhood_from_text(spark, s).drop("split") for s in (sources, sources.replacing(endereco=blinded))
+    )
     assert rows_of(seen) == rows_of(unseen)
 
 
@@ -125,8 +128,11 @@ def test_forecast_beats_the_mean_without_seeing_the_month(spark, city):
     assert list(forecast.baseline) == pytest.approx([learned[name] / 608 for name, _ in forecast.index])
     assert ((forecast.forecast - forecast.actual) ** 2).sum() < ((forecast.baseline - forecast.actual) ** 2).sum()
 
-    until_august = sources.replacing(atendimento=sources.read("atendimento").where("datacriacaoatendimento < '2026-09-01'"))
-    assert list(by_id(forecast_daily_incidents(spark, until_august), key).forecast) == pytest.approx(list(forecast.forecast))
+    until_august = sources.replacing(
+        atendimento=sources.read("atendimento").where("datacriacaoatendimento < '2026-09-01'")
+    )
+    blind = by_id(forecast_daily_incidents(spark, until_august), key)
+    assert list(blind.forecast) == pytest.approx(list(forecast.forecast))
 
 
 def test_catchment_areas_are_compact_and_settled(spark, city, homes):
@@ -144,7 +150,9 @@ def test_median_sites_cover_every_neighbourhood_with_a_queue(spark, city, homes)
     assert {name: site.children for name, site in sites.items()} == Counter(homes.bairro)
     for name, members in homes.groupby("bairro"):
         points = in_metres(members.longitude, members.latitude)
-        assert sites[name].mean_distance_m <= 1.001 * min(statistics.mean(abs(points - site)) for site in [*points, points.mean()])
+        assert sites[name].mean_distance_m <= 1.001 * min(
+            statistics.mean(abs(points - site)) for site in [*points, points.mean()]
+        )
 
 
 @pytest.mark.parametrize("place", ["city", "town"])
@@ -154,7 +162,8 @@ def test_allocation_equals_serving_the_queue_one_by_one(spark, request, place):
     places, choices, expected = Counter(), defaultdict(list), {}
     for row in sample.expected("offered_places").to_pylist():
         places[row["unidadeid"], row["grupo_turma"]] += row["places"] * (row["unidadeid"] is not None)
-    for row in sorted(sample.table("intencaovagaunidade"), key=lambda r: (r["ordempreferencia"] is None, r["ordempreferencia"], r["id"])):
+    by_number = sorted(sample.table("intencaovagaunidade"), key=lambda row: row["id"])
+    for row in sorted(by_number, key=lambda row: (row["ordempreferencia"] is None, row["ordempreferencia"])):
         choices[row["intencaovagaid"]].append(row["unidadeid"])
     queue = rows_of(sample.expected("queue_cohort").select(["intencaovagaid", "grupo_turma", "criancaid"]))
     for application, group, child in sorted(queue, key=lambda row: registered[row[0]]):
@@ -168,6 +177,8 @@ def test_allocation_equals_serving_the_queue_one_by_one(spark, request, place):
 NEED_THE_CITY_ARCHIVES = ("full_refresh", "boundary_revision_impact")
 
 
-@pytest.mark.parametrize("name", [name for name in jobs() if not has_definition(name) and name not in NEED_THE_CITY_ARCHIVES])
+@pytest.mark.parametrize(
+    "name", [name for name in jobs() if not has_definition(name) and name not in NEED_THE_CITY_ARCHIVES]
+)
 def test_empty_tables_give_no_rows(spark, tmp_path, name):
     assert jobs()[name](spark, Sample.of(tmp_path).path).collect() == []

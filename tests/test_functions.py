@@ -30,8 +30,10 @@ def test_postal_code(spark):
 
 def test_coordinate(spark):
     valid = {"-25,4284": -25.4284, " -25.4\t": -25.4, "-2,54E+01": -25.4, "+.5": 0.5, "7.": 7.0, "-Infinity": -math.inf}
-    invalid = dict.fromkeys(["-25.428,4", "", "n/a", "inf", "nan", "+Infinity", "1.5d", "0x1p3", "\xa01", "1e", "-", None])
-    check(spark, coordinate("value"), valid | invalid | {" 1　": 1.0, "\x001": None})
+    invalid = dict.fromkeys(
+        ["-25.428,4", "", "n/a", "inf", "nan", "+Infinity", "1.5d", "0x1p3", "\xa01", "1e", "-", None]
+    )
+    check(spark, coordinate("value"), valid | invalid | {"\u20031\u3000": 1.0, "\x001": None})
     check(spark, F.isnan(coordinate("value")), {"NaN": True})
 
 
@@ -41,12 +43,14 @@ def test_sentence_case(spark):
 
 
 def test_name_key(spark):
-    cases = {"  São \t\n Brás ": "SAO BRAS", "Açude": "ACUDE", "Açude": "ACUDE", "a\xa0b": "A\xa0B", "nº 1": "Nº 1"}
-    check(spark, name_key("value"), cases | {" \t": None, None: None, "a b": "A B", "Dvořák": "DVORAK"})
+    cases = {
+        "  São \t\n Brás ": "SAO BRAS", "Ac\u0327ude": "ACUDE", "Açude": "ACUDE", "a\xa0b": "A\xa0B", "nº 1": "Nº 1"
+    }
+    check(spark, name_key("value"), cases | {" \t": None, None: None, "a\u2003b": "A B", "Dvořák": "DVORAK"})
 
 
 def test_keywords_ignore_case_but_not_accents(spark):
-    check(spark, contains_any("value", "trânsito"), {"no TRÂNSITO": True, "transito": False, "trânsito": False})
+    check(spark, contains_any("value", "trânsito"), {"no TRÂNSITO": True, "transito": False, "tra\u0302nsito": False})
 
 
 def test_weeks_start_on_monday(spark):
@@ -74,7 +78,9 @@ def test_verdict_and_correction(spark):
         (1.0, "Agua fria", "Água fria", "BAIRRO DIVERGENTE", "Água fria"),
         (1.0, None, "", "OK", ""),
     ]
-    rows = spark.createDataFrame([(1.0, *case[:3]) for case in cases], "longitude double, latitude double, a string, b string")
+    rows = spark.createDataFrame(
+        [(1.0, *case[:3]) for case in cases], "longitude double, latitude double, a string, b string"
+    )
     assert rows.select(verdict("a", "b"), corrected("a", "b")).collect() == [case[3:] for case in cases]
 
 
@@ -90,7 +96,8 @@ def test_wkt_round_trip(spark):
         "MULTIPOLYGON EMPTY": "POLYGON EMPTY",
         None: None,
     }
-    parsed = spark.createDataFrame([(text,) for text in cases], "wkt string").withColumn("shape", from_wkt("wkt", "'x'"))
+    texts = spark.createDataFrame([(text,) for text in cases], "wkt string")
+    parsed = texts.withColumn("shape", from_wkt("wkt", "'x'"))
     assert dict(parsed.select("wkt", to_wkt("shape")).collect()) == cases
 
 
@@ -100,7 +107,9 @@ def test_wkt_of_a_very_long_outline(spark):
     assert shape.select(vertex_count("shape")).first()[0] == 100_000
 
 
-@pytest.mark.parametrize("wkt", ["", "POINT (1 2)", "POLYGON ((0 0, 1 1, 2", "POLYGON ((0 0, 1, 0 0))", "POLYGON (0 0, 1 1)"])
+@pytest.mark.parametrize(
+    "wkt", ["", "POINT (1 2)", "POLYGON ((0 0, 1 1, 2", "POLYGON ((0 0, 1, 0 0))", "POLYGON (0 0, 1 1)"]
+)
 def test_malformed_wkt_fails_naming_the_feature(spark, wkt):
     with pytest.raises(PySparkException, match="malformed WKT in feature 7"):
         spark.createDataFrame([(wkt, "7")], "wkt string, id string").select(from_wkt("wkt", "id")).collect()

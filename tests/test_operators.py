@@ -10,10 +10,11 @@ import pytest
 
 from tests.support.plane import in_metres
 from tests.support.tables import configured
-from zonewise.operators.centres import geometric_medians, k_means
+from zonewise.operators.centres import geometric_medians
+from zonewise.operators.clustering import k_means
 from zonewise.operators.fuzzy import similar_words
 from zonewise.operators.grid_clusters import label_touching_cells
-from zonewise.operators.joins import lookup
+from zonewise.operators.joins import find_hot_keys, lookup
 from zonewise.operators.matching import serve_in_order
 from zonewise.operators.medians import exact_medians
 from zonewise.operators.nearest import nearest_sites
@@ -43,15 +44,30 @@ def test_lookup_splits_a_hot_key_even_against_an_aggregate(spark):
         assert "skew=true" in total._jdf.queryExecution().executedPlan().toString()
 
 
+def test_lookup_salts_sampled_hot_keys_without_adaptive_execution(spark):
+    facts = spark.range(300_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    dimension = spark.range(300_000).selectExpr("id AS key", "id + 1 AS value")
+    hot = find_hot_keys(facts, "key")
+    assert len(hot) == 2
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        joined = lookup(facts, dimension, "key", hot=hot).selectExpr("spark_partition_id() AS task", "*")
+        per_task = dict(joined.where("value <=> key + 1").groupBy("task").count().collect()).values()
+    assert sum(per_task) == 300_000 and max(per_task) < 300_000 / 4
+
+
 @pytest.mark.parametrize("count", [2, 1200])
 def test_top_per_key(spark, count):
     rows = top_per_key(spark.range(5000).selectExpr("id", "id < 10 AS few"), ["few"], "id DESC", count).collect()
-    expected = [(n, True, 10 - n) for n in range(10)][-count:] + [(n, False, 5000 - n) for n in range(5000 - count, 5000)]
+    expected = [(n, True, 10 - n) for n in range(10)][-count:] + [
+        (n, False, 5000 - n) for n in range(5000 - count, 5000)
+    ]
     assert sorted(rows) == expected
 
 
 def test_range_join_meets_each_label_once(spark, chance):
-    ranges = [(n % 9, start, start + chance.randint(-5, 140)) for n in range(20) for start in [chance.randint(-300, 300)]]
+    ranges = [
+        (n % 9, start, start + chance.randint(-5, 140)) for n in range(20) for start in [chance.randint(-300, 300)]
+    ]
     table = spark.createDataFrame([*ranges, (10, None, 5), (11, 63, 64)], "label int, first int, last int")
     expected = {(n, label) for label, first, last in [*ranges, (11, 63, 64)] for n in range(first, last + 1)}
     assert sorted(range_join(spark.range(-500, 500), "id", table).collect()) == sorted(expected)
@@ -60,7 +76,9 @@ def test_range_join_meets_each_label_once(spark, chance):
 def test_episodes_split_only_after_the_gap(spark, chance):
     gap, moments = timedelta(hours=5), [datetime(1969, 12, 1)]
     for _ in range(600):
-        moments.append(moments[-1] + chance.choice([timedelta(0), gap / 3, gap, gap + timedelta(microseconds=1), 3 * gap]))
+        moments.append(
+            moments[-1] + chance.choice([timedelta(0), gap / 3, gap, gap + timedelta(microseconds=1), 3 * gap])
+        )
     breaks = [0, *(n for n in range(1, len(moments)) if moments[n] - moments[n - 1] > gap), len(moments)]
     events = spark.createDataFrame([(1, moment) for moment in moments], "key int, at timestamp_ntz")
     expected = [(1, moments[a], moments[b - 1], b - a) for a, b in zip(breaks, breaks[1:])]
@@ -70,7 +88,9 @@ def test_episodes_split_only_after_the_gap(spark, chance):
 @pytest.mark.parametrize("minutes", [1, 7, 10_000])
 def test_state_periods_do_not_depend_on_the_slices(spark, chance, minutes):
     start = datetime(2026, 3, 8)
-    log = [(key, start + timedelta(minutes=n), chance.choice("aaaab")) for key in range(3) for n in range(300) if n % 11]
+    log = [
+        (key, start + timedelta(minutes=n), chance.choice("aaaab")) for key in range(3) for n in range(300) if n % 11
+    ]
     expected = []
     for key, changes in groupby(log, lambda change: change[0]):
         firsts = [next(run) for _, run in groupby(changes, lambda change: change[2])]
@@ -81,11 +101,18 @@ def test_state_periods_do_not_depend_on_the_slices(spark, chance, minutes):
 
 
 def test_medians_stay_exact_in_large_groups(spark, chance):
-    groups = {size: [chance.choice([0.25, chance.random(), chance.random()]) for _ in range(size)] for size in (1, 2, 999, 4000)}
+    groups = {
+        size: [chance.choice([0.25, chance.random(), chance.random()]) for _ in range(size)]
+        for size in (1, 2, 999, 4000)
+    }
     groups[0] = [0.0] * 200 + [9.0] * 200
-    rows = spark.createDataFrame([(key, value) for key, values in groups.items() for value in values], "key int, v double")
+    rows = spark.createDataFrame(
+        [(key, value) for key, values in groups.items() for value in values], "key int, v double"
+    )
     found = exact_medians(rows, "key", ["v"], large_group=100, accuracy=50).collect()
-    assert {row.key: row.median_v for row in found} == pytest.approx({k: statistics.median(v) for k, v in groups.items()}, 1e-15)
+    assert {row.key: row.median_v for row in found} == pytest.approx(
+        {k: statistics.median(v) for k, v in groups.items()}, 1e-15
+    )
 
 
 def edit_distance(a, b):
@@ -100,7 +127,9 @@ def edit_distance(a, b):
 @pytest.mark.parametrize("max_edits", [1, 2, 3])
 def test_similar_words_misses_no_pair(spark, chance, max_edits):
     typed, known = ({"".join(chance.choices("aç📍", k=chance.randint(1, 9))) for _ in range(120)} for _ in range(2))
-    tables = [spark.createDataFrame([(w,) for w in words], f"{name} string") for name, words in (("a", typed), ("b", known))]
+    tables = [
+        spark.createDataFrame([(w,) for w in words], f"{name} string") for name, words in (("a", typed), ("b", known))
+    ]
     found = similar_words(tables[0], "a", tables[1], "b", max_edits).collect()
     expected = {(a, b, edits) for a, b in product(typed, known) if (edits := edit_distance(a, b)) <= max_edits}
     assert {tuple(row) for row in found if row.edits is not None} == expected
@@ -164,7 +193,8 @@ def test_serving_in_parallel_equals_serving_one_by_one(spark, chance, wishes_per
             left[offer] -= 1
             expected[applicant] = (offer,)
     schema = "applicant int, slice int, turn int, preference int, offer struct<id: int>, places bigint"
-    assert sorted(serve_in_order(spark.createDataFrame(wishes, schema), wishes_per_task).collect()) == sorted(expected.items())
+    granted = serve_in_order(spark.createDataFrame(wishes, schema), wishes_per_task)
+    assert sorted(granted.collect()) == sorted(expected.items())
 
 
 def least_mean_distance(points):
@@ -187,7 +217,9 @@ def test_geometric_medians(spark, chance):
         "pair": cloud[:2],
         "single": [(-49.1, -25.3)] * 3,
     }
-    rows = spark.createDataFrame([(k, *p) for k, ps in groups.items() for p in ps], "name string, longitude double, latitude double")
+    rows = spark.createDataFrame(
+        [(k, *p) for k, ps in groups.items() for p in ps], "name string, longitude double, latitude double"
+    )
     found = {row.name: row for row in geometric_medians(rows, "name").collect()}
     for name, members in groups.items():
         row, points = found[name], in_metres(*np.array(members).T)

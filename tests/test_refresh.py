@@ -31,16 +31,24 @@ def test_refresh_and_revision_impact_follow_the_delivered_boundaries(spark, requ
 
     dimension = one_dimension(*(StoredTable(spark, output, layer.table).read() for layer in LAYERS))
     features = dimension.select(*SCHEMAS["dim_geometria"]).toArrow().to_pylist()
-    revised = Sample.of(tmp_path / "revised", **{name: sample.table(name) for name in SCHEMAS} | {"dim_geometria": features})
-    expected = Counter(("regions" if row["camada"] == "regionais" else "neighbourhoods", row["nome"]) for row in features)
+    revised = Sample.of(
+        tmp_path / "revised", **{name: sample.table(name) for name in SCHEMAS} | {"dim_geometria": features}
+    )
+    expected = Counter(
+        ("regions" if row["camada"] == "regionais" else "neighbourhoods", row["nome"]) for row in features
+    )
     for target, table in (("incidents", "incident_mart"), ("childcare", "childcare_mart")):
         mart = revised.expected(table)
         assert_same_rows(StoredTable(spark, output, table).read(), mart)
         expected.update((target, name) for name in mart["bairro"].to_pylist())
     assert summary == expected
 
-    old, new = (dict(rows_of(s.expected("address_verdicts").select(["id", "bairro_coordenada"]))) for s in (sample, revised))
-    incidents, children = (Counter({r["id"]: r["enderecoid"] for r in sample.table(t)}.values()) for t in ("atendimento", "crianca"))
+    old, new = (
+        dict(rows_of(s.expected("address_verdicts").select(["id", "bairro_coordenada"]))) for s in (sample, revised)
+    )
+    incidents, children = (
+        Counter({r["id"]: r["enderecoid"] for r in sample.table(t)}.values()) for t in ("atendimento", "crianca")
+    )
     assert rows_of(boundary_revision_impact(spark, sample.path)) == [
         (n, old[n], new[n], "entered" if not old[n] else "moved" if new[n] else "left", incidents[n], children[n])
         for n in old
@@ -48,7 +56,9 @@ def test_refresh_and_revision_impact_follow_the_delivered_boundaries(spark, requ
     ]
 
 
-@pytest.mark.parametrize("regions", [[], [shapes_only("sede/DIVISA_DE_REGIONAIS.zip", [], layer="regionais", prj=None)]])
+@pytest.mark.parametrize(
+    "regions", [[], [shapes_only("sede/DIVISA_DE_REGIONAIS.zip", [], layer="regionais", prj=None)]]
+)
 def test_refresh_changes_nothing_unless_both_archives_are_fit(spark, tmp_path, regions):
     town = build_town(tmp_path / "in", arquivo_limites=TABLES["arquivo_limites"][:1] + regions)
     with pytest.raises(RejectedArchiveError, match="sede/DIVISA_DE_REGIONAIS.zip"):
@@ -63,14 +73,18 @@ def test_a_stopped_refresh_resumes(spark, town, tmp_path):
 
 
 def test_the_incident_mart_is_ordered_and_replaces_the_previous_run(spark, town, tmp_path):
-    this_year = [(-row.data_ocorrencia.toordinal(), row.atendimento_id) for row in incident_mart(spark, town.path, str(tmp_path)).collect()]
+    this_year = [
+        (-row.data_ocorrencia.toordinal(), row.atendimento_id)
+        for row in incident_mart(spark, town.path, str(tmp_path)).collect()
+    ]
     assert this_year == sorted(this_year)
     assert [row.atendimento_id for row in incident_mart(spark, town.path, str(tmp_path), year=2025).collect()] == [44]
 
 
 def test_four_months_after_the_31st_end_with_the_month(spark, town):
     born_31_october = "criancaid = 27"
-    assert [queue_cohort(spark, town.path, date(2026, 2, day)).where(born_31_october).count() for day in (27, 28)] == [0, 1]
+    queues = [queue_cohort(spark, town.path, date(2026, 2, day)) for day in (27, 28)]
+    assert [queue.where(born_31_october).count() for queue in queues] == [0, 1]
 
 
 @pytest.mark.parametrize("job", [incident_mart, childcare_mart])
@@ -90,15 +104,20 @@ def test_a_merge_stopped_between_its_two_tables_resumes(spark, town, tmp_path):
 def changed_partitions(spark, output, table, rerun):
     before = set(StoredTable(spark, output, table).read().inputFiles())
     rerun()
-    return {Path(file).parent.parent.name for file in before ^ set(StoredTable(spark, output, table).read().inputFiles())}
+    return {
+        Path(file).parent.parent.name for file in before ^ set(StoredTable(spark, output, table).read().inputFiles())
+    }
 
 
 def test_backfill_touches_only_the_chosen_months(spark, town, tmp_path):
     def backfill():
-        assert_same_rows(incident_mart_backfill(spark, town.path, str(tmp_path)), town.expected("incident_mart_backfill"))
+        assert_same_rows(
+            incident_mart_backfill(spark, town.path, str(tmp_path)), town.expected("incident_mart_backfill")
+        )
 
     backfill()
-    assert changed_partitions(spark, tmp_path, "incident_mart", backfill) == {"mes_ano=2026-08-01", "mes_ano=2026-09-01"}
+    changed = changed_partitions(spark, tmp_path, "incident_mart", backfill)
+    assert changed == {"mes_ano=2026-08-01", "mes_ano=2026-09-01"}
 
 
 def test_rerunning_a_snapshot_replaces_only_that_one(spark, town, tmp_path):
@@ -116,7 +135,8 @@ def test_merging_corrections_again_changes_neither_table_nor_log(spark, town, tm
         address_correction_merge(spark, town.path, str(tmp_path))
     for _ in range(2):
         assert_same_rows(address_correction_merge(spark, town.path, str(tmp_path)), expected)
-        assert StoredTable(spark, str(tmp_path), "endereco_change_log").read().count() == sum(expected["corrected"].to_pylist())
+        change_log = StoredTable(spark, str(tmp_path), "endereco_change_log").read()
+        assert change_log.count() == sum(expected["corrected"].to_pylist())
 
 
 def test_command_line_passes_typed_options(spark, town, tmp_path):

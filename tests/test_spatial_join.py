@@ -72,7 +72,9 @@ def test_borders_holes_and_overlaps(spark, broadcast_bytes):
         (3, 3): [holed, overlapping],
         (21.5, 1.5): [twice],
     }
-    outside = [(1.5, 1.5), (1, 1.5), (4, 1), (0, 0), (14, 1), (7, 3), (None, 1), (math.nan, 1), (1, math.inf), (1e300, 1)]
+    outside = [
+        (1.5, 1.5), (1, 1.5), (4, 1), (0, 0), (14, 1), (7, 3), (None, 1), (math.nan, 1), (1, math.inf), (1e300, 1)
+    ]
     expected = inside | dict.fromkeys(outside, [None])
     index = ZoneIndex.build(zones_of(spark, geometries), broadcast_bytes)
     assert index.broadcast == bool(broadcast_bytes)
@@ -130,6 +132,8 @@ def test_outlines_within_a_radius(spark, district):
 
 def test_distance_to_a_named_outline(spark, district):
     geometries, points, metres = district
-    rows = distance_to_outline(points_of(spark, points).selectExpr("*", "id % 2 AS number"), zones_of(spark, geometries), "number")
+    rows = distance_to_outline(
+        points_of(spark, points).selectExpr("*", "id % 2 AS number"), zones_of(spark, geometries), "number"
+    )
     expected = {n: metres[n, n % 2] for n in range(len(points))}
     assert dict(rows.select("id", "distance_m").collect()) == pytest.approx(expected, abs=1e-6)

@@ -7,12 +7,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support.tables import rows_of
+from tests.support.tables import configured, rows_of
 from zonewise.operators.columns import MissingColumnError
 from zonewise.plans.addresses.grading import clean_addresses
 from zonewise.sources.catalog import Sources
 from zonewise.sources.normalized import children_with_guardian, incidents_with_channel, one_voucher_log
-from zonewise.sources.tables import StoredTable
+from zonewise.sources.tables import NAMESPACE_SETTING, StoredTable
 from zonewise.workspace import materialize, shared_folder
 
 MAY, JUNE = date(2026, 5, 1), date(2026, 6, 1)
@@ -47,7 +47,8 @@ def test_replacing_partitions_can_empty_one_and_removes_no_file(table, rows):
 def test_upsert_replaces_all_rows_of_a_key_and_skips_a_repeated_batch(table, rows):
     table.upsert(rows((1, MAY, "a"), (1, MAY, "b"), (2, MAY, "c"), (3, JUNE, "d")), "id", batch=0)
     table.upsert(rows((1, MAY, "new")), "id", batch=1)
-    assert table.upsert(rows((2, MAY, "replayed")), "id", batch=1) == table.append(rows((9, MAY, "replayed")), batch=0) == 0
+    assert table.upsert(rows((2, MAY, "replayed")), "id", batch=1) == 0
+    assert table.append(rows((9, MAY, "replayed")), batch=0) == 0
     assert rows_of(table.read()) == [(1, MAY, "new"), (2, MAY, "c"), (3, JUNE, "d")]
 
 
@@ -59,10 +60,21 @@ def test_appended_rows_must_have_the_tables_columns(table, rows):
     assert rows_of(table.read()) == [(1, MAY, "a"), (2, MAY, "b")]
 
 
+def test_the_catalog_view_follows_every_write(spark, table, rows):
+    with configured(spark, {NAMESPACE_SETTING: "default"}):
+        table.replace(rows())
+        assert spark.table("default.notes").collect() == []
+        table.replace(rows((1, MAY, "a"), (2, JUNE, "b")))
+        table.replace_partitions(rows((3, JUNE, "c")), [JUNE])
+    assert rows_of(spark.table("default.notes")) == [(1, MAY, "a"), (3, JUNE, "c")]
+
+
 def test_sources_are_read_from_the_catalog_and_conformed(spark):
     stored = spark.sql("SELECT 1 AS ID, 'centro' AS Bairro, 80010000 AS CEP, -25.5D AS latitude, '-49,25' AS longitude")
     stored.createOrReplaceGlobalTempView("endereco")
-    assert rows_of(clean_addresses(spark, "catalog:global_temp")) == [(1, "80010000", -25.5, -49.25, "Centro", "CENTRO")]
+    assert rows_of(clean_addresses(spark, "catalog:global_temp")) == [
+        (1, "80010000", -25.5, -49.25, "Centro", "CENTRO")
+    ]
     with pytest.raises(MissingColumnError, match="endereco lacks the column.* sistema"):
         Sources(spark, "catalog:global_temp").read("endereco")
 
@@ -89,7 +101,8 @@ def test_normalised_tables_are_flattened(spark):
     assert rows_of(children.select("id", "enderecoid", "datanascimento")) == [(1, 50, MAY), (2, None, None)]
     columns = "intencaovagaid, criancaid, data, situacao"
     history, current = (values(columns, f"({n}, 1, 1, 'Contemplado'), ({n}, 1, 1, 'Deferido')") for n in (1, 2))
-    assert rows_of(one_voucher_log(history, current, ("Deferido",))) == [(1, 1, 1, "Contemplado"), (2, 1, 1, "Deferido")]
+    log = one_voucher_log(history, current, ("Deferido",))
+    assert rows_of(log) == [(1, 1, 1, "Contemplado"), (2, 1, 1, "Deferido")]
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):

@@ -65,9 +65,14 @@ def test_archive_stream_builds_the_same_dimensions_as_a_load(spark, town, tmp_pa
         ("vizinha/DIVISA_DE_BAIRROS.zip", "bairros", "no_crs", 0, 0),
     ]
     for layer, load in zip(LAYERS, (load_neighbourhood_boundaries, load_region_boundaries)):
-        assert_same_rows(StoredTable(spark, str(tmp_path / "out"), layer.table).read(), load(spark, town.path).toArrow())
+        assert_same_rows(
+            StoredTable(spark, str(tmp_path / "out"), layer.table).read(), load(spark, town.path).toArrow()
+        )
 
 
 def test_archive_stream_grades_as_the_validation_does(spark, city):
-    graded = validate_boundary_archives(spark, city.path).selectExpr("caminho", "status", "coalesce(records, 0) AS records")
-    assert rows_of(stream_boundary_ingest(spark, city.path).select("caminho", "status", "rows_loaded")) == rows_of(graded)
+    graded = validate_boundary_archives(spark, city.path).selectExpr(
+        "caminho", "status", "coalesce(records, 0) AS records"
+    )
+    ingested = stream_boundary_ingest(spark, city.path).select("caminho", "status", "rows_loaded")
+    assert rows_of(ingested) == rows_of(graded)

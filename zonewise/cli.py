@@ -45,7 +45,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         command.add_argument("--source", required=True, help="folder of source tables, or catalog:<namespace>")
         command.add_argument("--save", help="a new Parquet folder for the returned rows; otherwise a few are shown")
@@ -53,8 +54,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--namespace", help="an existing catalog namespace in which stored tables get a view")
         hints = get_type_hints(job)
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            flag = "--" + parameter.name.replace("_", "-")
-            command.add_argument(flag, default=parameter.default, help="default: %(default)s", **_option(hints[parameter.name]))
+            flag, parsing = "--" + parameter.name.replace("_", "-"), _option(hints[parameter.name])
+            command.add_argument(flag, default=parameter.default, help="default: %(default)s", **parsing)
     return parser
 
 

@@ -29,4 +29,5 @@ def definition(name: str) -> str:
             parts[part] = sql
 
     include(name)
-    return "WITH " + ",\n".join(f"{part} AS MATERIALIZED (\n{sql})" for part, sql in parts.items()) + f"\nSELECT * FROM {name}"
+    steps = ",\n".join(f"{part} AS MATERIALIZED (\n{sql})" for part, sql in parts.items())
+    return f"WITH {steps}\nSELECT * FROM {name}"

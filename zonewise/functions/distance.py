@@ -27,9 +27,10 @@ def metres_from(longitude: str, latitude: str) -> str:
 
 def to_edge(x: str, y: str) -> str:
     """The distance from a point to the nearest point of a row's edge ``x1, y1, x2, y2``."""
-    along = f"try_divide(({x} - x1) * (x2 - x1) + ({y} - y1) * (y2 - y1), (x2 - x1) * (x2 - x1) + (y2 - y1) * (y2 - y1))"
+    dx, dy = "(x2 - x1)", "(y2 - y1)"
+    along = f"try_divide(({x} - x1) * {dx} + ({y} - y1) * {dy}, {dx} * {dx} + {dy} * {dy})"
     clamped = f"least(1D, greatest(0D, {along}))"
-    return length(f"{x} - x1 - {clamped} * (x2 - x1)", f"{y} - y1 - {clamped} * (y2 - y1)")
+    return length(f"{x} - x1 - {clamped} * {dx}", f"{y} - y1 - {clamped} * {dy}")
 
 
 def to_box(x: str, y: str) -> str:

@@ -1,17 +1,22 @@
-"""Centres of point clouds: geometric medians per group, and k-means."""
+"""Geometric medians of groups of points, to a proven tolerance.
+
+Each pass sums a group's points into a log-polar grid around the current guess, which has a bounded
+number of cells however large the group is. Merging points into their centroid can only shorten
+distances, so the optimum of that summary is both the next guess and a lower bound on the true
+optimum. A group is finished when its guess comes close enough to the bound, usually in two passes.
+"""
 
 from __future__ import annotations
 
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonewise.functions.distance import METRES_PER_LATITUDE, METRES_PER_LONGITUDE, length, metres_from
+from zonewise.functions.distance import METRES_PER_LATITUDE, METRES_PER_LONGITUDE, length
 from zonewise.operators.joins import lookup
 from zonewise.workspace import materialize, materialize_measuring
 
@@ -22,28 +27,25 @@ _SAME_SPOT_M = 1e-7
 
 
 def geometric_medians(points: DataFrame, key: str, tolerance: float = 5e-4) -> DataFrame:
-    """Per key, a position whose ``mean_distance_m`` to its ``points`` is provably within ``tolerance`` of the least.
-
-    Each pass sums the points into a log-polar grid around the current guess, which has a bounded
-    number of cells however large the group is. Merging points into their centroid can only shorten
-    distances, so the optimum of that summary is both the next guess and a lower bound on the true
-    optimum. A group is finished when its guess comes close enough to the bound.
-    """
+    """Per key, a position whose ``mean_distance_m`` to its ``points`` exceeds the least by at most that share."""
     points = materialize(points.select(key, "longitude", "latitude"))
-    guesses = points.groupBy(key).agg(
-        *(F.expr(f"IF(min({a}) = max({a}), min({a}), avg({a})) AS guess_{a}") for a in ("longitude", "latitude"))
-    )
+    # Averaging equal numbers need not return them exactly.
+    means = (f"IF(min({a}) = max({a}), min({a}), avg({a})) AS guess_{a}" for a in ("longitude", "latitude"))
+    guesses = points.groupBy(key).agg(*map(F.expr, means))
+    group = guesses.columns
+    outcome = f"{guesses.schema.toDDL()}, points bigint, mean_distance_m double, done boolean, dx double, dy double"
 
-    def improve(cells: pa.Table) -> pa.Table:
-        return _improve(cells, key, tolerance)
+    def judge(cells: pa.Table) -> pa.Table:
+        return _judge_guess(cells, group, tolerance)
 
-    outcome = f"{guesses.schema.toDDL()}, points bigint, mean_distance_m double, done boolean, dx double, dy double"
     finished = []
-    for attempt in range(_MOST_PASSES):
-        summary = _polar_summary(lookup(points, guesses, key, "inner"), guesses.columns, _SECTORS_PER_RADIAN * (attempt + 1))
-        judged, left = materialize_measuring(summary.groupBy(key).applyInArrow(improve, outcome), groups="count_if(NOT done)")
+    for attempt in range(1, _MOST_PASSES + 1):
+        summary = _polar_summary(lookup(points, guesses, key, "inner"), group, _SECTORS_PER_RADIAN * attempt)
+        judged, counts = materialize_measuring(
+            summary.groupBy(key).applyInArrow(judge, outcome), unfinished="count_if(NOT done)"
+        )
         finished.append(judged.where("done"))
-        if not left["groups"]:
+        if not counts["unfinished"]:
             return reduce(DataFrame.union, finished).selectExpr(
                 key, "points", "guess_latitude AS latitude", "guess_longitude AS longitude", "mean_distance_m"
             )
@@ -65,78 +67,61 @@ def _polar_summary(points: DataFrame, group: list[str], resolution: int) -> Data
         f"floor(ln(greatest(distance, {_SAME_SPOT_M}D)) * {resolution}) AS band",
     )
     return offsets.groupBy(*group, "sector", "band").agg(
-        F.count("*").alias("points"), F.avg("dx").alias("dx"), F.avg("dy").alias("dy"), F.sum("distance").alias("distance")
+        F.count("*").alias("points"),
+        F.avg("dx").alias("dx"),
+        F.avg("dy").alias("dy"),
+        F.sum("distance").alias("distance"),
     )
 
 
-def _improve(cells: pa.Table, key: str, tolerance: float) -> pa.Table:
-    weights = cells["points"].to_numpy()
-    best, lower_bound = _weiszfeld(cells["dx"].to_numpy() + 1j * cells["dy"].to_numpy(), weights, tolerance / 10)
-    total = cells["distance"].to_numpy().sum()
+def _judge_guess(cells: pa.Table, group: list[str], tolerance: float) -> pa.Table:
+    """Whether a group's guess is ``done``, and the step ``dx, dy`` to the next one."""
+    weights, dx, dy, distances = (cells[name].to_numpy() for name in ("points", "dx", "dy", "distance"))
+    best, lower_bound = _weiszfeld(dx + 1j * dy, weights / weights.sum(), tolerance / 10)
+    mean_distance = distances.sum() / weights.sum()
     outcome = {
         "points": [weights.sum()],
-        "mean_distance_m": [total / weights.sum()],
-        "done": [total <= lower_bound * (1 + tolerance) + _SAME_SPOT_M * weights.sum()],
+        "mean_distance_m": [mean_distance],
+        "done": [mean_distance <= lower_bound * (1 + tolerance) + _SAME_SPOT_M],
         "dx": [best.real],
         "dy": [best.imag],
     }
-    return pa.table({name: cells[name][:1] for name in (key, "guess_longitude", "guess_latitude")} | outcome)
-
-
-def _weiszfeld(points: np.ndarray, weights: np.ndarray, tolerance: float) -> tuple[complex, float]:
-    """A weighted geometric median of complex points, and a lower bound on its total distance by duality."""
-    centroid = weights @ points / weights.sum()
-
-    def judge(site: complex) -> tuple[float, float, complex]:
-        distance = np.abs(points - site)
-        apart = distance > _SAME_SPOT_M
-        closeness = weights[apart] / distance[apart]
-        pull = closeness @ (points[apart] - site)
-        # Points on the site itself hold it back with up to their whole weight.
-        pull *= max(0.0, 1 - weights[~apart].sum() / abs(pull)) if pull else 0
-        total = weights @ distance
-        bound = (total - (pull.conjugate() * (centroid - site)).real) / (1 + abs(pull) / weights.sum())
-        return total, bound, site + pull / closeness.sum() if pull else site
-
-    site, lower_bound, (least_total, best) = centroid, 0.0, (np.inf, centroid)
+    return pa.table({name: cells[name][:1] for name in group} | outcome)
+
+
+class _Trial(NamedTuple):
+    site: complex
+    mean_distance: float
+    lower_bound: float
+    next_site: complex
+
+
+def _try_site(site: complex, points: np.ndarray, shares: np.ndarray) -> _Trial:
+    """One Weiszfeld step, with the lower bound that the pull of the points gives by duality."""
+    distance = np.abs(points - site)
+    apart = distance > _SAME_SPOT_M
+    closeness = shares[apart] / distance[apart]
+    pull, hold = closeness @ (points[apart] - site), shares[~apart].sum()
+    mean_distance = shares @ distance
+    # Points on the site itself hold it back with up to their whole weight.
+    if abs(pull) <= hold:
+        return _Trial(site, mean_distance, mean_distance, site)
+    pull *= 1 - hold / abs(pull)
+    towards_centroid = (pull.conjugate() * (shares @ points - site)).real
+    lower_bound = (mean_distance - towards_centroid) / (1 + abs(pull))
+    return _Trial(site, mean_distance, lower_bound, site + pull / closeness.sum())
+
+
+def _weiszfeld(points: np.ndarray, shares: np.ndarray, tolerance: float) -> tuple[complex, float]:
+    """The geometric median of weighted complex points, and a lower bound on its mean distance."""
+    best = current = _try_site(shares @ points, points, shares)
+    lower_bound = current.lower_bound
     for _ in range(_MOST_SOLVER_STEPS):
-        # The iteration only creeps towards an optimum that lies on a point, so try the nearest one too.
-        for candidate in (points[np.abs(points - site).argmin()], site):
-            total, bound, site = judge(candidate)
-            lower_bound = max(lower_bound, bound)
-            if total < least_total:
-                least_total, best = total, candidate
-        if least_total <= lower_bound * (1 + tolerance):
+        if best.mean_distance <= lower_bound * (1 + tolerance):
             break
-    return best, lower_bound
-
-
-def k_means(points: DataFrame, clusters: int, seed: int) -> DataFrame:
-    """Learn centres from all ``points`` and add each one's nearest: ``cluster_id`` and the centre's position."""
-    points, cloud = materialize_measuring(
-        points,
-        longitude="coalesce(avg(longitude), 0)",
-        latitude="coalesce(avg(latitude), 0)",
-        spread="coalesce(stddev_pop(longitude) + stddev_pop(latitude), 0)",
-    )
-    spots, found = materialize_measuring(points.groupBy("longitude", "latitude").count(), spots="count(*)")
-    if found["spots"] <= clusters:
-        centres = sorted(spots.drop("count").collect()) or [(0.0, 0.0)]
-    else:
-        origin = np.array([cloud["longitude"], cloud["latitude"]])
-        scale = np.array([METRES_PER_LONGITUDE, METRES_PER_LATITUDE])
-        in_metres = F.expr(f"array((longitude - ({origin[0]}D)) * {scale[0]}D, (latitude - ({origin[1]}D)) * {scale[1]}D)")
-        training = spots.select(array_to_vector(in_metres).alias("features"), "count")
-        settled_m = cloud["spread"] * METRES_PER_LATITUDE / 200
-        learner = KMeans(k=clusters, seed=seed, weightCol="count", maxIter=100, tol=settled_m)
-        learned = learner.fit(training).clusterCenters()
-        if len(learned) < clusters:
-            # Among few distinct spots the default seeding can come up short; plain sampling cannot.
-            learned = learner.setInitMode("random").fit(training).clusterCenters()
-        centres = sorted(tuple(origin + centre / scale) for centre in learned)
-
-    options = ", ".join(
-        f"struct({metres_from(f'({x}D)', f'({y}D)')} AS away, {n} AS cluster_id, {y}D AS centre_latitude, {x}D AS centre_longitude)"
-        for n, (x, y) in enumerate(centres)
-    )
-    return points.selectExpr("*", f"inline(array(array_min(array({options}))))").drop("away")
+        # The iteration only creeps towards an optimum that lies on a point, so try the nearest one too.
+        nearest = _try_site(points[np.abs(points - current.site).argmin()], points, shares)
+        current = _try_site(current.next_site, points, shares)
+        best = min(best, nearest, current, key=lambda trial: trial.mean_distance)
+        lower_bound = max(lower_bound, nearest.lower_bound, current.lower_bound)
+    return best.site, lower_bound

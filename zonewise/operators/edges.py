@@ -18,7 +18,11 @@ def ring_edges(rings: DataFrame, close: bool = True) -> DataFrame:
     # Outer generators keep Spark from adding a non-empty filter that would build the ring again.
     pairs = rings.selectExpr("* EXCEPT (ring)", f"inline_outer(arrays_zip(ring, {following})) AS (a, b)")
     return pairs.where("a != b").selectExpr(
-        "* EXCEPT (a, b)", "least(a, b).x AS x1", "least(a, b).y AS y1", "greatest(a, b).x AS x2", "greatest(a, b).y AS y2"
+        "* EXCEPT (a, b)",
+        "least(a, b).x AS x1",
+        "least(a, b).y AS y1",
+        "greatest(a, b).x AS x2",
+        "greatest(a, b).y AS y2",
     )
 
 
@@ -66,7 +70,8 @@ def crossing_edges(edges: DataFrame, group: list[str]) -> DataFrame:
         return f"{' * '.join(sides)} < 0"
 
     pairs = placed.join(placed.withColumnRenamed("p", "q").hint("merge"), cell)
-    return pairs.where(f"p.x1 <= q.x1 AND q.x1 < p.x2 AND {straddles('p', 'q')} AND {straddles('q', 'p')}").select(*group)
+    side_by_side = pairs.where("p.x1 <= q.x1 AND q.x1 < p.x2")
+    return side_by_side.where(f"{straddles('p', 'q')} AND {straddles('q', 'p')}").select(*group)
 
 
 def shared_edges(edges: DataFrame, layer: list[str], zone: str) -> DataFrame:

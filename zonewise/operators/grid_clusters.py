@@ -27,7 +27,9 @@ def label_touching_cells(cells: DataFrame, tile_side: int = TILE_SIDE) -> DataFr
     cells = checkpoint(cells)
     west, south, east, north = (extent.get[side] or 0 for side in ("west", "south", "east", "north"))
     height = north - south + 1
-    labelled = cells.selectExpr("*", f"cell_x - ({west}L) AS x", f"cell_y - ({south}L) AS y", f"x * {height} + y AS label")
+    labelled = cells.selectExpr(
+        "*", f"cell_x - ({west}L) AS x", f"cell_y - ({south}L) AS y", f"x * {height} + y AS label"
+    )
 
     joined_side, side = 1, tile_side
     while joined_side <= max(east - west, north - south):

@@ -12,6 +12,7 @@ a long tail of nearly empty passes.
 
 from __future__ import annotations
 
+from collections import Counter
 from functools import reduce
 
 import pyarrow as pa
@@ -69,12 +70,14 @@ def _judge(wishes: DataFrame) -> DataFrame:
 
 def _serve_one_by_one(wishes: pa.Table) -> pa.Table:
     wishes = wishes.sort_by([(name, "ascending") for name in ("turn", "applicant", "preference")])
-    offers = zip(*wishes.select(["offer"]).flatten().to_pydict().values())
-    taken: dict[tuple, int] = {}
+    applicants, capacities, *offer_fields = (
+        column.to_numpy().tolist() for column in wishes.select(["applicant", "places", "offer"]).flatten()
+    )
+    taken: Counter[tuple] = Counter()
     served, granted = None, []
-    for row, (applicant, offer, places) in enumerate(zip(wishes["applicant"].to_pylist(), offers, wishes["places"].to_pylist())):
-        if applicant != served and taken.get(offer, 0) < places:
-            taken[offer] = taken.get(offer, 0) + 1
+    for row, (applicant, places, offer) in enumerate(zip(applicants, capacities, zip(*offer_fields))):
+        if applicant != served and taken[offer] < places:
+            taken[offer] += 1
             served = applicant
             granted.append(row)
     return wishes.select(["applicant", "offer"]).take(pa.array(granted, pa.int64()))

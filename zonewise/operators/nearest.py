@@ -63,7 +63,9 @@ def nearest_sites(points: DataFrame, sites: DataFrame, kind: str, site: str, cou
 
 def _search_circles(spots: DataFrame, sites: DataFrame, cell: list[str], count: int) -> DataFrame:
     """Per spot, a ``reach`` that is sure to take in its nearest sites, and the ``level`` to search on."""
-    box = {"west": f"min({X_METRES})", "east": f"max({X_METRES})", "south": f"min({Y_METRES})", "north": f"max({Y_METRES})"}
+    box = {
+        "west": f"min({X_METRES})", "east": f"max({X_METRES})", "south": f"min({Y_METRES})", "north": f"max({Y_METRES})"
+    }
     full_cells = (
         _on_levels(sites, _LEVELS)
         .groupBy(*cell)

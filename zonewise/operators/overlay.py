@@ -28,7 +28,8 @@ def strip_layout(points: str, points_per_strip: int = POINTS_PER_STRIP) -> Colum
     """
     strips = f"ceil(size(xs) / {points_per_strip})"
     west, east = "get(xs, int(size(xs) * 0.02))", "get(xs, int(size(xs) * 0.98))"
-    layout = f"named_struct('strips', {strips}, 'west', {west}, 'width', greatest(try_divide({east} - {west}, {strips}), 1e-6))"
+    width = f"greatest(try_divide({east} - {west}, {strips}), 1e-6)"
+    layout = f"named_struct('strips', {strips}, 'west', {west}, 'width', {width})"
     return F.expr(f"transform(array(sort_array({points}.x)), xs -> {layout})[0]")
 
 
@@ -146,16 +147,20 @@ def _borders(key: tuple[pa.Scalar, ...], strip: pa.Table) -> pa.Table:
 
     # Coinciding pieces count as one, which the topmost stands for.
     topmost = np.flatnonzero(np.diff([pieces.x1, pieces.y1, pieces.y2], append=np.inf).any(axis=0))
-    border = {name: values[topmost] for name, values in zip(EDGE, pieces[1:])}
-    border |= {"edge": strip["edge"].to_numpy()[pieces.row[topmost]], "above": above[topmost]}
-    border["below"] = np.roll(border["above"], 1)
+    border = {name: getattr(pieces, name)[topmost] for name in EDGE}
+    border["edge"] = strip["edge"].to_numpy()[pieces.row[topmost]]
+    border["above"], border["below"] = above[topmost], np.roll(above[topmost], 1)
 
-    # Successive pieces of one edge between the same two shapes are joined up again.
-    along_edges = np.lexsort((border["x1"], border["edge"]))
-    border = {name: values[along_edges] for name, values in border.items()}
+    dividing = np.flatnonzero(border["below"] != border["above"])
+    along_edges = dividing[np.lexsort((border["x1"][dividing], border["edge"][dividing]))]
+    joined = _rejoin({name: values[along_edges] for name, values in border.items()})
+    return pa.table({"layer": pa.repeat(key[0], len(joined["edge"])), **joined})
+
+
+def _rejoin(border: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Make one piece of the successive pieces of an edge that run between the same two shapes."""
     starts = np.roll(border["x2"], 1) != border["x1"]
     for name in ("edge", "below", "above"):
         starts |= np.roll(border[name], 1) != border[name]
-    divides = border["below"] != border["above"]
-    joined = {name: values[divides & (np.roll(starts, -1) if name in ("x2", "y2") else starts)] for name, values in border.items()}
-    return pa.table({"layer": pa.repeat(key[0], len(joined["edge"])), **joined})
+    ends = np.roll(starts, -1)
+    return {name: values[ends if name in ("x2", "y2") else starts] for name, values in border.items()}

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonewise.functions import distance
-from zonewise.functions.distance import METRES_PER_LATITUDE, METRES_PER_LONGITUDE, X_METRES, Y_METRES
+from zonewise.functions.distance import METRES_PER_LATITUDE, METRES_PER_LONGITUDE, NEGLIGIBLE_M, X_METRES, Y_METRES
+from zonewise.functions.geometry import steps
 from zonewise.operators.edges import cells_along, polygon_rings, ring_edges
 from zonewise.operators.joins import lookup
 from zonewise.workspace import materialize
@@ -51,6 +52,8 @@ def distance_to_outline(points: DataFrame, zones: DataFrame, key: str) -> DataFr
     and only the runs whose boxes lie within that bound are measured edge by edge.
     """
     starts = f"explode(sequence(1, size(ring) - 1, {_EDGES_PER_RUN})) AS start"
+    length = distance.length("s.b.x - s.a.x", "s.b.y - s.a.y")
+    edge = f"named_struct('x1', s.a.x, 'y1', s.a.y, 'x2', s.b.x, 'y2', s.b.y, 'length', {length})"
     runs = materialize(
         _rings_in_metres(zones)
         .selectExpr("*", starts)
@@ -61,16 +64,18 @@ def distance_to_outline(points: DataFrame, zones: DataFrame, key: str) -> DataFr
             "array_min(run.y) AS south",
             "array_max(run.x) AS east",
             "array_max(run.y) AS north",
+            f"transform({steps('run')}, s -> {edge}) AS edges",
         )
     )
     landmarks = runs.groupBy(key).agg(F.expr("collect_list(run[0]) AS landmarks"))
     placed = points.selectExpr("*", f"{X_METRES} AS x", f"{Y_METRES} AS y")
-    bound = f"array_min(transform(landmarks, v -> {distance.length('x - v.x', 'y - v.y')}))"
-    bounded = lookup(placed, landmarks, key, "inner").selectExpr("* EXCEPT (landmarks)", f"coalesce({bound}, 0D) AS bound")
+    least_square = "array_min(transform(landmarks, v -> pow(x - v.x, 2) + pow(y - v.y, 2)))"
+    bound = f"coalesce(sqrt({least_square}) + {NEGLIGIBLE_M}D, 0D) AS bound"
+    bounded = lookup(placed, landmarks, key, "inner").selectExpr("* EXCEPT (landmarks)", bound)
     edges = (
         lookup(bounded, runs, key, "inner")
         .where(f"{distance.to_box('x', 'y')} <= bound")
-        .selectExpr("*", "explode(sequence(1, size(run) - 1)) AS i")
-        .selectExpr("*", "run[i - 1].x AS x1", "run[i - 1].y AS y1", "run[i].x AS x2", "run[i].y AS y2")
+        .selectExpr("* EXCEPT (run, edges)", "inline(edges)")
+        .where(f"{distance.length('x - x1', 'y - y1')} - length <= bound")
     )
     return edges.groupBy(*points.columns).agg(F.expr(f"min({distance.to_edge('x', 'y')}) AS distance_m"))

@@ -47,6 +47,8 @@ def _rasterize(zones: DataFrame, pixel: float) -> DataFrame:
         .selectExpr("zone", "polygon", "pixel_y", "ceil(x1 + (x2 - x1) * (pixel_y - y1) / (y2 - y1)) AS first")
     )
     along_row = "OVER (PARTITION BY pixel_y, polygon, zone ORDER BY first)"
-    spans = crossings.selectExpr("*", f"lead(first) {along_row} - 1 AS last", f"row_number() {along_row} % 2 = 1 AS enters")
+    spans = crossings.selectExpr(
+        "*", f"lead(first) {along_row} - 1 AS last", f"row_number() {along_row} % 2 = 1 AS enters"
+    )
     masks = range_masks(spans.where("enters").drop("polygon", "enters"))
     return masks.groupBy("pixel_y", "block").agg(F.expr("sort_array(collect_list(struct(zone, mask))) AS layers"))

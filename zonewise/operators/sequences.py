@@ -90,7 +90,8 @@ def running_counts(rows: DataFrame, keys: list[str], order: str, **conditions: s
     ``rows`` need a ``slice`` column that never decreases along ``order``.
     """
     group = ", ".join(keys)
-    totals = rows.groupBy(*keys, "slice").agg(*(F.expr(f"count_if({sql}) AS {name}") for name, sql in conditions.items()))
+    counts = (F.expr(f"count_if({sql}) AS {name}") for name, sql in conditions.items())
+    totals = rows.groupBy(*keys, "slice").agg(*counts)
     earlier = [f"sum({name}) OVER (PARTITION BY {group} ORDER BY slice) - {name} AS _{name}" for name in conditions]
     in_slice = f"OVER (PARTITION BY {group}, slice ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
     return rows.join(totals.selectExpr(*keys, "slice", *earlier), [*keys, "slice"]).selectExpr(

@@ -25,7 +25,8 @@ def simplify_layers(shapes: DataFrame, layer: str, shape: str, tolerance: float)
     """
     without_repeats = "filter(ring, (v, i) -> i = 0 OR v != ring[i - 1])"
     tidy_ring = f"transform(array({without_repeats}), tidy -> IF({_IS_SOUND} AND size(tidy) >= 4, tidy, ring))[0]"
-    tidy = shapes.withColumn("simplified", F.expr(f"transform(geometry, rings -> transform(rings, ring -> {tidy_ring}))"))
+    tidy_geometry = F.expr(f"transform(geometry, rings -> transform(rings, ring -> {tidy_ring}))")
+    tidy = shapes.withColumn("simplified", tidy_geometry)
 
     @F.arrow_udf(GEOMETRY_TYPE)
     def thin(geometries: pa.Array, pins: pa.Array) -> pa.Array:
@@ -42,11 +43,13 @@ def _pins(shapes: DataFrame, layer: str, shape: str) -> DataFrame:
         return f"array_max(transform(ring, v -> named_struct('measure', {measure}, 'v', v)))"
 
     dx, dy = "(v.x - ring[0].x)", "(v.y - ring[0].y)"
+    from_start = f"{dx} * {dx} + {dy} * {dy}"
+    from_diagonal = f"abs({dx} * (opposite.y - ring[0].y) - {dy} * (opposite.x - ring[0].x))"
     # A ring's start, the point farthest from it and the one farthest from the line between them keep it open.
     rings = (
         shapes.selectExpr(layer, shape, "posexplode_outer(flatten(simplified)) AS (ring_number, ring)")
-        .selectExpr("*", f"{farthest(f'{dx} * {dx} + {dy} * {dy}')}.v AS opposite")
-        .selectExpr("*", f"{farthest(f'abs({dx} * (opposite.y - ring[0].y) - {dy} * (opposite.x - ring[0].x))')} AS apex")
+        .selectExpr("*", f"{farthest(from_start)}.v AS opposite")
+        .selectExpr("*", f"{farthest(from_diagonal)} AS apex")
         .selectExpr("*", f"IF({_IS_SOUND} AND apex.measure > 0, array(ring[0], opposite, apex.v), NULL) AS anchors")
     )
     neighbours = f"arrays_zip(CAST(array(NULL) AS {RING_TYPE}) || ring, ring, slice(ring, 2, size(ring)))"
@@ -77,7 +80,8 @@ def _thin(geometries: pa.ListArray, pins: pa.ListArray, tolerance: float) -> pa.
     keep[first_point[np.repeat(first_ring[first_polygon], pins.value_lengths()) + ring_number] + vertex] = True
     x, y = (axis.to_numpy() for axis in points.flatten())
     _keep_outliers(x + 1j * y, keep, tolerance)
-    return nest(nest(nest(points.filter(keep), np.add.reduceat(keep.astype(int), first_point)), ring_counts), polygon_counts)
+    thin_rings = nest(points.filter(keep), np.add.reduceat(keep.astype(int), first_point))
+    return nest(nest(thin_rings, ring_counts), polygon_counts)
 
 
 def _keep_outliers(points: np.ndarray, keep: np.ndarray, tolerance: float) -> None:
@@ -88,7 +92,8 @@ def _keep_outliers(points: np.ndarray, keep: np.ndarray, tolerance: float) -> No
         ends = points[kept], points[np.roll(kept, -1)]
         start, end = np.minimum(*ends)[stretch], np.maximum(*ends)[stretch]
         chord, offset = end - start, points - start
-        along = (offset.real * chord.real + offset.imag * chord.imag) / np.maximum(chord.real**2 + chord.imag**2, 1e-300)
+        squared_length = np.maximum(chord.real**2 + chord.imag**2, np.finfo(float).tiny)
+        along = (offset.real * chord.real + offset.imag * chord.imag) / squared_length
         aside = offset - along.clip(0, 1) * chord
         error = np.where(keep, 0, aside.real**2 + aside.imag**2)
         farthest = (error > tolerance**2) & (error == np.maximum.reduceat(error, kept)[stretch])

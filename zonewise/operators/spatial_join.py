@@ -54,35 +54,44 @@ class ZoneIndex:
         return cls(stored, tuple(sorted(found["grids"])) or (0,), found["bytes"] <= broadcast_bytes)
 
     def narrowed(self, condition: str, **attributes: str) -> ZoneIndex:
-        """The index of the zones that meet a SQL ``condition`` on ``zone``, with renamed attributes."""
-        zone = ", ".join(f"zone.{old} AS {new}" for new, old in attributes.items())
-        cells = self.cells.where(condition).selectExpr("cell", f"struct({zone}) AS zone", "crossings", "edges")
-        return replace(self, cells=cells)
+        """The index of the zones whose attributes meet a SQL ``condition``, keeping some of them under new names."""
+        zone = ", ".join(f"{old} AS {new}" for new, old in attributes.items())
+        chosen = self.cells.select("*", "zone.*").where(condition)
+        return replace(self, cells=chosen.selectExpr("cell", f"struct({zone}) AS zone", "crossings", "edges"))
 
     def join_all(self, points: DataFrame) -> DataFrame:
         """One row per point and containing zone, with its attributes; nulls for a point in none."""
         if self.broadcast:
-            return self._probe(points, "array_distinct({})")
+            return self._probe(points).selectExpr("* EXCEPT (_zones)", "inline_outer(_zones)")
         return _attach(points, self._matches(points).distinct())
 
     def join_first(self, points: DataFrame) -> DataFrame:
         """One row per point, with the containing zone whose attributes sort first, or nulls."""
         if self.broadcast:
-            return self._probe(points, "array(array_min({}))")
+            return self._probe(points).selectExpr("* EXCEPT (_zones)", "inline_outer(array(array_min(_zones)))")
         return _attach(points, self._matches(points).groupBy(*POINT).agg(F.min("zone").alias("zone")))
 
-    def _probe(self, points: DataFrame, pick: str) -> DataFrame:
+    def _probe(self, points: DataFrame) -> DataFrame:
+        """Add ``_zones``, the array of zones that contain the point, with one broadcast lookup per grid."""
         # The index is known to be small, so one task groups it without a shuffle.
-        by_cell = self.cells.coalesce(1).groupBy("cell").agg(F.expr("collect_list(struct(zone, crossings, edges))"))
+        by_cell = (
+            self.cells.coalesce(1)
+            .groupBy("cell")
+            .agg(
+                F.expr("collect_set(zone) FILTER (WHERE size(edges) = 0)"),
+                F.expr("collect_list(struct(zone, crossings, edges)) FILTER (WHERE size(edges) > 0)"),
+            )
+        )
         joined, found, helpers = points, [], []
         for grid in self.grids:
-            cell, pieces = f"_cell_{grid}", f"_pieces_{grid}"
-            index = F.broadcast(by_cell.toDF(cell, pieces))
+            cell, whole, cut = (f"_{name}_{grid}" for name in ("cell", "whole", "cut"))
             # On a plain unique key Spark would underestimate the result, and might then broadcast the points.
-            joined = joined.join(index, F.expr(f"-{cell} = -{_cell_of_point(grid)}"), "left")
-            found.append(f"coalesce(filter({pieces}, p -> {_contains('p.crossings', 'p.edges')}).zone, array())")
-            helpers += [cell, pieces]
-        return joined.selectExpr(f"* EXCEPT ({', '.join(helpers)})", f"inline_outer({pick.format(' || '.join(found))})")
+            same_cell = F.expr(f"-{cell} = -{_cell_of_point(grid)}")
+            joined = joined.join(F.broadcast(by_cell.toDF(cell, whole, cut)), same_cell, "left")
+            containing = f"filter({cut}, p -> {_contains('p.crossings', 'p.edges')}).zone"
+            found.append(f"IF(size({cut}) > 0, array_union({whole}, {containing}), coalesce({whole}, array()))")
+            helpers += [cell, whole, cut]
+        return joined.selectExpr(f"* EXCEPT ({', '.join(helpers)})", f"{' || '.join(found)} AS _zones")
 
     def _matches(self, points: DataFrame) -> DataFrame:
         keys = ", ".join(map(_cell_of_point, self.grids))

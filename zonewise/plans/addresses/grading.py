@@ -96,7 +96,8 @@ class Grader:
 
     def correct_per_zone(self, rows: DataFrame) -> DataFrame:
         """Like :meth:`grade_per_zone`, but only correct ``bairro``. That spares spelling the names it replaces."""
-        placed = self.full_index.join_all(rows).withColumn("bairro", F.expr("IF(bairro_coordenada IS NULL, bairro, NULL)"))
+        only_if_needed = F.expr("IF(bairro_coordenada IS NULL, bairro, NULL)")
+        placed = self.full_index.join_all(rows).withColumn("bairro", only_if_needed)
         return _judge(self.spell(placed)).select(*rows.columns)
 
 

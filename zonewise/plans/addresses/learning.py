@@ -55,7 +55,9 @@ def _scored(sources: Sources) -> DataFrame:
     # There is at most one row per official neighbourhood.
     sizes = dict(sorted(training.groupBy("label").count().collect()))
     prior = ", ".join(f"{size / sum(sizes.values())}D" for size in sizes.values())
-    city = {"labels": F.lit(list(sizes)).cast("array<string>"), "prior": F.expr(f"CAST(array({prior}) AS array<double>)")}
+    city = {
+        "labels": F.lit(list(sizes)).cast("array<string>"), "prior": F.expr(f"CAST(array({prior}) AS array<double>)")
+    }
 
     areas = {digits: f"left(cep, {digits})" for digits in _POSTAL_AREA_DIGITS}
     by_area = _tally(training.selectExpr("*", f"explode(array({', '.join(areas.values())})) AS area"), "area")

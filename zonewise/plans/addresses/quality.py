@@ -87,7 +87,11 @@ def divergence_distance(spark: SparkSession, source: Source, near_miss_m: float
     )
     distance = f"IF(inside OR distance_m < {NEGLIGIBLE_M}, 0D, distance_m)"
     return measured.join(inside, "id", "left").selectExpr(
-        "id", "bairro_original", "bairro_coordenada", f"{distance} AS distance_m", f"{distance} <= {near_miss_m} AS near_miss"
+        "id",
+        "bairro_original",
+        "bairro_coordenada",
+        f"{distance} AS distance_m",
+        f"{distance} <= {near_miss_m} AS near_miss",
     )
 
 
@@ -100,9 +104,9 @@ def divergence_border_hops(spark: SparkSession, source: Source) -> DataFrame:
     neighbours = shared_edges(edges, [], "objectid").select("zone_a", "zone_b")
 
     typed_zones = features(sources, IS_OFFICIAL).selectExpr("name AS bairro_original", "objectid AS target")
-    journeys = mistaken.selectExpr("objectid AS start", "bairro_original").distinct().join(typed_zones, "bairro_original")
+    journeys = mistaken.selectExpr("objectid AS start", "bairro_original").distinct()
     fewest = (
-        hop_counts(journeys, neighbours)
+        hop_counts(journeys.join(typed_zones, "bairro_original"), neighbours)
         .groupBy(F.col("start").alias("objectid"), "bairro_original")
         .agg(F.min("hops").alias("hops"))
     )

@@ -126,7 +126,10 @@ def resolve_addresses(spark: SparkSession, source: Source) -> DataFrame:
 
     by_text = lookup(lookup(unlocated, codes, "cep"), spellings, "bairro_chave")
     answers = _first_answer(
-        repaired_coordinate="by_repair", nearest_zone="by_nearness", postal_code="by_postal_code", typed="suggested_name"
+        repaired_coordinate="by_repair",
+        nearest_zone="by_nearness",
+        postal_code="by_postal_code",
+        typed="suggested_name",
     )
     recovered = by_text.join(repaired, "id", "left").join(nearest, "id", "left").selectExpr("id", *answers)
     return recovered.union(placed.where(IS_LOCATED).selectExpr("id", "bairro_coordenada", "'coordinate'"))

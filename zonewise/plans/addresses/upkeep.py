@@ -67,6 +67,12 @@ def address_correction_merge(
         table.read()
         .join(first_per_key(logged, ["id", "bairro"], "old_bairro"), ["id", "bairro"], "left")
         .selectExpr(
-            "id", "bairro", "old_bairro AS previous_bairro", "logged IS NOT NULL AS corrected", "cep", "latitude", "longitude"
+            "id",
+            "bairro",
+            "old_bairro AS previous_bairro",
+            "logged IS NOT NULL AS corrected",
+            "cep",
+            "latitude",
+            "longitude",
         )
     )

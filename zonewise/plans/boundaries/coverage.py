@@ -11,6 +11,7 @@ from zonewise.operators.spatial_join import ZoneIndex
 from zonewise.plans.addresses.grading import Grader, addresses
 from zonewise.plans.boundaries.loading import NEIGHBOURHOOD_LAYER, city_records, delivered_records, layer_features
 from zonewise.plans.boundaries.zones import NEIGHBOURHOOD_KIND
+from zonewise.session import concurrently
 from zonewise.sources.archives import assembled_geometry, reproject
 from zonewise.sources.catalog import Source, Sources
 from zonewise.workspace import materialize
@@ -44,17 +45,20 @@ def neighbourhood_map_features(spark: SparkSession, source: Source, decimals: in
     return drawn.select("caminho", "record", "addresses", feature.alias("feature"))
 
 
+def _revised_index(sources: Sources) -> ZoneIndex:
+    """The official zones of the city's delivered archive. One without an ``objectid`` yields to all others."""
+    features = layer_features(city_records(sources, NEIGHBOURHOOD_LAYER), NEIGHBOURHOOD_LAYER)
+    named = features.withColumn("new_bairro", sentence_case("nome"))
+    official = named.where(f"tipo = '{NEIGHBOURHOOD_KIND}' AND new_bairro != ''")
+    return ZoneIndex.build(official.selectExpr("objectid IS NULL AS unnumbered", "objectid", "new_bairro", "geometry"))
+
+
 def boundary_revision_impact(spark: SparkSession, source: Source) -> DataFrame:
     """The addresses that change neighbourhood under the city's newly delivered boundaries, and what follows them."""
     sources = Sources.of(spark, source)
-    new_zones = (
-        layer_features(city_records(sources, NEIGHBOURHOOD_LAYER), NEIGHBOURHOOD_LAYER)
-        .where(F.col("tipo") == NEIGHBOURHOOD_KIND)
-        .select(F.isnull("objectid").alias("unnumbered"), "objectid", sentence_case("nome").alias("new_bairro"), "geometry")
-        .where("new_bairro != ''")
-    )
-    before = Grader(sources).official_index.join_first(addresses(sources)).drop("objectid")
-    changed = ZoneIndex.build(new_zones).join_first(before).where("NOT bairro_coordenada <=> new_bairro")
+    current, revised = concurrently(spark, lambda: Grader(sources).official_index, lambda: _revised_index(sources))
+    before = current.join_first(addresses(sources)).drop("objectid")
+    changed = revised.join_first(before).where("NOT bairro_coordenada <=> new_bairro")
 
     for table, name in (("atendimento", "incidents"), ("crianca", "children")):
         records = sources.read(table, "id", "enderecoid").distinct()

@@ -162,14 +162,22 @@ def _load(sources: Sources, layer: Layer, output: str | None, archive_folder: st
 
 
 def load_neighbourhood_boundaries(
-    spark: SparkSession, source: Source, output: str | None = None, archive_folder: str | None = None, strict: bool = False
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    archive_folder: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Rebuild ``dim_bairros_geometria`` from the delivered archives, or from the zip files in ``archive_folder``."""
     return _load(Sources.of(spark, source), NEIGHBOURHOOD_LAYER, output, archive_folder, strict)
 
 
 def load_region_boundaries(
-    spark: SparkSession, source: Source, output: str | None = None, archive_folder: str | None = None, strict: bool = False
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    archive_folder: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Rebuild ``dim_regionais_geometria`` from the delivered archives, or from the zip files in ``archive_folder``."""
     return _load(Sources.of(spark, source), REGION_LAYER, output, archive_folder, strict)
@@ -188,6 +196,11 @@ def reproject_boundary_vertices(spark: SparkSession, source: Source) -> DataFram
         .selectExpr("caminho", "record", "posexplode_outer(rings) AS (ring, points)")
         .selectExpr("caminho", "record", "ring", "posexplode(points) AS (vertex, point)")
         .selectExpr(
-            "caminho", "record", "ring + 1 AS ring", "vertex + 1 AS vertex", "point.x AS longitude", "point.y AS latitude"
+            "caminho",
+            "record",
+            "ring + 1 AS ring",
+            "vertex + 1 AS vertex",
+            "point.x AS longitude",
+            "point.y AS latitude",
         )
     )

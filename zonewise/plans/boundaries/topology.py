@@ -36,8 +36,8 @@ def boundary_ring_faults(spark: SparkSession, source: Source) -> DataFrame:
         "size(ring) < 4 OR ring[0] != element_at(ring, -1) AS broken",
     ).where("no_shape OR repeated > 0 OR broken")
 
-    mean_step = f"aggregate({steps('ring')}, 0D, (sum, s) -> sum + abs(s.a.x - s.b.x) + abs(s.a.y - s.b.y)) / size(ring)"
-    edges = ring_edges(rings.selectExpr("*", f"3 * {mean_step} AS cell_size"), close=False)
+    perimeter = f"aggregate({steps('ring')}, 0D, (sum, s) -> sum + abs(s.a.x - s.b.x) + abs(s.a.y - s.b.y))"
+    edges = ring_edges(rings.selectExpr("*", f"3 * {perimeter} / size(ring) AS cell_size"), close=False)
     tangled = crossing_edges(edges, [*RECORD, "ring_number"]).distinct()
     return (
         plain_faults.unionByName(tangled, allowMissingColumns=True)
@@ -105,10 +105,15 @@ def repair_boundary_coverage(
     archives = reproject_archives(grade_archives(delivered(Sources.of(spark, source))))
     shapes = checkpoint(
         _shapes_in_strips(archives, points_per_strip).select(
-            "caminho", "shape", "rings", "layout", F.expr("attributes['nome'] AS nome"), enclosed_area("rings").alias("area")
+            "caminho",
+            "shape",
+            "rings",
+            "layout",
+            F.expr("attributes['nome'] AS nome"),
+            enclosed_area("rings").alias("area"),
         )
     )
-    borders = exclusive_borders(shapes.selectExpr("caminho", "shape", "rings", "layout", "area AS precedence"), "caminho")
+    borders = exclusive_borders(shapes.drop("nome").withColumnRenamed("area", "precedence"), "caminho")
     outlines = trace_outlines(borders, "caminho", sliver_width_m / METRES_PER_LATITUDE, decimals=10)
     return (
         shapes.drop("rings", "layout")

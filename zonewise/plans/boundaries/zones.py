@@ -43,9 +43,10 @@ def locate_in_both_layers(points: DataFrame, sources: Sources) -> DataFrame:
 
     The region comes from its own polygons, never from the region on record for the neighbourhood.
     """
-    both = ZoneIndex.build(zones(sources, f"{IN_NEIGHBOURHOOD_LAYER} OR {IN_REGION_LAYER}", "camada", "objectid", "name"))
-    neighbourhoods = both.narrowed(f"zone.{IN_NEIGHBOURHOOD_LAYER}", bairro_objectid="objectid", bairro_coordenada="name")
-    regions = both.narrowed(f"zone.{IN_REGION_LAYER}", regional_objectid="objectid", nucleo_coordenada="name")
+    in_either_layer = f"{IN_NEIGHBOURHOOD_LAYER} OR {IN_REGION_LAYER}"
+    both = ZoneIndex.build(zones(sources, in_either_layer, "camada", "objectid", "name"))
+    neighbourhoods = both.narrowed(IN_NEIGHBOURHOOD_LAYER, bairro_objectid="objectid", bairro_coordenada="name")
+    regions = both.narrowed(IN_REGION_LAYER, regional_objectid="objectid", nucleo_coordenada="name")
     return regions.join_all(neighbourhoods.join_all(points))
 
 

@@ -59,14 +59,16 @@ def class_group() -> Column:
 
 def children(sources: Sources) -> DataFrame:
     """Each child once: ``criancaid``, the guardian's ``enderecoid`` and the day ``born``."""
-    rows = sources.read("crianca", "id", "enderecoid", "datanascimento")
-    return rows.selectExpr("id AS criancaid", "enderecoid", "to_date(datanascimento) AS born").dropDuplicates(["criancaid"])
+    rows = sources.read("crianca", "id", "enderecoid", "datanascimento").dropDuplicates(["id"])
+    return rows.selectExpr("id AS criancaid", "enderecoid", "to_date(datanascimento) AS born")
 
 
 def with_class_groups(rows: DataFrame, sources: Sources) -> DataFrame:
     """One row per row and class group that has an age band holding ``born``."""
     bands = sources.read("configuracaocorteetario").select(
-        class_group(), F.expr("unix_date(to_date(datainicial)) AS first"), F.expr("unix_date(to_date(datafinal)) AS last")
+        class_group(),
+        F.expr("unix_date(to_date(datainicial)) AS first"),
+        F.expr("unix_date(to_date(datafinal)) AS last"),
     )
     grouped = range_join(rows, "unix_date(born)", bands.where("grupo_turma IS NOT NULL"))
     return grouped.withColumn("turma", decode("grupo_turma", GROUP_NAMES))
@@ -86,8 +88,8 @@ def first_choices(sources: Sources, *extra: str) -> DataFrame:
 
 def with_region_name(rows: DataFrame, sources: Sources) -> DataFrame:
     """Add ``nucleo``, the greatest of the spellings in use for a row's ``nucleoid``."""
-    names = sources.read("vagaporunidade", "nucleoid", "nucleo").groupBy("nucleoid").agg(F.max("nucleo").alias("nucleo"))
-    return lookup(rows, names, "nucleoid")
+    spellings = sources.read("vagaporunidade", "nucleoid", "nucleo")
+    return lookup(rows, spellings.groupBy("nucleoid").agg(F.max("nucleo").alias("nucleo")), "nucleoid")
 
 
 def queue_entries(sources: Sources, first: date, last: date) -> DataFrame:

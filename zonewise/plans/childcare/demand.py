@@ -31,8 +31,8 @@ from zonewise.sources.catalog import Source, Sources
 
 def free_places(sources: Sources, by: str) -> DataFrame:
     """The free ``places`` per class group and non-null column ``by``. Copies of a row count once."""
-    offers = sources.read("vagaporunidade").distinct().select(by, class_group(), "vagas").dropna(subset=[by, "grupo_turma"])
-    return offers.groupBy(by, "grupo_turma").agg(F.expr("sum(greatest(vagas, 0)) AS places"))
+    offers = sources.read("vagaporunidade").distinct().select(by, class_group(), "vagas")
+    return offers.groupBy(by, "grupo_turma").agg(F.expr("sum(greatest(vagas, 0)) AS places")).dropna()
 
 
 def queue_exclusion_reasons(spark: SparkSession, source: Source, run_date: date = RUN_DATE) -> DataFrame:
@@ -84,7 +84,8 @@ def childcare_demand_rollup(spark: SparkSession, source: Source, run_date: date
     """
     levels = ["nucleo", "bairro", "turma"]
     cohorts = {"queued": QUEUED, "awarded": AWARDED, "approved": APPROVED}
-    rows = placed_cohorts(Sources.of(spark, source), run_date).selectExpr("*", f"explode(sequence(0, {len(levels)})) AS depth")
+    mart = placed_cohorts(Sources.of(spark, source), run_date)
+    rows = mart.selectExpr("*", f"explode(sequence(0, {len(levels)})) AS depth")
     group = (F.expr(f"IF(depth > {n}, {name}, NULL) AS {name}") for n, name in enumerate(levels))
     per_child = rows.groupBy("criancaid", "depth", *group).agg(
         *(F.expr(f"bool_or(situacao = '{tag}') AS {name}") for name, tag in cohorts.items())
@@ -117,10 +118,10 @@ def childcare_demand_vs_places(spark: SparkSession, source: Source, run_date: da
 def home_to_choice_flows(spark: SparkSession, source: Source, run_date: date = RUN_DATE) -> DataFrame:
     """How the queued applications of each home region spread over the regions that they chose."""
     sources = Sources.of(spark, source)
-    applications = queue_cohort(spark, sources, run_date).select("intencaovagaid", "longitude", "latitude", "nucleo").distinct()
+    applications = queue_cohort(spark, sources, run_date).select("intencaovagaid", "longitude", "latitude", "nucleo")
     regions = ZoneIndex.build(zones(sources, IN_REGION_LAYER, "objectid", "name AS home_region"))
     return (
-        regions.join_first(applications)
+        regions.join_first(applications.distinct())
         .groupBy("home_region", sentence_case("nucleo").alias("chosen_region"))
         .agg(F.count("*").alias("applications"))
         .selectExpr("*", "applications / sum(applications) OVER (PARTITION BY home_region) AS share")

@@ -59,7 +59,9 @@ def placed_cohorts(sources: Sources, run_date: date) -> DataFrame:
     return placed(enrich(cohort_entries(sources, run_date), sources, run_date, APPLICATIONS, VOUCHER_LOG), sources)
 
 
-def childcare_mart(spark: SparkSession, source: Source, output: str | None = None, run_date: date = RUN_DATE) -> DataFrame:
+def childcare_mart(
+    spark: SparkSession, source: Source, output: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
     """Rebuild the stored childcare mart for the map dashboard, and return it."""
     table = StoredTable(spark, output_folder(spark, output), MART_TABLE)
     table.replace(placed_cohorts(Sources.of(spark, source), run_date).select(*COHORT_COLUMNS))

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonewise.functions.calendar import RUN_DATE
-from zonewise.operators.centres import geometric_medians, k_means
+from zonewise.operators.centres import geometric_medians
+from zonewise.operators.clustering import k_means
 from zonewise.operators.joins import lookup
 from zonewise.operators.matching import serve_in_order
 from zonewise.operators.nearest import nearest_sites
@@ -23,10 +24,13 @@ from zonewise.workspace import materialize
 def _located(rows: DataFrame, grader: Grader, *columns: str) -> DataFrame:
     """The distinct ``columns`` and points that lie in an official zone, with its name as ``bairro``."""
     points = rows.select(*columns, "longitude", "latitude").distinct()
-    return grader.official_index.join_first(points).where(IS_LOCATED).selectExpr(*points.columns, "bairro_coordenada AS bairro")
+    located = grader.official_index.join_first(points).where(IS_LOCATED)
+    return located.selectExpr(*points.columns, "bairro_coordenada AS bairro")
 
 
-def nearest_childcare_units(spark: SparkSession, source: Source, run_date: date = RUN_DATE, count: int = 3) -> DataFrame:
+def nearest_childcare_units(
+    spark: SparkSession, source: Source, run_date: date = RUN_DATE, count: int = 3
+) -> DataFrame:
     """For each queued child with a located home, the nearest units with a free place in their class group."""
     sources = Sources.of(spark, source)
     grader = Grader(sources)
@@ -50,7 +54,8 @@ def allocate_childcare_places(spark: SparkSession, source: Source, run_date: dat
     by_preference = "ordempreferencia NULLS LAST, id"
     choices = sources.read("intencaovagaunidade", "id", "intencaovagaid", "ordempreferencia", "unidadeid")
     offers = free_places(sources, "unidadeid").where("places > 0")
-    theirs = lookup(choices, applicants, "intencaovagaid", "inner", sources.hot_keys("intencaovagaunidade", "intencaovagaid"))
+    hot = sources.hot_keys("intencaovagaunidade", "intencaovagaid")
+    theirs = lookup(choices, applicants, "intencaovagaid", "inner", hot)
     available = lookup(theirs, offers, ["unidadeid", "grupo_turma"], "inner")
     wishes = first_per_key(available, ["intencaovagaid", "unidadeid"], by_preference).selectExpr(
         "intencaovagaid AS applicant",
@@ -61,7 +66,8 @@ def allocate_childcare_places(spark: SparkSession, source: Source, run_date: dat
         "places",
     )
     granted = serve_in_order(wishes).selectExpr("applicant AS intencaovagaid", "offer.unidadeid")
-    return applicants.join(granted, "intencaovagaid", "left").select("criancaid", "intencaovagaid", "grupo_turma", "unidadeid")
+    outcomes = applicants.join(granted, "intencaovagaid", "left")
+    return outcomes.select("criancaid", "intencaovagaid", "grupo_turma", "unidadeid")
 
 
 def demand_median_sites(spark: SparkSession, source: Source, run_date: date = RUN_DATE) -> DataFrame:

@@ -22,7 +22,8 @@ def _history(sources: Sources) -> DataFrame:
 def voucher_state_intervals(spark: SparkSession, source: Source) -> DataFrame:
     """Each application's states as numbered periods without gaps. Of simultaneous changes the greatest state counts."""
     changes = first_per_key(_history(Sources.of(spark, source)), ["intencaovagaid", "data"], "situacao DESC")
-    return state_periods(changes, "intencaovagaid", "data", "situacao").selectExpr("*", "valid_to IS NULL AS is_current")
+    periods = state_periods(changes, "intencaovagaid", "data", "situacao")
+    return periods.selectExpr("*", "valid_to IS NULL AS is_current")
 
 
 def voucher_wait_times(spark: SparkSession, source: Source) -> DataFrame:

@@ -53,10 +53,10 @@ def incident_dashboard_cube(
     sources = Sources.of(spark, source)
     filters = ["bairro", "mes_ano", "tipo_ocorrencia"]
     measures = ["incidents", "open_incidents"]
-    counts = per_address(
-        year_incidents(sources, year, run_date), *filters[1:], open_incidents=f"count_if(status_code IN {OPEN_STATUSES})"
-    )
-    finest = under_mart_names(counts, sources).groupBy(*filters, "first_name").agg(*(F.sum(m).alias(m) for m in measures))
+    incidents = year_incidents(sources, year, run_date)
+    counts = per_address(incidents, *filters[1:], open_incidents=f"count_if(status_code IN {OPEN_STATUSES})")
+    sums = (F.sum(measure).alias(measure) for measure in measures)
+    finest = under_mart_names(counts, sources).groupBy(*filters, "first_name").agg(*sums)
     distinct = (F.expr(f"IF(grouping(bairro) = 1, sum(IF(first_name, {m}, 0)), sum({m})) AS {m}") for m in measures)
     cube = finest.cube(*filters).agg(F.grouping_id().cast("int").alias("level"), *distinct)
     return cube.select("level", *filters, *measures)
@@ -97,10 +97,11 @@ def location_quality_trend(
         )
     )
     by_month = "OVER (PARTITION BY origem_registro ORDER BY mes_ano)"
+    follows_on = f"lag(mes_ano) {by_month} = add_months(mes_ano, -1)"
     return monthly.selectExpr(
         "*",
         "ok / incidents AS ok_share",
-        f"IF(lag(mes_ano) {by_month} = add_months(mes_ano, -1), lag(ok / incidents) {by_month}, NULL) AS previous_ok_share",
+        f"IF({follows_on}, lag(ok / incidents) {by_month}, NULL) AS previous_ok_share",
         f"sum(ok) {by_month} / sum(incidents) {by_month} AS year_to_date_ok_share",
     )
 
@@ -176,7 +177,8 @@ def top_incident_addresses(
 ) -> DataFrame:
     """The ``count`` addresses with most incidents in each neighbourhood."""
     sources = Sources.of(spark, source)
-    counts = per_address(year_incidents(sources, year, run_date), crimes=f"count_if({IS_CRIME})", last_day="max(data_ocorrencia)")
+    incidents = year_incidents(sources, year, run_date)
+    counts = per_address(incidents, crimes=f"count_if({IS_CRIME})", last_day="max(data_ocorrencia)")
     top = top_per_key(located(counts, sources), ["bairro"], "incidents DESC, enderecoid", count)
     return top.select("bairro", "position", "enderecoid", "incidents", "crimes", "last_day")
 

@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonewise.functions.calendar import REPORT_YEAR, RUN_DATE, month_end, year_until
-from zonewise.operators.joins import lookup
 from zonewise.plans.addresses.grading import Grader
-from zonewise.plans.incidents.mart import TYPES, consolidate, evidence, mart_rows, mart_rows_of, mart_table
+from zonewise.plans.incidents.mart import TYPES, consolidate, evidence, mart_rows, mart_table, upsert_incidents
 from zonewise.sources.catalog import Source, Sources
 from zonewise.sources.tables import StoredTable
-from zonewise.workspace import materialize, output_folder
+from zonewise.workspace import output_folder
 
 QUARTERLY_DELIVERIES = (date(2026, 4, 1), date(2026, 7, 1), date(2026, 10, 1))
 LATE_MONTHS = (date(2026, 8, 1), date(2026, 9, 1))
@@ -24,7 +23,8 @@ def delivered_between(sources: Sources, since: date | None, before: date | None)
     """The sources with only the incidents and nature links that reached the lake in that period."""
     bounds = [f"datacarga {side} TIMESTAMP_NTZ '{day}'" for side, day in ((">=", since), ("<", before)) if day]
     in_period = " AND ".join(bounds) or "true"
-    return sources.replacing(**{name: sources.read(name).where(in_period) for name in ("atendimento", "atendimentonatureza")})
+    tables = ("atendimento", "atendimentonatureza")
+    return sources.replacing(**{table: sources.read(table).where(in_period) for table in tables})
 
 
 class MartMerger:
@@ -37,7 +37,7 @@ class MartMerger:
 
     def __init__(self, sources: Sources, output: str, year: int = REPORT_YEAR, run_date: date = RUN_DATE):
         self.mart = mart_table(sources.spark, output, "incident_mart_merged")
-        self.ledger = StoredTable(sources.spark, output, "incident_ledger")
+        self.ledger = StoredTable(sources.spark, output, "incident_ledger", partition_by="batch")
         self._grader = Grader(sources)
         self._period = year_until(year, run_date)
 
@@ -46,19 +46,17 @@ class MartMerger:
         if self.mart.is_done(batch):
             return
         self.ledger.append(evidence(delivery, *self._period).distinct().withColumn("batch", F.lit(batch)), batch)
-        ledger = self.ledger.read()
-        touched = ledger.where(f"batch = {batch}").select("atendimento_id").distinct()
 
         # A type only ever gives way to one of higher priority, so it dates from its flag's first link.
         type_since = ", ".join(f"min(IF(getbit(flags, {bit}) = 1, batch, NULL))" for bit in range(len(TYPES)))
         complete_since = "greatest(min(IF(created IS NULL, NULL, batch)), min(IF(flags IS NULL, NULL, batch)))"
         incidents = consolidate(
-            lookup(ledger, touched, "atendimento_id", "left_semi"),
+            self.ledger.read().join(self.ledger.read([batch]), "atendimento_id", "left_semi"),
             F.expr(f"{complete_since} AS inserted_in"),
             F.expr(f"IF(coalesce({type_since}) > {complete_since}, coalesce({type_since}), NULL) AS updated_in"),
         )
-        changed = materialize(incidents.where(f"coalesce(updated_in, inserted_in) = {batch}"))
-        self.mart.upsert(mart_rows_of(changed, self._grader, "inserted_in", "updated_in"), "atendimento_id", batch)
+        changed = incidents.where(f"coalesce(updated_in, inserted_in) = {batch}")
+        upsert_incidents(self.mart, changed, self._grader, batch, "inserted_in", "updated_in")
 
 
 def incident_mart_merge(

@@ -59,7 +59,11 @@ MART_COLUMNS = (
 def reports(sources: Sources, first: date, last: date, *extra: str) -> DataFrame:
     """The rows of incidents created on those days, copies included, reduced to fixed-width codes."""
     columns = ("id", "datacriacaoatendimento", "statusatendimento", "origem", "enderecoid")
-    channel = F.when(F.col("origem") == HOTLINE_NUMBER, HOTLINE).when(trim("origem") != "", GUARD_SYSTEM).otherwise(UNRECORDED)
+    channel = (
+        F.when(F.col("origem") == HOTLINE_NUMBER, HOTLINE)
+        .when(trim("origem") != "", GUARD_SYSTEM)
+        .otherwise(UNRECORDED)
+    )
     return (
         sources.read("atendimento", *columns, *extra)
         .where(on_days("datacriacaoatendimento", first, last))
@@ -78,8 +82,9 @@ def nature_links(sources: Sources, *extra: str) -> DataFrame:
         F.expr(f"id = {DRUGS_ID}"),
     )
     natures = sources.read("natureza").select("id", pack_flags(rules)).toDF("naturezaid", "flags")
-    links = sources.read("atendimentonatureza", "atendimentoid", "naturezaid", *extra).where("atendimentoid IS NOT NULL")
-    return links.join(natures, "naturezaid").selectExpr("atendimentoid AS atendimento_id", "flags", *extra)
+    links = sources.read("atendimentonatureza", "atendimentoid", "naturezaid", *extra)
+    known = links.where("atendimentoid IS NOT NULL").join(natures, "naturezaid")
+    return known.selectExpr("atendimentoid AS atendimento_id", "flags", *extra)
 
 
 def evidence(sources: Sources, first: date, last: date, *extra: str) -> DataFrame:
@@ -138,10 +143,14 @@ def mart_rows(sources: Sources, first: date, last: date, grader: Grader) -> Data
     return label(with_address(incidents, places, sources.hot_keys("atendimento", "enderecoid"))).select(*MART_COLUMNS)
 
 
-def mart_rows_of(incidents: DataFrame, grader: Grader, *extra: str) -> DataFrame:
-    """The mart's rows for some stored :func:`consolidate` rows. Only their own addresses are located."""
-    places = grader.correct_per_zone(addresses_of(incidents, grader.sources))
-    return label(with_address(incidents, places, find_hot_keys(incidents, "enderecoid"))).select(*MART_COLUMNS, *extra)
+def upsert_incidents(table: StoredTable, incidents: DataFrame, grader: Grader, batch: int, *extra: str) -> int:
+    """Replace the stored rows of some :func:`consolidate` rows. Only their own addresses are located."""
+
+    def to_rows(changed: DataFrame) -> DataFrame:
+        places = grader.correct_per_zone(addresses_of(changed, grader.sources))
+        return label(with_address(changed, places, find_hot_keys(changed, "enderecoid"))).select(*MART_COLUMNS, *extra)
+
+    return table.upsert(label(incidents).select(*incidents.columns, "mes_ano"), "atendimento_id", batch, to_rows)
 
 
 def mart_table(spark: SparkSession, output: str, name: str = MART_TABLE) -> StoredTable:
@@ -167,7 +176,9 @@ def classify_incidents(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def label_incidents(spark: SparkSession, source: Source, year: int = REPORT_YEAR, run_date: date = RUN_DATE) -> DataFrame:
+def label_incidents(
+    spark: SparkSession, source: Source, year: int = REPORT_YEAR, run_date: date = RUN_DATE
+) -> DataFrame:
     """The year's incidents up to the run date, with or without natures, and their labels."""
     once = reports(Sources.of(spark, source), *year_until(year, run_date)).dropDuplicates(["atendimento_id"])
     return label(once).select(

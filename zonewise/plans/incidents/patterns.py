@@ -1,13 +1,13 @@
-"""Patterns of incidents in space and time: spikes, repeat calls, hot spots and the month ahead."""
+"""Patterns of incidents in space and time: spikes, repeat calls and hot spots."""
 
 from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from zonewise.functions.calendar import REPORT_YEAR, RUN_DATE, month_end, on_days
+from zonewise.functions.calendar import REPORT_YEAR, RUN_DATE
 from zonewise.operators.grid_clusters import label_touching_cells
 from zonewise.operators.joins import lookup
 from zonewise.operators.sequences import episodes
@@ -17,10 +17,6 @@ from zonewise.plans.incidents.mart import year_incidents
 from zonewise.sources.catalog import Source, Sources
 from zonewise.workspace import materialize_measuring
 
-# How many incidents it takes for a neighbourhood's own trend, or a city-wide factor, to count for half.
-_LOCAL_CREDIBILITY = 200
-_CITY_CREDIBILITY = 50
-
 
 def dated_reports(sources: Sources) -> DataFrame:
     """The rows of all incidents that have a creation time, with or without natures, copies included."""
@@ -28,7 +24,8 @@ def dated_reports(sources: Sources) -> DataFrame:
     return rows.where("created IS NOT NULL")
 
 
-def _daily_counts(incidents: DataFrame, sources: Sources) -> DataFrame:
+def daily_counts(incidents: DataFrame, sources: Sources) -> DataFrame:
+    """The located ``incidents`` per real ``bairro`` and ``data_ocorrencia``."""
     by_address = located(per_address(incidents, "data_ocorrencia"), sources)
     return by_address.groupBy("bairro", "data_ocorrencia").agg(F.sum("incidents").alias("incidents"))
 
@@ -44,19 +41,22 @@ def incident_daily_spikes(
 ) -> DataFrame:
     """The days on which a neighbourhood had more than ``factor`` times its daily mean of the days before."""
     sources = Sources.of(spark, source)
-    daily = _daily_counts(year_incidents(sources, year, run_date), sources)
-    before = f"PARTITION BY bairro ORDER BY unix_date(data_ocorrencia) RANGE BETWEEN {baseline_days} PRECEDING AND 1 PRECEDING"
-    return daily.selectExpr("*", f"coalesce(sum(incidents) OVER ({before}), 0) / {baseline_days} AS baseline").where(
-        f"dayofyear(data_ocorrencia) > {baseline_days} AND incidents >= {min_incidents} AND incidents > {factor}D * baseline"
+    daily = daily_counts(year_incidents(sources, year, run_date), sources)
+    days_before = Window.partitionBy("bairro").orderBy(F.unix_date("data_ocorrencia")).rangeBetween(-baseline_days, -1)
+    baseline = F.coalesce(F.sum("incidents").over(days_before), F.lit(0)) / baseline_days
+    return (
+        daily.withColumn("baseline", baseline)
+        .where(f"dayofyear(data_ocorrencia) > {baseline_days}")
+        .where(f"incidents >= {min_incidents} AND incidents > {factor}D * baseline")
     )
 
 
 def repeat_incident_episodes(spark: SparkSession, source: Source, gap_hours: float = 48.0) -> DataFrame:
     """Runs of two or more incidents at one address, each within ``gap_hours`` of the one before."""
     sources = Sources.of(spark, source)
-    runs = episodes(dated_reports(sources).distinct(), "enderecoid", "created", timedelta(hours=gap_hours)).where("events > 1")
+    runs = episodes(dated_reports(sources).distinct(), "enderecoid", "created", timedelta(hours=gap_hours))
     names = graded_addresses(sources).selectExpr("id AS enderecoid", "bairro")
-    return runs.withColumnRenamed("events", "incidents").join(names, "enderecoid")
+    return runs.withColumnRenamed("events", "incidents").where("incidents > 1").join(names, "enderecoid")
 
 
 def incident_hotspot_clusters(
@@ -69,65 +69,20 @@ def incident_hotspot_clusters(
 ) -> DataFrame:
     """Map cells with at least ``factor`` times the mean count, joined into hot spots where they touch."""
     sources = Sources.of(spark, source)
-    cell = (F.expr(f"int(floor({axis} * {cells_per_degree})) AS {name}") for axis, name in (("longitude", "cell_x"), ("latitude", "cell_y")))
-    counts = located(per_address(year_incidents(sources, year, run_date)), sources).groupBy(*cell)
-    cells, city = materialize_measuring(
-        counts.agg(F.sum("incidents").alias("incidents")), cells="count(*)", incidents="coalesce(sum(incidents), 0)"
-    )
-    dense = label_touching_cells(cells.where(f"incidents * {city['cells']}D >= {factor * city['incidents']}D"))
-    hotspot = ["hotspot_x", "hotspot_y"]
-    dense = dense.withColumnsRenamed(dict(zip(["first_x", "first_y"], hotspot)))
-    totals = dense.groupBy(*hotspot).agg(F.count("*").alias("hotspot_cells"), F.sum("incidents").alias("hotspot_incidents"))
-    return lookup(dense, totals, hotspot).select(*cells.columns, *totals.columns)
-
-
-def forecast_daily_incidents(
-    spark: SparkSession,
-    source: Source,
-    month: date = RUN_DATE.replace(day=1),
-    learn_from: date = date(2025, 1, 1),
-    half_life_days: float = 60.0,
-) -> DataFrame:
-    """Each neighbourhood's expected incidents on every day of ``month``, beside the actual and the plain mean.
-
-    The forecast is the neighbourhood's long-run mean, times a trend, times a weekday factor. The
-    trend compares exponentially weighted recent days with the mean, and leans on the whole city's
-    where a neighbourhood has few incidents. Only days before ``month`` are learned from.
-    """
-    sources = Sources.of(spark, source)
-    first, last = month.replace(day=1), month_end(month)
-    learned_days = [learn_from + timedelta(days=n) for n in range((first - learn_from).days)]
-    if not learned_days:
-        raise ValueError("learn_from must lie before the month to forecast")
-    incidents = dated_reports(sources).distinct().where(on_days("created", learn_from, last))
-    daily = _daily_counts(incidents.withColumn("data_ocorrencia", F.to_date("created")), sources).selectExpr(
-        "*", f"datediff(DATE '{first}', data_ocorrencia) AS age", "IF(age > 0, incidents, 0) AS learned"
+    counts = (
+        located(per_address(year_incidents(sources, year, run_date)), sources)
+        .groupBy(
+            F.expr(f"int(floor(longitude * {cells_per_degree})) AS cell_x"),
+            F.expr(f"int(floor(latitude * {cells_per_degree})) AS cell_y"),
+        )
+        .agg(F.sum("incidents").alias("incidents"))
     )
+    cells, city = materialize_measuring(counts, cells="count(*)", incidents="coalesce(sum(incidents), 0)")
+    dense = cells.where(f"incidents * {city['cells']}D >= {factor * city['incidents']}D")
 
-    sums = {"total": "learned", "recent": f"learned * pow(0.5, age / {half_life_days}D)"}
-    sums |= {f"weekday_{n}": f"IF(weekday(data_ocorrencia) = {n}, learned, 0)" for n in range(7)}
-    actuals = F.expr("map_from_entries(collect_list(IF(age > 0, NULL, struct(data_ocorrencia, incidents)))) AS actuals")
-    history, city = materialize_measuring(
-        daily.groupBy("bairro").agg(actuals, *(F.expr(f"sum({sql}) AS {name}") for name, sql in sums.items())),
-        **{name: f"coalesce(sum({name}), 0)" for name in sums},
-    )
-
-    def ratio(seen: float, expected: float) -> float:
-        return (seen + _CITY_CREDIBILITY) / (expected + _CITY_CREDIBILITY)
-
-    city_mean = city["total"] / len(learned_days)
-    recent_days = sum(0.5 ** ((first - day).days / half_life_days) for day in learned_days)
-    city_trend = ratio(city["recent"], city_mean * recent_days)
-    weekday_factors = [
-        ratio(city[f"weekday_{n}"], city_mean * sum(day.weekday() == n for day in learned_days))
-        for n in range(7)
-    ]
-    trend = f"(recent + {_LOCAL_CREDIBILITY * city_trend}D) / (baseline * {recent_days}D + {_LOCAL_CREDIBILITY})"
-    days = history.where("total > 0").selectExpr("*", f"explode(sequence(DATE '{first}', DATE '{last}')) AS data_ocorrencia")
-    return days.withColumn("weekday_factors", F.lit(weekday_factors)).selectExpr(
-        "bairro",
-        "data_ocorrencia",
-        "coalesce(actuals[data_ocorrencia], 0) AS actual",
-        f"total / {len(learned_days)} AS baseline",
-        f"baseline * {trend} * weekday_factors[weekday(data_ocorrencia)] AS forecast",
+    hotspot = ["hotspot_x", "hotspot_y"]
+    labelled = label_touching_cells(dense).toDF(*cells.columns, *hotspot)
+    totals = labelled.groupBy(*hotspot).agg(
+        F.count("*").alias("hotspot_cells"), F.sum("incidents").alias("hotspot_incidents")
     )
+    return lookup(labelled, totals, hotspot).select(*cells.columns, *totals.columns)

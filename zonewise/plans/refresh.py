@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonewise.functions.calendar import REPORT_YEAR, RUN_DATE
-from zonewise.plans.boundaries.loading import LAYERS, city_records, dimension_rows
+from zonewise.plans.boundaries.loading import NEIGHBOURHOOD_LAYER, REGION_LAYER, Layer, city_records, dimension_rows
 from zonewise.plans.childcare.mart import childcare_mart
 from zonewise.plans.incidents.mart import incident_mart
+from zonewise.session import concurrently
 from zonewise.sources.catalog import Source, Sources
 from zonewise.sources.normalized import one_dimension
 from zonewise.sources.tables import StoredTable
@@ -27,18 +28,25 @@ def full_refresh(
     a run that was stopped is simply started again.
     """
     sources, output = Sources.of(spark, source), output_folder(spark, output)
-    records = city_records(sources, *LAYERS)
-    dimensions = [StoredTable(spark, output, layer.table) for layer in LAYERS]
-    for table, layer in zip(dimensions, LAYERS):
+    records = city_records(sources, NEIGHBOURHOOD_LAYER, REGION_LAYER)
+
+    def load(layer: Layer) -> DataFrame:
+        table = StoredTable(spark, output, layer.table)
         table.replace(dimension_rows(records, layer))
+        return table.read()
 
-    neighbourhoods, regions = (table.read() for table in dimensions)
+    neighbourhoods, regions = concurrently(spark, lambda: load(NEIGHBOURHOOD_LAYER), lambda: load(REGION_LAYER))
     fresh = sources.replacing(dim_geometria=one_dimension(neighbourhoods, regions))
+    incidents, childcare = concurrently(
+        spark,
+        lambda: incident_mart(spark, fresh, output, year, run_date),
+        lambda: childcare_mart(spark, fresh, output, run_date),
+    )
     names = {
         "neighbourhoods": neighbourhoods.select("nome"),
         "regions": regions.select("nome"),
-        "incidents": incident_mart(spark, fresh, output, year, run_date).select("bairro"),
-        "childcare": childcare_mart(spark, fresh, output, run_date).select("bairro"),
+        "incidents": incidents.select("bairro"),
+        "childcare": childcare.select("bairro"),
     }
     tagged = (rows.select(F.lit(target), "*").toDF("target", "name") for target, rows in names.items())
     return reduce(DataFrame.union, tagged).groupBy("target", "name").agg(F.count("*").alias("row_count"))

@@ -35,6 +35,10 @@ def neighbourhood_scorecard(
         .join(children.toDF("bairro", *counts[2:]), "bairro", "left")
         .fillna(0, counts)
         .selectExpr(
-            "bairro", "area_km2", *counts[:2], "IF(area_km2 > 0, incidents / area_km2, NULL) AS incidents_per_km2", *counts[2:]
+            "bairro",
+            "area_km2",
+            *counts[:2],
+            "IF(area_km2 > 0, incidents / area_km2, NULL) AS incidents_per_km2",
+            *counts[2:],
         )
     )

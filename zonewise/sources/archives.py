@@ -31,7 +31,7 @@ _ARCHIVES_PER_BATCH = 64
 def read_archive_folder(spark: SparkSession, folder: str, layer: str, pattern: str = "*.zip") -> DataFrame:
     """The zip files below a folder, as archives of one layer: ``caminho``, ``camada`` and ``conteudo``."""
     files = spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
-    return files.select(F.col("path").alias("caminho"), F.lit(layer).alias("camada"), F.col("content").alias("conteudo"))
+    return files.select("path", F.lit(layer), "content").toDF("caminho", "camada", "conteudo")
 
 
 def open_archives(archives: DataFrame, required: Mapping[str, Sequence[str]], with_shapes: bool = True) -> DataFrame:
@@ -64,7 +64,9 @@ def archive_records(opened: DataFrame) -> DataFrame:
     ``attributes`` maps field names to text, and ``rings`` are in the file's own order and coordinates.
     """
     accepted = f"IF({IS_ACCEPTED}, arrays_zip(attributes, shapes, polygons), NULL)"
-    numbered = opened.selectExpr("* EXCEPT (attributes, shapes, polygons)", f"posexplode_outer({accepted}) AS (place, r)")
+    numbered = opened.selectExpr(
+        "* EXCEPT (attributes, shapes, polygons)", f"posexplode_outer({accepted}) AS (place, r)"
+    )
     return numbered.selectExpr(
         "* EXCEPT (fields, place, r)",
         "place + 1 AS record",

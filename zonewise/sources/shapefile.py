@@ -65,21 +65,23 @@ def _encoding(cpg: bytes) -> str:
 
 def _read_table(dbf: bytes, encoding: str) -> tuple[list[str], list[list[str | None]]]:
     records, header_bytes, record_bytes = struct.unpack_from("<IHH", dbf, 4)
-    spans: dict[str, tuple[int, int]] = {}
+    spans: dict[str, slice] = {}
     end = 1
     for at in range(32, header_bytes - 31, 32):
         name, width = struct.unpack_from("11s5xB", dbf, at)
         if name.startswith(b"\r"):
             break
-        spans.setdefault(normalized_name(name.split(b"\0")[0].decode(encoding, "replace").strip()), (end, end + width))
+        field = normalized_name(name.split(b"\0")[0].decode(encoding, "replace").strip())
+        spans.setdefault(field, slice(end, end + width))
         end += width
     if end > record_bytes or header_bytes + records * record_bytes > len(dbf):
         raise ValueError("the attribute table is cut off")
-    values = [
-        [dbf[row + first : row + last].strip(b" \0").decode(encoding, "replace") or None for first, last in spans.values()]
-        for row in range(header_bytes, header_bytes + records * record_bytes, record_bytes)
-    ]
-    return list(spans), values
+
+    def values(record: bytes) -> list[str | None]:
+        return [record[span].strip(b" \0").decode(encoding, "replace") or None for span in spans.values()]
+
+    starts = range(header_bytes, header_bytes + records * record_bytes, record_bytes)
+    return list(spans), [values(dbf[start : start + record_bytes]) for start in starts]
 
 
 def _read_shapes(shp: bytes) -> list[list[np.ndarray]]:

@@ -20,9 +20,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from zonewise.operators.columns import conform
+from zonewise.operators.columns import conform, ddl
 from zonewise.sources.files import Folder
 from zonewise.workspace import materialize_measuring, observed
 
@@ -52,8 +51,10 @@ class StoredTable:
         """Whether any write has completed."""
         return self._latest()["version"] > 0
 
-    def is_done(self, batch: int) -> bool:
+    def is_done(self, batch: int | None) -> bool:
         """Whether this batch has been written. Batches are written in ascending order."""
+        if batch is None:
+            return False
         last = self._latest()["batch"]
         return last is not None and batch <= last
 
@@ -62,10 +63,9 @@ class StoredTable:
         commit = self._latest()
         if not commit["version"]:
             raise FileNotFoundError(f"table {self.path} has not been written yet")
-        schema = StructType.fromJson(commit["schema"])
         folders = commit["folders"] if partitions is None else self._among(commit["folders"], partitions)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).selectExpr(*schema.names)
+        reader = self.spark.read.schema(ddl(commit["columns"])).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).selectExpr(*commit["columns"])
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table."""
@@ -80,39 +80,44 @@ class StoredTable:
         folders = self._latest()["folders"]
         return self._write(rows, sorted(set(folders) - set(self._among(folders, partitions))), batch)
 
-    def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: int | None = None
+    def accumulate(self, rows: DataFrame, fold: Callable[[DataFrame], DataFrame], batch: int) -> int:
+        """Fold ``rows`` into their partitions, by an aggregation that can be applied to its own result."""
+        new, touched = self._stage(fold(rows))
+        merged = fold(self.read(touched).unionByName(new)) if self.exists() else new
+        return self.replace_partitions(merged, touched, batch)
+
+    def upsert(
+        self,
+        changes: DataFrame,
+        key: str,
+        batch: int | None = None,
+        to_rows: Callable[[DataFrame], DataFrame] = lambda changes: changes,
     ) -> int:
-        """Rewrite the partitions that ``rows`` fall in as ``combine(stored rows, rows)``.
+        """Replace all stored rows of each ``key`` in ``changes`` by ``to_rows(changes)``.
 
-        A table that does not exist yet is created from ``rows`` as they are.
+        A key must stay in its partition. ``changes`` are read exactly once, even in a batch that is
+        skipped, which is what a stateful stream requires.
         """
+        changes, touched = self._stage(changes)
         if not self.exists():
-            return self._write(rows, [], batch)
-        if batch is not None and self.is_done(batch):
+            return self._write(to_rows(changes), [], batch)
+        if not touched and batch is None:
             return 0
-        rows, found = materialize_measuring(rows, touched=f"collect_set({self.partition_by})")
-        if not found["touched"] and batch is None:
-            return 0
-        # Rebalancing keeps repeated merges from leaving ever more small files, and splits a large partition.
-        merged = combine(self.read(found["touched"]), rows).hint("rebalance", self.partition_by)
-        return self.replace_partitions(merged, found["touched"], batch)
-
-    def upsert(self, rows: DataFrame, key: str, batch: int | None = None) -> int:
-        """Replace all stored rows of each ``key`` in ``rows``. A key must stay in its partition."""
-        return self.merge(rows, lambda stored, new: stored.join(new, key, "left_anti").unionByName(new), batch)
+        unchanged = self.read(touched).join(changes, key, "left_anti")
+        return self.replace_partitions(unchanged.unionByName(to_rows(changes)), touched, batch)
 
     def create_view(self, view: str) -> None:
         """Create or replace a catalog view of the table as it is now."""
         commit = self._latest()
-        fields = StructType.fromJson(commit["schema"])
-        value, origin = "NULL", "WHERE false"
         if commit["folders"]:
-            folder = " || '/' || ".join(f"'{name}=' || string({name})" for name in (self.partition_by, "load") if name)
-            current = ", ".join(map(repr, commit["folders"]))
-            value, origin = None, f"FROM parquet.`{self.path}` WHERE {folder} IN ({current})"
-        columns = (f"CAST({value or f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(columns)} {origin}")
+            levels = (f"'{column}=' || string({column})" for column in (self.partition_by, "load") if column)
+            is_current = f"concat_ws('/', {', '.join(levels)}) IN ({', '.join(map(repr, commit['folders']))})"
+            columns = ", ".join(f"CAST({name} AS {kind}) AS {name}" for name, kind in commit["columns"].items())
+            query = f"SELECT {columns} FROM parquet.`{self.path}` WHERE {is_current}"
+        else:
+            columns = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in commit["columns"].items())
+            query = f"SELECT {columns} WHERE false"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
 
     def superseded(self) -> list[str]:
         """The folders that are no longer part of the table, for a retention job to clear."""
@@ -129,15 +134,18 @@ class StoredTable:
         names = {f"{self.partition_by}={value}" for value in partitions}
         return [folder for folder in folders if folder.split("/")[0] in names]
 
+    def _stage(self, rows: DataFrame) -> tuple[DataFrame, list[date | int]]:
+        staged, found = materialize_measuring(rows, partitions=f"collect_set({self.partition_by})")
+        return staged, found["partitions"]
+
     def _write(self, rows: DataFrame, kept: list[str], batch: int | None = None) -> int:
-        if batch is not None and self.is_done(batch):
+        if self.is_done(batch):
             return 0
         previous = self._latest()
         version = previous["version"] + 1
         load = f"v{version}-{uuid4().hex[:12]}"
         if kept:
-            stored = StructType.fromJson(previous["schema"])
-            rows = conform(rows, {field.name: field.dataType.simpleString() for field in stored}, f"new rows of {self.name}")
+            rows = conform(rows, previous["columns"], f"the addition to {self.name}")
 
         counted, written = observed(rows, rows="count(*)")
         if self.partition_by:
@@ -151,7 +159,7 @@ class StoredTable:
             "version": version,
             "batch": previous["batch"] if batch is None else batch,
             "folders": kept + folders,
-            "schema": rows.schema.jsonValue(),
+            "columns": dict(rows.dtypes),
         }
         self._folder.publish_text(f"_commits/{version:010}.json", json.dumps(commit), draft=f"_commits/{load}.draft")
         if namespace := self.spark.conf.get(NAMESPACE_SETTING, None):

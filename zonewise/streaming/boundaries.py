@@ -38,5 +38,7 @@ def stream_boundary_ingest(
     catch_up(arriving(sources, files_per_batch, "arquivo_limites").read("arquivo_limites"), output, "boundaries", write)
 
     stored = reduce(DataFrame.union, (table.read().select("caminho", "vertices") for table in dimensions))
-    loaded = stored.groupBy("caminho").agg(F.count("*").alias("rows_loaded"), F.sum("vertices").alias("vertices_loaded"))
+    loaded = stored.groupBy("caminho").agg(
+        F.count("*").alias("rows_loaded"), F.sum("vertices").alias("vertices_loaded")
+    )
     return accepted.read().union(quarantine.read().select(*archive)).join(loaded, "caminho", "left").fillna(0)

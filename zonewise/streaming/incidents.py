@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from zonewise.functions.calendar import REPORT_YEAR, RUN_DATE, year_until
 from zonewise.operators.joins import find_hot_keys
 from zonewise.plans.addresses.grading import IS_DIVERGENT, Grader, addresses_of
-from zonewise.plans.incidents.mart import consolidate, evidence, mart_rows_of, mart_table, with_address
+from zonewise.plans.incidents.mart import consolidate, evidence, mart_table, upsert_incidents, with_address
 from zonewise.plans.incidents.patterns import dated_reports
 from zonewise.sources.catalog import Source, Sources
 from zonewise.sources.tables import StoredTable
@@ -34,13 +34,18 @@ def stream_incident_mart(
     table, grader = mart_table(spark, output, "incident_mart_live"), Grader(sources)
 
     def write(changed: DataFrame, batch: int) -> None:
-        table.upsert(mart_rows_of(materialize(changed), grader), "atendimento_id", batch)
+        upsert_incidents(table, changed, grader, batch)
 
     live = arriving(sources, files_per_batch, "atendimento", "atendimentonatureza")
     catch_up(consolidate(evidence(live, *year_until(year, run_date))), output, table.name, write)
     return table.read()
 
 
+def _hourly_totals(rows: DataFrame) -> DataFrame:
+    hours = rows.groupBy("month", "hour_start", "bairro")
+    return hours.agg(F.sum("incidents").alias("incidents"), F.sum("divergent").alias("divergent"))
+
+
 def stream_incident_hourly_counts(
     spark: SparkSession, source: Source, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
@@ -48,10 +53,6 @@ def stream_incident_hourly_counts(
     sources, output = Sources.of(spark, source), output_folder(spark, output)
     table, grader = StoredTable(spark, output, "incident_hourly_counts", partition_by="month"), Grader(sources)
 
-    def totals(rows: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in ("incidents", "divergent"))
-        return rows.groupBy("month", "hour_start", "bairro").agg(*sums)
-
     def write(first_seen: DataFrame, batch: int) -> None:
         incidents = materialize(first_seen)
         places = grader.grade(addresses_of(incidents, sources))
@@ -63,7 +64,7 @@ def stream_incident_hourly_counts(
             "1 AS incidents",
             f"IF({IS_DIVERGENT}, 1, 0) AS divergent",
         )
-        table.merge(totals(counted), lambda stored, new: totals(stored.unionByName(new)), batch)
+        table.accumulate(counted, _hourly_totals, batch)
 
     reports = dated_reports(arriving(sources, files_per_batch, "atendimento"))
     catch_up(first_deliveries(reports), output, table.name, write)

@@ -31,7 +31,8 @@ def arriving(sources: Sources, files_per_batch: int, *tables: str) -> Sources:
     def stream(table: str) -> DataFrame:
         # As a glob pattern the path may be a single file, which a stream otherwise refuses.
         pattern = f"{escape_glob(sources.location)}/{{{table}}}.parquet"
-        return sources.spark.readStream.schema(ddl(SCHEMAS[table])).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+        reader = sources.spark.readStream.schema(ddl(SCHEMAS[table]))
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
     return sources.replacing(**{table: stream(table) for table in tables})
 

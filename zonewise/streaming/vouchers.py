@@ -34,7 +34,7 @@ def stream_latest_award(
         return first_per_key(rows, ["criancaid"], f"{LATEST_FIRST}, situacao DESC")
 
     def write(arrived: DataFrame, batch: int) -> None:
-        table.merge(latest(arrived), lambda stored, new: latest(stored.unionByName(new)), batch)
+        table.accumulate(arrived, latest, batch)
 
     live = arriving(sources, files_per_batch, "valecrechehistorico")
     awards = voucher_changes(live, AWARD_STATES, *year_to_date(run_date)).selectExpr(
