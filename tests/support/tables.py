@@ -11,7 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from zonewise.definitions import definition
+from zonewise.definitions import definition_steps
 from zonewise.sources.catalog import SCHEMAS
 
 ARROW_TYPES = {
@@ -44,6 +44,7 @@ class Sample:
     def __init__(self, folder: Path):
         self.folder = folder
         self.path = str(folder)
+        self._connection = None
 
     @classmethod
     def of(cls, folder: Path, **tables) -> Sample:
@@ -55,13 +56,20 @@ class Sample:
     def table(self, name: str) -> list[dict]:
         return pq.read_table(self.folder / f"{name}.parquet").to_pylist()
 
+    def connect(self) -> duckdb.DuckDBPyConnection:
+        """An in-process DuckDB session with a view of each table."""
+        connection = duckdb.connect()
+        for table in SCHEMAS:
+            path = self.folder / f"{table}.parquet"
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        return connection
+
     def expected(self, name: str) -> pa.Table:
-        """The result of a SQL definition."""
-        with duckdb.connect() as connection:
-            for table in SCHEMAS:
-                path = self.folder / f"{table}.parquet"
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
-            return connection.sql(definition(name)).to_arrow_table()
+        """The result of a SQL definition. Steps that definitions share are computed once."""
+        self._connection = self._connection or self.connect()
+        for step, sql in definition_steps(name).items():
+            self._connection.execute(f"CREATE TABLE IF NOT EXISTS {step} AS\n{sql}")
+        return self._connection.table(name).to_arrow_table()
 
 
 def rows_of(result) -> list[tuple]:

@@ -93,6 +93,14 @@ def test_zones_of_very_different_sizes(spark, broadcast_bytes):
     assert matches(index.join_all(points_of(spark, points))) == brute_force(geometries, points)
 
 
+def test_a_large_layer_is_broadcast_when_few_of_its_cells_hold_points(spark):
+    geometries = [[[box(n, 0, n + 1, 1)]] for n in range(100)]
+    index = ZoneIndex.build(zones_of(spark, geometries), broadcast_bytes=5000)
+    joined = index.join_all(points_of(spark, [(7.5, 0.5), (7.5, 1), (200, 0.5)]))
+    assert not index.broadcast and matches(joined) == [[7], [None], [None]]
+    assert "SortMergeJoin" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
 @settings(max_examples=4, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.lists(st.tuples(*[st.integers(-6, 6)] * 2), min_size=3, max_size=25), min_size=12, max_size=12))
 def test_tangled_rings_on_grid_lines_in_any_direction(spark, rings):

@@ -17,17 +17,16 @@ def has_definition(name: str) -> bool:
     return name in _FILES
 
 
-def definition(name: str) -> str:
-    """One self-contained statement that computes the named result."""
-    parts: dict[str, str] = {}
+def definition_steps(name: str) -> dict[str, str]:
+    """The SQL of the named result by name, after that of everything it reads."""
+    sql = _FILES[name].read_text(encoding="utf-8")
+    steps: dict[str, str] = {}
+    for used in re.findall(r"\w+", " ".join(re.findall(r"^-- uses:(.*)$", sql, re.MULTILINE))):
+        steps |= definition_steps(used)
+    return steps | {name: sql}
 
-    def include(part: str) -> None:
-        if part not in parts:
-            sql = _FILES[part].read_text(encoding="utf-8")
-            for used in re.findall(r"\w+", " ".join(re.findall(r"^-- uses:(.*)$", sql, re.MULTILINE))):
-                include(used)
-            parts[part] = sql
 
-    include(name)
-    steps = ",\n".join(f"{part} AS MATERIALIZED (\n{sql})" for part, sql in parts.items())
+def definition(name: str) -> str:
+    """One self-contained statement that computes the named result."""
+    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{sql})" for step, sql in definition_steps(name).items())
     return f"WITH {steps}\nSELECT * FROM {name}"

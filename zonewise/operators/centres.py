@@ -31,7 +31,7 @@ def geometric_medians(points: DataFrame, key: str, tolerance: float = 5e-4) -> D
     points = materialize(points.select(key, "longitude", "latitude"))
     # Averaging equal numbers need not return them exactly.
     means = (f"IF(min({a}) = max({a}), min({a}), avg({a})) AS guess_{a}" for a in ("longitude", "latitude"))
-    guesses = points.groupBy(key).agg(*map(F.expr, means))
+    guesses = materialize(points.groupBy(key).agg(*map(F.expr, means)))
     group = guesses.columns
     outcome = f"{guesses.schema.toDDL()}, points bigint, mean_distance_m double, done boolean, dx double, dy double"
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonewise.operators.joins import lookup
+from zonewise.workspace import materialize, materialize_measuring
 
 
 def exact_medians(
@@ -18,13 +19,14 @@ def exact_medians(
     middle values. Clamping to it leaves the median as it is, and about ``8 / accuracy`` of the
     distinct values. ``rows`` are read three times, so they should be cheap or stored.
     """
-    large = rows.groupBy(key).count().where(f"count > {large_group}").select(key)
-    # The sketch may be off by 1 / accuracy in rank, and the two middle values by one row.
-    slack = min(0.5, 2 / accuracy + 2 / large_group)
-    brackets = (
-        lookup(rows, large, key, "left_semi")
-        .groupBy(key)
-        .agg(*(F.percentile_approx(name, [0.5 - slack, 0.5 + slack], accuracy).alias(f"_{name}") for name in columns))
-    )
-    medians = (f"median(least(greatest({name}, _{name}[0]), _{name}[1])) AS median_{name}" for name in columns)
-    return lookup(rows, brackets, key).groupBy(key).agg(F.count("*").alias("members"), *map(F.expr, medians))
+    sizes = rows.groupBy(key).count()
+    large, found = materialize_measuring(sizes.where(f"count > {large_group}"), groups="count(*)")
+    if found["groups"]:
+        # The sketch may be off by 1 / accuracy in rank, and the two middle values by one row.
+        slack = min(0.5, 2 / accuracy + 2 / large_group)
+        bounds = (F.percentile_approx(name, [0.5 - slack, 0.5 + slack], accuracy).alias(f"_{name}") for name in columns)
+        brackets = materialize(rows.join(large, key, "left_semi").groupBy(key).agg(*bounds))
+        clamped = (f"least(greatest({name}, _{name}[0]), _{name}[1]) AS {name}" for name in columns)
+        rows = lookup(rows, brackets, key).selectExpr(key, *clamped)
+    medians = (F.median(name).alias(f"median_{name}") for name in columns)
+    return rows.groupBy(key).agg(F.count("*").alias("members"), *medians)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonewise.functions import distance
-from zonewise.functions.distance import X_METRES, Y_METRES
+from zonewise.functions.distance import NEGLIGIBLE_M, X_METRES, Y_METRES
 from zonewise.operators.joins import find_hot_keys, lookup
 from zonewise.operators.ranking import top_per_key
 from zonewise.workspace import materialize, materialize_measuring
@@ -64,7 +64,10 @@ def nearest_sites(points: DataFrame, sites: DataFrame, kind: str, site: str, cou
 def _search_circles(spots: DataFrame, sites: DataFrame, cell: list[str], count: int) -> DataFrame:
     """Per spot, a ``reach`` that is sure to take in its nearest sites, and the ``level`` to search on."""
     box = {
-        "west": f"min({X_METRES})", "east": f"max({X_METRES})", "south": f"min({Y_METRES})", "north": f"max({Y_METRES})"
+        "west": f"min({X_METRES})",
+        "east": f"max({X_METRES})",
+        "south": f"min({Y_METRES})",
+        "north": f"max({Y_METRES})",
     }
     full_cells = (
         _on_levels(sites, _LEVELS)
@@ -72,6 +75,6 @@ def _search_circles(spots: DataFrame, sites: DataFrame, cell: list[str], count:
         .agg(F.count("*").alias("sites"), *(F.expr(f"{sql} AS {side}") for side, sql in box.items()))
         .where(f"sites >= {count} OR level = {_LEVELS[-1]}")
     )
-    reach = f"min({distance.to_far_corner(X_METRES, Y_METRES)}) + 1e-3 AS reach"
+    reach = f"min({distance.to_far_corner(X_METRES, Y_METRES)}) + {NEGLIGIBLE_M}D AS reach"
     around = lookup(_on_levels(spots, _LEVELS), materialize(full_cells), cell, "inner")
     return around.groupBy(*spots.columns).agg(F.min("level").alias("level"), F.expr(reach))

@@ -86,11 +86,16 @@ def _ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return source, np.arange(len(source)) + (stops - np.cumsum(lengths))[source]
 
 
+def _noise(strip: pa.Table) -> float:
+    """A distance below which two interpolated positions differ only by rounding."""
+    return 16 * np.spacing(np.abs([strip["x1"].to_numpy(), strip["y1"].to_numpy()]).max())
+
+
 def _cut(strip: pa.Table) -> _Pieces:
     x1, y1, x2, y2 = (strip[name].to_numpy() for name in EDGE)
     first, last = (x.clip(strip["strip_west"][0].as_py(), strip["strip_east"][0].as_py()) for x in (x1, x2))
     slope = (y2 - y1) / (x2 - x1)
-    noise = 16 * np.spacing(max(np.abs(x1).max(), np.abs(y1).max()))
+    noise = _noise(strip)
     cuts = np.union1d(first, last)
     while True:
         row, slab = _ranges(cuts.searchsorted(first), cuts.searchsorted(last))
@@ -120,10 +125,11 @@ def _cover(strip: pa.Table, pieces: _Pieces) -> tuple[np.ndarray, np.ndarray]:
 
 def _areas(key: tuple[pa.Scalar, ...], strip: pa.Table) -> pa.Table:
     pieces = _cut(strip)
-    area = (np.diff(pieces.y1) + np.diff(pieces.y2)) / 2 * (pieces.x2 - pieces.x1)[:-1]
+    height = (np.diff(pieces.y1) + np.diff(pieces.y2)) / 2
+    area = height * (pieces.x2 - pieces.x1)[:-1]
     trapezoid, row = _cover(strip, pieces)
     order = np.argsort(trapezoid, kind="stable")
-    order = order[area[trapezoid[order]] > 0]
+    order = order[height[trapezoid[order]] > _noise(strip)]
     trapezoid, shape = trapezoid[order], strip["shape"].to_numpy().astype(np.int64)[row[order]]
 
     a, b = _ranges(np.arange(len(trapezoid)), trapezoid.searchsorted(trapezoid, side="right"))

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonewise.operators.edges import cells_along, polygon_rings, ring_edges
-from zonewise.operators.joins import BROADCAST_BYTES, lookup
-from zonewise.workspace import checkpoint, observed
+from zonewise.operators.joins import BROADCAST_BYTES, find_hot_keys, lookup
+from zonewise.workspace import checkpoint, materialize, observed
 
 POINT = ["longitude", "latitude"]
 
@@ -34,42 +34,59 @@ class ZoneIndex:
     """A polygon layer prepared for joining with rows that have ``longitude`` and ``latitude``.
 
     An index that was measured to fit in ``broadcast_bytes`` is broadcast, and the points are not
-    shuffled at all. A larger one is joined by shuffling the distinct points.
+    shuffled at all. A larger one is first cut down to the cells that hold a point, and measured
+    again. Only if that is still too large are the distinct points shuffled to it.
     """
 
     cells: DataFrame
     grids: tuple[int, ...]
-    broadcast: bool
+    size_bytes: int
+    broadcast_bytes: float
 
     @classmethod
     def build(cls, zones: DataFrame, broadcast_bytes: float = BROADCAST_BYTES) -> ZoneIndex:
         """Index ``zones``: a ``geometry`` column, and attributes that together identify a zone."""
+        return cls._measured(_cut_into_cells(zones), broadcast_bytes)
+
+    @classmethod
+    def _measured(cls, cells: DataFrame, broadcast_bytes: float) -> ZoneIndex:
         cells, measures = observed(
-            _cut_into_cells(zones),
+            cells,
             grids=f"collect_set(pmod(cell, {_GRIDS}))",
             bytes=f"coalesce(sum({_CELL_BYTES} + zone_bytes + {_EDGE_BYTES}L * size(edges)), 0)",
         )
-        stored = checkpoint(cells.drop("zone_bytes"))
-        found = measures.get
-        return cls(stored, tuple(sorted(found["grids"])) or (0,), found["bytes"] <= broadcast_bytes)
+        stored, found = checkpoint(cells), measures.get
+        return cls(stored, tuple(sorted(found["grids"])) or (0,), found["bytes"], broadcast_bytes)
+
+    @property
+    def broadcast(self) -> bool:
+        """Whether the whole index is small enough to send to every executor."""
+        return self.size_bytes <= self.broadcast_bytes
 
     def narrowed(self, condition: str, **attributes: str) -> ZoneIndex:
         """The index of the zones whose attributes meet a SQL ``condition``, keeping some of them under new names."""
-        zone = ", ".join(f"{old} AS {new}" for new, old in attributes.items())
-        chosen = self.cells.select("*", "zone.*").where(condition)
-        return replace(self, cells=chosen.selectExpr("cell", f"struct({zone}) AS zone", "crossings", "edges"))
+        zone = F.expr(f"struct({', '.join(f'{old} AS {new}' for new, old in attributes.items())})")
+        chosen = self.cells.select("*", "zone.*").where(condition).withColumn("zone", zone)
+        return replace(self, cells=chosen.select(*self.cells.columns))
 
     def join_all(self, points: DataFrame) -> DataFrame:
         """One row per point and containing zone, with its attributes; nulls for a point in none."""
-        if self.broadcast:
-            return self._probe(points).selectExpr("* EXCEPT (_zones)", "inline_outer(_zones)")
-        return _attach(points, self._matches(points).distinct())
+        return self._join(points, first_only=False)
 
     def join_first(self, points: DataFrame) -> DataFrame:
         """One row per point, with the containing zone whose attributes sort first, or nulls."""
-        if self.broadcast:
-            return self._probe(points).selectExpr("* EXCEPT (_zones)", "inline_outer(array(array_min(_zones)))")
-        return _attach(points, self._matches(points).groupBy(*POINT).agg(F.min("zone").alias("zone")))
+        return self._join(points, first_only=True)
+
+    def _join(self, points: DataFrame, first_only: bool) -> DataFrame:
+        index = self
+        if not index.broadcast:
+            points = materialize(points)
+            occupied = self._with_cells(points).select("cell").distinct()
+            index = self._measured(self.cells.join(occupied, "cell", "left_semi"), self.broadcast_bytes)
+        if not index.broadcast:
+            return index._shuffle(points, first_only)
+        zones = "array(array_min(_zones))" if first_only else "_zones"
+        return index._probe(points).selectExpr("* EXCEPT (_zones)", f"inline_outer({zones})")
 
     def _probe(self, points: DataFrame) -> DataFrame:
         """Add ``_zones``, the array of zones that contain the point, with one broadcast lookup per grid."""
@@ -93,15 +110,15 @@ class ZoneIndex:
             helpers += [cell, whole, cut]
         return joined.selectExpr(f"* EXCEPT ({', '.join(helpers)})", f"{' || '.join(found)} AS _zones")
 
-    def _matches(self, points: DataFrame) -> DataFrame:
-        keys = ", ".join(map(_cell_of_point, self.grids))
-        probes = points.select(*POINT).distinct().selectExpr("*", f"explode(array({keys})) AS cell")
-        candidates = probes.join(self.cells.hint("merge"), "cell")
-        return candidates.where(_contains("crossings", "edges")).select(*POINT, "zone")
-
+    def _shuffle(self, points: DataFrame, first_only: bool) -> DataFrame:
+        """Test each distinct point once, and hand the answer back to all rows that are piled on it."""
+        candidates = self._with_cells(points.select(*POINT).distinct()).join(self.cells.hint("merge"), "cell")
+        inside = candidates.where(_contains("crossings", "edges")).select(*POINT, "zone")
+        matches = inside.groupBy(*POINT).agg(F.min("zone").alias("zone")) if first_only else inside.distinct()
+        return lookup(points, matches, POINT, hot=find_hot_keys(points, *POINT)).select(*points.columns, "zone.*")
 
-def _attach(points: DataFrame, matches: DataFrame) -> DataFrame:
-    return lookup(points, matches, POINT).select(*points.columns, "zone.*")
+    def _with_cells(self, points: DataFrame) -> DataFrame:
+        return points.selectExpr("*", f"explode(array({', '.join(map(_cell_of_point, self.grids))})) AS cell")
 
 
 def _cell_key(grid: int | str, x: str, y: str) -> str:

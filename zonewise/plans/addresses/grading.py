@@ -17,7 +17,7 @@ from zonewise.operators.spatial_join import ZoneIndex
 from zonewise.plans.boundaries.zones import (
     IN_NEIGHBOURHOOD_LAYER,
     IS_NEIGHBOURHOOD,
-    locate_in_both_layers,
+    BothLayers,
     name_map,
     neighbourhood_zones,
 )
@@ -145,7 +145,7 @@ def locate_addresses(spark: SparkSession, source: Source) -> DataFrame:
 def locate_two_layers(spark: SparkSession, source: Source) -> DataFrame:
     """The neighbourhood and region features that contain each address, found independently."""
     sources = Sources.of(spark, source)
-    return locate_in_both_layers(addresses(sources), sources).select(
+    return BothLayers(sources).locate(addresses(sources)).select(
         "id", "bairro_objectid", "regional_objectid", "bairro_coordenada", "nucleo_coordenada"
     )
 

@@ -5,12 +5,14 @@ WITH texts AS (
     UNION SELECT nm_regiona FROM dim_geometria
     UNION SELECT nucleo FROM vagaporunidade
 ), trimmed AS (
-    SELECT text,
-        '[\x09-\x0D\x1C-\x20\x85\x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]+' AS blanks,
-        regexp_replace(text, '^' || blanks || '|' || blanks || '$', '', 'g') AS core
-    FROM texts
+    SELECT text, trim(text, blanks) AS core, translate(core, blanks, repeat(' ', length(blanks))) AS spaced
+    FROM texts, (
+        -- Unicode white space, without the no-break spaces.
+        SELECT string_agg(chr(code::INTEGER), '') AS blanks FROM range(12289) codes(code)
+        WHERE regexp_matches(chr(code::INTEGER), '[\x09-\x0D\x1C-\x1F\x85\pZ]') AND code NOT IN (160, 8199, 8239)
+    )
 )
 SELECT text,
     upper(core[1]) || lower(core[2:]) AS display,
-    nullif(regexp_replace(strip_accents(upper(core)), blanks, ' ', 'g'), '') AS name_key
+    nullif(regexp_replace(strip_accents(upper(spaced)), ' +', ' ', 'g'), '') AS name_key
 FROM trimmed

@@ -110,7 +110,7 @@ def divergence_border_hops(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(F.col("start").alias("objectid"), "bairro_original")
         .agg(F.min("hops").alias("hops"))
     )
-    return lookup(mistaken, fewest, ["objectid", "bairro_original"]).select(*columns, "hops")
+    return lookup(mistaken, materialize(fewest), ["objectid", "bairro_original"]).select(*columns, "hops")
 
 
 def stacked_coordinates(spark: SparkSession, source: Source, min_postal_codes: int = 5) -> DataFrame:
@@ -139,7 +139,7 @@ def postal_code_outliers(
         cleaned.where(f"abs(latitude) <= 90 AND abs(longitude) <= 180 AND cep != '{CITY_WIDE_POSTAL_CODE}'")
     )
     centres = exact_medians(usable, "cep", ["latitude", "longitude"]).where(f"members >= {min_addresses}")
-    measured = lookup(usable, centres, "cep", "inner").selectExpr(
+    measured = lookup(usable, materialize(centres), "cep", "inner").selectExpr(
         "id",
         "cep",
         "median_latitude AS centre_latitude",

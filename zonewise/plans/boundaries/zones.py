@@ -38,16 +38,25 @@ def neighbourhood_zones(sources: Sources, condition: str = IS_OFFICIAL) -> DataF
     return zones(sources, condition, "objectid", "name AS bairro_coordenada")
 
 
-def locate_in_both_layers(points: DataFrame, sources: Sources) -> DataFrame:
-    """One row per point, containing neighbourhood feature and containing region feature.
-
-    The region comes from its own polygons, never from the region on record for the neighbourhood.
-    """
-    in_either_layer = f"{IN_NEIGHBOURHOOD_LAYER} OR {IN_REGION_LAYER}"
-    both = ZoneIndex.build(zones(sources, in_either_layer, "camada", "objectid", "name"))
-    neighbourhoods = both.narrowed(IN_NEIGHBOURHOOD_LAYER, bairro_objectid="objectid", bairro_coordenada="name")
-    regions = both.narrowed(IN_REGION_LAYER, regional_objectid="objectid", nucleo_coordenada="name")
-    return regions.join_all(neighbourhoods.join_all(points))
+class BothLayers:
+    """Every feature of the neighbourhood and of the region layer, indexed in one pass."""
+
+    def __init__(self, sources: Sources):
+        in_either_layer = f"{IN_NEIGHBOURHOOD_LAYER} OR {IN_REGION_LAYER}"
+        both = ZoneIndex.build(zones(sources, in_either_layer, "camada", "objectid", "name"))
+        self._indexes = (
+            both.narrowed(IN_NEIGHBOURHOOD_LAYER, bairro_objectid="objectid", bairro_coordenada="name"),
+            both.narrowed(IN_REGION_LAYER, regional_objectid="objectid", nucleo_coordenada="name"),
+        )
+
+    def locate(self, points: DataFrame) -> DataFrame:
+        """One row per point, containing neighbourhood feature and containing region feature.
+
+        The region comes from its own polygons, never from the region on record for the neighbourhood.
+        """
+        for index in self._indexes:
+            points = index.join_all(points)
+        return points
 
 
 def name_map(sources: Sources) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from zonewise.functions.calendar import RUN_DATE, past_month_ends, year_to_date
 from zonewise.functions.text import sentence_case
 from zonewise.functions.verdicts import WRONG_REGION, corrected, verdict
-from zonewise.plans.boundaries.zones import locate_in_both_layers
+from zonewise.plans.boundaries.zones import BothLayers
 from zonewise.plans.childcare.cohorts import (
     APPLICATIONS,
     COHORT_COLUMNS,
@@ -22,6 +22,7 @@ from zonewise.plans.childcare.cohorts import (
     enrich,
     queue_entries,
 )
+from zonewise.session import concurrently
 from zonewise.sources.catalog import Source, Sources
 from zonewise.sources.tables import StoredTable
 from zonewise.workspace import output_folder
@@ -36,15 +37,20 @@ def cohort_entries(sources: Sources, run_date: date) -> DataFrame:
     return queued.unionByName(award_entries(sources, *period)).unionByName(approval_entries(sources, *period))
 
 
-def placed(rows: DataFrame, sources: Sources) -> DataFrame:
-    """Correct ``bairro`` and ``nucleo`` by the home coordinate, and add the audit columns.
+def placed(entries: DataFrame, sources: Sources, run_date: date) -> DataFrame:
+    """Enrich cohort entries, correct ``bairro`` and ``nucleo`` by the home coordinate, and add the audit columns.
 
     Overlapping zones give a row each. ``nucleoid`` stays the chosen region's id, while ``nucleo``
     becomes the name of the home region, so the two can disagree.
     """
+    layers, rows = concurrently(
+        sources.spark,
+        lambda: BothLayers(sources),
+        lambda: enrich(entries, sources, run_date, APPLICATIONS, VOUCHER_LOG),
+    )
     typed = rows.withColumns({"bairro_original": sentence_case("bairro"), "nucleo_original": sentence_case("nucleo")})
     neighbourhood, region = ("bairro_original", "bairro_coordenada"), ("nucleo_original", "nucleo_coordenada")
-    return locate_in_both_layers(typed, sources).withColumns(
+    return layers.locate(typed).withColumns(
         {
             "bairro": corrected(*neighbourhood),
             "nucleo": corrected(*region),
@@ -56,7 +62,7 @@ def placed(rows: DataFrame, sources: Sources) -> DataFrame:
 
 def placed_cohorts(sources: Sources, run_date: date) -> DataFrame:
     """The mart's rows, with the audit columns."""
-    return placed(enrich(cohort_entries(sources, run_date), sources, run_date, APPLICATIONS, VOUCHER_LOG), sources)
+    return placed(cohort_entries(sources, run_date), sources, run_date)
 
 
 def childcare_mart(
@@ -98,8 +104,7 @@ def snapshot_rows(sources: Sources, run_dates: list[date]) -> DataFrame:
         .unionByName(queue_entries(sources, *period).drop("data"), allowMissingColumns=True)
         .unionByName(approval_entries(sources, *period), allowMissingColumns=True)
     )
-    enriched = enrich(entries, sources, max(run_dates), APPLICATIONS, VOUCHER_LOG)
-    dated = placed(enriched, sources).withColumn("run_date", F.explode(F.lit(run_dates)))
+    dated = placed(entries, sources, max(run_dates)).withColumn("run_date", F.explode(F.lit(run_dates)))
     return dated.where(
         f"""data_referencia BETWEEN trunc(run_date, 'year') AND run_date
         AND (superseded_on IS NULL OR run_date < superseded_on)

@@ -13,6 +13,7 @@ from zonewise.functions.text import contains_any, trim
 from zonewise.functions.verdicts import NO_COORDINATE
 from zonewise.operators.joins import HotKeys, find_hot_keys, lookup
 from zonewise.plans.addresses.grading import Grader, addresses, addresses_of
+from zonewise.session import concurrently
 from zonewise.sources.catalog import Source, Sources
 from zonewise.sources.tables import StoredTable
 from zonewise.workspace import output_folder
@@ -138,9 +139,13 @@ def mart_rows(sources: Sources, first: date, last: date, grader: Grader) -> Data
 
     Addresses are located before the join, so a much-reported one is located once.
     """
-    places = grader.correct_per_zone(addresses(sources))
-    incidents = consolidate(evidence(sources, first, last))
-    return label(with_address(incidents, places, sources.hot_keys("atendimento", "enderecoid"))).select(*MART_COLUMNS)
+    places, incidents, hot = concurrently(
+        sources.spark,
+        lambda: grader.correct_per_zone(addresses(sources)),
+        lambda: consolidate(evidence(sources, first, last)),
+        lambda: sources.hot_keys("atendimento", "enderecoid"),
+    )
+    return label(with_address(incidents, places, hot)).select(*MART_COLUMNS)
 
 
 def upsert_incidents(table: StoredTable, incidents: DataFrame, grader: Grader, batch: int, *extra: str) -> int:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -22,9 +24,12 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The matching paths below this folder, relative to it and sorted."""
-        depth = pattern.count("/") + 1
-        found = self._files.globStatus(self._to_path(f"{escape_glob(self.path)}/{pattern}")) or []
-        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
+        return [self._relative(status, pattern) for status in self._matches(pattern)]
+
+    def last_match(self, pattern: str) -> str | None:
+        """The last of the matching paths, without fetching the others from the JVM."""
+        found = self._matches(pattern)
+        return self._relative(found[-1], pattern) if found else None
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
@@ -44,3 +49,10 @@ class Folder:
             stream.close()
         if self._files.exists(target) or not self._files.rename(source, target):
             raise FileExistsError(f"another writer has just created {self.path}/{name}")
+
+    def _matches(self, pattern: str) -> Sequence[JavaObject]:
+        return self._files.globStatus(self._to_path(f"{escape_glob(self.path)}/{pattern}")) or []
+
+    @staticmethod
+    def _relative(status: JavaObject, pattern: str) -> str:
+        return "/".join(status.getPath().toString().split("/")[-1 - pattern.count("/") :])

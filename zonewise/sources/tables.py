@@ -125,10 +125,10 @@ class StoredTable:
         return [f"{self.path}/{folder}" for folder in sorted(set(on_disk) - set(self._latest()["folders"]))]
 
     def _latest(self) -> dict[str, Any]:
-        commits = self._folder.glob("_commits/*.json")
-        if not commits:
+        commit = self._folder.last_match("_commits/*.json")
+        if commit is None:
             return {"version": 0, "batch": None, "folders": []}
-        return json.loads(self._folder.read_text(commits[-1]))
+        return json.loads(self._folder.read_text(commit))
 
     def _among(self, folders: list[str], partitions: Partitions) -> list[str]:
         names = {f"{self.partition_by}={value}" for value in partitions}

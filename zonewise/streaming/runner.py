@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,12 +55,10 @@ def catch_up(stream: DataFrame, output: str, name: str, write: Callable[[DataFra
     of a stateful stream must read its whole batch exactly once even then, by storing it first.
     """
     spark = stream.sparkSession
-    view = f"batch_{uuid4().hex}"
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        # The stream's own session has adaptive execution off, so the batch moves to the caller's.
-        batch.createOrReplaceGlobalTempView(view)
-        write(spark.table(f"global_temp.{view}"), number)
+        # The stream's own session has adaptive execution off. A union belongs to the session of its left side.
+        write(spark.createDataFrame([], batch.schema).limit(0).union(batch), number)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).trigger(availableNow=True)
     with _defaults(spark, _STATE_SETTINGS):
@@ -70,7 +67,6 @@ def catch_up(stream: DataFrame, output: str, name: str, write: Callable[[DataFra
         query.awaitTermination()
     finally:
         query.stop()
-        spark.catalog.dropGlobalTempView(view)
 
 
 @contextmanager
