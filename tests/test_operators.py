@@ -158,7 +158,8 @@ def test_touching_cells_across_many_tiles(spark, chance):
     assert {row[:2]: row[2:] for row in labelled.collect()} == expected
 
 
-def test_nearest_sites_with_piles_clusters_and_far_points(spark, chance):
+@pytest.mark.parametrize("broadcast_bytes", [2**30, 0], ids=["broadcast", "shuffled"])
+def test_nearest_sites_with_piles_clusters_and_far_points(spark, chance, broadcast_bytes):
     def scattered(count, spread):
         return [(chance.gauss(-49, spread), chance.gauss(-25, spread)) for _ in range(count)]
 
@@ -177,6 +178,7 @@ def test_nearest_sites_with_piles_clusters_and_far_points(spark, chance):
         "kind",
         "site",
         3,
+        broadcast_bytes,
     )
     assert sorted(found.select("id", "kind", "position", "site").collect()) == sorted(expected)
 

@@ -1,80 +1,111 @@
 """The exact k-nearest-neighbour join, for two tables that may both be large.
 
-Sites are counted on a pyramid of grids. The smallest cell around a point that holds k sites bounds
-the distance to its k-th nearest one, so the point only has to meet the sites in the few cells of
-that size which its circle touches. Cells are therefore small where sites are dense.
+The sites are arranged in a tree of boxes, stored as a table, which is deep where they are dense.
+All points descend it together, by one join per level. The far corner of any box with k sites bounds
+a point's k-th distance, and the boxes beyond that bound are dropped. A point thus meets only a few
+boxes on each level, even when most sites crowd into one corner. See Roussopoulos, Kelley and
+Vincent, "Nearest neighbor queries", SIGMOD 1995.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonewise.functions import distance
-from zonewise.functions.distance import NEGLIGIBLE_M, X_METRES, Y_METRES
-from zonewise.operators.joins import find_hot_keys, lookup
+from zonewise.functions.distance import X_METRES, Y_METRES
+from zonewise.operators.joins import BROADCAST_BYTES, broadcast_if_small, find_hot_keys, lookup
 from zonewise.operators.ranking import top_per_key
+from zonewise.session import concurrently
 from zonewise.workspace import materialize, materialize_measuring
 
-# Cells are 2**level metres wide. After the shift, one cell of the last level holds the whole Earth.
-_LEVELS = (2, 4, 5, 6, 7, 8, 9, 10, 11, 12, 14, 16, 19, 22, 26)
-_SHIFT = 2**25
-
-
-def _cell(metres: str) -> str:
-    return f"shiftright(floor({metres}) + {_SHIFT}, level)"
+# A box with more sites than a leaf may hold is split four ways along each axis.
+_LEAF_SITES = 32
+_DEEPEST_SPLIT = 15
+_ENTRY_BYTES = 128
 
+_BOX = {"west": ("min", "x"), "east": ("max", "x"), "south": ("min", "y"), "north": ("max", "y")}
 
-def _on_levels(rows: DataFrame, levels: Iterable[int]) -> DataFrame:
-    repeated = rows.withColumn("level", F.explode(F.lit(list(levels)).cast("array<int>")))
-    return repeated.selectExpr("*", f"{_cell(X_METRES)} AS cell_x", f"{_cell(Y_METRES)} AS cell_y")
 
-
-def nearest_sites(points: DataFrame, sites: DataFrame, kind: str, site: str, count: int) -> DataFrame:
+def nearest_sites(
+    points: DataFrame, sites: DataFrame, kind: str, site: str, count: int, broadcast_bytes: float = BROADCAST_BYTES
+) -> DataFrame:
     """For each row of ``points``, the ``count`` nearest ``sites`` of the same ``kind``, however far.
 
     Both sides have a valid ``longitude`` and ``latitude``. Adds the ``site`` id, ``distance_m`` and
     ``position``; equally distant sites come in the order of their ids.
     """
-    spot, cell = [kind, "longitude", "latitude"], [kind, "level", "cell_x", "cell_y"]
+    spot = [kind, "longitude", "latitude"]
     # Points piled on one spot share a search, and of the sites piled on one only the first few can win.
-    points = materialize(points)
-    sites = materialize(top_per_key(sites, spot, site, count).select(*spot, site))
-    circles, used = materialize_measuring(
-        _search_circles(points.select(*spot).distinct(), sites, cell, count), levels="collect_set(level)"
+    contenders = top_per_key(sites, spot, site, count)
+    stored_points, levels = concurrently(
+        points.sparkSession, lambda: materialize(points), lambda: _tree_levels(contenders, kind, site, broadcast_bytes)
+    )
+
+    far_corner = f"IF(sites >= {count}, {distance.to_far_corner(X_METRES, Y_METRES)}, NULL)"
+    frontier = (
+        stored_points.select(*spot)
+        .distinct()
+        .selectExpr("*", "0L AS parent", "NULL AS found", "NULL AS distance_m", "double('inf') AS reach")
+    )
+    for level in levels:
+        # A row that has already arrived at a site finds no children, and passes through as it is.
+        children = frontier.join(level, [kind, "parent"], "left").selectExpr(
+            *spot,
+            "node AS parent",
+            f"coalesce(found, {site}) AS found",
+            f"IF(sites IS NULL, distance_m, {distance.to_box(X_METRES, Y_METRES)}) AS distance_m",
+            f"least(reach, {far_corner}) AS reach",
+        )
+        tightest = F.expr(f"min(reach) OVER (PARTITION BY {', '.join(spot)})")
+        frontier = children.where("distance_m <= reach").withColumn("reach", tightest).where("distance_m <= reach")
+
+    candidates = frontier.selectExpr(*spot, f"found AS {site}", "distance_m")
+    nearest = top_per_key(candidates, spot, f"distance_m, {site}", count)
+    return lookup(stored_points, nearest, spot, "inner", find_hot_keys(stored_points, *spot))
+
+
+def _tree_levels(sites: DataFrame, kind: str, site: str, broadcast_bytes: float) -> list[DataFrame]:
+    """The tree's entries level by level: under each ``parent``, either smaller boxes or single sites."""
+    sites, extent = materialize_measuring(
+        sites.selectExpr(kind, site, f"{X_METRES} AS x", f"{Y_METRES} AS y"),
+        x="coalesce(min(x), 0)",
+        y="coalesce(min(y), 0)",
+        side="greatest(max(x) - min(x), max(y) - min(y), 0) + 1",
     )
 
-    def cells_touched(axis: str) -> str:
-        return f"explode(sequence({_cell(f'{axis} - reach')}, {_cell(f'{axis} + reach')}))"
+    def node_at(depth: str) -> str:
+        column, row = (f"floor(({axis} - ({extent[axis]}D)) / {extent['side']}D * pow(4, {depth}))" for axis in "xy")
+        return f"{column} * {4**_DEEPEST_SPLIT} + {row}"
 
-    placed_sites = _on_levels(sites, used["levels"]).withColumnsRenamed({"longitude": "site_x", "latitude": "site_y"})
-    candidates = (
-        circles.selectExpr("*", f"{cells_touched(X_METRES)} AS cell_x")
-        .selectExpr("*", f"{cells_touched(Y_METRES)} AS cell_y")
-        .join(placed_sites.hint("merge"), cell)
-        .selectExpr(*spot, site, "reach", f"{distance.metres_from('site_x', 'site_y')} AS distance_m")
-        .where("distance_m <= reach")
+    paths = sites.selectExpr("*", f"explode(sequence(1, {_DEEPEST_SPLIT})) AS depth").selectExpr(
+        "*", f"{node_at('depth - 1')} AS parent", f"{node_at('depth')} AS node"
+    )
+    sides = (F.expr(f"{extreme}({axis}) AS {side}") for side, (extreme, axis) in _BOX.items())
+    boxes = (
+        paths.groupBy(kind, "depth", "parent", "node")
+        .agg(F.count("*").alias("sites"), *sides)
+        .withColumn("in_parent", F.expr(f"sum(sites) OVER (PARTITION BY {kind}, depth, parent)"))
+        .where(f"depth = 1 OR in_parent > {_LEAF_SITES}")
+        .drop("in_parent")
     )
-    nearest = top_per_key(candidates.drop("reach"), spot, f"distance_m, {site}", count)
-    return lookup(points, nearest, spot, "inner", find_hot_keys(points, *spot))
-
-
-def _search_circles(spots: DataFrame, sites: DataFrame, cell: list[str], count: int) -> DataFrame:
-    """Per spot, a ``reach`` that is sure to take in its nearest sites, and the ``level`` to search on."""
-    box = {
-        "west": f"min({X_METRES})",
-        "east": f"max({X_METRES})",
-        "south": f"min({Y_METRES})",
-        "north": f"max({Y_METRES})",
-    }
-    full_cells = (
-        _on_levels(sites, _LEVELS)
-        .groupBy(*cell)
-        .agg(F.count("*").alias("sites"), *(F.expr(f"{sql} AS {side}") for side, sql in box.items()))
-        .where(f"sites >= {count} OR level = {_LEVELS[-1]}")
+    leaves = boxes.where(f"sites <= {_LEAF_SITES} OR depth = {_DEEPEST_SPLIT}")
+    single_sites = lookup(paths, leaves, [kind, "depth", "node"], "left_semi").selectExpr(
+        kind,
+        site,
+        "depth + 1 AS depth",
+        "node AS parent",
+        "1L AS sites",
+        *(f"{axis} AS {side}" for side, (_, axis) in _BOX.items()),
+    )
+
+    per_depth = ", ".join(f"count_if(depth = {depth})" for depth in range(1, _DEEPEST_SPLIT + 2))
+    tree, found = materialize_measuring(
+        boxes.unionByName(single_sites, allowMissingColumns=True), entries=f"array({per_depth})"
     )
-    reach = f"min({distance.to_far_corner(X_METRES, Y_METRES)}) + {NEGLIGIBLE_M}D AS reach"
-    around = lookup(_on_levels(spots, _LEVELS), materialize(full_cells), cell, "inner")
-    return around.groupBy(*spots.columns).agg(F.min("level").alias("level"), F.expr(reach))
+    # The upper levels, where many points share a box, are small and therefore broadcast.
+    return [
+        broadcast_if_small(tree.where(f"depth = {depth}"), entries * _ENTRY_BYTES, broadcast_bytes)
+        for depth, entries in enumerate(found["entries"], start=1)
+        if entries or depth == 1
+    ]

@@ -43,9 +43,9 @@ class StoredTable:
     def __init__(self, spark: SparkSession, output: str, name: str, partition_by: str | None = None):
         self.spark = spark
         self.name = name
-        self.path = f"{output}/{name}"
         self.partition_by = partition_by
-        self._folder = Folder(spark, self.path)
+        self._folder = Folder(spark, f"{output}/{name}")
+        self.path = self._folder.path
 
     def exists(self) -> bool:
         """Whether any write has completed."""
