@@ -8,7 +8,7 @@ import pytest
 
 from tests.support.archives import shapes_only
 from tests.support.stops import Stopped, stopping_at_write
-from tests.support.tables import Sample, assert_same_rows, rows_of
+from tests.support.tables import Sample, assert_same_rows, deliver, rows_of
 from tests.support.town import TABLES, build_town, feature
 from zonewise.cli import main
 from zonewise.plans.addresses.upkeep import address_correction_merge
@@ -101,6 +101,16 @@ def test_a_merge_stopped_between_its_two_tables_resumes(spark, town, tmp_path):
         assert_same_rows(incident_mart_merge(spark, town.path, str(tmp_path)), town.expected("incident_mart_merge"))
 
 
+def test_a_later_merge_picks_up_newer_deliveries(spark, tmp_path):
+    town, output = build_town(tmp_path / "in"), str(tmp_path / "out")
+    incident_mart_merge(spark, town.path, output, cutoffs=[])
+    deliver(town.folder, "atendimentonatureza", [(48, 1, "2026-11-01"), (7, 5, "2026-11-01"), (4, 1, "2026-11-01")])
+    merged = incident_mart_merge(spark, town.path, output, cutoffs=[])
+    history = merged.select("atendimento_id", "inserted_in", "updated_in")
+    assert rows_of(history.where("2 IN (inserted_in, updated_in)")) == [(7, 1, 2), (48, 2, None)]
+    assert_same_rows(merged.drop("inserted_in", "updated_in"), town.expected("incident_mart"))
+
+
 def changed_partitions(spark, output, table, rerun):
     before = set(StoredTable(spark, output, table).read().inputFiles())
     rerun()

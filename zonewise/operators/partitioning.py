@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Deal a scan with fewer partitions than cores out to all of them, ahead of heavy per-row work.
+    """Deal a scan that would leave half the cores idle out to all of them, ahead of heavy per-row work.
 
     A large table already has enough partitions and is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)
+    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores, key)

@@ -52,7 +52,7 @@ def apply_corrections(table: StoredTable, change_log: StoredTable, corrections:
 def address_correction_merge(
     spark: SparkSession, source: Source, output: str | None = None, buckets: int = 8
 ) -> DataFrame:
-    """Correct the divergent names in a stored copy of the addresses, keeping a change log."""
+    """Correct the divergent names in a copy of the addresses, which the first run stores, and keep a change log."""
     sources, output = Sources.of(spark, source), output_folder(spark, output)
     table = StoredTable(spark, output, "endereco_corrigido", partition_by="bucket")
     change_log = StoredTable(spark, output, "endereco_change_log")

@@ -16,10 +16,10 @@ from zonewise.functions.calendar import REPORT_YEAR, RUN_DATE
 from zonewise.operators.ranking import top_per_key
 from zonewise.plans.addresses.grading import Grader, addresses, graded_addresses, located_addresses
 from zonewise.plans.boundaries.zones import IS_OFFICIAL, features
-from zonewise.plans.incidents.mart import OPEN_STATUSES, OTHER_TYPE, TYPES, year_incidents
+from zonewise.plans.incidents.mart import CRIME, OPEN_STATUSES, OTHER_TYPE, TYPES, year_incidents
 from zonewise.sources.catalog import Source, Sources
 
-IS_CRIME = f"tipo_ocorrencia = '{TYPES['flg_crime']}'"
+IS_CRIME = f"tipo_ocorrencia = '{CRIME.label}'"
 
 
 def per_address(incidents: DataFrame, *by: str, **measures: str) -> DataFrame:
@@ -142,7 +142,7 @@ def incident_map_tiles(
 ) -> DataFrame:
     """Located incidents per web map tile and zoom level, with their mean position and most frequent type."""
     sources = Sources.of(spark, source)
-    types = {f"type_{n}": name for n, name in enumerate([*TYPES.values(), OTHER_TYPE])}
+    types = {f"type_{n}": name for n, name in enumerate([*(kind.label for kind in TYPES), OTHER_TYPE])}
     by_type = {column: f"count_if(tipo_ocorrencia = '{name}')" for column, name in types.items()}
     sums = [F.sum(name).alias(name) for name in ("incidents", "latitudes", "longitudes", *types)]
     finest = located(per_address(year_incidents(sources, year, run_date), **by_type), sources).selectExpr(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +46,9 @@ class MartMerger:
         """Merge the incidents and nature links of ``delivery``. Batches come in ascending order."""
         if self.mart.is_done(batch):
             return
-        self.ledger.append(evidence(delivery, *self._period).distinct().withColumn("batch", F.lit(batch)), batch)
+        arrived = evidence(delivery, *self._period, "datacarga").withColumn("batch", F.lit(batch))
+        facts = [name for name in arrived.columns if name != "datacarga"]
+        self.ledger.append(arrived.groupBy(*facts).agg(F.max("datacarga").alias("datacarga")), batch)
 
         # A type only ever gives way to one of higher priority, so it dates from its flag's first link.
         type_since = ", ".join(f"min(IF(getbit(flags, {bit}) = 1, batch, NULL))" for bit in range(len(TYPES)))
@@ -58,6 +61,11 @@ class MartMerger:
         changed = incidents.where(f"coalesce(updated_in, inserted_in) = {batch}")
         upsert_incidents(self.mart, changed, self._grader, batch, "inserted_in", "updated_in")
 
+    def merge_newer(self, sources: Sources) -> None:
+        """Merge, as the next batch, whatever has reached the lake since the newest row in the ledger."""
+        newest = self.ledger.read().agg(F.max("datacarga")).first()[0]
+        self.merge(self.mart.last_batch() + 1, delivered_between(sources, newest, None))
+
 
 def incident_mart_merge(
     spark: SparkSession,
@@ -70,10 +78,14 @@ def incident_mart_merge(
     """Merge the deliveries between ``cutoffs`` one by one, so that late incidents appear and late natures reclassify.
 
     ``inserted_in`` and ``updated_in`` tell which batch added an incident and which last changed its type.
+    Once they are all merged, each further run adds one batch with what has been delivered since.
     """
     sources = Sources.of(spark, source)
     merger = MartMerger(sources, output_folder(spark, output), year, run_date)
-    for batch, period in enumerate(zip([None, *cutoffs], [*cutoffs, None]), start=1):
+    periods = list(pairwise([None, *cutoffs, None]))
+    if merger.mart.is_done(len(periods)):
+        merger.merge_newer(sources)
+    for batch, period in enumerate(periods, start=1):
         merger.merge(batch, delivered_between(sources, *period))
     return merger.mart.read()
 

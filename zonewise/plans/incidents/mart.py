@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,21 +20,29 @@ from zonewise.sources.catalog import Source, Sources
 from zonewise.sources.tables import StoredTable
 from zonewise.workspace import output_folder
 
-# Incident types and their flag columns. An incident takes the first type that any of its natures has.
-TYPES = {
-    "flg_crime": "Crime",
-    "flg_maria_penha": "Maria da Penha",
-    "flg_defesa_civil": "Defesa Civil",
-    "flg_transito": "Trânsito",
-    "flg_drogas": "Drogas",
-}
-OTHER_TYPE = "Outros"
-
-# Ids and keywords that mark a nature's type in the guard's system.
+# Ids of the natures that the guard's system reserves for a type.
 CIVIL_DEFENCE_ID = 1
 DRUGS_ID = 12
-DOMESTIC_VIOLENCE_KEYWORDS = ("maria da penha",)
-TRAFFIC_KEYWORDS = ("transito", "trânsito")
+
+
+class IncidentType(NamedTuple):
+    """A type of incident: its flag column, its label, and the rule by which a nature has it."""
+
+    column: str
+    label: str
+    rule: Callable[[], Column]
+
+
+# An incident takes the first of these types that any of its natures has.
+CRIME = IncidentType("flg_crime", "Crime", lambda: F.col("flagrante") & (F.col("id") != DRUGS_ID))
+TYPES = (
+    CRIME,
+    IncidentType("flg_maria_penha", "Maria da Penha", lambda: contains_any("nomenatureza", "maria da penha")),
+    IncidentType("flg_defesa_civil", "Defesa Civil", lambda: F.col("id") == CIVIL_DEFENCE_ID),
+    IncidentType("flg_transito", "Trânsito", lambda: contains_any("nomenatureza", "transito", "trânsito")),
+    IncidentType("flg_drogas", "Drogas", lambda: F.col("id") == DRUGS_ID),
+)
+OTHER_TYPE = "Outros"
 
 # Status codes and reporting channels, with the labels that the dashboard shows.
 STATUSES = {1: "Aberto", 2: "Em Atendimento", 3: "Encerrado", 4: "Atendido"}
@@ -75,14 +85,8 @@ def reports(sources: Sources, first: date, last: date, *extra: str) -> DataFrame
 
 def nature_links(sources: Sources, *extra: str) -> DataFrame:
     """The links from incidents to known natures, with the nature's types packed into ``flags``."""
-    rules = (
-        F.expr(f"flagrante AND id != {DRUGS_ID}"),
-        contains_any("nomenatureza", *DOMESTIC_VIOLENCE_KEYWORDS),
-        F.expr(f"id = {CIVIL_DEFENCE_ID}"),
-        contains_any("nomenatureza", *TRAFFIC_KEYWORDS),
-        F.expr(f"id = {DRUGS_ID}"),
-    )
-    natures = sources.read("natureza").select("id", pack_flags(rules)).toDF("naturezaid", "flags")
+    flags = pack_flags(kind.rule() for kind in TYPES)
+    natures = sources.read("natureza").select("id", flags).toDF("naturezaid", "flags")
     links = sources.read("atendimentonatureza", "atendimentoid", "naturezaid", *extra)
     known = links.where("atendimentoid IS NOT NULL").join(natures, "naturezaid")
     return known.selectExpr("atendimentoid AS atendimento_id", "flags", *extra)
@@ -106,7 +110,7 @@ def consolidate(rows: DataFrame, *aggregates: Column) -> DataFrame:
 
 def incident_type() -> Column:
     """The type that a row's ``flags`` give."""
-    return first_flag_label("flags", TYPES.values(), OTHER_TYPE)
+    return first_flag_label("flags", (kind.label for kind in TYPES), OTHER_TYPE)
 
 
 def label(incidents: DataFrame) -> DataFrame:
@@ -175,7 +179,7 @@ def classify_incidents(spark: SparkSession, source: Source) -> DataFrame:
         .where("known AND flags IS NOT NULL")
         .select(
             "atendimento_id",
-            *(flag("flags", bit).alias(name) for bit, name in enumerate(TYPES)),
+            *(flag("flags", bit).alias(kind.column) for bit, kind in enumerate(TYPES)),
             incident_type().alias("tipo_ocorrencia"),
         )
     )

@@ -51,11 +51,13 @@ class StoredTable:
         """Whether any write has completed."""
         return self._latest()["version"] > 0
 
+    def last_batch(self) -> int | None:
+        """The number of the latest batch written. Batches are written in ascending order."""
+        return self._latest()["batch"]
+
     def is_done(self, batch: int | None) -> bool:
-        """Whether this batch has been written. Batches are written in ascending order."""
-        if batch is None:
-            return False
-        last = self._latest()["batch"]
+        """Whether this batch has been written."""
+        last = None if batch is None else self.last_batch()
         return last is not None and batch <= last
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
