@@ -49,8 +49,14 @@ ODD_LAYER = [
 @pytest.fixture(scope="module")
 def delivery(city, tmp_path_factory):
     chance = random.Random(3)
-    scribbles = [[[(chance.randint(0, 12), chance.randint(0, 12)) for _ in range(7)]] for _ in range(8)]
-    odd = [shapes_only("odd", ODD_LAYER), shapes_only("scribbles", [[ring + ring[:1]] for (ring,) in scribbles])]
+
+    def scribble():
+        """A ring on a coarse lattice, so that vertices often touch other edges, to within rounding."""
+        ring = [(-49 + chance.randint(0, 5) * 0.01, -25 + chance.randint(0, 5) * 0.01) for _ in range(7)]
+        return ring + ring[:1]
+
+    odd = [shapes_only("odd", ODD_LAYER)]
+    odd += [shapes_only(f"scribbles {n}", [[scribble()] for _ in range(3)]) for n in range(40)]
     return Sample.of(tmp_path_factory.mktemp("delivery"), arquivo_limites=city.table("arquivo_limites") + odd)
 
 

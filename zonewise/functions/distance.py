@@ -1,4 +1,8 @@
-"""Distances on a plane that is true to scale around the city. The functions compose SQL text."""
+"""SQL for distances in metres from a row's ``longitude`` and ``latitude``.
+
+They are measured on a plane that is true to scale around the city. Degrees are subtracted before
+they are scaled, which keeps short distances accurate.
+"""
 
 from __future__ import annotations
 
@@ -9,35 +13,45 @@ METRES_PER_LATITUDE = 110_800.0
 # Distances below a millimetre are floating-point noise.
 NEGLIGIBLE_M = 0.001
 
-X_METRES = f"longitude * {METRES_PER_LONGITUDE}D"
-Y_METRES = f"latitude * {METRES_PER_LATITUDE}D"
 
+def metres_east(degrees: str) -> str:
+    """A difference of longitudes in metres."""
+    return f"(({degrees}) * {METRES_PER_LONGITUDE}D)"
 
-def length(dx: str, dy: str) -> str:
-    """The length of a vector. Java's ``hypot`` guards against overflow and is many times slower."""
-    return f"sqrt(({dx}) * ({dx}) + ({dy}) * ({dy}))"
 
+def metres_north(degrees: str) -> str:
+    """A difference of latitudes in metres."""
+    return f"(({degrees}) * {METRES_PER_LATITUDE}D)"
+
+
+def metres(east_degrees: str, north_degrees: str) -> str:
+    """The length of a step given in degrees. Java's ``hypot`` guards against overflow and is far slower."""
+    return f"sqrt({_dot((east_degrees, north_degrees), (east_degrees, north_degrees))})"
 
-def metres_from(longitude: str, latitude: str) -> str:
-    """The distance from a row's ``longitude`` and ``latitude`` to another position."""
-    return length(
-        f"(longitude - {longitude}) * {METRES_PER_LONGITUDE}D", f"(latitude - {latitude}) * {METRES_PER_LATITUDE}D"
-    )
 
+def to_point(longitude: str, latitude: str) -> str:
+    """The distance to another position."""
+    return metres(f"longitude - {longitude}", f"latitude - {latitude}")
 
-def to_edge(x: str, y: str) -> str:
-    """The distance from a point to the nearest point of a row's edge ``x1, y1, x2, y2``."""
-    dx, dy = "(x2 - x1)", "(y2 - y1)"
-    along = f"try_divide(({x} - x1) * {dx} + ({y} - y1) * {dy}, {dx} * {dx} + {dy} * {dy})"
-    clamped = f"least(1D, greatest(0D, {along}))"
-    return length(f"{x} - x1 - {clamped} * {dx}", f"{y} - y1 - {clamped} * {dy}")
+
+def to_edge() -> str:
+    """The distance to the nearest point of the row's edge ``x1, y1, x2, y2``."""
+    offset, edge = ("longitude - x1", "latitude - y1"), ("x2 - x1", "y2 - y1")
+    along = f"least(1D, greatest(0D, try_divide({_dot(offset, edge)}, {_dot(edge, edge)})))"
+    return metres(f"{offset[0]} - {along} * ({edge[0]})", f"{offset[1]} - {along} * ({edge[1]})")
+
+
+def to_box() -> str:
+    """The distance to the nearest point of the row's box ``west, south, east, north``."""
+    return metres(
+        "greatest(west - longitude, longitude - east, 0D)", "greatest(south - latitude, latitude - north, 0D)"
+    )
 
 
-def to_box(x: str, y: str) -> str:
-    """The distance from a point to the nearest point of a row's box ``west, south, east, north``."""
-    return length(f"greatest(west - {x}, {x} - east, 0D)", f"greatest(south - {y}, {y} - north, 0D)")
+def to_far_corner() -> str:
+    """The distance to the farthest point of the row's box ``west, south, east, north``."""
+    return metres("greatest(longitude - west, east - longitude)", "greatest(latitude - south, north - latitude)")
 
 
-def to_far_corner(x: str, y: str) -> str:
-    """The distance from a point to the farthest point of a row's box ``west, south, east, north``."""
-    return length(f"greatest({x} - west, east - {x})", f"greatest({y} - south, north - {y})")
+def _dot(a: tuple[str, str], b: tuple[str, str]) -> str:
+    return f"{metres_east(a[0])} * {metres_east(b[0])} + {metres_north(a[1])} * {metres_north(b[1])}"

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonewise.functions.distance import METRES_PER_LATITUDE, METRES_PER_LONGITUDE, length
+from zonewise.functions.distance import METRES_PER_LATITUDE, METRES_PER_LONGITUDE, metres_east, metres_north
 from zonewise.operators.joins import lookup
 from zonewise.workspace import materialize, materialize_measuring
 
@@ -60,9 +60,9 @@ def geometric_medians(points: DataFrame, key: str, tolerance: float = 5e-4) -> D
 def _polar_summary(points: DataFrame, group: list[str], resolution: int) -> DataFrame:
     offsets = points.selectExpr(
         *group,
-        f"(longitude - guess_longitude) * {METRES_PER_LONGITUDE}D AS dx",
-        f"(latitude - guess_latitude) * {METRES_PER_LATITUDE}D AS dy",
-        f"{length('dx', 'dy')} AS distance",
+        f"{metres_east('longitude - guess_longitude')} AS dx",
+        f"{metres_north('latitude - guess_latitude')} AS dy",
+        "sqrt(dx * dx + dy * dy) AS distance",
         f"floor(atan2(dy, dx) * {resolution}) AS sector",
         f"floor(ln(greatest(distance, {_SAME_SPOT_M}D)) * {resolution}) AS band",
     )

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonewise.functions.distance import METRES_PER_LATITUDE, METRES_PER_LONGITUDE, X_METRES, Y_METRES, metres_from
+from zonewise.functions.distance import METRES_PER_LATITUDE, METRES_PER_LONGITUDE, metres_east, metres_north, to_point
 from zonewise.workspace import materialize, materialize_measuring
 
 # Learning stops when no centre moves by more than this share of the points' spread.
@@ -19,7 +19,7 @@ def k_means(points: DataFrame, clusters: int, seed: int) -> DataFrame:
     """Learn centres from all ``points`` and add each one's nearest: ``cluster_id`` and the centre's position."""
     points = materialize(points)
     options = ", ".join(
-        f"""struct({metres_from(f"({longitude}D)", f"({latitude}D)")} AS away, {number} AS cluster_id,
+        f"""struct({to_point(f"({longitude}D)", f"({latitude}D)")} AS away, {number} AS cluster_id,
             {latitude}D AS centre_latitude, {longitude}D AS centre_longitude)"""
         for number, (longitude, latitude) in enumerate(sorted(_learn_centres(points, clusters, seed)))
     )
@@ -28,17 +28,18 @@ def k_means(points: DataFrame, clusters: int, seed: int) -> DataFrame:
 
 def _learn_centres(points: DataFrame, clusters: int, seed: int) -> list[tuple[float, float]]:
     """Points on one spot are learned from as one weighted point."""
+    east, north = metres_east("longitude"), metres_north("latitude")
     spots, cloud = materialize_measuring(
         points.groupBy("longitude", "latitude").count(),
         spots="count(*)",
-        x=f"avg({X_METRES})",
-        y=f"avg({Y_METRES})",
-        spread=f"sqrt(var_pop({X_METRES}) + var_pop({Y_METRES}))",
+        x=f"avg({east})",
+        y=f"avg({north})",
+        spread=f"sqrt(var_pop({east}) + var_pop({north}))",
     )
     if cloud["spots"] <= clusters:
         return spots.drop("count").collect() or [(0.0, 0.0)]
 
-    centred = F.array(F.expr(X_METRES) - cloud["x"], F.expr(Y_METRES) - cloud["y"])
+    centred = F.array(F.expr(east) - cloud["x"], F.expr(north) - cloud["y"])
     training = spots.select(array_to_vector(centred).alias("features"), "count")
     settled_m = _SETTLED_SHARE * cloud["spread"]
     learner = KMeans(k=clusters, seed=seed, weightCol="count", maxIter=_MOST_ITERATIONS, tol=settled_m)

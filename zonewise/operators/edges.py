@@ -32,14 +32,14 @@ def polygon_rings(shapes: DataFrame) -> DataFrame:
     return polygons.selectExpr("* EXCEPT (rings)", "explode_outer(rings) AS ring")
 
 
-def cells_along(edges: DataFrame, margin: float = 0.0) -> DataFrame:
-    """One row per edge and square cell of side ``cell_size`` that comes within ``margin`` of it.
+def cells_along(edges: DataFrame) -> DataFrame:
+    """One row per edge and square cell of side ``cell_size`` that it touches.
 
     Adds ``cell_x``, ``cell_y`` and ``last_x``, the edge's last cell in that row of the grid. A long
     diagonal edge gives cells in proportion to its length, not to its bounding box.
     """
-    # A millionth of a cell on top of the margin absorbs floating-point error.
-    pad = f"({margin}D + cell_size * 1e-6)"
+    # A margin of a millionth of a cell absorbs floating-point error.
+    pad = "cell_size * 1e-6"
 
     def x_at(y: str, if_level: int) -> str:
         return f"x1 + (x2 - x1) * least(1, greatest(0, coalesce(try_divide({y} - y1, y2 - y1), {if_level})))"

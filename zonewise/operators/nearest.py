@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonewise.functions import distance
-from zonewise.functions.distance import X_METRES, Y_METRES
 from zonewise.operators.joins import BROADCAST_BYTES, broadcast_if_small, find_hot_keys, lookup
 from zonewise.operators.ranking import top_per_key
 from zonewise.session import concurrently
@@ -42,7 +41,7 @@ def nearest_sites(
         points.sparkSession, lambda: materialize(points), lambda: _tree_levels(contenders, kind, site, broadcast_bytes)
     )
 
-    far_corner = f"IF(sites >= {count}, {distance.to_far_corner(X_METRES, Y_METRES)}, NULL)"
+    far_corner = f"IF(sites >= {count}, {distance.to_far_corner()}, NULL)"
     frontier = (
         stored_points.select(*spot)
         .distinct()
@@ -54,7 +53,7 @@ def nearest_sites(
             *spot,
             "node AS parent",
             f"coalesce(found, {site}) AS found",
-            f"IF(sites IS NULL, distance_m, {distance.to_box(X_METRES, Y_METRES)}) AS distance_m",
+            f"IF(sites IS NULL, distance_m, {distance.to_box()}) AS distance_m",
             f"least(reach, {far_corner}) AS reach",
         )
         tightest = F.expr(f"min(reach) OVER (PARTITION BY {', '.join(spot)})")
@@ -68,10 +67,10 @@ def nearest_sites(
 def _tree_levels(sites: DataFrame, kind: str, site: str, broadcast_bytes: float) -> list[DataFrame]:
     """The tree's entries level by level: under each ``parent``, either smaller boxes or single sites."""
     sites, extent = materialize_measuring(
-        sites.selectExpr(kind, site, f"{X_METRES} AS x", f"{Y_METRES} AS y"),
+        sites.selectExpr(kind, site, "longitude AS x", "latitude AS y"),
         x="coalesce(min(x), 0)",
         y="coalesce(min(y), 0)",
-        side="greatest(max(x) - min(x), max(y) - min(y), 0) + 1",
+        side="greatest(max(x) - min(x), max(y) - min(y), 0) + 1e-6",
     )
 
     def node_at(depth: str) -> str:

@@ -11,7 +11,6 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from zonewise.functions.geometry import RING_TYPE
 from zonewise.operators.edges import EDGE
@@ -26,15 +25,14 @@ Side = tuple[float, float, float, float]
 _SHAPES_PER_CALL = 32
 
 
-def trace_outlines(borders: DataFrame, layer: str, sliver_width: float, decimals: int) -> DataFrame:
-    """The ``rings`` and ``polygons`` of every ``shape`` in ``borders``, with points rounded to ``decimals``.
+def trace_outlines(borders: DataFrame, layer: str, sliver_width: float) -> DataFrame:
+    """The ``rings`` and ``polygons`` of every ``shape`` in ``borders``.
 
     An enclosed gap whose mean width is at most ``sliver_width`` goes to the shape that borders it most.
     """
-    rounded = borders.withColumns({name: F.expr(f"rint({name} * 1e{decimals}) / 1e{decimals}") for name in EDGE})
     # Each side gets its own copy of a piece, directed so that the side lies to its right.
     sides = materialize(
-        rounded.where("x1 != x2").selectExpr(
+        borders.selectExpr(
             layer,
             "edge",
             """inline(array(
@@ -119,14 +117,16 @@ def _slivers(gaps: pa.Table, widest: float) -> pa.Table:
 
 def _rings(sides: list[tuple]) -> list[np.ndarray]:
     """One shape's rings, from rows of shape, source edge, neighbour and the four coordinates."""
+    departures = Counter(side[3:5] for side in sides)
+
+    def is_seam(point: Point, arriving: int | None, leaving: int | None) -> bool:
+        """Whether a point only marks where an edge passed from one strip into the next."""
+        return None not in (arriving, leaving) and sides[arriving][:3] == sides[leaving][:3] and departures[point] == 1
+
     rings = []
     for loop in _loops(side[3:] for side in sides):
-        # A point at which the same edge goes on along the same neighbour is only a seam between strips.
-        corners = [
-            point
-            for (point, arriving), (_, leaving) in zip(loop, loop[1:] + loop[:1])
-            if arriving is None or leaving is None or sides[arriving][:3] != sides[leaving][:3]
-        ]
+        turns = zip(loop, loop[1:] + loop[:1])
+        corners = [point for (point, arriving), (_, leaving) in turns if not is_seam(point, arriving, leaving)]
         if len(corners) >= 3:
             rings.append(_closed(corners))
     return rings

@@ -42,14 +42,20 @@ def shared_areas(shapes: DataFrame, layer: str) -> DataFrame:
     return parts.groupBy(F.col("layer").alias(layer), "shape_a", "shape_b").agg(F.sum("area").alias("area"))
 
 
-def exclusive_borders(shapes: DataFrame, layer: str) -> DataFrame:
+def exclusive_borders(shapes: DataFrame, layer: str, decimals: int) -> DataFrame:
     """The borders that remain when every spot goes to the covering shape of lowest ``precedence``.
 
-    Each row is a piece ``x1, y1, x2, y2`` of the original ``edge``, with the shapes ``below`` and
-    ``above`` it, or ``NOBODY``. Vertical borders are left out, since the others imply them.
+    Each row is a piece ``x1, y1, x2, y2`` of the original ``edge``, rounded to ``decimals``, with the
+    shapes ``below`` and ``above`` it, or ``NOBODY``. Vertical borders are left out, since the others
+    imply them.
     """
+
+    def borders(key: tuple[pa.Scalar, ...], strip: pa.Table) -> pa.Table:
+        pieces = _borders(strip, decimals)
+        return pa.table({"layer": pa.repeat(key[0], len(pieces["edge"])), **pieces})
+
     piece = "layer string, edge bigint, below int, above int, x1 double, y1 double, x2 double, y2 double"
-    return _strips(shapes, layer).applyInArrow(_borders, piece).withColumnRenamed("layer", layer)
+    return _strips(shapes, layer).applyInArrow(borders, piece).withColumnRenamed("layer", layer)
 
 
 def _strips(shapes: DataFrame, layer: str) -> GroupedData:
@@ -144,29 +150,32 @@ def _areas(key: tuple[pa.Scalar, ...], strip: pa.Table) -> pa.Table:
     )
 
 
-def _borders(key: tuple[pa.Scalar, ...], strip: pa.Table) -> pa.Table:
+def _borders(strip: pa.Table, decimals: int) -> dict[str, np.ndarray]:
     strip = strip.sort_by([("precedence", "ascending"), ("shape", "ascending")])
     pieces = _cut(strip)
     winning_row = np.full(len(pieces.row), len(strip))
     np.minimum.at(winning_row, *_cover(strip, pieces))
-    above = np.append(strip["shape"].to_numpy(), np.int32(NOBODY))[winning_row]
+    border = {name: getattr(pieces, name).round(decimals) for name in EDGE}
+    border["edge"] = strip["edge"].to_numpy()[pieces.row]
+    border["above"] = np.append(strip["shape"].to_numpy(), np.int32(NOBODY))[winning_row]
 
     # Coinciding pieces count as one, which the topmost stands for.
-    topmost = np.flatnonzero(np.diff([pieces.x1, pieces.y1, pieces.y2], append=np.inf).any(axis=0))
-    border = {name: getattr(pieces, name)[topmost] for name in EDGE}
-    border["edge"] = strip["edge"].to_numpy()[pieces.row[topmost]]
-    border["above"], border["below"] = above[topmost], np.roll(above[topmost], 1)
+    border = _take(border, np.diff([pieces.x1, border["y1"], border["y2"]], append=np.inf).any(axis=0))
+    border["below"] = np.roll(border["above"], 1)
+    border = _take(border, (border["below"] != border["above"]) & (border["x1"] != border["x2"]))
+    return _rejoin(_take(border, np.lexsort((border["x1"], border["edge"]))))
+
 
-    dividing = np.flatnonzero(border["below"] != border["above"])
-    along_edges = dividing[np.lexsort((border["x1"][dividing], border["edge"][dividing]))]
-    joined = _rejoin({name: values[along_edges] for name, values in border.items()})
-    return pa.table({"layer": pa.repeat(key[0], len(joined["edge"])), **joined})
+def _take(border: dict[str, np.ndarray], rows: np.ndarray) -> dict[str, np.ndarray]:
+    return {name: values[rows] for name, values in border.items()}
 
 
 def _rejoin(border: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    """Make one piece of the successive pieces of an edge that run between the same two shapes."""
-    starts = np.roll(border["x2"], 1) != border["x1"]
+    """Make one piece of an edge's successive pieces between the same two shapes, unless another meets them."""
+    west, east = border["x1"] + 1j * border["y1"], border["x2"] + 1j * border["y2"]
+    _, point, meeting = np.unique(np.concatenate([west, east]), return_inverse=True, return_counts=True)
+    starts = (np.roll(east, 1) != west) | (meeting[point[: len(west)]] > 2)
     for name in ("edge", "below", "above"):
         starts |= np.roll(border[name], 1) != border[name]
     ends = np.roll(starts, -1)
-    return {name: values[ends if name in ("x2", "y2") else starts] for name, values in border.items()}
+    return _take(border, starts) | {name: border[name][ends] for name in ("x2", "y2")}

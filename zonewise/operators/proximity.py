@@ -6,43 +6,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonewise.functions import distance
-from zonewise.functions.distance import METRES_PER_LATITUDE, METRES_PER_LONGITUDE, NEGLIGIBLE_M, X_METRES, Y_METRES
+from zonewise.functions.distance import METRES_PER_LATITUDE, METRES_PER_LONGITUDE, NEGLIGIBLE_M
 from zonewise.functions.geometry import steps
 from zonewise.operators.edges import cells_along, polygon_rings, ring_edges
 from zonewise.operators.joins import lookup
 from zonewise.workspace import materialize
 
 _EDGES_PER_RUN = 16
+_SMALLEST_CELL_DEGREES = 0.0005
 
 
-def _rings_in_metres(zones: DataFrame) -> DataFrame:
-    scaled = f"named_struct('x', v.x * {METRES_PER_LONGITUDE}D, 'y', v.y * {METRES_PER_LATITUDE}D)"
-    rings = polygon_rings(zones).where("ring IS NOT NULL")
-    return rings.selectExpr("* EXCEPT (polygon, ring)", f"transform(ring || slice(ring, 1, 1), v -> {scaled}) AS ring")
-
-
-def outlines_within(points: DataFrame, zones: DataFrame, radius: float) -> DataFrame:
-    """One row per distinct point row and zone whose outline passes within ``radius``, with ``distance_m``.
+def outlines_within(points: DataFrame, zones: DataFrame, radius_m: float) -> DataFrame:
+    """One row per distinct point row and zone whose outline passes within ``radius_m``, with ``distance_m``.
 
     A point meets only the edges in the few grid cells that its circle touches.
     """
     attributes = [name for name in zones.columns if name != "geometry"]
-    size = max(radius, 50.0)
-    edges = cells_along(ring_edges(_rings_in_metres(zones)).withColumn("cell_size", F.lit(size)))
-    edges = materialize(edges.drop("cell_size", "last_x"))
+    reach = radius_m / min(METRES_PER_LONGITUDE, METRES_PER_LATITUDE)
+    size = max(reach, _SMALLEST_CELL_DEGREES)
+    edges = cells_along(ring_edges(polygon_rings(zones)).withColumn("cell_size", F.lit(size)))
 
     def cells_around(axis: str) -> str:
-        return f"explode(sequence(floor(({axis} - {radius}D) / {size}D), floor(({axis} + {radius}D) / {size}D)))"
+        return f"explode(sequence(floor(({axis} - {reach}D) / {size}D), floor(({axis} + {reach}D) / {size}D)))"
 
-    probes = (
+    pairs = (
         points.where("abs(longitude) <= 360 AND abs(latitude) <= 360")
-        .selectExpr("*", f"{X_METRES} AS x", f"{Y_METRES} AS y")
-        .selectExpr("*", f"{cells_around('x')} AS cell_x")
-        .selectExpr("*", f"{cells_around('y')} AS cell_y")
+        .selectExpr("*", f"{cells_around('longitude')} AS cell_x")
+        .selectExpr("*", f"{cells_around('latitude')} AS cell_y")
+        .join(materialize(edges), ["cell_x", "cell_y"])
     )
-    nearest = F.expr(f"min({distance.to_edge('x', 'y')}) AS distance_m")
-    pairs = probes.join(edges, ["cell_x", "cell_y"])
-    return pairs.groupBy(*points.columns, *attributes).agg(nearest).where(f"distance_m <= {radius}D")
+    nearest = F.expr(f"min({distance.to_edge()}) AS distance_m")
+    return pairs.groupBy(*points.columns, *attributes).agg(nearest).where(f"distance_m <= {radius_m}D")
 
 
 def distance_to_outline(points: DataFrame, zones: DataFrame, key: str) -> DataFrame:
@@ -51,15 +45,32 @@ def distance_to_outline(points: DataFrame, zones: DataFrame, key: str) -> DataFr
     Outlines are cut into short runs of edges. The nearest first vertex of a run bounds the distance,
     and only the runs whose boxes lie within that bound are measured edge by edge.
     """
-    starts = f"explode(sequence(1, size(ring) - 1, {_EDGES_PER_RUN})) AS start"
-    length = distance.length("s.b.x - s.a.x", "s.b.y - s.a.y")
+    runs = materialize(_runs_of_edges(zones, key))
+    landmarks = runs.groupBy(key).agg(F.expr("collect_list(run[0]) AS landmarks"))
+    to_landmark = f"array_min(transform(landmarks, v -> {distance.to_point('v.x', 'v.y')}))"
+    # Being non-null spares the bound an inferred filter, which would compute it a second time.
+    bound = f"coalesce({to_landmark} + {NEGLIGIBLE_M}D, 0D) AS bound"
+    bounded = lookup(points, landmarks, key, "inner").selectExpr(*points.columns, bound)
+    edges = (
+        lookup(bounded, runs, key, "inner")
+        .where(f"{distance.to_box()} <= bound")
+        .selectExpr(*bounded.columns, "inline(edges)")
+        .where(f"{distance.to_point('x1', 'y1')} - length <= bound")
+    )
+    return edges.groupBy(*points.columns).agg(F.expr(f"min({distance.to_edge()}) AS distance_m"))
+
+
+def _runs_of_edges(zones: DataFrame, key: str) -> DataFrame:
+    length = distance.metres("s.b.x - s.a.x", "s.b.y - s.a.y")
     edge = f"named_struct('x1', s.a.x, 'y1', s.a.y, 'x2', s.b.x, 'y2', s.b.y, 'length', {length})"
-    runs = materialize(
-        _rings_in_metres(zones)
-        .selectExpr("*", starts)
+    return (
+        polygon_rings(zones)
+        .where("ring IS NOT NULL")
+        .selectExpr(key, "ring || slice(ring, 1, 1) AS closed")
+        .selectExpr("*", f"explode(sequence(1, size(closed) - 1, {_EDGES_PER_RUN})) AS start")
         .selectExpr(
             key,
-            f"slice(ring, start, {_EDGES_PER_RUN + 1}) AS run",
+            f"slice(closed, start, {_EDGES_PER_RUN + 1}) AS run",
             "array_min(run.x) AS west",
             "array_min(run.y) AS south",
             "array_max(run.x) AS east",
@@ -67,15 +78,3 @@ def distance_to_outline(points: DataFrame, zones: DataFrame, key: str) -> DataFr
             f"transform({steps('run')}, s -> {edge}) AS edges",
         )
     )
-    landmarks = runs.groupBy(key).agg(F.expr("collect_list(run[0]) AS landmarks"))
-    placed = points.selectExpr("*", f"{X_METRES} AS x", f"{Y_METRES} AS y")
-    least_square = "array_min(transform(landmarks, v -> pow(x - v.x, 2) + pow(y - v.y, 2)))"
-    bound = f"coalesce(sqrt({least_square}) + {NEGLIGIBLE_M}D, 0D) AS bound"
-    bounded = lookup(placed, landmarks, key, "inner").selectExpr("* EXCEPT (landmarks)", bound)
-    edges = (
-        lookup(bounded, runs, key, "inner")
-        .where(f"{distance.to_box('x', 'y')} <= bound")
-        .selectExpr("* EXCEPT (run, edges)", "inline(edges)")
-        .where(f"{distance.length('x - x1', 'y - y1')} - length <= bound")
-    )
-    return edges.groupBy(*points.columns).agg(F.expr(f"min({distance.to_edge('x', 'y')}) AS distance_m"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from zonewise.functions import verdicts
 from zonewise.functions.address import is_finite
-from zonewise.functions.distance import NEGLIGIBLE_M, metres_from
+from zonewise.functions.distance import NEGLIGIBLE_M, to_point
 from zonewise.functions.text import name_key, sentence_case
 from zonewise.operators.columns import computed_once
 from zonewise.operators.edges import polygon_rings, ring_edges, shared_edges
@@ -144,7 +144,7 @@ def postal_code_outliers(
         "cep",
         "median_latitude AS centre_latitude",
         "median_longitude AS centre_longitude",
-        f"{metres_from('median_longitude', 'median_latitude')} AS distance_m",
+        f"{to_point('median_longitude', 'median_latitude')} AS distance_m",
     )
     return measured.where(f"distance_m > {radius_m}")
 

@@ -113,8 +113,8 @@ def repair_boundary_coverage(
             enclosed_area("rings").alias("area"),
         )
     )
-    borders = exclusive_borders(shapes.drop("nome").withColumnRenamed("area", "precedence"), "caminho")
-    outlines = trace_outlines(borders, "caminho", sliver_width_m / METRES_PER_LATITUDE, decimals=10)
+    borders = exclusive_borders(shapes.drop("nome").withColumnRenamed("area", "precedence"), "caminho", decimals=10)
+    outlines = trace_outlines(borders, "caminho", sliver_width_m / METRES_PER_LATITUDE)
     return (
         shapes.drop("rings", "layout")
         .join(outlines.withColumn("geometry", assembled_geometry()), ["caminho", "shape"], "left")
