@@ -166,16 +166,22 @@ def _cut_into_cells(zones: DataFrame) -> DataFrame:
     starts_above, ends_above = (f"({y} >= (cell_y + 1) * cell_size)" for y in ("y1", "y2"))
     cuts_top = f"{starts_above} != {ends_above}"
     edge = f"struct(x1, y1, x2, y2, int({starts_above}) AS starts_above, int({cuts_top}) AS cuts_top)"
+    along_row = "PARTITION BY cell_y, polygon, zone ORDER BY cell_x"
+    cuts = f"count_if({cuts_top} AND cell_x = last_x)"
+    # One sorted sweep along each row of the grid; the last edge of a border cell speaks for the cell.
     border = (
         cells_along(ring_edges(polygon_rings(placed)))
-        .repartition("cell_y", "zone")
-        .groupBy("cell_y", "cell_x", "polygon", "zone", "zone_bytes", "grid")
-        .agg(F.expr(f"collect_list({edge}) AS edges"), F.expr(f"count_if({cuts_top} AND cell_x = last_x) AS cuts"))
+        .selectExpr(
+            "*",
+            f"collect_list({edge}) OVER ({along_row} RANGE CURRENT ROW) AS edges",
+            f"{cuts} OVER ({along_row} RANGE CURRENT ROW) AS cuts",
+            f"{cuts} OVER ({along_row}) AS cuts_so_far",
+            f"lead(cell_x) OVER ({along_row}) AS next_x",
+        )
+        .where("NOT next_x <=> cell_x")
     )
-    along_row = "OVER (PARTITION BY cell_y, polygon, zone ORDER BY cell_x)"
-    swept = border.selectExpr("*", f"sum(cuts) {along_row} AS cuts_so_far", f"lead(cell_x) {along_row} AS next_x")
     # After an odd number of cuts, every cell up to the next border cell is inside the polygon.
-    filled = swept.selectExpr("*", "explode(sequence(cell_x, IF(cuts_so_far % 2 = 1, next_x - 1, cell_x))) AS x")
+    filled = border.selectExpr("*", "explode(sequence(cell_x, IF(cuts_so_far % 2 = 1, next_x - 1, cell_x))) AS x")
     return filled.selectExpr(
         f"{_cell_key('grid', 'x', 'cell_y')} AS cell",
         "zone",

@@ -29,7 +29,7 @@ log = logging.getLogger(__name__)
 
 NAMESPACE_SETTING = "zonewise.namespace"
 
-Partitions = Iterable[date | int]
+Partitions = Iterable[date | int | str]
 
 
 class StoredTable:
@@ -136,8 +136,8 @@ class StoredTable:
         names = {f"{self.partition_by}={value}" for value in partitions}
         return [folder for folder in folders if folder.split("/")[0] in names]
 
-    def _stage(self, rows: DataFrame) -> tuple[DataFrame, list[date | int]]:
-        staged, found = materialize_measuring(rows, partitions=f"collect_set({self.partition_by})")
+    def _stage(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        staged, found = materialize_measuring(rows, partitions=f"collect_set(string({self.partition_by}))")
         return staged, found["partitions"]
 
     def _write(self, rows: DataFrame, kept: list[str], batch: int | None = None) -> int:
