@@ -20,6 +20,7 @@ def join_first_approximately(points: DataFrame, zones: DataFrame, tolerance_m: f
     """Give each point the first zone, by its attributes, that holds the centre of the point's pixel.
 
     That centre is less than ``tolerance_m`` away, so only points as close to a border can be wrong.
+    The raster grows with the zones' area, so this suits a city rather than a country.
     """
     pixel = 1.98 * tolerance_m / math.hypot(METRES_PER_LONGITUDE, METRES_PER_LATITUDE)
     raster, measures = observed(

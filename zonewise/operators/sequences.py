@@ -11,12 +11,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonewise.workspace import materialize
+
+_ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
 
 def _interval(length: timedelta) -> str:
     return f"INTERVAL {length // timedelta(microseconds=1)} MICROSECONDS"
 
 
-def _time_slice(moment: str, width: timedelta) -> str:
+def time_slice(moment: str, width: timedelta) -> str:
     """SQL for the number of the slice that holds a zoneless timestamp.
 
     ``timestampdiff`` and ``unix_micros`` would pass through the session's time zone; subtraction does not.
@@ -27,7 +31,7 @@ def _time_slice(moment: str, width: timedelta) -> str:
 def episodes(events: DataFrame, key: str, moment: str, gap: timedelta) -> DataFrame:
     """Runs of a key's events with no pause longer than ``gap``: ``started``, ``ended`` and ``events``."""
     # No pause within a slice as wide as the gap can end an episode, so each slice folds to one row.
-    slices = events.groupBy(key, F.expr(_time_slice(moment, gap))).agg(
+    slices = events.groupBy(key, F.expr(time_slice(moment, gap))).agg(
         F.min(moment).alias("started"), F.max(moment).alias("ended"), F.count("*").alias("events")
     )
     in_order = f"OVER (PARTITION BY {key} ORDER BY started)"
@@ -46,30 +50,32 @@ def state_periods(
 ) -> DataFrame:
     """Fold a change log, unique by key and time, into ``version``, ``valid_from`` and ``valid_to`` per state."""
     in_slice = f"OVER (PARTITION BY {key}, slice ORDER BY {moment})"
-    runs = (
-        changes.selectExpr(key, moment, state, f"{_time_slice(moment, slice_width)} AS slice")
+    whole_slice = f"OVER (PARTITION BY {key}, slice ORDER BY {moment} {_ALL_ROWS})"
+    runs = materialize(
+        changes.selectExpr(key, moment, state, f"{time_slice(moment, slice_width)} AS slice")
         .selectExpr("*", f"{state} <=> lag({state}) {in_slice} AS repeated")
         .where("NOT repeated")
-        .selectExpr("* EXCEPT (repeated)", f"row_number() {in_slice} AS run", f"lead({moment}) {in_slice} AS run_end")
+        .selectExpr(
+            "* EXCEPT (repeated)",
+            f"row_number() {in_slice} AS run",
+            f"lead({moment}) {in_slice} AS run_end",
+            f"count(*) {whole_slice} AS runs",
+            f"last({state}) {whole_slice} AS last_state",
+        )
     )
 
-    # A slice's first and last run tell its neighbours all that they need.
-    across_slices = f"OVER (PARTITION BY {key} ORDER BY {moment})"
-    outer_runs = runs.where("run = 1 OR run_end IS NULL").selectExpr(
-        "*", f"run = 1 AND {state} <=> lag({state}) {across_slices} AS continues"
-    )
-    first_change = f"IF(run = 1, IF(continues, run_end, {moment}), NULL)"
+    # A slice's first run stands for it. That run starts no period if it continues the slice before.
+    across_slices = f"OVER (PARTITION BY {key} ORDER BY slice)"
     slices = (
-        outer_runs.selectExpr(
+        runs.where("run = 1")
+        .selectExpr("*", f"{state} <=> lag(last_state) {across_slices} AS continues")
+        .selectExpr(
             key,
             "slice",
-            "run_end",
-            f"IF(run = 1, continues, lag(continues) {across_slices}) AS continues",
-            f"sum(IF(run_end IS NULL, run, 0) - int(continues)) {across_slices} - run AS versions_before",
-            f"lead({first_change}) IGNORE NULLS {across_slices} AS next_change",
+            "continues",
+            f"sum(runs - int(continues)) {across_slices} - runs AS versions_before",
+            f"lead(IF(continues, run_end, {moment})) IGNORE NULLS {across_slices} AS next_change",
         )
-        .where("run_end IS NULL")
-        .drop("run_end")
     )
     return (
         runs.join(slices.hint("merge"), [key, "slice"])

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonewise.functions.geometry import GEOMETRY_TYPE, RING_TYPE
+from zonewise.functions.geometry import GEOMETRY_TYPE
 from zonewise.operators.rings import nest
 
 _IS_SOUND = "size(ring) >= 4 AND ring[0] = element_at(ring, -1)"
@@ -32,7 +32,7 @@ def simplify_layers(shapes: DataFrame, layer: str, shape: str, tolerance: float)
     def thin(geometries: pa.Array, pins: pa.Array) -> pa.Array:
         return _thin(geometries, pins, tolerance)
 
-    pinned = tidy.join(_pins(tidy, layer, shape), [layer, shape])
+    pinned = tidy.join(_pins(tidy, layer, shape).hint("merge"), [layer, shape])
     return pinned.withColumn("simplified", thin("simplified", "pins")).drop("pins")
 
 
@@ -52,23 +52,23 @@ def _pins(shapes: DataFrame, layer: str, shape: str) -> DataFrame:
         .selectExpr("*", f"{farthest(from_diagonal)} AS apex")
         .selectExpr("*", f"IF({_IS_SOUND} AND apex.measure > 0, array(ring[0], opposite, apex.v), NULL) AS anchors")
     )
-    neighbours = f"arrays_zip(CAST(array(NULL) AS {RING_TYPE}) || ring, ring, slice(ring, 2, size(ring)))"
-    points = rings.selectExpr("*", f"posexplode(slice({neighbours}, 1, size(ring))) AS (vertex, at)").selectExpr(
-        layer,
-        shape,
-        "struct(ring_number, vertex) AS place",
-        "at.ring.x",
-        "at.ring.y",
-        "coalesce(array_contains(anchors, at.ring), true) AS anchor",
-        "xxhash64(least(at.`0`, at.`2`), greatest(at.`0`, at.`2`)) AS between",
-    )
-    same_point = f"OVER (PARTITION BY x, y, {layer})"
-    is_pin = f"bool_or(anchor) {same_point} OR min(between) {same_point} != max(between) {same_point}"
+    before, after = "get(ring, i - 1)", "get(ring, i + 1)"
+    described = f"""named_struct(
+        'point', v,
+        'place', named_struct('ring_number', ring_number, 'vertex', i),
+        'anchor', coalesce(array_contains(anchors, v), true),
+        'neighbours', xxhash64(least({before}, {after}), greatest({before}, {after})))"""
+    points = rings.selectExpr(layer, shape, f"inline(transform(ring, (v, i) -> {described}))")
+
+    # Borders meet or part at a point that does not have the same two neighbours in all of its rings.
+    same_point = f"OVER (PARTITION BY point.x, point.y, {layer})"
+    is_pin = f"bool_or(anchor) {same_point} OR min(neighbours) {same_point} != max(neighbours) {same_point}"
     pins = points.selectExpr(layer, shape, "place", f"{is_pin} AS pin").where("pin")
     return pins.groupBy(layer, shape).agg(F.collect_list("place").alias("pins"))
 
 
 def _thin(geometries: pa.ListArray, pins: pa.ListArray, tolerance: float) -> pa.ListArray:
+    """Simplify a whole batch as one flat array of points. Every ring's ends are pinned, so rings do not mix."""
     polygons = geometries.flatten()
     rings = polygons.flatten()
     points = rings.flatten()

@@ -117,7 +117,8 @@ def repair_boundary_coverage(
     outlines = trace_outlines(borders, "caminho", sliver_width_m / METRES_PER_LATITUDE)
     return (
         shapes.drop("rings", "layout")
-        .join(outlines.withColumn("geometry", assembled_geometry()), ["caminho", "shape"], "left")
+        .join(outlines.hint("merge"), ["caminho", "shape"], "left")
+        .withColumn("geometry", assembled_geometry())
         .select(
             "caminho",
             F.col("shape").alias("record"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from zonewise.operators.joins import lookup
 from zonewise.operators.matching import serve_in_order
 from zonewise.operators.nearest import nearest_sites
 from zonewise.operators.ranking import first_per_key
+from zonewise.operators.sequences import time_slice
 from zonewise.plans.addresses.grading import IS_LOCATED, Grader
 from zonewise.plans.childcare.cohorts import queue, with_home
 from zonewise.plans.childcare.demand import free_places
@@ -59,7 +60,7 @@ def allocate_childcare_places(spark: SparkSession, source: Source, run_date: dat
     available = lookup(theirs, offers, ["unidadeid", "grupo_turma"], "inner")
     wishes = first_per_key(available, ["intencaovagaid", "unidadeid"], by_preference).selectExpr(
         "intencaovagaid AS applicant",
-        "to_date(data) AS slice",
+        f"{time_slice('data', timedelta(minutes=10))} AS slice",
         "data AS turn",
         f"row_number() OVER (PARTITION BY intencaovagaid ORDER BY {by_preference}) AS preference",
         "struct(unidadeid, grupo_turma) AS offer",
