@@ -23,7 +23,8 @@ def spark(tmp_path_factory):
         # A zone with daylight saving shows up any accidental use of zoned timestamps.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    return build_session("local[*]", settings)
+    # Each task gets a second attempt, as it would on a cluster.
+    return build_session("local[*,2]", settings)
 
 
 @pytest.fixture(scope="session")

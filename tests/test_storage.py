@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from tests.support.tables import configured, rows_of
@@ -13,7 +14,7 @@ from zonewise.plans.addresses.grading import clean_addresses
 from zonewise.sources.catalog import Sources
 from zonewise.sources.normalized import children_with_guardian, incidents_with_channel, one_voucher_log
 from zonewise.sources.tables import NAMESPACE_SETTING, StoredTable
-from zonewise.workspace import materialize, shared_folder
+from zonewise.workspace import materialize, materialize_measuring, shared_folder
 
 MAY, JUNE = date(2026, 5, 1), date(2026, 6, 1)
 
@@ -35,6 +36,18 @@ def test_a_failed_write_leaves_the_table_as_it_was(table, rows):
     assert rows_of(table.read()) == [(1, MAY, "old")]
 
 
+def test_retried_tasks_neither_lose_nor_double_rows(spark, table):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    numbers = spark.range(50_000, numPartitions=2).mapInArrow(fail_first_attempt, "id bigint")
+    assert table.replace(numbers.selectExpr("id", f"DATE '{MAY}' AS month")) == 50_000
+    assert table.read().selectExpr("count(*)", "count(DISTINCT id)").first() == (50_000, 50_000)
+    assert materialize_measuring(numbers, rows="count(*)")[1] == {"rows": 50_000}
+
+
 def test_replacing_partitions_can_empty_one_and_removes_no_file(table, rows):
     table.replace(rows((1, MAY, "a"), (2, JUNE, "b")))
     files = set(Path(table.path).rglob("*.parquet"))

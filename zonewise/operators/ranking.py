@@ -5,19 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 # Up to this many rows per group, Spark trims each task's rows before the shuffle by itself.
+# Beyond it, each group is first ranked in salted parts.
 _NATIVE_LIMIT = 999
+_SALTS = 1024
 
 
 def top_per_key(rows: DataFrame, keys: list[str], order: str, count: int) -> DataFrame:
     """The first ``count`` rows of each key under a SQL ``order``, numbered from 1 in ``position``.
 
-    Every task passes on at most ``count`` rows of a key, so a hot key does not flood one task.
+    Every part of a key passes on at most ``count`` rows, so a hot key does not flood one task.
     """
     group = ", ".join(keys)
     if count > _NATIVE_LIMIT:
-        in_task = f"row_number() OVER (PARTITION BY {group}, _task ORDER BY {order}) AS _in_task"
-        rows = rows.selectExpr("*", "spark_partition_id() AS _task").selectExpr("* EXCEPT (_task)", in_task)
-        rows = rows.where(f"_in_task <= {count}").drop("_in_task")
+        salt = f"pmod(hash({', '.join(rows.columns)}), {_SALTS})"
+        in_part = f"row_number() OVER (PARTITION BY {group}, {salt} ORDER BY {order}) AS _in_part"
+        rows = rows.selectExpr("*", in_part).where(f"_in_part <= {count}").drop("_in_part")
     numbered = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {group} ORDER BY {order}) AS position")
     return numbered.where(f"position <= {count}")
 
