@@ -17,6 +17,11 @@ from zonewise import plans, streaming
 from zonewise.session import build_session
 from zonewise.sources.tables import NAMESPACE_SETTING
 
+_HELP = {
+    "output": "folder for the job's stored tables; default: a new one under spark.checkpoint.dir",
+    "run_date": "the last day to report on, as YYYY-MM-DD or 'today'; default: %(default)s",
+}
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the functions under ``plans`` and ``streaming`` that take ``(spark, source)``."""
@@ -54,8 +59,12 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--namespace", help="an existing catalog namespace in which stored tables get a view")
         hints = get_type_hints(job)
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            flag, parsing = "--" + parameter.name.replace("_", "-"), _option(hints[parameter.name])
-            command.add_argument(flag, default=parameter.default, help="default: %(default)s", **parsing)
+            command.add_argument(
+                "--" + parameter.name.replace("_", "-"),
+                default=parameter.default,
+                help=_HELP.get(parameter.name, "default: %(default)s"),
+                **_option(hints[parameter.name]),
+            )
     return parser
 
 

@@ -74,10 +74,10 @@ def with_class_groups(rows: DataFrame, sources: Sources) -> DataFrame:
     return grouped.withColumn("turma", decode("grupo_turma", GROUP_NAMES))
 
 
-def with_home(rows: DataFrame, sources: Sources, origin: str = "crianca") -> DataFrame:
-    """Add the cleaned address of an ``enderecoid`` from the table ``origin``, dropping rows that have none."""
-    homes = raw_addresses(sources).withColumnRenamed("id", "enderecoid")
-    return clean(lookup(rows, homes, "enderecoid", "inner", sources.hot_keys(origin, "enderecoid")))
+def with_raw_address(rows: DataFrame, sources: Sources, origin: str) -> DataFrame:
+    """Add the address, as typed, of an ``enderecoid`` from the table ``origin``. Rows without one are dropped."""
+    places = raw_addresses(sources).withColumnRenamed("id", "enderecoid")
+    return lookup(rows, places, "enderecoid", "inner", sources.hot_keys(origin, "enderecoid"))
 
 
 def first_choices(sources: Sources, *extra: str) -> DataFrame:
@@ -106,7 +106,7 @@ def queue_entries(sources: Sources, first: date, last: date) -> DataFrame:
 def voucher_changes(sources: Sources, states: tuple[str, ...], first: date, last: date) -> DataFrame:
     """The changes of children's vouchers into one of ``states`` on those days."""
     history = sources.read(VOUCHER_LOG, "intencaovagaid", "criancaid", "data", "situacao")
-    wanted = F.expr(f"situacao IN {states} AND criancaid IS NOT NULL") & on_days("data", first, last)
+    wanted = F.col("situacao").isin(*states) & F.isnotnull("criancaid") & on_days("data", first, last)
     return history.where(wanted).withColumn("data_referencia", F.to_date("data"))
 
 
@@ -123,31 +123,34 @@ def approval_entries(sources: Sources, first: date, last: date) -> DataFrame:
 
 
 def eligible(entries: DataFrame, sources: Sources, run_date: date, *origins: str) -> DataFrame:
-    """One row per cohort entry and class group of its child. Only the queue has a minimum age.
+    """One row per cohort entry and class group of its child, with the child's cleaned home address.
 
-    A child with a great many rows in one of the ``origins``, the entries' source tables, is salted.
+    Only the queue has a minimum age. ``origins`` are the entries' source tables, in which hot keys
+    are looked for. Children get their address first, so that a hot child does not make it hot too.
     """
+    housed = with_raw_address(with_class_groups(children(sources), sources), sources, "crianca")
     hot = {key: parts for table in origins for key, parts in sources.hot_keys(table, "criancaid").items()}
-    known = lookup(entries, children(sources), "criancaid", "inner", hot)
-    return with_class_groups(known.where(f"situacao != '{QUEUED}' OR {OLD_ENOUGH_FROM} <= DATE '{run_date}'"), sources)
+    known = lookup(entries, housed, "criancaid", "inner", hot)
+    return clean(known.where(f"situacao != '{QUEUED}' OR {OLD_ENOUGH_FROM} <= DATE '{run_date}'"))
 
 
 def enrich(entries: DataFrame, sources: Sources, run_date: date, *origins: str) -> DataFrame:
-    """The :func:`eligible` entries with their first-choice region and, last since it is widest, their home."""
-    chosen = lookup(eligible(entries, sources, run_date, *origins), first_choices(sources), "intencaovagaid")
-    return with_region_name(with_home(chosen, sources), sources)
+    """The :func:`eligible` entries with their first-choice region."""
+    hot = sources.hot_keys(VOUCHER_LOG, "intencaovagaid") if VOUCHER_LOG in origins else None
+    chosen = lookup(entries, first_choices(sources), "intencaovagaid", hot=hot)
+    return with_region_name(eligible(chosen, sources, run_date, *origins), sources)
 
 
 def queue(sources: Sources, run_date: date) -> DataFrame:
     """The rows of the queue cohort without their choices; ``data`` is the time of registration."""
-    entries = queue_entries(sources, *year_to_date(run_date))
-    return with_home(eligible(entries, sources, run_date, APPLICATIONS), sources)
+    return eligible(queue_entries(sources, *year_to_date(run_date)), sources, run_date, APPLICATIONS)
 
 
 def child_addresses(spark: SparkSession, source: Source) -> DataFrame:
     """The cleaned address of each child's guardian. Children without one are left out of every cohort."""
     sources = Sources.of(spark, source)
-    return with_home(children(sources), sources).select("criancaid", "cep", "latitude", "longitude", "bairro")
+    housed = clean(with_raw_address(children(sources), sources, "crianca"))
+    return housed.select("criancaid", "cep", "latitude", "longitude", "bairro")
 
 
 def child_class_groups(spark: SparkSession, source: Source, run_date: date = RUN_DATE) -> DataFrame:
@@ -176,7 +179,8 @@ def queue_cohort(spark: SparkSession, source: Source, run_date: date = RUN_DATE)
 def awarded_cohort(spark: SparkSession, source: Source, run_date: date = RUN_DATE) -> DataFrame:
     """Each child's latest voucher award of the year, with home address, class group and first-choice region."""
     sources = Sources.of(spark, source)
-    return enrich(award_entries(sources, *year_to_date(run_date)), sources, run_date).select(*COHORT_COLUMNS)
+    entries = award_entries(sources, *year_to_date(run_date))
+    return enrich(entries, sources, run_date, VOUCHER_LOG).select(*COHORT_COLUMNS)
 
 
 def approved_cohort(spark: SparkSession, source: Source, run_date: date = RUN_DATE) -> DataFrame:

@@ -15,8 +15,8 @@ from zonewise.operators.matching import serve_in_order
 from zonewise.operators.nearest import nearest_sites
 from zonewise.operators.ranking import first_per_key
 from zonewise.operators.sequences import time_slice
-from zonewise.plans.addresses.grading import IS_LOCATED, Grader
-from zonewise.plans.childcare.cohorts import queue, with_home
+from zonewise.plans.addresses.grading import IS_LOCATED, Grader, clean
+from zonewise.plans.childcare.cohorts import queue, with_raw_address
 from zonewise.plans.childcare.demand import free_places
 from zonewise.sources.catalog import Source, Sources
 from zonewise.workspace import materialize
@@ -38,7 +38,8 @@ def nearest_childcare_units(
     homes = _located(queue(sources, run_date), grader, "criancaid", "grupo_turma").drop("bairro")
     premises = sources.read("vagaporunidade").groupBy("unidadeid").agg(F.min("enderecoid").alias("enderecoid"))
     open_units = free_places(sources, "unidadeid").where("places > 0").join(premises, "unidadeid")
-    units = _located(with_home(open_units, sources, "vagaporunidade"), grader, "unidadeid", "grupo_turma")
+    addressed = clean(with_raw_address(open_units, sources, "vagaporunidade"))
+    units = _located(addressed, grader, "unidadeid", "grupo_turma")
     nearest = nearest_sites(homes, units, "grupo_turma", "unidadeid", count)
     return nearest.select("criancaid", "grupo_turma", "position", "unidadeid", "distance_m")
 

@@ -111,14 +111,19 @@ def correction_impact_ranking(
 ) -> DataFrame:
     """Each official neighbourhood's incident count and rank, as typed and as corrected by coordinate."""
     sources = Sources.of(spark, source)
-    moves = (
+    names = graded_addresses(sources).selectExpr("id AS enderecoid", "bairro_original AS typed", "bairro AS corrected")
+    totals = (
         per_address(year_incidents(sources, year, run_date))
-        .join(graded_addresses(sources).selectExpr("id AS enderecoid", "bairro_original", "bairro"), "enderecoid")
-        .selectExpr("*", "IF(bairro_original <=> bairro, 0, incidents) AS moved")
+        .join(names, "enderecoid")
+        .withColumn("bairro", F.expr("explode(array_distinct(array(typed, corrected)))"))
+        .groupBy("bairro")
+        .agg(
+            F.expr("sum(IF(bairro <=> typed, incidents, 0)) AS typed_incidents"),
+            F.expr("sum(IF(bairro <=> corrected, incidents, 0)) AS corrected_incidents"),
+            F.expr("sum(IF(bairro <=> typed, 0, incidents)) AS gained"),
+            F.expr("sum(IF(bairro <=> corrected, 0, incidents)) AS lost"),
+        )
     )
-    measures = ["typed_incidents", "corrected_incidents", "gained", "lost"]
-    sides = moves.selectExpr("stack(2, bairro_original, incidents, 0L, 0L, moved, bairro, 0L, incidents, moved, 0L)")
-    totals = sides.toDF("bairro", *measures).groupBy("bairro").agg(*(F.sum(name).alias(name) for name in measures))
     official = features(sources, IS_OFFICIAL).selectExpr("name AS bairro").distinct()
     # The ranking sees one row per official name, however many incidents there are.
     return (
