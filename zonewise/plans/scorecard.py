@@ -13,9 +13,25 @@ from zonewise.plans.childcare.cohorts import QUEUED
 from zonewise.plans.childcare.mart import placed_cohorts
 from zonewise.plans.incidents.dashboard import IS_CRIME, per_address, under_mart_names
 from zonewise.plans.incidents.mart import year_incidents
+from zonewise.session import concurrently
 from zonewise.sources.catalog import Source, Sources
 
 
+def _incident_counts(sources: Sources, year: int, run_date: date) -> DataFrame:
+    by_address = per_address(year_incidents(sources, year, run_date), crimes=f"count_if({IS_CRIME})")
+    by_name = under_mart_names(by_address, sources).groupBy("bairro")
+    return by_name.agg(F.sum("incidents").alias("incidents"), F.sum("crimes").alias("crimes"))
+
+
+def _child_counts(sources: Sources, run_date: date) -> DataFrame:
+    members = placed_cohorts(sources, run_date).selectExpr("bairro", "criancaid", f"situacao = '{QUEUED}' AS queued")
+    return (
+        members.distinct()
+        .groupBy("bairro")
+        .agg(F.expr("count_if(queued) AS queued_children"), F.expr("count_if(NOT queued) AS voucher_children"))
+    )
+
+
 def neighbourhood_scorecard(
     spark: SparkSession, source: Source, year: int = REPORT_YEAR, run_date: date = RUN_DATE
 ) -> DataFrame:
@@ -23,22 +39,20 @@ def neighbourhood_scorecard(
     sources = Sources.of(spark, source)
     official = features(sources, IS_OFFICIAL, "shape_area").withColumnRenamed("name", "bairro")
     areas = official.groupBy("bairro").agg(F.expr("sum(shape_area) / 1e6 AS area_km2"))
-
-    by_address = per_address(year_incidents(sources, year, run_date), crimes=f"count_if({IS_CRIME})")
-    incidents = under_mart_names(by_address, sources).groupBy("bairro").sum("incidents", "crimes")
-    members = placed_cohorts(sources, run_date).selectExpr("bairro", "criancaid", f"situacao = '{QUEUED}' AS queued")
-    children = members.distinct().groupBy("bairro").agg(F.count_if("queued"), F.expr("count_if(NOT queued)"))
-
-    counts = ["incidents", "crimes", "queued_children", "voucher_children"]
+    incidents, children = concurrently(
+        spark, lambda: _incident_counts(sources, year, run_date), lambda: _child_counts(sources, run_date)
+    )
     return (
-        areas.join(incidents.toDF("bairro", *counts[:2]), "bairro", "left")
-        .join(children.toDF("bairro", *counts[2:]), "bairro", "left")
-        .fillna(0, counts)
+        areas.join(incidents, "bairro", "left")
+        .join(children, "bairro", "left")
+        .fillna(0, ["incidents", "crimes", "queued_children", "voucher_children"])
         .selectExpr(
             "bairro",
             "area_km2",
-            *counts[:2],
+            "incidents",
+            "crimes",
             "IF(area_km2 > 0, incidents / area_km2, NULL) AS incidents_per_km2",
-            *counts[2:],
+            "queued_children",
+            "voucher_children",
         )
     )
