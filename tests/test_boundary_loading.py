@@ -1,6 +1,8 @@
 """Grading, converting and loading boundary archives."""
 
+import io
 import json
+import zipfile
 
 import numpy as np
 import pytest
@@ -9,6 +11,7 @@ from tests.support.archives import DEGREES, FIELDS, archive, box, read_archive,
 from tests.support.plane import contains, parse_wkt, rings_of
 from tests.support.tables import Sample, rows_of
 from tests.support.town import block
+from zonewise.operators.rings import encloses
 from zonewise.plans.boundaries.coverage import locate_in_delivered_boundaries, neighbourhood_map_features
 from zonewise.plans.boundaries.loading import (
     RejectedArchiveError,
@@ -17,6 +20,7 @@ from zonewise.plans.boundaries.loading import (
     reproject_boundary_vertices,
     validate_boundary_archives,
 )
+from zonewise.sources.shapefile import unpack
 from zonewise.sources.tables import StoredTable
 
 SQUARE = [box(0, 0, 1, 1)]
@@ -143,3 +147,40 @@ def test_map_features_are_anticlockwise_geojson_with_address_counts(spark, town)
     ]
     features = neighbourhood_map_features(spark, town.path, decimals=9).orderBy("record").collect()
     assert [json.loads(row.feature) for row in features] == expected
+
+
+def bundled(path, *archives):
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as bundle:
+        for single in archives:
+            with zipfile.ZipFile(io.BytesIO(single["conteudo"])) as files:
+                for name in files.namelist():
+                    bundle.writestr(f"{single['caminho']}/{name}", files.read(name))
+    return {**archives[0], "caminho": path, "conteudo": content.getvalue()}
+
+
+def test_several_shapefiles_in_one_zip_are_loaded_whole_or_rejected(spark, tmp_path):
+    first = archive("a", [({"NOME": "A"}, SQUARE)])
+    second = archive("b", [({"NOME": name}, SQUARE) for name in "BCD"], fields=FIELDS["bairros"][::-1])
+    archives = [bundled("both", first, second), bundled("mixed", first, shapes_only("b", [SQUARE], prj=None))]
+    source, output = Sample.of(tmp_path / "in", arquivo_limites=archives).path, str(tmp_path / "out")
+    loaded = load_neighbourhood_boundaries(spark, source, output).select("caminho", "record", "nome")
+    assert rows_of(loaded) == [("both", 1, "A"), ("both", 2, "B"), ("both", 3, "C"), ("both", 4, "D")]
+    rejected = StoredTable(spark, output, "dim_bairros_geometria_rejected").read()
+    assert rows_of(rejected.select("caminho", "status")) == [("mixed", "unreadable")]
+
+
+@pytest.mark.parametrize(
+    ("page", "codec"),
+    [("65001", "utf-8"), ("ANSI 1252", "cp1252"), ("885915", "latin9"), ("28605", "latin9"), ("OEM 858", "cp858")],
+)
+def test_numbered_code_pages(page, codec):
+    records = [({"NOME": "SÃO JOÃO €"}, [])]
+    row = archive("a", records, fields=["NOME"], encoding=codec, edit=lambda parts: parts | {"cpg": page})
+    assert unpack(row["conteudo"]).values == [["SÃO JOÃO €"]]
+
+
+def test_every_edge_of_a_hole_has_a_say_in_which_ring_it_belongs_to():
+    # Every fifth edge lies outside, which an evenly spaced sample could hit every time.
+    inner = np.array([(n / 100, 1.5 if n % 5 < 2 else 0.1) for n in range(1, 66)])
+    assert all(encloses(np.array(SQUARE[0], float), np.roll(inner, shift, axis=0)) for shift in range(5))

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 
+_PAIRS_AT_ONCE = 2**20
+
 
 def signed_area(ring: np.ndarray) -> float:
     """The enclosed area, positive when the ring runs anticlockwise."""
@@ -15,12 +17,16 @@ def signed_area(ring: np.ndarray) -> float:
 
 
 def encloses(outer: np.ndarray, inner: np.ndarray) -> bool:
-    """Whether most of a few points along ``inner`` lie inside ``outer``, since the two may touch."""
+    """Whether the midpoints of most edges of ``inner`` lie inside ``outer``, since the two may touch."""
     (x1, y1), (x2, y2) = outer.T, np.roll(outer, -1, axis=0).T
     midpoints = (inner + np.roll(inner, -1, axis=0)) / 2
-    x, y = midpoints[:: len(inner) // 16 + 1].T[:, :, None]
-    crossed = ((y1 > y) != (y2 > y)) & (((x2 - x1) * (y - y1) > (y2 - y1) * (x - x1)) == (y2 > y1))
-    return bool((crossed.sum(axis=1) % 2).mean() > 0.5)
+    in_box = midpoints[((midpoints >= outer.min(axis=0)) & (midpoints <= outer.max(axis=0))).all(axis=1)]
+    inside = 0
+    for some in np.array_split(in_box, len(in_box) * len(outer) // _PAIRS_AT_ONCE + 1):
+        x, y = some.T[:, :, None]
+        crossed = ((y1 > y) != (y2 > y)) & (((x2 - x1) * (y - y1) > (y2 - y1) * (x - x1)) == (y2 > y1))
+        inside += np.count_nonzero(crossed.sum(axis=1) % 2)
+    return 2 * inside > len(midpoints)
 
 
 def group_into_polygons(rings: Sequence[np.ndarray]) -> list[list[int]]:

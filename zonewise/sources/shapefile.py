@@ -1,4 +1,4 @@
-"""Unpacking one zipped polygon shapefile inside a task. Judging and converting it is left to Spark.
+"""Unpacking one zip of polygon shapefiles inside a task. Judging and converting it is left to Spark.
 
 The layouts are those of the ESRI Shapefile Technical Description (1998) and of dBASE III tables.
 """
@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import io
 import lzma
+import re
 import struct
 import zipfile
 import zlib
@@ -20,6 +21,8 @@ _NULL_SHAPE = 0
 _POLYGON_SHAPES = (5, 15, 25)
 _FILE_CODE = 9994
 _HEADER_BYTES = 100
+# The Windows code pages of ISO 8859 parts 1 to 16.
+_ISO_8859_PAGES = range(28591, 28607)
 
 # What the zip, compression and binary readers raise on damaged input.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, RuntimeError, ValueError)
@@ -35,27 +38,52 @@ class Shapefile(NamedTuple):
 
 
 def unpack(archive: bytes) -> Shapefile | None:
-    """Read the archive's shapefile; ``None`` unless it is a sound zip with a polygon ``.shp`` and its ``.dbf``."""
+    """The records of all of the archive's shapefiles in turn, with the fields that they have in common.
+
+    It is ``None`` unless the zip is sound and holds polygon ``.shp`` files with their ``.dbf``, all in one
+    coordinate system.
+    """
     try:
-        parts = _parts(archive)
-        fields, values = _read_table(parts.get("dbf", b""), _encoding(parts.get("cpg", b"")))
-        shapes = _read_shapes(parts.get("shp", b""))
+        files = [_read_shapefile(parts) for parts in _members(archive)]
     except _DAMAGE:
         return None
-    prj = parts["prj"].decode("utf-8-sig", "replace") if "prj" in parts else None
-    return Shapefile(prj, fields, values, shapes) if len(values) == len(shapes) else None
+    if len({file.prj and file.prj.strip() for file in files}) != 1:
+        return None
+    fields = [name for name in files[0].fields if all(name in file.fields for file in files)]
+    values, shapes = [], []
+    for file in files:
+        places = [file.fields.index(name) for name in fields]
+        values += [[record[place] for place in places] for record in file.values]
+        shapes += file.shapes
+    return Shapefile(files[0].prj, fields, values, shapes)
 
 
-def _parts(archive: bytes) -> dict[str, bytes]:
-    """The files that share their name with the first ``.shp``, by extension."""
+def _members(archive: bytes) -> list[dict[str, bytes]]:
+    """For each ``.shp``, the files that share its name, by extension."""
     with zipfile.ZipFile(io.BytesIO(archive)) as files:
-        names = {name.lower(): name for name in files.namelist() if not name.startswith("__MACOSX/")}
-        stem = next((name.removesuffix("shp") for name in names if name.endswith(".shp")), "")
-        return {name[-3:]: files.read(stored) for name, stored in names.items() if name[:-3] == stem}
+        names = [name for name in files.namelist() if not name.startswith("__MACOSX/")]
+        stems = [name[:-3].lower() for name in names if name.lower().endswith(".shp")]
+        if len(set(stems)) < len(stems):
+            raise ValueError("two shapefiles have the same name")
+        return [{name[-3:].lower(): files.read(name) for name in names if name[:-3].lower() == stem} for stem in stems]
+
+
+def _read_shapefile(parts: dict[str, bytes]) -> Shapefile:
+    fields, values = _read_table(parts.get("dbf", b""), _encoding(parts.get("cpg", b"")))
+    shapes = _read_shapes(parts.get("shp", b""))
+    if len(values) != len(shapes):
+        raise ValueError("the attribute table does not match the shapes")
+    return Shapefile(parts["prj"].decode("utf-8-sig", "replace") if "prj" in parts else None, fields, values, shapes)
 
 
 def _encoding(cpg: bytes) -> str:
-    name = cpg.decode("ascii", "ignore").strip().removeprefix("ANSI ")
+    """The codec that a ``.cpg`` names, perhaps by the number of a code page or ISO 8859 part; else Latin-1."""
+    name = cpg.decode("ascii", "ignore").strip()
+    if part := re.fullmatch(r"(?i)(?:ISO)?[ _-]?8859[ _-]?(\d+)", name):
+        name = f"iso8859-{part[1]}"
+    elif page := re.fullmatch(r"(?i)(?:ANSI|OEM)? ?(\d+)", name):
+        number = int(page[1])
+        name = f"iso8859-{_ISO_8859_PAGES.index(number) + 1}" if number in _ISO_8859_PAGES else f"cp{number}"
     try:
         b" ".decode(name, "replace")
     except (LookupError, ValueError):
