@@ -136,12 +136,11 @@ def test_similar_words_misses_no_pair(spark, chance, max_edits):
     assert {row.a for row in found} == typed
 
 
-@pytest.mark.parametrize("broadcast_links", [100, 0], ids=["broadcast", "joins"])
-def test_hop_counts(spark, broadcast_links):
+def test_hop_counts(spark):
     links = spark.createDataFrame([(1, 2), (3, 2), (3, 4), (4, 5), (5, 1), (4, 6), (8, 9)], "a long, b long")
     expected = [(1, 1, 0), (1, 3, 2), (1, 6, 3), (1, 8, None), (6, 2, 3), (7, 1, None), (9, 8, 1)]
     journeys = spark.createDataFrame([row[:2] for row in expected], "start long, target long")
-    assert sorted(hop_counts(journeys, links, broadcast_links).collect()) == expected
+    assert sorted(hop_counts(journeys, links).collect()) == expected
 
 
 def test_touching_cells_across_many_tiles(spark, chance):
@@ -183,8 +182,7 @@ def test_nearest_sites_with_piles_clusters_and_far_points(spark, chance, broadca
     assert sorted(found.select("id", "kind", "position", "site").collect()) == sorted(expected)
 
 
-@pytest.mark.parametrize("wishes_per_task", [0, 40, 10_000])
-def test_serving_in_parallel_equals_serving_one_by_one(spark, chance, wishes_per_task):
+def test_serving_in_parallel_equals_serving_one_by_one(spark, chance):
     places = {offer: chance.randint(1, 9) for offer in range(12)}
     queue = sorted((chance.randint(0, 30), applicant) for applicant in range(80))
     wishes, left, expected = [], dict(places), {}
@@ -195,7 +193,7 @@ def test_serving_in_parallel_equals_serving_one_by_one(spark, chance, wishes_per
             left[offer] -= 1
             expected[applicant] = (offer,)
     schema = "applicant int, slice int, turn int, preference int, offer struct<id: int>, places bigint"
-    granted = serve_in_order(spark.createDataFrame(wishes, schema), wishes_per_task)
+    granted = serve_in_order(spark.createDataFrame(wishes, schema))
     assert sorted(granted.collect()) == sorted(expected.items())
 
 

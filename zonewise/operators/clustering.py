@@ -7,23 +7,54 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonewise.functions.distance import METRES_PER_LATITUDE, METRES_PER_LONGITUDE, metres_east, metres_north, to_point
+from zonewise.functions.distance import (
+    METRES_PER_LATITUDE,
+    METRES_PER_LONGITUDE,
+    NEGLIGIBLE_M,
+    metres,
+    metres_east,
+    metres_north,
+    to_point,
+)
 from zonewise.workspace import materialize, materialize_measuring
 
 # Learning stops when no centre moves by more than this share of the points' spread.
 _SETTLED_SHARE = 0.005
 _MOST_ITERATIONS = 100
+# The share of the squared distances that one more step may still save in a finished result.
+_MOST_GAIN = 0.01
 
 
 def k_means(points: DataFrame, clusters: int, seed: int) -> DataFrame:
-    """Learn centres from all ``points`` and add each one's nearest: ``cluster_id`` and the centre's position."""
+    """Learn centres from all ``points`` and add each one's nearest: ``cluster_id`` and the centre's position.
+
+    The result is checked, and refined until moving the centres to their members' means would gain little.
+    """
     points = materialize(points)
+    centres = sorted(_learn_centres(points, clusters, seed))
+    while True:
+        assigned = _assign(points, centres)
+        summaries = assigned.groupBy("cluster_id").agg(
+            F.expr("avg(longitude - centre_longitude) AS east"),
+            F.expr("avg(latitude - centre_latitude) AS north"),
+            F.expr("sum(away * away) AS cost"),
+            F.count("*").alias("members"),
+        )
+        moves = summaries.selectExpr("*", f"members * pow({metres('east', 'north')}, 2) AS gain").collect()
+        if sum(move.gain for move in moves) <= _MOST_GAIN * sum(move.cost for move in moves) + NEGLIGIBLE_M**2:
+            return assigned.drop("away")
+        for move in moves:
+            longitude, latitude = centres[move.cluster_id]
+            centres[move.cluster_id] = longitude + move.east, latitude + move.north
+
+
+def _assign(points: DataFrame, centres: list[tuple[float, float]]) -> DataFrame:
     options = ", ".join(
         f"""struct({to_point(f"({longitude}D)", f"({latitude}D)")} AS away, {number} AS cluster_id,
             {latitude}D AS centre_latitude, {longitude}D AS centre_longitude)"""
-        for number, (longitude, latitude) in enumerate(sorted(_learn_centres(points, clusters, seed)))
+        for number, (longitude, latitude) in enumerate(centres)
     )
-    return points.selectExpr("*", f"inline(array(array_min(array({options}))))").drop("away")
+    return points.selectExpr("*", f"inline(array(array_min(array({options}))))")
 
 
 def _learn_centres(points: DataFrame, clusters: int, seed: int) -> list[tuple[float, float]]:

@@ -6,16 +6,13 @@ settles all that are already certain:
 * a best wish is granted if the places suffice for everyone up to this applicant who wishes for it;
 * a wish is void if the places are used up by earlier applicants for whom it is the best wish.
 
-Every pass shrinks what is open. Once the rest is small, one task finishes it in order, which saves
-a long tail of nearly empty passes.
+Every pass settles at least the best wish of the first open applicant, and as a rule most that are open.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,12 +20,10 @@ from zonewise.operators.joins import lookup
 from zonewise.operators.sequences import running_counts
 from zonewise.workspace import materialize, materialize_measuring
 
-WISHES_PER_TASK = 500_000
-
 _WISH = ["applicant", "slice", "turn", "preference", "offer", "places"]
 
 
-def serve_in_order(wishes: DataFrame, wishes_per_task: int = WISHES_PER_TASK) -> DataFrame:
+def serve_in_order(wishes: DataFrame) -> DataFrame:
     """The ``offer`` that each ``applicant`` gets; applicants who get none have no row.
 
     ``wishes`` has one row per ``applicant`` and ``offer``, with the offer's ``places`` and the
@@ -49,9 +44,6 @@ def serve_in_order(wishes: DataFrame, wishes_per_task: int = WISHES_PER_TASK) ->
             .withColumn("places", F.expr("places - coalesce(taken, 0)"))
             .select(*_WISH)
         )
-        if counts["undecided"] <= wishes_per_task:
-            grants.append(wishes.groupBy().applyInArrow(_serve_one_by_one, granted.schema))
-            break
     return reduce(DataFrame.union, grants)
 
 
@@ -66,18 +58,3 @@ def _judge(wishes: DataFrame) -> DataFrame:
         .where("granted OR NOT served")
         .drop("served")
     )
-
-
-def _serve_one_by_one(wishes: pa.Table) -> pa.Table:
-    wishes = wishes.sort_by([(name, "ascending") for name in ("turn", "applicant", "preference")])
-    applicants, capacities, *offer_fields = (
-        column.to_numpy().tolist() for column in wishes.select(["applicant", "places", "offer"]).flatten()
-    )
-    taken: Counter[tuple] = Counter()
-    served, granted = None, []
-    for row, (applicant, places, offer) in enumerate(zip(applicants, capacities, zip(*offer_fields))):
-        if applicant != served and taken[offer] < places:
-            taken[offer] += 1
-            served = applicant
-            granted.append(row)
-    return wishes.select(["applicant", "offer"]).take(pa.array(granted, pa.int64()))

@@ -2,61 +2,20 @@
 
 from __future__ import annotations
 
-from collections import defaultdict, deque
-from collections.abc import Iterator
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonewise.workspace import materialize, materialize_measuring
 
-BROADCAST_LINKS = 200_000
 
-
-def hop_counts(journeys: DataFrame, links: DataFrame, broadcast_links: int = BROADCAST_LINKS) -> DataFrame:
+def hop_counts(journeys: DataFrame, links: DataFrame) -> DataFrame:
     """Add the fewest ``hops`` from each row's ``start`` to its ``target``; null if there is no path.
 
-    ``links`` has two node columns. A graph of at most ``broadcast_links`` is broadcast, and the
-    tasks share out the searches. A larger one is searched by joins, one per step.
+    ``links`` has two node columns. All starts are searched breadth first at once, with one join per step.
     """
-    few_links = links.limit(broadcast_links + 1).collect()
-    if len(few_links) > broadcast_links:
-        return _search_by_joins(journeys, links)
-
-    neighbours = defaultdict(list)
-    for a, b in few_links:
-        neighbours[a].append(b)
-        neighbours[b].append(a)
-    graph = journeys.sparkSession.sparkContext.broadcast(dict(neighbours))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reached: dict[int, int] = {}
-        for batch in batches:
-            hops = []
-            for start, target in zip(batch["start"].to_pylist(), batch["target"].to_pylist()):
-                if reached.get(start) != 0:
-                    reached = _breadth_first(graph.value, start)
-                hops.append(reached.get(target))
-            yield batch.append_column("hops", pa.array(hops, pa.int32()))
-
-    by_start = journeys.repartition("start").sortWithinPartitions("start")
-    return by_start.mapInArrow(search, f"{journeys.schema.toDDL()}, hops int")
-
-
-def _breadth_first(neighbours: dict[int, list[int]], start: int) -> dict[int, int]:
-    hops, waiting = {start: 0}, deque([start])
-    while waiting:
-        node = waiting.popleft()
-        for other in neighbours.get(node, ()):
-            if other not in hops:
-                hops[other] = hops[node] + 1
-                waiting.append(other)
-    return hops
-
-
-def _search_by_joins(journeys: DataFrame, links: DataFrame) -> DataFrame:
+    journeys = materialize(journeys)
     pair = ["start", "target"]
     steps = materialize(links.toDF("target", "next").unionByName(links.toDF("next", "target")))
     levels = [materialize(journeys.selectExpr("start", "start AS target").distinct())]
