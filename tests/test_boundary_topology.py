@@ -18,6 +18,7 @@ from tests.support.plane import (
     rings_of,
 )
 from tests.support.tables import Sample, rows_of
+from zonewise.operators.overlay import strip_layout
 from zonewise.plans.boundaries.loading import load_neighbourhood_boundaries, validate_boundary_archives
 from zonewise.plans.boundaries.topology import (
     boundary_adjacency,
@@ -154,7 +155,8 @@ def test_repair_leaves_every_covered_point_in_exactly_one_of_its_zones(spark, de
         assert (is_in.sum(axis=0) == was_in.any(axis=0)).all() and (was_in >= is_in).all(), path
 
 
-def test_repair_closes_slivers_but_not_lakes_and_leaves_sound_shapes_alone(spark, tmp_path):
+@pytest.mark.parametrize("points_per_strip", [2000, 2])
+def test_repair_closes_slivers_but_not_lakes_and_leaves_sound_shapes_alone(spark, tmp_path, points_per_strip):
     def in_degrees(*rings):
         return [[(x / 1e5, y / 1e5) for x, y in ring] for ring in rings]
 
@@ -167,7 +169,8 @@ def test_repair_closes_slivers_but_not_lakes_and_leaves_sound_shapes_alone(spark
         [],
     ]
     source = Sample.of(tmp_path, arquivo_limites=[shapes_only("a", layer)]).path
-    south, north, sound, on_top, bow_tie, missing = repair_boundary_coverage(spark, source).orderBy("record").collect()
+    repaired = repair_boundary_coverage(spark, source, points_per_strip=points_per_strip)
+    south, north, sound, on_top, bow_tie, missing = repaired.orderBy("record").collect()
 
     def zones_at(x, y):
         return [row.record for row in (south, north, on_top) if contains(rings_of(row.geometry_wkt), x / 1e5, y / 1e5)]
@@ -176,3 +179,25 @@ def test_repair_closes_slivers_but_not_lakes_and_leaves_sound_shapes_alone(spark
     assert (rings_of(sound.geometry_wkt), sound.area_ratio) == (layer[2], 1)
     assert (bow_tie.polygons, bow_tie.vertices) == (2, 8)
     assert (missing.polygons, missing.geometry_wkt) == (0, None)
+
+
+def test_a_small_zone_inside_a_bow_tie_survives_the_repair(spark, tmp_path):
+    layer = [[[(0, 0), (10, 10), (10, 0), (0, 10), (0, 0)]], [box(1, 4, 2, 6)]]
+    source = Sample.of(tmp_path, arquivo_limites=[shapes_only("a", layer)]).path
+    assert rows_of(repair_boundary_coverage(spark, source).select("record", "area_ratio")) == [(1, 0.96), (2, 1)]
+
+
+def test_strips_hold_equally_many_vertices_of_a_lopsided_layer(spark):
+    town_and_far_district = "transform(sequence(0, 999), n -> named_struct('x', IF(n < 900, n / 1e6, n)))"
+    [cuts] = spark.range(1).select(strip_layout(town_and_far_district, 100)).first()
+    assert cuts == [n / 1e6 for n in range(100, 900, 100)] + [900]
+
+
+def test_rings_with_a_stray_vertex_or_a_tiny_knot(spark, tmp_path):
+    angles = np.linspace(0, 2 * np.pi, 20_000, endpoint=False)
+    circle = list(zip(-49 + 0.01 * np.cos(angles), -25 + 0.01 * np.sin(angles)))
+    x, y = circle[0]
+    knot = [(x + east * 1e-9, y + north * 1e-9) for east, north in [(0, 0), (2, 2), (2, 1), (0, 3)]]
+    rings = [[(0, -25), *circle[1:]], [*circle[:10_000], (0, 0), *circle[10_000:]], knot + circle[1:]]
+    source = Sample.of(tmp_path, arquivo_limites=[shapes_only("a", [[ring + ring[:1]] for ring in rings])]).path
+    assert rows_of(boundary_ring_faults(spark, source).select("record", "crossing_rings")) == [(2, 1), (3, 1)]

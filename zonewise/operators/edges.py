@@ -9,8 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonewise.functions.geometry import steps
+
 EDGE = ["x1", "y1", "x2", "y2"]
 
+_GRID_RATIO = 64
+
 
 def ring_edges(rings: DataFrame, close: bool = True) -> DataFrame:
     """Replace the column ``ring`` by one row per edge. ``close`` joins an open ring's ends."""
@@ -27,9 +31,9 @@ def ring_edges(rings: DataFrame, close: bool = True) -> DataFrame:
 
 
 def polygon_rings(shapes: DataFrame) -> DataFrame:
-    """Replace the column ``geometry`` by one row per ``ring``, with the number of its ``polygon``."""
+    """Replace the column ``geometry`` by one row per ``ring``, with its ``polygon`` and ``ring_number``, from 0."""
     polygons = shapes.selectExpr("* EXCEPT (geometry)", "posexplode_outer(geometry) AS (polygon, rings)")
-    return polygons.selectExpr("* EXCEPT (rings)", "explode_outer(rings) AS ring")
+    return polygons.selectExpr("* EXCEPT (rings)", "posexplode_outer(rings) AS (ring_number, ring)")
 
 
 def cells_along(edges: DataFrame) -> DataFrame:
@@ -53,14 +57,31 @@ def cells_along(edges: DataFrame) -> DataFrame:
     )
 
 
-def crossing_edges(edges: DataFrame, group: list[str]) -> DataFrame:
-    """The ``group`` columns, once or more for every two of a group's edges that cross inside both.
+def self_crossings(rings: DataFrame, group: list[str]) -> DataFrame:
+    """The ``group`` columns that name a ``ring``, once or more for every two of its edges that cross inside both.
 
-    Only edges that pass through the same cell are compared. ``cell_size`` must be constant within a
-    group, and a few times the length of its edges.
+    Only edges that pass through the same cell are compared. Cells are a few times the ring's median edge.
+    Far longer or shorter edges have grids of their own, and two edges meet on the grid of the longer one,
+    so neither a stray vertex nor a finely traced corner crowds the cells of the rest.
     """
-    cell = [*group, "cell_x", "cell_y"]
-    placed = cells_along(edges).selectExpr(*cell, "struct(x1, y1, x2, y2) AS p")
+
+    def level(length: str) -> str:
+        return f"rint(log({_GRID_RATIO}, ({length}) / usual))"
+
+    lengths = f"transform({steps('ring')}, s -> abs(s.a.x - s.b.x) + abs(s.a.y - s.b.y))"
+    scaled = rings.selectExpr(
+        *group,
+        "ring",
+        f"sort_array(array_remove({lengths}, 0D)) AS lengths",
+        "get(lengths, int(size(lengths) / 2)) AS usual",
+        f"array_distinct(transform(lengths, length -> {level('length')})) AS levels",
+    )
+    edges = ring_edges(scaled.drop("lengths"), close=False).selectExpr("*", f"{level('x2 - x1 + abs(y2 - y1)')} AS own")
+    on_grids = edges.selectExpr("*", "explode_outer(levels) AS level").where("level >= own")
+    cell = [*group, "level", "cell_x", "cell_y"]
+    placed = cells_along(on_grids.withColumn("cell_size", F.expr(f"3 * usual * pow({_GRID_RATIO}, level)"))).selectExpr(
+        *cell, "level = own AS at_home", "struct(x1, y1, x2, y2) AS p"
+    )
 
     def straddles(e: str, other: str) -> str:
         sides = (
@@ -69,8 +90,9 @@ def crossing_edges(edges: DataFrame, group: list[str]) -> DataFrame:
         )
         return f"{' * '.join(sides)} < 0"
 
-    pairs = placed.join(placed.withColumnRenamed("p", "q").hint("merge"), cell)
-    side_by_side = pairs.where("p.x1 <= q.x1 AND q.x1 < p.x2")
+    hosts = placed.where("at_home").selectExpr(*cell, "p AS q")
+    pairs = placed.join(hosts.hint("merge"), cell)
+    side_by_side = pairs.where("p.x1 <= q.x2 AND q.x1 <= p.x2 AND (p.x1 <= q.x1 OR NOT at_home)")
     return side_by_side.where(f"{straddles('p', 'q')} AND {straddles('q', 'p')}").select(*group)
 
 

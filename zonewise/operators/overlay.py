@@ -1,7 +1,7 @@
 """Overlaying the shapes of a layer on each other, to measure overlaps or to remove them.
 
-Spark deals a layer's edges into vertical strips of bounded size, so a large layer is spread over
-many tasks. A task cuts its strip at every vertex and crossing. Between two cuts no edges cross, so
+Spark deals a layer's edges into vertical strips with equally many vertices, so a large layer is spread
+over many tasks. A task cuts its strip at every vertex and crossing. Between two cuts no edges cross, so
 they divide that slab into trapezoids, each wholly inside or outside every shape by the even-odd rule.
 """
 
@@ -21,16 +21,13 @@ NOBODY = 0
 
 
 def strip_layout(points: str, points_per_strip: int = POINTS_PER_STRIP) -> Column:
-    """``struct<strips, west, width>`` for a layer, from the SQL array of all its points.
+    """The ascending longitudes at which to cut a layer into strips, from the SQL array of all its points.
 
-    The strips span the bulk of the points and the outer two are unbounded, so a stray far-off
-    vertex does not squeeze all others into one strip.
+    They are quantiles, so a strip holds at most ``points_per_strip`` vertices between its two cuts,
+    however lopsided the layer is.
     """
-    strips = f"ceil(size(xs) / {points_per_strip})"
-    west, east = "get(xs, int(size(xs) * 0.02))", "get(xs, int(size(xs) * 0.98))"
-    width = f"greatest(try_divide({east} - {west}, {strips}), 1e-6)"
-    layout = f"named_struct('strips', {strips}, 'west', {west}, 'width', {width})"
-    return F.expr(f"transform(array(sort_array({points}.x)), xs -> {layout})[0]")
+    every_nth = f"(x, place) -> place > 0 AND place % {points_per_strip} = 0"
+    return F.expr(f"array_distinct(filter(sort_array({points}.x), {every_nth}))")
 
 
 def shared_areas(shapes: DataFrame, layer: str) -> DataFrame:
@@ -46,30 +43,31 @@ def exclusive_borders(shapes: DataFrame, layer: str, decimals: int) -> DataFrame
     """The borders that remain when every spot goes to the covering shape of lowest ``precedence``.
 
     Each row is a piece ``x1, y1, x2, y2`` of the original ``edge``, rounded to ``decimals``, with the
-    shapes ``below`` and ``above`` it, or ``NOBODY``. Vertical borders are left out, since the others
-    imply them.
+    shapes ``below`` and ``above`` it, or ``NOBODY``, and the number and bounds of its ``strip``. Vertical
+    borders are left out, since the others imply them.
     """
 
     def borders(key: tuple[pa.Scalar, ...], strip: pa.Table) -> pa.Table:
         pieces = _borders(strip, decimals)
-        return pa.table({"layer": pa.repeat(key[0], len(pieces["edge"])), **pieces})
+        cuts = {name: np.round(strip[name][0].as_py(), decimals) for name in ("strip_west", "strip_east")}
+        origin = {"layer": key[0], "strip": key[1], **cuts}
+        return pa.table({name: pa.repeat(value, len(pieces["edge"])) for name, value in origin.items()} | pieces)
 
-    piece = "layer string, edge bigint, below int, above int, x1 double, y1 double, x2 double, y2 double"
+    piece = """layer string, strip int, strip_west double, strip_east double,
+        edge bigint, below int, above int, x1 double, y1 double, x2 double, y2 double"""
     return _strips(shapes, layer).applyInArrow(borders, piece).withColumnRenamed("layer", layer)
 
 
 def _strips(shapes: DataFrame, layer: str) -> GroupedData:
-    def strip_at(x: str, slack: float) -> str:
-        return f"least(layout.strips - 1, greatest(0, floor(({x} - layout.west) / layout.width + {slack})))"
-
     edges = ring_edges(shapes.selectExpr("* EXCEPT (rings)", "explode_outer(rings) AS ring")).where("x1 < x2")
+    first, last = "size(filter(layout, cut -> cut <= x1))", "size(filter(layout, cut -> cut < x2))"
     return (
-        edges.selectExpr("*", f"explode(sequence({strip_at('x1', -1e-6)}, {strip_at('x2', 1e-6)})) AS strip")
+        edges.selectExpr("*", f"explode_outer(sequence({first}, {last})) AS strip")
         .selectExpr(
             "* EXCEPT (layout)",
             "xxhash64(x1, y1, x2, y2) AS edge",
-            "IF(strip = 0, double('-inf'), layout.west + strip * layout.width) AS strip_west",
-            "IF(strip = layout.strips - 1, double('inf'), layout.west + (strip + 1) * layout.width) AS strip_east",
+            "coalesce(get(layout, strip - 1), double('-inf')) AS strip_west",
+            "coalesce(get(layout, strip), double('inf')) AS strip_east",
         )
         .groupBy(layer, "strip")
     )

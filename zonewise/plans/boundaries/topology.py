@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonewise.functions.distance import METRES_PER_LATITUDE
-from zonewise.functions.geometry import enclosed_area, steps, to_wkt, vertex_count
-from zonewise.operators.edges import crossing_edges, ring_edges, shared_edges
+from zonewise.functions.geometry import enclosed_area, to_wkt, vertex_count
+from zonewise.operators.edges import ring_edges, self_crossings, shared_edges
 from zonewise.operators.outlines import trace_outlines
 from zonewise.operators.overlay import POINTS_PER_STRIP, exclusive_borders, shared_areas, strip_layout
 from zonewise.operators.simplify import simplify_layers
@@ -36,9 +36,7 @@ def boundary_ring_faults(spark: SparkSession, source: Source) -> DataFrame:
         "size(ring) < 4 OR ring[0] != element_at(ring, -1) AS broken",
     ).where("no_shape OR repeated > 0 OR broken")
 
-    perimeter = f"aggregate({steps('ring')}, 0D, (sum, s) -> sum + abs(s.a.x - s.b.x) + abs(s.a.y - s.b.y))"
-    edges = ring_edges(rings.selectExpr("*", f"3 * {perimeter} / size(ring) AS cell_size"), close=False)
-    tangled = crossing_edges(edges, [*RECORD, "ring_number"]).distinct()
+    tangled = self_crossings(rings, [*RECORD, "ring_number"]).distinct()
     return (
         plain_faults.unionByName(tangled, allowMissingColumns=True)
         .groupBy(*RECORD)
@@ -103,17 +101,18 @@ def repair_boundary_coverage(
     with the delivered one, and a record left without any has no ``geometry_wkt``.
     """
     archives = reproject_archives(grade_archives(delivered(Sources.of(spark, source))))
-    shapes = checkpoint(
-        _shapes_in_strips(archives, points_per_strip).select(
-            "caminho",
-            "shape",
-            "rings",
-            "layout",
-            F.expr("attributes['nome'] AS nome"),
-            enclosed_area("rings").alias("area"),
+    drawn = checkpoint(
+        _shapes_in_strips(archives, points_per_strip).selectExpr(
+            "caminho", "shape", "rings", "layout", "attributes['nome'] AS nome"
         )
     )
-    borders = exclusive_borders(shapes.drop("nome").withColumnRenamed("area", "precedence"), "caminho", decimals=10)
+    # The area that a shape covers. Its signed area would not do, since the lobes of a bow tie cancel.
+    areas = shared_areas(drawn.drop("nome"), "caminho").where("shape_a = shape_b")
+    own_areas = checkpoint(areas.selectExpr("caminho", "shape_a AS shape", "area"))
+    shapes = drawn.join(own_areas.hint("merge"), ["caminho", "shape"], "left").fillna({"area": 0.0})
+    # Single precision lets equal shapes tie despite rounding.
+    ranked = shapes.selectExpr("* EXCEPT (nome, area)", "float(area) AS precedence")
+    borders = exclusive_borders(ranked, "caminho", decimals=10)
     outlines = trace_outlines(borders, "caminho", sliver_width_m / METRES_PER_LATITUDE)
     return (
         shapes.drop("rings", "layout")
