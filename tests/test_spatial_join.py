@@ -12,8 +12,9 @@ from tests.support.archives import box
 from tests.support.plane import contains, distance_to_segment, edges_of
 from zonewise.functions.geometry import GEOMETRY_TYPE
 from zonewise.operators.proximity import distance_to_outline, outlines_within
+from zonewise.operators.radius import totals_within
 from zonewise.operators.raster import join_first_approximately
-from zonewise.operators.spatial_join import ZoneIndex
+from zonewise.operators.spatial_join import ZoneIndex, zones_near
 
 BOTH_STRATEGIES = pytest.mark.parametrize("broadcast_bytes", [2**30, 0], ids=["broadcast", "shuffled"])
 
@@ -82,6 +83,31 @@ def test_borders_holes_and_overlaps(spark, broadcast_bytes):
     assert matches(index.join_first(points_of(spark, expected))) == [zones[:1] for zones in expected.values()]
 
 
+@pytest.mark.parametrize("strategy", ["broadcast", "shuffled", "raster", "even_odd"])
+def test_holes_that_overlap_or_stick_out(spark, strategy):
+    def small(*sides):
+        return box(*(side / 64 for side in sides))
+
+    holed = [small(0, 0, 8, 8), small(1, 1, 4, 4), small(3, 3, 5, 5), small(6, 1, 10, 2)]
+    zones = zones_of(spark, [[holed, [small(1.25, 1.25, 2, 2)]]])
+    plain, island, in_both_holes, beyond, in_one_hole = (7, 7), (1.5, 1.5), (3.5, 3.5), (9, 1.5), (2.5, 2.5)
+    points = points_of(spark, [(x / 64, y / 64) for x, y in (plain, island, in_both_holes, beyond, in_one_hole)])
+    if strategy == "raster":
+        joined = join_first_approximately(points, zones, 50)
+    else:
+        index = ZoneIndex.build(zones, 0 if strategy == "shuffled" else 2**30, even_odd=strategy == "even_odd")
+        joined = index.join_all(points)
+    doubtful = [0] if strategy == "even_odd" else [None]
+    assert matches(joined) == [[0], [0], doubtful, doubtful, [None]]
+
+
+def test_only_zones_far_from_all_points_are_left_out_of_an_index(spark):
+    straddling, large, far = box(-0.1, -0.1, 0.1, 0.1), box(-9, -9, 9, 9), box(5, 5, 5.1, 5.1)
+    zones = zones_of(spark, [[[straddling]], [[large]], [[far]], [[box(400, 0, 400.2, 0.2)]]])
+    kept = zones_near(zones, points_of(spark, [(0.05, 0.05), (400.1, 0.1), (None, math.nan)]))
+    assert sorted(row.number for row in kept.collect()) == [0, 1, 3]
+
+
 @BOTH_STRATEGIES
 def test_zones_of_very_different_sizes(spark, broadcast_bytes):
     chance = random.Random(1)
@@ -145,3 +171,14 @@ def test_distance_to_a_named_outline(spark, district):
     )
     expected = {n: metres[n, n % 2] for n in range(len(points))}
     assert dict(rows.select("id", "distance_m").collect()) == pytest.approx(expected, abs=1e-6)
+
+
+def test_totals_within_a_radius_of_sites_among_dense_points(spark):
+    chance = np.random.default_rng(0)
+    points = chance.normal((-49, -25), 0.001, (40, 2)).repeat(100, axis=0) + chance.normal(0, 2e-5, (4000, 2))
+    sites = np.vstack([chance.normal((-49, -25), 0.002, (100, 2)), [(0, 0), (0, 0)]])
+    near = np.linalg.norm((sites[:, None] - points) * (100500, 110800), axis=2) <= 200
+    counted = points_of(spark, [*points, (math.nan, 1)]).selectExpr("* EXCEPT (id)", "1 AS points", "id AS last")
+    found = totals_within(points_of(spark, sites), counted, 200, points="sum", last="max").orderBy("id")
+    expected = [(row.sum(), np.flatnonzero(row)[-1]) if row.any() else (None, None) for row in near]
+    assert found.select("points", "last").collect() == expected

@@ -42,14 +42,17 @@ def _rasterize(zones: DataFrame, pixel: float) -> DataFrame:
     # In these units the centres of pixels are whole numbers.
     in_pixels = {name: F.expr(f"{name} / {pixel}D - 0.5D") for name in ("x1", "y1", "x2", "y2")}
     edges = ring_edges(polygon_rings(zones.selectExpr(zone, "geometry"))).withColumns(in_pixels)
+    ring_row = ["pixel_y", "ring_number", "polygon", "zone"]
     crossings = (
         edges.where("ceil(y1) != ceil(y2)")
         .selectExpr("*", "explode(sequence(ceil(least(y1, y2)), ceil(greatest(y1, y2)) - 1)) AS pixel_y")
-        .selectExpr("zone", "polygon", "pixel_y", "ceil(x1 + (x2 - x1) * (pixel_y - y1) / (y2 - y1)) AS first")
+        .selectExpr(*ring_row, "ceil(x1 + (x2 - x1) * (pixel_y - y1) / (y2 - y1)) AS first")
     )
-    along_row = "OVER (PARTITION BY pixel_y, polygon, zone ORDER BY first)"
+    along_row = f"OVER (PARTITION BY {', '.join(ring_row)} ORDER BY first)"
     spans = crossings.selectExpr(
         "*", f"lead(first) {along_row} - 1 AS last", f"row_number() {along_row} % 2 = 1 AS enters"
     )
-    masks = range_masks(spans.where("enters").drop("polygon", "enters"))
+    ring_masks = range_masks(spans.where("enters").drop("enters"))
+    without_holes = F.expr("bit_or(IF(ring_number = 0, mask, 0)) & ~bit_or(IF(ring_number = 0, 0, mask)) AS mask")
+    masks = ring_masks.groupBy("pixel_y", "block", "zone", "polygon").agg(without_holes)
     return masks.groupBy("pixel_y", "block").agg(F.expr("sort_array(collect_list(struct(zone, mask))) AS layers"))

@@ -5,9 +5,10 @@ settled by the join alone. A border cell carries only the few edges that pass th
 gets a grid that suits its own size, so one huge zone neither bloats the index nor coarsens the
 cells of the others.
 
-Containment follows the even-odd rule, along a bent ray: north from the point to the top of its
-cell, then west along that grid line. The crossings west of the cell are the same for all of the
-cell's points, and are counted once, when the index is built. Points on an edge are outside.
+A polygon contains the points that are inside its outer ring and outside all its holes. Each ring is
+tested by counting crossings along a bent ray: north from the point to the top of its cell, then west
+along that grid line. The crossings west of the cell are the same for all of the cell's points, and
+are counted once, when the index is built. Points on an edge are outside.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ POINT = ["longitude", "latitude"]
 # Grid g has cells of 2**(3g - 18) degrees. Dividing a coordinate by a power of two is exact.
 _GRIDS, _GRID_STEP, _FINEST_LEVEL = 16, 3, -18
 _MOST_CELLS_FROM_ORIGIN = 2**28
-_CELL_BYTES, _EDGE_BYTES = 120, 64
+_CELL_BYTES, _EDGE_BYTES = 140, 64
+_GROUPED_BY_ONE_TASK_BYTES = 2**23
 
 
 @dataclass(frozen=True)
@@ -44,9 +46,12 @@ class ZoneIndex:
     broadcast_bytes: float
 
     @classmethod
-    def build(cls, zones: DataFrame, broadcast_bytes: float = BROADCAST_BYTES) -> ZoneIndex:
-        """Index ``zones``: a ``geometry`` column, and attributes that together identify a zone."""
-        return cls._measured(_cut_into_cells(zones), broadcast_bytes)
+    def build(cls, zones: DataFrame, broadcast_bytes: float = BROADCAST_BYTES, even_odd: bool = False) -> ZoneIndex:
+        """Index ``zones``: a ``geometry`` column, and attributes that together identify a zone.
+
+        With ``even_odd``, a polygon contains what lies inside an odd number of its rings, whatever their order.
+        """
+        return cls._measured(_cut_into_cells(zones, even_odd), broadcast_bytes)
 
     @classmethod
     def _measured(cls, cells: DataFrame, broadcast_bytes: float) -> ZoneIndex:
@@ -90,14 +95,11 @@ class ZoneIndex:
 
     def _probe(self, points: DataFrame) -> DataFrame:
         """Add ``_zones``, the array of zones that contain the point, with one broadcast lookup per grid."""
-        # The index is known to be small, so one task groups it without a shuffle.
-        by_cell = (
-            self.cells.coalesce(1)
-            .groupBy("cell")
-            .agg(
-                F.expr("collect_set(zone) FILTER (WHERE size(edges) = 0)"),
-                F.expr("collect_list(struct(zone, crossings, edges)) FILTER (WHERE size(edges) > 0)"),
-            )
+        cells = self.cells.coalesce(1) if self.size_bytes <= _GROUPED_BY_ONE_TASK_BYTES else self.cells
+        part, filled = "struct(zone, polygon)", "size(edges) = 0 AND NOT hole"
+        by_cell = cells.groupBy("cell").agg(
+            F.expr(f"collect_list({part}) FILTER (WHERE {filled})"),
+            F.expr(f"collect_list(struct({part} AS part, hole, crossings, edges)) FILTER (WHERE NOT ({filled}))"),
         )
         joined, found, helpers = points, [], []
         for grid in self.grids:
@@ -105,15 +107,19 @@ class ZoneIndex:
             # On a plain unique key Spark would underestimate the result, and might then broadcast the points.
             same_cell = F.expr(f"-{cell} = -{_cell_of_point(grid)}")
             joined = joined.join(F.broadcast(by_cell.toDF(cell, whole, cut)), same_cell, "left")
-            containing = f"filter({cut}, p -> {_contains('p.crossings', 'p.edges')}).zone"
-            found.append(f"IF(size({cut}) > 0, array_union({whole}, {containing}), coalesce({whole}, array()))")
+            contains = _contains("p.crossings", "p.edges")
+            around = f"{whole} || filter({cut}, p -> NOT p.hole AND {contains}).part"
+            holed = f"filter({cut}, p -> p.hole AND ({contains}) IS NOT FALSE).part"
+            found.append(f"IF(size({cut}) > 0, array_except({around}, {holed}).zone, coalesce({whole}.zone, array()))")
             helpers += [cell, whole, cut]
-        return joined.selectExpr(f"* EXCEPT ({', '.join(helpers)})", f"{' || '.join(found)} AS _zones")
+        return joined.selectExpr(f"* EXCEPT ({', '.join(helpers)})", f"array_distinct({' || '.join(found)}) AS _zones")
 
     def _shuffle(self, points: DataFrame, first_only: bool) -> DataFrame:
         """Test each distinct point once, and hand the answer back to all rows that are piled on it."""
         candidates = self._with_cells(points.select(*POINT).distinct()).join(self.cells.hint("merge"), "cell")
-        inside = candidates.where(_contains("crossings", "edges")).select(*POINT, "zone")
+        contains = _contains("crossings", "edges")
+        met = candidates.where(f"IF(hole, ({contains}) IS NOT FALSE, {contains})").groupBy(*POINT, "zone", "polygon")
+        inside = met.agg(F.bool_or("hole").alias("in_hole")).where("NOT in_hole").select(*POINT, "zone")
         matches = inside.groupBy(*POINT).agg(F.min("zone").alias("zone")) if first_only else inside.distinct()
         return lookup(points, matches, POINT, hot=find_hot_keys(points, *POINT)).select(*points.columns, "zone.*")
 
@@ -121,6 +127,29 @@ class ZoneIndex:
         return points.selectExpr("*", f"explode(array({', '.join(map(_cell_of_point, self.grids))})) AS cell")
 
 
+def zones_near(zones: DataFrame, points: DataFrame) -> DataFrame:
+    """Leave out zones that lie in no half-degree tile with a point, before the work of indexing them.
+
+    The globe has about 260,000 such tiles, which bounds their broadcast.
+    """
+
+    def tile(degrees: str, limit: int) -> str:
+        return f"floor(2 * least({limit}, greatest(-{limit}, {degrees})))"
+
+    occupied = points.selectExpr(f"{tile('longitude', 180)} AS x", f"{tile('latitude', 90)} AS y").distinct()
+    # A zone of at most two tiles each way is filed under its south-western one.
+    corners = occupied.selectExpr("explode(array(x - 1, x)) AS _west", "y")
+    corners = corners.selectExpr("_west", "explode(array(y - 1, y)) AS _south", "true AS _near").distinct()
+    xs, ys = (f"flatten(flatten(geometry)).{axis}" for axis in "xy")
+    boxed = zones.selectExpr(
+        "*",
+        f"{tile(f'array_min({xs})', 180)} AS _west",
+        f"{tile(f'array_min({ys})', 90)} AS _south",
+        f"{tile(f'array_max({xs})', 180)} > _west + 1 OR {tile(f'array_max({ys})', 90)} > _south + 1 AS _large",
+    )
+    return boxed.join(F.broadcast(corners), ["_west", "_south"], "left").where("_near OR _large").select(*zones.columns)
+
+
 def _cell_key(grid: int | str, x: str, y: str) -> str:
     """SQL that packs a grid's number and a position in cells into one bigint; null off the grid."""
     return f"""IF(abs({x}) < {_MOST_CELLS_FROM_ORIGIN} AND abs({y}) < {_MOST_CELLS_FROM_ORIGIN},
@@ -153,8 +182,8 @@ def _contains(crossings: str, edges: str) -> str:
         ELSE int({side} < 0) + e.starts_above END) % 2 = 1"""
 
 
-def _cut_into_cells(zones: DataFrame) -> DataFrame:
-    """One row per polygon and cell it reaches: ``cell``, ``zone``, ``crossings`` to the west, ``edges``."""
+def _cut_into_cells(zones: DataFrame, even_odd: bool) -> DataFrame:
+    """One row per ring and ``cell`` it reaches, with its ``crossings`` to the west and its ``edges`` there."""
     zone = f"struct({', '.join(name for name in zones.columns if name != 'geometry')})"
     placed = zones.selectExpr(
         f"{zone} AS zone",
@@ -166,11 +195,12 @@ def _cut_into_cells(zones: DataFrame) -> DataFrame:
     starts_above, ends_above = (f"({y} >= (cell_y + 1) * cell_size)" for y in ("y1", "y2"))
     cuts_top = f"{starts_above} != {ends_above}"
     edge = f"struct(x1, y1, x2, y2, int({starts_above}) AS starts_above, int({cuts_top}) AS cuts_top)"
-    along_row = "PARTITION BY cell_y, polygon, zone ORDER BY cell_x"
+    rings = polygon_rings(placed).withColumn("ring_number", F.lit(0) if even_odd else F.col("ring_number"))
+    along_row = "PARTITION BY cell_y, ring_number, polygon, zone ORDER BY cell_x"
     cuts = f"count_if({cuts_top} AND cell_x = last_x)"
     # One sorted sweep along each row of the grid; the last edge of a border cell speaks for the cell.
     border = (
-        cells_along(ring_edges(polygon_rings(placed)))
+        cells_along(ring_edges(rings))
         .selectExpr(
             "*",
             f"collect_list({edge}) OVER ({along_row} RANGE CURRENT ROW) AS edges",
@@ -185,6 +215,8 @@ def _cut_into_cells(zones: DataFrame) -> DataFrame:
     return filled.selectExpr(
         f"{_cell_key('grid', 'x', 'cell_y')} AS cell",
         "zone",
+        "polygon",
+        "ring_number > 0 AS hole",
         "zone_bytes",
         "IF(x = cell_x, cuts_so_far - cuts, cuts_so_far) AS crossings",
         "IF(x = cell_x, edges, array()) AS edges",

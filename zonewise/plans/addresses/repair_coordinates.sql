@@ -1,4 +1,4 @@
--- uses: graded_addresses, boundary_edges, boundary_features
+-- uses: graded_addresses, boundary_edges, boundary_rings, boundary_features
 WITH outside AS (
     SELECT id, latitude, longitude FROM graded_addresses WHERE verdict = 'FORA DE CURITIBA'
 ), attempts AS (
@@ -8,9 +8,13 @@ WITH outside AS (
 ), met AS (
     SELECT *, (x2 - x1) * (y - y1) - (y2 - y1) * (x - x1) AS side
     FROM attempts JOIN boundary_edges ON y BETWEEN y1 AND y2 WHERE isfinite(x)
+), rings AS (
+    SELECT id, attempt, repair, x, y, camada, objectid, ring, count_if(side > 0 AND y < y2) % 2 = 1 AS odd,
+        bool_or(side = 0 AND x BETWEEN least(x1, x2) AND greatest(x1, x2)) AS on_ring
+    FROM met GROUP BY ALL
 ), inside AS (
-    SELECT id, attempt, repair, x, y, camada, objectid FROM met GROUP BY ALL
-    HAVING count_if(side > 0 AND y < y2) % 2 = 1 AND NOT bool_or(side = 0 AND x BETWEEN least(x1, x2) AND greatest(x1, x2))
+    SELECT id, attempt, repair, x, y, camada, objectid, polygon FROM rings JOIN boundary_rings USING (camada, objectid, ring)
+    WHERE odd OR on_ring GROUP BY ALL HAVING NOT bool_or(hole OR on_ring)
 ), repaired AS (
     SELECT DISTINCT ON (id) id, repair, x, y, name
     FROM inside JOIN boundary_features USING (camada, objectid) WHERE official ORDER BY id, attempt, objectid

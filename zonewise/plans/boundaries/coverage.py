@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from zonewise.functions.geometry import to_geojson
 from zonewise.functions.text import sentence_case
-from zonewise.operators.spatial_join import POINT, ZoneIndex
+from zonewise.operators.spatial_join import POINT, ZoneIndex, zones_near
 from zonewise.plans.addresses.grading import Grader, addresses
 from zonewise.plans.boundaries.loading import NEIGHBOURHOOD_LAYER, city_records, delivered_records, layer_features
 from zonewise.plans.boundaries.zones import NEIGHBOURHOOD_KIND
@@ -20,7 +20,8 @@ from zonewise.workspace import materialize
 def _locate_in_records(sources: Sources, records: DataFrame) -> DataFrame:
     # Delivered rings may be tangled or misdirected, so the even-odd rule runs over all of a record's at once.
     zones = records.selectExpr("caminho", "record", "bairro_coordenada", "array(rings) AS geometry")
-    return ZoneIndex.build(zones).join_all(addresses(sources).select("id", *POINT)).drop(*POINT)
+    points = addresses(sources).select("id", *POINT)
+    return ZoneIndex.build(zones_near(zones, points), even_odd=True).join_all(points).drop(*POINT)
 
 
 def _delivered_neighbourhoods(sources: Sources) -> DataFrame:
