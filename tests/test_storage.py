@@ -57,6 +57,13 @@ def test_replacing_partitions_can_empty_one_and_removes_no_file(table, rows):
     assert [Path(folder).parent.name for folder in table.superseded()] == ["month=2026-06-01"]
 
 
+def test_a_plain_read_cannot_mix_loads_and_files_do_not_multiply_with_tasks(spark, table):
+    for _ in range(2):
+        table.replace(spark.range(64, numPartitions=16).selectExpr("id", f"add_months('{MAY}', int(id % 2)) AS month"))
+    assert spark.read.schema("id long").parquet(table.path).count() == 0
+    assert (table.read().count(), len(table.read().inputFiles())) == (64, 2)
+
+
 def test_upsert_replaces_all_rows_of_a_key_and_skips_a_repeated_batch(table, rows):
     table.upsert(rows((1, MAY, "a"), (1, MAY, "b"), (2, MAY, "c"), (3, JUNE, "d")), "id", batch=0)
     table.upsert(rows((1, MAY, "new")), "id", batch=1)
@@ -80,6 +87,7 @@ def test_the_catalog_view_follows_every_write(spark, table, rows):
         table.replace(rows((1, MAY, "a"), (2, JUNE, "b")))
         table.replace_partitions(rows((3, JUNE, "c")), [JUNE])
     assert rows_of(spark.table("default.notes")) == [(1, MAY, "a"), (3, JUNE, "c")]
+    assert sorted(spark.table("default.notes").inputFiles()) == sorted(table.read().inputFiles())
 
 
 def test_sources_are_read_from_the_catalog_and_conformed(spark):

@@ -1,9 +1,10 @@
 """Parquet output tables whose writes take effect completely or not at all.
 
 Spark's overwrite mode deletes a table before it knows that the new rows can be computed. Here every
-write goes to new ``load=<id>`` folders instead, and then a small file in ``_commits`` names the
+write goes to new folders in ``_loads`` instead, and then a small file in ``_commits`` names the
 folders that make up the table. A run that fails or is stopped leaves the table as it was, and
-nothing that an earlier run wrote is ever changed or removed. A table has one writer at a time.
+nothing that an earlier run wrote is ever changed or removed. Readers skip names that begin with an
+underscore, so a plain read of the folder cannot mix loads. A table has one writer at a time.
 
 If the session setting ``zonewise.namespace`` is made, each write also points a catalog view of the
 table's name at its current folders, for dashboards and SQL users.
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonewise.operators.columns import conform, ddl
-from zonewise.sources.files import Folder
+from zonewise.sources.files import Folder, escape_glob
 from zonewise.workspace import materialize_measuring, observed
 
 log = logging.getLogger(__name__)
@@ -46,6 +47,7 @@ class StoredTable:
         self.partition_by = partition_by
         self._folder = Folder(spark, f"{output}/{name}")
         self.path = self._folder.path
+        self._loads = Folder(spark, f"{self.path}/_loads")
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -66,8 +68,19 @@ class StoredTable:
         if not commit["version"]:
             raise FileNotFoundError(f"table {self.path} has not been written yet")
         folders = commit["folders"] if partitions is None else self._among(commit["folders"], partitions)
-        reader = self.spark.read.schema(ddl(commit["columns"])).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).selectExpr(*commit["columns"])
+        reader = self.spark.read.schema(ddl(commit["columns"])).option("basePath", self._loads.path)
+        return reader.parquet(*(f"{self._loads.path}/{folder}" for folder in folders)).selectExpr(*commit["columns"])
+
+    def last_written(self) -> list[str]:
+        """The partitions that got rows in the latest write."""
+        commit = self._latest()
+        newest = (folder for folder in commit["folders"] if f"/load=v{commit['version']}-" in folder)
+        return [folder.split("/")[0].removeprefix(f"{self.partition_by}=") for folder in newest]
+
+    def stage(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """Compute ``rows`` once, and tell which partitions they belong to."""
+        staged, found = materialize_measuring(rows, partitions=f"collect_set(string({self.partition_by}))")
+        return staged, found["partitions"]
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table."""
@@ -84,7 +97,7 @@ class StoredTable:
 
     def accumulate(self, rows: DataFrame, fold: Callable[[DataFrame], DataFrame], batch: int) -> int:
         """Fold ``rows`` into their partitions, by an aggregation that can be applied to its own result."""
-        new, touched = self._stage(fold(rows))
+        new, touched = self.stage(fold(rows))
         merged = fold(self.read(touched).unionByName(new)) if self.exists() else new
         return self.replace_partitions(merged, touched, batch)
 
@@ -100,7 +113,7 @@ class StoredTable:
         A key must stay in its partition. ``changes`` are read exactly once, even in a batch that is
         skipped, which is what a stateful stream requires.
         """
-        changes, touched = self._stage(changes)
+        changes, touched = self.stage(changes)
         if not self.exists():
             return self._write(to_rows(changes), [], batch)
         if not touched and batch is None:
@@ -112,10 +125,9 @@ class StoredTable:
         """Create or replace a catalog view of the table as it is now."""
         commit = self._latest()
         if commit["folders"]:
-            levels = (f"'{column}=' || string({column})" for column in (self.partition_by, "load") if column)
-            is_current = f"concat_ws('/', {', '.join(levels)}) IN ({', '.join(map(repr, commit['folders']))})"
+            current = f"{escape_glob(self._loads.path)}/{{{','.join(commit['folders'])}}}"
             columns = ", ".join(f"CAST({name} AS {kind}) AS {name}" for name, kind in commit["columns"].items())
-            query = f"SELECT {columns} FROM parquet.`{self.path}` WHERE {is_current}"
+            query = f"SELECT {columns} FROM parquet.`{current}` WITH ('basePath' = {self._loads.path!r})"
         else:
             columns = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in commit["columns"].items())
             query = f"SELECT {columns} WHERE false"
@@ -123,8 +135,8 @@ class StoredTable:
 
     def superseded(self) -> list[str]:
         """The folders that are no longer part of the table, for a retention job to clear."""
-        on_disk = self._folder.glob("*/load=*" if self.partition_by else "load=*")
-        return [f"{self.path}/{folder}" for folder in sorted(set(on_disk) - set(self._latest()["folders"]))]
+        on_disk = self._loads.glob("*/load=*" if self.partition_by else "load=*")
+        return [f"{self._loads.path}/{folder}" for folder in sorted(set(on_disk) - set(self._latest()["folders"]))]
 
     def _latest(self) -> dict[str, Any]:
         commit = self._folder.last_match("_commits/*.json")
@@ -136,10 +148,6 @@ class StoredTable:
         names = {f"{self.partition_by}={value}" for value in partitions}
         return [folder for folder in folders if folder.split("/")[0] in names]
 
-    def _stage(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
-        staged, found = materialize_measuring(rows, partitions=f"collect_set(string({self.partition_by}))")
-        return staged, found["partitions"]
-
     def _write(self, rows: DataFrame, kept: list[str], batch: int | None = None) -> int:
         if self.is_done(batch):
             return 0
@@ -149,12 +157,15 @@ class StoredTable:
         if kept:
             rows = conform(rows, previous["columns"], f"the addition to {self.name}")
 
-        counted, written = observed(rows, rows="count(*)")
+        # Rebalancing gives each partition a few files of a good size, however many tasks computed the rows.
+        arranged = rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+        counted, written = observed(arranged, rows="count(*)")
         if self.partition_by:
-            counted.withColumn("load", F.lit(load)).write.parquet(self.path, "append", [self.partition_by, "load"])
-            folders = self._folder.glob(f"*/load={load}")
+            loaded = counted.withColumn("load", F.lit(load))
+            loaded.write.parquet(self._loads.path, "append", [self.partition_by, "load"])
+            folders = self._loads.glob(f"*/load={load}")
         else:
-            counted.write.parquet(f"{self.path}/load={load}")
+            counted.write.parquet(f"{self._loads.path}/load={load}")
             folders = [f"load={load}"]
 
         commit = {
