@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonewise.operators.joins import lookup
+from zonewise.operators.joins import find_hot_keys, lookup
 from zonewise.plans.addresses.grading import IS_LOCATED, Grader, addresses
 from zonewise.plans.addresses.names import suggest_names
 from zonewise.sources.catalog import Source, Sources
@@ -72,7 +72,9 @@ def _scored(sources: Sources) -> DataFrame:
     names = _tally(training.select(*head_start.columns).union(head_start), "bairro_chave").withColumns(city)
     lift = f"zip_with({_shares('tally', 'prior')}, prior, (share, usual) -> share / usual) AS name_lift"
 
-    clues = lookup(lookup(examples, names.selectExpr("bairro_chave", lift), "bairro_chave"), by_code, "cep")
+    clues = examples
+    for key, learned in (("bairro_chave", names.selectExpr("bairro_chave", lift)), ("cep", by_code)):
+        clues = lookup(clues, learned, key, hot=find_hot_keys(examples, key))
     by_place = "coalesce(by_code, prior)"
     return clues.withColumns(city).selectExpr(
         "id",

@@ -24,6 +24,7 @@ from zonewise.plans.addresses.grading import (
     graded_addresses,
     locate_two_layers,
 )
+from zonewise.plans.addresses.repair import DEFAULT_POINT_CODES
 from zonewise.plans.boundaries.zones import IN_NEIGHBOURHOOD_LAYER, IS_OFFICIAL, features, zones
 from zonewise.sources.catalog import Source, Sources
 from zonewise.workspace import materialize
@@ -113,7 +114,7 @@ def divergence_border_hops(spark: SparkSession, source: Source) -> DataFrame:
     return lookup(mistaken, materialize(fewest), ["objectid", "bairro_original"]).select(*columns, "hops")
 
 
-def stacked_coordinates(spark: SparkSession, source: Source, min_postal_codes: int = 5) -> DataFrame:
+def stacked_coordinates(spark: SparkSession, source: Source, min_postal_codes: int = DEFAULT_POINT_CODES) -> DataFrame:
     """Default points onto which unrelated addresses were piled, recognised by their many postal codes."""
     sources = Sources.of(spark, source)
     cleaned = computed_once(addresses(sources).select("latitude", "longitude", "cep", name_key("bairro").alias("name")))

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from zonewise.functions.distance import NEGLIGIBLE_M
 from zonewise.functions.text import name_key
 from zonewise.operators.columns import computed_once
-from zonewise.operators.joins import lookup
+from zonewise.operators.joins import find_hot_keys, lookup
 from zonewise.operators.proximity import outlines_within
 from zonewise.operators.ranking import first_per_key
+from zonewise.operators.spatial_join import POINT
 from zonewise.plans.addresses.grading import IS_LOCATED, Grader, addresses
 from zonewise.plans.addresses.names import suggest_names
 from zonewise.plans.boundaries.zones import neighbourhood_zones
@@ -29,6 +30,9 @@ NEARBY_M = 500.0
 MIN_CODE_ADDRESSES = 3
 MIN_CODE_SHARE = 0.8
 
+# A point with this many postal codes is a default that unrelated addresses were given.
+DEFAULT_POINT_CODES = 5
+
 
 def _placed(grader: Grader) -> DataFrame:
     return grader.official_index.join_first(addresses(grader.sources))
@@ -52,11 +56,14 @@ def _first_repairs(outside: DataFrame, grader: Grader) -> DataFrame:
 
 
 def _nearest_zones(outside: DataFrame, sources: Sources, radius_m: float) -> DataFrame:
-    near = outlines_within(outside, neighbourhood_zones(sources), radius_m + NEGLIGIBLE_M)
-    tied = near.selectExpr("*", "min(distance_m) OVER (PARTITION BY id) AS least_m").where(
+    """Each distinct point is measured once, however many addresses are piled on it."""
+    outside = materialize(outside)
+    near = outlines_within(outside.select(*POINT).distinct(), neighbourhood_zones(sources), radius_m + NEGLIGIBLE_M)
+    tied = near.selectExpr("*", "min(distance_m) OVER (PARTITION BY longitude, latitude) AS least_m").where(
         f"least_m <= {radius_m} AND distance_m <= least_m + {NEGLIGIBLE_M}"
     )
-    return first_per_key(tied, ["id"], "objectid").selectExpr(
+    nearest = first_per_key(tied, POINT, "objectid")
+    return lookup(outside, nearest, POINT, "inner", find_hot_keys(outside, *POINT)).selectExpr(
         "id", "objectid", "bairro_coordenada", f"IF(least_m < {NEGLIGIBLE_M}, 0D, least_m) AS distance_m"
     )
 
@@ -75,9 +82,18 @@ def _clear_codes(placed: DataFrame, min_addresses: int, min_share: float) -> Dat
     return clear.selectExpr("cep", "bairro_coordenada AS by_postal_code")
 
 
-def _stored_placements(grader: Grader) -> DataFrame:
-    """All addresses, located once for several uses. Only the unlocated ones keep their typed text."""
-    return materialize(_placed(grader).withColumn("bairro", F.expr(f"IF({IS_LOCATED}, NULL, bairro)")))
+def _stored_placements(cleaned: DataFrame, grader: Grader) -> DataFrame:
+    """Addresses, located once for several uses. Only the unlocated ones keep their typed text."""
+    placed = grader.official_index.join_first(cleaned)
+    return materialize(placed.withColumn("bairro", F.expr(f"IF({IS_LOCATED}, NULL, bairro)")))
+
+
+def _without_default_points(cleaned: DataFrame) -> DataFrame:
+    """The addresses, with no coordinate in place of a default point, which says nothing about where they are."""
+    cleaned = materialize(cleaned)
+    codes = cleaned.groupBy(*POINT).agg(F.count_distinct("cep").alias("codes"))
+    marked = lookup(cleaned, codes.where(f"codes >= {DEFAULT_POINT_CODES}"), POINT, hot=find_hot_keys(cleaned, *POINT))
+    return marked.withColumns({axis: F.expr(f"IF(codes IS NULL, {axis}, NULL)") for axis in POINT}).drop("codes")
 
 
 def repair_coordinates(spark: SparkSession, source: Source) -> DataFrame:
@@ -102,9 +118,9 @@ def fill_neighbourhood_from_postal_code(
 ) -> DataFrame:
     """A neighbourhood for each unlocated address: its postal code's if that is clear, else the typed one."""
     grader = Grader(Sources.of(spark, source))
-    placed = _stored_placements(grader)
-    unlocated = grader.spell(placed.where(f"NOT {IS_LOCATED}"))
-    return lookup(unlocated, _clear_codes(placed, min_addresses, min_share), "cep").selectExpr(
+    placed = _stored_placements(addresses(grader.sources), grader)
+    unlocated, codes = placed.where(f"NOT {IS_LOCATED}"), _clear_codes(placed, min_addresses, min_share)
+    return lookup(grader.spell(unlocated), codes, "cep", hot=find_hot_keys(unlocated, "cep")).selectExpr(
         "id", "cep", *_first_answer(postal_code="by_postal_code", typed="bairro_original")
     )
 
@@ -113,18 +129,20 @@ def resolve_addresses(spark: SparkSession, source: Source) -> DataFrame:
     """The best available official neighbourhood for every address, and the ``basis`` for it.
 
     The evidence is tried from strongest to weakest: the coordinate, a repaired coordinate, the
-    nearest zone, the postal code, and the typed name with typos forgiven.
+    nearest zone, the postal code, and the typed name with typos forgiven. A default point, onto which
+    unrelated addresses were piled, counts as no coordinate.
     """
     sources = Sources.of(spark, source)
     grader = Grader(sources)
-    placed = _stored_placements(grader)
+    placed = _stored_placements(_without_default_points(addresses(sources)), grader)
     unlocated = placed.where(f"NOT {IS_LOCATED}").withColumn("bairro_chave", name_key("bairro"))
     repaired = _first_repairs(_outside(placed), grader).selectExpr("id", "bairro_coordenada AS by_repair")
     nearest = _nearest_zones(_outside(placed), sources, NEARBY_M).selectExpr("id", "bairro_coordenada AS by_nearness")
     spellings = suggest_names(unlocated.select("bairro_chave").distinct(), grader.names)
     codes = _clear_codes(placed, MIN_CODE_ADDRESSES, MIN_CODE_SHARE)
 
-    by_text = lookup(lookup(unlocated, codes, "cep"), spellings, "bairro_chave")
+    by_code = lookup(unlocated, codes, "cep", hot=find_hot_keys(unlocated, "cep"))
+    by_text = lookup(by_code, spellings, "bairro_chave", hot=find_hot_keys(unlocated, "bairro_chave"))
     answers = _first_answer(
         repaired_coordinate="by_repair",
         nearest_zone="by_nearness",
