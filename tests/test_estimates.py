@@ -180,5 +180,6 @@ NEED_THE_CITY_ARCHIVES = ("full_refresh", "boundary_revision_impact")
 @pytest.mark.parametrize(
     "name", [name for name in jobs() if not has_definition(name) and name not in NEED_THE_CITY_ARCHIVES]
 )
-def test_empty_tables_give_no_rows(spark, tmp_path, name):
-    assert jobs()[name](spark, Sample.of(tmp_path).path).collect() == []
+def test_empty_tables_give_no_rows_but_grand_totals(spark, tmp_path, name):
+    totals = [(None, None, 0, 0)] if name == "approx_distinct_incident_addresses" else []
+    assert jobs()[name](spark, Sample.of(tmp_path).path).collect() == totals

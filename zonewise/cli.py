@@ -19,6 +19,7 @@ from zonewise.sources.tables import NAMESPACE_SETTING
 
 _HELP = {
     "output": "folder for the job's stored tables; default: a new one under spark.checkpoint.dir",
+    "year": "the year to report on; default: that of the run date",
     "run_date": "the last day to report on, as YYYY-MM-DD or 'today'; default: %(default)s",
 }
 

@@ -7,8 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The reporting period that jobs cover unless told otherwise. It is fixed so that runs repeat.
-REPORT_YEAR = 2026
+# The last day that jobs report on unless told otherwise. It is fixed so that runs repeat.
 RUN_DATE = date(2026, 9, 30)
 
 # Weekday names as the dashboards show them, Monday first.
@@ -23,8 +22,9 @@ def on_days(moment: str, first: date, last: date) -> Column:
     return F.expr(f"{moment} >= TIMESTAMP_NTZ '{first}' AND {moment} < TIMESTAMP_NTZ '{last + timedelta(days=1)}'")
 
 
-def year_until(year: int, run_date: date) -> tuple[date, date]:
-    """The first and last day of a year that a run on ``run_date`` may report on."""
+def year_until(year: int | None, run_date: date) -> tuple[date, date]:
+    """The first and last day of a year, by default its own, that a run on ``run_date`` may report on."""
+    year = year or run_date.year
     return date(year, 1, 1), min(date(year, 12, 31), run_date)
 
 

@@ -1,8 +1,12 @@
-"""Keeping all cores busy."""
+"""Dividing rows among cores and among the folders of a table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+IDS_PER_RANGE = 2**20
+_MOST_RANGES = 1024
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
@@ -12,3 +16,12 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores, key)
+
+
+def id_range(column: str, ids_per_range: int) -> Column:
+    """``id_range``, a partition for a stored table that keeps neighbouring ids together.
+
+    A delivery mostly concerns recent ids, and so few partitions. The numbers wrap around, so that
+    scattered ids cannot make a folder each.
+    """
+    return F.expr(f"pmod({column} DIV {ids_per_range}, {_MOST_RANGES}) AS id_range")

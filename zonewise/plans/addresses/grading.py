@@ -18,6 +18,7 @@ from zonewise.plans.boundaries.zones import (
     IN_NEIGHBOURHOOD_LAYER,
     IS_NEIGHBOURHOOD,
     BothLayers,
+    judge_aliases,
     name_map,
     neighbourhood_zones,
 )
@@ -26,6 +27,8 @@ from zonewise.sources.catalog import Source, Sources
 IS_LOCATED = "objectid IS NOT NULL"
 IS_DIVERGENT = f"verdict = '{WRONG_NEIGHBOURHOOD}'"
 
+_IDS_PER_BLOCK, _MOST_BLOCKS = 2**18, 64
+
 
 def raw_addresses(sources: Sources, *extra: str) -> DataFrame:
     """Addresses as they were typed."""
@@ -50,16 +53,29 @@ def addresses_of(rows: DataFrame, sources: Sources) -> DataFrame:
     return clean(spread(raw_addresses(sources), "id").join(wanted, "id"))
 
 
+def addresses_of_batch(batch: DataFrame, sources: Sources) -> DataFrame:
+    """Like :func:`addresses_of`, for stored rows. If their ids lie in few ranges, the scan skips all others."""
+    blocks = batch.where("enderecoid IS NOT NULL").groupBy(F.expr(f"enderecoid DIV {_IDS_PER_BLOCK}"))
+    ranges = blocks.agg(F.min("enderecoid"), F.max("enderecoid")).take(_MOST_BLOCKS + 1)
+    if len(ranges) <= _MOST_BLOCKS:
+        wanted = " OR ".join(f"id BETWEEN {first} AND {last}" for _, first, last in ranges)
+        sources = sources.replacing(endereco=raw_addresses(sources).where(wanted or "false"))
+    return addresses_of(batch, sources)
+
+
 class Grader:
     """Grades cleaned addresses against the city's neighbourhoods.
 
     Zones are indexed on first use, and the index is reused by later calls. Grading adds
     ``bairro_original`` (the typed name, in its official spelling if it has one), ``objectid`` and
     ``bairro_coordenada`` (the zone that holds the point) and ``verdict``, and corrects ``bairro``.
+    ``aliases`` of ``typed, target`` extend the official spellings. ``layers`` is an index to reuse.
     """
 
-    def __init__(self, sources: Sources):
+    def __init__(self, sources: Sources, aliases: DataFrame | None = None, layers: BothLayers | None = None):
         self.sources = sources
+        self._aliases = aliases
+        self._layers = layers
 
     @cached_property
     def official_index(self) -> ZoneIndex:
@@ -69,13 +85,19 @@ class Grader:
     @cached_property
     def full_index(self) -> ZoneIndex:
         """All neighbourhoods, with null for a blank name."""
+        if self._layers:
+            return self._layers.neighbourhoods()
         every_zone = neighbourhood_zones(self.sources, IS_NEIGHBOURHOOD)
         return ZoneIndex.build(every_zone.withColumn("bairro_coordenada", blank_to_null("bairro_coordenada")))
 
     @cached_property
     def names(self) -> DataFrame:
-        """The official name of each name key."""
-        return name_map(self.sources)
+        """The official name of each name key, sound aliases included."""
+        official = name_map(self.sources)
+        if self._aliases is None:
+            return official
+        accepted = judge_aliases(self._aliases, official).where("rejection IS NULL")
+        return official.union(accepted.select(*official.columns).distinct())
 
     def spell(self, rows: DataFrame) -> DataFrame:
         """Add ``bairro_chave``, whether it is ``mapped`` to an official name, and ``bairro_original``."""

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import logging
 import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonewise.functions.text import name_key
+from zonewise.functions.text import name_key, sentence_case
+from zonewise.functions.verdicts import verdict
 from zonewise.operators.fuzzy import similar_words
+from zonewise.operators.joins import lookup
 from zonewise.plans.addresses.grading import IS_LOCATED, Grader, addresses
-from zonewise.plans.boundaries.zones import name_map
+from zonewise.plans.boundaries.zones import judge_aliases, name_map
 from zonewise.sources.catalog import Source, Sources
 from zonewise.sources.tables import StoredTable
 from zonewise.workspace import output_folder
 
+log = logging.getLogger(__name__)
+
 MAX_EDITS = 2
 
 
@@ -73,6 +78,41 @@ def mine_name_aliases(
     return table.read().where("NOT official").drop("official")
 
 
+def alias_table(spark: SparkSession, output: str) -> StoredTable:
+    """The table ``name_aliases`` of ``typed, target``. Append rows to it to teach the jobs more names."""
+    return StoredTable(spark, output, "name_aliases")
+
+
+def apply_name_aliases(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Grade all addresses with the stored aliases, so that nicknames and misspellings get their official name.
+
+    The first run fills ``name_aliases`` with mined nicknames and near misses. Aliases that cannot be used
+    are listed with the reason in ``name_aliases_rejected``. ``verdict_before`` is the verdict without aliases.
+    """
+    sources, output = Sources.of(spark, source), output_folder(spark, output)
+    table, official = alias_table(spark, output), name_map(sources)
+    if not table.exists():
+        mined = mine_name_aliases(spark, sources, output).select("bairro_chave", "bairro")
+        near_misses = fuzzy_match_typed_names(spark, sources).select("bairro_chave", "suggested_name").dropna()
+        table.replace(mined.union(near_misses).toDF("typed", "target"))
+
+    rejected = StoredTable(spark, output, "name_aliases_rejected")
+    unusable = judge_aliases(table.read(), official).where("rejection IS NOT NULL")
+    if count := rejected.replace(unusable.select("typed", "target", "rejection")):
+        log.warning("%d aliases were rejected; see %s", count, rejected.path)
+
+    graded = lookup(Grader(sources, table.read()).grade(addresses(sources)), official, "bairro_chave")
+    name_source = "CASE WHEN official_name IS NOT NULL THEN 'official' WHEN mapped THEN 'alias' ELSE 'unmapped' END"
+    return graded.withColumn("unaided", F.coalesce("official_name", sentence_case("bairro_chave"))).select(
+        "id",
+        F.expr(name_source).alias("name_source"),
+        "bairro_original",
+        verdict("unaided", "bairro_coordenada").alias("verdict_before"),
+        "verdict",
+        "bairro",
+    )
+
+
 def approx_frequent_unmapped_names(spark: SparkSession, source: Source, min_share: float = 0.005) -> DataFrame:
     """The name keys that make up at least ``min_share`` of the unmapped addresses, from a fixed-size sketch.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from zonewise.functions.geometry import bounds, from_wkt, vertex_count
 from zonewise.functions.text import name_key, sentence_case
+from zonewise.operators.joins import lookup
 from zonewise.operators.ranking import top_per_key
 from zonewise.operators.spatial_join import ZoneIndex
 from zonewise.sources.catalog import NEIGHBOURHOODS, REGIONS, Source, Sources
@@ -43,12 +44,17 @@ class BothLayers:
 
     def __init__(self, sources: Sources):
         in_either_layer = f"{IN_NEIGHBOURHOOD_LAYER} OR {IN_REGION_LAYER}"
-        both = ZoneIndex.build(zones(sources, in_either_layer, "camada", "objectid", "name"))
+        proper = f"{IS_NEIGHBOURHOOD} AS proper"
+        self._both = both = ZoneIndex.build(zones(sources, in_either_layer, "camada", "objectid", "name", proper))
         self._indexes = (
             both.narrowed(IN_NEIGHBOURHOOD_LAYER, bairro_objectid="objectid", bairro_coordenada="name"),
             both.narrowed(IN_REGION_LAYER, regional_objectid="objectid", nucleo_coordenada="name"),
         )
 
+    def neighbourhoods(self) -> ZoneIndex:
+        """The neighbourhoods proper, with ``objectid`` and ``bairro_coordenada``, which is null for a blank name."""
+        return self._both.narrowed("proper", objectid="objectid", bairro_coordenada="nullif(name, '')")
+
     def locate(self, points: DataFrame) -> DataFrame:
         """One row per point, containing neighbourhood feature and containing region feature.
 
@@ -65,6 +71,25 @@ def name_map(sources: Sources) -> DataFrame:
     return official.groupBy(name_key("name").alias("bairro_chave")).agg(F.max("name").alias("official_name"))
 
 
+def judge_aliases(aliases: DataFrame, names: DataFrame) -> DataFrame:
+    """Add ``bairro_chave``, ``official_name`` and a ``rejection``, or null, to distinct rows of ``typed, target``.
+
+    Both sides are matched with the official ``names`` by key. An alias may not be blank, shadow an official
+    name, lead to no official name, or disagree with another sound alias of its key.
+    """
+    keys = name_key("typed").alias("bairro_chave"), name_key("target").alias("target_key")
+    keyed = aliases.select("typed", "target").distinct().select("*", *keys)
+    shadowing = lookup(keyed, names.selectExpr("bairro_chave", "true AS shadows"), "bairro_chave")
+    checked = lookup(shadowing, names.withColumnRenamed("bairro_chave", "target_key"), "target_key").selectExpr(
+        "*",
+        """CASE WHEN bairro_chave IS NULL THEN 'blank' WHEN shadows THEN 'already_official'
+            WHEN official_name IS NULL THEN 'unknown_target' END AS fault""",
+    )
+    targets = "size(collect_set(IF(fault IS NULL, target_key, NULL)) OVER (PARTITION BY bairro_chave))"
+    rejection = f"coalesce(fault, IF({targets} > 1, 'ambiguous', NULL)) AS rejection"
+    return checked.selectExpr("typed", "target", "bairro_chave", "official_name", rejection)
+
+
 def prepare_zones(spark: SparkSession, source: Source) -> DataFrame:
     """Describe every drawn feature of both layers: display name, whether it is official, structure and extent."""
     official = f"coalesce({IS_OFFICIAL}, false) AS official"

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonewise.functions import verdicts
-from zonewise.functions.calendar import REPORT_YEAR, RUN_DATE
+from zonewise.functions.calendar import RUN_DATE
 from zonewise.operators.ranking import top_per_key
 from zonewise.plans.addresses.grading import Grader, addresses, graded_addresses, located_addresses
 from zonewise.plans.boundaries.zones import IS_OFFICIAL, features
@@ -43,7 +43,7 @@ def under_mart_names(counts: DataFrame, sources: Sources) -> DataFrame:
 
 
 def incident_dashboard_cube(
-    spark: SparkSession, source: Source, year: int = REPORT_YEAR, run_date: date = RUN_DATE
+    spark: SparkSession, source: Source, year: int | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Distinct incidents under every combination of the neighbourhood, month and type filters.
 
@@ -63,7 +63,7 @@ def incident_dashboard_cube(
 
 
 def incident_weekday_hour_profile(
-    spark: SparkSession, source: Source, year: int = REPORT_YEAR, run_date: date = RUN_DATE
+    spark: SparkSession, source: Source, year: int | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Each type's incidents over all 168 hours of the week, empty hours included."""
     hour_of_week = F.expr("(ordem_dia_semana - 1) * 24 + hour(created) AS hour")
@@ -81,7 +81,7 @@ def incident_weekday_hour_profile(
 
 
 def location_quality_trend(
-    spark: SparkSession, source: Source, year: int = REPORT_YEAR, run_date: date = RUN_DATE
+    spark: SparkSession, source: Source, year: int | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Month by month, how often each reporting channel records the right neighbourhood."""
     sources = Sources.of(spark, source)
@@ -107,7 +107,7 @@ def location_quality_trend(
 
 
 def correction_impact_ranking(
-    spark: SparkSession, source: Source, year: int = REPORT_YEAR, run_date: date = RUN_DATE
+    spark: SparkSession, source: Source, year: int | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Each official neighbourhood's incident count and rank, as typed and as corrected by coordinate."""
     sources = Sources.of(spark, source)
@@ -140,7 +140,7 @@ def correction_impact_ranking(
 def incident_map_tiles(
     spark: SparkSession,
     source: Source,
-    year: int = REPORT_YEAR,
+    year: int | None = None,
     run_date: date = RUN_DATE,
     min_zoom: int = 10,
     max_zoom: int = 16,
@@ -178,7 +178,7 @@ def incident_map_tiles(
 
 
 def top_incident_addresses(
-    spark: SparkSession, source: Source, year: int = REPORT_YEAR, run_date: date = RUN_DATE, count: int = 10
+    spark: SparkSession, source: Source, year: int | None = None, run_date: date = RUN_DATE, count: int = 10
 ) -> DataFrame:
     """The ``count`` addresses with most incidents in each neighbourhood."""
     sources = Sources.of(spark, source)
@@ -189,17 +189,21 @@ def top_incident_addresses(
 
 
 def approx_distinct_incident_addresses(
-    spark: SparkSession, source: Source, year: int = REPORT_YEAR, run_date: date = RUN_DATE
+    spark: SparkSession, source: Source, year: int | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """How many different addresses had incidents, per neighbourhood and month and in every total, to about 1%.
 
     One HyperLogLog sketch is built per neighbourhood and month, and the totals merge those.
     """
     sources = Sources.of(spark, source)
-    return (
+    estimates = (
         located(per_address(year_incidents(sources, year, run_date), "mes_ano"), sources)
         .groupBy("bairro", "mes_ano")
         .agg(F.sum("incidents").alias("incidents"), F.hll_sketch_agg("enderecoid", 13).alias("sketch"))
         .cube("bairro", "mes_ano")
         .agg(F.sum("incidents").alias("incidents"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("addresses"))
     )
+    # A cube of no rows has no grand total.
+    nothing = spark.range(1).selectExpr("0L AS incidents", "0L AS addresses")
+    groups = estimates.unionByName(nothing, allowMissingColumns=True).groupBy("bairro", "mes_ano")
+    return groups.agg(F.sum("incidents").alias("incidents"), F.sum("addresses").alias("addresses"))

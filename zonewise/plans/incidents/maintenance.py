@@ -4,18 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonewise.functions.calendar import REPORT_YEAR, RUN_DATE, month_end, year_until
+from zonewise.functions.calendar import RUN_DATE, month_end, on_days, year_until
+from zonewise.operators.partitioning import IDS_PER_RANGE, id_range
 from zonewise.plans.addresses.grading import Grader
-from zonewise.plans.incidents.mart import TYPES, consolidate, evidence, mart_rows, mart_table, upsert_incidents
+from zonewise.plans.incidents.mart import (
+    TYPES,
+    consolidate,
+    daily_mart_table,
+    evidence,
+    mart_rows,
+    mart_table,
+    upsert_incidents,
+)
 from zonewise.sources.catalog import Source, Sources
 from zonewise.sources.tables import StoredTable
-from zonewise.workspace import output_folder
+from zonewise.workspace import materialize, materialize_measuring, output_folder
 
+DELIVERED_TABLES = ("atendimento", "atendimentonatureza")
 QUARTERLY_DELIVERIES = (date(2026, 4, 1), date(2026, 7, 1), date(2026, 10, 1))
 LATE_MONTHS = (date(2026, 8, 1), date(2026, 9, 1))
 
@@ -24,69 +36,111 @@ def delivered_between(sources: Sources, since: date | None, before: date | None)
     """The sources with only the incidents and nature links that reached the lake in that period."""
     bounds = [f"datacarga {side} TIMESTAMP_NTZ '{day}'" for side, day in ((">=", since), ("<", before)) if day]
     in_period = " AND ".join(bounds) or "true"
-    tables = ("atendimento", "atendimentonatureza")
-    return sources.replacing(**{table: sources.read(table).where(in_period) for table in tables})
+    return sources.replacing(**{table: sources.read(table).where(in_period) for table in DELIVERED_TABLES})
 
 
 class MartMerger:
     """Merges numbered deliveries into the table ``incident_mart_merged``.
 
-    Everything delivered is appended to a narrow ledger, where an incident waits for its natures or
-    they for it. Only incidents that a delivery completes or reclassifies are located and rewritten.
-    Both tables record the batches they hold, so a stopped or repeated merge is harmless.
+    Every new fact is appended to a narrow ledger, where an incident waits for its natures or they for it.
+    The ledger is divided by ranges of ids, and a delivery reads only the ranges it touches. Only incidents
+    that it completes or reclassifies are located, and only their days rewritten. Both tables record the
+    batches they hold, so a stopped or repeated merge is harmless.
     """
 
-    def __init__(self, sources: Sources, output: str, year: int = REPORT_YEAR, run_date: date = RUN_DATE):
-        self.mart = mart_table(sources.spark, output, "incident_mart_merged")
-        self.ledger = StoredTable(sources.spark, output, "incident_ledger", partition_by="batch")
-        self._grader = Grader(sources)
-        self._period = year_until(year, run_date)
+    def __init__(self, sources: Sources, output: str, period: tuple[date, date], ids_per_range: int = IDS_PER_RANGE):
+        self.mart = daily_mart_table(sources.spark, output, "incident_mart_merged")
+        self.ledger = StoredTable(sources.spark, output, "incident_ledger", partition_by="id_range")
+        self._merged_files = StoredTable(sources.spark, output, "incident_files")
+        self._sources, self._grader = sources, Grader(sources)
+        self._period, self._ids_per_range = period, ids_per_range
+
+    def merge_history(self, cutoffs: Sequence[date]) -> None:
+        """Merge all that the sources hold, one batch for each period between the ``cutoffs`` of ``datacarga``."""
+        if not self._merged_files.exists() and (files := self._source_files()) is not None:
+            self._merged_files.replace(files)
+        for batch, period in enumerate(pairwise([None, *cutoffs, None]), start=1):
+            self.merge(batch, delivered_between(self._sources, *period))
 
     def merge(self, batch: int, delivery: Sources) -> None:
         """Merge the incidents and nature links of ``delivery``. Batches come in ascending order."""
+        if not self.ledger.is_done(batch):
+            self.ledger.append(self._unknown_facts(delivery).withColumn("batch", F.lit(batch)), batch)
+        self._apply_last_batch()
+
+    def merge_rest(self) -> None:
+        """Merge, as the next batch, whatever the ledger lacks, however old its ``datacarga``.
+
+        Of a folder, only new and changed files are read. If nothing is new, no batch is made.
+        """
+        self._apply_last_batch()
+        delivery, files = self._sources, self._source_files()
+        if files is not None:
+            files = materialize(files.subtract(self._merged_files.read()) if self._merged_files.exists() else files)
+            listed = files.collect()
+            if not listed:
+                return
+            for table in DELIVERED_TABLES:
+                delivery = delivery.from_files(table, [file.path for file in listed if file.table == table])
+        facts, found = materialize_measuring(self._unknown_facts(delivery), rows="count(*)")
+        if found["rows"]:
+            batch = self.ledger.last_batch() + 1
+            self.ledger.append(facts.withColumn("batch", F.lit(batch)), batch)
+            self._apply_last_batch()
+        if files is not None:
+            self._merged_files.append(files)
+
+    def _source_files(self) -> DataFrame | None:
+        incidents, links = map(self._sources.files, DELIVERED_TABLES)
+        return None if incidents is None or links is None else incidents.union(links)
+
+    def _unknown_facts(self, delivery: Sources) -> DataFrame:
+        partition = id_range("atendimento_id", self._ids_per_range)
+        facts = evidence(delivery, *self._period).distinct().select("*", partition)
+        if not self.ledger.exists():
+            return facts
+        facts, ranges = self.ledger.stage(facts)
+        return facts.subtract(self.ledger.read(ranges).select(*facts.columns))
+
+    def _apply_last_batch(self) -> None:
+        batch = self.ledger.last_batch()
         if self.mart.is_done(batch):
             return
-        arrived = evidence(delivery, *self._period, "datacarga").withColumn("batch", F.lit(batch))
-        facts = [name for name in arrived.columns if name != "datacarga"]
-        self.ledger.append(arrived.groupBy(*facts).agg(F.max("datacarga").alias("datacarga")), batch)
-
+        nearby = self.ledger.read(self.ledger.last_written())
         # A type only ever gives way to one of higher priority, so it dates from its flag's first link.
         type_since = ", ".join(f"min(IF(getbit(flags, {bit}) = 1, batch, NULL))" for bit in range(len(TYPES)))
         complete_since = "greatest(min(IF(created IS NULL, NULL, batch)), min(IF(flags IS NULL, NULL, batch)))"
         incidents = consolidate(
-            self.ledger.read().join(self.ledger.read([batch]), "atendimento_id", "left_semi"),
+            nearby.join(nearby.where(f"batch = {batch}"), "atendimento_id", "left_semi"),
             F.expr(f"{complete_since} AS inserted_in"),
             F.expr(f"IF(coalesce({type_since}) > {complete_since}, coalesce({type_since}), NULL) AS updated_in"),
         )
         changed = incidents.where(f"coalesce(updated_in, inserted_in) = {batch}")
         upsert_incidents(self.mart, changed, self._grader, batch, "inserted_in", "updated_in")
 
-    def merge_newer(self, sources: Sources) -> None:
-        """Merge, as the next batch, whatever has reached the lake since the newest row in the ledger."""
-        newest = self.ledger.read().agg(F.max("datacarga")).first()[0]
-        self.merge(self.mart.last_batch() + 1, delivered_between(sources, newest, None))
-
 
 def incident_mart_merge(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
-    year: int = REPORT_YEAR,
+    year: int | None = None,
     run_date: date = RUN_DATE,
     cutoffs: Sequence[date] = QUARTERLY_DELIVERIES,
+    ids_per_range: int = IDS_PER_RANGE,
 ) -> DataFrame:
     """Merge the deliveries between ``cutoffs`` one by one, so that late incidents appear and late natures reclassify.
 
     ``inserted_in`` and ``updated_in`` tell which batch added an incident and which last changed its type.
-    Once they are all merged, each further run adds one batch with what has been delivered since.
+    Once they are all merged, a further run adds one batch with whatever else has been delivered, if anything.
+    ``ids_per_range`` divides the ledger, and must stay the same for its life.
     """
     sources = Sources.of(spark, source)
-    merger = MartMerger(sources, output_folder(spark, output), year, run_date)
-    periods = list(pairwise([None, *cutoffs, None]))
-    if merger.mart.is_done(len(periods)):
-        merger.merge_newer(sources)
-    for batch, period in enumerate(periods, start=1):
-        merger.merge(batch, delivered_between(sources, *period))
+    merger = MartMerger(sources, output_folder(spark, output), year_until(year, run_date), ids_per_range)
+    # A run that resumes the history may have missed files that came meanwhile, so it looks for them too.
+    continued = merger.ledger.exists()
+    merger.merge_history(cutoffs)
+    if continued:
+        merger.merge_rest()
     return merger.mart.read()
 
 
@@ -95,8 +149,9 @@ def rebuild_months(table: StoredTable, grader: Grader, months: Sequence[date], r
     months = [month.replace(day=1) for month in months]
     if not months:
         return 0
-    rows = mart_rows(grader.sources, min(months), min(month_end(max(months)), run_date), grader)
-    return table.replace_partitions(rows.where(F.col("mes_ano").isin(months)), months)
+    in_months = reduce(or_, (on_days("datacriacaoatendimento", month, month_end(month)) for month in months))
+    chosen = grader.sources.replacing(atendimento=grader.sources.read("atendimento").where(in_months))
+    return table.replace_partitions(mart_rows(chosen, min(months), run_date, grader), months)
 
 
 def incident_mart_backfill(

@@ -9,12 +9,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonewise.functions.calendar import REPORT_YEAR, RUN_DATE, iso_weekday, on_days, weekday_name, year_until
+from zonewise.functions.calendar import RUN_DATE, iso_weekday, on_days, weekday_name, year_until
 from zonewise.functions.labels import decode, first_flag_label, flag, pack_flags
 from zonewise.functions.text import contains_any, trim
 from zonewise.functions.verdicts import NO_COORDINATE
 from zonewise.operators.joins import HotKeys, find_hot_keys, lookup
-from zonewise.plans.addresses.grading import Grader, addresses, addresses_of
+from zonewise.plans.addresses.grading import Grader, addresses, addresses_of, addresses_of_batch
+from zonewise.plans.addresses.names import alias_table
 from zonewise.session import concurrently
 from zonewise.sources.catalog import Source, Sources
 from zonewise.sources.tables import StoredTable
@@ -128,7 +129,7 @@ def label(incidents: DataFrame) -> DataFrame:
     )
 
 
-def year_incidents(sources: Sources, year: int, run_date: date) -> DataFrame:
+def year_incidents(sources: Sources, year: int | None, run_date: date) -> DataFrame:
     """Each classified incident of the year up to the run date, once, with its labels but no address."""
     return label(consolidate(evidence(sources, *year_until(year, run_date))))
 
@@ -141,11 +142,11 @@ def with_address(incidents: DataFrame, places: DataFrame, hot: HotKeys) -> DataF
 def mart_rows(sources: Sources, first: date, last: date, grader: Grader) -> DataFrame:
     """The mart's rows for those days. Overlapping zones give a row each.
 
-    Addresses are located before the join, so a much-reported one is located once.
+    Only the addresses in use are located, and before the join, so a much-reported one is located once.
     """
     places, incidents, hot = concurrently(
         sources.spark,
-        lambda: grader.correct_per_zone(addresses(sources)),
+        lambda: grader.correct_per_zone(addresses_of(reports(sources, first, last), sources)),
         lambda: consolidate(evidence(sources, first, last)),
         lambda: sources.hot_keys("atendimento", "enderecoid"),
     )
@@ -156,15 +157,21 @@ def upsert_incidents(table: StoredTable, incidents: DataFrame, grader: Grader, b
     """Replace the stored rows of some :func:`consolidate` rows. Only their own addresses are located."""
 
     def to_rows(changed: DataFrame) -> DataFrame:
-        places = grader.correct_per_zone(addresses_of(changed, grader.sources))
+        places = grader.correct_per_zone(addresses_of_batch(changed, grader.sources))
         return label(with_address(changed, places, find_hot_keys(changed, "enderecoid"))).select(*MART_COLUMNS, *extra)
 
-    return table.upsert(label(incidents).select(*incidents.columns, "mes_ano"), "atendimento_id", batch, to_rows)
+    changes = label(incidents).select(*incidents.columns, table.partition_by)
+    return table.upsert(changes, "atendimento_id", batch, to_rows)
 
 
-def mart_table(spark: SparkSession, output: str, name: str = MART_TABLE) -> StoredTable:
-    """A stored mart, with one folder per month."""
-    return StoredTable(spark, output, name, partition_by="mes_ano")
+def mart_table(spark: SparkSession, output: str) -> StoredTable:
+    """The stored mart, with one folder per month."""
+    return StoredTable(spark, output, MART_TABLE, partition_by="mes_ano")
+
+
+def daily_mart_table(spark: SparkSession, output: str, name: str) -> StoredTable:
+    """A mart that takes small changes. It has one folder per day, so that a change rewrites little."""
+    return StoredTable(spark, output, name, partition_by="data_ocorrencia")
 
 
 def classify_incidents(spark: SparkSession, source: Source) -> DataFrame:
@@ -186,7 +193,7 @@ def classify_incidents(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def label_incidents(
-    spark: SparkSession, source: Source, year: int = REPORT_YEAR, run_date: date = RUN_DATE
+    spark: SparkSession, source: Source, year: int | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """The year's incidents up to the run date, with or without natures, and their labels."""
     once = reports(Sources.of(spark, source), *year_until(year, run_date)).dropDuplicates(["atendimento_id"])
@@ -196,16 +203,25 @@ def label_incidents(
 
 
 def incident_mart(
-    spark: SparkSession, source: Source, output: str | None = None, year: int = REPORT_YEAR, run_date: date = RUN_DATE
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    year: int | None = None,
+    run_date: date = RUN_DATE,
+    aliases: str | None = None,
 ) -> DataFrame:
-    """Rebuild the stored incident mart for the map dashboard, and return it with the newest day first."""
+    """Rebuild the stored incident mart for the map dashboard, and return it with the newest day first.
+
+    ``aliases`` is a folder with the table ``name_aliases``, by which typed names are then spelled too.
+    """
     sources, table = Sources.of(spark, source), mart_table(spark, output_folder(spark, output))
-    table.replace(mart_rows(sources, *year_until(year, run_date), Grader(sources)))
+    grader = Grader(sources, alias_table(spark, aliases).read() if aliases else None)
+    table.replace(mart_rows(sources, *year_until(year, run_date), grader))
     return table.read().orderBy(F.desc("data_ocorrencia"), "atendimento_id")
 
 
 def incident_location_audit(
-    spark: SparkSession, source: Source, year: int = REPORT_YEAR, run_date: date = RUN_DATE
+    spark: SparkSession, source: Source, year: int | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """For every mart row, whether the typed neighbourhood agrees with the coordinate, and what replaced it."""
     sources = Sources.of(spark, source)

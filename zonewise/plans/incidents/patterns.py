@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from zonewise.functions.calendar import REPORT_YEAR, RUN_DATE
+from zonewise.functions.calendar import RUN_DATE
 from zonewise.operators.grid_clusters import label_touching_cells
 from zonewise.operators.joins import lookup
 from zonewise.operators.sequences import episodes
@@ -33,7 +33,7 @@ def daily_counts(incidents: DataFrame, sources: Sources) -> DataFrame:
 def incident_daily_spikes(
     spark: SparkSession,
     source: Source,
-    year: int = REPORT_YEAR,
+    year: int | None = None,
     run_date: date = RUN_DATE,
     baseline_days: int = 28,
     min_incidents: int = 3,
@@ -62,7 +62,7 @@ def repeat_incident_episodes(spark: SparkSession, source: Source, gap_hours: flo
 def incident_hotspot_clusters(
     spark: SparkSession,
     source: Source,
-    year: int = REPORT_YEAR,
+    year: int | None = None,
     run_date: date = RUN_DATE,
     cells_per_degree: int = 512,
     factor: float = 2.0,

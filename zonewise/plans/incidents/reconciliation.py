@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonewise.functions.calendar import REPORT_YEAR, RUN_DATE
+from zonewise.functions.calendar import RUN_DATE
 from zonewise.plans.addresses.grading import IS_LOCATED, Grader, addresses
 from zonewise.plans.incidents.dashboard import per_address
 from zonewise.plans.incidents.mart import year_incidents
@@ -34,13 +34,13 @@ def _arrivals(sources: Sources) -> DataFrame:
 
 
 def incident_exclusion_reasons(
-    spark: SparkSession, source: Source, year: int = REPORT_YEAR, run_date: date = RUN_DATE
+    spark: SparkSession, source: Source, year: int | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """For every incident, the first rule that keeps it out of the mart, or ``in_mart``."""
     return _arrivals(Sources.of(spark, source)).selectExpr(
         "id AS atendimento_id",
         f"""CASE WHEN created IS NULL THEN 'no_date'
-            WHEN year(created) != {year} THEN 'other_year'
+            WHEN year(created) != {year or run_date.year} THEN 'other_year'
             WHEN to_date(created) > DATE '{run_date}' THEN 'after_run_date'
             WHEN any_link_came IS NULL THEN 'no_nature'
             WHEN first_nature_came IS NULL THEN 'unknown_nature'
@@ -64,7 +64,7 @@ def incident_delivery_lateness(spark: SparkSession, source: Source) -> DataFrame
 
 
 def overlap_double_counting(
-    spark: SparkSession, source: Source, year: int = REPORT_YEAR, run_date: date = RUN_DATE
+    spark: SparkSession, source: Source, year: int | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """How many ``extra_rows`` each overlap of two neighbourhoods adds to the mart, to decide which to redraw first.
 

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonewise.functions.calendar import REPORT_YEAR, RUN_DATE
+from zonewise.functions.calendar import RUN_DATE
 from zonewise.plans.boundaries.zones import IS_OFFICIAL, features
 from zonewise.plans.childcare.cohorts import QUEUED
 from zonewise.plans.childcare.mart import placed_cohorts
@@ -17,7 +17,7 @@ from zonewise.session import concurrently
 from zonewise.sources.catalog import Source, Sources
 
 
-def _incident_counts(sources: Sources, year: int, run_date: date) -> DataFrame:
+def _incident_counts(sources: Sources, year: int | None, run_date: date) -> DataFrame:
     by_address = per_address(year_incidents(sources, year, run_date), crimes=f"count_if({IS_CRIME})")
     by_name = under_mart_names(by_address, sources).groupBy("bairro")
     return by_name.agg(F.sum("incidents").alias("incidents"), F.sum("crimes").alias("crimes"))
@@ -33,7 +33,7 @@ def _child_counts(sources: Sources, run_date: date) -> DataFrame:
 
 
 def neighbourhood_scorecard(
-    spark: SparkSession, source: Source, year: int = REPORT_YEAR, run_date: date = RUN_DATE
+    spark: SparkSession, source: Source, year: int | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Each official neighbourhood's area, incident density and numbers of queued and voucher children."""
     sources = Sources.of(spark, source)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonewise.operators.columns import conform, normalize_columns
 from zonewise.operators.joins import HotKeys, find_hot_keys
+from zonewise.sources.files import escape_glob
 
 CATALOG_PREFIX = "catalog:"
 
@@ -94,7 +95,9 @@ class Sources:
     def __init__(self, spark: SparkSession, location: str, tables: Mapping[str, DataFrame] | None = None):
         self.spark = spark
         self.location = str(location).rstrip("/")
-        self._tables = dict(tables or {})
+        self._replaced = dict(tables or {})
+        self._tables = dict(self._replaced)
+        self._hot_keys: dict[tuple[str, str], HotKeys] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, source: Source) -> Sources:
@@ -103,7 +106,9 @@ class Sources:
 
     def replacing(self, **tables: DataFrame) -> Sources:
         """These sources with some tables swapped for the given DataFrames."""
-        return Sources(self.spark, self.location, {**self._tables, **tables})
+        changed = Sources(self.spark, self.location, self._replaced | tables)
+        changed._tables = self._tables | tables
+        return changed
 
     def path(self, table: str) -> str:
         """Where a table's files lie."""
@@ -112,19 +117,42 @@ class Sources:
     def read(self, table: str, *columns: str) -> DataFrame:
         """The named columns of a table, or all declared ones. A missing column is an error."""
         if table not in self._tables:
-            self._tables[table] = self._open(table)
+            self._tables[table] = self.stored(table)
         declared = SCHEMAS[table]
         wanted = {name: declared[name] for name in columns or declared}
         return conform(normalize_columns(self._tables[table]), wanted, table)
 
     def hot_keys(self, table: str, column: str) -> HotKeys:
         """The values of a foreign key that are frequent enough to be salted in joins."""
-        return find_hot_keys(self.read(table, column), column)
-
-    def _open(self, table: str) -> DataFrame:
-        if self.location.startswith(CATALOG_PREFIX):
-            return self.spark.table(f"{self.location.removeprefix(CATALOG_PREFIX)}.{table}")
-        return self.spark.read.parquet(self.path(table))
+        if (table, column) not in self._hot_keys:
+            self._hot_keys[table, column] = find_hot_keys(self.read(table, column), column)
+        return self._hot_keys[table, column]
+
+    def catalog_name(self, table: str) -> str | None:
+        """A table's full name, if the location is a namespace of the catalog."""
+        in_catalog = self.location.startswith(CATALOG_PREFIX)
+        return f"{self.location.removeprefix(CATALOG_PREFIX)}.{table}" if in_catalog else None
+
+    def files(self, table: str) -> DataFrame | None:
+        """``table, path, length, modified`` of each of a table's files, unread; none if it is not plain files."""
+        if table in self._replaced or self.catalog_name(table):
+            return None
+        listing = self.spark.read.format("binaryFile").load(self.path(table))
+        modified = "unix_millis(modificationTime) AS modified"
+        return listing.where("length > 0").selectExpr(f"'{table}' AS table", "path", "length", modified)
+
+    def from_files(self, table: str, paths: list[str]) -> Sources:
+        """These sources with a table cut down to some of its :meth:`files`."""
+        if not paths:
+            return self.replacing(**{table: self.read(table).limit(0)})
+        is_one_file = paths[0].endswith(f"/{table}.parquet")
+        reader = self.spark.read if is_one_file else self.spark.read.option("basePath", self.path(table))
+        return self.replacing(**{table: reader.parquet(*map(escape_glob, paths))})
+
+    def stored(self, table: str) -> DataFrame:
+        """Any table at the location, declared or not, exactly as it is stored."""
+        name = self.catalog_name(table)
+        return self.spark.table(name) if name else self.spark.read.parquet(self.path(table))
 
 
 Source = str | Sources

@@ -7,10 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonewise.functions.calendar import REPORT_YEAR, RUN_DATE, year_until
+from zonewise.functions.calendar import RUN_DATE, year_until
 from zonewise.operators.joins import find_hot_keys
-from zonewise.plans.addresses.grading import IS_DIVERGENT, Grader, addresses_of
-from zonewise.plans.incidents.mart import consolidate, evidence, mart_table, upsert_incidents, with_address
+from zonewise.plans.addresses.grading import IS_DIVERGENT, Grader, addresses_of_batch
+from zonewise.plans.incidents.mart import consolidate, daily_mart_table, evidence, upsert_incidents, with_address
 from zonewise.plans.incidents.patterns import dated_reports
 from zonewise.sources.catalog import Source, Sources
 from zonewise.sources.tables import StoredTable
@@ -22,7 +22,7 @@ def stream_incident_mart(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
-    year: int = REPORT_YEAR,
+    year: int | None = None,
     run_date: date = RUN_DATE,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
@@ -31,7 +31,7 @@ def stream_incident_mart(
     One small state row per incident lets either side wait for the other however long it takes.
     """
     sources, output = Sources.of(spark, source), output_folder(spark, output)
-    table, grader = mart_table(spark, output, "incident_mart_live"), Grader(sources)
+    table, grader = daily_mart_table(spark, output, "incident_mart_live"), Grader(sources)
 
     def write(changed: DataFrame, batch: int) -> None:
         upsert_incidents(table, changed, grader, batch)
@@ -42,7 +42,7 @@ def stream_incident_mart(
 
 
 def _hourly_totals(rows: DataFrame) -> DataFrame:
-    hours = rows.groupBy("month", "hour_start", "bairro")
+    hours = rows.groupBy("day", "hour_start", "bairro")
     return hours.agg(F.sum("incidents").alias("incidents"), F.sum("divergent").alias("divergent"))
 
 
@@ -51,14 +51,14 @@ def stream_incident_hourly_counts(
 ) -> DataFrame:
     """Maintain ``incident_hourly_counts``: incidents per hour and real neighbourhood, and how many were mistyped."""
     sources, output = Sources.of(spark, source), output_folder(spark, output)
-    table, grader = StoredTable(spark, output, "incident_hourly_counts", partition_by="month"), Grader(sources)
+    table, grader = StoredTable(spark, output, "incident_hourly_counts", partition_by="day"), Grader(sources)
 
     def write(first_seen: DataFrame, batch: int) -> None:
         incidents = materialize(first_seen)
-        places = grader.grade(addresses_of(incidents, sources))
+        places = grader.grade(addresses_of_batch(incidents, sources))
         # date_trunc would pass through the session's time zone and its daylight-saving gaps.
         counted = with_address(incidents, places, find_hot_keys(incidents, "enderecoid")).selectExpr(
-            "trunc(created, 'month') AS month",
+            "to_date(created) AS day",
             "timestampadd(HOUR, hour(created), CAST(to_date(created) AS timestamp_ntz)) AS hour_start",
             "bairro_coordenada AS bairro",
             "1 AS incidents",
@@ -68,4 +68,4 @@ def stream_incident_hourly_counts(
 
     reports = dated_reports(arriving(sources, files_per_batch, "atendimento"))
     catch_up(first_deliveries(reports), output, table.name, write)
-    return table.read().drop("month")
+    return table.read().drop("day")

@@ -28,10 +28,12 @@ def arriving(sources: Sources, files_per_batch: int, *tables: str) -> Sources:
     """The sources with the named tables read as streams under their declared schemas."""
 
     def stream(table: str) -> DataFrame:
+        reader = sources.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        if name := sources.catalog_name(table):
+            return reader.table(name)
         # As a glob pattern the path may be a single file, which a stream otherwise refuses.
         pattern = f"{escape_glob(sources.location)}/{{{table}}}.parquet"
-        reader = sources.spark.readStream.schema(ddl(SCHEMAS[table]))
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+        return reader.schema(ddl(SCHEMAS[table])).parquet(pattern)
 
     return sources.replacing(**{table: stream(table) for table in tables})
 

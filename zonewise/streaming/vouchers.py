@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from zonewise.functions.calendar import RUN_DATE, year_to_date
+from zonewise.operators.partitioning import IDS_PER_RANGE, id_range
 from zonewise.operators.ranking import first_per_key
 from zonewise.plans.childcare.cohorts import AWARD_STATES, LATEST_FIRST, voucher_changes
 from zonewise.sources.catalog import Source, Sources
@@ -20,25 +21,30 @@ def stream_latest_award(
     source: Source,
     output: str | None = None,
     run_date: date = RUN_DATE,
-    buckets: int = 8,
+    ids_per_range: int = IDS_PER_RANGE,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Maintain ``latest_award``, one row per child. The table is the only state, so lateness does not matter.
 
-    ``buckets`` must stay the same for the life of the table.
+    The table is divided into ranges of ``ids_per_range`` children, which must stay the same for its life.
+    A batch rewrites only the ranges in which some child's latest award changes.
     """
     sources, output = Sources.of(spark, source), output_folder(spark, output)
-    table = StoredTable(spark, output, "latest_award", partition_by="bucket")
+    table = StoredTable(spark, output, "latest_award", partition_by="id_range")
 
     def latest(rows: DataFrame) -> DataFrame:
         return first_per_key(rows, ["criancaid"], f"{LATEST_FIRST}, situacao DESC")
 
     def write(arrived: DataFrame, batch: int) -> None:
-        table.accumulate(arrived, latest, batch)
+        winners, ranges = table.stage(latest(arrived))
+        if table.exists():
+            holders = table.read(ranges).join(winners, "criancaid", "left_semi")
+            winners = latest(winners.unionByName(holders)).subtract(holders)
+        table.upsert(winners, "criancaid", batch)
 
     live = arriving(sources, files_per_batch, "valecrechehistorico")
-    awards = voucher_changes(live, AWARD_STATES, *year_to_date(run_date)).selectExpr(
-        "criancaid", "intencaovagaid", "data", "situacao", f"pmod(hash(criancaid), {buckets}) AS bucket"
+    awards = voucher_changes(live, AWARD_STATES, *year_to_date(run_date)).select(
+        "criancaid", "intencaovagaid", "data", "situacao", id_range("criancaid", ids_per_range)
     )
     catch_up(awards, output, table.name, write)
-    return table.read().drop("bucket")
+    return table.read().drop("id_range")
