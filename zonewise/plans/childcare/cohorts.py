@@ -122,13 +122,15 @@ def approval_entries(sources: Sources, first: date, last: date) -> DataFrame:
     return changes.drop("data", "situacao").distinct().withColumn("situacao", F.lit(APPROVED))
 
 
-def eligible(entries: DataFrame, sources: Sources, run_date: date, *origins: str) -> DataFrame:
+def eligible(entries: DataFrame, sources: Sources, run_date: date, *origins: str, members: DataFrame) -> DataFrame:
     """One row per cohort entry and class group of its child, with the child's cleaned home address.
 
     Only the queue has a minimum age. ``origins`` are the entries' source tables, in which hot keys
-    are looked for. Children get their address first, so that a hot child does not make it hot too.
+    are looked for. Children get their address first, so that a hot child does not make it hot too, but
+    only the ``members``: any rows that are cheap to compute and name every child of the entries.
     """
-    housed = with_raw_address(with_class_groups(children(sources), sources), sources, "crianca")
+    concerned = children(sources).join(members.select("criancaid").distinct(), "criancaid", "left_semi")
+    housed = with_raw_address(with_class_groups(concerned, sources), sources, "crianca")
     hot = {key: parts for table in origins for key, parts in sources.hot_keys(table, "criancaid").items()}
     known = lookup(entries, housed, "criancaid", "inner", hot)
     return clean(known.where(f"situacao != '{QUEUED}' OR {OLD_ENOUGH_FROM} <= DATE '{run_date}'"))
@@ -138,12 +140,13 @@ def enrich(entries: DataFrame, sources: Sources, run_date: date, *origins: str)
     """The :func:`eligible` entries with their first-choice region."""
     hot = sources.hot_keys(VOUCHER_LOG, "intencaovagaid") if VOUCHER_LOG in origins else None
     chosen = lookup(entries, first_choices(sources), "intencaovagaid", hot=hot)
-    return with_region_name(eligible(chosen, sources, run_date, *origins), sources)
+    return with_region_name(eligible(chosen, sources, run_date, *origins, members=entries), sources)
 
 
 def queue(sources: Sources, run_date: date) -> DataFrame:
     """The rows of the queue cohort without their choices; ``data`` is the time of registration."""
-    return eligible(queue_entries(sources, *year_to_date(run_date)), sources, run_date, APPLICATIONS)
+    entries = queue_entries(sources, *year_to_date(run_date))
+    return eligible(entries, sources, run_date, APPLICATIONS, members=entries)
 
 
 def child_addresses(spark: SparkSession, source: Source) -> DataFrame:

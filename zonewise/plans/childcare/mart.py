@@ -37,7 +37,7 @@ def cohort_entries(sources: Sources, run_date: date) -> DataFrame:
     return queued.unionByName(award_entries(sources, *period)).unionByName(approval_entries(sources, *period))
 
 
-def placed(entries: DataFrame, sources: Sources, run_date: date) -> DataFrame:
+def placed(entries: DataFrame, sources: Sources, run_date: date, index: BothLayers | None = None) -> DataFrame:
     """Enrich cohort entries, correct ``bairro`` and ``nucleo`` by the home coordinate, and add the audit columns.
 
     Overlapping zones give a row each. ``nucleoid`` stays the chosen region's id, while ``nucleo``
@@ -45,9 +45,14 @@ def placed(entries: DataFrame, sources: Sources, run_date: date) -> DataFrame:
     """
     layers, rows = concurrently(
         sources.spark,
-        lambda: BothLayers(sources),
+        lambda: index or BothLayers(sources),
         lambda: enrich(entries, sources, run_date, APPLICATIONS, VOUCHER_LOG),
     )
+    return locate_homes(rows, layers)
+
+
+def locate_homes(rows: DataFrame, layers: BothLayers) -> DataFrame:
+    """Correct and grade the ``bairro`` and ``nucleo`` of enriched cohort rows."""
     typed = rows.withColumns({"bairro_original": sentence_case("bairro"), "nucleo_original": sentence_case("nucleo")})
     neighbourhood, region = ("bairro_original", "bairro_coordenada"), ("nucleo_original", "nucleo_coordenada")
     return layers.locate(typed).withColumns(
@@ -65,13 +70,18 @@ def placed_cohorts(sources: Sources, run_date: date) -> DataFrame:
     return placed(cohort_entries(sources, run_date), sources, run_date)
 
 
+def store_childcare_mart(sources: Sources, output: str, run_date: date, index: BothLayers | None = None) -> DataFrame:
+    """Replace the stored mart and return it. ``index`` is one of the sources' boundaries to reuse."""
+    table = StoredTable(sources.spark, output, MART_TABLE)
+    table.replace(placed(cohort_entries(sources, run_date), sources, run_date, index).select(*COHORT_COLUMNS))
+    return table.read()
+
+
 def childcare_mart(
     spark: SparkSession, source: Source, output: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Rebuild the stored childcare mart for the map dashboard, and return it."""
-    table = StoredTable(spark, output_folder(spark, output), MART_TABLE)
-    table.replace(placed_cohorts(Sources.of(spark, source), run_date).select(*COHORT_COLUMNS))
-    return table.read()
+    return store_childcare_mart(Sources.of(spark, source), output_folder(spark, output), run_date)
 
 
 def childcare_location_audit(spark: SparkSession, source: Source, run_date: date = RUN_DATE) -> DataFrame:

@@ -1,33 +1,69 @@
-"""The whole nightly run behind one entry point."""
+"""The nightly runs, each behind one entry point."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonewise.functions.calendar import REPORT_YEAR, RUN_DATE
+from zonewise.functions.calendar import RUN_DATE, year_until
+from zonewise.plans.addresses.grading import Grader
 from zonewise.plans.boundaries.loading import NEIGHBOURHOOD_LAYER, REGION_LAYER, Layer, city_records, dimension_rows
-from zonewise.plans.childcare.mart import childcare_mart
-from zonewise.plans.incidents.mart import incident_mart
+from zonewise.plans.boundaries.zones import BothLayers
+from zonewise.plans.childcare.mart import store_childcare_mart
+from zonewise.plans.incidents.mart import mart_rows, mart_table
+from zonewise.plans.systems import EDUCATION, GUARD
 from zonewise.session import concurrently
 from zonewise.sources.catalog import Source, Sources
 from zonewise.sources.normalized import one_dimension
 from zonewise.sources.tables import StoredTable
 from zonewise.workspace import output_folder
 
+YEAR_END_AND_RUN_DATE = (date(RUN_DATE.year - 1, 12, 31), RUN_DATE)
+
+
+def refresh_marts(
+    guard: Sources, education: Sources, boundaries: DataFrame, output: str, run_date: date, year: int | None = None
+) -> list[DataFrame]:
+    """Replace the stored incident and childcare marts, each from its own system, and return them.
+
+    Both use one index of the ``boundaries``, and cover the run date's year unless ``year`` picks other incidents.
+    """
+    guard, education = (system.replacing(dim_geometria=boundaries) for system in (guard, education))
+    layers = BothLayers(guard)
+
+    def store_incident_mart() -> DataFrame:
+        table = mart_table(guard.spark, output)
+        table.replace(mart_rows(guard, *year_until(year, run_date), Grader(guard, layers=layers)))
+        return table.read()
+
+    return concurrently(
+        guard.spark, store_incident_mart, lambda: store_childcare_mart(education, output, run_date, layers)
+    )
+
 
 def full_refresh(
-    spark: SparkSession, source: Source, output: str | None = None, year: int = REPORT_YEAR, run_date: date = RUN_DATE
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    year: int | None = None,
+    run_date: date = RUN_DATE,
+    guard_source: Source | None = None,
+    education_source: Source | None = None,
+    normalised: bool = False,
 ) -> DataFrame:
     """Load the city's two boundary archives, rebuild both marts on them, and count each table's rows by name.
 
-    Both archives are validated before any table changes. Every table is replaced in one step, so
-    a run that was stopped is simply started again.
+    A mart is built from ``source`` unless its system has a source of its own, whose tables may still be
+    ``normalised``. Both archives are validated before any table changes. Every table is replaced in one
+    step, so a run that was stopped is simply started again.
     """
     sources, output = Sources.of(spark, source), output_folder(spark, output)
+    guard = GUARD.open(spark, guard_source, normalised) if guard_source else sources
+    education = EDUCATION.open(spark, education_source, normalised) if education_source else sources
     records = city_records(sources, NEIGHBOURHOOD_LAYER, REGION_LAYER)
 
     def load(layer: Layer) -> DataFrame:
@@ -36,12 +72,8 @@ def full_refresh(
         return table.read()
 
     neighbourhoods, regions = concurrently(spark, lambda: load(NEIGHBOURHOOD_LAYER), lambda: load(REGION_LAYER))
-    fresh = sources.replacing(dim_geometria=one_dimension(neighbourhoods, regions))
-    incidents, childcare = concurrently(
-        spark,
-        lambda: incident_mart(spark, fresh, output, year, run_date),
-        lambda: childcare_mart(spark, fresh, output, run_date),
-    )
+    boundaries = one_dimension(neighbourhoods, regions)
+    incidents, childcare = refresh_marts(guard, education, boundaries, output, run_date, year)
     names = {
         "neighbourhoods": neighbourhoods.select("nome"),
         "regions": regions.select("nome"),
@@ -50,3 +82,34 @@ def full_refresh(
     }
     tagged = (rows.select(F.lit(target), "*").toDF("target", "name") for target, rows in names.items())
     return reduce(DataFrame.union, tagged).groupBy("target", "name").agg(F.count("*").alias("row_count"))
+
+
+def two_system_refresh(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    run_dates: Sequence[date] = YEAR_END_AND_RUN_DATE,
+    guard_source: Source | None = None,
+    education_source: Source | None = None,
+    normalised: bool = False,
+) -> DataFrame:
+    """Rebuild both marts for each of ``run_dates`` in turn, keeping the two systems' addresses apart.
+
+    ``source`` has the boundaries. It also stands in for a system without a source of its own, which then
+    sees only the addresses tagged with its name. A mart covers the run date's year up to that date. The
+    result counts the stored rows after each refresh, by cohort and neighbourhood.
+    """
+    sources, output = Sources.of(spark, source), output_folder(spark, output)
+    guard, education = (
+        system.open(spark, own, normalised) if own else system.within(sources)
+        for system, own in ((GUARD, guard_source), (EDUCATION, education_source))
+    )
+    boundaries = sources.read("dim_geometria", "camada", "objectid", "tipo", "nome", "geometry_wkt")
+    stored = []
+    for run_date in dict.fromkeys(run_dates):
+        incidents, childcare = refresh_marts(guard, education, boundaries, output, run_date)
+        rows = incidents.selectExpr("'incidents' AS target", "bairro", "data_ocorrencia AS day")
+        rows = rows.union(childcare.select("situacao", "bairro", "data_referencia"))
+        stored.append(rows.withColumn("run_date", F.lit(run_date)))
+    groups = reduce(DataFrame.union, stored).groupBy("run_date", "target", "bairro")
+    return groups.agg(F.count("*").alias("row_count"), F.min("day").alias("first_day"), F.max("day").alias("last_day"))

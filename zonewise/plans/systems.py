@@ -7,11 +7,12 @@ the system's tables by its bare name, as in ``lambda name: spark.table(f"guard.p
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from zonewise.plans.childcare.cohorts import APPROVAL_STATES
-from zonewise.sources.catalog import Sources
+from zonewise.sources.catalog import Source, Sources
 from zonewise.sources.normalized import children_with_guardian, incidents_with_channel, one_voucher_log
 
 TableReader = Callable[[str], DataFrame]
@@ -34,3 +35,23 @@ def education_system(sources: Sources, read: TableReader) -> Sources:
         valecrechehistorico=one_voucher_log(read("valecrechehistorico"), read("valecreche"), APPROVAL_STATES),
         **{name: read(name) for name in names},
     )
+
+
+class System(NamedTuple):
+    """A source system: its ``tag`` in a shared address table, and how its normalised tables are flattened."""
+
+    tag: str
+    flatten: Callable[[Sources, TableReader], Sources]
+
+    def open(self, spark: SparkSession, source: Source, normalised: bool) -> Sources:
+        """The system's tables at a location of their own, which holds them flat or still ``normalised``."""
+        sources = Sources.of(spark, source)
+        return self.flatten(sources, sources.stored) if normalised else sources
+
+    def within(self, shared: Sources) -> Sources:
+        """The system's part of a location that both share. The other's addresses are unknown to it."""
+        return shared.replacing(endereco=shared.read("endereco").where(f"sistema = '{self.tag}'"))
+
+
+GUARD = System("guarda", guard_system)
+EDUCATION = System("educacao", education_system)
