@@ -21,6 +21,9 @@ from zonewise.plans.childcare.demand import free_places
 from zonewise.sources.catalog import Source, Sources
 from zonewise.workspace import materialize
 
+# The levels of the public map, finest first.
+PUBLIC_LEVELS = range(10, 3, -1)
+
 
 def _located(rows: DataFrame, grader: Grader, *columns: str) -> DataFrame:
     """The distinct ``columns`` and points that lie in an official zone, with its name as ``bairro``."""
@@ -86,3 +89,32 @@ def cluster_queue_demand(
     sources = Sources.of(spark, source)
     homes = _located(queue(sources, run_date), Grader(sources), "criancaid").drop("bairro")
     return k_means(homes, clusters, seed).select("criancaid", "cluster_id", "centre_latitude", "centre_longitude")
+
+
+def public_demand_map(
+    spark: SparkSession, source: Source, run_date: date = RUN_DATE, min_children: int = 10
+) -> DataFrame:
+    """Queued children in map cells that grow until each holds ``min_children``, so that no home can be told.
+
+    A cell of a ``level`` is 2 to the minus ``level`` degrees wide, and counts only the children that no finer
+    cell does. One row without a cell counts those that even the coarsest cells could not hide.
+    """
+    sources = Sources.of(spark, source)
+    cells = _located(queue(sources, run_date), Grader(sources), "criancaid").selectExpr(
+        f"{PUBLIC_LEVELS[0]} AS level",
+        "int(floor(longitude * pow(2, level))) AS cell_x",
+        "int(floor(latitude * pow(2, level))) AS cell_y",
+        "1L AS children",
+    )
+
+    def totalled(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("level", "cell_x", "cell_y").agg(F.sum("children").alias("children"))
+
+    def moved(rows: DataFrame, **to: str) -> DataFrame:
+        too_few = f"children < {min_children}"
+        return totalled(rows).withColumns({name: F.expr(f"IF({too_few}, {sql}, {name})") for name, sql in to.items()})
+
+    for _ in PUBLIC_LEVELS[1:]:
+        cells = moved(cells, level="level - 1", cell_x="cell_x >> 1", cell_y="cell_y >> 1")
+    released = moved(cells, level="NULL", cell_x="NULL", cell_y="NULL")
+    return totalled(released.unionByName(spark.range(1).selectExpr("0L AS children"), allowMissingColumns=True))
