@@ -67,7 +67,8 @@ def test_moved_addresses_give_the_marts_that_a_rebuild_would(spark, town, tmp_pa
     propagate_address_changes(spark, town.path, output)
     first, again = (propagate_address_changes(spark, town.path, output, changes=changes) for _ in range(2))
     assert_same_rows(again, first.toArrow())
-    assert {row.record_id for row in first.where("relocated AND target != 'incidents'").collect()} == set(moves)
+    moved_children = first.where("relocated AND target != 'incidents'").collect()
+    assert {row.record_id for row in moved_children} == {1, 21, 4, 27, 18}
 
     places = [(*row[:4], *map(str, (moves | repairs).get(row[0], row[4:]))) for row in TABLES["endereco"]]
     rebuilt = build_town(tmp_path / "rebuilt", endereco=places)
