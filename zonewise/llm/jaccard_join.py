@@ -26,6 +26,7 @@ from zonewise.llm.scratch import Scratch
 from zonewise.llm.sharing import shared_items
 from zonewise.llm.text import shingle_set
 from zonewise.operators.joins import broadcast_if_small, lookup
+from zonewise.workspace import materialize
 
 # What a set counts for in the size of a shard. The floor bounds the number of sets in it.
 _LOAD = "greatest(size(shingles), 100)"
@@ -68,8 +69,10 @@ def near_duplicate_classes(
 def drop_near_duplicates(documents: DataFrame, **settings: int) -> DataFrame:
     """The document with the smallest id of each class of :func:`near_duplicate_classes`, with all its columns."""
     corpus = Corpus.of(documents)
-    kept = near_duplicate_classes(corpus, **settings).where("doc_id = component_id").select("doc_id")
-    return corpus.rows.join(kept, corpus.rows["doc_id"] == kept["doc_id"], "semi")
+    # Stored on their own, the ids to drop show Spark their true size, and few enough spare the texts a shuffle.
+    classes = near_duplicate_classes(corpus, **settings)
+    dropped = materialize(classes.where("doc_id != component_id").select("doc_id"))
+    return corpus.rows.join(dropped, corpus.rows["doc_id"] == dropped["doc_id"], "anti")
 
 
 def _fold_equal_sets(corpus: Corpus, width: int, scratch: Scratch) -> DataFrame:
