@@ -53,12 +53,13 @@ def near_duplicate_classes(
     with Scratch(corpus.rows.sparkSession) as scratch:
         members = _fold_equal_sets(corpus, shingle_words, scratch)
         linkable = _linkable_sets(corpus, members, shingle_words, percent, scratch)
-        sets = scratch.table(_search_own_shard(_deal(linkable, shard_shingles, scratch), percent))
+        dealt, shards = _deal(linkable, shard_shingles, scratch)
+        sets = scratch.table(_search_own_shard(dealt, percent))
         prefixes = scratch.table(_prefixes(sets, percent))
 
-        scouted = connected_components(_search_abroad(sets, _scout_routes(prefixes), percent), scratch)
+        scouted = connected_components(_search_abroad(sets, _scout_routes(prefixes), shards, percent), scratch)
         routes = _remaining_routes(scratch.table(_reweighed(relabel(prefixes, "component_id", scouted))))
-        links = _search_abroad(relabel(sets, "component_id", scouted), routes, percent)
+        links = _search_abroad(relabel(sets, "component_id", scouted), routes, shards, percent)
         united = connected_components(links.union(scouted), scratch)
 
         roots = relabel(sets.select("doc_id", "component_id"), "component_id", united)
@@ -99,14 +100,15 @@ def _linkable_sets(corpus: Corpus, members: DataFrame, width: int, percent: int,
     )
 
 
-def _deal(sets: DataFrame, shard_shingles: int, scratch: Scratch) -> DataFrame:
-    """Give each set a ``shard`` by its least shingle. A shingle that leads too many sets is salted."""
+def _deal(sets: DataFrame, shard_shingles: int, scratch: Scratch) -> tuple[DataFrame, int]:
+    """Give each set a ``shard`` by its least shingle, and count the shards. A shingle that leads too many sets is salted."""
     sets, load = scratch.measured(sets.selectExpr("*", "shingles[0] AS least", f"{_LOAD} AS load"), "sum(load)")
     parts = sets.groupBy("least").agg(F.expr(f"ceil(2 * sum(load) / {shard_shingles}) AS parts"))
     crowded, count = scratch.measured(parts.where("parts > 1"), "count(*)")
     shards = group_count(scratch.spark, load, shard_shingles)
     shard = f"(pmod(xxhash64(least), {shards}) + pmod(xxhash64(doc_id), coalesce(parts, 1))) % {shards} AS shard"
-    return sets.join(broadcast_if_small(crowded, 64 * count), "least", "left").selectExpr(shard, "doc_id", "shingles")
+    salted = sets.join(broadcast_if_small(crowded, 64 * count), "least", "left")
+    return salted.selectExpr(shard, "doc_id", "shingles"), shards
 
 
 def _search_own_shard(sets: DataFrame, percent: int) -> DataFrame:
@@ -199,7 +201,7 @@ def _remaining_routes(prefixes: DataFrame) -> DataFrame:
     return visits.selectExpr("doc_id", "host AS shard").distinct()
 
 
-def _search_abroad(sets: DataFrame, routes: DataFrame, percent: int) -> DataFrame:
+def _search_abroad(sets: DataFrame, routes: DataFrame, shards: int, percent: int) -> DataFrame:
     """Search each routed set in the shard it visits, and return links that span the classes found connected."""
 
     def search(rows: pa.Table) -> pa.Table:
@@ -214,9 +216,10 @@ def _search_abroad(sets: DataFrame, routes: DataFrame, percent: int) -> DataFram
 
     # A shard with many visitors receives them in parties, each of which gets its own copy of the shard.
     parties = routes.groupBy("shard").agg(F.expr(f"ceil(count(*) / {_PARTY_SIZE}) AS parties"))
+    parties = broadcast_if_small(parties, 64 * shards)
     residents = sets.select("shard", "doc_id", "rank", "component_id", "shingles")
     hosts = residents.join(parties, "shard").selectExpr("*", "explode(sequence(0L, parties - 1)) AS party")
-    visits = lookup(routes, parties, "shard", "inner").selectExpr("*", "pmod(xxhash64(doc_id), parties) AS party")
+    visits = routes.join(parties, "shard").selectExpr("*", "pmod(xxhash64(doc_id), parties) AS party")
     guests = residents.drop("shard").join(visits, "doc_id")
     gathered = hosts.withColumn("guest", F.lit(False)).unionByName(guests.withColumn("guest", F.lit(True)))
     return gathered.groupBy("shard", "party").applyInArrow(search, "node long, root long")
