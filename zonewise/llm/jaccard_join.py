@@ -101,7 +101,7 @@ def _linkable_sets(corpus: Corpus, members: DataFrame, width: int, percent: int,
 
 
 def _deal(sets: DataFrame, shard_shingles: int, scratch: Scratch) -> tuple[DataFrame, int]:
-    """Give each set a ``shard`` by its least shingle, and count the shards. A shingle that leads too many sets is salted."""
+    """Give each set a ``shard`` by its least shingle, salted if that leads too many sets, and count the shards."""
     sets, load = scratch.measured(sets.selectExpr("*", "shingles[0] AS least", f"{_LOAD} AS load"), "sum(load)")
     parts = sets.groupBy("least").agg(F.expr(f"ceil(2 * sum(load) / {shard_shingles}) AS parts"))
     crowded, count = scratch.measured(parts.where("parts > 1"), "count(*)")
