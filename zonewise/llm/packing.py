@@ -24,7 +24,6 @@ from zonewise.llm.tokenizing import BatchTokenizer
 
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary())])
-_TOKENIZED_BYTES = 2**25
 _ROWS_PER_BATCH = 2048
 _MOST_OPEN_WINDOWS = 4096
 
@@ -51,7 +50,13 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> Path:
 
 
 def pack_documents(
-    documents: DataFrame, tokenizer: str | Path, *, capacity: int = 1024, end_id: int = 0, top_up: bool = True
+    documents: DataFrame,
+    tokenizer: str | Path,
+    *,
+    capacity: int = 1024,
+    end_id: int = 0,
+    top_up: bool = True,
+    batch_bytes: int = 2**25,
 ) -> DataFrame:
     """``doc_id, start, length, doc_tokens, sequence_id, offset, ids`` for each piece of each document.
 
@@ -59,7 +64,8 @@ def pack_documents(
     piece. A sequence holds at most ``capacity`` ids, gapless from offset zero. ``ids`` is little-endian
     unsigned 32-bit integers. A long document fills whole sequences, and its remainder is placed like a
     short one, uncut. With ``top_up``, the emptiest sequences that are open when a task ends are cut up to
-    fill the others.
+    fill the others. ``batch_bytes`` of text are tokenized at once; less saves memory, costs time and does not
+    affect the result.
 
     Each row is packed on its own, so a repeated row is packed as often as it occurs and a null id stays
     null. A null or empty text is ``end_id`` alone. Equally good places go to the fuller sequence. Other
@@ -76,7 +82,7 @@ def pack_documents(
                 yield Piece(doc_id, len(ids) + 1, 0, np.append(ids, np.uint32(end_id)))
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for stream, own in groupby(small_batches(batches, _TOKENIZED_BYTES), lambda batch: batch["stream"][0].as_py()):
+        for stream, own in groupby(small_batches(batches, batch_bytes), lambda batch: batch["stream"][0].as_py()):
             rows = _piece_rows(SumOfSquares(capacity).pack(tokenize(own), top_up), stream << 32)
             while some := list(islice(rows, _ROWS_PER_BATCH)):
                 yield pa.record_batch(list(zip(*some)), schema=_PIECES)
