@@ -18,6 +18,9 @@ from zonewise.llm.queries import MIX_VOLUME, MIX_WEIGHTS, fit_quality_classifier
 from zonewise.llm.scratch import Scratch
 from zonewise.llm.suffix_arrays import strip_repeated_bytes
 
+# By the last stage the executors' heaps have grown to their limit, which leaves less room for Python.
+_TOKENIZED_BYTES = 2**23
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that the quality classifier rejects. Repeated rows and rows without an id are judged like any."""
@@ -48,7 +51,8 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row, repeated or without an id, and return its pieces with their ids and places."""
-    return pack_documents(docs, tokenizer_file()).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = pack_documents(docs, tokenizer_file(), batch_bytes=_TOKENIZED_BYTES)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
