@@ -10,6 +10,7 @@ SEQUEL = " ".join(["Die Brücke ist seit dem Morgen gesperrt, und der Verkehr wi
 REMARK = " ".join(["I was there and it is not at all as bad as they say in this piece."] * 4)
 KEYWORDS = "cheap flights hotels insurance loans casino poker bonus deals coupons vouchers discounts"
 LINKS = '<ul><li><a href="/">Home</a><li><a href="/news">News</a></ul>'
+BODY = f"<h1>Flood</h1><p>{STORY}</p><p>{SEQUEL}</p>"
 COLUMNS = (("page_id", pa.int64()), ("url", pa.string()), ("html", pa.string()))
 
 
@@ -32,9 +33,39 @@ def test_without_telling_markup_densities_decide_and_short_blocks_follow():
     assert main_text(html).split("\n") == ["Flood", STORY, "Short.", SEQUEL, "The end."]
 
 
+LAYOUTS = {
+    "form around the page": f"<form>{LINKS}<div>{BODY}</div><footer>{REMARK}</footer></form>",
+    "layout class": f'<div class="content-sidebar-wrap"><article>{BODY}</article><aside>{REMARK * 3}</aside></div>',
+    "state class": f'<header><h1>Site</h1></header><article class="post comments-open">{BODY}</article>',
+    "comments under a heading": f"<div>{BODY}</div><div><h3>3 Comments</h3><div><p>{REMARK}</p></div></div>",
+    "comments in the article": f"<article>{BODY}<h2>Comments (1)</h2><h4>A reader</h4><p>{REMARK}</p></article>",
+    "comments beside the article": f"<main><article>{BODY}</article><section><h2>Talk</h2><p>{REMARK}</section></main>",
+    "unmarked notice": f"<div><p>{REMARK}</p></div>{LINKS}<div>{BODY}</div>",
+    "inline advert": f'<article><h1>Flood</h1><p>{STORY}<span class="ad">Buy now</span><p>{SEQUEL}</article>',
+    "teaser": f'<article>{BODY}</article><article><h2><a href="/x">Other</a></h2><p>{REMARK}</p></article>',
+    "wordy banner": f'<div class="banner"><h1>Site</h1><p>{REMARK * 3}</p></div><div>{BODY}</div>',
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_one_article_in_many_layouts(layout):
+    assert main_text(LAYOUTS[layout]).split("\n") == ["Flood", STORY, SEQUEL]
+
+
+def test_an_articles_own_section_about_comments_stays():
+    html = f"<article><h1>Syntax</h1><p>{STORY}<h2>Comments</h2><p>{REMARK}<h2>Strings</h2><p>{SEQUEL}</article>"
+    assert main_text(html).split("\n") == ["Syntax", STORY, "Comments", REMARK, "Strings", SEQUEL]
+
+
+def test_a_page_of_furniture_alone_has_no_text():
+    html = f'<div class="masthead"><h1>Site</h1><p>All the news</div>{LINKS}<div class="cookie">{REMARK}</div>'
+    assert main_text(html) == ""
+
+
 @pytest.mark.parametrize(
     "html, text",
     [
+        ('<pre>x = 1 <span class="comment"># one</span></pre>', "x = 1 # one"),
         ("<p> a &amp;lt;\n\t b&eacute;&#x1F600; <b>bo</b>ld<br>line<br> <br>next", "a &lt; bé😀 bold line\nnext"),
         ('<p>See <a href="/x">this</a> for more of it</div></span>', "See this for more of it"),
         ("<main><table><tr><td>1<td>2</table></main>", "1\n2"),

@@ -24,11 +24,14 @@ _UNSEEN = frozenset(
 _SELF_ENDING = frozenset("dd dt li td th tr".split())
 # Elements, and words in a class, id or role, that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup "
-    "promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
+_ADVERT_WORDS = frozenset("ad ads advert advertisement adverts promo sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies footer "
+    "masthead menu modal nav navbar navigation newsletter notice pagination popup related replies reply share "
+    "sidebar social subscribe widget".split()
 )
+# Inline elements that can hold an advert in the middle of a block.
+_INLINE_ADVERTS = frozenset("a ins small span".split())
 # Class names that describe a layout or a topic, such as "has-sidebar", rather than the element.
 _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:category|tag|no|(?:\S+-)?(?:has|with))-\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -40,7 +43,8 @@ class Block:
     """Text between two block boundaries.
 
     ``depth`` counts the block elements around it, its own included, and ``shared_depth`` those that are
-    also around the block before it.
+    also around the block before it. ``story`` numbers the outermost article element around it, and
+    ``furniture`` the innermost element marked as no part of an article. Both are zero if there is none.
     """
 
     text: str
@@ -50,7 +54,8 @@ class Block:
     shared_depth: int
     in_article: bool
     in_header: bool
-    in_furniture: bool
+    story: int
+    furniture: int
 
 
 class _Element(NamedTuple):
@@ -63,7 +68,8 @@ class _Element(NamedTuple):
     link: bool = False
     article: bool = False
     header: bool = False
-    furniture: bool = False
+    story: int = 0
+    furniture: int = 0
 
 
 def split_blocks(html: str) -> list[Block]:
@@ -80,6 +86,7 @@ class _BlockReader(HTMLParser):
         self.blocks: list[Block] = []
         self._open = [_Element()]
         self._open_tags: Counter[str] = Counter()
+        self._elements = 0
         self._parts: list[str] = []
         self._linked = 0
         self._shared_depth = 0
@@ -98,7 +105,8 @@ class _BlockReader(HTMLParser):
             if self._open[-1].block == tag and tag in _SELF_ENDING:
                 self.handle_endtag(tag)
         if tag not in _VOID:
-            self._open.append(_opened(self._open[-1], tag, dict(attrs)))
+            self._elements += 1
+            self._open.append(_opened(self._open[-1], tag, dict(attrs), self._elements))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -130,23 +138,30 @@ class _BlockReader(HTMLParser):
         if text.strip():
             at = self._open[-1]
             density = self._linked / len(text)
-            self.blocks.append(
-                Block(text, density, at.block, at.depth, self._shared_depth, at.article, at.header, at.furniture)
-            )
+            surroundings = at.article, at.header, at.story, at.furniture
+            self.blocks.append(Block(text, density, at.block, at.depth, self._shared_depth, *surroundings))
             self._shared_depth = at.depth
         self._parts, self._linked, self._after_break = [], 0, False
 
 
-def _opened(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
+def _opened(parent: _Element, tag: str, attributes: dict[str, str | None], number: int) -> _Element:
     hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
     unseen = parent.unseen or hidden or tag in _UNSEEN
     link = parent.link or (tag == "a" and "href" in attributes)
     if tag not in _BLOCKS:
-        return parent._replace(tag=tag, unseen=unseen, link=link)
-    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-    words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))} if attributes else set()
+        advert = tag in _INLINE_ADVERTS and not _name_words(attributes).isdisjoint(_ADVERT_WORDS)
+        return parent._replace(tag=tag, unseen=unseen or advert, link=link)
+    words = _name_words(attributes)
     main = tag == "main" or attributes.get("role") == "main"
-    furniture = not main and (parent.furniture or tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS))
+    marked = tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS)
+    furniture = 0 if main else number if marked else parent.furniture
     header = not main and (parent.header or tag == "header" or "header" in words)
     article = parent.article or main or tag == "article"
-    return _Element(tag, tag, parent.depth + 1, unseen, link, article, header, furniture)
+    story = parent.story or (number if tag == "article" else 0)
+    return _Element(tag, tag, parent.depth + 1, unseen, link, article, header, story, furniture)
+
+
+def _name_words(attributes: dict[str, str | None]) -> set[str]:
+    """The lower-case words by which an element's class, id and role say what it is."""
+    names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
+    return {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))} if names else set()

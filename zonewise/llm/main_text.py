@@ -7,7 +7,10 @@ nearest decided neighbours.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterable, Iterator, Set
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +37,12 @@ _SHORT_CHARACTERS, _LONG_CHARACTERS = 70, 200
 _FEW_STOP_WORDS, _MANY_STOP_WORDS = 0.08, 0.15
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE_TAGS = _HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td th".split())
+# Headings over reader comments, in the same languages.
+_COMMENTS_HEADING = re.compile(
+    r"leave a (comment|reply)|\d+ (replies|responses)"
+    r"|(\d+ |readers?'? )?(comments?|kommentare?|commentaires?|comentarios?)( ?\(\d+\))?:?",
+    re.IGNORECASE,
+)
 
 # True for main text, false for boilerplate, and none while a block is undecided.
 Label = bool | None
@@ -61,14 +70,38 @@ def extract_main_text(pages: DataFrame, *, stop_words: Set[str] = STOP_WORDS) ->
 
 def main_text(html: str, stop_words: Set[str] = STOP_WORDS) -> str:
     """The main text of one page."""
-    blocks = split_blocks(html)
-    labels = _settle_page(blocks, [_judge_alone(block, stop_words) for block in blocks])
+    blocks = _unwrapped(split_blocks(html))
+    labels = [_judge_alone(block, stop_words) for block in blocks]
+    # The first pass ends with what only the whole page shows.
+    for ruled_out in (_outside_article, _above_headline, _reader_comments):
+        for number in list(ruled_out(blocks, labels)):
+            labels[number] = False
+    labels = _seeded(blocks, labels)
     return "\n".join(block.text for block, good in zip(blocks, _judge_in_context(blocks, labels)) if good)
 
 
 def _is_furniture(block: Block) -> bool:
     """Whether the markup sets a block apart from the article. An article's own header may hold its headline."""
-    return block.in_furniture or (block.in_header and not (block.in_article and block.tag in _HEADINGS))
+    return bool(block.furniture) or (block.in_header and not (block.in_article and block.tag in _HEADINGS))
+
+
+def _unwrapped(blocks: list[Block]) -> list[Block]:
+    """Unmark an element that is named like furniture but holds the article, such as a form around the page.
+
+    It has a headline where the rest of the page has none, and more text than lies outside all furniture.
+    """
+    headlines = [block for block in blocks if block.tag == "h1" and block.link_density <= _MOST_LINKS]
+    if not headlines or not all(map(_is_furniture, headlines)):
+        return blocks
+    held: Counter[int] = Counter()
+    for block in blocks:
+        if block.link_density <= _MOST_LINKS and block.tag not in _HEADINGS and not block.in_header:
+            held[block.furniture] += len(block.text)
+    headline = max(headlines, key=lambda block: held[block.furniture])
+    wrapper = headline.furniture
+    if held[wrapper] <= max(held[0], 0 if headline.in_article else _LONG_CHARACTERS):
+        return blocks
+    return [replace(block, furniture=0) if block.furniture == wrapper else block for block in blocks]
 
 
 def _judge_alone(block: Block, stop_words: Set[str]) -> Label:
@@ -86,17 +119,56 @@ def _judge_alone(block: Block, stop_words: Set[str]) -> Label:
     return None if prose or density >= _FEW_STOP_WORDS else False
 
 
-def _settle_page(blocks: list[Block], labels: list[Label]) -> list[Label]:
-    """Finish the first pass with what only the whole page shows.
+def _outside_article(blocks: list[Block], labels: list[Label]) -> Iterable[int]:
+    """The blocks outside the article elements that have a headline and a body.
 
-    An article element with a headline or good text rules out all outside it. A page with no clearly good
-    block, such as a brief note or one in a language without listed stop words, starts from its longest
-    paragraph.
+    Failing that, those outside all article and main elements, if these hold a headline or good text.
+    """
+    left = [(block, label) for block, label in zip(blocks, labels) if label is not False]
+    headed = {block.story for block, _ in left if block.story and block.tag == "h1"}
+    if stories := headed & {block.story for block, _ in left if block.tag not in _HEADINGS}:
+        return (number for number, block in enumerate(blocks) if block.story not in stories)
+    if any(block.in_article and (label or block.tag == "h1") for block, label in left):
+        return (number for number, block in enumerate(blocks) if not block.in_article)
+    return ()
+
+
+def _above_headline(blocks: list[Block], labels: list[Label]) -> Iterable[int]:
+    """Where no markup names the article, the blocks before the element with its headline and first text."""
+    left = [number for number, label in enumerate(labels) if label is not False]
+    headline = next((number for number in left if blocks[number].tag == "h1"), len(blocks))
+    body = next((number for number in left if number > headline and blocks[number].tag not in _HEADINGS), None)
+    if body is None or blocks[headline].in_article:
+        return ()
+    depth = min(block.shared_depth for block in blocks[headline + 1 : body + 1])
+    return range(next((number for number in range(headline, 0, -1) if blocks[number].shared_depth < depth), 0))
+
+
+def _reader_comments(blocks: list[Block], labels: list[Label]) -> Iterable[int]:
+    """The blocks from a heading over reader comments on, if a paragraph precedes it.
+
+    Comments come last, so a heading with another section of its rank beside it is the article's own.
+    """
+    start, begun = None, False
+    for number, (block, label) in enumerate(zip(blocks, labels)):
+        if start is not None and block.shared_depth < blocks[start].depth - 1:
+            break
+        if label is False:
+            continue
+        if block.tag not in _HEADINGS:
+            begun = begun or bool(label) or block.tag == "p"
+        elif _COMMENTS_HEADING.fullmatch(block.text):
+            start = number if begun and start is None else start
+        elif start is not None and block.tag == blocks[start].tag and not _heads_links(blocks, number):
+            start = None
+    return () if start is None else range(start, len(blocks))
+
+
+def _seeded(blocks: list[Block], labels: list[Label]) -> list[Label]:
+    """Start a page without a clearly good block from its longest paragraph.
+
+    That is a brief note, or a text in a language without listed stop words.
     """
-    if any(
-        block.in_article and (label or (label is None and block.tag == "h1")) for block, label in zip(blocks, labels)
-    ):
-        labels = [label if block.in_article else False for block, label in zip(blocks, labels)]
     if not any(labels):
         open_prose = [
             number
@@ -148,4 +220,4 @@ def _belongs_with(block: Block, neighbour: Block, shared_depth: int) -> bool:
 
 def _heads_links(blocks: list[Block], number: int) -> bool:
     following = blocks[number + 1 : number + 2]
-    return any(block.link_density > _MOST_LINKS and not block.in_furniture for block in following)
+    return any(block.link_density > _MOST_LINKS and not block.furniture for block in following)
