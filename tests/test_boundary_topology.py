@@ -19,7 +19,11 @@ from tests.support.plane import (
 )
 from tests.support.tables import Sample, rows_of
 from zonewise.operators.overlay import strip_layout
-from zonewise.plans.boundaries.loading import load_neighbourhood_boundaries, validate_boundary_archives
+from zonewise.plans.boundaries.loading import (
+    load_neighbourhood_boundaries,
+    reproject_boundary_vertices,
+    validate_boundary_archives,
+)
 from zonewise.plans.boundaries.topology import (
     boundary_adjacency,
     boundary_overlaps,
@@ -27,6 +31,7 @@ from zonewise.plans.boundaries.topology import (
     repair_boundary_coverage,
     simplify_boundaries,
 )
+from zonewise.sources.catalog import Sources
 
 # A layer that is badly drawn on purpose.
 BOW_TIE = [(10, 0), (12, 2), (12, 0), (10, 2), (10, 0)]
@@ -181,6 +186,29 @@ def test_repair_closes_slivers_but_not_lakes_and_leaves_sound_shapes_alone(spark
     assert (missing.polygons, missing.geometry_wkt) == (0, None)
 
 
+def test_repair_of_hand_traced_layers_closes_gaps_and_loses_no_covered_point(spark, city):
+    sources = Sources(spark, city.path)
+    vertices = reproject_boundary_vertices(spark, sources.replacing(arquivo_limites=sources.stored("arquivo_tracado")))
+    traced = defaultdict(lambda: defaultdict(lambda: defaultdict(list)))
+    for path, record, ring, _, x, y in rows_of(vertices):
+        traced[path][record][ring].append((x, y))
+    rows = repair_boundary_coverage(spark, city.path, archive_table="arquivo_tracado").collect()
+    repaired = {row[:2]: rings_of(row.geometry_wkt) for row in rows}
+
+    chance, gaps_closed, overlaps_cut = np.random.default_rng(0), 0, 0
+    for path, records in traced.items():
+        before = {record: [ring + ring[:1] for ring in rings.values()] for record, rings in records.items()}
+        # Gaps and overlaps lie along the borders, so the points are drawn a few metres from the vertices.
+        corners = np.concatenate([ring for rings in before.values() for ring in rings])
+        x, y = chance.normal(chance.choice(corners, 300), 3e-5).T
+        was_in = sum(contains(rings, x, y).astype(int) for rings in before.values())
+        is_in = sum(contains(repaired[path, record], x, y).astype(int) for record in before)
+        assert (is_in <= 1).all() and is_in[was_in > 0].all(), path
+        gaps_closed += np.count_nonzero(is_in > was_in)
+        overlaps_cut += np.count_nonzero(was_in > 1)
+    assert gaps_closed and overlaps_cut
+
+
 def test_a_small_zone_inside_a_bow_tie_survives_the_repair(spark, tmp_path):
     layer = [[[(0, 0), (10, 10), (10, 0), (0, 10), (0, 0)]], [box(1, 4, 2, 6)]]
     source = Sample.of(tmp_path, arquivo_limites=[shapes_only("a", layer)]).path

@@ -91,7 +91,11 @@ def simplify_boundaries(spark: SparkSession, source: Source, tolerance: float =
 
 
 def repair_boundary_coverage(
-    spark: SparkSession, source: Source, sliver_width_m: float = 2.0, points_per_strip: int = POINTS_PER_STRIP
+    spark: SparkSession,
+    source: Source,
+    sliver_width_m: float = 2.0,
+    points_per_strip: int = POINTS_PER_STRIP,
+    archive_table: str | None = None,
 ) -> DataFrame:
     """Every delivered record redrawn so that no point of its layer lies in two, in longitude and latitude.
 
@@ -99,8 +103,12 @@ def repair_boundary_coverage(
     smaller zone, so that one drawn on top of another survives. An enclosed gap of a mean width up
     to ``sliver_width_m`` goes to the zone that borders it most. ``area_ratio`` compares the new area
     with the delivered one, and a record left without any has no ``geometry_wkt``.
+    ``archive_table`` names another table of archives to repair, such as the hand-traced ``arquivo_tracado``.
     """
-    archives = reproject_archives(grade_archives(delivered(Sources.of(spark, source))))
+    sources = Sources.of(spark, source)
+    if archive_table:
+        sources = sources.replacing(arquivo_limites=sources.stored(archive_table))
+    archives = reproject_archives(grade_archives(delivered(sources)))
     drawn = checkpoint(
         _shapes_in_strips(archives, points_per_strip).selectExpr(
             "caminho", "shape", "rings", "layout", "attributes['nome'] AS nome"
