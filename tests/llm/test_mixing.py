@@ -56,3 +56,11 @@ def test_a_source_without_words_has_no_target(spark):
     rows = [(1, None, "blank"), (2, "one two", "other"), (3, "three four", "other")]
     plan = plan_mix(frame(spark, rows, COLUMNS), (5, 2, 1), volume=1.5).groupBy("source", "target").sum("copies")
     assert sorted(plan.collect()) == [("blank", 0, 1), ("other", 6, 3)]
+
+
+def test_small_documents_make_room_for_a_large_one(spark):
+    sizes = [10] * 80 + [1000] * 3
+    rows = [(doc_id, "w " * size, "only") for doc_id, size in enumerate(sizes)]
+    # All small documents and one large one fall 400 words short. It takes two large ones and fewer small ones.
+    plan = plan_mix(frame(spark, rows, COLUMNS), [1], volume=2200 / sum(sizes))
+    assert sum(row.size * row.copies for row in plan.collect()) == 2200

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,7 +23,8 @@ _MOST_STEPS = 100
 _TOLERANCE = 1e-6
 _CELL_DOCUMENTS = 1024
 # For each pass of rounding, the share of a document by which it may overshoot.
-_OVERSHOOTS = (0, 0, 0.5, 0, 0.5)
+_OVERSHOOTS = (0, 0, 0.5, 0)
+_DETOUR_OVERSHOOTS = (1, 0, 0, 0.5)
 
 
 def plan_mix(documents: DataFrame, weights: Sequence[float], *, volume: float = 1.0, max_copies: int = 2) -> DataFrame:
@@ -128,7 +130,8 @@ def _rounded(rated: DataFrame) -> DataFrame:
 
     Documents are rounded up in a random order that favours large fractions, for as long as their words
     fit in what the fractions add up to. Later passes narrow the remaining gap, whichever its sign, by
-    turning smaller documents.
+    turning smaller documents. That stalls if only large ones are left to turn, so a detour turns one too
+    many and gives back small ones. Each cell keeps the nearer of the two results.
     """
     draw = "(shiftrightunsigned(xxhash64(doc_id, size, 1), 12) + 0.5D) / pow(2, 52)"
     rows = rated.selectExpr(
@@ -141,10 +144,17 @@ def _rounded(rated: DataFrame) -> DataFrame:
     cell = Window.partitionBy("key", "cell").orderBy(F.desc("priority"), "doc_id", "size")
     whole = cell.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     so_far = cell.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    for overshoot in _OVERSHOOTS:
-        rows = rows.withColumn("gap", F.sum(F.expr("size * (fraction - int(up))")).over(whole))
+
+    def gap(up: str) -> Column:
+        return F.sum(F.expr(f"size * (fraction - int({up}))")).over(whole)
+
+    def narrowed(rows: DataFrame, overshoot: float) -> DataFrame:
         room = F.abs("gap") + overshoot * F.col("size")
         helps = F.expr("fraction > 0 AND up = (gap < 0)") & (F.col("size") <= room)
         turns = helps & (F.sum(F.when(helps, F.col("size"))).over(so_far) <= room)
-        rows = rows.withColumn("up", F.col("up") != turns)
-    return rows.withColumn("copies", F.expr("floor(rate) + int(up)"))
+        return rows.withColumn("gap", gap("up")).withColumn("up", F.col("up") != turns)
+
+    direct = reduce(narrowed, _OVERSHOOTS, rows).withColumn("direct", F.col("up"))
+    both = reduce(narrowed, _DETOUR_OVERSHOOTS, direct)
+    nearer = F.when(F.abs(gap("up")) < F.abs(gap("direct")), F.col("up")).otherwise(F.col("direct"))
+    return both.withColumn("copies", F.floor("rate") + nearer.cast("int"))
