@@ -28,6 +28,9 @@ class BatchTokenizer:
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        # A model's word cache outlives it, so a reused Python worker would grow by megabytes with every task.
+        if hasattr(tokenizer.model, "_resize_cache"):
+            tokenizer.model._resize_cache(0)
         self._token_bytes = _token_bytes(tokenizer)
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
