@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import frame, odd_rows, words_of
-from zonewise.llm.mixing import plan_mix
+from zonewise.llm.mixing import mix_sources, plan_mix
 
 COLUMNS = (("doc_id", pa.int64()), ("text", pa.string()), ("source", pa.string()))
 
@@ -64,3 +64,13 @@ def test_small_documents_make_room_for_a_large_one(spark):
     # All small documents and one large one fall 400 words short. It takes two large ones and fewer small ones.
     plan = plan_mix(frame(spark, rows, COLUMNS), [1], volume=2200 / sum(sizes))
     assert sum(row.size * row.copies for row in plan.collect()) == 2200
+
+
+def test_rows_without_an_id_of_their_own_are_mixed_alike_in_any_order(spark):
+    rows = [(doc_id, f"text number {at}", str(doc_id)) for doc_id in (None, 1) for at in range(200)]
+    forward, backward = (
+        sorted((row.source, row.text) for row in mix_sources(frame(spark, order, COLUMNS), [1], volume=0.5).collect())
+        for order in (rows, rows[::-1])
+    )
+    assert len(forward) == 200
+    assert forward == backward

@@ -34,7 +34,7 @@ def plan_mix(documents: DataFrame, weights: Sequence[float], *, volume: float =
     ``weights`` in turn, and share ``volume`` times all words by weight. A ``target`` stops at
     ``max_copies`` times its source's size, and the excess is shared among the others. ``copies`` is the
     ``rate`` rounded up or down, so that a source's words come near to its target in whole
-    documents. Ties are broken by a hash of the id, so reruns agree. ``document`` is the input row.
+    documents. Ties are broken by hashes of the id and text, so reruns agree. ``document`` is the input row.
 
     Each row counts on its own, repeated or without an id. Texts of any length are counted whole. A null
     or blank text has size zero and is taken once. Other columns are untouched, and no rows give no rows.
@@ -47,6 +47,7 @@ def plan_mix(documents: DataFrame, weights: Sequence[float], *, volume: float =
         source.alias("source"),
         F.coalesce(F.md5(source), F.lit("")).alias("key"),
         F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD_PATTERN)).cast("long").alias("size"),
+        F.xxhash64("text").alias("content"),
         F.struct("*").alias("document"),
     )
     with Scratch(documents.sparkSession) as scratch:
@@ -133,15 +134,16 @@ def _rounded(rated: DataFrame) -> DataFrame:
     turning smaller documents. That stalls if only large ones are left to turn, so a detour turns one too
     many and gives back small ones. Each cell keeps the nearer of the two results.
     """
-    draw = "(shiftrightunsigned(xxhash64(doc_id, size, 1), 12) + 0.5D) / pow(2, 52)"
+    identity = "coalesce(doc_id, content), size"
+    draw = f"(shiftrightunsigned(xxhash64({identity}, 1), 12) + 0.5D) / pow(2, 52)"
     rows = rated.selectExpr(
         "*",
-        f"pmod(xxhash64(doc_id, size), ceil(documents / {_CELL_DOCUMENTS})) AS cell",
+        f"pmod(xxhash64({identity}), ceil(documents / {_CELL_DOCUMENTS})) AS cell",
         "rate - floor(rate) AS fraction",
         f"{draw} AS draw",
         "false AS up",
     ).selectExpr("*", "fraction / (1 - fraction) * (1 - draw) / draw AS priority")
-    cell = Window.partitionBy("key", "cell").orderBy(F.desc("priority"), "doc_id", "size")
+    cell = Window.partitionBy("key", "cell").orderBy(F.desc("priority"), "doc_id", "size", "content")
     whole = cell.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     so_far = cell.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
