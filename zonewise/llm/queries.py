@@ -15,14 +15,19 @@ from zonewise.llm.language_model import score_documents
 from zonewise.llm.main_text import extract_main_text
 from zonewise.llm.mixing import plan_mix
 from zonewise.llm.packing import pack_documents, tokenizer_file
+from zonewise.llm.permutation_index import PermutationIndex
 from zonewise.llm.quality import QualityClassifier
 from zonewise.llm.suffix_arrays import remove_repeated_bytes
 from zonewise.llm.suffix_trees import remove_repeated_words
+from zonewise.llm.vector_codes import ProductQuantizer
+from zonewise.operators.joins import find_hot_keys, lookup
+from zonewise.workspace import materialize
 
 MIX_WEIGHTS = (5, 2, 1)
 MIX_VOLUME = 1.5
 _LANGUAGE_MODEL_FOLDS = 10
 _QUALITY_FOLDS = 5
+_QUERY_EVERY = 20
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,3 +88,21 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Each vector's links and class among those of its label, linked by a cosine of 0.98."""
     return embedding_classes(read_table(spark, folder, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For each vector whose id is divisible by 20, the 20 others found to have the largest inner product with it."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return PermutationIndex.build(embeddings).search(embeddings.where(f"vec_id % {_QUERY_EVERY} = 0"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's code of 8 parts with 16 entries each, its error, and the total error of its label, null or not."""
+    embeddings = read_table(spark, folder, "embeddings")
+    quantizer = ProductQuantizer.fit(embeddings)
+    # Inside a struct, null labels join with each other.
+    codes = materialize(quantizer.encode(embeddings, ("vec_id", "label"))).withColumn("label", F.struct("label"))
+    totals = codes.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    return lookup(codes, totals, "label", "inner", find_hot_keys(codes, "label")).selectExpr(
+        "vec_id", "lower(hex(code)) AS code", "error", "label_error", f"'{quantizer.digest()}' AS codebooks_sha256"
+    )
