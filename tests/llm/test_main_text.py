@@ -43,6 +43,10 @@ LAYOUTS = {
     "unmarked notice": f"<div><p>{REMARK}</p></div>{LINKS}<div>{BODY}</div>",
     "inline advert": f'<article><h1>Flood</h1><p>{STORY}<span class="ad">Buy now</span><p>{SEQUEL}</article>',
     "teaser": f'<article>{BODY}</article><article><h2><a href="/x">Other</a></h2><p>{REMARK}</p></article>',
+    "sign-up in the article": f'<article>{BODY}<div class="newsletter-signup"><p>{REMARK}</p></div></article>',
+    "doubtful name on links": f'<article>{BODY}<div id="related-reading"><h2>More</h2><p>See also.{LINKS}</article>',
+    "doubtful name outside": f'<div>{BODY}</div><div class="cookie-policy"><p>{REMARK}</p></div>',
+    "numbered comment": f'<article>{BODY}<div id="comment-12"><p>{REMARK}</p></div></article>',
     "wordy banner": f'<div class="banner"><h1>Site</h1><p>{REMARK * 3}</p></div><div>{BODY}</div>',
 }
 
@@ -52,6 +56,38 @@ def test_one_article_in_many_layouts(layout):
     assert main_text(LAYOUTS[layout]).split("\n") == ["Flood", STORY, SEQUEL]
 
 
+@pytest.mark.parametrize("around", ["article", "div"])
+@pytest.mark.parametrize("name", ['id="related-work"', 'id="social-impact"', 'class="share-prices"', 'id="navigation"'])
+def test_prose_stays_under_a_name_that_may_be_its_topic(around, name):
+    html = f"<{around}><h1>Flood</h1><p>{STORY}</p><section {name}><h2>More</h2><p>{SEQUEL}<p>Yes.</section></{around}>"
+    assert main_text(html).split("\n") == ["Flood", STORY, "More", SEQUEL, "Yes."]
+    assert main_text(html.replace("<h2>More</h2>", "")).split("\n") == ["Flood", STORY, SEQUEL, "Yes."]
+
+
+def test_leads_table_headers_and_anchors_are_part_of_the_article():
+    html = f"""<article><header><h1>Flood</h1><p>12 May</p><p>It rose fast.</p><p>{STORY}</p></header>
+        <h2><span id="Flood_of_79_AD">Earlier</span></h2><h3 id="cookies">Rations</h3>
+        <table><tr class="header"><th>Year<th>Level</tr><tr><td>79<td>4 m</tr></table><p>{SEQUEL}</p></article>"""
+    blocks = ["Flood", "It rose fast.", STORY, "Earlier", "Rations", "Year", "Level", "79", "4 m", SEQUEL]
+    assert main_text(html).split("\n") == blocks
+
+
+@pytest.mark.parametrize("repeats", [3, 9])
+@pytest.mark.parametrize(
+    "sentence",
+    [
+        "Ночью река поднялась, и к утру вода закрыла старый мост.",
+        "河水在夜里上涨，到了早晨已经漫过了那座旧桥的桥面。",
+        "Joki nousi yöllä, ja aamulla vesi peitti vanhan sillan.",
+        "Na madrugada, uma cheia do rio cobriu os pilares da ponte.",
+    ],
+)
+def test_articles_in_other_languages_need_no_telling_markup(sentence, repeats):
+    text = " ".join([sentence] * repeats)
+    html = f"{LINKS}<div><h1>2026</h1><div>{text}</div><div>{text}</div></div>{LINKS}<div>{KEYWORDS}</div>"
+    assert main_text(html).split("\n") == ["2026", text, text]
+
+
 def test_an_articles_own_section_about_comments_stays():
     html = f"<article><h1>Syntax</h1><p>{STORY}<h2>Comments</h2><p>{REMARK}<h2>Strings</h2><p>{SEQUEL}</article>"
     assert main_text(html).split("\n") == ["Syntax", STORY, "Comments", REMARK, "Strings", SEQUEL]

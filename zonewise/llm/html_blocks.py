@@ -25,11 +25,22 @@ _SELF_ENDING = frozenset("dd dt li td th tr".split())
 # Elements, and words in a class, id or role, that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 _ADVERT_WORDS = frozenset("ad ads advert advertisement adverts promo sponsor sponsored".split())
-_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
-    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies footer "
-    "masthead menu modal nav navbar navigation newsletter notice pagination popup related replies reply share "
-    "sidebar social subscribe widget".split()
+_UNMISTAKABLE_WORDS = _ADVERT_WORDS | frozenset(
+    "breadcrumb breadcrumbs comment comments contentinfo footer masthead nav navbar pagination popup replies reply "
+    "sidebar widget".split()
 )
+_FURNITURE_WORDS = _UNMISTAKABLE_WORDS | frozenset(
+    "alert banner complementary consent cookie cookies menu modal navigation newsletter notice related share social "
+    "subscribe".split()
+)
+# Words that say where or in what form something stands on a page, and so cannot turn a name into a topic.
+_LAYOUT_WORDS = frozenset(
+    "area article articles bar block body bottom box button buttons container content form icons inner item items "
+    "left links list main page panel post posts reader right section signup site slot stories text thread tools top "
+    "user wrap wrapper".split()
+)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_TABLE_PARTS = frozenset("caption td th tr".split())
 # Inline elements that can hold an advert in the middle of a block.
 _INLINE_ADVERTS = frozenset("a ins small span".split())
 # Class names that describe a layout or a topic, such as "has-sidebar", rather than the element.
@@ -44,7 +55,8 @@ class Block:
 
     ``depth`` counts the block elements around it, its own included, and ``shared_depth`` those that are
     also around the block before it. ``story`` numbers the outermost article element around it, and
-    ``furniture`` the innermost element marked as no part of an article. Both are zero if there is none.
+    ``furniture`` the innermost element marked as no part of an article. ``suspect`` numbers the innermost one
+    whose name may mean that or be a topic, like "social-impact". All are zero if there is none.
     """
 
     text: str
@@ -56,6 +68,7 @@ class Block:
     in_header: bool
     story: int
     furniture: int
+    suspect: int
 
 
 class _Element(NamedTuple):
@@ -70,6 +83,7 @@ class _Element(NamedTuple):
     header: bool = False
     story: int = 0
     furniture: int = 0
+    suspect: int = 0
 
 
 def split_blocks(html: str) -> list[Block]:
@@ -138,7 +152,7 @@ class _BlockReader(HTMLParser):
         if text.strip():
             at = self._open[-1]
             density = self._linked / len(text)
-            surroundings = at.article, at.header, at.story, at.furniture
+            surroundings = at.article, at.header, at.story, at.furniture, at.suspect
             self.blocks.append(Block(text, density, at.block, at.depth, self._shared_depth, *surroundings))
             self._shared_depth = at.depth
         self._parts, self._linked, self._after_break = [], 0, False
@@ -149,19 +163,37 @@ def _opened(parent: _Element, tag: str, attributes: dict[str, str | None], numbe
     unseen = parent.unseen or hidden or tag in _UNSEEN
     link = parent.link or (tag == "a" and "href" in attributes)
     if tag not in _BLOCKS:
-        advert = tag in _INLINE_ADVERTS and not _name_words(attributes).isdisjoint(_ADVERT_WORDS)
+        advert = tag in _INLINE_ADVERTS and not _name_words(attributes, parent.block)[1].isdisjoint(_ADVERT_WORDS)
         return parent._replace(tag=tag, unseen=unseen or advert, link=link)
-    words = _name_words(attributes)
+    words, certain = _name_words(attributes, tag)
     main = tag == "main" or attributes.get("role") == "main"
-    marked = tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS)
+    marked = tag in _FURNITURE_TAGS or not certain.isdisjoint(_FURNITURE_WORDS)
     furniture = 0 if main else number if marked else parent.furniture
-    header = not main and (parent.header or tag == "header" or "header" in words)
+    suspect = 0 if main else parent.suspect if words.isdisjoint(_FURNITURE_WORDS) else number
+    header = not main and (parent.header or tag == "header" or ("header" in words and tag not in _TABLE_PARTS))
     article = parent.article or main or tag == "article"
     story = parent.story or (number if tag == "article" else 0)
-    return _Element(tag, tag, parent.depth + 1, unseen, link, article, header, story, furniture)
+    return _Element(tag, tag, parent.depth + 1, unseen, link, article, header, story, furniture, suspect)
 
 
-def _name_words(attributes: dict[str, str | None]) -> set[str]:
-    """The lower-case words by which an element's class, id and role say what it is."""
-    names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
-    return {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))} if names else set()
+def _name_words(attributes: dict[str, str | None], block: str) -> tuple[set[str], set[str]]:
+    """The lower-case words of an element's class, role and id, and those that cannot be meant as a topic.
+
+    The id of a heading or section is usually its title. That of a heading therefore says nothing.
+    """
+    words, certain = set(), set()
+    if classes := " ".join(filter(None, map(attributes.get, ("class", "role")))):
+        for name in map(_words, _DESCRIPTIVE_NAME.sub("", classes).split()):
+            words |= name
+            if name & _UNMISTAKABLE_WORDS or name - _LAYOUT_WORDS <= _FURNITURE_WORDS:
+                certain |= name
+    if attributes.get("id") and block not in HEADINGS:
+        name = _words(_DESCRIPTIVE_NAME.sub("", attributes["id"]))
+        words |= name
+        if name - _LAYOUT_WORDS <= (_UNMISTAKABLE_WORDS if block == "section" and len(name) == 1 else _FURNITURE_WORDS):
+            certain |= name
+    return words, certain
+
+
+def _words(name: str) -> set[str]:
+    return {word.lower() for word in _NAME_WORD.findall(name)}

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonewise.llm.corpus import map_documents, utf8
-from zonewise.llm.html_blocks import Block, split_blocks
+from zonewise.llm.html_blocks import HEADINGS, Block, split_blocks
 
-# The commonest function words of English, German, French and Spanish.
+# The commonest function words of English, German, French, Spanish and Portuguese.
 STOP_WORDS = frozenset(
     """
     a all an and are as at be been but by can for from had has have he her his i if in is it its not of on or our
@@ -28,6 +28,7 @@ STOP_WORDS = frozenset(
     à au avec ce dans de du elle en est et il je la le les mais ne nous ou par pas plus pour que qui se son sont
     sur un une vous
     al como con del el este ha las lo los más no o para pero por su sus una y
+    ao aos com da do dos e é ela ele em foi já mas na não nas nos os pela pelo são seu sua um uma
     """.split()
 )
 
@@ -35,14 +36,15 @@ _MOST_LINKS = 0.5
 _MOST_LINKS_IF_SHORT = 0.25
 _SHORT_CHARACTERS, _LONG_CHARACTERS = 70, 200
 _FEW_STOP_WORDS, _MANY_STOP_WORDS = 0.08, 0.15
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_PROSE_TAGS = _HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td th".split())
+_PROSE_TAGS = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td th".split())
 # Headings over reader comments, in the same languages.
 _COMMENTS_HEADING = re.compile(
     r"leave a (comment|reply)|\d+ (replies|responses)"
-    r"|(\d+ |readers?'? )?(comments?|kommentare?|commentaires?|comentarios?)( ?\(\d+\))?:?",
+    r"|(\d+ |readers?'? )?(comments?|kommentare?|commentaires?|coment[aá]rios?)( ?\(\d+\))?:?",
     re.IGNORECASE,
 )
+_SENTENCE_END = re.compile(r"[.!?](?!\w)|[。！？।؟]")
+_BEYOND_LATIN = re.compile(r"[^\W\u0000-\u024f]")
 
 # True for main text, false for boilerplate, and none while a block is undecided.
 Label = bool | None
@@ -70,8 +72,10 @@ def extract_main_text(pages: DataFrame, *, stop_words: Set[str] = STOP_WORDS) ->
 
 def main_text(html: str, stop_words: Set[str] = STOP_WORDS) -> str:
     """The main text of one page."""
-    blocks = _unwrapped(split_blocks(html))
-    labels = [_judge_alone(block, stop_words) for block in blocks]
+    blocks = split_blocks(html)
+    densities = _stop_word_densities(blocks, stop_words)
+    blocks = _unwrapped(_suspects_judged(blocks, densities))
+    labels = list(map(_judge_alone, blocks, densities))
     # The first pass ends with what only the whole page shows.
     for ruled_out in (_outside_article, _above_headline, _reader_comments):
         for number in list(ruled_out(blocks, labels)):
@@ -80,9 +84,56 @@ def main_text(html: str, stop_words: Set[str] = STOP_WORDS) -> str:
     return "\n".join(block.text for block, good in zip(blocks, _judge_in_context(blocks, labels)) if good)
 
 
+def _stop_word_densities(blocks: list[Block], stop_words: Set[str]) -> list[float]:
+    """The share of stop words in each block that is long and link-free enough to tell, and zero in the others.
+
+    Their lack means nothing in a language whose stop words are not listed. Text in another script counts as
+    having many, and so do sentences on a page that has hardly any.
+    """
+    densities, unmarked = {}, []
+    for number, block in enumerate(blocks):
+        if len(block.text) >= _SHORT_CHARACTERS and block.link_density <= _MOST_LINKS:
+            words = block.text.lower().replace(",", " ").replace(".", " ").split()
+            densities[number] = sum(map(stop_words.__contains__, words)) / max(1, len(words))
+            if not block.furniture:
+                unmarked.append(len(block.text) * (densities[number] - _FEW_STOP_WORDS))
+    unlisted_language = sum(unmarked) < 0
+    for number in [number for number, density in densities.items() if density < _MANY_STOP_WORDS]:
+        text = blocks[number].text
+        if (unlisted_language and _SENTENCE_END.search(text)) or 2 * len(_BEYOND_LATIN.findall(text)) > len(text):
+            densities[number] = _MANY_STOP_WORDS
+    return [densities.get(number, 0.0) for number in range(len(blocks))]
+
+
+def _suspects_judged(blocks: list[Block], densities: list[float]) -> list[Block]:
+    """Mark the elements with doubtful names as furniture, unless they lie in the article and read like it.
+
+    Where no markup names the article, it is the element with the headline.
+    """
+    prose: dict[int, int] = {}
+    headline_depth = 0
+    for block, density in zip(blocks, densities):
+        if block.tag == "h1" and not _is_furniture(block):
+            headline_depth = block.depth - 1
+        elif block.shared_depth < headline_depth:
+            headline_depth = 0
+        if block.suspect and not block.furniture and (block.in_article or headline_depth):
+            # Under a heading of its own, one paragraph of any length is enough.
+            prose.setdefault(block.suspect, _LONG_CHARACTERS - 1 if block.tag in HEADINGS else 0)
+            prose[block.suspect] += len(block.text) if density >= _FEW_STOP_WORDS else 0
+    return [
+        replace(block, furniture=block.suspect)
+        if block.suspect > block.furniture and prose.get(block.suspect, 0) < _LONG_CHARACTERS
+        else block
+        for block in blocks
+    ]
+
+
 def _is_furniture(block: Block) -> bool:
-    """Whether the markup sets a block apart from the article. An article's own header may hold its headline."""
-    return bool(block.furniture) or (block.in_header and not (block.in_article and block.tag in _HEADINGS))
+    """Whether the markup sets a block apart from the article. Its own header may hold its headline and its lead."""
+    if block.furniture or not (block.in_header and block.in_article):
+        return bool(block.furniture) or block.in_header
+    return not (block.tag in HEADINGS or len(block.text) >= _SHORT_CHARACTERS or _SENTENCE_END.match(block.text[-1]))
 
 
 def _unwrapped(blocks: list[Block]) -> list[Block]:
@@ -95,7 +146,7 @@ def _unwrapped(blocks: list[Block]) -> list[Block]:
         return blocks
     held: Counter[int] = Counter()
     for block in blocks:
-        if block.link_density <= _MOST_LINKS and block.tag not in _HEADINGS and not block.in_header:
+        if block.link_density <= _MOST_LINKS and block.tag not in HEADINGS and not block.in_header:
             held[block.furniture] += len(block.text)
     headline = max(headlines, key=lambda block: held[block.furniture])
     wrapper = headline.furniture
@@ -104,7 +155,7 @@ def _unwrapped(blocks: list[Block]) -> list[Block]:
     return [replace(block, furniture=0) if block.furniture == wrapper else block for block in blocks]
 
 
-def _judge_alone(block: Block, stop_words: Set[str]) -> Label:
+def _judge_alone(block: Block, density: float) -> Label:
     if _is_furniture(block) or block.link_density > _MOST_LINKS:
         return False
     if "©" in block.text and not block.in_article and len(block.text) < _LONG_CHARACTERS:
@@ -112,8 +163,6 @@ def _judge_alone(block: Block, stop_words: Set[str]) -> Label:
     prose = block.in_article or block.tag in _PROSE_TAGS
     if len(block.text) < _SHORT_CHARACTERS:
         return None if prose or block.link_density <= _MOST_LINKS_IF_SHORT else False
-    words = block.text.lower().replace(",", " ").replace(".", " ").split()
-    density = sum(map(stop_words.__contains__, words)) / max(1, len(words))
     if density >= _MANY_STOP_WORDS and len(block.text) >= _LONG_CHARACTERS:
         return True
     return None if prose or density >= _FEW_STOP_WORDS else False
@@ -126,7 +175,7 @@ def _outside_article(blocks: list[Block], labels: list[Label]) -> Iterable[int]:
     """
     left = [(block, label) for block, label in zip(blocks, labels) if label is not False]
     headed = {block.story for block, _ in left if block.story and block.tag == "h1"}
-    if stories := headed & {block.story for block, _ in left if block.tag not in _HEADINGS}:
+    if stories := headed & {block.story for block, _ in left if block.tag not in HEADINGS}:
         return (number for number, block in enumerate(blocks) if block.story not in stories)
     if any(block.in_article and (label or block.tag == "h1") for block, label in left):
         return (number for number, block in enumerate(blocks) if not block.in_article)
@@ -137,7 +186,7 @@ def _above_headline(blocks: list[Block], labels: list[Label]) -> Iterable[int]:
     """Where no markup names the article, the blocks before the element with its headline and first text."""
     left = [number for number, label in enumerate(labels) if label is not False]
     headline = next((number for number in left if blocks[number].tag == "h1"), len(blocks))
-    body = next((number for number in left if number > headline and blocks[number].tag not in _HEADINGS), None)
+    body = next((number for number in left if number > headline and blocks[number].tag not in HEADINGS), None)
     if body is None or blocks[headline].in_article:
         return ()
     depth = min(block.shared_depth for block in blocks[headline + 1 : body + 1])
@@ -155,7 +204,7 @@ def _reader_comments(blocks: list[Block], labels: list[Label]) -> Iterable[int]:
             break
         if label is False:
             continue
-        if block.tag not in _HEADINGS:
+        if block.tag not in HEADINGS:
             begun = begun or bool(label) or block.tag == "p"
         elif _COMMENTS_HEADING.fullmatch(block.text):
             start = number if begun and start is None else start
@@ -165,10 +214,7 @@ def _reader_comments(blocks: list[Block], labels: list[Label]) -> Iterable[int]:
 
 
 def _seeded(blocks: list[Block], labels: list[Label]) -> list[Label]:
-    """Start a page without a clearly good block from its longest paragraph.
-
-    That is a brief note, or a text in a language without listed stop words.
-    """
+    """Start a page without a clearly good block, such as a brief note, from its longest paragraph."""
     if not any(labels):
         open_prose = [
             number
@@ -192,7 +238,7 @@ def _judge_in_context(blocks: list[Block], labels: list[Label]) -> Iterator[bool
             yield label
         elif block.tag == "h1":
             yield block.in_article or bool(good)
-        elif block.tag in _HEADINGS and _heads_links(blocks, number):
+        elif block.tag in HEADINGS and _heads_links(blocks, number):
             yield False
         else:
             yield len(good) == 2 or any(_belongs_with(block, *side) for side in good)
