@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from zonewise.llm.corpus import read_table
 from zonewise.llm.jaccard_join import drop_near_duplicates
 from zonewise.llm.mixing import mix_sources
-from zonewise.llm.packing import pack_documents, tokenizer_file
+from zonewise.llm.packing import numbered_copies, pack_documents, tokenizer_file
 from zonewise.llm.queries import MIX_VOLUME, MIX_WEIGHTS, fit_quality_classifier
 from zonewise.llm.scratch import Scratch
 from zonewise.llm.suffix_arrays import strip_repeated_bytes
@@ -50,8 +50,8 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, repeated or without an id, and return its pieces with their ids and places."""
-    pieces = pack_documents(docs, tokenizer_file(), batch_bytes=_TOKENIZED_BYTES)
+    """Tokenize every row, repeated or without an id, and return its pieces, keyed by ``doc_id, copy, start``."""
+    pieces = pack_documents(numbered_copies(docs), tokenizer_file(), copy="copy", batch_bytes=_TOKENIZED_BYTES)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 

@@ -1,4 +1,5 @@
 import random
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -8,8 +9,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.llm.corpora import frame, odd_rows, prose
-from zonewise.llm.packing import Piece, SumOfSquares, pack_documents, tokenizer_file
+from tests.llm.corpora import frame, odd_rows, prose, sample_folder
+from zonewise.llm.corpus import read_table
+from zonewise.llm.packing import Piece, SumOfSquares, numbered_copies, pack_documents, tokenizer_file
+from zonewise.llm.queries import packed_pieces
 from zonewise.llm.tokenizing import BatchTokenizer
 
 FRAGMENTS = st.sampled_from([*"a1.' \n\t\x1f\x85\xa0 　éßà😀", " ", "'s", " the", "<|endoftext|>"])
@@ -61,3 +64,40 @@ def test_every_id_is_packed_once_with_little_padding(spark):
     assert found == expected
     assert max(filled.values()) == 1024
     assert sum(length < 1024 for length in filled.values()) <= 3
+
+
+@pytest.mark.parametrize("most_open", [1, 4096])
+def test_documents_over_half_a_sequence_leave_no_padding_at_the_limit_of_open_ones(most_open):
+    sizes, taken, closed = random.Random(0).choices(range(520, 701), k=20_000), [0], []
+
+    def documents():
+        for number, size in enumerate(sizes):
+            taken[0] += size
+            yield Piece(number, size, 0, np.zeros(size, np.uint32))
+
+    for window in SumOfSquares(1024, most_open).pack(documents(), top_up=True):
+        closed.append(sum(len(piece.ids) for piece in window))
+        assert taken[0] <= 1024 * (len(closed) + most_open)
+    assert set(closed[:-1]) == {1024} and sum(closed) == sum(sizes)
+
+
+def test_copies_are_told_apart_and_seldom_share_a_sequence(spark):
+    rows = [(number, prose(number, 40)) for number in range(2000)] * 2 + [(None, None)] * 3
+    pieces = pack_documents(numbered_copies(frame(spark, rows)), tokenizer_file(), copy="copy").collect()
+    assert len({piece[:3] for piece in pieces}) == len(pieces)
+    assert Counter(piece.copy for piece in pieces if piece.start == 0) == {0: 2001, 1: 2001, 2: 1}
+    firsts = [(piece.doc_id, piece.sequence_id) for piece in pieces if piece.start == 0]
+    assert len(set(firsts)) > 0.99 * len(firsts)
+    assert pack_documents(numbered_copies(frame(spark, [])), tokenizer_file(), copy="copy").collect() == []
+
+
+def test_the_job_reports_the_checksum_of_every_piece(spark):
+    plain = Tokenizer.from_file(str(tokenizer_file()))
+    documents = read_table(spark, sample_folder("sf0.001"), "documents").collect()
+    left = {row.doc_id: [*plain.encode(row.text or "", add_special_tokens=False).ids, 0] for row in documents}
+    for piece in sorted(packed_pieces(spark, sample_folder("sf0.001")).collect()):
+        ids = left[piece.doc_id]
+        assert piece.start + len(ids) == piece.doc_tokens
+        assert piece.ids_crc32 == zlib.crc32(np.array(ids[: piece.length], "<u4").tobytes())
+        del ids[: piece.length]
+    assert not any(left.values())

@@ -46,6 +46,7 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, folder):
     copies = Counter(row.doc_id for row in results[3])
     assert max(copies.values()) == 2
     assert Counter(piece.doc_id for piece in results[4] if piece.start == 0) == copies
+    assert len({(piece.doc_id, piece.copy, piece.start) for piece in results[4]}) == len(results[4])
 
 
 def test_no_documents_run_through_all_stages(spark, folder):

@@ -22,10 +22,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from zonewise.llm.corpus import small_batches, utf8
 from zonewise.llm.tokenizing import BatchTokenizer
 
-_NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
+_NUMBERS = ("doc_id", "copy", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary())])
 _ROWS_PER_BATCH = 2048
-_MOST_OPEN_WINDOWS = 4096
+OPEN_SEQUENCES = 4096
 
 
 class Piece(NamedTuple):
@@ -35,6 +35,7 @@ class Piece(NamedTuple):
     doc_tokens: int
     start: int
     ids: np.ndarray
+    copy: int | None = 0
 
     def part(self, start: int, end: int | None = None) -> Piece:
         """A slice of the piece, which keeps no hold on the rest."""
@@ -49,26 +50,37 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> Path:
     return Path(os.environ["TOKENIZER_DIR"], name)
 
 
+def numbered_copies(documents: DataFrame) -> DataFrame:
+    """``doc_id, text, copy`` for each row. Rows with equal id and text, null or not, are numbered from zero."""
+    counted = documents.groupBy("doc_id", "text").agg(F.count("*").alias("copies"))
+    return counted.selectExpr("doc_id", "text", "explode(sequence(0, copies - 1)) AS copy")
+
+
 def pack_documents(
     documents: DataFrame,
     tokenizer: str | Path,
     *,
     capacity: int = 1024,
     end_id: int = 0,
+    copy: str | None = None,
     top_up: bool = True,
+    open_sequences: int = OPEN_SEQUENCES,
     batch_bytes: int = 2**25,
 ) -> DataFrame:
-    """``doc_id, start, length, doc_tokens, sequence_id, offset, ids`` for each piece of each document.
+    """``doc_id, copy, start, length, doc_tokens, sequence_id, offset, ids`` for each piece of each document.
 
     A document is its ids under the ``tokenizer`` file, and then ``end_id``. Every id lies in exactly one
     piece. A sequence holds at most ``capacity`` ids, gapless from offset zero. ``ids`` is little-endian
     unsigned 32-bit integers. A long document fills whole sequences, and its remainder is placed like a
-    short one, uncut. With ``top_up``, the emptiest sequences that are open when a task ends are cut up to
-    fill the others. ``batch_bytes`` of text are tokenized at once; less saves memory, costs time and does not
-    affect the result.
+    short one, uncut. A task keeps at most ``open_sequences`` part-filled. Beyond that, and when it ends, it
+    closes the fullest, which ``top_up`` first fills by cutting up the emptiest. With it only a task's last
+    sequence has padding, whatever the limit. ``batch_bytes`` of text are tokenized at once; less saves memory,
+    costs time and does not affect the result.
 
     Each row is packed on its own, so a repeated row is packed as often as it occurs and a null id stays
-    null. A null or empty text is ``end_id`` alone. Equally good places go to the fuller sequence. Other
+    null. ``copy`` names a column that tells such rows apart, as :func:`numbered_copies` gives; it is zero
+    otherwise. Rows are taken in the order of a hash of id and copy, so copies do not follow each other.
+    A null or empty text is ``end_id`` alone. Equally good places go to the fuller sequence. Other
     columns are ignored, and no documents give no rows.
     """
     if capacity < 1:
@@ -78,26 +90,31 @@ def pack_documents(
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
         encoder = BatchTokenizer(definition.value)
         for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
-                yield Piece(doc_id, len(ids) + 1, 0, np.append(ids, np.uint32(end_id)))
+            rows = zip(batch["doc_id"].to_pylist(), batch["copy"].to_pylist(), encoder.encode(batch["text"]))
+            for doc_id, number, ids in rows:
+                yield Piece(doc_id, len(ids) + 1, 0, np.append(ids, np.uint32(end_id)), number)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for stream, own in groupby(small_batches(batches, batch_bytes), lambda batch: batch["stream"][0].as_py()):
-            rows = _piece_rows(SumOfSquares(capacity).pack(tokenize(own), top_up), stream << 32)
+            rows = _piece_rows(SumOfSquares(capacity, open_sequences).pack(tokenize(own), top_up), stream << 32)
             while some := list(islice(rows, _ROWS_PER_BATCH)):
                 yield pa.record_batch(list(zip(*some)), schema=_PIECES)
 
-    texts = documents.select(F.col("doc_id").cast("long"), utf8(F.make_valid_utf8("text")).alias("text"))
-    # The sort makes a retried task pack alike.
-    streams = texts.sortWithinPartitions("doc_id", "text").withColumn("stream", F.spark_partition_id())
-    return streams.mapInArrow(pack, from_arrow_schema(_PIECES))
+    texts = documents.select(
+        F.col("doc_id").cast("long"),
+        (F.col(copy) if copy else F.lit(0)).cast("long").alias("copy"),
+        utf8(F.make_valid_utf8("text")).alias("text"),
+    )
+    # A total order makes a retried task pack alike.
+    ordered = texts.sortWithinPartitions(F.xxhash64("doc_id", "copy"), *texts.columns)
+    return ordered.withColumn("stream", F.spark_partition_id()).mapInArrow(pack, from_arrow_schema(_PIECES))
 
 
 def _piece_rows(windows: Iterable[Window], first_id: int) -> Iterator[tuple]:
     for sequence_id, window in enumerate(windows, first_id):
         offset = 0
-        for doc_id, doc_tokens, start, ids in window:
-            yield doc_id, start, len(ids), doc_tokens, sequence_id, offset, ids.astype("<u4", copy=False).tobytes()
+        for doc_id, doc_tokens, start, ids, copy in window:
+            yield doc_id, copy, start, len(ids), doc_tokens, sequence_id, offset, np.asarray(ids, "<u4").tobytes()
             offset += len(ids)
 
 
@@ -108,31 +125,30 @@ class SumOfSquares:
     many sizes open, so most later pieces find one that they fill exactly.
     """
 
-    def __init__(self, capacity: int):
-        self._capacity = capacity
+    def __init__(self, capacity: int, most_open: int = OPEN_SEQUENCES):
+        self._capacity, self._most_open = capacity, most_open
         self._counts = np.zeros(capacity + 1, np.int64)
         self._windows: dict[int, list[Window]] = defaultdict(list)
+        self._open = 0
 
     def pack(self, documents: Iterable[Piece], top_up: bool) -> Iterator[Window]:
         """The windows that hold the documents, each as soon as it is closed."""
         for document in documents:
             for start in range(0, len(document.ids), self._capacity):
                 yield from self._place(document.part(start, start + self._capacity))
-        fullest_first = [window for level in sorted(self._windows, reverse=True) for window in self._windows[level]]
-        yield from self._topped_up(fullest_first) if top_up else fullest_first
+            if self._open > self._most_open:
+                yield self._close_fullest(top_up)
+        while self._open:
+            yield self._close_fullest(top_up)
 
     def _place(self, piece: Piece) -> Iterator[Window]:
         level = self._best_level(len(piece.ids))
         window = self._take(level) if level else []
         window.append(piece)
-        level += len(piece.ids)
-        if level == self._capacity:
+        if level + len(piece.ids) == self._capacity:
             yield window
-            return
-        self._windows[level].append(window)
-        self._counts[level] += 1
-        if len(window) == 1 and self._counts.sum() > _MOST_OPEN_WINDOWS:
-            yield self._take(int(np.flatnonzero(self._counts)[-1]))
+        else:
+            self._put(window, level + len(piece.ids))
 
     def _best_level(self, size: int) -> int:
         """The level to add ``size`` ids to. Zero is a new window; empty and full windows are not counted."""
@@ -145,20 +161,27 @@ class SumOfSquares:
 
     def _take(self, level: int) -> Window:
         self._counts[level] -= 1
+        self._open -= 1
         return self._windows[level].pop()
 
-    def _topped_up(self, fullest_first: list[Window]) -> Iterator[Window]:
-        """Fill each window from the emptiest that is left, until at most one has room."""
-        for number, window in enumerate(fullest_first):
-            room = self._capacity - sum(len(piece.ids) for piece in window)
-            while room and number < len(fullest_first) - 1:
-                donor = fullest_first[-1]
-                piece = donor.pop()
-                if len(piece.ids) > room:
-                    donor.append(piece.part(room))
-                    piece = piece.part(0, room)
-                if not donor:
-                    fullest_first.pop()
-                window.append(piece)
-                room -= len(piece.ids)
-            yield window
+    def _put(self, window: Window, level: int) -> None:
+        self._counts[level] += 1
+        self._open += 1
+        self._windows[level].append(window)
+
+    def _close_fullest(self, top_up: bool) -> Window:
+        """The fullest window, with ``top_up`` filled from the emptiest for as long as there is another."""
+        level = int(np.flatnonzero(self._counts)[-1])
+        window, room = self._take(level), self._capacity - level
+        while top_up and room and self._open:
+            level = int(np.flatnonzero(self._counts)[0])
+            donor = self._take(level)
+            piece = donor.pop()
+            if len(piece.ids) > room:
+                donor.append(piece.part(room))
+                piece = piece.part(0, room)
+            if donor:
+                self._put(donor, level - len(piece.ids))
+            window.append(piece)
+            room -= len(piece.ids)
+        return window
