@@ -1,27 +1,93 @@
 import math
 import random
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import by_id, folded_words, frame, odd_rows, prose
+from zonewise.llm import language_model
 from zonewise.llm.language_model import score_documents
 from zonewise.llm.log_bilinear import LogBilinear
 
 EVERY_FIFTH = "doc_id % 5 = 0"
 
 
+def eight_words():
+    return LogBilinear(np.ones(8), np.array([0, 1, 1, 1, 2, 2, 2, 2]), np.arange(8) % 3, 8)
+
+
+def plain_prediction(model, context):
+    vectors = [model.vectors[word] + model.vectors[model.feature_rows + model.features[word]] for word in context]
+    return np.concatenate(vectors).astype(float) @ model.vectors[model.position_rows :]
+
+
+def plain_log_probability(model, first, second, word):
+    predicted, own = plain_prediction(model, (first, second)), model.classes[word]
+    classes = model.vectors[model.class_rows : model.position_rows] @ predicted + model.class_biases
+    words = model.vectors[model.word_rows : model.class_rows] @ predicted + model.word_biases
+    return classes[own] - np.logaddexp.reduce(classes) + words[word] - np.logaddexp.reduce(words[model.classes == own])
+
+
 def test_training_learns_both_context_positions_and_stays_normalised():
-    chance, uniform = np.random.default_rng(0), np.full(8, 1 / 8)
+    chance, model = np.random.default_rng(0), eight_words()
     contexts = chance.integers(8, size=(60_000, 2))
     trigrams = np.column_stack([contexts, contexts[:, 0] % 2 * 4 + contexts[:, 1] % 4])
-    model = LogBilinear.unigram(uniform, 8)
-    model.train(trigrams, uniform, chance)
-    assert np.exp(model.log_probabilities(trigrams, model.log_normalizers())).min() > 0.9
-    every = model.log_probabilities(np.array(list(np.ndindex(8, 8, 8))), model.log_normalizers())
-    assert np.exp(every).reshape(64, 8).sum(axis=1) == pytest.approx(1, abs=1e-4)
+    model.train(trigrams, chance)
+    assert np.exp(model.log_probabilities(trigrams)).min() > 0.9
+    every = np.array(list(np.ndindex(8, 8, 8)))
+    assert np.exp(model.log_probabilities(every)).reshape(64, 8).sum(axis=1) == pytest.approx(1, abs=1e-4)
+    model.vectors *= 5
+    overflowing = [plain_log_probability(model, *trigram) for trigram in every]
+    assert model.log_probabilities(every) == pytest.approx(overflowing, rel=1e-4, abs=1e-2)
+
+
+def test_the_gradient_is_that_of_the_noise_contrastive_loss():
+    chance, model = np.random.default_rng(0), eight_words()
+    model.vectors = chance.normal(0, 0.3, model.vectors.shape)
+    examples, real = chance.integers(8, size=(3, 16, 3)), chance.random((3, 16)) < 0.8
+    rivals = chance.integers(model.word_rows, model.position_rows, (3, 17))
+
+    def loss():
+        total = 0
+        for run, place in np.argwhere(real):
+            *context, word = examples[run, place]
+            odds = model.vectors[[model.word_rows + word, *rivals[run]]] @ plain_prediction(model, context) - np.log(8)
+            total += np.logaddexp(0, -odds[:2]).sum() + np.logaddexp(0, odds[2:]).sum()
+        return total
+
+    (rows, gradient), before = model.gradient(examples, real, rivals), loss()
+    nudge = chance.normal(0, 1e-7, model.vectors.shape)
+    model.vectors += nudge
+    assert loss() - before == pytest.approx((gradient * nudge[rows]).sum(), rel=1e-4)
+
+
+def test_a_plain_softmax_gives_the_scores_however_the_rows_are_partitioned(spark):
+    rows = [(number, f"{prose(number, 20, 150)} {prose(number % 7, 20, 150)}") for number in range(200)]
+
+    def scores(partitions):
+        documents = frame(spark, rows).repartition(partitions)
+        found = score_documents(documents, F.expr(EVERY_FIFTH), vector_words=280, merges=2, shard_tokens=1200)
+        return [row.score for row in sorted(found.collect())]
+
+    with (
+        patch.object(language_model, "_FAN_IN", 2),
+        patch.object(language_model, "_encode", wraps=language_model._encode) as encode,
+        patch.object(language_model, "_train", wraps=language_model._train) as train,
+    ):
+        alone, spread = scores(1), scores(16)
+    assert alone == pytest.approx(spread, rel=1e-6)
+    vocabulary, model = encode.call_args.args[1], train.call_args.args[0]
+    assert len(vocabulary.masses) == 1 + 280 + 64
+    for (_, text), score in zip(rows[:10], alone):
+        words, counts = vocabulary.read(language_model._tokens(pa.record_batch({"text": [text.encode()]}))[0])
+        padded = [words[-1], words[-1], *words]
+        logs = [plain_log_probability(model, *padded[at : at + 3]) for at in range(len(words))]
+        shares = (counts + 0.1) / vocabulary.masses[words]
+        assert score == pytest.approx(sum(logs) / math.log(10) + np.log10(shares).sum(), rel=1e-5)
 
 
 def test_counts_and_the_unigram_score_are_exact_when_most_words_are_joined(spark):
@@ -52,4 +118,4 @@ def test_held_out_text_in_the_learned_order_beats_its_shuffle_and_the_unigram(sp
 def test_nothing_to_learn_from(spark):
     assert score_documents(frame(spark, []), F.lit(False), merges=1).collect() == []
     [row] = score_documents(frame(spark, [(1, "two words")]), F.lit(True), merges=1).collect()
-    assert row[2:] == pytest.approx((3, 0, 0, 0, -3 * math.log10(257)), abs=1e-5)
+    assert row[2:] == pytest.approx((3, 0, 0, 0, -3 * math.log10(65)), abs=1e-5)

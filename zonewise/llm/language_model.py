@@ -1,13 +1,13 @@
-"""Scoring documents with a class-factored log-bilinear language model that is trained on the corpus.
+"""Scoring documents with a log-bilinear language model that is trained on the corpus.
 
-A token's probability is that of its class given the classes of the two tokens before it, from the neural
-model, times its share of the class, from exact counts. The most frequent words and the end of a text are
-classes of their own; other words are classed by their ending. So the vocabulary has no limit, yet every
-softmax is small enough to be normalised exactly.
+Words are predicted from the two before them, through classes of like ending and frequency that keep every
+softmax small enough to be normalised exactly. Words too rare to learn a vector for share that of their ending,
+and divide its probability by their exact counts. So every word of the corpus has a probability of its own.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -19,18 +19,27 @@ from pyspark.sql import functions as F
 from zonewise.llm.corpus import Corpus, Shared, small_batches
 from zonewise.llm.log_bilinear import LogBilinear
 from zonewise.llm.scratch import Scratch
-from zonewise.llm.text import word_endings, word_hashes
+from zonewise.llm.text import run_starts, word_endings, word_hashes
 from zonewise.operators.joins import lookup
 
 _SMOOTHING = 0.1
-# Classes: the word endings, then the end of a text, then the most frequent words.
-_ENDINGS, _CLASSES = 256, 512
-_END_CLASS = _ENDINGS
+_ENDINGS = 64
 _END_TOKEN = 0
+# A word with this share of the text is a class of its own. The others are cut into about this many more.
+_OWN_CLASS_SHARE, _BANDS = 0.003, 160
+# A model's changes travel in blocks of this many rows, and one task averages at most this many copies of a block.
+_BLOCK_ROWS, _FAN_IN = 2048, 128
 
 
 def score_documents(
-    documents: DataFrame, held_out: Column, *, dimensions: int = 16, merges: int = 4, broadcast_words: int = 2**21
+    documents: DataFrame,
+    held_out: Column,
+    *,
+    dimensions: int = 16,
+    vector_words: int = 2**16,
+    merges: int = 4,
+    shard_tokens: int = 2**20,
+    broadcast_words: int = 2**21,
 ) -> DataFrame:
     """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`` for each document.
 
@@ -39,46 +48,52 @@ def score_documents(
     the tokens seen in training. ``score`` is the model's log10 probability of the text, and ``base_score``
     that of a unigram model with add-0.1 smoothing, for comparison.
 
-    Tasks train side by side, and their models are averaged ``merges`` times during one pass over the
-    training texts. The counts of at most ``broadcast_words`` frequent words are broadcast; all others are
-    joined, and none of those is frequent enough to skew the join.
+    The training texts are dealt by id into ``merges`` parts, and each part into shards of about ``shard_tokens``.
+    The shards of a part train side by side from the same model, and their changes are then averaged. How the
+    documents are partitioned has no effect. The counts of at most ``broadcast_words`` frequent words are
+    broadcast; all others are joined, and none of those is frequent enough to skew the join. Of the frequent words
+    seen at least twice, the ``vector_words`` commonest get vectors of their own, which bounds the model's size.
 
     Texts of any length are used whole. A null or blank text is just its end mark, and equal texts score
-    alike. Without training texts all classes are equally likely. Null and repeated ids are treated as in
-    :class:`Corpus`, other columns are ignored, and no documents give no rows.
+    alike. Without training texts the end mark and all endings are equally likely. Null and repeated ids are
+    treated as in :class:`Corpus`, other columns are ignored, and no documents give no rows.
     """
-    spark = documents.sparkSession
     texts = Corpus.of(documents).texts.withColumn("held_out", F.coalesce(held_out, F.lit(False)))
-    with Scratch(spark) as scratch:
+    with Scratch(documents.sparkSession) as scratch:
         counts, occurrences = scratch.measured(_count_tokens(texts), "sum(occurrences)")
         frequent = F.col("occurrences") > max(1, occurrences / broadcast_words)
-        vocabulary = _Vocabulary(counts, frequent)
-        shared = Shared(spark, vocabulary)
-        model = LogBilinear.unigram(vocabulary.class_shares, dimensions)
+        vocabulary = _Vocabulary(counts, frequent, vector_words)
+        encoded = scratch.table(_encode(texts, vocabulary))
+
+        model = LogBilinear(vocabulary.masses, vocabulary.classes, vocabulary.endings, dimensions)
+        shards = max(1, math.ceil(vocabulary.tokens / merges / shard_tokens))
+        dealt = encoded.where("NOT held_out").selectExpr(
+            f"int(pmod(xxhash64(doc_id), {merges * shards})) AS shard", "doc_id", "words"
+        )
         for part in range(merges):
-            model = _train(texts.where(f"NOT held_out AND pmod(xxhash64(doc_id), {merges}) = {part}"), shared, model)
+            _train(model, dealt.where(f"shard DIV {shards} = {part}"), shards)
 
-        partial = scratch.table(_score_classes(texts, shared, model))
-        rare = lookup(partial.selectExpr("doc_id", "explode(rare) AS token"), counts.where(~frequent), "token", "inner")
+        rare = lookup(encoded.selectExpr("doc_id", "explode(rare) AS token"), counts.where(~frequent), "token", "inner")
         rare_sums = rare.groupBy("doc_id").agg(
             F.expr("count_if(count > 0) AS rare_known"), F.expr(f"sum(log10(count + {_SMOOTHING}D)) AS rare_logs")
         )
         log_counts = F.col("log_counts") + F.coalesce("rare_logs", F.lit(0.0))
         unigram_total = vocabulary.tokens + _SMOOTHING * (vocabulary.types + 1)
-        scores = partial.join(rare_sums, "doc_id", "left").select(
+        modelled = _with_model_score(encoded.drop("rare"), model)
+        scores = modelled.join(rare_sums, "doc_id", "left").select(
             "doc_id",
             "held_out",
             "n_tokens",
             F.expr("n_known + coalesce(rare_known, 0) AS n_known"),
             F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
             (log_counts - F.col("n_tokens") * float(np.log10(unigram_total))).alias("base_score"),
-            (log_counts + F.col("class_score")).alias("score"),
+            (log_counts - F.col("log_masses") + F.col("model_score")).alias("score"),
         )
         return scratch.result(scores)
 
 
 def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens of all texts and where each text's begin. A token is a word's hash with its ending in the low byte."""
+    """The tokens of all texts and where each text's begin. A token is a word's hash with its ending in the low bits."""
     parts = []
     for text in map(bytes.lower, batch["text"].to_pylist()):
         words = word_hashes(text.split()) * _ENDINGS + word_endings(text, _ENDINGS)
@@ -103,64 +118,63 @@ def _count_tokens(texts: DataFrame) -> DataFrame:
 
 
 class _Vocabulary:
-    """The bounded part of the counts: the frequent tokens, and the totals of every class."""
+    """The bounded part of the counts, and the model's words: the tokens with a vector, and the rest of each ending.
 
-    def __init__(self, counts: DataFrame, frequent: Column):
+    ``masses``, ``endings`` and ``classes`` describe the model's words. A mass is a sum of smoothed counts.
+    """
+
+    def __init__(self, counts: DataFrame, frequent: Column, vector_words: int):
         listed = counts.where(frequent | (F.col("token") == _END_TOKEN)).select("token", "count").toArrow()
         by_count = listed.sort_by([("count", "descending"), ("token", "ascending")]).to_pandas().set_index("token")
         order = pd.Index([_END_TOKEN]).append(by_count.index.drop(_END_TOKEN, errors="ignore"))
         self._listed, self._counts = order, by_count["count"].reindex(order, fill_value=0).to_numpy()
-        self._own_classes = max(1, np.count_nonzero(self._counts[: _CLASSES - _END_CLASS]))
+        self._with_vector = 1 + min(vector_words, np.count_nonzero(self._counts[1:] > 1))
+        own, own_endings = self._counts[: self._with_vector], order[: self._with_vector].to_numpy() % _ENDINGS
 
         endings = counts.where("count > 0").groupBy(F.pmod("token", F.lit(_ENDINGS)))
-        totals = endings.agg(F.sum("count"), F.count("*")).collect()
-        self.tokens, self.types = sum(row[1] for row in totals), sum(row[2] for row in totals)
-        # A class's mass is the smoothed count of its tokens. Each ending also has one unknown word.
-        self.masses = np.full(_END_CLASS + self._own_classes, _SMOOTHING)
-        for ending, tokens, types in totals:
-            self.masses[ending] += tokens + _SMOOTHING * types
-        own = self._counts[: self._own_classes]
-        self.masses[_END_CLASS:] += own
-        np.subtract.at(self.masses, order[: self._own_classes].to_numpy() % _ENDINGS, own + _SMOOTHING * (own > 0))
-        self.class_shares = self.masses / self.masses.sum()
-
-    def read(self, tokens: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's class after those of its context, and its count, or -1 if it is not a frequent one."""
+        tokens, types = np.zeros((2, _ENDINGS), np.int64)
+        for ending, *totals in endings.agg(F.sum("count"), F.count("*")).collect():
+            tokens[ending], types[ending] = totals
+        self.tokens, self.types = int(tokens.sum()), int(types.sum())
+        np.subtract.at(tokens, own_endings, own)
+        np.subtract.at(types, own_endings, own > 0)
+        # Each ending also has one unknown word.
+        masses = np.append(own + _SMOOTHING, tokens + _SMOOTHING * (types + 1))
+        all_endings = np.append(own_endings, np.arange(_ENDINGS))
+        by_class, self.classes = _classes(masses, all_endings)
+        self.masses, self.endings, self._numbers = masses[by_class], all_endings[by_class], np.argsort(by_class)
+
+    def read(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's word in the model, and its count, or -1 if it is not a frequent one."""
         places = self._listed.get_indexer(tokens)
-        classes = np.where((places >= 0) & (places < self._own_classes), _END_CLASS + places, tokens % _ENDINGS)
-        trigrams = np.stack([np.roll(classes, shift).astype(np.int16) for shift in (2, 1, 0)], axis=1)
-        trigrams[starts, 0] = _END_CLASS
-        return trigrams, np.where(places >= 0, self._counts[places], -1)
+        words = np.where((places >= 0) & (places < self._with_vector), places, self._with_vector + tokens % _ENDINGS)
+        return self._numbers[words].astype(np.int32), np.where(places >= 0, self._counts[places], -1)
 
 
-def _train(texts: DataFrame, shared: Shared[_Vocabulary], model: LogBilinear) -> LogBilinear:
-    """Train a copy of the model on each partition and average the copies, weighted by the tokens they saw."""
+def _classes(masses: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order of the words, and their ascending classes in it.
 
-    def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, local, seen = shared.load(), model.with_state(model.state), 0
-        for batch in small_batches(batches):
-            trigrams, _ = vocabulary.read(*_tokens(batch))
-            local.train(trigrams, vocabulary.class_shares, np.random.default_rng(abs(batch["doc_id"][0].as_py())))
-            seen += len(trigrams)
-        if seen:
-            yield pa.record_batch({"seen": [seen], "state": [local.state.ravel()]})
-
-    copies = texts.sortWithinPartitions("doc_id").mapInArrow(train, "seen long, state array<float>")
-    values = copies.selectExpr("seen", "posexplode(state) AS (place, value)")
-    state = values.groupBy("place").agg(F.expr("sum(seen * double(value)) / sum(seen) AS value")).toArrow()
-    return model.with_state(state.sort_by("place")["value"].to_numpy()) if len(state) else model
+    Each ending's words are cut into bands with equal sums of the roots of their masses, which makes the average
+    token's class smallest (Zweig and Makarychev, 2013).
+    """
+    groups = np.where(masses >= _OWN_CLASS_SHARE * masses.sum(), _ENDINGS + np.arange(len(masses)), endings)
+    order = np.lexsort((-masses, groups))
+    roots, firsts = np.sqrt(masses[order]), run_starts(groups[order])
+    before = np.cumsum(roots) - roots
+    bands = (before - np.maximum.accumulate(before * firsts)) // (roots.sum() / _BANDS)
+    return order, np.cumsum(firsts | run_starts(bands)) - 1
 
 
-def _score_classes(texts: DataFrame, shared: Shared[_Vocabulary], model: LogBilinear) -> DataFrame:
-    """Each document's scores as far as the broadcast counts go, and its ``rare`` tokens, whose counts are missing."""
+def _encode(texts: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
+    """Each document's ``words`` in the model, sums over its broadcast counts, and the ``rare`` tokens without one."""
+    shared = Shared(texts.sparkSession, vocabulary)
 
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = shared.load()
-        normalizers, log_masses = model.log_normalizers(), np.log10(vocabulary.masses)
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = shared.load()
+        log_masses = np.log10(own.masses)
         for batch in small_batches(batches, 2**20):
             tokens, starts = _tokens(batch)
-            trigrams, counts = vocabulary.read(tokens, starts)
-            class_scores = model.log_probabilities(trigrams, normalizers) / np.log(10) - log_masses[trigrams[:, 2]]
+            words, counts = own.read(tokens)
             rare = counts < 0
             rare_ends = np.cumsum(np.add.reduceat(rare, starts, dtype=np.int64))
             columns = {
@@ -169,10 +183,68 @@ def _score_classes(texts: DataFrame, shared: Shared[_Vocabulary], model: LogBili
                 "n_tokens": np.diff(starts, append=len(tokens)),
                 "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
                 "log_counts": np.add.reduceat(np.log10(np.where(rare, 1, counts + _SMOOTHING)), starts),
-                "class_score": np.add.reduceat(class_scores, starts),
+                "log_masses": np.add.reduceat(log_masses[words], starts),
+                "words": [text.tobytes() for text in np.split(words, starts[1:])],
                 "rare": pa.ListArray.from_arrays(np.append(0, rare_ends), tokens[rare]),
             }
             yield pa.record_batch(columns)
 
-    sums = "n_tokens long, n_known long, log_counts double, class_score double"
-    return texts.mapInArrow(score, f"doc_id long, held_out boolean, {sums}, rare array<long>")
+    sums = "n_tokens long, n_known long, log_counts double, log_masses double"
+    return texts.mapInArrow(encode, f"doc_id long, held_out boolean, {sums}, words binary, rare array<long>")
+
+
+def _trigrams(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Each word of encoded texts after the two before it, and where each text's begin. End marks precede a text."""
+    parts = [np.frombuffer(text, np.int32) for text in texts.to_pylist()]
+    lengths, words = np.array([len(part) for part in parts]), np.concatenate(parts)
+    starts, trigrams = np.cumsum(lengths) - lengths, np.stack([np.roll(words, shift) for shift in (2, 1, 0)], axis=1)
+    trigrams[starts, 0] = words[-1]
+    return trigrams, starts
+
+
+def _train(model: LogBilinear, texts: DataFrame, shards: int) -> None:
+    """Train a copy of the model on each shard, and move each row by the mean of its changes.
+
+    A shard weighs as much as its squared gradients in that row, so a word that only one has keeps all it learned.
+    """
+    shared, schema = Shared(texts.sparkSession, model), "block long, shard long, sums binary"
+
+    def train(shard: pa.Table) -> pa.Table:
+        number, local = shard["shard"][0].as_py(), shared.load()
+        vectors, squares = local.vectors.copy(), local.squares.copy()
+        local.train(_trigrams(shard.sort_by("doc_id")["words"])[0], np.random.default_rng(number))
+        weights = (local.squares - squares)[:, None]
+        sums = np.hstack([weights, weights**2, weights * (local.vectors - vectors)])
+        blocks = range(0, len(sums), _BLOCK_ROWS)
+        parts = [sums[block : block + _BLOCK_ROWS].tobytes() for block in blocks]
+        return pa.table({"block": blocks, "shard": [number % shards] * len(blocks), "sums": parts})
+
+    def average(copies: pa.Table) -> pa.Table:
+        parts = [np.frombuffer(part, np.float32) for part in copies.sort_by("shard")["sums"].to_pylist()]
+        group = {"block": copies["block"][:1], "shard": [copies["shard"][0].as_py() // _FAN_IN]}
+        return pa.table(group | {"sums": [np.mean(parts, axis=0).tobytes()]})
+
+    # A shard is small for the work it takes, so Spark is kept from merging several into one task.
+    changes, left = texts.repartitionById(shards, "shard").groupBy("shard").applyInArrow(train, schema), shards
+    while left > 1:
+        changes = changes.groupBy("block", F.expr(f"shard DIV {_FAN_IN}")).applyInArrow(average, schema)
+        left = math.ceil(left / _FAN_IN)
+    if merged := b"".join(changes.toArrow().sort_by("block")["sums"].to_pylist()):
+        sums = np.frombuffer(merged, np.float32).reshape(len(model.vectors), -1)
+        means = sums[:, 1:] / np.maximum(sums[:, :1], np.finfo(np.float32).tiny)
+        model.squares += means[:, 0]
+        model.vectors += means[:, 1:]
+
+
+def _with_model_score(encoded: DataFrame, model: LogBilinear) -> DataFrame:
+    """Replace ``words`` by ``model_score``, their log10 probability."""
+    shared = Shared(encoded.sparkSession, model)
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = shared.load()
+        for batch in small_batches(batches):
+            trigrams, starts = _trigrams(batch["words"])
+            scores = np.add.reduceat(own.log_probabilities(trigrams), starts) / np.log(10)
+            yield batch.drop_columns("words").append_column("model_score", pa.array(scores))
+
+    return encoded.mapInArrow(score, f"{encoded.drop('words').schema.toDDL()}, model_score double")

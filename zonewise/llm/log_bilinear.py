@@ -1,4 +1,8 @@
-"""A log-bilinear model of a symbol given the two before it (Mnih and Hinton, 2007; Mnih and Teh, 2012)."""
+"""A log-bilinear model of a word given the two before it (Mnih and Hinton, 2007; Mnih and Teh, 2012).
+
+Its softmax has two levels, a class and then a word within it, and both are trained by noise-contrastive
+estimation (Baltescu and Blunsom, 2015).
+"""
 
 from __future__ import annotations
 
@@ -7,90 +11,143 @@ import numpy as np
 from zonewise.llm.network import sigmoid
 
 _STEP_SIZE = 0.15
-_MINIBATCH = 1024
-# Each run of this many examples is contrasted with one draw of this many noise symbols.
+_RUNS_PER_STEP = 64
+# A run is this many examples of one class. It is contrasted with one draw of this many classes, and of words.
 _SHARING, _NOISE = 16, 8
+_LOGITS_AT_ONCE = 2**16
+_CONTEXTS_AT_ONCE = 2**12
 
 
 class LogBilinear:
     """The context's vectors, each through its position's matrix, add up to a prediction of the next vector.
 
-    A symbol's score is its output vector times that prediction, plus its bias. ``state`` holds all
-    parameters in its first row and AdaGrad's sums of squared gradients in the second, so that the
-    states of several workers can simply be averaged.
+    Words are numbered in the order of their ``classes``. In a context, a word's vector is added to that of its
+    entry in ``features``, through which rare words learn from similar ones. The score of a class, or of a word in
+    its class, is its output vector times the prediction, plus the log of its share of the ``masses``. An untrained
+    model therefore gives those shares in every context.
+
+    All parameters are rows of ``vectors``, and ``squares`` has AdaGrad's sum of squared gradients for each row.
     """
 
-    def __init__(self, state: np.ndarray, symbols: int, dimensions: int):
-        self.state = np.array(state, np.float32).reshape(2, -1)
-        self.symbols, self.dimensions = symbols, dimensions
-        sizes = np.cumsum([symbols * dimensions, symbols * dimensions, 2 * dimensions**2])
-        inputs, outputs, positions, self._biases = np.split(self.state[0], sizes)
-        self._inputs, self._outputs = inputs.reshape(symbols, -1), outputs.reshape(symbols, -1)
-        self._positions = positions.reshape(2, dimensions, dimensions)
-
-    @classmethod
-    def unigram(cls, probabilities: np.ndarray, dimensions: int) -> LogBilinear:
-        """An untrained model, which gives these probabilities in every context."""
-        inputs = np.random.default_rng(0).normal(0, 0.1, len(probabilities) * dimensions)
-        positions = np.tile(np.eye(dimensions).ravel(), 2)
-        parameters = np.concatenate([inputs, np.zeros_like(inputs), positions, np.log(probabilities)])
-        # Starting the sums above zero keeps the first sightings of a rare symbol from moving it far.
+    def __init__(self, masses: np.ndarray, classes: np.ndarray, features: np.ndarray, dimensions: int):
+        if dimensions < 2 or dimensions % 2:
+            raise ValueError("dimensions must be positive and even")
+        class_masses = np.bincount(classes, masses)
+        self.classes, self.features = classes.astype(np.int16), features.astype(np.int32)
+        self.class_biases = np.log(class_masses / masses.sum()).astype(np.float32)
+        self.word_biases = np.log(masses / class_masses[classes]).astype(np.float32)
+        self._class_starts = np.searchsorted(classes, np.arange(len(class_masses) + 1))
+        self._mass_before = np.append(0, np.cumsum(masses))
+
+        # The first rows of each kind, after the words' input vectors.
+        starts = np.cumsum([len(masses), features.max() + 1, len(masses), len(class_masses)]).tolist()
+        self.feature_rows, self.word_rows, self.class_rows, self.position_rows = starts
+        self.vectors = np.zeros((self.position_rows + 2 * dimensions, dimensions), np.float32)
+        self.vectors[: self.word_rows] = np.random.default_rng(0).normal(0, 0.1, (self.word_rows, dimensions))
+        self.vectors[self.position_rows :] = np.tile(np.eye(dimensions), (2, 1))
+        # Starting the sums above zero keeps the first sightings of a rare word from moving it far.
         # Every example bears on the position matrices, so theirs start higher.
-        squares = np.repeat([10, 10_000, 100], [2 * inputs.size, positions.size, len(probabilities)])
-        return cls(np.stack([parameters, squares]), len(probabilities), dimensions)
-
-    def with_state(self, state: np.ndarray) -> LogBilinear:
-        """A model of the same shape with a copy of ``state``."""
-        return LogBilinear(state, self.symbols, self.dimensions)
-
-    def train(self, trigrams: np.ndarray, noise: np.ndarray, random: np.random.Generator) -> None:
-        """One shuffled pass of noise-contrastive estimation over rows of two context symbols and a target."""
-        runs = -(-len(trigrams) // _SHARING)
-        examples = trigrams[np.resize(random.permutation(len(trigrams)), (runs, _SHARING))]
-        rivals = random.choice(self.symbols, (runs, _NOISE), p=noise)
-        log_noise = np.log(_NOISE * noise).astype(np.float32)
-        parameters, squares = self.state
-        for at in range(0, runs, _MINIBATCH // _SHARING):
-            batch = slice(at, at + _MINIBATCH // _SHARING)
-            gradient = self._gradient(examples[batch], rivals[batch], log_noise)
-            squares += gradient**2
-            parameters -= _STEP_SIZE * gradient / np.sqrt(squares)
-
-    def log_normalizers(self) -> np.ndarray:
-        """For every pair of context symbols, the log of the sum of all symbols' exponentiated scores."""
-        first, second = (self._inputs @ self._positions).astype(np.float64) @ self._outputs.T
-        return np.log(np.exp(first) @ np.exp(second + self._biases).T)
-
-    def log_probabilities(self, trigrams: np.ndarray, log_normalizers: np.ndarray) -> np.ndarray:
+        self.squares = np.repeat(np.float32([1, 10_000]), [self.position_rows, 2 * dimensions])
+
+    def train(self, trigrams: np.ndarray, random: np.random.Generator) -> None:
+        """One shuffled pass of noise-contrastive estimation over rows of two context words and a target."""
+        runs = self._runs(self.classes[trigrams[:, 2]], random)
+        rivals = self._rivals(self.classes[trigrams[runs[:, 0], 2]], random)
+        for at in range(0, len(runs), _RUNS_PER_STEP):
+            some = slice(at, at + _RUNS_PER_STEP)
+            rows, gradient = self.gradient(trigrams.take(runs[some], axis=0), runs[some] >= 0, rivals[some])
+            self.squares[rows] += np.einsum("ij,ij->i", gradient, gradient) / gradient.shape[1]
+            gradient *= (_STEP_SIZE / np.sqrt(self.squares[rows]))[:, None]
+            self.vectors[rows] = self.vectors.take(rows, axis=0) - gradient
+
+    def log_probabilities(self, trigrams: np.ndarray) -> np.ndarray:
         """The natural log of each target's normalised probability in its context."""
-        first, second, target = trigrams.T
-        scores = np.einsum("ij,ij->i", self._predict(first, second), self._outputs.take(target, axis=0))
-        return scores + self._biases[target] - log_normalizers[first, second]
-
-    def _predict(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        farther, nearer = self._inputs @ self._positions
-        return farther.take(first, axis=0) + nearer.take(second, axis=0)
-
-    def _gradient(self, examples: np.ndarray, rivals: np.ndarray, log_noise: np.ndarray) -> np.ndarray:
-        """The gradient of the loss of telling each target from its run's noise symbols by logistic regression."""
-        first, second, target = np.moveaxis(examples, -1, 0)
-        predicted, offsets = self._predict(first, second), self._biases - log_noise
-        true, false = self._outputs.take(target, axis=0), self._outputs.take(rivals, axis=0)
-        missed = sigmoid(np.einsum("rij,rij->ri", predicted, true) + offsets[target])[..., None] - 1
-        mistaken = sigmoid(predicted @ false.mT + offsets[rivals][:, None])
-
-        by_prediction = missed * true + mistaken @ false
-        by_context = np.stack([self._sum_by(first, by_prediction), self._sum_by(second, by_prediction)])
-        gradients = (
-            (by_context @ self._positions.mT).sum(axis=0),
-            self._sum_by(target, missed * predicted) + self._sum_by(rivals, mistaken.mT @ predicted),
-            self._inputs.T @ by_context,
-            self._sum_by(target, missed) + self._sum_by(rivals, mistaken.sum(axis=1)[..., None]),
-        )
-        return np.concatenate(gradients, axis=None)
-
-    def _sum_by(self, symbols: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-        width = vectors.shape[-1]
-        sums = np.zeros(self.symbols * width, vectors.dtype)
-        np.add.at(sums, (symbols.astype(np.intp)[..., None] * width + np.arange(width)).ravel(), vectors.ravel())
-        return sums.reshape(self.symbols, width)
+        order = np.argsort(self.classes[trigrams[:, 2]], kind="stable")
+        trigrams, logs = trigrams.take(order, axis=0), np.empty(len(order))
+        bounds = np.searchsorted(self.classes[trigrams[:, 2]], np.arange(len(self._class_starts)))
+        # With the biases as one more component, a single product gives all the scores.
+        by_class = np.column_stack([self.vectors[self.class_rows : self.position_rows], self.class_biases])
+        by_word = np.column_stack([self.vectors[self.word_rows : self.class_rows], self.word_biases])
+        for number in np.flatnonzero(np.diff(bounds)):
+            first, end = self._class_starts[number : number + 2]
+            for at in range(bounds[number], bounds[number + 1], _CONTEXTS_AT_ONCE):
+                some = trigrams[at : min(at + _CONTEXTS_AT_ONCE, bounds[number + 1])]
+                predicted = np.ones((len(some), by_class.shape[1]), np.float32)
+                predicted[:, :-1] = self._contexts(some)[1] @ self.vectors[self.position_rows :]
+                found = _log_softmax(predicted, by_class, np.full(len(some), number))
+                found += _log_softmax(predicted, by_word[first:end], some[:, 2] - first)
+                logs[order[at : at + len(some)]] = found
+        return logs
+
+    def gradient(self, examples: np.ndarray, real: np.ndarray, rivals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows that some runs bear on, and the gradient there of the loss of telling truth from noise.
+
+        ``rivals`` holds for each run the output row of its class and then those of its noise.
+        """
+        positions, log_odds = self.vectors[self.position_rows :], float(np.log(_NOISE))
+        input_rows, contexts = self._contexts(examples.reshape(-1, 3))
+        predicted = (contexts @ positions).reshape(*real.shape, -1)
+        targets = self.word_rows + examples[..., 2]
+        own, shared = self.vectors.take(targets, axis=0), self.vectors.take(rivals, axis=0)
+        missed = (real * (sigmoid(np.einsum("rij,rij->ri", predicted, own) - log_odds) - 1))[..., None]
+        mistaken = sigmoid(predicted @ shared.mT - log_odds)
+        mistaken[..., 0] -= 1
+        mistaken[~real] = 0
+
+        by_prediction = (missed * own + mistaken @ shared).reshape(len(contexts), -1)
+        by_context = by_prediction @ positions.T
+        rows = input_rows, targets, rivals, np.arange(self.position_rows, len(self.vectors))
+        parts = by_context, by_context, missed * predicted, mistaken.mT @ predicted, contexts.T @ by_prediction
+        return self._summed(np.concatenate(rows, axis=None), np.concatenate(parts, axis=None))
+
+    def _contexts(self, trigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of the context words and of their features, and each example's two vectors side by side."""
+        rows = np.stack([trigrams[:, :2], self.feature_rows + self.features.take(trigrams[:, :2])])
+        words, features = self.vectors.take(rows, axis=0)
+        return rows, (words + features).reshape(len(trigrams), -1)
+
+    def _summed(self, rows: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        width, slots = self.vectors.shape[1], np.empty(len(self.vectors), np.intp)
+        slots[rows] = np.arange(len(rows))
+        distinct = rows[slots[rows] == np.arange(len(rows))]
+        slots[distinct] = np.arange(len(distinct))
+        # As complex numbers, the terms are scattered two at a time.
+        pairs = terms.view(np.result_type(terms, 1j))
+        sums = np.zeros(len(distinct) * width // 2, pairs.dtype)
+        np.add.at(sums, np.arange(len(sums)).reshape(len(distinct), -1).take(slots[rows], axis=0).ravel(), pairs)
+        return distinct, sums.view(terms.dtype).reshape(-1, width)
+
+    @staticmethod
+    def _runs(classes: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        """The examples' numbers dealt into runs, in random order. The last run of a class is filled up with -1."""
+        shuffled, counts = random.permutation(len(classes)), np.bincount(classes)
+        by_class = shuffled[np.argsort(classes[shuffled], kind="stable")]
+        runs = np.insert(by_class, np.repeat(np.cumsum(counts), -counts % _SHARING), -1).reshape(-1, _SHARING)
+        return runs[random.permutation(len(runs))]
+
+    def _rivals(self, classes: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        """Noise is drawn by mass, so that its log-probability cancels the bias."""
+
+        def words_between(low: np.ndarray | float, high: np.ndarray | float) -> np.ndarray:
+            drawn = random.uniform(low, high, (len(classes), _NOISE))
+            return np.searchsorted(self._mass_before[:-1], drawn, "right") - 1
+
+        bounds, classes = self._mass_before[self._class_starts, None], classes.astype(np.intp)
+        contrasted = np.column_stack([classes, self.classes[words_between(0, bounds[-1])]])
+        words = words_between(bounds[classes], bounds[classes + 1])
+        return np.hstack([self.class_rows + contrasted, self.word_rows + words])
+
+
+def _log_softmax(predicted: np.ndarray, outputs: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """For each prediction, the log-probability of the chosen one of the output vectors."""
+    totals, step = np.empty(len(predicted), np.float32), max(1, _LOGITS_AT_ONCE // len(outputs))
+    ones = np.ones(len(outputs), np.float32)
+    with np.errstate(over="ignore", divide="ignore"):
+        for at in range(0, len(predicted), step):
+            scores = predicted[at : at + step] @ outputs.T
+            totals[at : at + step] = np.exp(scores, out=scores) @ ones
+        totals = np.log(totals)
+    # Training keeps the sums near one, so the slow way that cannot overflow is seldom needed.
+    for row in np.flatnonzero(~np.isfinite(totals)):
+        totals[row] = np.logaddexp.reduce(outputs @ predicted[row])
+    return np.einsum("ij,ij->i", predicted, outputs.take(chosen, axis=0)) - totals
