@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tests.support.archives import box, read_archive, shapes_only
+from tests.support.archives import UTM_22_SOUTH, box, read_archive, shapes_only, to_utm_south
 from tests.support.plane import (
     common_area,
     contains,
@@ -181,9 +181,56 @@ def test_repair_closes_slivers_but_not_lakes_and_leaves_sound_shapes_alone(spark
         return [row.record for row in (south, north, on_top) if contains(rings_of(row.geometry_wkt), x / 1e5, y / 1e5)]
 
     assert (zones_at(500, 1000.5), zones_at(150, 150), zones_at(450, 450)) == ([north.record], [], [on_top.record])
-    assert (rings_of(sound.geometry_wkt), sound.area_ratio) == (layer[2], 1)
-    assert (bow_tie.polygons, bow_tie.vertices) == (2, 8)
-    assert (missing.polygons, missing.geometry_wkt) == (0, None)
+    assert (rings_of(sound.geometry_wkt), sound.area_after_m2) == (layer[2], sound.area_before_m2)
+    assert [list(map(len, polygon)) for polygon in parse_wkt(bow_tie.geometry_wkt)] == [[4], [4]]
+    assert missing[2:] == (0, 0, 0, 0, None)
+
+
+def plain_repair(layer, side):
+    """For rectangles on a metre grid: each record's area and loss, and the area of all slivers, square by square."""
+    x, y = np.mgrid[-1 : side + 1, -1 : side + 1] + 0.5
+    covers = [np.logical_xor.reduce([contains([ring], x, y) for ring in rings]) for rings in layer]
+    taken, areas = np.zeros(x.shape, bool), {}
+    for record, cover in sorted(enumerate(covers, 1), key=lambda numbered: numbered[1].sum()):
+        areas[record] = cover.sum(), (cover & taken).sum()
+        taken |= cover
+    left, slivers = {complex(*square) for square in np.argwhere(~taken)}, 0
+    while left:
+        gap = [left.pop()]
+        for square in gap:
+            beside = left.intersection(square + 1j**turn for turn in range(4))
+            left -= beside
+            gap += beside
+        inside = set(gap)
+        perimeter = sum(square + 1j**turn not in inside for square in gap for turn in range(4))
+        slivers += len(gap) if 0 not in inside and 2 * len(gap) <= 1.55 * perimeter else 0
+    return areas, slivers
+
+
+@pytest.mark.parametrize("points_per_strip", [2000, 9])
+def test_repair_measures_losses_and_slivers_in_the_files_plane(spark, tmp_path, points_per_strip):
+    chance = random.Random(0)
+
+    def rectangle():
+        west, south = chance.randrange(22), chance.randrange(22)
+        return box(west, south, west + chance.randint(1, 8), south + chance.randint(1, 8))
+
+    towns = {str(n): [[rectangle() for _ in range(chance.randint(1, 3))] for _ in range(15)] for n in range(30)}
+    archives = [
+        shapes_only(path, [[[(x + 6e5, y + 7e6) for x, y in r] for r in rings] for rings in layer], prj=UTM_22_SOUTH)
+        for path, layer in towns.items()
+    ]
+    source = Sample.of(tmp_path, arquivo_limites=archives[:15], arquivo_tracado=archives[15:]).path
+    rows = repair_boundary_coverage(spark, source, 1.55, points_per_strip).collect()
+    for path, layer in towns.items():
+        own, (areas, slivers) = [row for row in rows if row.caminho == path], plain_repair(layer, 30)
+        assert {row.record: (row.area_before_m2, row.lost_m2) for row in own} == areas
+        assert sum(row.gained_m2 for row in own) == slivers
+    for row in rows:
+        rings = [np.array([to_utm_south(*point, -51) for point in r]) - (6e5, 7e6) for r in rings_of(row.geometry_wkt)]
+        drawn = sum(np.trapezoid(ring[:, 1], ring[:, 0]) for ring in rings)
+        assert row.area_after_m2 == pytest.approx(drawn, abs=1e-3)
+    assert sum(row.gained_m2 > 0 for row in rows) > len(towns)
 
 
 def test_repair_of_hand_traced_layers_closes_gaps_and_loses_no_covered_point(spark, city):
@@ -192,8 +239,9 @@ def test_repair_of_hand_traced_layers_closes_gaps_and_loses_no_covered_point(spa
     traced = defaultdict(lambda: defaultdict(lambda: defaultdict(list)))
     for path, record, ring, _, x, y in rows_of(vertices):
         traced[path][record][ring].append((x, y))
-    rows = repair_boundary_coverage(spark, city.path, archive_table="arquivo_tracado").collect()
+    rows = repair_boundary_coverage(spark, city.path, archive_tables=["arquivo_tracado"]).collect()
     repaired = {row[:2]: rings_of(row.geometry_wkt) for row in rows}
+    assert not any(crosses_itself(ring) or ring[0] != ring[-1] for rings in repaired.values() for ring in rings)
 
     chance, gaps_closed, overlaps_cut = np.random.default_rng(0), 0, 0
     for path, records in traced.items():
@@ -212,7 +260,9 @@ def test_repair_of_hand_traced_layers_closes_gaps_and_loses_no_covered_point(spa
 def test_a_small_zone_inside_a_bow_tie_survives_the_repair(spark, tmp_path):
     layer = [[[(0, 0), (10, 10), (10, 0), (0, 10), (0, 0)]], [box(1, 4, 2, 6)]]
     source = Sample.of(tmp_path, arquivo_limites=[shapes_only("a", layer)]).path
-    assert rows_of(repair_boundary_coverage(spark, source).select("record", "area_ratio")) == [(1, 0.96), (2, 1)]
+    areas = [row[2:6] for row in rows_of(repair_boundary_coverage(spark, source))]
+    square_degree = 111_195**2 * np.cos(np.radians(5))
+    assert np.array(areas) / square_degree == pytest.approx(np.array([(50, 2, 0, 48), (2, 0, 0, 2)]))
 
 
 def test_strips_hold_equally_many_vertices_of_a_lopsided_layer(spark):

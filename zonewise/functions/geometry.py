@@ -78,9 +78,3 @@ def steps(ring: str) -> str:
     """SQL for the array of ``struct<a, b>`` that pairs each point of a ring with the next."""
     length = f"greatest(size({ring}) - 1, 0)"
     return f"zip_with(slice({ring}, 1, {length}), slice({ring}, 2, {length}), (a, b) -> named_struct('a', a, 'b', b))"
-
-
-def enclosed_area(rings: str) -> Column:
-    """The planar area of an array of closed rings, in which holes run against the outer rings."""
-    under_steps = f"aggregate({steps('ring')}, total, (sum, s) -> sum + (s.b.x - s.a.x) * (s.a.y + s.b.y) / 2)"
-    return F.expr(f"abs(aggregate({rings}, 0D, (total, ring) -> {under_steps}))")

@@ -1,4 +1,4 @@
-"""From the border pieces of an overlay back to rings, closing slivers on the way."""
+"""From the border pieces of an overlay back to rings."""
 
 from __future__ import annotations
 
@@ -11,55 +11,25 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from zonewise.functions.geometry import RING_TYPE
 from zonewise.operators.edges import EDGE
-from zonewise.operators.overlay import NOBODY
-from zonewise.operators.rings import group_into_polygons, shapes_to_arrow, signed_area
-from zonewise.workspace import materialize, materialize_measuring
+from zonewise.operators.rings import group_into_polygons, shapes_to_arrow
 
 Point = tuple[float, float]
 Step = tuple[Point, int | None]
 Side = tuple[float, float, float, float]
 
 _SHAPES_PER_CALL = 32
-_STRIPS_MERGED = 8
-
-
-def trace_outlines(borders: DataFrame, layer: str, sliver_width: float) -> DataFrame:
-    """The ``rings`` and ``polygons`` of every ``shape`` in ``borders``.
-
-    An enclosed gap whose mean width is at most ``sliver_width`` goes to the shape that borders it most.
-    Gaps are judged strip by strip. Only those that reach a cut go on to ever wider bands of strips.
-    """
-    # Each side gets its own copy of a piece, directed so that the side lies to its right.
-    sides, found = materialize_measuring(
-        borders.selectExpr(
-            "* EXCEPT (below, above, x1, y1, x2, y2)",
-            """inline(array(
-                struct(below AS shape, above AS other, x1, y1, x2, y2),
-                struct(above AS shape, below AS other, x2 AS x1, y2 AS y1, x1 AS x2, y1 AS y2)))""",
-        ),
-        strips="coalesce(max(strip), 0) + 1",
-    )
-    is_gap = F.col("shape") == NOBODY
-    owned, width = sides.where(~is_gap), 1
-    while width < found["strips"]:
-        sides = materialize(_judge_gaps(sides.where(is_gap), layer, width, sliver_width, whole_layers=False))
-        owned, width = owned.unionByName(sides.where(~is_gap)), width * _STRIPS_MERGED
-    owned = owned.unionByName(_judge_gaps(sides.where(is_gap), layer, width, sliver_width, whole_layers=True))
 
+
+def trace_outlines(sides: DataFrame, layer: str) -> DataFrame:
+    """The ``rings`` and ``polygons`` of every ``shape``, from sides that are directed with it to their right."""
     outline = f"layer string, shape int, rings array<{RING_TYPE}>, polygons array<array<int>>"
-    batches = owned.selectExpr("*", f"shape DIV {_SHAPES_PER_CALL} AS batch").groupBy(layer, "batch")
+    batches = sides.selectExpr("*", f"shape DIV {_SHAPES_PER_CALL} AS batch").groupBy(layer, "batch")
     return batches.applyInArrow(_outlines, outline).withColumnRenamed("layer", layer)
 
 
-def _judge_gaps(gaps: DataFrame, layer: str, strips: int, widest: float, whole_layers: bool) -> DataFrame:
-    bands = gaps.groupBy(layer, F.expr(f"strip DIV {strips}"))
-    return bands.applyInArrow(lambda band: _slivers(band, widest, whole_layers), gaps.schema)
-
-
 def _rows(table: pa.Table, *columns: str) -> Iterator[tuple]:
     return zip(*(table[name].to_numpy().tolist() for name in columns))
 
@@ -105,33 +75,6 @@ def _loops(sides: Iterable[Side]) -> list[list[Step]]:
     return loops
 
 
-def _closed(points: list[Point]) -> np.ndarray:
-    return np.array(points[-1:] + points).reshape(-1, 2)
-
-
-def _slivers(gaps: pa.Table, widest: float, whole_layer: bool) -> pa.Table:
-    """The sides of thin enclosed gaps, relabelled with the neighbour that is to absorb each.
-
-    The sides of a gap that may go on beyond these strips, and of islands in it, are passed on as they are.
-    """
-    west, east = gaps["strip_west"].to_numpy().min(), gaps["strip_east"].to_numpy().max()
-    whole_layer = whole_layer or np.isinf([west, east]).all()
-    neighbour = gaps["other"].to_numpy()
-    taker, undecided = np.full(len(gaps), NOBODY, np.int32), np.full(len(gaps), not whole_layer)
-    loops = [loop for loop in _loops(_rows(gaps, *EDGE)) if whole_layer or all(west < x < east for (x, _), _ in loop)]
-    rings = [_closed([point for point, _ in loop]) for loop in loops]
-    for gap in group_into_polygons(rings):
-        if (area := -sum(signed_area(rings[n]) for n in gap)) > 0:
-            lengths = np.concatenate([np.hypot(*np.diff(rings[n], axis=0).T) for n in gap])
-            steps = [row for n in gap for _, row in loops[n]]
-            rows = [row for row in steps if row is not None]
-            undecided[rows] = False
-            if 2 * area <= widest * lengths.sum():
-                taker[rows] = np.bincount(neighbour[rows], lengths[[row is not None for row in steps]]).argmax()
-    relabelled = gaps.set_column(gaps.column_names.index("shape"), "shape", pa.array(taker))
-    return relabelled.filter((taker != NOBODY) | undecided)
-
-
 def _rings(sides: list[tuple]) -> list[np.ndarray]:
     """One shape's rings, from rows of shape, source edge, neighbour and the four coordinates."""
     departures = Counter(side[3:5] for side in sides)
@@ -145,7 +88,7 @@ def _rings(sides: list[tuple]) -> list[np.ndarray]:
         turns = zip(loop, loop[1:] + loop[:1])
         corners = [point for (point, arriving), (_, leaving) in turns if not is_seam(point, arriving, leaving)]
         if len(corners) >= 3:
-            rings.append(_closed(corners))
+            rings.append(np.array(corners[-1:] + corners))
     return rings
 
 

@@ -7,18 +7,48 @@ they divide that slab into trapezoids, each wholly inside or outside every shape
 
 from __future__ import annotations
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from zonewise.operators.edges import EDGE, ring_edges
+from zonewise.workspace import materialize
 
 POINTS_PER_STRIP = 2000
 NOBODY = 0
 
+_FAR = 1e30
+_FOUND = """layer string, strip int, kind string, edge bigint, below int, above int,
+    x1 double, y1 double, x2 double, y2 double, area double, length double, slack double, y_metres double"""
+
+Columns = dict[str, np.ndarray]
+
+
+class Overlay(NamedTuple):
+    """What is left of some layers when every spot has one owner. All rows have their layer and ``strip``.
+
+    An owner is a shape, ``NOBODY`` for ground that is open to the outside, or the negative number of a gap
+    within its strip. Each ``area`` and ``length`` is in metres.
+
+    - ``borders``: pieces ``x1, y1, x2, y2`` of an original ``edge``, with their ``length`` and the owners ``below``
+      and ``above``. Vertical borders are left out, since the others imply them.
+    - ``gaps``: the ``area`` of the gap ``above``, and the ``length`` of its outline.
+    - ``doors``: from ``y1`` to ``y2``, the uncovered ground ``above`` reaches the strip's bound ``x1``. Doors that
+      overlap by no more than ``slack`` only touch.
+    - ``losses``: an ``area`` that a ``shape`` covers but does not own.
+    """
+
+    borders: DataFrame
+    gaps: DataFrame
+    doors: DataFrame
+    losses: DataFrame
+
 
 def strip_layout(points: str, points_per_strip: int = POINTS_PER_STRIP) -> Column:
     """The ascending longitudes at which to cut a layer into strips, from the SQL array of all its points.
@@ -39,23 +69,34 @@ def shared_areas(shapes: DataFrame, layer: str) -> DataFrame:
     return parts.groupBy(F.col("layer").alias(layer), "shape_a", "shape_b").agg(F.sum("area").alias("area"))
 
 
-def exclusive_borders(shapes: DataFrame, layer: str, decimals: int) -> DataFrame:
-    """The borders that remain when every spot goes to the covering shape of lowest ``precedence``.
+def even_odd_area(rings: str) -> Column:
+    """The area inside an odd number of a shape's rings. Its signed area would not do, as a bow tie's lobes cancel."""
+
+    def areas(shapes: pa.Array) -> pa.Array:
+        return pa.array([_own_area(shape.values) for shape in shapes], pa.float64())
+
+    return F.arrow_udf(areas, "double")(rings)
 
-    Each row is a piece ``x1, y1, x2, y2`` of the original ``edge``, rounded to ``decimals``, with the
-    shapes ``below`` and ``above`` it, or ``NOBODY``, and the number and bounds of its ``strip``. Vertical
-    borders are left out, since the others imply them.
+
+def overlay(shapes: DataFrame, layer: str) -> Overlay:
+    """Give every spot to the covering shape of lowest ``precedence``, in one pass over the strips.
+
+    ``shapes`` also tell how many ``x_metres`` and ``y_metres`` a unit of their layer is, and to how many ``decimals``
+    its new vertices are rounded.
     """
+    schema = to_arrow_schema(StructType.fromDDL(_FOUND))
 
-    def borders(key: tuple[pa.Scalar, ...], strip: pa.Table) -> pa.Table:
-        pieces = _borders(strip, decimals)
-        cuts = {name: np.round(strip[name][0].as_py(), decimals) for name in ("strip_west", "strip_east")}
-        origin = {"layer": key[0], "strip": key[1], **cuts}
-        return pa.table({name: pa.repeat(value, len(pieces["edge"])) for name, value in origin.items()} | pieces)
+    def examine(key: tuple[pa.Scalar, ...], strip: pa.Table) -> pa.Table:
+        tables = []
+        for kind, columns in _overlay_strip(strip).items():
+            common = {"layer": key[0], "strip": key[1], "kind": kind, "y_metres": strip["y_metres"][0]}
+            filled = {name: pa.repeat(common.get(name), len(columns["above"])) for name in schema.names}
+            tables.append(pa.table(filled | columns).cast(schema))
+        return pa.concat_tables(tables)
 
-    piece = """layer string, strip int, strip_west double, strip_east double,
-        edge bigint, below int, above int, x1 double, y1 double, x2 double, y2 double"""
-    return _strips(shapes, layer).applyInArrow(borders, piece).withColumnRenamed("layer", layer)
+    found = materialize(_strips(shapes, layer).applyInArrow(examine, _FOUND)).withColumnRenamed("layer", layer)
+    borders, gaps, doors, losses = (found.where(F.col("kind") == kind) for kind in Overlay._fields)
+    return Overlay(borders, gaps, doors, losses.selectExpr(layer, "above AS shape", "area"))
 
 
 def _strips(shapes: DataFrame, layer: str) -> GroupedData:
@@ -90,16 +131,20 @@ def _ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return source, np.arange(len(source)) + (stops - np.cumsum(lengths))[source]
 
 
-def _noise(strip: pa.Table) -> float:
+def _noise(pieces: _Pieces) -> float:
     """A distance below which two interpolated positions differ only by rounding."""
-    return 16 * np.spacing(np.abs([strip["x1"].to_numpy(), strip["y1"].to_numpy()]).max())
+    return 16 * np.spacing(np.abs([pieces.x1, pieces.y1]).max(initial=0))
+
 
+def _cut_strip(strip: pa.Table) -> _Pieces:
+    bounds = (strip[name][0].as_py() for name in ("strip_west", "strip_east"))
+    return _cut(np.array([strip[name].to_numpy() for name in EDGE]), *bounds)
 
-def _cut(strip: pa.Table) -> _Pieces:
-    x1, y1, x2, y2 = (strip[name].to_numpy() for name in EDGE)
-    first, last = (x.clip(strip["strip_west"][0].as_py(), strip["strip_east"][0].as_py()) for x in (x1, x2))
+
+def _cut(edges: np.ndarray, strip_west: float, strip_east: float) -> _Pieces:
+    x1, y1, x2, y2 = edges
+    first, last = x1.clip(strip_west, strip_east), x2.clip(strip_west, strip_east)
     slope = (y2 - y1) / (x2 - x1)
-    noise = _noise(strip)
     cuts = np.union1d(first, last)
     while True:
         row, slab = _ranges(cuts.searchsorted(first), cuts.searchsorted(last))
@@ -111,7 +156,7 @@ def _cut(strip: pa.Table) -> _Pieces:
 
         # If any edges of a slab cross, two that are neighbours in its middle do.
         gap_west, gap_east = np.diff(pieces.y1), np.diff(pieces.y2)
-        crossed = np.flatnonzero((np.diff(pieces.x1) == 0) & (np.minimum(gap_west, gap_east) < -noise))
+        crossed = np.flatnonzero((np.diff(pieces.x1) == 0) & (np.minimum(gap_west, gap_east) < -_noise(pieces)))
         share = gap_west[crossed] / (gap_west - gap_east)[crossed]
         more_cuts = np.union1d(cuts, pieces.x1[crossed] + share * (pieces.x2 - pieces.x1)[crossed])
         if len(more_cuts) == len(cuts):
@@ -127,13 +172,30 @@ def _cover(strip: pa.Table, pieces: _Pieces) -> tuple[np.ndarray, np.ndarray]:
     return trapezoid, pieces.row[by_shape[0::2]][span]
 
 
-def _areas(key: tuple[pa.Scalar, ...], strip: pa.Table) -> pa.Table:
-    pieces = _cut(strip)
+def _trapezoid_areas(pieces: _Pieces) -> np.ndarray:
+    """The area between each piece and the next; zero where they differ only by rounding."""
     height = (np.diff(pieces.y1) + np.diff(pieces.y2)) / 2
-    area = height * (pieces.x2 - pieces.x1)[:-1]
+    return np.where(height > _noise(pieces), height, 0) * (pieces.x2 - pieces.x1)[:-1]
+
+
+def _own_area(rings: pa.ListArray) -> float:
+    x, y = (axis.to_numpy() for axis in rings.flatten().flatten())
+    ends, following = np.cumsum(rings.value_lengths().to_numpy()), np.arange(1, len(x) + 1)
+    following[ends - 1] = np.append(0, ends)[:-1]
+    edges = np.where(x < x[following], [x, y, x[following], y[following]], [x[following], y[following], x, y])
+    area = 0.0
+    for west, east in pairwise([-np.inf, *np.unique(np.sort(x)[POINTS_PER_STRIP::POINTS_PER_STRIP]), np.inf]):
+        within = np.maximum(edges[0], west) < np.minimum(edges[2], east)
+        area += _trapezoid_areas(_cut(edges[:, within], west, east))[::2].sum()
+    return area
+
+
+def _areas(key: tuple[pa.Scalar, ...], strip: pa.Table) -> pa.Table:
+    pieces = _cut_strip(strip)
+    area = _trapezoid_areas(pieces)
     trapezoid, row = _cover(strip, pieces)
     order = np.argsort(trapezoid, kind="stable")
-    order = order[height[trapezoid[order]] > _noise(strip)]
+    order = order[area[trapezoid[order]] > 0]
     trapezoid, shape = trapezoid[order], strip["shape"].to_numpy().astype(np.int64)[row[order]]
 
     a, b = _ranges(np.arange(len(trapezoid)), trapezoid.searchsorted(trapezoid, side="right"))
@@ -148,27 +210,79 @@ def _areas(key: tuple[pa.Scalar, ...], strip: pa.Table) -> pa.Table:
     )
 
 
-def _borders(strip: pa.Table, decimals: int) -> dict[str, np.ndarray]:
+def _overlay_strip(strip: pa.Table) -> dict[str, Columns]:
     strip = strip.sort_by([("precedence", "ascending"), ("shape", "ascending")])
-    pieces = _cut(strip)
+    settings = ("decimals", "strip_west", "strip_east", "x_metres", "y_metres")
+    decimals, west, east, *metres = (strip[name][0].as_py() for name in settings)
+    pieces, shape = _cut_strip(strip), strip["shape"].to_numpy()
+    trapezoid, row = _cover(strip, pieces)
     winning_row = np.full(len(pieces.row), len(strip))
-    np.minimum.at(winning_row, *_cover(strip, pieces))
-    border = {name: getattr(pieces, name).round(decimals) for name in EDGE}
-    border["edge"] = strip["edge"].to_numpy()[pieces.row]
-    border["above"] = np.append(strip["shape"].to_numpy(), np.int32(NOBODY))[winning_row]
+    np.minimum.at(winning_row, trapezoid, row)
+    owner = np.append(shape, np.int32(NOBODY))[winning_row]
+    ceded = shape[row] != owner[trapezoid]
+    losers, loser = np.unique(shape[row[ceded]], return_inverse=True)
+    lost = np.bincount(loser, _trapezoid_areas(pieces)[trapezoid[ceded]]) * np.prod(metres)
 
+    border = {name: getattr(pieces, name).round(decimals) for name in EDGE}
+    border |= {"edge": strip["edge"].to_numpy()[pieces.row], "above": owner}
     # Coinciding pieces count as one, which the topmost stands for.
     border = _take(border, np.diff([pieces.x1, border["y1"], border["y2"]], append=np.inf).any(axis=0))
-    border["below"] = np.roll(border["above"], 1)
-    border = _take(border, (border["below"] != border["above"]) & (border["x1"] != border["x2"]))
-    return _rejoin(_take(border, np.lexsort((border["x1"], border["edge"]))))
-
-
-def _take(border: dict[str, np.ndarray], rows: np.ndarray) -> dict[str, np.ndarray]:
+    border = _take(border, (np.roll(border["above"], 1) != border["above"]) & (border["x1"] != border["x2"]))
+    border, gaps, doors = _number_gaps(border, np.round([west, east], decimals), 1.5 * 10.0**-decimals, metres)
+    border = _rejoin(_take(border, np.lexsort((border["x1"], border["edge"]))))
+    border["length"] = np.hypot((border["x2"] - border["x1"]) * metres[0], (border["y2"] - border["y1"]) * metres[1])
+    return {"borders": border, "gaps": gaps, "doors": doors, "losses": {"above": losers, "area": lost}}
+
+
+def _number_gaps(
+    border: Columns, bounds: np.ndarray, slack: float, metres: list[float]
+) -> tuple[Columns, Columns, Columns]:
+    """Unite the uncovered trapezoids that share some of a side. Return the border with its owners, gaps and doors."""
+    # Every slab, with pieces or not, gets a floor far to the south, so that the outside is trapezoids too.
+    cuts = np.unique(np.concatenate([border["x1"], border["x2"], bounds]))
+    at = border["x1"].searchsorted(cuts[:-1])
+    x = np.insert([border["x1"], border["x2"]], at, [cuts[:-1], cuts[1:]], axis=1)
+    low, owner = np.insert([border["y1"], border["y2"]], at, -_FAR, axis=1), np.insert(border["above"], at, NOBODY)
+    floor = low[0] == -_FAR
+    high = np.where(np.roll(floor, -1), _FAR, np.roll(low, -1, axis=1))
+
+    is_door = (owner == NOBODY) & (high - low > slack)
+    west, east = map(np.flatnonzero, is_door)
+    first = (x + 1j * high)[0, west].searchsorted((x + 1j * (low + slack))[1, east], side="right")
+    end = (x + 1j * low)[0, west].searchsorted((x + 1j * (high - slack))[1, east])
+    left, right = _ranges(first, np.maximum(first, end))
+    left, right = east[left], west[right]
+    gap = _least_linked(np.where(floor | np.roll(floor, -1), 0, np.arange(len(owner))), left, right)
+    owner = np.where(owner == NOBODY, -gap, owner)
+
+    inner = owner < NOBODY
+    shared = np.minimum(high[1, left], high[0, right]) - np.maximum(low[1, left], low[0, right])
+    width, heights = (x[1, inner] - x[0, inner]) * metres[0], (high - low).sum(axis=0)[inner] * metres[1]
+    outline = heights - 2 * metres[1] * np.bincount(left, shared, len(owner))[inner]
+    outline += sum(np.hypot(width, (y[1, inner] - y[0, inner]) * metres[1]) for y in (low, high))
+    numbers, number = np.unique(owner[inner], return_inverse=True)
+    gaps = {"above": numbers, "area": np.bincount(number, width * heights / 2), "length": np.bincount(number, outline)}
+
+    is_door &= (x == bounds[:, None]) & np.isfinite(x)
+    doors = {"above": owner[np.nonzero(is_door)[1]], "x1": x[is_door], "y1": low[is_door], "y2": high[is_door]}
+    doors["slack"] = np.full(len(doors["above"]), slack)
+    return border | {"above": owner[~floor], "below": np.roll(owner, 1)[~floor]}, gaps, doors
+
+
+def _least_linked(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Merge the labels of linked places, each label being the least place that has it."""
+    while (labels[left] != labels[right]).any():
+        np.minimum.at(labels, np.maximum(labels[left], labels[right]), np.minimum(labels[left], labels[right]))
+        while (labels[labels] != labels).any():
+            labels = labels[labels]
+    return labels
+
+
+def _take(border: Columns, rows: np.ndarray) -> Columns:
     return {name: values[rows] for name, values in border.items()}
 
 
-def _rejoin(border: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+def _rejoin(border: Columns) -> Columns:
     """Make one piece of an edge's successive pieces between the same two shapes, unless another meets them."""
     west, east = border["x1"] + 1j * border["y1"], border["x2"] + 1j * border["y2"]
     _, point, meeting = np.unique(np.concatenate([west, east]), return_inverse=True, return_counts=True)

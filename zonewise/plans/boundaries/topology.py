@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonewise.functions.distance import METRES_PER_LATITUDE
-from zonewise.functions.geometry import enclosed_area, to_wkt, vertex_count
+from zonewise.functions.geometry import to_wkt, vertex_count
 from zonewise.operators.edges import ring_edges, self_crossings, shared_edges
+from zonewise.operators.gaps import close_slivers
 from zonewise.operators.outlines import trace_outlines
-from zonewise.operators.overlay import POINTS_PER_STRIP, exclusive_borders, shared_areas, strip_layout
+from zonewise.operators.overlay import POINTS_PER_STRIP, even_odd_area, overlay, shared_areas, strip_layout
 from zonewise.operators.simplify import simplify_layers
 from zonewise.plans.boundaries.loading import (
     NEIGHBOURHOOD_LAYER,
@@ -18,12 +21,16 @@ from zonewise.plans.boundaries.loading import (
     grade_archives,
     layer_features,
 )
-from zonewise.sources.archives import archive_records, assembled_geometry, reproject_archives
+from zonewise.sources.archives import archive_records, assembled_geometry, reproject
 from zonewise.sources.catalog import Source, Sources
 from zonewise.workspace import checkpoint
 
 RECORD = ["caminho", "record"]
 
+# A degree of a great circle on a sphere of the Earth's mean radius.
+_METRES_PER_DEGREE = 111_195
+_LEAST_AREA_M2 = 0.01
+
 
 def boundary_ring_faults(spark: SparkSession, source: Source) -> DataFrame:
     """The delivered records whose shape is missing, or has repeated points, broken rings or self-crossing rings."""
@@ -90,49 +97,51 @@ def simplify_boundaries(spark: SparkSession, source: Source, tolerance: float =
     )
 
 
+def _with_units(archives: DataFrame) -> DataFrame:
+    """Add the metres in a unit of each archive's plane, and the decimals that give a hundredth of a millimetre."""
+    in_degrees, ys = "crs.central_meridian IS NULL", "flatten(flatten(shapes)).y"
+    return archives.selectExpr(
+        "*",
+        f"IF({in_degrees}, {_METRES_PER_DEGREE}D, 1D) AS y_metres",
+        f"IF({in_degrees}, y_metres * cos(radians((array_min({ys}) + array_max({ys})) / 2)), 1D) AS x_metres",
+        f"IF({in_degrees}, 10, 5) AS decimals",
+    )
+
+
 def repair_boundary_coverage(
     spark: SparkSession,
     source: Source,
     sliver_width_m: float = 2.0,
     points_per_strip: int = POINTS_PER_STRIP,
-    archive_table: str | None = None,
+    archive_tables: Sequence[str] = ("arquivo_limites", "arquivo_tracado"),
 ) -> DataFrame:
-    """Every delivered record redrawn so that no point of its layer lies in two, in longitude and latitude.
+    """Every delivered or hand-traced record redrawn so that no point of its layer lies in two.
 
-    Open rings are closed, and self-crossing ones split into simple ones. An overlap goes to the
-    smaller zone, so that one drawn on top of another survives. An enclosed gap of a mean width up
-    to ``sliver_width_m`` goes to the zone that borders it most. ``area_ratio`` compares the new area
-    with the delivered one, and a record left without any has no ``geometry_wkt``.
-    ``archive_table`` names another table of archives to repair, such as the hand-traced ``arquivo_tracado``.
+    A record covers what lies inside an odd number of its rings, open ones counting as closed. An overlap goes to
+    the record that was smallest, and then to the first, so that one drawn on top of another survives. An enclosed
+    gap of a mean width up to ``sliver_width_m`` goes to the record that borders it most. The areas before and
+    after, lost and gained, are measured in the file's own plane, and those under 0.01 m² count as none.
+    ``geometry_wkt`` is in longitude and latitude, and null for a record that is left without any ground.
     """
     sources = Sources.of(spark, source)
-    if archive_table:
-        sources = sources.replacing(arquivo_limites=sources.stored(archive_table))
-    archives = reproject_archives(grade_archives(delivered(sources)))
-    drawn = checkpoint(
-        _shapes_in_strips(archives, points_per_strip).selectExpr(
-            "caminho", "shape", "rings", "layout", "attributes['nome'] AS nome"
-        )
-    )
-    # The area that a shape covers. Its signed area would not do, since the lobes of a bow tie cancel.
-    areas = shared_areas(drawn.drop("nome"), "caminho").where("shape_a = shape_b")
-    own_areas = checkpoint(areas.selectExpr("caminho", "shape_a AS shape", "area"))
-    shapes = drawn.join(own_areas.hint("merge"), ["caminho", "shape"], "left").fillna({"area": 0.0})
+    tables = (sources.read(table, "caminho", "camada", "conteudo") for table in archive_tables)
+    archives = grade_archives(delivered(sources.replacing(arquivo_limites=reduce(DataFrame.union, tables))))
+    key, plane = ["caminho", "shape"], ["rings", "layout", "x_metres", "y_metres", "decimals"]
+    own_area = (even_odd_area("rings") * F.col("x_metres") * F.col("y_metres")).alias("before")
+    drawn = _shapes_in_strips(_with_units(archives), points_per_strip)
+    shapes = checkpoint(drawn.select(*key, *plane, "crs", own_area))
     # Single precision lets equal shapes tie despite rounding.
-    ranked = shapes.selectExpr("* EXCEPT (nome, area)", "float(area) AS precedence")
-    borders = exclusive_borders(ranked, "caminho", decimals=10)
-    outlines = trace_outlines(borders, "caminho", sliver_width_m / METRES_PER_LATITUDE)
-    return (
-        shapes.drop("rings", "layout")
-        .join(outlines.hint("merge"), ["caminho", "shape"], "left")
-        .withColumn("geometry", assembled_geometry())
-        .select(
-            "caminho",
-            F.col("shape").alias("record"),
-            "nome",
-            F.expr("coalesce(array_size(polygons), 0) AS polygons"),
-            vertex_count("geometry").alias("vertices"),
-            F.round(F.try_divide(F.coalesce(enclosed_area("rings"), F.lit(0.0)), "area"), 6).alias("area_ratio"),
-            to_wkt("geometry").alias("geometry_wkt"),
-        )
+    layers = overlay(shapes.selectExpr(*key, *plane, "float(before) AS precedence"), "caminho")
+    sides, gains = close_slivers(layers, "caminho", sliver_width_m)
+
+    moved = layers.losses.selectExpr(*key, "area AS lost", "0D AS gained").union(gains.selectExpr(*key, "0D", "area"))
+    balance = moved.groupBy(*key).agg(F.sum("lost").alias("lost"), F.sum("gained").alias("gained"))
+    measured = shapes.drop(*plane).join(balance.hint("merge"), key, "left").fillna(0.0, ["lost", "gained"])
+    redrawn = reproject(measured.join(trace_outlines(sides, "caminho").hint("merge"), key, "left"))
+    areas = {"area_before": "before", "lost": "lost", "gained": "gained", "area_after": "before - lost + gained"}
+    return redrawn.withColumn("geometry", assembled_geometry()).select(
+        "caminho",
+        F.col("shape").alias("record"),
+        *(F.expr(f"IF({area} < {_LEAST_AREA_M2}D, 0D, {area}) AS {name}_m2") for name, area in areas.items()),
+        F.when(F.expr(areas["area_after"]) >= _LEAST_AREA_M2, to_wkt("geometry")).alias("geometry_wkt"),
     )

@@ -82,6 +82,7 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "geometry_wkt": "string",
     },
     "arquivo_limites": {"caminho": "string", "camada": "string", "datacarga": "timestamp_ntz", "conteudo": "binary"},
+    "arquivo_tracado": {"caminho": "string", "camada": "string", "datacarga": "timestamp_ntz", "conteudo": "binary"},
 }
 
 
@@ -98,6 +99,7 @@ class Sources:
         self._replaced = dict(tables or {})
         self._tables = dict(self._replaced)
         self._hot_keys: dict[tuple[str, str], HotKeys] = {}
+        self._whole: Sources | None = None
 
     @classmethod
     def of(cls, spark: SparkSession, source: Source) -> Sources:
@@ -110,6 +112,16 @@ class Sources:
         changed._tables = self._tables | tables
         return changed
 
+    def narrowed(self, **parts: DataFrame) -> Sources:
+        """Like :meth:`replacing`, with parts of the tables. Hot keys are still those of the whole tables."""
+        changed = self.replacing(**parts)
+        changed._whole = self
+        return changed
+
+    def reopened(self) -> Sources:
+        """These sources with the files that they have by now. A table otherwise keeps those of its first read."""
+        return Sources(self.spark, self.location, self._replaced)
+
     def path(self, table: str) -> str:
         """Where a table's files lie."""
         return f"{self.location}/{table}.parquet"
@@ -124,6 +136,8 @@ class Sources:
 
     def hot_keys(self, table: str, column: str) -> HotKeys:
         """The values of a foreign key that are frequent enough to be salted in joins."""
+        if self._whole:
+            return self._whole.hot_keys(table, column)
         if (table, column) not in self._hot_keys:
             self._hot_keys[table, column] = find_hot_keys(self.read(table, column), column)
         return self._hot_keys[table, column]
