@@ -34,7 +34,7 @@ def archive(path, records, layer="bairros", prj=DEGREES, fields=None, encoding=N
     width = 40
     dbf = struct.pack("<B3xIHH20x", 3, len(records), 33 + 32 * len(fields), 1 + width * len(fields))
     dbf += b"".join(struct.pack("11sc4xB15x", name.encode(), b"C", width) for name in fields) + b"\r"
-    body = b""
+    body, index = b"", b""
     for number, (values, rings) in enumerate(records, 1):
         values = {"OBJECTID": number, **values}
         dbf += b" " + b"".join(str(values.get(name, "")).encode(encoding or "latin-1").ljust(width) for name in fields)
@@ -45,12 +45,14 @@ def archive(path, records, layer="bairros", prj=DEGREES, fields=None, encoding=N
             content = struct.pack(
                 f"<i32xii{len(rings)}i{len(numbers)}d", 5, len(rings), len(numbers) // 2, *starts, *numbers
             )
+        index += struct.pack(">ii", 50 + len(body) // 2, len(content) // 2)
         body += struct.pack(">ii", number, len(content) // 2) + content
-    shp = struct.pack(">i20xi", 9994, 50 + len(body) // 2) + struct.pack("<ii64x", 1000, 5) + body
+    polygons = struct.pack("<ii64x", 1000, 5)
+    shp, shx = (struct.pack(">i20xi", 9994, 50 + len(part) // 2) + polygons + part for part in (body, index))
 
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as files:
-        for extension, data in edit({"shp": shp, "dbf": dbf, "prj": prj, "cpg": encoding}).items():
+        for extension, data in edit({"shp": shp, "shx": shx, "dbf": dbf, "prj": prj, "cpg": encoding}).items():
             if data is not None:
                 files.writestr(f"layer.{extension}", data)
     return {"caminho": path, "camada": layer, "datacarga": "2026-01-01", "conteudo": content.getvalue()}
@@ -60,6 +62,16 @@ def shapes_only(path, shapes, **options):
     return archive(path, [({}, rings) for rings in shapes], **options)
 
 
+def bundled(path, *archives):
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as bundle:
+        for single in archives:
+            with zipfile.ZipFile(io.BytesIO(single["conteudo"])) as files:
+                for name in files.namelist():
+                    bundle.writestr(f"{single['caminho']}/{name}", files.read(name))
+    return {**archives[0], "caminho": path, "conteudo": content.getvalue()}
+
+
 def read_archive(content: bytes):
     """The central meridian, if projected, and the rings of every record."""
     with zipfile.ZipFile(io.BytesIO(content)) as files:

@@ -1,13 +1,11 @@
 """Grading, converting and loading boundary archives."""
 
-import io
 import json
-import zipfile
 
 import numpy as np
 import pytest
 
-from tests.support.archives import DEGREES, FIELDS, archive, box, read_archive, shapes_only, to_utm_south
+from tests.support.archives import DEGREES, FIELDS, archive, box, bundled, read_archive, shapes_only, to_utm_south
 from tests.support.plane import contains, parse_wkt, rings_of
 from tests.support.tables import Sample, rows_of
 from tests.support.town import block
@@ -149,16 +147,6 @@ def test_map_features_are_anticlockwise_geojson_with_address_counts(spark, town)
     assert [json.loads(row.feature) for row in features] == expected
 
 
-def bundled(path, *archives):
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as bundle:
-        for single in archives:
-            with zipfile.ZipFile(io.BytesIO(single["conteudo"])) as files:
-                for name in files.namelist():
-                    bundle.writestr(f"{single['caminho']}/{name}", files.read(name))
-    return {**archives[0], "caminho": path, "conteudo": content.getvalue()}
-
-
 def test_several_shapefiles_in_one_zip_are_loaded_whole_or_rejected(spark, tmp_path):
     first = archive("a", [({"NOME": "A"}, SQUARE)])
     second = archive("b", [({"NOME": name}, SQUARE) for name in "BCD"], fields=FIELDS["bairros"][::-1])

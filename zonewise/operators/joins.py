@@ -33,7 +33,7 @@ def find_hot_keys(scan: DataFrame, *keys: str) -> HotKeys:
 def lookup(
     facts: DataFrame, dimension: DataFrame, keys: str | list[str], how: str = "left", hot: HotKeys | None = None
 ) -> DataFrame:
-    """An inner, left or semi equi-join in which no key of ``facts`` has to fit in one task.
+    """An inner, left, semi or anti equi-join in which no key of ``facts`` has to fit in one task.
 
     Keys known to be ``hot`` are salted: their facts are dealt out by a hash of the row, and only
     their dimension rows are repeated. Adaptive execution splits any other skewed partition. It can

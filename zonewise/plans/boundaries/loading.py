@@ -22,6 +22,7 @@ from zonewise.sources.archives import (
     reproject,
 )
 from zonewise.sources.catalog import NEIGHBOURHOODS, REGIONS, Source, Sources
+from zonewise.sources.splitting import PIECE_BYTES, records_by_piece
 from zonewise.sources.tables import StoredTable
 from zonewise.workspace import cached, materialize_measuring, output_folder
 
@@ -76,12 +77,15 @@ REGION_LAYER = Layer(
 )
 LAYERS = (NEIGHBOURHOOD_LAYER, REGION_LAYER)
 
+SPLIT_BYTES = 2**24
+
+_REQUIRED_FIELDS = {layer.name: list(layer.attributes) for layer in LAYERS}
 _MISSING_COLUMNS = "IF(status = 'missing_column', array_join(missing, ','), NULL) AS missing_columns"
 
 
 def grade_archives(archives: DataFrame, with_shapes: bool = True) -> DataFrame:
     """Unpack archives and grade them against the fields of their layer."""
-    return open_archives(archives, {layer.name: list(layer.attributes) for layer in LAYERS}, with_shapes)
+    return open_archives(archives.select("caminho", "camada", "conteudo"), _REQUIRED_FIELDS, with_shapes)
 
 
 def delivered(sources: Sources, layer: Layer | None = None) -> DataFrame:
@@ -136,15 +140,23 @@ def city_records(sources: Sources, *layers: Layer) -> DataFrame:
     return records
 
 
-def load_boundaries(archives: DataFrame, layer: Layer, output: str, strict: bool = False) -> int:
-    """Replace a layer's dimension by the records of the fit ``archives``, and return the rows written.
+def records_of(small: DataFrame, large: DataFrame, split_bytes: int) -> DataFrame:
+    """The graded records of archives that are each unpacked by one task, and of those that are first cut up."""
+    records = archive_records(grade_archives(small))
+    if large.isEmpty():
+        return records
+    return records.unionByName(records_by_piece(large, _REQUIRED_FIELDS, min(split_bytes, PIECE_BYTES)))
+
+
+def load_boundaries(records: DataFrame, layer: Layer, output: str, strict: bool = False) -> int:
+    """Replace a layer's dimension by the ``records`` of the fit archives, and return the rows written.
 
     Unfit archives are listed by path in the table ``<dimension>_rejected``. With ``strict`` one of
     them fails the load instead. A failed load leaves the dimension as it was.
     """
-    spark = archives.sparkSession
+    spark = records.sparkSession
     rejected = StoredTable(spark, output, f"{layer.table}_rejected")
-    with cached(archive_records(grade_archives(archives))) as records:
+    with cached(records):
         if count := rejected.replace(rejections(records)):
             if strict:
                 first = rejected.read().orderBy("caminho").first()
@@ -153,11 +165,19 @@ def load_boundaries(archives: DataFrame, layer: Layer, output: str, strict: bool
         return StoredTable(spark, output, layer.table).replace(dimension_rows(records, layer))
 
 
-def _load(sources: Sources, layer: Layer, output: str | None, archive_folder: str | None, strict: bool) -> DataFrame:
-    spark = sources.spark
-    output = output_folder(spark, output)
-    archives = read_archive_folder(spark, archive_folder, layer.name) if archive_folder else delivered(sources, layer)
-    load_boundaries(archives, layer, output, strict)
+def _load(
+    sources: Sources, layer: Layer, output: str | None, folder: str | None, strict: bool, split_bytes: int | None
+) -> DataFrame:
+    spark, output = sources.spark, output_folder(sources.spark, output)
+    if folder:
+        split_bytes = split_bytes or SPLIT_BYTES
+        records = records_of(*read_archive_folder(spark, folder, layer.name, split_bytes), split_bytes)
+    elif split_bytes:
+        archives, is_large = delivered(sources, layer), F.octet_length("conteudo") > split_bytes
+        records = records_of(archives.where(~is_large.eqNullSafe(True)), archives.where(is_large), split_bytes)
+    else:
+        records = archive_records(grade_archives(delivered(sources, layer)))
+    load_boundaries(records, layer, output, strict)
     return StoredTable(spark, output, layer.table).read()
 
 
@@ -167,9 +187,13 @@ def load_neighbourhood_boundaries(
     output: str | None = None,
     archive_folder: str | None = None,
     strict: bool = False,
+    split_bytes: int | None = None,
 ) -> DataFrame:
-    """Rebuild ``dim_bairros_geometria`` from the delivered archives, or from the zip files in ``archive_folder``."""
-    return _load(Sources.of(spark, source), NEIGHBOURHOOD_LAYER, output, archive_folder, strict)
+    """Rebuild ``dim_bairros_geometria`` from the delivered archives, or from the zip files in ``archive_folder``.
+
+    An archive of more than ``split_bytes`` is loaded by many tasks. For files that is 16 MB unless given.
+    """
+    return _load(Sources.of(spark, source), NEIGHBOURHOOD_LAYER, output, archive_folder, strict, split_bytes)
 
 
 def load_region_boundaries(
@@ -178,9 +202,13 @@ def load_region_boundaries(
     output: str | None = None,
     archive_folder: str | None = None,
     strict: bool = False,
+    split_bytes: int | None = None,
 ) -> DataFrame:
-    """Rebuild ``dim_regionais_geometria`` from the delivered archives, or from the zip files in ``archive_folder``."""
-    return _load(Sources.of(spark, source), REGION_LAYER, output, archive_folder, strict)
+    """Rebuild ``dim_regionais_geometria`` from the delivered archives, or from the zip files in ``archive_folder``.
+
+    An archive of more than ``split_bytes`` is loaded by many tasks. For files that is 16 MB unless given.
+    """
+    return _load(Sources.of(spark, source), REGION_LAYER, output, archive_folder, strict, split_bytes)
 
 
 def validate_boundary_archives(spark: SparkSession, source: Source) -> DataFrame:

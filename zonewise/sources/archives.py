@@ -1,6 +1,6 @@
 """Delivered boundary archives as tables: one row per archive, then one row per record.
 
-A zip file cannot be split, so the unit of parallel work is the archive.
+The unit of parallel work is the archive. Large ones are first cut into small ones by ``splitting``.
 """
 
 from __future__ import annotations
@@ -20,27 +20,35 @@ from zonewise.sources.shapefile import Shapefile, unpack
 
 ACCEPTED = "ok"
 IS_ACCEPTED = f"status = '{ACCEPTED}'"
+FAULTS = ("unreadable", "no_crs", "unsupported_crs", "missing_column")
 
 _UNPACKED = (
-    "caminho string, camada string, readable boolean, prj string, fields array<string>,"
+    "readable boolean, prj string, fields array<string>,"
     f" attributes array<array<string>>, shapes array<array<{RING_TYPE}>>, polygons array<array<array<int>>>"
 )
 _ARCHIVES_PER_BATCH = 64
 
 
-def read_archive_folder(spark: SparkSession, folder: str, layer: str, pattern: str = "*.zip") -> DataFrame:
-    """The zip files below a folder, as archives of one layer: ``caminho``, ``camada`` and ``conteudo``."""
+def read_archive_folder(
+    spark: SparkSession, folder: str, layer: str, most_bytes: int, pattern: str = "*.zip"
+) -> tuple[DataFrame, DataFrame]:
+    """The zip files below a folder, as archives of one layer: ``caminho``, ``camada`` and ``conteudo``.
+
+    The first table has those of up to ``most_bytes``. The second has the larger ones, unread, with a null content.
+    """
     files = spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
-    return files.select("path", F.lit(layer), "content").toDF("caminho", "camada", "conteudo")
+    named = F.col("path").alias("caminho"), F.lit(layer).alias("camada")
+    small = files.where(f"length <= {most_bytes}").select(*named, F.col("content").alias("conteudo"))
+    return small, files.where(f"length > {most_bytes}").select(*named, F.expr("binary(NULL) AS conteudo"))
 
 
 def open_archives(archives: DataFrame, required: Mapping[str, Sequence[str]], with_shapes: bool = True) -> DataFrame:
     """Unpack and grade every archive, given the fields that each layer requires. A bad one fails nothing.
 
-    ``status`` is the first that applies of ``unreadable``, ``no_crs``, ``unsupported_crs``,
-    ``missing_column`` and ``ok``.
+    ``status`` is the first of the ``FAULTS`` that applies, or else ``ok``. All columns but ``conteudo`` stay.
     """
-    unpacked = archives.select("caminho", "camada", "conteudo").mapInArrow(partial(_unpack, with_shapes), _UNPACKED)
+    kept = archives.drop("conteudo").schema.toDDL()
+    unpacked = archives.mapInArrow(partial(_unpack, with_shapes), f"{kept}, {_UNPACKED}")
     by_layer = " ".join(f"WHEN '{layer}' THEN {_sorted_array(names)}" for layer, names in required.items())
     of_any_layer = _sorted_array(set.intersection(*map(set, required.values())))
     checked = unpacked.select(
@@ -81,11 +89,6 @@ def reproject(records: DataFrame) -> DataFrame:
     return records.withColumn("rings", F.expr(to_lonlat("rings", "crs")))
 
 
-def reproject_archives(opened: DataFrame) -> DataFrame:
-    """Convert all ``shapes`` of opened archives, for work that needs a whole layer in degrees."""
-    return opened.withColumn("shapes", F.expr(f"transform(shapes, rings -> {to_lonlat('rings', 'crs')})"))
-
-
 def assembled_geometry() -> Column:
     """A row's ``rings`` as a geometry, given the ring numbers of its ``polygons``; null without rings."""
     return F.expr("IF(size(rings) > 0, transform(polygons, numbers -> transform(numbers, n -> rings[n])), NULL)")
@@ -115,8 +118,7 @@ def _unpack(with_shapes: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             records = [len(file.shapes) for file in files]
             yield pa.record_batch(
                 {
-                    "caminho": archives["caminho"],
-                    "camada": archives["camada"],
+                    **{name: archives[name] for name in archives.column_names if name != "conteudo"},
                     "readable": [result is not None for result in results],
                     "prj": pa.array([file.prj for file in files], pa.string()),
                     "fields": pa.array([file.fields for file in files], texts),

@@ -20,12 +20,12 @@ from zonewise.operators.columns import normalized_name
 _NULL_SHAPE = 0
 _POLYGON_SHAPES = (5, 15, 25)
 _FILE_CODE = 9994
-_HEADER_BYTES = 100
+HEADER_BYTES = 100
 # The Windows code pages of ISO 8859 parts 1 to 16.
 _ISO_8859_PAGES = range(28591, 28607)
 
 # What the zip, compression and binary readers raise on damaged input.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, RuntimeError, ValueError)
+DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, RuntimeError, ValueError)
 
 
 class Shapefile(NamedTuple):
@@ -45,7 +45,7 @@ def unpack(archive: bytes) -> Shapefile | None:
     """
     try:
         files = [_read_shapefile(parts) for parts in _members(archive)]
-    except _DAMAGE:
+    except DAMAGE:
         return None
     if len({file.prj and file.prj.strip() for file in files}) != 1:
         return None
@@ -58,14 +58,23 @@ def unpack(archive: bytes) -> Shapefile | None:
     return Shapefile(files[0].prj, fields, values, shapes)
 
 
+def member_names(files: zipfile.ZipFile) -> list[dict[str, str]]:
+    """For each ``.shp``, the members that share its name, by extension."""
+    names = [name for name in files.namelist() if not name.startswith("__MACOSX/")]
+    stems = [name[:-3].lower() for name in names if name.lower().endswith(".shp")]
+    if len(set(stems)) < len(stems):
+        raise ValueError("two shapefiles have the same name")
+    return [{name[-3:].lower(): name for name in names if name[:-3].lower() == stem} for stem in stems]
+
+
+def prj_text(prj: bytes) -> str:
+    """The text of a ``.prj`` member."""
+    return prj.decode("utf-8-sig", "replace")
+
+
 def _members(archive: bytes) -> list[dict[str, bytes]]:
-    """For each ``.shp``, the files that share its name, by extension."""
     with zipfile.ZipFile(io.BytesIO(archive)) as files:
-        names = [name for name in files.namelist() if not name.startswith("__MACOSX/")]
-        stems = [name[:-3].lower() for name in names if name.lower().endswith(".shp")]
-        if len(set(stems)) < len(stems):
-            raise ValueError("two shapefiles have the same name")
-        return [{name[-3:].lower(): files.read(name) for name in names if name[:-3].lower() == stem} for stem in stems]
+        return [{kind: files.read(name) for kind, name in names.items()} for names in member_names(files)]
 
 
 def _read_shapefile(parts: dict[str, bytes]) -> Shapefile:
@@ -73,7 +82,7 @@ def _read_shapefile(parts: dict[str, bytes]) -> Shapefile:
     shapes = _read_shapes(parts.get("shp", b""))
     if len(values) != len(shapes):
         raise ValueError("the attribute table does not match the shapes")
-    return Shapefile(parts["prj"].decode("utf-8-sig", "replace") if "prj" in parts else None, fields, values, shapes)
+    return Shapefile(prj_text(parts["prj"]) if "prj" in parts else None, fields, values, shapes)
 
 
 def _encoding(cpg: bytes) -> str:
@@ -116,7 +125,7 @@ def _read_shapes(shp: bytes) -> list[list[np.ndarray]]:
     code, words = struct.unpack_from(">i20xi", shp)
     if code != _FILE_CODE or struct.unpack_from("<i", shp, 32)[0] not in _POLYGON_SHAPES or 2 * words > len(shp):
         raise ValueError("not a complete polygon shapefile")
-    shapes, at = [], _HEADER_BYTES
+    shapes, at = [], HEADER_BYTES
     while at < 2 * words:
         end = at + 8 + 2 * struct.unpack_from(">I", shp, at + 4)[0]
         shapes.append(_read_rings(shp[at + 8 : end]))
