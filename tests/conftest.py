@@ -18,6 +18,9 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         # The tests run thousands of tiny stages, for which the optimising compiler costs more than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # Without Hadoop's native library, every local file and folder that is written starts a process.
+        "spark.driver.defaultJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK",
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
         # A zone with daylight saving shows up any accidental use of zoned timestamps.

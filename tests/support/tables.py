@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +15,7 @@ import pyarrow.parquet as pq
 
 from zonewise.definitions import definition_steps
 from zonewise.sources.catalog import SCHEMAS
+from zonewise.sources.tables import StoredTable
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -94,6 +97,19 @@ def _same_value(a, b) -> bool:
     return a == b
 
 
+@contextmanager
+def partitions_read():
+    """By table name, the partitions that are read from stored tables, with ``None`` for a read of them all."""
+    read, seen = StoredTable.read, defaultdict(set)
+
+    def noting(table, partitions=None, **options):
+        seen[table.name].update([None] if partitions is None else map(str, partitions))
+        return read(table, partitions, **options)
+
+    with patch.object(StoredTable, "read", noting):
+        yield seen
+
+
 @contextmanager
 def configured(spark, settings: dict[str, str]):
     """Session settings for the length of a test."""

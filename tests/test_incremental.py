@@ -17,7 +17,7 @@ def test_a_link_with_an_old_stamp_is_merged_touching_only_its_range_and_day(spar
     town, output = build_town(tmp_path / "in"), str(tmp_path / "out")
 
     def merge():
-        return incident_mart_merge(spark, town.path, output, cutoffs=[], ids_per_range=10)
+        return incident_mart_merge(spark, town.path, output, cutoffs=[], ids_per_range=10, month_bytes=100)
 
     merge()
     commits = set(Path(output).rglob("*.json"))

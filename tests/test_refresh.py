@@ -27,7 +27,8 @@ from zonewise.sources.tables import StoredTable
 @pytest.mark.parametrize("place", ["city", "town"])
 def test_refresh_and_revision_impact_follow_the_delivered_boundaries(spark, request, tmp_path, place):
     sample, output = request.getfixturevalue(place), str(tmp_path / "out")
-    summary = {row[:2]: row.row_count for row in full_refresh(spark, sample.path, output).collect()}
+    refreshed = full_refresh(spark, sample.path, output, publish_to=f"refreshed_{place}")
+    summary = {row[:2]: row.row_count for row in refreshed.collect()}
 
     dimension = one_dimension(*(StoredTable(spark, output, layer.table).read() for layer in LAYERS))
     features = dimension.select(*SCHEMAS["dim_geometria"]).toArrow().to_pylist()
@@ -40,6 +41,7 @@ def test_refresh_and_revision_impact_follow_the_delivered_boundaries(spark, requ
     for target, table in (("incidents", "incident_mart"), ("childcare", "childcare_mart")):
         mart = revised.expected(table)
         assert_same_rows(StoredTable(spark, output, table).read(), mart)
+        assert_same_rows(spark.newSession().table(f"refreshed_{place}.{table}"), mart)
         expected.update((target, name) for name in mart["bairro"].to_pylist())
     assert summary == expected
 

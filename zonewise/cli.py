@@ -53,12 +53,14 @@ def _parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
-        command.set_defaults(job=job)
+        command.set_defaults(job=job, views=None)
         command.add_argument("--source", required=True, help="folder of source tables, or catalog:<namespace>")
         command.add_argument("--save", help="a new Parquet folder for the returned rows; otherwise a few are shown")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
-        command.add_argument("--namespace", help="an existing catalog namespace in which stored tables get a view")
         hints = get_type_hints(job)
+        if "namespace" not in hints:
+            about = "an existing catalog namespace in which stored tables get a view"
+            command.add_argument("--namespace", dest="views", metavar="NAMESPACE", help=about)
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             command.add_argument(
                 "--" + parameter.name.replace("_", "-"),
@@ -72,7 +74,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job named by the arguments."""
     options = vars(_parser().parse_args(arguments))
-    job, master, save, namespace = (options.pop(name) for name in ("job", "master", "save", "namespace"))
+    job, master, save, namespace = (options.pop(name) for name in ("job", "master", "save", "views"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("zonewise").setLevel(logging.INFO)
     result = job(build_session(master, {NAMESPACE_SETTING: namespace} if namespace else None), **options)

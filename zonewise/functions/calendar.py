@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 # The last day that jobs report on unless told otherwise. It is fixed so that runs repeat.
 RUN_DATE = date(2026, 9, 30)
 
+# The first and the last day of a reporting period.
+Period = tuple[date, date]
+ALL_DAYS = (date.min, date.max - timedelta(days=1))
+
 # Weekday names as the dashboards show them, Monday first.
 WEEKDAYS = ("Segunda-feira", "Terça-feira", "Quarta-feira", "Quinta-feira", "Sexta-feira", "Sábado", "Domingo")
 
@@ -22,13 +26,13 @@ def on_days(moment: str, first: date, last: date) -> Column:
     return F.expr(f"{moment} >= TIMESTAMP_NTZ '{first}' AND {moment} < TIMESTAMP_NTZ '{last + timedelta(days=1)}'")
 
 
-def year_until(year: int | None, run_date: date) -> tuple[date, date]:
+def year_until(year: int | None, run_date: date) -> Period:
     """The first and last day of a year, by default its own, that a run on ``run_date`` may report on."""
     year = year or run_date.year
     return date(year, 1, 1), min(date(year, 12, 31), run_date)
 
 
-def year_to_date(run_date: date) -> tuple[date, date]:
+def year_to_date(run_date: date) -> Period:
     """1 January of the run date's year, and the run date."""
     return year_until(run_date.year, run_date)
 

@@ -13,6 +13,7 @@ are counted once, when the index is built. Points on an edge are outside.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -30,6 +31,11 @@ _MOST_CELLS_FROM_ORIGIN = 2**28
 _CELL_BYTES, _EDGE_BYTES = 140, 64
 _GROUPED_BY_ONE_TASK_BYTES = 2**23
 
+# Raise this whenever cells come to mean something else, so that stored indexes are built anew.
+CELL_FORMAT = 1
+
+Store = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class ZoneIndex:
@@ -46,21 +52,28 @@ class ZoneIndex:
     broadcast_bytes: float
 
     @classmethod
-    def build(cls, zones: DataFrame, broadcast_bytes: float = BROADCAST_BYTES, even_odd: bool = False) -> ZoneIndex:
+    def build(
+        cls,
+        zones: DataFrame,
+        broadcast_bytes: float = BROADCAST_BYTES,
+        even_odd: bool = False,
+        store: Store = checkpoint,
+    ) -> ZoneIndex:
         """Index ``zones``: a ``geometry`` column, and attributes that together identify a zone.
 
         With ``even_odd``, a polygon contains what lies inside an odd number of its rings, whatever their order.
+        ``store`` computes the cells once and reads them back.
         """
-        return cls._measured(_cut_into_cells(zones, even_odd), broadcast_bytes)
+        return cls._measured(_cut_into_cells(zones, even_odd), broadcast_bytes, store)
 
     @classmethod
-    def _measured(cls, cells: DataFrame, broadcast_bytes: float) -> ZoneIndex:
+    def _measured(cls, cells: DataFrame, broadcast_bytes: float, store: Store = checkpoint) -> ZoneIndex:
         cells, measures = observed(
             cells,
             grids=f"collect_set(pmod(cell, {_GRIDS}))",
             bytes=f"coalesce(sum({_CELL_BYTES} + zone_bytes + {_EDGE_BYTES}L * size(edges)), 0)",
         )
-        stored, found = checkpoint(cells), measures.get
+        stored, found = store(cells), measures.get
         return cls(stored, tuple(sorted(found["grids"])) or (0,), found["bytes"], broadcast_bytes)
 
     @property
@@ -82,6 +95,16 @@ class ZoneIndex:
         """One row per point, with the containing zone whose attributes sort first, or nulls."""
         return self._join(points, first_only=True)
 
+    def by_cell(self) -> DataFrame:
+        """One row per ``cell``, with the polygons that hold the ``whole`` of it and the rings that ``cut`` it."""
+        cells = self.cells.coalesce(1) if self.size_bytes <= _GROUPED_BY_ONE_TASK_BYTES else self.cells
+        part, filled = "struct(zone, polygon)", "size(edges) = 0 AND NOT hole"
+        ring = f"struct({part} AS part, hole, crossings, edges)"
+        return cells.groupBy("cell").agg(
+            F.expr(f"collect_list({part}) FILTER (WHERE {filled}) AS whole"),
+            F.expr(f"collect_list({ring}) FILTER (WHERE NOT ({filled})) AS cut"),
+        )
+
     def _join(self, points: DataFrame, first_only: bool) -> DataFrame:
         index = self
         if not index.broadcast:
@@ -95,22 +118,13 @@ class ZoneIndex:
 
     def _probe(self, points: DataFrame) -> DataFrame:
         """Add ``_zones``, the array of zones that contain the point, with one broadcast lookup per grid."""
-        cells = self.cells.coalesce(1) if self.size_bytes <= _GROUPED_BY_ONE_TASK_BYTES else self.cells
-        part, filled = "struct(zone, polygon)", "size(edges) = 0 AND NOT hole"
-        by_cell = cells.groupBy("cell").agg(
-            F.expr(f"collect_list({part}) FILTER (WHERE {filled})"),
-            F.expr(f"collect_list(struct({part} AS part, hole, crossings, edges)) FILTER (WHERE NOT ({filled}))"),
-        )
-        joined, found, helpers = points, [], []
+        by_cell, joined, found, helpers = self.by_cell(), points, [], []
         for grid in self.grids:
             cell, whole, cut = (f"_{name}_{grid}" for name in ("cell", "whole", "cut"))
             # On a plain unique key Spark would underestimate the result, and might then broadcast the points.
-            same_cell = F.expr(f"-{cell} = -{_cell_of_point(grid)}")
+            same_cell = F.expr(f"-{cell} = -{cell_of_point(grid)}")
             joined = joined.join(F.broadcast(by_cell.toDF(cell, whole, cut)), same_cell, "left")
-            contains = _contains("p.crossings", "p.edges")
-            around = f"{whole} || filter({cut}, p -> NOT p.hole AND {contains}).part"
-            holed = f"filter({cut}, p -> p.hole AND ({contains}) IS NOT FALSE).part"
-            found.append(f"IF(size({cut}) > 0, array_except({around}, {holed}).zone, coalesce({whole}.zone, array()))")
+            found.append(zones_in_cell(whole, cut))
             helpers += [cell, whole, cut]
         return joined.selectExpr(f"* EXCEPT ({', '.join(helpers)})", f"array_distinct({' || '.join(found)}) AS _zones")
 
@@ -124,7 +138,7 @@ class ZoneIndex:
         return lookup(points, matches, POINT, hot=find_hot_keys(points, *POINT)).select(*points.columns, "zone.*")
 
     def _with_cells(self, points: DataFrame) -> DataFrame:
-        return points.selectExpr("*", f"explode(array({', '.join(map(_cell_of_point, self.grids))})) AS cell")
+        return points.selectExpr("*", f"explode(array({', '.join(map(cell_of_point, self.grids))})) AS cell")
 
 
 def zones_near(zones: DataFrame, points: DataFrame) -> DataFrame:
@@ -150,6 +164,19 @@ def zones_near(zones: DataFrame, points: DataFrame) -> DataFrame:
     return boxed.join(F.broadcast(corners), ["_west", "_south"], "left").where("_near OR _large").select(*zones.columns)
 
 
+def cell_of_point(grid: int) -> str:
+    """SQL for the cell of a grid that holds a row's point."""
+    return _cell_key(grid, f"longitude / {_cell_size(grid)}", f"latitude / {_cell_size(grid)}")
+
+
+def zones_in_cell(whole: str, cut: str) -> str:
+    """SQL for the array of zones that contain a row's point, given its cell of :meth:`ZoneIndex.by_cell` or nulls."""
+    contains = _contains("p.crossings", "p.edges")
+    around = f"{whole} || filter({cut}, p -> NOT p.hole AND {contains}).part"
+    holed = f"filter({cut}, p -> p.hole AND ({contains}) IS NOT FALSE).part"
+    return f"IF(size({cut}) > 0, array_except({around}, {holed}).zone, coalesce({whole}.zone, array()))"
+
+
 def _cell_key(grid: int | str, x: str, y: str) -> str:
     """SQL that packs a grid's number and a position in cells into one bigint; null off the grid."""
     return f"""IF(abs({x}) < {_MOST_CELLS_FROM_ORIGIN} AND abs({y}) < {_MOST_CELLS_FROM_ORIGIN},
@@ -160,10 +187,6 @@ def _cell_size(grid: int | str) -> str:
     return f"pow(2, {_GRID_STEP} * {grid} + {_FINEST_LEVEL})"
 
 
-def _cell_of_point(grid: int) -> str:
-    return _cell_key(grid, f"longitude / {_cell_size(grid)}", f"latitude / {_cell_size(grid)}")
-
-
 def _grid_of_zone() -> str:
     """SQL for the grid on which a geometry covers about as many cells as it has vertices."""
     width = "greatest(array_max(v.x) - array_min(v.x), array_max(v.y) - array_min(v.y))"

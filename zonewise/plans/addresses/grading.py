@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonewise.functions.address import coordinate, postal_code
-from zonewise.functions.text import blank_to_null, name_key, sentence_case
+from zonewise.functions.text import name_key, sentence_case
 from zonewise.functions.verdicts import WRONG_NEIGHBOURHOOD, corrected, verdict
 from zonewise.operators.joins import lookup
 from zonewise.operators.partitioning import spread
@@ -17,11 +18,15 @@ from zonewise.operators.spatial_join import ZoneIndex
 from zonewise.plans.boundaries.zones import (
     IN_NEIGHBOURHOOD_LAYER,
     IS_NEIGHBOURHOOD,
+    IS_OFFICIAL,
+    NEIGHBOURHOOD_ATTRIBUTES,
     BothLayers,
     judge_aliases,
     name_map,
     neighbourhood_zones,
+    zone_index,
 )
+from zonewise.sources.buckets import BucketedCopy
 from zonewise.sources.catalog import Source, Sources
 
 IS_LOCATED = "objectid IS NOT NULL"
@@ -49,24 +54,58 @@ def addresses(sources: Sources, *extra: str) -> DataFrame:
 
 def addresses_of(rows: DataFrame, sources: Sources) -> DataFrame:
     """The cleaned addresses that some rows point to with ``enderecoid``, each once."""
-    wanted = rows.selectExpr("enderecoid AS id").distinct()
-    return clean(spread(raw_addresses(sources), "id").join(wanted, "id"))
+    return clean(_raw_addresses_of(rows, sources))
 
 
 def addresses_of_batch(batch: DataFrame, sources: Sources) -> DataFrame:
     """Like :func:`addresses_of`, for stored rows. If their ids lie in few ranges, the scan skips all others."""
+    return addresses_of(batch, _around(batch, sources))
+
+
+def _raw_addresses_of(rows: DataFrame, sources: Sources) -> DataFrame:
+    return spread(raw_addresses(sources), "id").join(rows.selectExpr("enderecoid AS id").distinct(), "id")
+
+
+def _around(batch: DataFrame, sources: Sources) -> Sources:
     blocks = batch.where("enderecoid IS NOT NULL").groupBy(F.expr(f"enderecoid DIV {_IDS_PER_BLOCK}"))
     ranges = blocks.agg(F.min("enderecoid"), F.max("enderecoid")).take(_MOST_BLOCKS + 1)
-    if len(ranges) <= _MOST_BLOCKS:
-        wanted = " OR ".join(f"id BETWEEN {first} AND {last}" for _, first, last in ranges)
-        sources = sources.replacing(endereco=raw_addresses(sources).where(wanted or "false"))
-    return addresses_of(batch, sources)
+    if len(ranges) > _MOST_BLOCKS:
+        return sources
+    wanted = " OR ".join(f"id BETWEEN {first} AND {last}" for _, first, last in ranges)
+    return sources.replacing(endereco=raw_addresses(sources).where(wanted or "false"))
+
+
+class AddressBook:
+    """Finds the addresses of one stored batch after another, without shuffling the address table for any of them.
+
+    They come from a :class:`BucketedCopy`, which is opened on first use. Addresses that are not a folder of
+    files can have none, and are found as by :func:`addresses_of_batch`.
+    """
+
+    def __init__(self, sources: Sources):
+        self._sources, self._opening = sources, Lock()
+
+    @cached_property
+    def _copy(self) -> BucketedCopy | None:
+        return BucketedCopy.open(self._sources, "endereco", raw_addresses(self._sources).columns)
+
+    def typed(self, batch: DataFrame) -> DataFrame:
+        """The addresses that the rows point to with ``enderecoid``, each once and as they were typed."""
+        with self._opening:
+            copy = self._copy
+        if copy is None:
+            return _raw_addresses_of(batch, _around(batch, self._sources))
+        return copy.rows_for(batch.selectExpr("enderecoid AS id"))
+
+    def cleaned(self, batch: DataFrame) -> DataFrame:
+        """Like :meth:`typed`, with clean postal codes and coordinates."""
+        return clean(self.typed(batch))
 
 
 class Grader:
     """Grades cleaned addresses against the city's neighbourhoods.
 
-    Zones are indexed on first use, and the index is reused by later calls. Grading adds
+    The zones' index is opened on first use, and is reused by later calls. Grading adds
     ``bairro_original`` (the typed name, in its official spelling if it has one), ``objectid`` and
     ``bairro_coordenada`` (the zone that holds the point) and ``verdict``, and corrects ``bairro``.
     ``aliases`` of ``typed, target`` extend the official spellings. ``layers`` is an index to reuse.
@@ -80,15 +119,14 @@ class Grader:
     @cached_property
     def official_index(self) -> ZoneIndex:
         """The neighbourhoods that have a name."""
-        return ZoneIndex.build(neighbourhood_zones(self.sources))
+        return zone_index(self.sources, IS_OFFICIAL, *NEIGHBOURHOOD_ATTRIBUTES)
 
     @cached_property
     def full_index(self) -> ZoneIndex:
         """All neighbourhoods, with null for a blank name."""
         if self._layers:
             return self._layers.neighbourhoods()
-        every_zone = neighbourhood_zones(self.sources, IS_NEIGHBOURHOOD)
-        return ZoneIndex.build(every_zone.withColumn("bairro_coordenada", blank_to_null("bairro_coordenada")))
+        return zone_index(self.sources, IS_NEIGHBOURHOOD, "objectid", "nullif(name, '') AS bairro_coordenada")
 
     @cached_property
     def names(self) -> DataFrame:
@@ -160,7 +198,7 @@ def canonical_neighbourhood_names(spark: SparkSession, source: Source) -> DataFr
 def locate_addresses(spark: SparkSession, source: Source) -> DataFrame:
     """Every feature of the neighbourhood layer that strictly contains each address; nulls where none does."""
     sources = Sources.of(spark, source)
-    index = ZoneIndex.build(neighbourhood_zones(sources, IN_NEIGHBOURHOOD_LAYER))
+    index = zone_index(sources, IN_NEIGHBOURHOOD_LAYER, *NEIGHBOURHOOD_ATTRIBUTES)
     return index.join_all(addresses(sources)).select("id", "objectid", "bairro_coordenada")
 
 

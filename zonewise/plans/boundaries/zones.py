@@ -11,6 +11,7 @@ from zonewise.operators.joins import lookup
 from zonewise.operators.ranking import top_per_key
 from zonewise.operators.spatial_join import ZoneIndex
 from zonewise.sources.catalog import NEIGHBOURHOODS, REGIONS, Source, Sources
+from zonewise.sources.zone_indexes import stored_zone_index
 
 # The neighbourhood layer also holds parks and other areas. Neighbourhoods proper are of this kind.
 NEIGHBOURHOOD_KIND = "DIVISA DE BAIRROS"
@@ -19,6 +20,7 @@ IN_NEIGHBOURHOOD_LAYER = f"camada = '{NEIGHBOURHOODS}'"
 IN_REGION_LAYER = f"camada = '{REGIONS}'"
 IS_NEIGHBOURHOOD = f"{IN_NEIGHBOURHOOD_LAYER} AND tipo = '{NEIGHBOURHOOD_KIND}'"
 IS_OFFICIAL = f"{IS_NEIGHBOURHOOD} AND name != ''"
+NEIGHBOURHOOD_ATTRIBUTES = ("objectid", "name AS bairro_coordenada")
 
 
 def features(sources: Sources, condition: str, *columns: str) -> DataFrame:
@@ -34,9 +36,15 @@ def zones(sources: Sources, condition: str, *attributes: str) -> DataFrame:
     return drawn.select(*map(F.expr, attributes), geometry.alias("geometry"))
 
 
+def zone_index(sources: Sources, condition: str, *attributes: str) -> ZoneIndex:
+    """The index of those :func:`zones`. It is built once for each state of them, and later jobs only read it."""
+    content = features(sources, condition, "geometry_wkt").selectExpr(*attributes, "geometry_wkt")
+    return stored_zone_index(content, lambda: zones(sources, condition, *attributes))
+
+
 def neighbourhood_zones(sources: Sources, condition: str = IS_OFFICIAL) -> DataFrame:
     """Zones with ``objectid`` and their name as ``bairro_coordenada``; by default the official ones."""
-    return zones(sources, condition, "objectid", "name AS bairro_coordenada")
+    return zones(sources, condition, *NEIGHBOURHOOD_ATTRIBUTES)
 
 
 class BothLayers:
@@ -45,7 +53,7 @@ class BothLayers:
     def __init__(self, sources: Sources):
         in_either_layer = f"{IN_NEIGHBOURHOOD_LAYER} OR {IN_REGION_LAYER}"
         proper = f"{IS_NEIGHBOURHOOD} AS proper"
-        self._both = both = ZoneIndex.build(zones(sources, in_either_layer, "camada", "objectid", "name", proper))
+        self._both = both = zone_index(sources, in_either_layer, "camada", "objectid", "name", proper)
         self._indexes = (
             both.narrowed(IN_NEIGHBOURHOOD_LAYER, bairro_objectid="objectid", bairro_coordenada="name"),
             both.narrowed(IN_REGION_LAYER, regional_objectid="objectid", nucleo_coordenada="name"),

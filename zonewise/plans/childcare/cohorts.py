@@ -35,20 +35,21 @@ MIN_AGE_MONTHS = 4
 OLD_ENOUGH_FROM = f"add_months(born, {MIN_AGE_MONTHS})"
 LATEST_FIRST = "data DESC, intencaovagaid DESC NULLS LAST"
 
-COHORT_COLUMNS = (
-    "intencaovagaid",
-    "criancaid",
-    "data_referencia",
-    "cep",
-    "latitude",
-    "longitude",
-    "bairro",
-    "nucleoid",
-    "nucleo",
-    "grupo_turma",
-    "turma",
-    "situacao",
-)
+COHORT_SCHEMA = {
+    "intencaovagaid": "bigint",
+    "criancaid": "bigint",
+    "data_referencia": "date",
+    "cep": "string",
+    "latitude": "double",
+    "longitude": "double",
+    "bairro": "string",
+    "nucleoid": "bigint",
+    "nucleo": "string",
+    "grupo_turma": "int",
+    "turma": "string",
+    "situacao": "string",
+}
+COHORT_COLUMNS = tuple(COHORT_SCHEMA)
 
 
 def class_group() -> Column:

@@ -11,8 +11,7 @@ from zonewise.functions.calendar import RUN_DATE, on_days, year_to_date
 from zonewise.functions.text import sentence_case
 from zonewise.operators.joins import lookup
 from zonewise.operators.range_join import range_join
-from zonewise.operators.spatial_join import ZoneIndex
-from zonewise.plans.boundaries.zones import IN_REGION_LAYER, zones
+from zonewise.plans.boundaries.zones import IN_REGION_LAYER, zone_index
 from zonewise.plans.childcare.cohorts import (
     ACTIVE_STATUS,
     APPROVED,
@@ -119,7 +118,7 @@ def home_to_choice_flows(spark: SparkSession, source: Source, run_date: date = R
     """How the queued applications of each home region spread over the regions that they chose."""
     sources = Sources.of(spark, source)
     applications = queue_cohort(spark, sources, run_date).select("intencaovagaid", "longitude", "latitude", "nucleo")
-    regions = ZoneIndex.build(zones(sources, IN_REGION_LAYER, "objectid", "name AS home_region"))
+    regions = zone_index(sources, IN_REGION_LAYER, "objectid", "name AS home_region")
     return (
         regions.join_first(applications.distinct())
         .groupBy("home_region", sentence_case("nucleo").alias("chosen_region"))

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from zonewise.functions.calendar import RUN_DATE, past_month_ends, year_to_date
 from zonewise.functions.text import sentence_case
 from zonewise.functions.verdicts import WRONG_REGION, corrected, verdict
+from zonewise.operators.partitioning import IDS_PER_RANGE, id_range
+from zonewise.plans.address_index import WITH_ADDRESS
 from zonewise.plans.boundaries.zones import BothLayers
 from zonewise.plans.childcare.cohorts import (
     APPLICATIONS,
@@ -28,6 +30,7 @@ from zonewise.sources.tables import StoredTable
 from zonewise.workspace import output_folder
 
 MART_TABLE = "childcare_mart"
+BY_CHILD = "_range"
 
 
 def cohort_entries(sources: Sources, run_date: date) -> DataFrame:
@@ -70,18 +73,43 @@ def placed_cohorts(sources: Sources, run_date: date) -> DataFrame:
     return placed(cohort_entries(sources, run_date), sources, run_date)
 
 
-def store_childcare_mart(sources: Sources, output: str, run_date: date, index: BothLayers | None = None) -> DataFrame:
-    """Replace the stored mart and return it. ``index`` is one of the sources' boundaries to reuse."""
-    table = StoredTable(sources.spark, output, MART_TABLE)
-    table.replace(placed(cohort_entries(sources, run_date), sources, run_date, index).select(*COHORT_COLUMNS))
+def mart_table(spark: SparkSession, output: str) -> StoredTable:
+    """The stored mart, with one folder per range of children."""
+    return StoredTable(spark, output, MART_TABLE, partition_by=BY_CHILD)
+
+
+def mart_rows(sources: Sources, run_date: date, ids_per_range: int, index: BothLayers | None = None) -> DataFrame:
+    """The rows that the mart stores. ``index`` is one of the sources' boundaries to reuse."""
+    return stored_form(placed(cohort_entries(sources, run_date), sources, run_date, index), ids_per_range)
+
+
+def stored_form(rows: DataFrame, ids_per_range: int) -> DataFrame:
+    """The mart's columns of :func:`placed` rows, and the private ones."""
+    return rows.selectExpr(*COHORT_COLUMNS, WITH_ADDRESS).withColumn(BY_CHILD, id_range("criancaid", ids_per_range))
+
+
+def store_childcare_mart(
+    sources: Sources, output: str, run_date: date, index: BothLayers | None = None, ids_per_range: int = IDS_PER_RANGE
+) -> DataFrame:
+    """Replace the stored mart and return it."""
+    table = mart_table(sources.spark, output)
+    table.replace(mart_rows(sources, run_date, ids_per_range, index))
     return table.read()
 
 
 def childcare_mart(
-    spark: SparkSession, source: Source, output: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    run_date: date = RUN_DATE,
+    ids_per_range: int = IDS_PER_RANGE,
 ) -> DataFrame:
-    """Rebuild the stored childcare mart for the map dashboard, and return it."""
-    return store_childcare_mart(Sources.of(spark, source), output_folder(spark, output), run_date)
+    """Rebuild the stored childcare mart for the map dashboard, and return it.
+
+    Each folder holds ``ids_per_range`` children, which is as many as a change to one of them rewrites.
+    """
+    sources, output = Sources.of(spark, source), output_folder(spark, output)
+    return store_childcare_mart(sources, output, run_date, ids_per_range=ids_per_range)
 
 
 def childcare_location_audit(spark: SparkSession, source: Source, run_date: date = RUN_DATE) -> DataFrame:

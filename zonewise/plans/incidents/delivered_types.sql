@@ -6,7 +6,8 @@ WITH links AS (
     ], true) AS priority
     FROM atendimentonatureza JOIN natureza ON id = naturezaid
 ), dates AS (
-    SELECT unnest(['2026-04-01', '2026-07-01', '2026-08-01', '2026-10-01', 'infinity']::TIMESTAMP[]) AS known_on
+    SELECT unnest(['2026-02-01', '2026-04-01', '2026-07-01', '2026-08-01', '2026-10-01', 'infinity']::TIMESTAMP[])
+        AS known_on
 )
 SELECT id AS atendimento_id, known_on, enderecoid, datacriacaoatendimento::DATE AS data_ocorrencia,
     ['Crime', 'Maria da Penha', 'Defesa Civil', 'Trânsito', 'Drogas', 'Outros'][min(priority)] AS tipo_ocorrencia

@@ -11,112 +11,107 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonewise.functions.calendar import RUN_DATE, month_end, on_days, year_until
-from zonewise.operators.partitioning import IDS_PER_RANGE, id_range
-from zonewise.plans.addresses.grading import Grader
+from zonewise.functions.calendar import ALL_DAYS, RUN_DATE, Period, month_end, on_days, year_until
+from zonewise.operators.joins import find_hot_keys, lookup
+from zonewise.operators.partitioning import IDS_PER_RANGE
+from zonewise.plans.address_index import ADDRESS
+from zonewise.plans.addresses.grading import AddressBook, Grader, addresses_of
+from zonewise.plans.current import CurrentTable, Ledger, Step
 from zonewise.plans.incidents.mart import (
+    BY_DAY,
+    BY_MONTH,
     TYPES,
     consolidate,
-    daily_mart_table,
-    evidence,
+    grader_for,
+    label,
     mart_rows,
     mart_table,
-    upsert_incidents,
+    nature_flags,
+    placed_incidents,
+    reports,
 )
 from zonewise.sources.catalog import Source, Sources
+from zonewise.sources.deliveries import Deliveries, Delivery, delivered_between
 from zonewise.sources.tables import StoredTable
-from zonewise.workspace import materialize, materialize_measuring, output_folder
+from zonewise.workspace import output_folder
 
-DELIVERED_TABLES = ("atendimento", "atendimentonatureza")
 QUARTERLY_DELIVERIES = (date(2026, 4, 1), date(2026, 7, 1), date(2026, 10, 1))
 LATE_MONTHS = (date(2026, 8, 1), date(2026, 9, 1))
+MONTH_BYTES = 2**29
 
 
-def delivered_between(sources: Sources, since: date | None, before: date | None) -> Sources:
-    """The sources with only the incidents and nature links that reached the lake in that period."""
-    bounds = [f"datacarga {side} TIMESTAMP_NTZ '{day}'" for side, day in ((">=", since), ("<", before)) if day]
-    in_period = " AND ".join(bounds) or "true"
-    return sources.replacing(**{table: sources.read(table).where(in_period) for table in DELIVERED_TABLES})
+class CurrentIncidents(CurrentTable):
+    """An incident mart that follows deliveries and the run date.
 
-
-class MartMerger:
-    """Merges numbered deliveries into the table ``incident_mart_merged``.
-
-    Every new fact is appended to a narrow ledger, where an incident waits for its natures or they for it.
-    The ledger is divided by ranges of ids, and a delivery reads only the ranges it touches. Only incidents
-    that it completes or reclassifies are located, and only their days rewritten. Both tables record the
-    batches they hold, so a stopped or repeated merge is harmless.
+    In the ledger an incident waits for its natures, they wait for it, and both wait for their day to come. Only
+    incidents that a step completes, reclassifies or releases are located, and only their folders are rewritten.
+    Those are months until one exceeds ``month_bytes``, and days from then on. With ``history``, rows tell which
+    batch completed their incident and which last changed its type.
     """
 
-    def __init__(self, sources: Sources, output: str, period: tuple[date, date], ids_per_range: int = IDS_PER_RANGE):
-        self.mart = daily_mart_table(sources.spark, output, "incident_mart_merged")
-        self.ledger = StoredTable(sources.spark, output, "incident_ledger", partition_by="id_range")
-        self._merged_files = StoredTable(sources.spark, output, "incident_files")
-        self._sources, self._grader = sources, Grader(sources)
-        self._period, self._ids_per_range = period, ids_per_range
-
-    def merge_history(self, cutoffs: Sequence[date]) -> None:
-        """Merge all that the sources hold, one batch for each period between the ``cutoffs`` of ``datacarga``."""
-        if not self._merged_files.exists() and (files := self._source_files()) is not None:
-            self._merged_files.replace(files)
-        for batch, period in enumerate(pairwise([None, *cutoffs, None]), start=1):
-            self.merge(batch, delivered_between(self._sources, *period))
-
-    def merge(self, batch: int, delivery: Sources) -> None:
-        """Merge the incidents and nature links of ``delivery``. Batches come in ascending order."""
-        if not self.ledger.is_done(batch):
-            self.ledger.append(self._unknown_facts(delivery).withColumn("batch", F.lit(batch)), batch)
-        self._apply_last_batch()
-
-    def merge_rest(self) -> None:
-        """Merge, as the next batch, whatever the ledger lacks, however old its ``datacarga``.
-
-        Of a folder, only new and changed files are read. If nothing is new, no batch is made.
-        """
-        self._apply_last_batch()
-        delivery, files = self._sources, self._source_files()
-        if files is not None:
-            files = materialize(files.subtract(self._merged_files.read()) if self._merged_files.exists() else files)
-            listed = files.collect()
-            if not listed:
-                return
-            for table in DELIVERED_TABLES:
-                delivery = delivery.from_files(table, [file.path for file in listed if file.table == table])
-        facts, found = materialize_measuring(self._unknown_facts(delivery), rows="count(*)")
-        if found["rows"]:
-            batch = self.ledger.last_batch() + 1
-            self.ledger.append(facts.withColumn("batch", F.lit(batch)), batch)
-            self._apply_last_batch()
-        if files is not None:
-            self._merged_files.append(files)
-
-    def _source_files(self) -> DataFrame | None:
-        incidents, links = map(self._sources.files, DELIVERED_TABLES)
-        return None if incidents is None or links is None else incidents.union(links)
-
-    def _unknown_facts(self, delivery: Sources) -> DataFrame:
-        partition = id_range("atendimento_id", self._ids_per_range)
-        facts = evidence(delivery, *self._period).distinct().select("*", partition)
-        if not self.ledger.exists():
-            return facts
-        facts, ranges = self.ledger.stage(facts)
-        return facts.subtract(self.ledger.read(ranges).select(*facts.columns))
-
-    def _apply_last_batch(self) -> None:
-        batch = self.ledger.last_batch()
-        if self.mart.is_done(batch):
-            return
-        nearby = self.ledger.read(self.ledger.last_written())
+    KEY, MOMENT = "atendimento_id", "created"
+    FACT_TABLES = ("atendimento", "atendimentonatureza")
+    GROWING_TABLES = ("endereco",)
+    FIXED_TABLES = ("natureza", "dim_geometria")
+
+    def __init__(
+        self,
+        table: StoredTable,
+        ledger: Ledger,
+        sources: Sources,
+        addresses: AddressBook,
+        month_bytes: int = MONTH_BYTES,
+        history: bool = False,
+    ):
+        super().__init__(table, ledger)
+        self._grader, self._addresses, self._month_bytes = Grader(sources), addresses, month_bytes
+        self._extra = ("inserted_in", "updated_in") if history else ()
+
+    @staticmethod
+    def facts(delivered: Sources) -> DataFrame:
+        """The incident rows of all dates, and the links to natures, known yet or not."""
+        links = delivered.read("atendimentonatureza", "atendimentoid", "naturezaid").dropna()
+        own_rows = reports(delivered, *ALL_DAYS)
+        return own_rows.unionByName(links.toDF("atendimento_id", "naturezaid"), allowMissingColumns=True)
+
+    def advance(self, period: Period, delivery: Delivery | None = None) -> None:
+        """Bring the mart up to date, and divide it by day once a month has grown too large."""
+        super().advance(period, delivery)
+        largest = max((sum(loads.values()) for loads in self.table.load_sizes().values()), default=0)
+        if self.table.partition_by == BY_MONTH and largest > self._month_bytes:
+            rows, self.table.partition_by = self.table.read(private=True), BY_DAY
+            self.table.replace(rows, notes=self.table.notes())
+
+    def _build(self, period: Period) -> DataFrame:
+        in_period = on_days(self.MOMENT, *period)
+        nearby = self.ledger.table.read(self.ledger.ranges_with(in_period))
+        own_rows = nearby.where(in_period)
+        places = self._grader.correct_per_zone(addresses_of(own_rows, self._grader.sources))
+        incidents = self._incidents(nearby.where(in_period | F.isnull(self.MOMENT)))
+        return placed_incidents(incidents, places, find_hot_keys(own_rows, "enderecoid"), *self._extra)
+
+    def _concerned_by(self, delivery: Delivery) -> list[DataFrame]:
+        arrived, stored = delivery.sources.read("endereco", "id").toDF(ADDRESS), self.table.read(private=True)
+        return [lookup(stored.select(self.KEY, ADDRESS), arrived, ADDRESS, "left_semi", find_hot_keys(stored, ADDRESS))]
+
+    def _changes(self, step: Step) -> DataFrame:
+        incidents = self._incidents(step.facts).where(on_days(self.MOMENT, *step.period)).join(step.keys, self.KEY)
+        changed = incidents.where(f"due OR coalesce(updated_in, inserted_in) > {step.after_batch}")
+        return label(changed).select(*changed.columns, self.table.partition_by)
+
+    def _rows(self, changes: DataFrame, step: Step) -> DataFrame:
+        places = self._grader.correct_per_zone(self._addresses.cleaned(changes))
+        return placed_incidents(changes, places, find_hot_keys(changes, "enderecoid"), *self._extra)
+
+    def _incidents(self, facts: DataFrame) -> DataFrame:
         # A type only ever gives way to one of higher priority, so it dates from its flag's first link.
         type_since = ", ".join(f"min(IF(getbit(flags, {bit}) = 1, batch, NULL))" for bit in range(len(TYPES)))
         complete_since = "greatest(min(IF(created IS NULL, NULL, batch)), min(IF(flags IS NULL, NULL, batch)))"
-        incidents = consolidate(
-            nearby.join(nearby.where(f"batch = {batch}"), "atendimento_id", "left_semi"),
+        return consolidate(
+            lookup(facts, nature_flags(self._grader.sources), "naturezaid"),
             F.expr(f"{complete_since} AS inserted_in"),
             F.expr(f"IF(coalesce({type_since}) > {complete_since}, coalesce({type_since}), NULL) AS updated_in"),
         )
-        changed = incidents.where(f"coalesce(updated_in, inserted_in) = {batch}")
-        upsert_incidents(self.mart, changed, self._grader, batch, "inserted_in", "updated_in")
 
 
 def incident_mart_merge(
@@ -127,21 +122,33 @@ def incident_mart_merge(
     run_date: date = RUN_DATE,
     cutoffs: Sequence[date] = QUARTERLY_DELIVERIES,
     ids_per_range: int = IDS_PER_RANGE,
+    month_bytes: int = MONTH_BYTES,
 ) -> DataFrame:
     """Merge the deliveries between ``cutoffs`` one by one, so that late incidents appear and late natures reclassify.
 
-    ``inserted_in`` and ``updated_in`` tell which batch added an incident and which last changed its type.
-    Once they are all merged, a further run adds one batch with whatever else has been delivered, if anything.
-    ``ids_per_range`` divides the ledger, and must stay the same for its life.
+    ``inserted_in`` and ``updated_in`` tell which batch completed an incident and which last changed its type.
+    Once they are all merged, a further run adds one batch with whatever else has been delivered, however old
+    its ``datacarga``, and moves the table to its own run date. ``ids_per_range`` divides a new ledger, and
+    ``month_bytes`` is the size of a month at which the table changes to a folder per day.
     """
-    sources = Sources.of(spark, source)
-    merger = MartMerger(sources, output_folder(spark, output), year_until(year, run_date), ids_per_range)
-    # A run that resumes the history may have missed files that came meanwhile, so it looks for them too.
-    continued = merger.ledger.exists()
-    merger.merge_history(cutoffs)
-    if continued:
-        merger.merge_rest()
-    return merger.mart.read()
+    sources, output = Sources.of(spark, source).reopened(), output_folder(spark, output)
+    table, period = mart_table(spark, output, "incident_mart_merged"), year_until(year, run_date)
+    ledger = Ledger(spark, output, "incident_ledger", CurrentIncidents.KEY, ids_per_range)
+    mart = CurrentIncidents(table, ledger, sources, AddressBook(sources), month_bytes, history=True)
+    deliveries = Deliveries(sources, output, "incident_files", mart.FACT_TABLES)
+    delivery, continued = deliveries.pending(), ledger.table.exists()
+    # The numbered batches read the whole tables even when resumed, and so cover all files there are at the start.
+    if not continued:
+        deliveries.acknowledge(delivery)
+    for batch, stamps in enumerate(pairwise([None, *cutoffs, None]), start=1):
+        if not ledger.table.is_done(batch):
+            ledger.record(mart.facts(delivered_between(sources, mart.FACT_TABLES, *stamps)), batch)
+            mart.advance(period)
+    if continued and delivery.changed:
+        ledger.record_unknown(mart.facts(delivery.sources))
+        deliveries.acknowledge(delivery)
+    mart.advance(period)
+    return table.read()
 
 
 def rebuild_months(table: StoredTable, grader: Grader, months: Sequence[date], run_date: date = RUN_DATE) -> int:
@@ -151,7 +158,8 @@ def rebuild_months(table: StoredTable, grader: Grader, months: Sequence[date], r
         return 0
     in_months = reduce(or_, (on_days("datacriacaoatendimento", month, month_end(month)) for month in months))
     chosen = grader.sources.replacing(atendimento=grader.sources.read("atendimento").where(in_months))
-    return table.replace_partitions(mart_rows(chosen, min(months), run_date, grader), months)
+    days = [month.replace(day=day + 1) for month in months for day in range(month_end(month).day)]
+    return table.replace_partitions(mart_rows(chosen, min(months), run_date, grader), days)
 
 
 def incident_mart_backfill(
@@ -167,10 +175,10 @@ def incident_mart_backfill(
     If no mart is stored yet, last year's and this year's is first built from what had been
     delivered before ``first_load``.
     """
-    sources = Sources.of(spark, source)
-    grader, table = Grader(sources), mart_table(spark, output_folder(spark, output))
+    sources, table = Sources.of(spark, source), mart_table(spark, output_folder(spark, output))
+    grader = grader_for(table, sources)
     if not table.exists():
-        early = delivered_between(sources, None, first_load)
+        early = delivered_between(sources, CurrentIncidents.FACT_TABLES, None, first_load)
         table.replace(mart_rows(early, date(run_date.year - 1, 1, 1), run_date, grader))
     rebuild_months(table, grader, months, run_date)
     return (

@@ -13,8 +13,9 @@ from zonewise.functions.calendar import RUN_DATE, iso_weekday, on_days, weekday_
 from zonewise.functions.labels import decode, first_flag_label, flag, pack_flags
 from zonewise.functions.text import contains_any, trim
 from zonewise.functions.verdicts import NO_COORDINATE
-from zonewise.operators.joins import HotKeys, find_hot_keys, lookup
-from zonewise.plans.addresses.grading import Grader, addresses, addresses_of, addresses_of_batch
+from zonewise.operators.joins import HotKeys, lookup
+from zonewise.plans.address_index import WITH_ADDRESS
+from zonewise.plans.addresses.grading import Grader, addresses, addresses_of
 from zonewise.plans.addresses.names import alias_table
 from zonewise.session import concurrently
 from zonewise.sources.catalog import Source, Sources
@@ -53,19 +54,21 @@ HOTLINE, UNRECORDED, GUARD_SYSTEM = range(3)
 CHANNELS = {HOTLINE: "Central 156", UNRECORDED: "Sem Nº Ocorrência", GUARD_SYSTEM: "Sigesguarda"}
 
 MART_TABLE = "incident_mart"
-MART_COLUMNS = (
-    "atendimento_id",
-    "data_ocorrencia",
-    "mes_ano",
-    "tipo_ocorrencia",
-    "bairro",
-    "cep",
-    "latitude",
-    "longitude",
-    "status",
-    "origem_registro",
-    "dia_semana",
-)
+MART_SCHEMA = {
+    "atendimento_id": "bigint",
+    "data_ocorrencia": "date",
+    "mes_ano": "date",
+    "tipo_ocorrencia": "string",
+    "bairro": "string",
+    "cep": "string",
+    "latitude": "double",
+    "longitude": "double",
+    "status": "string",
+    "origem_registro": "string",
+    "dia_semana": "string",
+}
+MART_COLUMNS = tuple(MART_SCHEMA)
+BY_MONTH, BY_DAY = "mes_ano", "data_ocorrencia"
 
 
 def reports(sources: Sources, first: date, last: date, *extra: str) -> DataFrame:
@@ -84,12 +87,15 @@ def reports(sources: Sources, first: date, last: date, *extra: str) -> DataFrame
     )
 
 
+def nature_flags(sources: Sources) -> DataFrame:
+    """Each ``naturezaid`` with its types packed into ``flags``."""
+    return sources.read("natureza").select("id", pack_flags(kind.rule() for kind in TYPES)).toDF("naturezaid", "flags")
+
+
 def nature_links(sources: Sources, *extra: str) -> DataFrame:
-    """The links from incidents to known natures, with the nature's types packed into ``flags``."""
-    flags = pack_flags(kind.rule() for kind in TYPES)
-    natures = sources.read("natureza").select("id", flags).toDF("naturezaid", "flags")
+    """The links from incidents to known natures, with their :func:`nature_flags`."""
     links = sources.read("atendimentonatureza", "atendimentoid", "naturezaid", *extra)
-    known = links.where("atendimentoid IS NOT NULL").join(natures, "naturezaid")
+    known = links.where("atendimentoid IS NOT NULL").join(nature_flags(sources), "naturezaid")
     return known.selectExpr("atendimentoid AS atendimento_id", "flags", *extra)
 
 
@@ -102,7 +108,7 @@ def consolidate(rows: DataFrame, *aggregates: Column) -> DataFrame:
     """One row per incident for which the :func:`evidence` holds both its own row and a nature.
 
     A single aggregation removes copies, merges the natures and joins the two, so there is one
-    shuffle and no sort. It is also valid on a stream.
+    shuffle and no sort.
     """
     own_columns = (F.expr(f"max({name}) AS {name}") for name in ("created", "status_code", "channel", "enderecoid"))
     merged = rows.groupBy("atendimento_id").agg(*own_columns, F.expr("bit_or(flags) AS flags"), *aggregates)
@@ -150,28 +156,28 @@ def mart_rows(sources: Sources, first: date, last: date, grader: Grader) -> Data
         lambda: consolidate(evidence(sources, first, last)),
         lambda: sources.hot_keys("atendimento", "enderecoid"),
     )
-    return label(with_address(incidents, places, hot)).select(*MART_COLUMNS)
+    return placed_incidents(incidents, places, hot)
 
 
-def upsert_incidents(table: StoredTable, incidents: DataFrame, grader: Grader, batch: int, *extra: str) -> int:
-    """Replace the stored rows of some :func:`consolidate` rows. Only their own addresses are located."""
+def placed_incidents(incidents: DataFrame, places: DataFrame, hot: HotKeys, *extra: str) -> DataFrame:
+    """The rows that a mart stores for :func:`consolidate` rows, given their corrected addresses."""
+    return label(with_address(incidents, places, hot)).selectExpr(*MART_COLUMNS, *extra, WITH_ADDRESS)
 
-    def to_rows(changed: DataFrame) -> DataFrame:
-        places = grader.correct_per_zone(addresses_of_batch(changed, grader.sources))
-        return label(with_address(changed, places, find_hot_keys(changed, "enderecoid"))).select(*MART_COLUMNS, *extra)
 
-    changes = label(incidents).select(*incidents.columns, table.partition_by)
-    return table.upsert(changes, "atendimento_id", batch, to_rows)
+def mart_table(spark: SparkSession, output: str, name: str = MART_TABLE) -> StoredTable:
+    """A stored mart. It has one folder per month, unless it has outgrown them."""
+    table = StoredTable(spark, output, name)
+    table.partition_by = table.partition_by or BY_MONTH
+    return table
 
 
-def mart_table(spark: SparkSession, output: str) -> StoredTable:
-    """The stored mart, with one folder per month."""
-    return StoredTable(spark, output, MART_TABLE, partition_by="mes_ano")
+def grader_for(table: StoredTable, sources: Sources) -> Grader:
+    """A grader that spells names as the stored mart's first build did."""
+    return _grader(sources, table.notes().get("aliases"))
 
 
-def daily_mart_table(spark: SparkSession, output: str, name: str) -> StoredTable:
-    """A mart that takes small changes. It has one folder per day, so that a change rewrites little."""
-    return StoredTable(spark, output, name, partition_by="data_ocorrencia")
+def _grader(sources: Sources, aliases: str | None) -> Grader:
+    return Grader(sources, alias_table(sources.spark, aliases).read() if aliases else None)
 
 
 def classify_incidents(spark: SparkSession, source: Source) -> DataFrame:
@@ -215,8 +221,8 @@ def incident_mart(
     ``aliases`` is a folder with the table ``name_aliases``, by which typed names are then spelled too.
     """
     sources, table = Sources.of(spark, source), mart_table(spark, output_folder(spark, output))
-    grader = Grader(sources, alias_table(spark, aliases).read() if aliases else None)
-    table.replace(mart_rows(sources, *year_until(year, run_date), grader))
+    rows = mart_rows(sources, *year_until(year, run_date), _grader(sources, aliases))
+    table.replace(rows, notes={"aliases": aliases})
     return table.read().orderBy(F.desc("data_ocorrencia"), "atendimento_id")
 
 

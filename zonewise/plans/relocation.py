@@ -2,25 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from zonewise.functions.calendar import RUN_DATE
 from zonewise.operators.columns import conform
-from zonewise.operators.joins import lookup
+from zonewise.operators.joins import HotKeys, find_hot_keys, lookup
+from zonewise.operators.partitioning import IDS_PER_RANGE
 from zonewise.operators.ranking import first_per_key
 from zonewise.operators.spatial_join import POINT
-from zonewise.plans.addresses.grading import Grader, addresses_of_batch
+from zonewise.plans.address_index import ADDRESS, WITH_ADDRESS, AddressIndex
+from zonewise.plans.addresses.grading import AddressBook
 from zonewise.plans.addresses.repair import repair_coordinates
 from zonewise.plans.boundaries.zones import BothLayers
 from zonewise.plans.childcare import mart as childcare
 from zonewise.plans.childcare.cohorts import COHORT_COLUMNS, with_region_name
-from zonewise.plans.incidents.mart import MART_COLUMNS, incident_mart, mart_table, with_address
+from zonewise.plans.incidents.mart import MART_COLUMNS, grader_for, incident_mart, mart_table, with_address
 from zonewise.session import concurrently
 from zonewise.sources.catalog import Source, Sources
 from zonewise.sources.tables import StoredTable
-from zonewise.workspace import materialize, materialize_measuring, output_folder
+from zonewise.workspace import materialize, output_folder
 
 CHANGE_COLUMNS = {"id": "bigint", "latitude": "double", "longitude": "double"}
 
@@ -29,39 +32,43 @@ def changed_addresses(changes: DataFrame, sources: Sources) -> DataFrame:
     """The cleaned addresses that ``changes`` name, at their new points. Of several for one id the least counts."""
     moves = first_per_key(conform(changes, CHANGE_COLUMNS, "the address changes"), ["id"], "latitude, longitude")
     moves = materialize(moves)
-    return materialize(addresses_of_batch(moves.selectExpr("id AS enderecoid"), sources).drop(*POINT).join(moves, "id"))
+    known = AddressBook(sources).cleaned(moves.selectExpr("id AS enderecoid"))
+    return materialize(known.drop(*POINT).join(moves, "id"))
 
 
-def _records_at(places: DataFrame, sources: Sources, table: str, key: str) -> DataFrame:
-    """``key, enderecoid`` of a source table's records at these addresses."""
-    records = sources.read(table, "id", "enderecoid").toDF(key, "enderecoid")
-    ids, hot = places.selectExpr("id AS enderecoid"), sources.hot_keys(table, "enderecoid")
-    return materialize(lookup(records, ids, "enderecoid", "left_semi", hot).distinct())
+def _relocate(
+    index: AddressIndex, key: str, places: DataFrame, place: Callable[[DataFrame, HotKeys], DataFrame]
+) -> int:
+    """Have ``place`` put the records at these addresses where they now are, unless they are there already."""
+    with index.records_at(places) as records:
+        points = places.selectExpr(f"id AS {ADDRESS}", "struct(longitude, latitude) AS point")
+        moved = lookup(records, points, ADDRESS, "inner").where("struct(longitude, latitude) != point")
+        # Without what the old point decided, the rows that its overlaps multiplied are one again.
+        unplaced = moved.drop("point", "bairro", "nucleo", "cep", *POINT).withColumnRenamed(ADDRESS, "enderecoid")
+        return index.mart.upsert(
+            unplaced.distinct(), key, to_rows=lambda rows: place(rows, find_hot_keys(rows, "enderecoid"))
+        )
 
 
-def _unplaced(stored: DataFrame, records: DataFrame, key: str) -> DataFrame:
-    """The records' stored rows without what their old point decided, and so without its overlaps."""
-    return lookup(stored.drop("bairro", "nucleo", "cep", *POINT), records, key, "inner").distinct()
+def relocate_incidents(index: AddressIndex, places: DataFrame, sources: Sources) -> int:
+    """Place the stored incidents at :func:`changed_addresses` anew, and return the number of rows rewritten."""
 
+    def place(incidents: DataFrame, hot: HotKeys) -> DataFrame:
+        located = grader_for(index.mart, sources).correct_per_zone(places)
+        return with_address(incidents, located, hot).selectExpr(*MART_COLUMNS, WITH_ADDRESS)
 
-def relocate_incidents(table: StoredTable, places: DataFrame, sources: Sources) -> DataFrame:
-    """Place the stored incidents at :func:`changed_addresses` anew, and return their ids and addresses."""
-    records = _records_at(places, sources, "atendimento", "atendimento_id")
-    located, hot = Grader(sources).correct_per_zone(places), sources.hot_keys("atendimento", "enderecoid")
-    moved = _unplaced(table.read(), records, "atendimento_id")
-    table.upsert(moved, "atendimento_id", to_rows=lambda rows: with_address(rows, located, hot).select(*MART_COLUMNS))
-    return records
+    return _relocate(index, "atendimento_id", places, place)
 
 
-def relocate_children(table: StoredTable, places: DataFrame, sources: Sources) -> DataFrame:
-    """Place the stored children at :func:`changed_addresses` anew, and return their ids and addresses."""
-    records = _records_at(places, sources, "crianca", "criancaid")
-    moved, found = materialize_measuring(_unplaced(table.read(), records, "criancaid"), rows="count(*)")
-    if found["rows"]:
-        housed = with_region_name(with_address(moved, places, sources.hot_keys("crianca", "enderecoid")), sources)
-        relocated = childcare.locate_homes(housed, BothLayers(sources)).select(*COHORT_COLUMNS)
-        table.replace(relocated.unionByName(table.read().join(records, "criancaid", "left_anti")))
-    return records
+def relocate_children(index: AddressIndex, places: DataFrame, sources: Sources) -> int:
+    """Place the stored children at :func:`changed_addresses` anew, and return the number of rows rewritten."""
+
+    def place(entries: DataFrame, hot: HotKeys) -> DataFrame:
+        housed = with_region_name(with_address(entries, places, hot), sources)
+        located = childcare.locate_homes(housed, BothLayers(sources))
+        return located.selectExpr(*COHORT_COLUMNS, WITH_ADDRESS, childcare.BY_CHILD)
+
+    return _relocate(index, "criancaid", places, place)
 
 
 def propagate_address_changes(
@@ -70,32 +77,36 @@ def propagate_address_changes(
     output: str | None = None,
     run_date: date = RUN_DATE,
     changes: str | None = None,
+    ids_per_range: int = IDS_PER_RANGE,
 ) -> DataFrame:
     """Move the records at corrected addresses in both stored marts, and list all rows with whether they moved.
 
     ``changes`` is a Parquet table of ``id, latitude, longitude``; by default, what ``repair_coordinates``
-    finds. A mart that is not stored yet is built first. Applying the same changes again has no effect.
+    finds. An index beside each mart leads from an address to its records, so only their partitions are read and
+    rewritten. A mart or index that is not stored yet is built first, in ranges of ``ids_per_range`` children or
+    addresses. Applying the same changes again writes nothing.
     """
     sources, output = Sources.of(spark, source), output_folder(spark, output)
     batch = spark.read.parquet(changes) if changes else repair_coordinates(spark, sources).where("repair != 'none'")
-    places = changed_addresses(batch, sources)
-    place, relocated = ("latitude", "longitude", "bairro"), "enderecoid IS NOT NULL"
+    places, place = changed_addresses(batch, sources), ("latitude", "longitude", "bairro")
+
+    def listed(table: StoredTable, *columns: str) -> DataFrame:
+        marks = places.selectExpr(f"id AS {ADDRESS}", "true AS moved")
+        return lookup(table.read(private=True), marks, ADDRESS).selectExpr(*columns, "moved IS NOT NULL")
 
     def incidents() -> DataFrame:
         table = mart_table(spark, output)
         if not table.exists():
             incident_mart(spark, sources, output, run_date=run_date)
-        records = relocate_incidents(table, places, sources)
-        rows = lookup(table.read(), records, "atendimento_id")
-        return rows.selectExpr("'incidents'", "atendimento_id", "data_ocorrencia", *place, "string(NULL)", relocated)
+        relocate_incidents(AddressIndex(table, ids_per_range), places, sources)
+        return listed(table, "'incidents'", "atendimento_id", "data_ocorrencia", *place, "string(NULL)")
 
     def children() -> DataFrame:
-        table = StoredTable(spark, output, childcare.MART_TABLE)
+        table = childcare.mart_table(spark, output)
         if not table.exists():
-            childcare.store_childcare_mart(sources, output, run_date)
-        records = relocate_children(table, places, sources)
-        rows = lookup(table.read(), records, "criancaid")
-        return rows.selectExpr("situacao", "criancaid", "data_referencia", *place, "nucleo", relocated)
+            childcare.store_childcare_mart(sources, output, run_date, ids_per_range=ids_per_range)
+        relocate_children(AddressIndex(table, ids_per_range), places, sources)
+        return listed(table, "situacao", "criancaid", "data_referencia", *place, "nucleo")
 
     both = DataFrame.union(*concurrently(spark, incidents, children))
     return both.toDF("target", "record_id", "record_day", *place, "nucleo", "relocated")

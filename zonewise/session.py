@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -36,3 +36,8 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def adopted(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Rows of another session of the application, to be run in this one. A union belongs to its left side's."""
+    return spark.createDataFrame([], rows.schema).limit(0).union(rows)

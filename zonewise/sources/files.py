@@ -31,6 +31,14 @@ class Folder:
         found = self._matches(pattern)
         return self._relative(found[-1], pattern) if found else None
 
+    def has(self, name: str) -> bool:
+        """Whether a file or folder exists below this one."""
+        return self._files.exists(self._to_path(self.path, name))
+
+    def size(self, name: str) -> int:
+        """The bytes of all files in a folder below this one."""
+        return self._files.getContentSummary(self._to_path(self.path, name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._to_path(self.path, name))

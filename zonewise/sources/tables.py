@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Iterable
+import math
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date
 from typing import Any
 from uuid import uuid4
@@ -23,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonewise.operators.columns import conform, ddl
+from zonewise.sources.compaction import FILE_BYTES, LOADS_PER_MERGE, loads_to_merge
 from zonewise.sources.files import Folder, escape_glob
 from zonewise.workspace import materialize_measuring, observed
 
@@ -31,27 +34,48 @@ log = logging.getLogger(__name__)
 NAMESPACE_SETTING = "zonewise.namespace"
 
 Partitions = Iterable[date | int | str]
+Notes = Mapping[str, Any]
+Transform = Callable[[DataFrame], DataFrame]
+
+_UNWRITTEN = {"version": 0, "batch": None, "partition_by": None, "folders": {}, "notes": {}}
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 class StoredTable:
     """The table ``name`` in the folder ``output``.
 
     With ``partition_by`` it has one folder per value of that column, which must hold a modest
-    number of non-null dates or integers. Writes return the number of rows written. A write given a
-    ``batch`` number that is already done is skipped, so a replayed delivery changes nothing.
+    number of non-null dates or integers; without, it keeps the layout it has. Writes return the number
+    of rows written. A write given a ``batch`` number that is already done is skipped, so a replayed
+    delivery changes nothing. ``notes`` are a few values that take effect together with the rows.
+    Columns whose names begin with an underscore are private to the jobs that maintain the table.
     """
 
     def __init__(self, spark: SparkSession, output: str, name: str, partition_by: str | None = None):
         self.spark = spark
+        self.output = output
         self.name = name
-        self.partition_by = partition_by
         self._folder = Folder(spark, f"{output}/{name}")
         self.path = self._folder.path
         self._loads = Folder(spark, f"{self.path}/_loads")
+        newest = self._folder.last_match("_commits/*.json")
+        self._seen = json.loads(self._folder.read_text(newest)) if newest else _UNWRITTEN
+        self.partition_by = partition_by or self._seen["partition_by"]
+
+    def version(self) -> int:
+        """The number of writes that have completed."""
+        return self._latest()["version"]
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return self._latest()["version"] > 0
+        return self.version() > 0
+
+    def notes(self) -> Notes:
+        """The notes last written. Only :meth:`replace` forgets them unasked."""
+        return self._latest()["notes"]
 
     def last_batch(self) -> int | None:
         """The number of the latest batch written. Batches are written in ascending order."""
@@ -62,40 +86,68 @@ class StoredTable:
         last = None if batch is None else self.last_batch()
         return last is not None and batch <= last
 
-    def read(self, partitions: Partitions | None = None) -> DataFrame:
-        """The current rows, of all partitions or of the given ones."""
+    def read(self, partitions: Partitions | None = None, private: bool = False) -> DataFrame:
+        """The current rows, of all partitions or of the given ones, and with the ``private`` columns if asked."""
         commit = self._latest()
-        if not commit["version"]:
-            raise FileNotFoundError(f"table {self.path} has not been written yet")
-        folders = commit["folders"] if partitions is None else self._among(commit["folders"], partitions)
-        reader = self.spark.read.schema(ddl(commit["columns"])).option("basePath", self._loads.path)
-        return reader.parquet(*(f"{self._loads.path}/{folder}" for folder in folders)).selectExpr(*commit["columns"])
+        return self._scan(commit, commit["folders"] if partitions is None else self._among(partitions), private)
+
+    def changes_since(self, version: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of the loads that have left the table since a version, and of those that have joined it."""
+        now = self._latest()
+        then = self._commit(version) if version else now | {"folders": {}}
+        old, new = set(then["folders"]), set(now["folders"])
+        return self._scan(then, old - new), self._scan(now, new - old)
+
+    def partitions_since(self, version: int) -> list[str]:
+        """The partitions that hold rows written after a version."""
+        newer = (load for load in self._latest()["folders"] if int(load.split("load=v")[-1].split("-")[0]) > version)
+        return sorted(set(map(_partition_of, newer)))
 
     def last_written(self) -> list[str]:
         """The partitions that got rows in the latest write."""
-        commit = self._latest()
-        newest = (folder for folder in commit["folders"] if f"/load=v{commit['version']}-" in folder)
-        return [folder.split("/")[0].removeprefix(f"{self.partition_by}=") for folder in newest]
+        return self.partitions_since(self.version() - 1)
+
+    def load_sizes(self) -> dict[str, dict[str, int]]:
+        """The bytes of each load, by partition."""
+        sizes: dict[str, dict[str, int]] = defaultdict(dict)
+        for folder, size in self._latest()["folders"].items():
+            sizes[_partition_of(folder)][folder] = size
+        return sizes
 
     def stage(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         """Compute ``rows`` once, and tell which partitions they belong to."""
         staged, found = materialize_measuring(rows, partitions=f"collect_set(string({self.partition_by}))")
         return staged, found["partitions"]
 
-    def replace(self, rows: DataFrame) -> int:
+    def replace(self, rows: DataFrame, batch: int | None = None, notes: Notes | None = None) -> int:
         """Make ``rows`` the whole table."""
-        return self._write(rows, kept=[])
+        return self._write(rows, self._latest()["folders"], batch, notes or {})
+
+    def append(
+        self, rows: DataFrame, batch: int | None = None, notes: Notes | None = None, fold: Transform = _unchanged
+    ) -> int:
+        """Add ``rows``, which must have the table's columns, and :meth:`compact` the table if that is due."""
+        count = self._write(rows, [], batch, notes)
+        self.compact(fold)
+        return count
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> int:
-        """Add ``rows``, which must have the table's columns."""
-        return self._write(rows, self._latest()["folders"], batch)
+    def compact(self, fold: Transform = _unchanged, at_least: int = LOADS_PER_MERGE) -> int:
+        """Merge the small loads of each partition that has ``at_least`` of them. ``fold`` may drop redundant rows."""
+        partitions = self.load_sizes().values()
+        merged = {load: sizes[load] for sizes in partitions for load in loads_to_merge(sizes, at_least=at_least)}
+        if not merged:
+            return 0
+        rows = fold(self._scan(self._latest(), merged, private=True))
+        files = math.ceil(sum(merged.values()) / FILE_BYTES)
+        return self._write(rows if self.partition_by else rows.coalesce(files), merged)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Partitions, batch: int | None = None) -> int:
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Partitions, batch: int | None = None, notes: Notes | None = None
+    ) -> int:
         """Make ``rows`` the content of the given partitions, emptying those that get none."""
-        folders = self._latest()["folders"]
-        return self._write(rows, sorted(set(folders) - set(self._among(folders, partitions))), batch)
+        return self._write(rows, self._among(partitions), batch, notes)
 
-    def accumulate(self, rows: DataFrame, fold: Callable[[DataFrame], DataFrame], batch: int) -> int:
+    def accumulate(self, rows: DataFrame, fold: Transform, batch: int) -> int:
         """Fold ``rows`` into their partitions, by an aggregation that can be applied to its own result."""
         new, touched = self.stage(fold(rows))
         merged = fold(self.read(touched).unionByName(new)) if self.exists() else new
@@ -106,7 +158,8 @@ class StoredTable:
         changes: DataFrame,
         key: str,
         batch: int | None = None,
-        to_rows: Callable[[DataFrame], DataFrame] = lambda changes: changes,
+        to_rows: Transform = _unchanged,
+        notes: Notes | None = None,
     ) -> int:
         """Replace all stored rows of each ``key`` in ``changes`` by ``to_rows(changes)``.
 
@@ -115,45 +168,64 @@ class StoredTable:
         """
         changes, touched = self.stage(changes)
         if not self.exists():
-            return self._write(to_rows(changes), [], batch)
-        if not touched and batch is None:
+            return self._write(to_rows(changes), [], batch, notes)
+        if not touched:
+            self.mark(batch, notes)
             return 0
-        unchanged = self.read(touched).join(changes, key, "left_anti")
-        return self.replace_partitions(unchanged.unionByName(to_rows(changes)), touched, batch)
+        stored = self.read(touched, private=True)
+        unchanged = stored.join(changes, key, "left_anti").select(*stored.columns)
+        return self.replace_partitions(unchanged.unionByName(to_rows(changes)), touched, batch, notes)
+
+    def mark(self, batch: int | None = None, notes: Notes | None = None) -> None:
+        """Record a batch as done, or new notes, without changing any row."""
+        if (batch, notes) != (None, None) and not self.is_done(batch):
+            self._publish(self._latest(), batch=batch, notes=notes)
 
     def create_view(self, view: str) -> None:
         """Create or replace a catalog view of the table as it is now."""
         commit = self._latest()
+        shown = {name: commit["columns"][name] for name in _public(commit["columns"])}
         if commit["folders"]:
             current = f"{escape_glob(self._loads.path)}/{{{','.join(commit['folders'])}}}"
-            columns = ", ".join(f"CAST({name} AS {kind}) AS {name}" for name, kind in commit["columns"].items())
+            columns = ", ".join(f"CAST({name} AS {kind}) AS {name}" for name, kind in shown.items())
             query = f"SELECT {columns} FROM parquet.`{current}` WITH ('basePath' = {self._loads.path!r})"
         else:
-            columns = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in commit["columns"].items())
+            columns = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in shown.items())
             query = f"SELECT {columns} WHERE false"
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
 
     def superseded(self) -> list[str]:
         """The folders that are no longer part of the table, for a retention job to clear."""
-        on_disk = self._loads.glob("*/load=*" if self.partition_by else "load=*")
+        on_disk = self._loads.glob("load=*") + self._loads.glob("*/load=*")
         return [f"{self._loads.path}/{folder}" for folder in sorted(set(on_disk) - set(self._latest()["folders"]))]
 
+    def _commit(self, version: int) -> dict[str, Any]:
+        return json.loads(self._folder.read_text(_commit_file(version)))
+
     def _latest(self) -> dict[str, Any]:
-        commit = self._folder.last_match("_commits/*.json")
-        if commit is None:
-            return {"version": 0, "batch": None, "folders": []}
-        return json.loads(self._folder.read_text(commit))
+        while self._folder.has(_commit_file(self._seen["version"] + 1)):
+            self._seen = self._commit(self._seen["version"] + 1)
+        return self._seen
 
-    def _among(self, folders: list[str], partitions: Partitions) -> list[str]:
-        names = {f"{self.partition_by}={value}" for value in partitions}
-        return [folder for folder in folders if folder.split("/")[0] in names]
+    def _among(self, partitions: Partitions) -> list[str]:
+        names = set(map(str, partitions))
+        return [folder for folder in self._latest()["folders"] if _partition_of(folder) in names]
 
-    def _write(self, rows: DataFrame, kept: list[str], batch: int | None = None) -> int:
+    def _scan(self, commit: Mapping[str, Any], folders: Iterable[str], private: bool = False) -> DataFrame:
+        reader = self.spark.read.schema(ddl(commit["columns"])).option("basePath", self._loads.path)
+        rows = reader.parquet(*(f"{self._loads.path}/{folder}" for folder in folders))
+        return rows.selectExpr(*(commit["columns"] if private else _public(commit["columns"])))
+
+    def _write(
+        self, rows: DataFrame, replaced: Iterable[str], batch: int | None = None, notes: Notes | None = None
+    ) -> int:
         if self.is_done(batch):
             return 0
-        previous = self._latest()
-        version = previous["version"] + 1
-        load = f"v{version}-{uuid4().hex[:12]}"
+        previous, replaced = self._latest(), set(replaced)
+        kept = {folder: size for folder, size in previous["folders"].items() if folder not in replaced}
+        load = f"v{previous['version'] + 1}-{uuid4().hex[:12]}"
+        if kept and previous["partition_by"] != self.partition_by:
+            raise ValueError(f"{self.path} is partitioned by {previous['partition_by']}, not {self.partition_by}")
         if kept:
             rows = conform(rows, previous["columns"], f"the addition to {self.name}")
 
@@ -168,15 +240,28 @@ class StoredTable:
             counted.write.parquet(f"{self._loads.path}/load={load}")
             folders = [f"load={load}"]
 
-        commit = {
-            "version": version,
-            "batch": previous["batch"] if batch is None else batch,
-            "folders": kept + folders,
-            "columns": dict(rows.dtypes),
-        }
-        self._folder.publish_text(f"_commits/{version:010}.json", json.dumps(commit), draft=f"_commits/{load}.draft")
-        if namespace := self.spark.conf.get(NAMESPACE_SETTING, None):
-            self.create_view(f"{namespace}.{self.name}")
+        layout = {"partition_by": self.partition_by, "columns": dict(rows.dtypes)}
+        sizes = {folder: self._loads.size(folder) for folder in folders}
+        self._publish(previous, batch=batch, notes=notes, folders=kept | sizes, **layout)
         count = written.get["rows"]
         log.info("wrote %d rows to %s", count, self.path)
         return count
+
+    def _publish(self, previous: dict[str, Any], **changed: Any) -> None:
+        version = previous["version"] + 1
+        commit = previous | {name: value for name, value in changed.items() if value is not None} | {"version": version}
+        self._folder.publish_text(_commit_file(version), json.dumps(commit), draft=f"_commits/{uuid4().hex}.draft")
+        if namespace := self.spark.conf.get(NAMESPACE_SETTING, None):
+            self.create_view(f"{namespace}.{self.name}")
+
+
+def _commit_file(version: int) -> str:
+    return f"_commits/{version:010}.json"
+
+
+def _partition_of(folder: str) -> str:
+    return folder.rpartition("/")[0].partition("=")[2]
+
+
+def _public(columns: Iterable[str]) -> list[str]:
+    return [name for name in columns if not name.startswith("_")]

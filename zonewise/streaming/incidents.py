@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from zonewise.functions.calendar import RUN_DATE, year_until
 from zonewise.operators.joins import find_hot_keys
-from zonewise.plans.addresses.grading import IS_DIVERGENT, Grader, addresses_of_batch
-from zonewise.plans.incidents.mart import consolidate, daily_mart_table, evidence, upsert_incidents, with_address
+from zonewise.plans.addresses.grading import IS_DIVERGENT, AddressBook, Grader
+from zonewise.plans.current import Ledger
+from zonewise.plans.incidents.maintenance import CurrentIncidents
+from zonewise.plans.incidents.mart import mart_table, with_address
 from zonewise.plans.incidents.patterns import dated_reports
 from zonewise.sources.catalog import Source, Sources
 from zonewise.sources.tables import StoredTable
-from zonewise.streaming.runner import FILES_PER_BATCH, arriving, catch_up, first_deliveries
+from zonewise.streaming.runner import FILES_PER_BATCH, arriving, catch_up, first_deliveries, keep_current
 from zonewise.workspace import materialize, output_folder
 
 
@@ -28,17 +30,13 @@ def stream_incident_mart(
 ) -> DataFrame:
     """Maintain ``incident_mart_live`` from the streams of incidents and of their natures.
 
-    One small state row per incident lets either side wait for the other however long it takes.
+    Both go into a ledger, so either side can wait for the other however long it takes, and an incident dated
+    after the run date appears in the run that reaches its day.
     """
     sources, output = Sources.of(spark, source), output_folder(spark, output)
-    table, grader = daily_mart_table(spark, output, "incident_mart_live"), Grader(sources)
-
-    def write(changed: DataFrame, batch: int) -> None:
-        upsert_incidents(table, changed, grader, batch)
-
-    live = arriving(sources, files_per_batch, "atendimento", "atendimentonatureza")
-    catch_up(consolidate(evidence(live, *year_until(year, run_date))), output, table.name, write)
-    return table.read()
+    ledger = Ledger(spark, output, "incident_mart_live_ledger", CurrentIncidents.KEY)
+    mart = CurrentIncidents(mart_table(spark, output, "incident_mart_live"), ledger, sources, AddressBook(sources))
+    return keep_current(mart, sources, year_until(year, run_date), files_per_batch)
 
 
 def _hourly_totals(rows: DataFrame) -> DataFrame:
@@ -51,11 +49,12 @@ def stream_incident_hourly_counts(
 ) -> DataFrame:
     """Maintain ``incident_hourly_counts``: incidents per hour and real neighbourhood, and how many were mistyped."""
     sources, output = Sources.of(spark, source), output_folder(spark, output)
-    table, grader = StoredTable(spark, output, "incident_hourly_counts", partition_by="day"), Grader(sources)
+    table = StoredTable(spark, output, "incident_hourly_counts", partition_by="day")
+    grader, addresses = Grader(sources), AddressBook(sources)
 
     def write(first_seen: DataFrame, batch: int) -> None:
         incidents = materialize(first_seen)
-        places = grader.grade(addresses_of_batch(incidents, sources))
+        places = grader.grade(addresses.cleaned(incidents))
         # date_trunc would pass through the session's time zone and its daylight-saving gaps.
         counted = with_address(incidents, places, find_hot_keys(incidents, "enderecoid")).selectExpr(
             "to_date(created) AS day",

@@ -8,7 +8,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonewise.functions.calendar import Period
 from zonewise.operators.columns import ddl
+from zonewise.plans.current import CurrentTable
+from zonewise.session import adopted
 from zonewise.sources.catalog import SCHEMAS, Sources
 from zonewise.sources.files import escape_glob
 
@@ -59,8 +62,8 @@ def catch_up(stream: DataFrame, output: str, name: str, write: Callable[[DataFra
     spark = stream.sparkSession
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        # The stream's own session has adaptive execution off. A union belongs to the session of its left side.
-        write(spark.createDataFrame([], batch.schema).limit(0).union(batch), number)
+        # The stream's own session has adaptive execution off.
+        write(adopted(spark, batch), number)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).trigger(availableNow=True)
     with _defaults(spark, _STATE_SETTINGS):
@@ -71,6 +74,19 @@ def catch_up(stream: DataFrame, output: str, name: str, write: Callable[[DataFra
         query.stop()
 
 
+def keep_current(current: CurrentTable, sources: Sources, period: Period, files_per_batch: int) -> DataFrame:
+    """Stream new facts into a table's ledger, move the table to ``period`` even if none came, and return it."""
+
+    def write(facts: DataFrame, batch: int) -> None:
+        current.ledger.record(facts, batch)
+        current.advance(period)
+
+    live = arriving(sources, files_per_batch, *current.FACT_TABLES)
+    catch_up(current.facts(live), current.table.output, current.table.name, write)
+    current.advance(period)
+    return current.table.read()
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply, for the time being, those settings that the session has not made itself."""

@@ -6,16 +6,42 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonewise.functions.calendar import RUN_DATE, year_to_date
-from zonewise.operators.partitioning import IDS_PER_RANGE, id_range
+from zonewise.functions.calendar import ALL_DAYS, RUN_DATE, Period, on_days, year_to_date
+from zonewise.operators.partitioning import IDS_PER_RANGE
 from zonewise.operators.ranking import first_per_key
-from zonewise.plans.childcare.cohorts import AWARD_STATES, LATEST_FIRST, voucher_changes
+from zonewise.plans.childcare.cohorts import AWARD_STATES, LATEST_FIRST, VOUCHER_LOG, voucher_changes
+from zonewise.plans.current import CurrentTable, Ledger, Step
 from zonewise.sources.catalog import Source, Sources
 from zonewise.sources.tables import StoredTable
-from zonewise.streaming.runner import FILES_PER_BATCH, arriving, catch_up
+from zonewise.streaming.runner import FILES_PER_BATCH, keep_current
 from zonewise.workspace import output_folder
 
 
+class CurrentAwards(CurrentTable):
+    """Each child's latest award of the period, in a table that is divided like its ledger."""
+
+    KEY, MOMENT = "criancaid", "data"
+    FACT_TABLES = (VOUCHER_LOG,)
+
+    @staticmethod
+    def facts(delivered: Sources) -> DataFrame:
+        """The awards of all dates."""
+        awards = voucher_changes(delivered, AWARD_STATES, *ALL_DAYS)
+        return awards.select("criancaid", "intencaovagaid", "data", "situacao")
+
+    def _build(self, period: Period) -> DataFrame:
+        return _latest(self.ledger.table.read(), period)
+
+    def _changes(self, step: Step) -> DataFrame:
+        holders = self.table.read(step.ranges).join(step.keys, self.KEY, "left_semi")
+        return _latest(step.facts, step.period).subtract(holders)
+
+
+def _latest(awards: DataFrame, period: Period) -> DataFrame:
+    in_period = awards.where(on_days("data", *period)).drop("batch")
+    return first_per_key(in_period, ["criancaid"], f"{LATEST_FIRST}, situacao DESC")
+
+
 def stream_latest_award(
     spark: SparkSession,
     source: Source,
@@ -24,27 +50,12 @@ def stream_latest_award(
     ids_per_range: int = IDS_PER_RANGE,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Maintain ``latest_award``, one row per child. The table is the only state, so lateness does not matter.
+    """Maintain ``latest_award``, one row per child, for the run date's year up to that date.
 
-    The table is divided into ranges of ``ids_per_range`` children, which must stay the same for its life.
-    A batch rewrites only the ranges in which some child's latest award changes.
+    Awards of all dates are kept in a ledger, so neither lateness nor a moving run date loses any. A new table is
+    divided into ranges of ``ids_per_range`` children, and a batch rewrites only those in which a latest award changes.
     """
     sources, output = Sources.of(spark, source), output_folder(spark, output)
     table = StoredTable(spark, output, "latest_award", partition_by="id_range")
-
-    def latest(rows: DataFrame) -> DataFrame:
-        return first_per_key(rows, ["criancaid"], f"{LATEST_FIRST}, situacao DESC")
-
-    def write(arrived: DataFrame, batch: int) -> None:
-        winners, ranges = table.stage(latest(arrived))
-        if table.exists():
-            holders = table.read(ranges).join(winners, "criancaid", "left_semi")
-            winners = latest(winners.unionByName(holders)).subtract(holders)
-        table.upsert(winners, "criancaid", batch)
-
-    live = arriving(sources, files_per_batch, "valecrechehistorico")
-    awards = voucher_changes(live, AWARD_STATES, *year_to_date(run_date)).select(
-        "criancaid", "intencaovagaid", "data", "situacao", id_range("criancaid", ids_per_range)
-    )
-    catch_up(awards, output, table.name, write)
-    return table.read().drop("id_range")
+    ledger = Ledger(spark, output, "latest_award_ledger", CurrentAwards.KEY, ids_per_range)
+    return keep_current(CurrentAwards(table, ledger), sources, year_to_date(run_date), files_per_batch).drop("id_range")
