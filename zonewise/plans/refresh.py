@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from zonewise.plans.boundaries.loading import NEIGHBOURHOOD_LAYER, REGION_LAYER,
 from zonewise.plans.boundaries.zones import BothLayers
 from zonewise.plans.childcare.mart import store_childcare_mart
 from zonewise.plans.incidents.mart import mart_rows, mart_table
+from zonewise.plans.publication import DASHBOARD_TABLES, publish
 from zonewise.plans.systems import EDUCATION, GUARD
 from zonewise.session import concurrently
 from zonewise.sources.catalog import Source, Sources
@@ -54,12 +55,14 @@ def full_refresh(
     guard_source: Source | None = None,
     education_source: Source | None = None,
     normalised: bool = False,
+    publish_to: str | None = None,
 ) -> DataFrame:
     """Load the city's two boundary archives, rebuild both marts on them, and count each table's rows by name.
 
     A mart is built from ``source`` unless its system has a source of its own, whose tables may still be
     ``normalised``. Both archives are validated before any table changes. Every table is replaced in one
-    step, so a run that was stopped is simply started again.
+    step, so a run that was stopped is simply started again. Once all four are stored, they are also published
+    as catalog tables of the namespace ``publish_to``, if one is given.
     """
     sources, output = Sources.of(spark, source), output_folder(spark, output)
     guard = GUARD.open(spark, guard_source, normalised) if guard_source else sources
@@ -74,6 +77,9 @@ def full_refresh(
     neighbourhoods, regions = concurrently(spark, lambda: load(NEIGHBOURHOOD_LAYER), lambda: load(REGION_LAYER))
     boundaries = one_dimension(neighbourhoods, regions)
     incidents, childcare = refresh_marts(guard, education, boundaries, output, run_date, year)
+    if publish_to:
+        stored = zip(DASHBOARD_TABLES, (neighbourhoods, regions, incidents, childcare))
+        concurrently(spark, *(partial(publish, rows, publish_to, name) for name, rows in stored))
     names = {
         "neighbourhoods": neighbourhoods.select("nome"),
         "regions": regions.select("nome"),
