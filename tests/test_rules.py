@@ -6,14 +6,24 @@ from unittest.mock import patch
 import pytest
 
 from tests.support.tables import rows_of
-from tests.support.town import EARLY, address, build_town
+from tests.support.town import EARLY, KIND, TABLES, address, build_town, lat, lon
 from zonewise.operators import clustering
-from zonewise.plans.addresses.grading import locate_two_layers
+from zonewise.plans.addresses.grading import canonical_neighbourhood_names, locate_addresses, locate_two_layers
 from zonewise.plans.addresses.names import alias_table, apply_name_aliases, mine_name_aliases
 from zonewise.plans.addresses.repair import resolve_addresses
-from zonewise.plans.childcare.cohorts import approved_cohort, awarded_cohort, queue_cohort
+from zonewise.plans.boundaries.zones import boundary_preview, prepare_zones
+from zonewise.plans.childcare.cohorts import (
+    approved_cohort,
+    awarded_cohort,
+    child_addresses,
+    child_class_groups,
+    first_choice_region,
+    queue_cohort,
+)
 from zonewise.plans.childcare.mart import childcare_location_audit
+from zonewise.plans.childcare.placement import public_demand_map
 from zonewise.plans.incidents.mart import classify_incidents, incident_location_audit, incident_mart, label_incidents
+from zonewise.plans.patrols import incidents_near_childcare_units
 from zonewise.plans.refresh import two_system_refresh
 from zonewise.sources.catalog import Sources
 from zonewise.sources.tables import StoredTable
@@ -202,3 +212,88 @@ def test_clusters_that_did_not_settle_are_refined(spark):
     points = spark.createDataFrame([(x, 0.0) for x in (0.0, 0.5, 10.0, 10.5)], "longitude double, latitude double")
     with patch.object(clustering, "_learn_centres", return_value=[(0.0, 0.0), (0.5, 0.0)]):
         assert rows_of(clustering.k_means(points, 2, 0).select("centre_longitude").distinct()) == [(0.25,), (10.25,)]
+
+
+def test_points_in_an_enclave_an_overlap_a_park_and_on_a_border(spark, town):
+    assert rows_of(locate_addresses(spark, town.path).where("id BETWEEN 3 AND 8")) == [
+        (3, 3, "Ilha"),
+        (4, 1, "Água fria"),
+        (4, 4, "Beira"),
+        (5, None, None),
+        (6, 2, "Morro alto"),
+        (6, 7, "Parque"),
+        (7, 5, ""),
+        (8, 6, None),
+    ]
+
+
+def test_typed_names_get_the_greatest_official_spelling_of_their_key(spark, town):
+    assert rows_of(canonical_neighbourhood_names(spark, town.path).where("id IN (2, 3, 8, 9, 11, 12)")) == [
+        (2, "AGUA FRIA", True, "Água fria"),
+        (3, "AGUA FRIA", True, "Água fria"),
+        (8, None, False, None),
+        (9, "MORO ALTO", False, "Moro alto"),
+        (11, "\xa0BEIRA", False, "\xa0beira"),
+        (12, "SEM MAPA", True, "Sem mapa"),
+    ]
+
+
+def test_zones_are_described_and_previewed_as_stored(spark, town):
+    assert rows_of(prepare_zones(spark, town.path).where("camada = 'bairros' AND objectid IN (1, 7, 9, 10)")) == [
+        ("bairros", 1, "Água fria", True, 1, 1, 10, lon(0), lat(0), lon(4), lat(4)),
+        ("bairros", 7, "Parque", False, 1, 0, 5, lon(5), lat(1), lon(6), lat(2)),
+        ("bairros", 10, "Vazio", True, 0, 0, 0, None, None, None, None),
+    ]
+    names = ["ÁGUA FRIA", " MORRO ALTO\t", "ILHA", "BEIRA", " "]
+    assert rows_of(boundary_preview(spark, town.path).select("camada", "objectid", "tipo", "nome")) == [
+        *(("bairros", number, KIND, name) for number, name in enumerate(names, 1)),
+        *(("regionais", number, None, name) for number, name in enumerate(["SUL", "NORTE", ""], 1)),
+    ]
+
+
+def test_a_childs_address_class_groups_and_first_choice(spark, town):
+    assert rows_of(child_addresses(spark, town.path).where("criancaid IN (1, 18, 24, 25)")) == [
+        (1, "80010000", lat(0.5), lon(0.5), "água fria"),
+        (18, "80010000", None, lon(1), "Ilha"),
+    ]
+    assert rows_of(child_class_groups(spark, town.path).where("criancaid IN (1, 21, 22, 23, 26)")) == [
+        (1, 7, "Berçário", True),
+        (1, 8, "Maternal", True),
+        (21, 7, "Berçário", True),
+        (22, 7, "Berçário", False),
+    ]
+    assert rows_of(first_choice_region(spark, town.path).where("intencaovagaid IN (1, 2, 3, 20)")) == [
+        (1, 10, 1, "sul "),
+        (2, None, None, None),
+        (3, 90, 9, None),
+        (20, None, None, None),
+    ]
+
+
+def test_the_public_map_widens_a_cell_until_it_hides_ten_children(spark, tmp_path):
+    homes = [1] * 10 + [2] * 6 + [3] * 5 + [4] * 9 + [5] * 10
+    town = build_town(
+        tmp_path,
+        endereco=[address(number, "", x, 0.01) for number, x in enumerate([0.01, 0.07, 0.2, 6, 50], 1)],
+        crianca=[(child, child, home, "2025-01-01") for child, home in enumerate(homes)],
+        intencaovaga=[(number, number // 2, "2026-02-02", 1, False) for number in range(2 * len(homes))],
+    )
+    released = [(8, -49.5 * 2**8, -25.5 * 2**8, 11), (10, -49.5 * 2**10, -25.5 * 2**10, 10)]
+    assert rows_of(public_demand_map(spark, town.path)) == [*released, (None, None, None, 9)]
+
+
+def test_incidents_count_for_a_unit_within_200_metres_across_a_border(spark, tmp_path):
+    # A tenth of a step eastwards is 157 metres.
+    places = [address(number, "", x, 2) for number, x in enumerate([3.95, 4.05, 4.1, 7, 50], 1)]
+    reports = [(1, "2026-01-05", 1), (2, "2026-02-05", 2), (3, "2026-03-05", 3), (4, "2025-12-05", 1)]
+    town = build_town(
+        tmp_path,
+        endereco=places,
+        vagaporunidade=[(unit, 1, "Sul", 1, 0, at) for unit, at in [(10, 1), (10, 4), (20, 4), (30, 5)]],
+        atendimento=[(number, day, 1, "156", at, EARLY) for number, day, at in reports] * 2,
+        atendimentonatureza=[(1, 5, EARLY), *TABLES["atendimentonatureza"]],
+    )
+    assert rows_of(incidents_near_childcare_units(spark, town.path)) == [
+        (10, "Água fria", 2, 1, date(2026, 2, 5)),
+        (20, "Morro alto", 0, 0, None),
+    ]
