@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support.tables import Sample, assert_same_rows, configured, deliver, partitions_read, rows_of
+from tests.support.tables import Sample, assert_same_rows, configured, deliver, partitions_read
 from tests.support.town import TABLES, address, block, build_town, feature, lat, lon
 from zonewise.plans.address_index import AddressIndex
 from zonewise.plans.addresses.grading import AddressBook, locate_addresses

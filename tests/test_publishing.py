@@ -100,7 +100,8 @@ def test_sql_callers_in_another_session_get_the_jobs_values_without_python(spark
         result = caller.sql(statement)
         result.createOrReplaceTempView(name)
         assert_same_rows(result, town.expected(name))
-        assert not re.search("Python|Arrow|NestedLoop|Cartesian", result._jdf.queryExecution().executedPlan().toString())
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert not re.search("Python|Arrow|NestedLoop|Cartesian", plan)
 
 
 def test_the_rules_of_one_session_work_on_any_table_and_can_be_replaced(spark, town):

@@ -12,8 +12,8 @@ LOADS_PER_MERGE = 8
 def loads_to_merge(sizes: Mapping[str, int], at_least: int = LOADS_PER_MERGE) -> list[str]:
     """Given the bytes of each load of one partition, the smallest ones if ``at_least`` are worth merging, else none.
 
-    A load as large as a full file is finished. A smaller one joins a merge only if that doubles it, so a row is rewritten
-    a logarithmic number of times, and a large load is not rewritten for the sake of a few small ones.
+    A load as large as a full file is finished. A smaller one joins a merge only if that doubles it, so a row is
+    rewritten a logarithmic number of times, and a large load is not rewritten for the sake of a few small ones.
     """
     small = sorted((load for load, size in sizes.items() if size < FILE_BYTES), key=sizes.__getitem__)
     totals = accumulate(sizes[load] for load in small)
