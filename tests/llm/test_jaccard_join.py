@@ -6,10 +6,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import by_id, edited, frame, odd_rows, prose, shingles_of, smallest_reachable
-from zonewise.llm.components import connected_components
 from zonewise.llm.inverted_index import InvertedIndex
 from zonewise.llm.jaccard_join import near_duplicate_classes
 from zonewise.llm.scratch import Scratch
+from zonewise.operators.components import connected_components
 from zonewise.sources.files import Folder
 from zonewise.workspace import shared_folder
 
@@ -54,6 +54,6 @@ def test_components_of_a_shuffled_path_and_scratch_tables_are_removed(spark):
     nodes = random.Random(1).sample(range(100), 40)
     links = [*zip(nodes[:30], nodes[1:30]), *((nodes[35], node) for node in nodes[30:])]
     with Scratch(spark) as scratch:
-        found = dict(connected_components(spark.createDataFrame(links, "x long, y long"), scratch).collect())
+        found = dict(connected_components(spark.createDataFrame(links, "x long, y long"), scratch.table).collect())
     assert found == {node: root for node, root in smallest_reachable(nodes, links).items() if node != root}
     assert not Folder(spark, shared_folder(spark)).glob("scratch-*")

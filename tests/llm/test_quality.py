@@ -2,8 +2,10 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import frame, odd_rows, prose
+from zonewise.llm import random_indexing
 from zonewise.llm.network import Network, sigmoid
 from zonewise.llm.quality import QualityClassifier
+from zonewise.llm.text import word_hashes
 
 LABELS = "doc_id long, quality int"
 
@@ -16,6 +18,17 @@ def test_the_network_is_calibrated_on_noisy_labels():
     assert np.abs(network.probabilities(features[6000:]) - truth[6000:]).mean() < 0.04
 
 
+def test_a_words_vector_is_the_sum_of_what_each_neighbour_gives_it():
+    [[row, _]] = random_indexing._table_rows(b"river", word_hashes([b"river"]))
+
+    def meaning(*texts):
+        return random_indexing._neighbour_sums([list(texts)])[row]
+
+    assert 0 < np.abs(meaning(b"the river")).sum() <= 2 and not meaning(b"river", b"the bank").any()
+    parts = 2 * meaning(b"the river") + meaning(b"river rose") + meaning(b"river wide")
+    assert (meaning(b"the river rose fast", b"a wide river the end") == parts).all()
+
+
 def test_unseen_junk_is_rejected_and_odd_rows_are_scored(spark):
     # Odd ids hold deliberately corrupted text, made up for the test.
     rows = [(at, prose(at, 80, 50).replace(" ", "$$ " if at % 2 else " ")) for at in range(100, 400)]
@@ -33,5 +46,8 @@ def test_unseen_junk_is_rejected_and_odd_rows_are_scored(spark):
 @pytest.mark.parametrize("marks, score", [([], 0.5), ([(1, 1), (2, 1)], 0.75)])
 def test_labels_of_one_kind_give_their_smoothed_mean(spark, marks, score):
     documents = frame(spark, [(1, "some words"), (2, None), (3, "others")])
-    scores = QualityClassifier.fit(documents, spark.createDataFrame(marks, LABELS)).score(documents)
-    assert [row.score for row in scores.collect()] == pytest.approx([score] * 3)
+    classifier = QualityClassifier.fit(documents, spark.createDataFrame(marks, LABELS))
+    scores = [row.score for row in classifier.score(documents).collect()]
+    assert scores == pytest.approx([score] * 3)
+    assert [row.predicted for row in classifier.score(documents, threshold=scores[0]).collect()] == [1] * 3
+    assert classifier.score(frame(spark, [])).collect() == []

@@ -1,11 +1,13 @@
+import hashlib
 import html
 import re
 import zlib
+from collections import Counter
 
 import duckdb
 import pytest
 
-from tests.llm.corpora import sample_folder
+from tests.llm.corpora import sample_folder, words_of
 from zonewise.definitions import definition
 from zonewise.llm import queries
 from zonewise.llm.corpus import read_table
@@ -20,6 +22,33 @@ def test_a_job_returns_what_its_sql_defines(spark, name):
     assert sorted(found.collect()) == sorted(expected.fetchall())
 
 
+def test_the_byte_removal_reports_counts_spans_and_a_digest(spark):
+    seen, expected = set(), []
+    for row in sorted(read_table(spark, sample_folder("sf0.001"), "documents").collect()):
+        data = (row.text or "").encode()
+        removed = bytearray(len(data))
+        for at in range(len(data) - 99):
+            if data[at : at + 100] in seen:
+                removed[at : at + 100] = b"\x01" * 100
+            seen.add(data[at : at + 100])
+        kept = hashlib.sha256(bytes(byte for byte, gone in zip(data, removed) if not gone))
+        expected.append((row.doc_id, len(data), sum(removed), len(re.findall(b"\x01+", removed)), kept.hexdigest()))
+    found = queries.repeated_byte_removal(spark, sample_folder("sf0.001"))
+    assert sorted(found.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256").collect()) == expected
+
+
+def test_the_mix_takes_about_each_sources_target(spark):
+    documents = {row.doc_id: row for row in read_table(spark, sample_folder(), "documents").collect()}
+    mix, taken, targets = queries.source_mix(spark, sample_folder()).collect(), Counter(), {}
+    for row in mix:
+        document = documents.pop(row.doc_id)
+        assert row.size == len(words_of(document.text)) and row.taken in (0, row.size, 2 * row.size)
+        taken[document.source] += row.taken
+        targets[document.source] = row.target
+    assert not documents and dict(taken) == pytest.approx(targets, rel=0.02)
+    assert sum(targets.values()) == pytest.approx(1.5 * sum(row.size for row in mix))
+
+
 def test_the_language_model_beats_the_unigram_on_held_out_documents(spark):
     scores = queries.language_model_scores(spark, sample_folder()).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 10 == 0) for row in scores)

@@ -16,9 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonewise.llm.components import connected_components, relabel
 from zonewise.llm.projection_forest import grow_forest, unit_rows
 from zonewise.llm.scratch import Scratch
+from zonewise.operators.components import connected_components, relabel
 from zonewise.operators.joins import lookup
 from zonewise.operators.ranking import first_per_key
 
@@ -57,7 +57,7 @@ def embedding_classes(
         counted = points.join(totals, "point", "left").selectExpr(
             "label", "embedding", "coalesce(links, 0) + weight - 1 AS links", "point"
         )
-        classed = relabel(counted, "point", connected_components(found.select("point", "root"), scratch))
+        classed = relabel(counted, "point", connected_components(found.select("point", "root"), scratch.table))
         classes = lookup(vectors, classed, ["label", "embedding"]).selectExpr(
             "vec_id", "coalesce(links, 0) AS n_links", "coalesce(point, vec_id) AS component_id"
         )

@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from zonewise.llm.components import connected_components, relabel
 from zonewise.llm.corpus import Corpus, group_count, map_documents, values_of
 from zonewise.llm.inverted_index import InvertedIndex
 from zonewise.llm.scratch import Scratch
 from zonewise.llm.sharing import shared_items
 from zonewise.llm.text import shingle_set
+from zonewise.operators.components import connected_components, relabel
 from zonewise.operators.joins import broadcast_if_small, lookup
 from zonewise.workspace import materialize
 
@@ -57,10 +57,10 @@ def near_duplicate_classes(
         sets = scratch.table(_search_own_shard(dealt, percent))
         prefixes = scratch.table(_prefixes(sets, percent))
 
-        scouted = connected_components(_search_abroad(sets, _scout_routes(prefixes), shards, percent), scratch)
+        scouted = connected_components(_search_abroad(sets, _scout_routes(prefixes), shards, percent), scratch.table)
         routes = _remaining_routes(scratch.table(_reweighed(relabel(prefixes, "component_id", scouted))))
         links = _search_abroad(relabel(sets, "component_id", scouted), routes, shards, percent)
-        united = connected_components(links.union(scouted), scratch)
+        united = connected_components(links.union(scouted), scratch.table)
 
         roots = relabel(sets.select("doc_id", "component_id"), "component_id", united)
         classes = relabel(members, "component_id", roots.selectExpr("doc_id AS node", "component_id AS root"))
