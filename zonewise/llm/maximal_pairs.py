@@ -94,7 +94,7 @@ class _Leaves:
         self.starts, self.classes = [start], {left: [start]}
 
     def pairs_with(self, other: _Leaves, depth: int, min_span: int) -> Iterator[tuple[int, int, int]]:
-        """The close pairs with the leaves of a sibling. Those part after ``depth`` symbols, so they are right-maximal."""
+        """The close pairs with a sibling's leaves. Those part after ``depth`` symbols, so they are right-maximal."""
         for left, starts in other.classes.items():
             alike = self.classes.get(left, ())
             for start in starts:

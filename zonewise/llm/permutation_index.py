@@ -259,7 +259,7 @@ class _Reader:
         return ranks < np.maximum(self.effort.probes, too_few + 1)
 
     def _pages(self, permutations: np.ndarray, volume: int) -> list[np.ndarray]:
-        """The volume's inverted files in bounded pieces. A posting is a row, and the place of the file's pivot in it."""
+        """The volume's inverted files in bounded pieces. A posting is a row, and the pivot's place in it."""
         postings = np.argwhere(permutations[:, : self.postings] % self.volumes == volume)
         files = permutations[tuple(postings.T)]
         starts = run_starts(np.sort(files))
