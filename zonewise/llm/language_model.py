@@ -71,7 +71,7 @@ def score_documents(
             f"int(pmod(xxhash64(doc_id), {merges * shards})) AS shard", "doc_id", "words"
         )
         for part in range(merges):
-            _train(model, dealt.where(f"shard DIV {shards} = {part}"), shards)
+            _train(model, dealt.where(f"shard DIV {shards} = {part}"), shards, scratch)
 
         rare = lookup(encoded.selectExpr("doc_id", "explode(rare) AS token"), counts.where(~frequent), "token", "inner")
         rare_sums = rare.groupBy("doc_id").agg(
@@ -202,7 +202,7 @@ def _trigrams(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray
     return trigrams, starts
 
 
-def _train(model: LogBilinear, texts: DataFrame, shards: int) -> None:
+def _train(model: LogBilinear, texts: DataFrame, shards: int, scratch: Scratch) -> None:
     """Train a copy of the model on each shard, and move each row by the mean of its changes.
 
     A shard weighs as much as its squared gradients in that row, so a word that only one has keeps all it learned.
@@ -229,7 +229,7 @@ def _train(model: LogBilinear, texts: DataFrame, shards: int) -> None:
     while left > 1:
         changes = changes.groupBy("block", F.expr(f"shard DIV {_FAN_IN}")).applyInArrow(average, schema)
         left = math.ceil(left / _FAN_IN)
-    if merged := b"".join(changes.toArrow().sort_by("block")["sums"].to_pylist()):
+    if merged := b"".join(scratch.table(changes).toArrow().sort_by("block")["sums"].to_pylist()):
         sums = np.frombuffer(merged, np.float32).reshape(len(model.vectors), -1)
         means = sums[:, 1:] / np.maximum(sums[:, :1], np.finfo(np.float32).tiny)
         model.squares += means[:, 0]
