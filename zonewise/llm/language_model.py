@@ -25,6 +25,7 @@ from zonewise.operators.joins import lookup
 _SMOOTHING = 0.1
 _ENDINGS = 64
 _END_TOKEN = 0
+_CACHED_BYTES = 2**17
 # A word with this share of the text is a class of its own. The others are cut into about this many more.
 _OWN_CLASS_SHARE, _BANDS = 0.003, 160
 # A model's changes travel in blocks of this many rows, and one task averages at most this many copies of a block.
@@ -94,12 +95,14 @@ def score_documents(
 
 def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of all texts and where each text's begin. A token is a word's hash with its ending in the low bits."""
-    parts = []
-    for text in map(bytes.lower, batch["text"].to_pylist()):
-        words = word_hashes(text.split()) * _ENDINGS + word_endings(text, _ENDINGS)
-        parts.append(np.append(words.view(np.int64), _END_TOKEN))
-    lengths = np.array([len(part) for part in parts])
-    return np.concatenate(parts), np.cumsum(lengths) - lengths
+    parts, lengths = [], []
+    for some in small_batches([batch.select(["text"])], _CACHED_BYTES):
+        texts = list(map(bytes.lower, some["text"].to_pylist()))
+        hashes = [word_hashes(text.split()) for text in texts]
+        parts.append(np.concatenate(hashes) * _ENDINGS + word_endings(b" ".join(texts), _ENDINGS))
+        lengths += map(len, hashes)
+    ends = np.cumsum(lengths)
+    return np.insert(np.concatenate(parts).view(np.int64), ends, _END_TOKEN), ends - lengths + np.arange(len(ends))
 
 
 def _count_tokens(texts: DataFrame) -> DataFrame:

@@ -53,12 +53,14 @@ class LogBilinear:
         """One shuffled pass of noise-contrastive estimation over rows of two context words and a target."""
         runs = self._runs(self.classes[trigrams[:, 2]], random)
         rivals = self._rivals(self.classes[trigrams[runs[:, 0], 2]], random)
+        # Rows are put back as single items, which is much faster than component by component.
+        row, mean = f"V{self.vectors.strides[0]}", np.full_like(self.vectors[0], 1 / self.vectors.shape[1])
         for at in range(0, len(runs), _RUNS_PER_STEP):
             some = slice(at, at + _RUNS_PER_STEP)
             rows, gradient = self.gradient(trigrams.take(runs[some], axis=0), runs[some] >= 0, rivals[some])
-            self.squares[rows] += np.einsum("ij,ij->i", gradient, gradient) / gradient.shape[1]
-            gradient *= (_STEP_SIZE / np.sqrt(self.squares[rows]))[:, None]
-            self.vectors[rows] = self.vectors.take(rows, axis=0) - gradient
+            self.squares[rows] = squares = self.squares.take(rows) + gradient**2 @ mean
+            gradient *= (_STEP_SIZE / np.sqrt(squares))[:, None]
+            self.vectors.view(row).put(rows, (self.vectors.take(rows, axis=0) - gradient).view(row))
 
     def log_probabilities(self, trigrams: np.ndarray) -> np.ndarray:
         """The natural log of each target's normalised probability in its context."""
@@ -68,14 +70,17 @@ class LogBilinear:
         # With the biases as one more component, a single product gives all the scores.
         by_class = np.column_stack([self.vectors[self.class_rows : self.position_rows], self.class_biases])
         by_word = np.column_stack([self.vectors[self.word_rows : self.class_rows], self.word_biases])
+        inputs = self.vectors[: self.feature_rows] + self.vectors.take(self.feature_rows + self.features, axis=0)
         for number in np.flatnonzero(np.diff(bounds)):
             first, end = self._class_starts[number : number + 2]
             for at in range(bounds[number], bounds[number + 1], _CONTEXTS_AT_ONCE):
                 some = trigrams[at : min(at + _CONTEXTS_AT_ONCE, bounds[number + 1])]
                 predicted = np.ones((len(some), by_class.shape[1]), np.float32)
-                predicted[:, :-1] = self._contexts(some)[1] @ self.vectors[self.position_rows :]
+                contexts = inputs.take(some[:, :2], axis=0).reshape(len(some), -1)
+                predicted[:, :-1] = contexts @ self.vectors[self.position_rows :]
                 found = _log_softmax(predicted, by_class, np.full(len(some), number))
-                found += _log_softmax(predicted, by_word[first:end], some[:, 2] - first)
+                if end - first > 1:
+                    found += _log_softmax(predicted, by_word[first:end], some[:, 2] - first)
                 logs[order[at : at + len(some)]] = found
         return logs
 
@@ -85,7 +90,9 @@ class LogBilinear:
         ``rivals`` holds for each run the output row of its class and then those of its noise.
         """
         positions, log_odds = self.vectors[self.position_rows :], float(np.log(_NOISE))
-        input_rows, contexts = self._contexts(examples.reshape(-1, 3))
+        words = examples[..., :2].astype(np.intp).ravel()
+        input_rows = np.stack([words, self.feature_rows + self.features.take(words)])
+        contexts = np.add(*self.vectors.take(input_rows, axis=0)).reshape(real.size, -1)
         predicted = (contexts @ positions).reshape(*real.shape, -1)
         targets = self.word_rows + examples[..., 2]
         own, shared = self.vectors.take(targets, axis=0), self.vectors.take(rivals, axis=0)
@@ -100,12 +107,6 @@ class LogBilinear:
         parts = by_context, by_context, missed * predicted, mistaken.mT @ predicted, contexts.T @ by_prediction
         return self._summed(np.concatenate(rows, axis=None), np.concatenate(parts, axis=None))
 
-    def _contexts(self, trigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows of the context words and of their features, and each example's two vectors side by side."""
-        rows = np.stack([trigrams[:, :2], self.feature_rows + self.features.take(trigrams[:, :2])])
-        words, features = self.vectors.take(rows, axis=0)
-        return rows, (words + features).reshape(len(trigrams), -1)
-
     def _summed(self, rows: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         width, slots = self.vectors.shape[1], np.empty(len(self.vectors), np.intp)
         slots[rows] = np.arange(len(rows))
