@@ -20,7 +20,7 @@ from zonewise.sources.buckets import NAMESPACE
 from zonewise.sources.catalog import Sources
 from zonewise.sources.derived import INDEX_SETTING, Builds
 from zonewise.sources.tables import StoredTable
-from zonewise.sources.zone_indexes import content_hash
+from zonewise.sources.zone_indexes import STORE_SETTING, content_hash
 from zonewise.workspace import materialize
 
 
@@ -45,6 +45,12 @@ def test_a_zone_index_is_reused_until_its_boundaries_change(spark, tmp_path, bui
         assert len(builds("zones")) == built
 
 
+def test_a_session_can_do_without_storing_zone_indexes(spark, town, builds):
+    with configured(spark, {STORE_SETTING: "false"}):
+        assert_same_rows(locate_addresses(spark, town.path), town.expected("locate_addresses"))
+    assert builds("zones") == []
+
+
 def test_the_content_hash_sees_copies_and_which_column_is_null(spark):
     tables = [[], [("a", None)], [(None, "a")], [("a", None)] * 2, [("a", None)] * 3]
     assert len({content_hash(spark.createDataFrame(rows, "x string, y string")) for rows in tables}) == len(tables)

@@ -12,6 +12,9 @@ from zonewise.operators.spatial_join import CELL_FORMAT, ZoneIndex
 from zonewise.sources.derived import Builds
 from zonewise.workspace import observed
 
+# A session that locates points only once saves a little by setting this to false.
+STORE_SETTING = "zonewise.index.storeZones"
+
 
 def content_hash(rows: DataFrame) -> str:
     """A digest of all the rows, repeats counted, which does not depend on their order or files. Nothing is shuffled."""
@@ -30,6 +33,8 @@ def stored_zone_index(
     WKT. Loading the same boundaries again or elsewhere keeps the index; changing a name or a vertex does not.
     """
     spark = content.sparkSession
+    if spark.conf.get(STORE_SETTING, "true").lower() == "false":
+        return ZoneIndex.build(zones(), broadcast_bytes)
 
     def build(path: str) -> dict[str, Any]:
         def store(cells: DataFrame) -> DataFrame:
