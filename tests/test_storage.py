@@ -30,6 +30,8 @@ def table(spark, tmp_path):
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(table, rows):
+    with pytest.raises(FileNotFoundError, match="not been written"):
+        table.read()
     assert table.replace(rows((1, MAY, "old"))) == 1
     with pytest.raises(PySparkException):
         table.replace(rows((2, MAY, "x")).selectExpr("id", "month", "string(raise_error(note)) AS note"))
