@@ -1,9 +1,11 @@
 import math
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 
 from tests.llm.corpora import frame, smallest_reachable
+from zonewise.llm import embedding_dedup
 from zonewise.llm.embedding_dedup import embedding_classes
 
 COLUMNS = (("vec_id", pa.int64()), ("embedding", pa.list_(pa.float32())), ("label", pa.int32()))
@@ -22,10 +24,32 @@ def test_links_and_classes_match_brute_force_with_crowded_leaves(spark):
     roots = smallest_reachable(range(len(units)), np.argwhere(np.triu(linked)).tolist())
 
     rows = list(zip(range(len(vectors)), vectors, labels))
-    found = sorted(embedding_classes(frame(spark, rows, COLUMNS), leaf_size=128).collect())
+    found = sorted(embedding_classes(frame(spark, rows, COLUMNS), leaf_size=128, block_size=300).collect())
     assert found == [(at, linked[at].sum(), root, at == root) for at, root in roots.items()]
 
 
+def test_a_crowd_of_barely_unlinked_vectors_travels_once_and_loses_no_link(spark):
+    chance = np.random.default_rng(1)
+    crowd = (1 + 0.19 * chance.normal(size=(3000, 64))).astype(np.float32)
+    units = crowd / np.linalg.norm(crowd.astype(float), axis=1, keepdims=True)
+    linked = (units @ units.T >= 0.98) & ~np.eye(len(units), dtype=bool)
+    roots = smallest_reachable(range(len(units)), np.argwhere(np.triu(linked)).tolist())
+    long = chance.normal(size=20_000).astype(np.float32)
+    rows = [(at, vector, 0) for at, vector in enumerate([*crowd, long, 2 * long, -long])]
+
+    tiles, sent = embedding_dedup._tiles, []
+
+    def counted(*arguments):
+        sent.append(tiles(*arguments).where("point < 3000").count())
+        return tiles(*arguments)
+
+    with patch.object(embedding_dedup, "_tiles", counted):
+        found = sorted(embedding_classes(frame(spark, rows, COLUMNS)).collect())
+    assert sent == [3000]
+    assert found[:3000] == [(at, linked[at].sum(), root, at == root) for at, root in roots.items()]
+    assert found[3000:] == [(3000, 1, 3000, True), (3001, 1, 3000, False), (3002, 0, 3002, True)]
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(at, vector, 1) for at, vector in enumerate(unusable * 2)]

@@ -1,14 +1,16 @@
 """Near-duplicate embeddings: compare the vectors within the leaves of a random-projection forest and unite them.
 
 No pair is ever emitted. A pair is counted in the first leaf that holds both, and a task passes on only
-counts and a spanning forest. Three things keep a large group of copies cheap. Equal vectors are folded
-into one weighted point. The points within half the linking angle of a crowded leaf's centre form a core,
-in which all pairs link by the triangle inequality. The leaf's other pairs are compared in bounded tiles.
+counts and a spanning forest. Four things keep a large group of copies cheap. Equal vectors are folded
+into one weighted point. A crowd that no tree can part is one leaf for all trees. The points within half the
+linking angle of its centre form a core, in which all pairs link by the triangle inequality. Its other pairs
+are compared in bounded tiles, a strip at a time, so a vector travels once for thousands of comparisons.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,23 +27,25 @@ from zonewise.operators.ranking import first_per_key
 _COMPARABLE = """label IS NOT NULL
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"""
 _NO_CORE = 0
+_STRIP = 256
 
 
 def embedding_classes(
-    embeddings: DataFrame, *, cosine: float = 0.98, trees: int = 8, leaf_size: int = 512
+    embeddings: DataFrame, *, cosine: float = 0.98, trees: int = 8, leaf_size: int = 512, block_size: int = 4096
 ) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for each of ``vec_id, embedding, label``.
 
     Two vectors of one label and length link if the forest brings them together and their cosine, in double
     precision, is at least ``cosine``. No pair below it links; more ``trees`` miss fewer pairs above it.
     ``component_id`` is the smallest id that a vector reaches by links, and that vector is ``kept``.
+    A task holds about twice ``block_size`` vectors of a crowded leaf, which does not affect the result.
 
     A vector links with nothing if its label is null, or if it is null, empty or zero or has a null or
     non-finite component. Equal vectors link with each other. Rows without an id are left out, and of rows
     with one id the greatest stands for all. Other columns are ignored, and no vectors give no rows.
     """
-    if not 0 < cosine < 1 or trees < 1 or leaf_size < 1:
-        raise ValueError("cosine must lie between 0 and 1, and trees and leaf_size be positive")
+    if not 0 < cosine < 1 or min(trees, leaf_size, block_size) < 1:
+        raise ValueError("cosine must lie between 0 and 1, and trees, leaf_size and block_size be positive")
     given = embeddings.select(F.col("vec_id").cast("long"), "label", "embedding").where("vec_id IS NOT NULL")
     vectors = first_per_key(given, ["vec_id"], "label DESC, embedding DESC")
     with Scratch(embeddings.sparkSession) as scratch:
@@ -49,7 +53,7 @@ def embedding_classes(
         points = scratch.table(alike.agg(F.min("vec_id").alias("point"), F.count("*").alias("weight")))
         leaves = grow_forest(points, cosine, trees, leaf_size, scratch)
         cores = scratch.table(_cores(points, leaves.where(f"leaf_size > {leaf_size}"), cosine))
-        tiles = _tiles(points, leaves, cores, leaf_size).groupBy("leaf", "low_block", "high_block")
+        tiles = _tiles(points, leaves, cores, leaf_size, block_size).groupBy("leaf", "low_block", "high_block")
         compared = tiles.applyInArrow(lambda tile: _compare(tile, cosine), "point long, links long, root long")
         found = scratch.table(compared.unionByName(_core_links(cores)))
 
@@ -85,7 +89,7 @@ def _core_links(cores: DataFrame) -> DataFrame:
     return lookup(cores, totals, "core", "inner").selectExpr("point", "total - weight AS links", "root")
 
 
-def _tiles(points: DataFrame, leaves: DataFrame, cores: DataFrame, leaf_size: int) -> DataFrame:
+def _tiles(points: DataFrame, leaves: DataFrame, cores: DataFrame, leaf_size: int, block_size: int) -> DataFrame:
     """Each point once for every tile it is compared in. A tile is two blocks of a leaf, or one with itself.
 
     An ordinary leaf is one block. A crowded one is divided into its cores and the rest, and each such
@@ -93,7 +97,7 @@ def _tiles(points: DataFrame, leaves: DataFrame, cores: DataFrame, leaf_size: in
     """
     placed = leaves.join(cores.drop("weight"), "point", "left").fillna({"core": _NO_CORE})
     placed = placed.selectExpr("point", "leaf", "core", f"if(leaf_size > {leaf_size}, core, {_NO_CORE}) AS side")
-    sides = placed.groupBy("leaf", "side").agg(F.expr(f"ceil(count(*) / {leaf_size}) AS blocks"))
+    sides = placed.groupBy("leaf", "side").agg(F.expr(f"ceil(count(*) / {block_size}) AS blocks"))
     layouts = sides.groupBy("leaf").agg(F.expr("map_from_entries(collect_list(struct(side, blocks))) AS blocks"))
     partners = f"""flatten(transform(
         filter(map_keys(blocks), other -> other != side OR side = {_NO_CORE}),
@@ -111,36 +115,51 @@ def _tiles(points: DataFrame, leaves: DataFrame, cores: DataFrame, leaf_size: in
 def _compare(tile: pa.Table, cosine: float) -> pa.Table:
     """``point, links, root``: the weight that each point links with in this tile, and the least point it reaches."""
     tile = tile.sort_by("point")
-    units, cores, blocks = unit_rows(tile["embedding"]), tile["core"].to_numpy(), tile["block"].to_numpy()
-    linked = np.triu(units @ units.T >= cosine, 1) & ((cores[:, None] != cores) | (cores == _NO_CORE))
-    if tile["low_block"][0] != tile["high_block"][0]:
-        linked &= blocks[:, None] != blocks
-    linked = linked | linked.T
-    involved = linked.any(axis=1)
-    if involved.any():
-        linked[np.ix_(involved, involved)] &= ~_met_in_earlier_leaf(tile.filter(involved))
-        involved = linked.any(axis=1)
-    ids, weights = tile["point"].to_numpy()[involved], tile["weight"].to_numpy()[involved]
-    linked = linked[np.ix_(involved, involved)]
-    return pa.table({"point": ids, "links": linked @ weights, "root": ids[_least_reachable(linked)]})
-
-
-def _met_in_earlier_leaf(tile: pa.Table) -> np.ndarray:
-    homes = tile["leaves"].combine_chunks()
-    leaves, members = homes.flatten().to_numpy(), pc.list_parent_indices(homes).to_numpy()
-    earlier = leaves < tile["leaf"][0].as_py()
-    distinct, columns = np.unique(leaves[earlier], return_inverse=True)
-    presence = np.zeros((len(tile), len(distinct)), np.float32)
-    presence[members[earlier], columns] = 1
-    return presence @ presence.T > 0
-
-
-def _least_reachable(linked: np.ndarray) -> np.ndarray:
-    """For each row of a symmetric adjacency matrix, the first row of its component."""
-    roots = np.full(len(linked), -1)
-    for first in range(len(linked)):
-        frontier = [first] if roots[first] < 0 else []
-        while len(frontier):
-            roots[frontier] = first
-            frontier = np.flatnonzero(linked[frontier].any(axis=0) & (roots < 0))
-    return roots
+    ids, weights = tile["point"].to_numpy(), tile["weight"].to_numpy()
+    links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
+    for rows, columns, linked in _linked_strips(tile, cosine):
+        links[rows] += linked @ weights[columns]
+        links[columns] += np.einsum("r,rc->c", weights[rows], linked)
+        for row, partners in zip(rows, linked):
+            _unite(roots, row, columns[partners])
+    return pa.table({"point": ids, "links": links, "root": ids[roots]}).filter(links > 0)
+
+
+def _linked_strips(tile: pa.Table, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Some rows of a tile, their partners, and a matrix of the links between them that count here. Each comes once."""
+    units, cores, homes = unit_rows(tile["embedding"]), tile["core"].to_numpy(), tile["leaves"].combine_chunks()
+    blocks, leaf = tile["block"].to_numpy(), tile["leaf"][0].as_py()
+    low, high = tile["low_block"][0].as_py(), tile["high_block"][0].as_py()
+    lower, higher = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
+    for start in range(0, len(lower), _STRIP):
+        rows, columns = lower[start : start + _STRIP], higher[start if low == high else 0 :]
+        linked = units[rows] @ units[columns].T >= cosine
+        linked &= (cores[rows, None] != cores[columns]) | (cores[columns] == _NO_CORE)
+        if low == high:
+            linked = np.triu(linked, 1)
+        left, right = linked.any(axis=1), linked.any(axis=0)
+        if left.any():
+            rows, columns = rows[left], columns[right]
+            yield rows, columns, linked[left][:, right] & ~_met_before(homes.take(rows), homes.take(columns), leaf)
+
+
+def _met_before(left: pa.ListArray, right: pa.ListArray, leaf: int) -> np.ndarray:
+    """Given the leaves of two sets of points, which pairs share one that comes before ``leaf``."""
+    earlier = np.intersect1d(left.flatten(), right.flatten())
+    earlier = earlier[earlier < leaf]
+
+    def presence(homes: pa.ListArray) -> np.ndarray:
+        leaves, members = homes.flatten().to_numpy(), pc.list_parent_indices(homes).to_numpy()
+        wanted, present = np.isin(leaves, earlier), np.zeros((len(homes), len(earlier)), np.float32)
+        present[members[wanted], np.searchsorted(earlier, leaves[wanted])] = 1
+        return present
+
+    return presence(left) @ presence(right).T > 0
+
+
+def _unite(roots: np.ndarray, row: int, partners: np.ndarray) -> None:
+    """Give the classes of a row and of its partners the least of their roots."""
+    if (roots[partners] != roots[row]).any():
+        joined = np.zeros(len(roots), bool)
+        joined[roots[partners]] = joined[roots[row]] = True
+        roots[joined[roots]] = joined.argmax()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from zonewise.llm.corpus import small_batches
 from zonewise.llm.scratch import Scratch
-from zonewise.operators.joins import broadcast_if_small
+from zonewise.operators.joins import broadcast_if_small, lookup
 
 # One pass over the points grows every tree by up to this many levels.
 _LEVELS, _PASSES = 6, 6
@@ -38,20 +38,42 @@ def grow_forest(points: DataFrame, cosine: float, trees: int, leaf_size: int, sc
     """``point, leaf, leaf_size``: the leaves that each of ``point, label, embedding`` falls into.
 
     Each label and length of vector has its own trees. A leaf exceeds ``leaf_size`` only where random cuts
-    do not part its points. The overlap at each cut is fitted to pairs with the given ``cosine``.
+    do not part its points, and trees that end in much the same such crowd share one leaf for it. The overlap at
+    each cut is fitted to pairs with the given ``cosine``.
     """
     rows = scratch.table(_project(points, cosine, trees))
-    leaves = []
+    leaves, crowds = [], 0
+    tally = f"array(count(*), count_if(levels > 0), count_if(levels = 0 AND points > {leaf_size}))"
     for passes_left in reversed(range(_PASSES + 1)):
-        nodes, counts = scratch.measured(
-            _plan_cuts(rows, leaf_size, _LEVELS if passes_left else 0), "array(count(*), count_if(levels > 0))"
-        )
+        nodes, counts = scratch.measured(_plan_cuts(rows, leaf_size, _LEVELS if passes_left else 0), tally)
+        crowds += counts[2]
         planned = rows.join(broadcast_if_small(nodes, 256 * counts[0]), "node")
         leaves.append(planned.where("levels = 0").selectExpr("point", "node AS leaf", "points AS leaf_size"))
         if not counts[1]:
             break
         rows = scratch.table(_descend(planned.where("levels > 0")))
-    return scratch.table(reduce(DataFrame.unionByName, leaves))
+    forest = scratch.table(reduce(DataFrame.unionByName, leaves))
+    if crowds < 2:
+        return forest
+    shared = _share_crowds(forest.where(f"leaf_size > {leaf_size}"), scratch)
+    return scratch.table(forest.where(f"leaf_size <= {leaf_size}").unionByName(shared))
+
+
+def _share_crowds(crowded: DataFrame, scratch: Scratch) -> DataFrame:
+    """Replace leaves that hold nearly the same points by their union, wherever it has fewer pairs than they have.
+
+    Such leaves tend to agree in their points' least hash. Points that shared a leaf still do, so no link is lost.
+    """
+    signed = scratch.table(crowded.groupBy("leaf", "leaf_size").agg(F.min(F.xxhash64("point")).alias("crowd")))
+    members = lookup(crowded, signed.drop("leaf_size"), "leaf", "inner")
+    unions = members.groupBy("crowd").agg(F.count_distinct("point").alias("union_size"))
+    apart = signed.groupBy("crowd").agg(F.min("leaf").alias("first"), F.sum(F.pow("leaf_size", 2)).alias("pairs"))
+    cheaper = unions.join(apart, "crowd").where("pow(union_size, 2) <= pairs")
+    renamed = signed.join(cheaper, "crowd", "left").selectExpr(
+        "leaf", "coalesce(first, leaf) AS shared", "coalesce(union_size, leaf_size) AS leaf_size"
+    )
+    moved = lookup(crowded.drop("leaf_size"), renamed, "leaf", "inner")
+    return moved.selectExpr("point", "shared AS leaf", "leaf_size").distinct()
 
 
 def _project(points: DataFrame, cosine: float, trees: int) -> DataFrame:
