@@ -8,12 +8,15 @@ import pytest
 
 from tests.support.archives import FIELDS, archive, box, bundled, shapes_only
 from tests.support.tables import Sample, assert_same_rows, configured, rows_of
-from zonewise.plans.boundaries.loading import load_neighbourhood_boundaries
+from zonewise.plans.boundaries.loading import LAYERS, RejectedArchiveError, load_neighbourhood_boundaries
+from zonewise.plans.refresh import full_refresh
 from zonewise.session import concurrently
 from zonewise.sources.archives import read_archive_folder
+from zonewise.sources.catalog import Sources
 from zonewise.sources.shapefile import unpack
 from zonewise.sources.splitting import cut_archive, split_archives
 from zonewise.sources.tables import StoredTable
+from zonewise.streaming.boundaries import stream_boundary_ingest
 
 RECORDS = [({"NOME": f"São {n}"}, [box(n, 0, n + 1, 1)] * (n % 3)) for n in range(300)]
 
@@ -81,3 +84,41 @@ def test_a_fault_in_one_piece_rejects_the_archive_as_it_would_whole(spark, city,
     for found, expected in zip(split, whole):
         assert_same_rows(found, expected)
     assert {row["caminho"] for row in archives} - set(split[1]["caminho"].to_pylist()) == {"sound", "two sound"}
+
+
+def assert_same_dimensions(spark, output, expected_output):
+    for layer in LAYERS:
+        found, expected = (StoredTable(spark, folder, layer.table).read() for folder in (output, expected_output))
+        assert_same_rows(found, expected.toArrow())
+
+
+def test_the_refresh_loads_zip_files_in_pieces_and_names_a_missing_one(spark, city, tmp_path):
+    contents = {row["caminho"]: row["conteudo"] for row in city.table("arquivo_limites")}
+    folder, whole, split = tmp_path / "zips [1]", str(tmp_path / "whole"), str(tmp_path / "split")
+    (folder / "sede").mkdir(parents=True)
+    sources = Sources(spark, city.path)
+    sources = sources.replacing(arquivo_limites=sources.read("arquivo_limites").limit(0))
+    smaller = min(len(contents[layer.city_archive]) for layer in LAYERS)
+
+    def from_files():
+        return full_refresh(spark, sources, split, archive_folder=str(folder), split_bytes=smaller)
+
+    for layer in LAYERS:
+        with pytest.raises(RejectedArchiveError, match=layer.city_archive):
+            from_files()
+        (folder / layer.city_archive).write_bytes(contents[layer.city_archive])
+    with configured(spark, {"spark.sql.sources.binaryFile.maxLength": str(smaller)}):
+        found, expected = concurrently(spark, from_files, lambda: full_refresh(spark, city.path, whole).toArrow())
+    assert_same_rows(found, expected)
+    assert_same_dimensions(spark, split, whole)
+
+
+def test_the_stream_gives_the_same_tables_when_it_cuts_archives_up(spark, city, tmp_path):
+    whole, split = str(tmp_path / "whole"), str(tmp_path / "split")
+    found, expected = concurrently(
+        spark,
+        lambda: stream_boundary_ingest(spark, city.path, split, split_bytes=3000),
+        lambda: stream_boundary_ingest(spark, city.path, whole).toArrow(),
+    )
+    assert_same_rows(found, expected)
+    assert_same_dimensions(spark, split, whole)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from zonewise.sources.archives import (
     reproject,
 )
 from zonewise.sources.catalog import NEIGHBOURHOODS, REGIONS, Source, Sources
+from zonewise.sources.files import Folder, escape_glob
 from zonewise.sources.splitting import PIECE_BYTES, records_by_piece
 from zonewise.sources.tables import StoredTable
 from zonewise.workspace import cached, materialize_measuring, output_folder
@@ -126,13 +128,23 @@ def rejections(records: DataFrame) -> DataFrame:
     return records.where(f"NOT {IS_ACCEPTED}").selectExpr("caminho", "camada", "status", _MISSING_COLUMNS)
 
 
-def city_records(sources: Sources, *layers: Layer) -> DataFrame:
-    """The stored records of the city's own archives. Fails, naming the file, unless all of them are fit."""
+def city_records(
+    sources: Sources, *layers: Layer, folder: str | None = None, split_bytes: int | None = None
+) -> DataFrame:
+    """The stored records of the city's own archives. Fails, naming the file, unless all of them are fit.
+
+    They are the delivered ones, or the files at the same paths below ``folder``. An archive of more than
+    ``split_bytes`` is loaded by many tasks. For files that is 16 MB unless given.
+    """
     paths = [layer.city_archive for layer in layers]
-    archives = sources.read("arquivo_limites", "caminho", "camada", "conteudo").where(F.col("caminho").isin(paths))
-    records, seen = materialize_measuring(
-        archive_records(grade_archives(archives)), grades="collect_set(array(caminho, status))"
-    )
+    if folder:
+        split_bytes = split_bytes or SPLIT_BYTES
+        files = [_city_file(sources.spark, folder, layer, split_bytes) for layer in layers]
+        graded = records_of(*(reduce(DataFrame.union, of_size) for of_size in zip(*files)), split_bytes)
+    else:
+        archives = sources.read("arquivo_limites", "caminho", "camada", "conteudo")
+        graded = graded_records(archives.where(F.col("caminho").isin(paths)), split_bytes)
+    records, seen = materialize_measuring(graded, grades="collect_set(array(caminho, status))")
     grades = dict(map(tuple, seen["grades"]))
     for path in paths:
         if grades.get(path) != ACCEPTED:
@@ -140,6 +152,21 @@ def city_records(sources: Sources, *layers: Layer) -> DataFrame:
     return records
 
 
+def _city_file(spark: SparkSession, folder: str, layer: Layer, split_bytes: int) -> list[DataFrame]:
+    if not Folder(spark, folder).has(layer.city_archive):
+        raise RejectedArchiveError(f"cannot load {layer.city_archive}: not delivered to {folder}")
+    by_size = read_archive_folder(spark, escape_glob(f"{folder}/{layer.city_archive}"), layer.name, split_bytes)
+    return [files.withColumn("caminho", F.lit(layer.city_archive)) for files in by_size]
+
+
+def graded_records(archives: DataFrame, split_bytes: int | None = None) -> DataFrame:
+    """The graded records of a table of archives, of which those over ``split_bytes``, if given, are first cut up."""
+    if not split_bytes:
+        return archive_records(grade_archives(archives))
+    is_large = F.octet_length("conteudo") > split_bytes
+    return records_of(archives.where(~is_large.eqNullSafe(True)), archives.where(is_large), split_bytes)
+
+
 def records_of(small: DataFrame, large: DataFrame, split_bytes: int) -> DataFrame:
     """The graded records of archives that are each unpacked by one task, and of those that are first cut up."""
     records = archive_records(grade_archives(small))
@@ -172,11 +199,8 @@ def _load(
     if folder:
         split_bytes = split_bytes or SPLIT_BYTES
         records = records_of(*read_archive_folder(spark, folder, layer.name, split_bytes), split_bytes)
-    elif split_bytes:
-        archives, is_large = delivered(sources, layer), F.octet_length("conteudo") > split_bytes
-        records = records_of(archives.where(~is_large.eqNullSafe(True)), archives.where(is_large), split_bytes)
     else:
-        records = archive_records(grade_archives(delivered(sources, layer)))
+        records = graded_records(delivered(sources, layer), split_bytes)
     load_boundaries(records, layer, output, strict)
     return StoredTable(spark, output, layer.table).read()
 

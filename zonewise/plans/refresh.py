@@ -56,6 +56,8 @@ def full_refresh(
     education_source: Source | None = None,
     normalised: bool = False,
     publish_to: str | None = None,
+    archive_folder: str | None = None,
+    split_bytes: int | None = None,
 ) -> DataFrame:
     """Load the city's two boundary archives, rebuild both marts on them, and count each table's rows by name.
 
@@ -63,11 +65,14 @@ def full_refresh(
     ``normalised``. Both archives are validated before any table changes. Every table is replaced in one
     step, so a run that was stopped is simply started again. Once all four are stored, they are also published
     as catalog tables of the namespace ``publish_to``, if one is given.
+
+    With ``archive_folder``, the archives are the zip files in its folder ``sede``. One of more than ``split_bytes``
+    is loaded by many tasks; for files that is 16 MB unless given.
     """
     sources, output = Sources.of(spark, source), output_folder(spark, output)
     guard = GUARD.open(spark, guard_source, normalised) if guard_source else sources
     education = EDUCATION.open(spark, education_source, normalised) if education_source else sources
-    records = city_records(sources, NEIGHBOURHOOD_LAYER, REGION_LAYER)
+    records = city_records(sources, NEIGHBOURHOOD_LAYER, REGION_LAYER, folder=archive_folder, split_bytes=split_bytes)
 
     def load(layer: Layer) -> DataFrame:
         table = StoredTable(spark, output, layer.table)

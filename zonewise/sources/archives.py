@@ -34,12 +34,14 @@ def read_archive_folder(
 ) -> tuple[DataFrame, DataFrame]:
     """The zip files below a folder, as archives of one layer: ``caminho``, ``camada`` and ``conteudo``.
 
-    The first table has those of up to ``most_bytes``. The second has the larger ones, unread, with a null content.
+    The first table has those of up to ``most_bytes``. The second has the larger ones, unread, with a null content
+    and the ``file`` to read it from.
     """
     files = spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
     named = F.col("path").alias("caminho"), F.lit(layer).alias("camada")
     small = files.where(f"length <= {most_bytes}").select(*named, F.col("content").alias("conteudo"))
-    return small, files.where(f"length > {most_bytes}").select(*named, F.expr("binary(NULL) AS conteudo"))
+    unread = F.expr("binary(NULL) AS conteudo"), F.col("path").alias("file")
+    return small, files.where(f"length > {most_bytes}").select(*named, *unread)
 
 
 def open_archives(archives: DataFrame, required: Mapping[str, Sequence[str]], with_shapes: bool = True) -> DataFrame:

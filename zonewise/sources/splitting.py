@@ -41,9 +41,9 @@ class StorageError(Exception):
 def split_archives(archives: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """Archives of about ``piece_bytes``, or of one record, each with the number of records ``skipped`` before it.
 
-    An archive whose ``conteudo`` is null is read from the file ``caminho``. A damaged one gives an unreadable piece.
+    An archive whose ``conteudo`` is null is read from its ``file``. A damaged one gives an unreadable piece.
     """
-    given = archives.select("caminho", "camada", "conteudo")
+    given = archives.selectExpr("caminho", "camada", "conteudo", "file" if "file" in archives.columns else "'' AS file")
     pieces = given.mapInArrow(partial(_split, piece_bytes), from_arrow_schema(_PIECES))
     return pieces.hint("rebalance", "caminho", "skipped")
 
@@ -78,8 +78,8 @@ class _StoredFile:
 
 def _split(piece_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for path, layer, content in zip(*batch.columns):
-            with closing(io.BytesIO(content.as_py()) if content.is_valid else _StoredFile(path.as_py())) as file:
+        for path, layer, content, stored in zip(*batch.columns):
+            with closing(io.BytesIO(content.as_py()) if content.is_valid else _StoredFile(stored.as_py())) as file:
                 for skipped, piece in cut_archive(file, piece_bytes):
                     yield pa.record_batch([[path], [layer], [skipped], [piece]], schema=_PIECES)
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonewise.operators.partitioning import spread
-from zonewise.plans.boundaries.loading import LAYERS, dimension_rows, grade_archives, rejections
-from zonewise.sources.archives import IS_ACCEPTED, archive_records
+from zonewise.plans.boundaries.loading import LAYERS, SPLIT_BYTES, dimension_rows, graded_records, rejections
+from zonewise.sources.archives import IS_ACCEPTED
 from zonewise.sources.catalog import Source, Sources
 from zonewise.sources.tables import StoredTable
 from zonewise.streaming.runner import FILES_PER_BATCH, arriving, catch_up
@@ -17,10 +17,15 @@ from zonewise.workspace import cached, output_folder
 
 
 def stream_boundary_ingest(
-    spark: SparkSession, source: Source, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    split_bytes: int = SPLIT_BYTES,
 ) -> DataFrame:
     """Append each fit archive to its layer's dimension exactly once, and list the others in ``archive_quarantine``.
 
+    An archive of more than ``split_bytes`` is loaded by many tasks, so that it does not hold up its batch.
     Returns every archive seen so far, with its status and what the dimensions hold of it.
     """
     sources, output = Sources.of(spark, source), output_folder(spark, output)
@@ -29,7 +34,7 @@ def stream_boundary_ingest(
     archive = ["caminho", "camada", "status"]
 
     def write(arrived: DataFrame, batch: int) -> None:
-        with cached(archive_records(grade_archives(spread(arrived, "caminho")))) as records:
+        with cached(graded_records(spread(arrived, "caminho"), split_bytes)) as records:
             for table, layer in zip(dimensions, LAYERS):
                 table.append(dimension_rows(records, layer), batch)
             accepted.append(records.where(IS_ACCEPTED).select(*archive).distinct(), batch)
