@@ -28,17 +28,22 @@ ARROW_TYPES = {
 }
 
 
-def deliver(folder: Path, table: str, rows) -> None:
-    """Add a file of rows, as tuples or dicts, to a source table. Timestamps may be given as text."""
+def arrow_table(table: str, rows) -> pa.Table:
+    """Rows, as tuples or dicts, in the types of a source table. Timestamps may be given as text."""
     schema = pa.schema((name, ARROW_TYPES[kind]) for name, kind in SCHEMAS[table].items())
     records = [dict(row) if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
     for record in records:
         for name, value in record.items():
             if SCHEMAS[table][name] == "timestamp_ntz" and isinstance(value, str):
                 record[name] = datetime.fromisoformat(value)
+    return pa.Table.from_pylist(records, schema)
+
+
+def deliver(folder: Path, table: str, rows) -> None:
+    """Add a file of rows to a source table."""
     target = folder / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, schema), target / f"part-{len(list(target.iterdir())):04}.parquet")
+    pq.write_table(arrow_table(table, rows), target / f"part-{len(list(target.iterdir())):04}.parquet")
 
 
 class Sample:

@@ -52,14 +52,17 @@ class AddressIndex:
         entries = self.table.read(ranges, private=True).join(wanted, ADDRESS, "left_semi")
         return sorted(row.part for row in entries.select("part").distinct().collect())
 
+    def rows_at(self, addresses: DataFrame) -> DataFrame:
+        """The mart's rows at these addresses, private columns included."""
+        nearby = self.mart.read(self.partitions_of(addresses), private=True)
+        wanted = addresses.select("id").toDF(ADDRESS)
+        return lookup(nearby, wanted, ADDRESS, "left_semi", find_hot_keys(nearby, ADDRESS))
+
     @contextmanager
     def records_at(self, addresses: DataFrame) -> Iterator[DataFrame]:
-        """The mart's rows at these addresses, private columns included.
+        """Like :meth:`rows_at`, for a block that rewrites them.
 
-        The block may rewrite them. It must leave each at its address and in its partition, and then
-        nothing needs to be indexed again.
+        It must leave each at its address and in its partition, and then nothing needs to be indexed again.
         """
-        nearby = self.mart.read(self.partitions_of(addresses), private=True)
-        wanted = addresses.select("id").toDF(ADDRESS)
-        yield lookup(nearby, wanted, ADDRESS, "left_semi", find_hot_keys(nearby, ADDRESS))
+        yield self.rows_at(addresses)
         self.table.mark(self.mart.version())

@@ -21,7 +21,6 @@ from zonewise.plans.childcare.mart import BY_CHILD, cohort_entries, mart_rows, p
 from zonewise.plans.current import CurrentTable, Ledger, Step
 from zonewise.session import concurrently
 from zonewise.sources.catalog import Sources
-from zonewise.sources.deliveries import Delivery
 from zonewise.sources.tables import StoredTable
 from zonewise.workspace import materialize
 
@@ -32,17 +31,25 @@ class CurrentChildcare(CurrentTable):
     """The childcare mart as of a run date, following deliveries and that date.
 
     A child's rows are computed again, all together, when a voucher change of theirs arrives or reaches its day,
-    when an application does, when they become old enough to queue, or when a row that they were missing arrives.
+    when an application does, when they become old enough to queue, or when their own row, their address, or one of
+    their applications or choices comes, changes or goes.
     """
 
     KEY, MOMENT = "criancaid", "data"
     FACT_TABLES = (VOUCHER_LOG,)
-    GROWING_TABLES = (APPLICATIONS, CHOICES, "crianca", "endereco")
-    FIXED_TABLES = ("configuracaocorteetario", "vagaporunidade", "dim_geometria")
+    LOOKUP_TABLES = {
+        APPLICATIONS: KEY,
+        CHOICES: "intencaovagaid",
+        "crianca": "id",
+        "endereco": "id",
+        "configuracaocorteetario": None,
+        "vagaporunidade": None,
+        "dim_geometria": None,
+    }
 
     def __init__(self, table: StoredTable, ledger: Ledger, sources: Sources, addresses: AddressBook):
-        super().__init__(table, ledger)
-        self._sources, self._addresses = sources, addresses
+        super().__init__(table, ledger, sources)
+        self._addresses = addresses
 
     @staticmethod
     def facts(delivered: Sources) -> DataFrame:
@@ -50,31 +57,30 @@ class CurrentChildcare(CurrentTable):
         return voucher_changes(delivered, AWARD_STATES + APPROVAL_STATES, *ALL_DAYS).drop("data_referencia")
 
     def _build(self, period: Period) -> DataFrame:
-        sources = self._sources.replacing(valecrechehistorico=self.ledger.table.read())
+        sources = self.sources.replacing(valecrechehistorico=self.ledger.table.read())
         return mart_rows(sources, period[1], self.ledger.ids_per_range)
 
     def _due_on(self, days: Period) -> list[DataFrame]:
-        births = self._sources.read("crianca", "id", "datanascimento")
+        births = self.sources.read("crianca", "id", "datanascimento")
         children = births.selectExpr("id AS criancaid", "to_date(datanascimento) AS born")
         of_age = children.where(f"{OLD_ENOUGH_FROM} BETWEEN DATE '{days[0]}' AND DATE '{days[1]}'")
-        return [*super()._due_on(days), queue_entries(self._sources, *days), of_age]
-
-    def _concerned_by(self, delivery: Delivery) -> list[DataFrame]:
-        new, homes = delivery.sources, self._sources.read("crianca", "id", "enderecoid").toDF(self.KEY, "id")
-        entries = self.table.read().select(self.KEY, "intencaovagaid")
-        return [
-            new.read(APPLICATIONS, self.KEY),
-            new.read("crianca", "id").toDF(self.KEY),
-            lookup(homes, new.read("endereco", "id"), "id", "left_semi"),
-            lookup(entries, new.read(CHOICES, "intencaovagaid").distinct(), "intencaovagaid", "left_semi"),
-        ]
+        return [*super()._due_on(days), queue_entries(self.sources, *days), of_age]
+
+    def _concerned_by(self, table: str, keys: DataFrame) -> DataFrame:
+        # A child whose address was missing has no stored row, so the mart's address index could not find them.
+        if table == "endereco":
+            homes = self.sources.read("crianca", "id", "enderecoid").toDF(self.KEY, "id")
+            return lookup(homes, keys, "id", "left_semi")
+        if table == CHOICES:
+            return lookup(self.table.read().select(self.KEY, "intencaovagaid"), keys, "intencaovagaid", "left_semi")
+        return super()._concerned_by(table, keys)
 
     def _changes(self, step: Step) -> DataFrame:
         return step.keys.select(self.KEY).withColumn(BY_CHILD, id_range(self.KEY, self.ledger.ids_per_range))
 
     def _rows(self, changes: DataFrame, step: Step) -> DataFrame:
         """The mart's own plan, on sources cut down to these children before anything is shuffled."""
-        whole, run_date = self._sources.replacing(valecrechehistorico=step.nearby), step.period[1]
+        whole, run_date = self.sources.replacing(valecrechehistorico=step.nearby), step.period[1]
 
         def part(table: str, column: str, wanted: DataFrame) -> DataFrame:
             return lookup(whole.read(table), wanted.toDF(column), column, "left_semi")

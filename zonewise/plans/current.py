@@ -1,4 +1,4 @@
-"""Stored tables that show a reporting period, and follow both new deliveries and a moving run date.
+"""Stored tables that show a reporting period, and follow new facts, revised lookup rows and a moving run date.
 
 A fact is consumed once, but its day may come later. So facts of every date go into a ledger, and the period is
 applied only on the way from there to the table. The table notes, together with its rows, which period it shows
@@ -9,6 +9,8 @@ was stopped is simply taken again.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
+from contextlib import nullcontext
 from datetime import date, timedelta
 from functools import reduce
 from typing import ClassVar, NamedTuple
@@ -20,7 +22,7 @@ from zonewise.functions.calendar import Period, on_days
 from zonewise.operators.joins import lookup
 from zonewise.operators.partitioning import IDS_PER_RANGE, id_range
 from zonewise.sources.catalog import Sources
-from zonewise.sources.deliveries import Delivery
+from zonewise.sources.revisions import Revision, Revisions
 from zonewise.sources.tables import StoredTable
 from zonewise.workspace import materialize_measuring
 
@@ -86,18 +88,18 @@ class CurrentTable(ABC):
     """A ``table`` that always equals a fresh build from its ``ledger`` for the period it was last advanced to.
 
     A record is named by ``KEY``, and a fact is dated by ``MOMENT`` or not at all. Facts come from the
-    ``FACT_TABLES``. Of the other tables that the rows depend on, ``GROWING_TABLES`` may gain rows that concern
-    only some records. Any change to the ``FIXED_TABLES`` concerns all.
+    ``FACT_TABLES``. ``LOOKUP_TABLES`` are the other ``sources`` that the rows depend on, each with the column that
+    leads from a changed row to the records it concerns, or with none if it concerns them all.
     """
 
     KEY: ClassVar[str]
     MOMENT: ClassVar[str]
     FACT_TABLES: ClassVar[tuple[str, ...]]
-    GROWING_TABLES: ClassVar[tuple[str, ...]] = ()
-    FIXED_TABLES: ClassVar[tuple[str, ...]] = ()
+    LOOKUP_TABLES: ClassVar[Mapping[str, str | None]] = {}
 
-    def __init__(self, table: StoredTable, ledger: Ledger):
-        self.table, self.ledger = table, ledger
+    def __init__(self, table: StoredTable, ledger: Ledger, sources: Sources):
+        self.table, self.ledger, self.sources = table, ledger, sources
+        self._lookups_unseen = bool(self.LOOKUP_TABLES)
 
     @staticmethod
     @abstractmethod
@@ -109,21 +111,28 @@ class CurrentTable(ABC):
         shown = self.table.notes().get("period")
         return shown and tuple(map(date.fromisoformat, shown))
 
-    def advance(self, period: Period, delivery: Delivery | None = None) -> None:
-        """Bring the table up to the ledger, to ``period`` and to a ``delivery`` of the other tables, in one write.
+    def advance(self, period: Period) -> None:
+        """Bring the table up to the ledger and to ``period`` in one write, and the first time to the lookup tables too.
 
         While the period only grows at its end, just the records concerned are computed again. Otherwise, as on
         New Year's Day, the table is built anew from that period's part of the ledger.
         """
+        with self._revisions().pending() if self._lookups_unseen else nullcontext(Revision({})) as revision:
+            self._advance(period, revision)
+        self._lookups_unseen = False
+
+    def _revisions(self) -> Revisions:
+        return Revisions(self.sources, self.table.output, f"{self.table.name}_lookup", self.LOOKUP_TABLES)
+
+    def _advance(self, period: Period, revision: Revision) -> None:
         shown, seen, ledger = self.period(), self.table.notes(), self.ledger.table
         notes = {"period": list(map(str, period)), "ledger_version": ledger.version(), "batch": ledger.last_batch()}
         batch = None if self.table.is_done(notes["batch"]) else notes["batch"]
-        changed, rewritten = (delivery.changed, delivery.rewritten) if delivery else (set(), set())
         extended = shown and shown[0] == period[0] and shown[1] <= period[1]
-        if not extended or changed & set(self.FIXED_TABLES) or rewritten & set(self.GROWING_TABLES):
+        if not extended or revision.everything:
             self.table.replace(self._build(period), batch, notes)
             return
-        due = self._concerned_by(delivery) if changed & set(self.GROWING_TABLES) else []
+        due = [self._concerned_by(table, keys) for table, keys in revision.keys.items()]
         if shown[1] < period[1]:
             due += self._due_on((shown[1] + timedelta(days=1), period[1]))
         if due or seen["batch"] != notes["batch"]:
@@ -157,6 +166,6 @@ class CurrentTable(ABC):
         """Rows that name the records which change when these days join the period."""
         return [self.ledger.table.read().where(on_days(self.MOMENT, *days))]
 
-    def _concerned_by(self, delivery: Delivery) -> list[DataFrame]:
-        """Rows that name the records which new rows of the growing tables concern."""
-        return []
+    def _concerned_by(self, table: str, keys: DataFrame) -> DataFrame:
+        """Rows that name the records which the revised ``keys`` of a lookup table concern."""
+        return keys.toDF(self.KEY)

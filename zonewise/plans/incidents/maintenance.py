@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from zonewise.functions.calendar import ALL_DAYS, RUN_DATE, Period, month_end, on_days, year_until
 from zonewise.operators.joins import find_hot_keys, lookup
 from zonewise.operators.partitioning import IDS_PER_RANGE
-from zonewise.plans.address_index import ADDRESS
+from zonewise.plans.address_index import AddressIndex
 from zonewise.plans.addresses.grading import AddressBook, Grader, addresses_of
 from zonewise.plans.current import CurrentTable, Ledger, Step
 from zonewise.plans.incidents.mart import (
@@ -31,7 +31,7 @@ from zonewise.plans.incidents.mart import (
     reports,
 )
 from zonewise.sources.catalog import Source, Sources
-from zonewise.sources.deliveries import Deliveries, Delivery, delivered_between
+from zonewise.sources.deliveries import Deliveries, delivered_between
 from zonewise.sources.tables import StoredTable
 from zonewise.workspace import output_folder
 
@@ -41,18 +41,17 @@ MONTH_BYTES = 2**29
 
 
 class CurrentIncidents(CurrentTable):
-    """An incident mart that follows deliveries and the run date.
+    """An incident mart that follows deliveries, corrected addresses and the run date.
 
     In the ledger an incident waits for its natures, they wait for it, and both wait for their day to come. Only
-    incidents that a step completes, reclassifies or releases are located, and only their folders are rewritten.
-    Those are months until one exceeds ``month_bytes``, and days from then on. With ``history``, rows tell which
-    batch completed their incident and which last changed its type.
+    incidents that a step completes, reclassifies, moves or releases are located, and only their folders are
+    rewritten. Those are months until one exceeds ``month_bytes``, and days from then on. With ``history``, rows tell
+    which batch completed their incident and which last changed its type.
     """
 
     KEY, MOMENT = "atendimento_id", "created"
     FACT_TABLES = ("atendimento", "atendimentonatureza")
-    GROWING_TABLES = ("endereco",)
-    FIXED_TABLES = ("natureza", "dim_geometria")
+    LOOKUP_TABLES = {"endereco": "id", "natureza": None, "dim_geometria": None}
 
     def __init__(
         self,
@@ -63,7 +62,7 @@ class CurrentIncidents(CurrentTable):
         month_bytes: int = MONTH_BYTES,
         history: bool = False,
     ):
-        super().__init__(table, ledger)
+        super().__init__(table, ledger, sources)
         self._grader, self._addresses, self._month_bytes = Grader(sources), addresses, month_bytes
         self._extra = ("inserted_in", "updated_in") if history else ()
 
@@ -74,9 +73,9 @@ class CurrentIncidents(CurrentTable):
         own_rows = reports(delivered, *ALL_DAYS)
         return own_rows.unionByName(links.toDF("atendimento_id", "naturezaid"), allowMissingColumns=True)
 
-    def advance(self, period: Period, delivery: Delivery | None = None) -> None:
+    def advance(self, period: Period) -> None:
         """Bring the mart up to date, and divide it by day once a month has grown too large."""
-        super().advance(period, delivery)
+        super().advance(period)
         largest = max((sum(loads.values()) for loads in self.table.load_sizes().values()), default=0)
         if self.table.partition_by == BY_MONTH and largest > self._month_bytes:
             rows, self.table.partition_by = self.table.read(private=True), BY_DAY
@@ -90,9 +89,8 @@ class CurrentIncidents(CurrentTable):
         incidents = self._incidents(nearby.where(in_period | F.isnull(self.MOMENT)))
         return placed_incidents(incidents, places, find_hot_keys(own_rows, "enderecoid"), *self._extra)
 
-    def _concerned_by(self, delivery: Delivery) -> list[DataFrame]:
-        arrived, stored = delivery.sources.read("endereco", "id").toDF(ADDRESS), self.table.read(private=True)
-        return [lookup(stored.select(self.KEY, ADDRESS), arrived, ADDRESS, "left_semi", find_hot_keys(stored, ADDRESS))]
+    def _concerned_by(self, table: str, keys: DataFrame) -> DataFrame:
+        return AddressIndex(self.table, self.ledger.ids_per_range).rows_at(keys)
 
     def _changes(self, step: Step) -> DataFrame:
         incidents = self._incidents(step.facts).where(on_days(self.MOMENT, *step.period)).join(step.keys, self.KEY)
@@ -128,8 +126,9 @@ def incident_mart_merge(
 
     ``inserted_in`` and ``updated_in`` tell which batch completed an incident and which last changed its type.
     Once they are all merged, a further run adds one batch with whatever else has been delivered, however old
-    its ``datacarga``, and moves the table to its own run date. ``ids_per_range`` divides a new ledger, and
-    ``month_bytes`` is the size of a month at which the table changes to a folder per day.
+    its ``datacarga``, and moves the table to its own run date and to the addresses and dimensions as they are then.
+    ``ids_per_range`` divides a new ledger, and ``month_bytes`` is the size of a month at which the table changes to
+    a folder per day.
     """
     sources, output = Sources.of(spark, source).reopened(), output_folder(spark, output)
     table, period = mart_table(spark, output, "incident_mart_merged"), year_until(year, run_date)

@@ -64,17 +64,16 @@ def run_nights(mart: CurrentTable, log: ChangeLog, sources: Sources, run_dates:
 
     Dates before the last that the mart has reached already are passed over.
     """
-    watched = (*mart.FACT_TABLES, *mart.GROWING_TABLES, *mart.FIXED_TABLES)
-    deliveries = Deliveries(sources, mart.table.output, f"{mart.table.name}_files", watched)
+    deliveries = Deliveries(sources, mart.table.output, f"{mart.table.name}_files", mart.FACT_TABLES)
     delivery, shown = deliveries.pending(), mart.period()
     remaining = [day for day in run_dates[:-1] if not shown or day > shown[1]] + [run_dates[-1]]
     log.catch_up()
     for number, run_date in enumerate(remaining, start=1):
         first, last = number == 1, number == len(remaining)
-        if (first or last) and delivery.changed & set(mart.FACT_TABLES):
+        if (first or last) and delivery.changed:
             stamps = None if first else cutoff, None if last else cutoff
             mart.ledger.record_unknown(mart.facts(delivered_between(delivery.sources, mart.FACT_TABLES, *stamps)))
-        mart.advance(year_to_date(run_date), delivery if first else None)
+        mart.advance(year_to_date(run_date))
         log.catch_up()
     deliveries.acknowledge(delivery)
 
@@ -92,6 +91,7 @@ def nightly_mart_update(
     Run it every night with today as the only date. It takes in the source files that are new, and afterwards
     both marts equal a fresh build for that date. Rows enter when their day comes and leave when a later award or
     the new year does, with or without a delivery. Repeating a run changes nothing, and a stopped one resumes.
+    A lookup table may be exported anew each night; only the records of the rows that differ are computed again.
 
     Several dates replay a history: rows with a ``datacarga`` from ``cutoff`` on are held back until the last.
     The result has the ``delta`` in stored rows for each run date, record, day, category and neighbourhood.

@@ -128,11 +128,14 @@ class Sources:
 
     def read(self, table: str, *columns: str) -> DataFrame:
         """The named columns of a table, or all declared ones. A missing column is an error."""
-        if table not in self._tables:
-            self._tables[table] = self.stored(table)
         declared = SCHEMAS[table]
         wanted = {name: declared[name] for name in columns or declared}
-        return conform(normalize_columns(self._tables[table]), wanted, table)
+        return conform(self._opened(table), wanted, table)
+
+    def columns(self, table: str) -> list[str]:
+        """Those of a table's declared columns that it has."""
+        present = self._opened(table).columns
+        return [name for name in SCHEMAS[table] if name in present]
 
     def hot_keys(self, table: str, column: str) -> HotKeys:
         """The values of a foreign key that are frequent enough to be salted in joins."""
@@ -168,5 +171,10 @@ class Sources:
         name = self.catalog_name(table)
         return self.spark.table(name) if name else self.spark.read.parquet(self.path(table))
 
+    def _opened(self, table: str) -> DataFrame:
+        if table not in self._tables:
+            self._tables[table] = self.stored(table)
+        return normalize_columns(self._tables[table])
+
 
 Source = str | Sources

@@ -31,9 +31,10 @@ def stream_incident_mart(
     """Maintain ``incident_mart_live`` from the streams of incidents and of their natures.
 
     Both go into a ledger, so either side can wait for the other however long it takes, and an incident dated
-    after the run date appears in the run that reaches its day.
+    after the run date appears in the run that reaches its day. Each run also takes up the addresses, natures and
+    boundaries that have come, changed or gone since the last.
     """
-    sources, output = Sources.of(spark, source), output_folder(spark, output)
+    sources, output = Sources.of(spark, source).reopened(), output_folder(spark, output)
     ledger = Ledger(spark, output, "incident_mart_live_ledger", CurrentIncidents.KEY)
     mart = CurrentIncidents(mart_table(spark, output, "incident_mart_live"), ledger, sources, AddressBook(sources))
     return keep_current(mart, sources, year_until(year, run_date), files_per_batch)

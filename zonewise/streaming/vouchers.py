@@ -58,4 +58,5 @@ def stream_latest_award(
     sources, output = Sources.of(spark, source), output_folder(spark, output)
     table = StoredTable(spark, output, "latest_award", partition_by="id_range")
     ledger = Ledger(spark, output, "latest_award_ledger", CurrentAwards.KEY, ids_per_range)
-    return keep_current(CurrentAwards(table, ledger), sources, year_to_date(run_date), files_per_batch).drop("id_range")
+    awards = CurrentAwards(table, ledger, sources)
+    return keep_current(awards, sources, year_to_date(run_date), files_per_batch).drop("id_range")
