@@ -57,7 +57,7 @@ class CurrentChildcare(CurrentTable):
         return voucher_changes(delivered, AWARD_STATES + APPROVAL_STATES, *ALL_DAYS).drop("data_referencia")
 
     def _build(self, period: Period) -> DataFrame:
-        sources = self.sources.replacing(valecrechehistorico=self.ledger.table.read())
+        sources = self._addresses.sources().replacing(valecrechehistorico=self.ledger.table.read())
         return mart_rows(sources, period[1], self.ledger.ids_per_range)
 
     def _due_on(self, days: Period) -> list[DataFrame]:

@@ -16,6 +16,7 @@ from zonewise.operators.joins import find_hot_keys, lookup
 from zonewise.operators.partitioning import IDS_PER_RANGE
 from zonewise.plans.address_index import AddressIndex
 from zonewise.plans.addresses.grading import AddressBook, Grader, addresses_of
+from zonewise.plans.corrections import CorrectedAddresses
 from zonewise.plans.current import CurrentTable, Ledger, Step
 from zonewise.plans.incidents.mart import (
     BY_DAY,
@@ -32,6 +33,7 @@ from zonewise.plans.incidents.mart import (
 )
 from zonewise.sources.catalog import Source, Sources
 from zonewise.sources.deliveries import Deliveries, delivered_between
+from zonewise.sources.publishing import publish_partitions
 from zonewise.sources.tables import StoredTable
 from zonewise.workspace import output_folder
 
@@ -85,7 +87,7 @@ class CurrentIncidents(CurrentTable):
         in_period = on_days(self.MOMENT, *period)
         nearby = self.ledger.table.read(self.ledger.ranges_with(in_period))
         own_rows = nearby.where(in_period)
-        places = self._grader.correct_per_zone(addresses_of(own_rows, self._grader.sources))
+        places = self._grader.correct_per_zone(addresses_of(own_rows, self._addresses.sources()))
         incidents = self._incidents(nearby.where(in_period | F.isnull(self.MOMENT)))
         return placed_incidents(incidents, places, find_hot_keys(own_rows, "enderecoid"), *self._extra)
 
@@ -168,18 +170,22 @@ def incident_mart_backfill(
     run_date: date = RUN_DATE,
     months: Sequence[date] = LATE_MONTHS,
     first_load: date = date(2026, 8, 1),
+    publish_to: str | None = None,
 ) -> DataFrame:
     """Rebuild ``months`` of the stored mart after late data, and summarise the table by month and type.
 
     If no mart is stored yet, last year's and this year's is first built from what had been
-    delivered before ``first_load``.
+    delivered before ``first_load``. Corrected points stay corrected, and the mart's table in the
+    namespace ``publish_to`` is switched to the rebuilt months.
     """
     sources, table = Sources.of(spark, source), mart_table(spark, output_folder(spark, output))
+    sources = CorrectedAddresses(sources, table.output).sources()
     grader = grader_for(table, sources)
     if not table.exists():
         early = delivered_between(sources, CurrentIncidents.FACT_TABLES, None, first_load)
         table.replace(mart_rows(early, date(run_date.year - 1, 1, 1), run_date, grader))
     rebuild_months(table, grader, months, run_date)
+    publish_partitions(table, publish_to)
     return (
         table.read()
         .groupBy("mes_ano", "tipo_ocorrencia")

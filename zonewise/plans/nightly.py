@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 
 from zonewise.functions.calendar import RUN_DATE, year_to_date
 from zonewise.operators.partitioning import IDS_PER_RANGE
-from zonewise.plans.addresses.grading import AddressBook
 from zonewise.plans.childcare import mart as childcare
 from zonewise.plans.childcare.maintenance import CurrentChildcare
+from zonewise.plans.corrections import CorrectedAddresses
 from zonewise.plans.current import CurrentTable, Ledger
 from zonewise.plans.incidents import mart as incidents
 from zonewise.plans.incidents.maintenance import CurrentIncidents
 from zonewise.session import concurrently
 from zonewise.sources.catalog import Source, Sources
 from zonewise.sources.deliveries import Deliveries, delivered_between
+from zonewise.sources.publishing import publish_partitions
 from zonewise.sources.tables import StoredTable
 from zonewise.workspace import output_folder
 
@@ -85,6 +86,7 @@ def nightly_mart_update(
     run_dates: Sequence[date] = RUNS_ACROSS_NEW_YEAR,
     cutoff: date = date(2026, 2, 1),
     ids_per_range: int = IDS_PER_RANGE,
+    publish_to: str | None = None,
 ) -> DataFrame:
     """Keep the stored incident and childcare marts current for each of ``run_dates``, and report what each changed.
 
@@ -92,6 +94,8 @@ def nightly_mart_update(
     both marts equal a fresh build for that date. Rows enter when their day comes and leave when a later award or
     the new year does, with or without a delivery. Repeating a run changes nothing, and a stopped one resumes.
     A lookup table may be exported anew each night; only the records of the rows that differ are computed again.
+    Points that ``propagate_address_changes`` corrected in this ``output`` stay corrected. With ``publish_to``, the
+    marts are tables of that namespace too, in which a run switches only the partitions that it has changed.
 
     Several dates replay a history: rows with a ``datacarga`` from ``cutoff`` on are held back until the last.
     The result has the ``delta`` in stored rows for each run date, record, day, category and neighbourhood.
@@ -99,12 +103,13 @@ def nightly_mart_update(
     if not run_dates:
         raise ValueError("run_dates must name at least one day")
     sources, output = Sources.of(spark, source).reopened(), output_folder(spark, output)
-    addresses = AddressBook(sources)
+    addresses = CorrectedAddresses(sources, output)
 
     def update(kind: type[CurrentIncidents | CurrentChildcare], table: StoredTable, change: Sequence[str]) -> DataFrame:
         mart = kind(table, Ledger(spark, output, f"{table.name}_ledger", kind.KEY, ids_per_range), sources, addresses)
         log = ChangeLog(mart, change)
         run_nights(mart, log, sources, run_dates, cutoff)
+        publish_partitions(table, publish_to)
         return log.read(run_dates)
 
     changes = concurrently(

@@ -14,14 +14,15 @@ from zonewise.operators.partitioning import IDS_PER_RANGE
 from zonewise.operators.ranking import first_per_key
 from zonewise.operators.spatial_join import POINT
 from zonewise.plans.address_index import ADDRESS, WITH_ADDRESS, AddressIndex
-from zonewise.plans.addresses.grading import AddressBook
 from zonewise.plans.addresses.repair import repair_coordinates
 from zonewise.plans.boundaries.zones import BothLayers
 from zonewise.plans.childcare import mart as childcare
 from zonewise.plans.childcare.cohorts import COHORT_COLUMNS, with_region_name
+from zonewise.plans.corrections import CorrectedAddresses, moved_addresses
 from zonewise.plans.incidents.mart import MART_COLUMNS, grader_for, incident_mart, mart_table, with_address
 from zonewise.session import concurrently
 from zonewise.sources.catalog import Source, Sources
+from zonewise.sources.publishing import publish_partitions
 from zonewise.sources.tables import StoredTable
 from zonewise.workspace import materialize, output_folder
 
@@ -31,9 +32,7 @@ CHANGE_COLUMNS = {"id": "bigint", "latitude": "double", "longitude": "double"}
 def changed_addresses(changes: DataFrame, sources: Sources) -> DataFrame:
     """The cleaned addresses that ``changes`` name, at their new points. Of several for one id the least counts."""
     moves = first_per_key(conform(changes, CHANGE_COLUMNS, "the address changes"), ["id"], "latitude, longitude")
-    moves = materialize(moves)
-    known = AddressBook(sources).cleaned(moves.selectExpr("id AS enderecoid"))
-    return materialize(known.drop(*POINT).join(moves, "id"))
+    return materialize(moved_addresses(materialize(moves), sources))
 
 
 def _relocate(
@@ -78,6 +77,7 @@ def propagate_address_changes(
     run_date: date = RUN_DATE,
     changes: str | None = None,
     ids_per_range: int = IDS_PER_RANGE,
+    publish_to: str | None = None,
 ) -> DataFrame:
     """Move the records at corrected addresses in both stored marts, and list all rows with whether they moved.
 
@@ -85,10 +85,15 @@ def propagate_address_changes(
     finds. An index beside each mart leads from an address to its records, so only their partitions are read and
     rewritten. A mart or index that is not stored yet is built first, in ranges of ``ids_per_range`` children or
     addresses. Applying the same changes again writes nothing.
+
+    The changes are kept in ``corrected_points``, so that nightly updates and backfills of these marts place old and
+    new records there too, until the source itself moves the address. The marts' tables in the namespace
+    ``publish_to`` are switched to the rewritten partitions.
     """
     sources, output = Sources.of(spark, source), output_folder(spark, output)
     batch = spark.read.parquet(changes) if changes else repair_coordinates(spark, sources).where("repair != 'none'")
     places, place = changed_addresses(batch, sources), ("latitude", "longitude", "bairro")
+    CorrectedAddresses(sources, output, ids_per_range).record(places)
 
     def listed(table: StoredTable, *columns: str) -> DataFrame:
         marks = places.selectExpr(f"id AS {ADDRESS}", "true AS moved")
@@ -99,6 +104,7 @@ def propagate_address_changes(
         if not table.exists():
             incident_mart(spark, sources, output, run_date=run_date)
         relocate_incidents(AddressIndex(table, ids_per_range), places, sources)
+        publish_partitions(table, publish_to)
         return listed(table, "'incidents'", "atendimento_id", "data_ocorrencia", *place, "string(NULL)")
 
     def children() -> DataFrame:
@@ -106,6 +112,7 @@ def propagate_address_changes(
         if not table.exists():
             childcare.store_childcare_mart(sources, output, run_date, ids_per_range=ids_per_range)
         relocate_children(AddressIndex(table, ids_per_range), places, sources)
+        publish_partitions(table, publish_to)
         return listed(table, "situacao", "criancaid", "data_referencia", *place, "nucleo")
 
     both = DataFrame.union(*concurrently(spark, incidents, children))

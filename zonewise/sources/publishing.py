@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonewise.operators.columns import conform, ddl
 from zonewise.sources.files import Folder
+from zonewise.sources.tables import StoredTable
 from zonewise.workspace import observed
 
 log = logging.getLogger(__name__)
 
 _MARK = "zonewise.published"
+# The published name of a partition column that is private in its stored table.
+_PART = "part"
 
 
 class ForeignTableError(ValueError):
@@ -52,15 +55,46 @@ class CatalogTable:
         location = f"{self._versions.path}/{uuid4().hex}"
         counted, written = observed(conform(rows, columns, self.name), rows="count(*)")
         counted.write.parquet(location)
-        if kind == "TABLE" and self.read().dtypes == counted.dtypes:
+        if kind == "TABLE" and self._has_layout(counted.dtypes):
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {location!r}")
         else:
-            self._create(columns, location, kind)
+            self._exchange(_creation(self.name, columns, location), kind)
         self.spark.catalog.refreshTable(self.name)
         count = written.get["rows"]
         log.info("published %d rows as %s", count, self.name)
         return count
 
+    def follow(self, stored: StoredTable) -> list[str]:
+        """Make the table show a stored one from that table's own files, and return the partitions that changed.
+
+        No row is copied. Only partitions that lie elsewhere by now are switched, each in one step, so a record
+        that stays in its partition is never missing or doubled. The catalog itself tells what is left to do after
+        a stop. The partition column comes last, and a private one is named ``part``. Readers must not write to the
+        table, and ``stored`` must have one load in each partition, as it does unless it is appended to.
+        """
+        locations = stored.locations()
+        if not stored.partition_by or any(len(loads) > 1 for loads in locations.values()):
+            raise ValueError(f"{stored.path} must be partitioned, with one load in each partition")
+        wanted = {part: load for part, (load,) in locations.items()}
+        shown = dict(stored.read([]).dtypes)
+        by = stored.partition_by if shown.pop(stored.partition_by, None) else _PART
+        columns = shown | {by: dict(stored.read([], private=True).dtypes)[stored.partition_by]}
+
+        kind = self._kind()
+        if kind == "TABLE" and self._has_layout(list(columns.items()), by):
+            changed = _Partitions(self.spark, self.name, by).point_at(wanted)
+        else:
+            draft = f"{self.name}_draft_{uuid4().hex[:12]}"
+            try:
+                self.spark.sql(_creation(draft, columns, stored.path, by))
+                changed = _Partitions(self.spark, draft, by).point_at(wanted)
+                self._exchange(f"ALTER TABLE {draft} RENAME TO {self.name}", kind)
+            finally:
+                self.spark.sql(f"DROP TABLE IF EXISTS {draft}")
+        self.spark.catalog.refreshTable(self.name)
+        log.info("switched %d partitions of %s", len(changed), self.name)
+        return changed
+
     def superseded(self) -> list[str]:
         """The folders of earlier versions and failed writes, for a retention job to clear."""
         details = dict(row[:2] for row in self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect())
@@ -76,16 +110,60 @@ class CatalogTable:
             raise ForeignTableError(f"{self.name} was not published by zonewise; rename or drop it first")
         return "TABLE"
 
-    def _create(self, columns: Mapping[str, str], location: str, replaced: str | None) -> None:
+    def _has_layout(self, columns: list[tuple[str, str]], *partition_by: str) -> bool:
+        partitioned = tuple(column.name for column in self.spark.catalog.listColumns(self.name) if column.isPartition)
+        return (self.read().dtypes, partitioned) == (columns, partition_by)
+
+    def _exchange(self, statement: str, replaced: str | None) -> None:
+        """Run a statement that takes the name. If it fails, the table or view that had the name gets it back."""
         retired = f"{self.name}_retired_{uuid4().hex[:12]}"
         if replaced:
             self.spark.sql(f"ALTER {replaced} {self.name} RENAME TO {retired}")
         try:
-            definition = f"({ddl(columns)}) USING parquet LOCATION {location!r} TBLPROPERTIES ('{_MARK}' = 'true')"
-            self.spark.sql(f"CREATE TABLE {self.name} {definition}")
+            self.spark.sql(statement)
         except BaseException:
             if replaced:
                 self.spark.sql(f"ALTER {replaced} {retired} RENAME TO {self.name}")
             raise
         if replaced:
             self.spark.sql(f"DROP {replaced} {retired}")
+
+
+def publish_partitions(stored: StoredTable, namespace: str | None) -> None:
+    """Have the table of a stored table's name :meth:`~CatalogTable.follow` it, if there is a namespace to do so in."""
+    if namespace:
+        CatalogTable(stored.spark, namespace, stored.name).follow(stored)
+
+
+def _creation(name: str, columns: Mapping[str, str], location: str, partition_by: str | None = None) -> str:
+    layout = f"({ddl(columns)}) USING parquet" + (f" PARTITIONED BY ({partition_by})" if partition_by else "")
+    return f"CREATE TABLE {name} {layout} LOCATION {location!r} TBLPROPERTIES ('{_MARK}' = 'true')"
+
+
+class _Partitions:
+    """The partitions of an external table in the catalog. Dropping one leaves its files."""
+
+    def __init__(self, spark: SparkSession, table: str, column: str):
+        self._sql, self._table, self._column = spark.sql, table, column
+
+    def point_at(self, locations: Mapping[str, str]) -> list[str]:
+        """Make these the partitions and their folders, and return those that came, moved or went."""
+        listed = {row[0].partition("=")[2] for row in self._sql(f"SHOW PARTITIONS {self._table}").collect()}
+        new, gone = sorted(locations.keys() - listed), sorted(listed - locations.keys())
+        moved = [part for part in sorted(listed & locations.keys()) if not self._lies_in(part, locations[part])]
+        if new:
+            added = " ".join(f"{self._spec(part)} LOCATION {locations[part]!r}" for part in new)
+            self._sql(f"ALTER TABLE {self._table} ADD {added}")
+        for part in moved:
+            self._sql(f"ALTER TABLE {self._table} {self._spec(part)} SET LOCATION {locations[part]!r}")
+        if gone:
+            self._sql(f"ALTER TABLE {self._table} DROP {', '.join(map(self._spec, gone))}")
+        return sorted(new + moved + gone)
+
+    def _spec(self, part: str) -> str:
+        return f"PARTITION ({self._column} = {part!r})"
+
+    def _lies_in(self, part: str, location: str) -> bool:
+        # A load's own name is unique, whereas catalogs differ in how they spell the path to it.
+        details = self._sql(f"DESCRIBE EXTENDED {self._table} {self._spec(part)}").collect()
+        return next(row[1] for row in details if row[0] == "Location").endswith(location.rpartition("/")[2])

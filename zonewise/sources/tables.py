@@ -114,6 +114,10 @@ class StoredTable:
             sizes[_partition_of(folder)][folder] = size
         return sizes
 
+    def locations(self) -> dict[str, list[str]]:
+        """The full paths of the loads, by partition."""
+        return {part: [f"{self._loads.path}/{load}" for load in loads] for part, loads in self.load_sizes().items()}
+
     def stage(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         """Compute ``rows`` once, and tell which partitions they belong to."""
         staged, found = materialize_measuring(rows, partitions=f"collect_set(string({self.partition_by}))")
