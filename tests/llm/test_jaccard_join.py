@@ -1,14 +1,17 @@
 import random
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import by_id, edited, frame, odd_rows, prose, shingles_of, smallest_reachable
+from zonewise.llm import jaccard_join
 from zonewise.llm.inverted_index import InvertedIndex
 from zonewise.llm.jaccard_join import near_duplicate_classes
 from zonewise.llm.scratch import Scratch
+from zonewise.llm.signatures import Signatures, signature
 from zonewise.operators.components import connected_components
 from zonewise.sources.files import Folder
 from zonewise.workspace import shared_folder
@@ -32,6 +35,34 @@ def test_the_search_finds_exactly_the_similar_sets(sets, query, percent):
     assert found == [at for at, other in enumerate(sets) if 100 * len(query & other) >= percent * len(query | other)]
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 40), st.integers(1, 300)), min_size=1, max_size=12), st.integers(1, 100))
+def test_signatures_of_any_lengths_never_rule_out_a_similar_pair(stretches, percent):
+    hashes = np.random.default_rng(0).integers(-(2**63), 2**63, 340)
+    sets, places = [hashes[start : start + size] for start, size in stretches], np.arange(len(stretches))
+    signatures = Signatures(list(map(signature, sets)), np.array(list(map(len, sets))))
+    for host, own in enumerate(map(set, sets)):
+        similar = {at for at in range(host) if 100 * len(own & set(sets[at])) >= percent * len(own | set(sets[at]))}
+        assert similar <= set(signatures.may_link(places, places[[host]], places, percent)) <= set(range(host))
+
+
+def test_texts_of_stock_paragraphs_travel_only_to_shards_with_a_likely_partner(spark):
+    chance, paragraphs = random.Random(2), [prose(f"stock {number}", 20) for number in range(40)]
+    chosen = [chance.sample(paragraphs, 10) for _ in range(500)]
+    chosen += [[*own[:-1], chance.choice(paragraphs)] for own in chosen[:100]]
+    rows, search, travelled = list(enumerate(map(" ".join, chosen))), jaccard_join._search_abroad, []
+
+    def counted(sets, routes, shards, percent):
+        assert shards > 64
+        travelled.append(routes.count())
+        return search(sets, routes, shards, percent)
+
+    with patch.object(jaccard_join, "_search_abroad", counted):
+        classes = near_duplicate_classes(frame(spark, rows), shard_shingles=1200)
+    assert sorted(map(tuple, classes.collect())) == brute_force(rows)
+    assert 0 < sum(travelled) <= 120
+
+
 def test_odd_rows_a_large_group_and_the_exact_threshold(spark):
     base, line, edge = prose("base", 120), prose("line", 30), prose("edge", 14).split()
     rows = odd_rows()

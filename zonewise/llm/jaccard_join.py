@@ -7,6 +7,8 @@
 3. A set is then searched in every other shard that the prefix filter cannot rule out, except for sets
    that are in its class already. One scout for each class goes first. That unites a large group of near
    copies without all its members travelling, and no pair within a known class is ever compared.
+4. Before a set travels, its signature goes ahead, once to each wing of 64 shards. The shingles follow only to
+   shards with a signature near enough, so texts that merely share stock paragraphs stay where they are.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -23,6 +25,7 @@ from zonewise.llm.corpus import Corpus, group_count, map_documents, values_of
 from zonewise.llm.inverted_index import InvertedIndex
 from zonewise.llm.scratch import Scratch
 from zonewise.llm.sharing import shared_items
+from zonewise.llm.signatures import Signatures, signature
 from zonewise.llm.text import shingle_set
 from zonewise.operators.components import connected_components, relabel
 from zonewise.operators.joins import broadcast_if_small, lookup
@@ -30,7 +33,9 @@ from zonewise.workspace import materialize
 
 # What a set counts for in the size of a shard. The floor bounds the number of sets in it.
 _LOAD = "greatest(size(shingles), 100)"
-_PARTY_SIZE = 2000
+_PARTY_SIZE, _SIGNATURE_PARTY_SIZE = 2000, 8000
+# The shards of a wing are the bits of one long.
+_WING_SHARDS = 64
 _BYTES_PER_WORD = 6
 
 
@@ -57,8 +62,10 @@ def near_duplicate_classes(
         sets = scratch.table(_search_own_shard(dealt, percent))
         prefixes = scratch.table(_prefixes(sets, percent))
 
-        scouted = connected_components(_search_abroad(sets, _scout_routes(prefixes), shards, percent), scratch.table)
-        routes = _remaining_routes(scratch.table(_reweighed(relabel(prefixes, "component_id", scouted))))
+        routes = _routes(prefixes, _scout_requests(prefixes), shards, percent, scratch)
+        scouted = connected_components(_search_abroad(sets, routes, shards, percent), scratch.table)
+        prefixes = scratch.table(_reweighed(relabel(prefixes, "component_id", scouted)))
+        routes = _routes(prefixes, _remaining_requests(prefixes, percent), shards, percent, scratch)
         links = _search_abroad(relabel(sets, "component_id", scouted), routes, shards, percent)
         united = connected_components(links.union(scouted), scratch.table)
 
@@ -112,7 +119,7 @@ def _deal(sets: DataFrame, shard_shingles: int, scratch: Scratch) -> tuple[DataF
 
 
 def _search_own_shard(sets: DataFrame, percent: int) -> DataFrame:
-    """Add each set's class within its shard: ``component_id``, ``weight`` (its size) and its ``scout``.
+    """Add each set's ``signature`` and its class in the shard: ``component_id``, ``weight`` (its size), ``scout``.
 
     ``rank`` orders a shard's sets from the most typical down. A near copy is likeliest to link with
     the most typical text of its group, so searches try that first, and it serves as the scout.
@@ -127,10 +134,11 @@ def _search_own_shard(sets: DataFrame, percent: int) -> DataFrame:
             _unite(index, query, percent, labels[rank], labels, ranks < rank)
         _, heads, classes, weights = np.unique(labels, return_index=True, return_inverse=True, return_counts=True)
         found = {"rank": ranks, "component_id": labels, "weight": weights[classes], "scout": ids[heads][classes]}
-        return pa.table(dict(zip(shard.column_names, shard.columns)) | found)
+        signed = {"signature": pa.array(map(signature, queries), pa.binary())}
+        return pa.table(dict(zip(shard.column_names, shard.columns)) | found | signed)
 
     schema = "shard long, doc_id long, shingles array<long>, rank long, component_id long, weight long, scout long"
-    return sets.groupBy("shard").applyInArrow(search, schema)
+    return sets.groupBy("shard").applyInArrow(search, f"{schema}, signature binary")
 
 
 def _typical_first(sets: list[np.ndarray]) -> np.ndarray:
@@ -164,10 +172,12 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     rarest_first = crossing.groupBy("doc_id").agg(
         F.expr("sort_array(collect_list(struct(holders, shingle))).shingle AS crossing")
     )
-    described = sets.withColumn("needed", F.expr(f"(size(shingles) * {percent}L + 99) DIV 100")).drop("shingles")
+    sized = sets.withColumn("size", F.size("shingles")).drop("shingles")
+    described = sized.withColumn("needed", F.expr(f"(size * {percent}L + 99) DIV 100"))
     able = described.join(rarest_first, "doc_id").where("size(crossing) >= needed")
     prefix = "slice(crossing, 1, int(size(crossing) - needed + 1)) AS prefix"
-    return able.selectExpr("doc_id", "shard", "component_id", "weight", "scout", prefix)
+    own = ("doc_id", "shard", "component_id", "weight", "scout", "size", "signature")
+    return able.selectExpr(*own, "size(crossing) AS crossing", prefix)
 
 
 def _reweighed(prefixes: DataFrame) -> DataFrame:
@@ -177,8 +187,8 @@ def _reweighed(prefixes: DataFrame) -> DataFrame:
 
 def _entries(prefixes: DataFrame) -> DataFrame:
     """One row for each prefix shingle. Of two classes, the one of lower ``standing`` visits the other."""
-    standing = "struct(weight, component_id) AS standing"
-    return prefixes.selectExpr("doc_id", "shard", "scout", standing, "explode(prefix) AS shingle")
+    standing, placed = "struct(weight, component_id) AS standing", "posexplode(prefix) AS (place, shingle)"
+    return prefixes.selectExpr("doc_id", "shard", "scout", "size", "crossing", standing, placed)
 
 
 def _outsiders(entries: DataFrame) -> DataFrame:
@@ -187,18 +197,57 @@ def _outsiders(entries: DataFrame) -> DataFrame:
     return lookup(entries, tops, "shingle", "inner").where("standing < top.standing")
 
 
-def _scout_routes(prefixes: DataFrame) -> DataFrame:
-    """``doc_id, shard``: each class sends its scout to the foremost class of each of its prefix shingles."""
-    visits = _outsiders(_entries(prefixes).drop("doc_id").distinct()).where("top.shard != shard")
-    return visits.selectExpr("scout AS doc_id", "top.shard").distinct()
+def _as_wing(shard: str) -> tuple[str, str]:
+    """A shard as its ``wing`` and its bit among that wing's ``hosts``."""
+    return f"{shard} DIV {_WING_SHARDS} AS wing", f"shiftleft(1L, int({shard} % {_WING_SHARDS})) AS hosts"
 
 
-def _remaining_routes(prefixes: DataFrame) -> DataFrame:
-    """``doc_id, shard``: each set visits every shard where a class of higher standing shares a prefix shingle."""
-    entries = _entries(prefixes)
-    hosts = entries.groupBy("shingle", F.col("shard").alias("host")).agg(F.max("standing").alias("highest"))
-    visits = lookup(_outsiders(entries), hosts, "shingle", "inner").where("standing < highest AND host != shard")
-    return visits.selectExpr("doc_id", "host AS shard").distinct()
+def _scout_requests(prefixes: DataFrame) -> DataFrame:
+    """``doc_id, wing, hosts``: each class's scout asks for the foremost class of each of its prefix shingles."""
+    entries = _entries(prefixes).select("shard", "scout", "standing", "shingle").distinct()
+    return _outsiders(entries).where("top.shard != shard").selectExpr("scout AS doc_id", *_as_wing("top.shard"))
+
+
+def _remaining_requests(prefixes: DataFrame, percent: int) -> DataFrame:
+    """``doc_id, wing, hosts``: each set asks for every shard where a class of higher standing may link with it.
+
+    Two sets overlap in no more shingles than either has from their first common one on. That limits the size of a
+    partner whose first common shingle is at a given place to ``largest``, which is the length and position filter.
+    """
+    largest = f"(crossing - place) * {100 + percent}L DIV {percent} - size AS largest"
+    entries = _entries(prefixes).selectExpr("*", largest)
+    wings = entries.selectExpr("*", *_as_wing("shard")).groupBy("shingle", "wing").agg(
+        F.bit_or("hosts").alias("hosts"),
+        F.max("standing").alias("highest"),
+        F.min("size").alias("smallest_host"),
+        F.max("largest").alias("largest_guest"),
+    )
+    met = lookup(_outsiders(entries), wings, "shingle", "inner")
+    fitting = met.where("standing < highest AND smallest_host <= largest AND size <= largest_guest")
+    return fitting.select("doc_id", "wing", "hosts")
+
+
+def _routes(prefixes: DataFrame, requests: DataFrame, shards: int, percent: int, scratch: Scratch) -> DataFrame:
+    """``doc_id, shard``: the requested visits to other shards that the signatures there do not rule out."""
+
+    def screen(rows: pa.Table) -> pa.Table:
+        ids, homes, guest = (rows[name].to_numpy() for name in ("doc_id", "shard", "guest"))
+        asked_for = rows["hosts"].fill_null(0).to_numpy()
+        classes = np.column_stack([rows["weight"].to_numpy(), rows["component_id"].to_numpy()])
+        standings = np.unique(classes, axis=0, return_inverse=True)[1].ravel()
+        signatures, found = Signatures(values_of(rows["signature"]), rows["size"].to_numpy()), []
+        for shard in np.unique(homes[~guest]):
+            guests = np.flatnonzero((asked_for >> (shard % _WING_SHARDS)) & 1 & (homes != shard))
+            able = signatures.may_link(guests, np.flatnonzero(~guest & (homes == shard)), standings, percent)
+            found.append(pa.table({"doc_id": ids[able], "shard": np.full(len(able), shard)}))
+        return pa.concat_tables(found)
+
+    visits = scratch.table(requests.groupBy("doc_id", "wing").agg(F.bit_or("hosts").alias("hosts")))
+    residents = prefixes.selectExpr(
+        _as_wing("shard")[0], "shard", "doc_id", "weight", "component_id", "size", "signature"
+    )
+    parties = _in_parties(residents, visits, "wing", shards, _SIGNATURE_PARTY_SIZE)
+    return scratch.table(parties.applyInArrow(screen, "doc_id long, shard long"))
 
 
 def _search_abroad(sets: DataFrame, routes: DataFrame, shards: int, percent: int) -> DataFrame:
@@ -214,12 +263,15 @@ def _search_abroad(sets: DataFrame, routes: DataFrame, shards: int, percent: int
             _unite(index, shingles[guest], percent, labels[guest], labels, np.ones(hosts, bool))
         return pa.table({"node": before, "root": labels}).filter(labels != before)
 
-    # A shard with many visitors receives them in parties, each of which gets its own copy of the shard.
-    parties = routes.groupBy("shard").agg(F.expr(f"ceil(count(*) / {_PARTY_SIZE}) AS parties"))
-    parties = broadcast_if_small(parties, 64 * shards)
     residents = sets.select("shard", "doc_id", "rank", "component_id", "shingles")
-    hosts = residents.join(parties, "shard").selectExpr("*", "explode(sequence(0L, parties - 1)) AS party")
-    visits = routes.join(parties, "shard").selectExpr("*", "pmod(xxhash64(doc_id), parties) AS party")
-    guests = residents.drop("shard").join(visits, "doc_id")
-    gathered = hosts.withColumn("guest", F.lit(False)).unionByName(guests.withColumn("guest", F.lit(True)))
-    return gathered.groupBy("shard", "party").applyInArrow(search, "node long, root long")
+    return _in_parties(residents, routes, "shard", shards, _PARTY_SIZE).applyInArrow(search, "node long, root long")
+
+
+def _in_parties(residents: DataFrame, visits: DataFrame, home: str, homes: int, party_size: int) -> GroupedData:
+    """Each visited ``home`` with its visitors, marked as ``guest``. Many come in parties, each to a copy of it."""
+    parties = visits.groupBy(home).agg(F.expr(f"ceil(count(*) / {party_size}) AS parties"))
+    parties = broadcast_if_small(parties, 64 * homes)
+    hosts = residents.join(parties, home).selectExpr("*", "explode(sequence(0L, parties - 1)) AS party")
+    dealt = visits.join(parties, home).selectExpr("*", "pmod(xxhash64(doc_id), parties) AS party")
+    guests = residents.drop(home).join(dealt, "doc_id").withColumn("guest", F.lit(True))
+    return hosts.withColumn("guest", F.lit(False)).unionByName(guests, allowMissingColumns=True).groupBy(home, "party")
