@@ -8,6 +8,8 @@ import pytest
 
 from tests.support.archives import FIELDS, archive, box, bundled, shapes_only
 from tests.support.tables import Sample, assert_same_rows, configured, rows_of
+from zonewise.operators.overlay import sampled_strip_layout
+from zonewise.plans.boundaries import loading, topology
 from zonewise.plans.boundaries.loading import LAYERS, RejectedArchiveError, load_neighbourhood_boundaries
 from zonewise.plans.refresh import full_refresh
 from zonewise.session import concurrently
@@ -86,6 +88,58 @@ def test_a_fault_in_one_piece_rejects_the_archive_as_it_would_whole(spark, city,
     assert {row["caminho"] for row in archives} - set(split[1]["caminho"].to_pylist()) == {"sound", "two sound"}
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        loading.validate_boundary_archives,
+        loading.reproject_boundary_vertices,
+        topology.boundary_ring_faults,
+        topology.boundary_adjacency,
+        topology.boundary_overlaps,
+        topology.simplify_boundaries,
+    ],
+)
+def test_checks_of_boundaries_find_the_same_in_archives_that_are_cut_up(spark, city, job):
+    found, expected = concurrently(
+        spark, lambda: job(spark, city.path, split_bytes=3000), lambda: job(spark, city.path).toArrow()
+    )
+    assert len(expected)
+    assert_same_rows(found, expected)
+
+
+def test_a_file_too_large_for_a_row_is_validated_and_repaired(spark, tmp_path):
+    overlapping = [({}, [box(n / 1024, 0, (n + 1.25) / 1024, 1 / 1024)]) for n in range(200)]
+    large, folder = archive("large", overlapping), tmp_path / "zips"
+    folder.mkdir()
+    (folder / "large.zip").write_bytes(large["conteudo"])
+    source = Sample.of(tmp_path / "in", arquivo_limites=[large]).path
+
+    def areas(source, **options):
+        repaired = topology.repair_boundary_coverage(spark, source, points_per_strip=200, **options)
+        return [area for row in rows_of(repaired.drop("caminho", "geometry_wkt")) for area in row]
+
+    def grades(layer):
+        return rows_of(loading.validate_boundary_archives(spark, "", str(folder), 2000, layer).drop("caminho"))
+
+    with configured(spark, {"spark.sql.sources.binaryFile.maxLength": "2000"}):
+        assert grades("bairros") == grades(None) == [("ok", None, 200)]
+        assert grades("regionais") == [("missing_column", "cod_leg,nome_leg", None)]
+        split, whole = concurrently(
+            spark,
+            lambda: areas("", archive_folder=str(folder), split_bytes=2000),
+            lambda: areas(source, archive_tables=["arquivo_limites"]),
+        )
+    assert len(whole) == 5 * 200 and sum(whole[2::5]) > 0
+    assert split == pytest.approx(whole, rel=1e-6)
+
+
+def test_sampled_cuts_give_even_strips_in_a_lopsided_layer(spark):
+    points = "transform(sequence(1, 100), n -> named_struct('x', pow(100 * id + n, 4))) AS points"
+    (cuts,) = spark.range(200).selectExpr("id", points).agg(sampled_strip_layout("points", "id", 1000)).first()
+    ends = [0, *(round(cut**0.25) for cut in cuts), 20_000]
+    assert len(cuts) < 25 and all(0 <= east - west < 1700 for west, east in zip(ends, ends[1:]))
+
+
 def assert_same_dimensions(spark, output, expected_output):
     for layer in LAYERS:
         found, expected = (StoredTable(spark, folder, layer.table).read() for folder in (output, expected_output))

@@ -19,6 +19,9 @@ from zonewise.sources.tables import NAMESPACE_SETTING
 
 _HELP = {
     "output": "folder for the job's stored tables; default: a new one under spark.checkpoint.dir",
+    "archive_folder": "folder of zipped shapefiles to read instead of the delivered archives",
+    "split_bytes": "size above which many tasks unpack an archive; default: 16 MB for files, none for deliveries",
+    "publish_to": "catalog namespace in which the results become plain tables",
     "year": "the year to report on; default: that of the run date",
     "run_date": "the last day to report on, as YYYY-MM-DD or 'today'; default: %(default)s",
 }

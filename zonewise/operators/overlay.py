@@ -21,6 +21,7 @@ from zonewise.operators.edges import EDGE, ring_edges
 from zonewise.workspace import materialize
 
 POINTS_PER_STRIP = 2000
+_SAMPLES_PER_STRIP = 32
 NOBODY = 0
 
 _FAR = 1e30
@@ -60,6 +61,17 @@ def strip_layout(points: str, points_per_strip: int = POINTS_PER_STRIP) -> Colum
     return F.expr(f"array_distinct(filter(sort_array({points}.x), {every_nth}))")
 
 
+def sampled_strip_layout(points: str, row: str, points_per_strip: int = POINTS_PER_STRIP) -> Column:
+    """Like :func:`strip_layout`, as an aggregate over rows that each hold some of a layer's ``points``.
+
+    The cuts are quantiles of a few dozen points for each strip, drawn by a hash of ``row`` and their place in it.
+    So strips hold about ``points_per_strip`` vertices, and no task sees all of the layer.
+    """
+    samples = min(_SAMPLES_PER_STRIP, points_per_strip)
+    drawn = f"filter({points}, (point, place) -> pmod(xxhash64({row}, place), {points_per_strip}) < {samples})"
+    return strip_layout(f"flatten(collect_list(IF(size({drawn}) > 0, {drawn}, NULL)))", samples)
+
+
 def shared_areas(shapes: DataFrame, layer: str) -> DataFrame:
     """The ``area`` common to ``shape_a <= shape_b``, for pairs that overlap and for each shape with itself.
 

@@ -96,9 +96,52 @@ def delivered(sources: Sources, layer: Layer | None = None) -> DataFrame:
     return spread(archives.where(F.col("camada") == layer.name) if layer else archives, "caminho")
 
 
-def delivered_records(sources: Sources, layer: Layer | None = None) -> DataFrame:
-    """The records of all accepted archives, in their files' own coordinates."""
-    return archive_records(grade_archives(delivered(sources, layer))).where("record IS NOT NULL")
+@dataclass(frozen=True)
+class Archives:
+    """The ``small`` archives, which one task each unpacks, and the stored records of any that were ``split``."""
+
+    small: DataFrame
+    split: DataFrame | None = None
+
+    @classmethod
+    def find(
+        cls, sources: Sources, layer: Layer | None = None, folder: str | None = None, split_bytes: int | None = None
+    ) -> Archives:
+        """The delivered archives, or the zip files below ``folder``, of one layer or of any.
+
+        Those of more than ``split_bytes`` are loaded by many tasks. For files that is 16 MB unless given.
+        """
+        if not folder:
+            return cls.in_table(delivered(sources, layer), split_bytes)
+        split_bytes, name = split_bytes or SPLIT_BYTES, layer.name if layer else ""
+        return cls.by_size(*read_archive_folder(sources.spark, folder, name, split_bytes), split_bytes)
+
+    @classmethod
+    def in_table(cls, archives: DataFrame, split_bytes: int | None) -> Archives:
+        """The archives of a table, of which those over ``split_bytes``, if given, are cut up."""
+        if not split_bytes:
+            return cls(archives)
+        is_large = F.octet_length("conteudo") > split_bytes
+        return cls.by_size(archives.where(~is_large.eqNullSafe(True)), archives.where(is_large), split_bytes)
+
+    @classmethod
+    def by_size(cls, small: DataFrame, large: DataFrame, split_bytes: int) -> Archives:
+        """Leave the ``small`` archives whole, and cut the ``large`` ones up."""
+        if large.isEmpty():
+            return cls(small)
+        return cls(small, records_by_piece(large, _REQUIRED_FIELDS, min(split_bytes, PIECE_BYTES)))
+
+    def records(self) -> DataFrame:
+        """The graded records of them all."""
+        records = archive_records(grade_archives(self.small))
+        return records if self.split is None else records.unionByName(self.split)
+
+
+def delivered_records(
+    sources: Sources, layer: Layer | None = None, folder: str | None = None, split_bytes: int | None = None
+) -> DataFrame:
+    """The records of the accepted archives that :meth:`Archives.find` finds, in their files' own coordinates."""
+    return Archives.find(sources, layer, folder, split_bytes).records().where("record IS NOT NULL")
 
 
 def layer_features(records: DataFrame, layer: Layer) -> DataFrame:
@@ -140,7 +183,7 @@ def city_records(
     if folder:
         split_bytes = split_bytes or SPLIT_BYTES
         files = [_city_file(sources.spark, folder, layer, split_bytes) for layer in layers]
-        graded = records_of(*(reduce(DataFrame.union, of_size) for of_size in zip(*files)), split_bytes)
+        graded = Archives.by_size(*(reduce(DataFrame.union, of_size) for of_size in zip(*files)), split_bytes).records()
     else:
         archives = sources.read("arquivo_limites", "caminho", "camada", "conteudo")
         graded = graded_records(archives.where(F.col("caminho").isin(paths)), split_bytes)
@@ -161,18 +204,7 @@ def _city_file(spark: SparkSession, folder: str, layer: Layer, split_bytes: int)
 
 def graded_records(archives: DataFrame, split_bytes: int | None = None) -> DataFrame:
     """The graded records of a table of archives, of which those over ``split_bytes``, if given, are first cut up."""
-    if not split_bytes:
-        return archive_records(grade_archives(archives))
-    is_large = F.octet_length("conteudo") > split_bytes
-    return records_of(archives.where(~is_large.eqNullSafe(True)), archives.where(is_large), split_bytes)
-
-
-def records_of(small: DataFrame, large: DataFrame, split_bytes: int) -> DataFrame:
-    """The graded records of archives that are each unpacked by one task, and of those that are first cut up."""
-    records = archive_records(grade_archives(small))
-    if large.isEmpty():
-        return records
-    return records.unionByName(records_by_piece(large, _REQUIRED_FIELDS, min(split_bytes, PIECE_BYTES)))
+    return Archives.in_table(archives, split_bytes).records()
 
 
 def load_boundaries(records: DataFrame, layer: Layer, output: str, strict: bool = False) -> int:
@@ -196,12 +228,7 @@ def _load(
     sources: Sources, layer: Layer, output: str | None, folder: str | None, strict: bool, split_bytes: int | None
 ) -> DataFrame:
     spark, output = sources.spark, output_folder(sources.spark, output)
-    if folder:
-        split_bytes = split_bytes or SPLIT_BYTES
-        records = records_of(*read_archive_folder(spark, folder, layer.name, split_bytes), split_bytes)
-    else:
-        records = graded_records(delivered(sources, layer), split_bytes)
-    load_boundaries(records, layer, output, strict)
+    load_boundaries(Archives.find(sources, layer, folder, split_bytes).records(), layer, output, strict)
     return StoredTable(spark, output, layer.table).read()
 
 
@@ -235,16 +262,35 @@ def load_region_boundaries(
     return _load(Sources.of(spark, source), REGION_LAYER, output, archive_folder, strict, split_bytes)
 
 
-def validate_boundary_archives(spark: SparkSession, source: Source) -> DataFrame:
-    """Whether each delivered archive can be loaded, and if not, why."""
-    graded = grade_archives(delivered(Sources.of(spark, source)), with_shapes=False)
-    return graded.selectExpr("caminho", "status", _MISSING_COLUMNS, f"IF({IS_ACCEPTED}, size(shapes), NULL) AS records")
-
+def validate_boundary_archives(
+    spark: SparkSession,
+    source: Source,
+    archive_folder: str | None = None,
+    split_bytes: int | None = None,
+    layer: str | None = None,
+) -> DataFrame:
+    """Whether each delivered archive, or each zip file in ``archive_folder``, can be loaded, and if not, why.
 
-def reproject_boundary_vertices(spark: SparkSession, source: Source) -> DataFrame:
+    ``layer`` is ``bairros`` or ``regionais``. It chooses among deliveries, and tells which fields files must have;
+    without it they need only those of both layers. An archive over ``split_bytes`` is checked by many tasks.
+    """
+    layers = {None: None} | {known.name: known for known in LAYERS}
+    if layer not in layers:
+        raise ValueError(f"no such layer: {layer}")
+    archives = Archives.find(Sources.of(spark, source), layers[layer], archive_folder, split_bytes)
+    grade = ("caminho", "status", "missing")
+    graded = grade_archives(archives.small, with_shapes=False).selectExpr(*grade, "size(shapes) AS records")
+    if archives.split is not None:
+        graded = graded.union(archives.split.groupBy(*grade).agg(F.expr("int(count(record))")))
+    return graded.selectExpr("caminho", "status", _MISSING_COLUMNS, f"IF({IS_ACCEPTED}, records, NULL) AS records")
+
+
+def reproject_boundary_vertices(
+    spark: SparkSession, source: Source, archive_folder: str | None = None, split_bytes: int | None = None
+) -> DataFrame:
     """Every stored point of the delivered boundaries in longitude and latitude, numbered in file order."""
     return (
-        reproject(delivered_records(Sources.of(spark, source)))
+        reproject(delivered_records(Sources.of(spark, source), None, archive_folder, split_bytes))
         .selectExpr("caminho", "record", "posexplode_outer(rings) AS (ring, points)")
         .selectExpr("caminho", "record", "ring", "posexplode(points) AS (vertex, point)")
         .selectExpr(

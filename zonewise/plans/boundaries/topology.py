@@ -1,4 +1,8 @@
-"""Checking, thinning and repairing the shapes of delivered boundary layers. Each archive is one layer."""
+"""Checking, thinning and repairing the shapes of delivered boundary layers. Each archive is one layer.
+
+Every job can read the zip files in an ``archive_folder`` instead, and has an archive of more than ``split_bytes``
+unpacked by many tasks. No row then holds a whole layer.
+"""
 
 from __future__ import annotations
 
@@ -11,12 +15,20 @@ from pyspark.sql import functions as F
 from zonewise.functions.geometry import to_wkt, vertex_count
 from zonewise.operators.edges import ring_edges, self_crossings, shared_edges
 from zonewise.operators.gaps import close_slivers
+from zonewise.operators.joins import find_hot_keys, lookup
 from zonewise.operators.outlines import trace_outlines
-from zonewise.operators.overlay import POINTS_PER_STRIP, even_odd_area, overlay, shared_areas, strip_layout
+from zonewise.operators.overlay import (
+    POINTS_PER_STRIP,
+    even_odd_area,
+    overlay,
+    sampled_strip_layout,
+    shared_areas,
+    strip_layout,
+)
 from zonewise.operators.simplify import simplify_layers
 from zonewise.plans.boundaries.loading import (
     NEIGHBOURHOOD_LAYER,
-    delivered,
+    Archives,
     delivered_records,
     grade_archives,
     layer_features,
@@ -32,9 +44,12 @@ _METRES_PER_DEGREE = 111_195
 _LEAST_AREA_M2 = 0.01
 
 
-def boundary_ring_faults(spark: SparkSession, source: Source) -> DataFrame:
+def boundary_ring_faults(
+    spark: SparkSession, source: Source, archive_folder: str | None = None, split_bytes: int | None = None
+) -> DataFrame:
     """The delivered records whose shape is missing, or has repeated points, broken rings or self-crossing rings."""
-    records = checkpoint(delivered_records(Sources.of(spark, source)).select(*RECORD, "rings"))
+    records = delivered_records(Sources.of(spark, source), None, archive_folder, split_bytes)
+    records = checkpoint(records.select(*RECORD, "rings"))
     rings = records.selectExpr(*RECORD, "posexplode_outer(rings) AS (ring_number, ring)")
     plain_faults = rings.selectExpr(
         *RECORD,
@@ -56,23 +71,44 @@ def boundary_ring_faults(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def boundary_adjacency(spark: SparkSession, source: Source) -> DataFrame:
+def boundary_adjacency(
+    spark: SparkSession, source: Source, archive_folder: str | None = None, split_bytes: int | None = None
+) -> DataFrame:
     """The pairs of records in a layer that have an edge in common, and how many."""
-    rings = delivered_records(Sources.of(spark, source)).selectExpr(*RECORD, "explode_outer(rings) AS ring")
+    records = delivered_records(Sources.of(spark, source), None, archive_folder, split_bytes)
+    rings = records.selectExpr(*RECORD, "explode_outer(rings) AS ring")
     pairs = shared_edges(ring_edges(rings, close=False), ["caminho"], "record")
     return pairs.withColumnsRenamed({"zone_a": "record_a", "zone_b": "record_b"})
 
 
-def _shapes_in_strips(archives: DataFrame, points_per_strip: int) -> DataFrame:
-    laid_out = archives.withColumn("layout", strip_layout("flatten(flatten(shapes))", points_per_strip))
-    return archive_records(laid_out).where("record IS NOT NULL").withColumnRenamed("record", "shape")
+def _shapes_in_strips(archives: Archives, points_per_strip: int) -> DataFrame:
+    """Each record as a ``shape``, with its layer's strip ``layout`` and the ``middle_y`` of the layer's extent."""
+    points = "flatten(flatten(shapes))"
+    middle = F.expr(f"(array_min({points}.y) + array_max({points}.y)) / 2")
+    described = {"layout": strip_layout(points, points_per_strip), "middle_y": middle}
+    records = archive_records(grade_archives(archives.small).withColumns(described))
+    if (split := archives.split) is not None:
+        layers = split.groupBy("caminho").agg(
+            sampled_strip_layout("flatten(rings)", "record", points_per_strip).alias("layout"),
+            F.expr("(min(array_min(flatten(rings).y)) + max(array_max(flatten(rings).y))) / 2 AS middle_y"),
+        )
+        # Rows are salted by their hash, which a map does not have.
+        laid_out = lookup(split.drop("attributes"), layers, "caminho", "inner", find_hot_keys(split, "caminho"))
+        records = records.drop("attributes").unionByName(laid_out)
+    return records.where("record IS NOT NULL").withColumnRenamed("record", "shape")
 
 
 def boundary_overlaps(
-    spark: SparkSession, source: Source, min_share: float = 0.001, points_per_strip: int = POINTS_PER_STRIP
+    spark: SparkSession,
+    source: Source,
+    min_share: float = 0.001,
+    points_per_strip: int = POINTS_PER_STRIP,
+    archive_folder: str | None = None,
+    split_bytes: int | None = None,
 ) -> DataFrame:
     """The pairs of records in a layer that overlap, by share of the smaller one. Overlaps double mart rows."""
-    shapes = _shapes_in_strips(grade_archives(delivered(Sources.of(spark, source))), points_per_strip)
+    archives = Archives.find(Sources.of(spark, source), None, archive_folder, split_bytes)
+    shapes = _shapes_in_strips(archives, points_per_strip)
     areas = shared_areas(shapes.select("caminho", "shape", "rings", "layout"), "caminho")
     # Filed under each of its two shapes, a pair lies beside that shape's own area.
     own_area = "max(IF(shape_a = shape_b, area, NULL)) OVER (PARTITION BY caminho, shape)"
@@ -85,9 +121,16 @@ def boundary_overlaps(
     )
 
 
-def simplify_boundaries(spark: SparkSession, source: Source, tolerance: float = 0.0003) -> DataFrame:
+def simplify_boundaries(
+    spark: SparkSession,
+    source: Source,
+    tolerance: float = 0.0003,
+    archive_folder: str | None = None,
+    split_bytes: int | None = None,
+) -> DataFrame:
     """Neighbourhood outlines thinned to ``tolerance`` degrees for display, without gaps between neighbours."""
-    features = layer_features(delivered_records(Sources.of(spark, source), NEIGHBOURHOOD_LAYER), NEIGHBOURHOOD_LAYER)
+    records = delivered_records(Sources.of(spark, source), NEIGHBOURHOOD_LAYER, archive_folder, split_bytes)
+    features = layer_features(records, NEIGHBOURHOOD_LAYER)
     shapes = checkpoint(features.select(*RECORD, "geometry")).where("geometry IS NOT NULL")
     return simplify_layers(shapes, *RECORD, tolerance).select(
         *RECORD,
@@ -97,13 +140,13 @@ def simplify_boundaries(spark: SparkSession, source: Source, tolerance: float =
     )
 
 
-def _with_units(archives: DataFrame) -> DataFrame:
+def _with_units(shapes: DataFrame) -> DataFrame:
     """Add the metres in a unit of each archive's plane, and the decimals that give a hundredth of a millimetre."""
-    in_degrees, ys = "crs.central_meridian IS NULL", "flatten(flatten(shapes)).y"
-    return archives.selectExpr(
+    in_degrees = "crs.central_meridian IS NULL"
+    return shapes.selectExpr(
         "*",
         f"IF({in_degrees}, {_METRES_PER_DEGREE}D, 1D) AS y_metres",
-        f"IF({in_degrees}, y_metres * cos(radians((array_min({ys}) + array_max({ys})) / 2)), 1D) AS x_metres",
+        f"IF({in_degrees}, y_metres * cos(radians(middle_y)), 1D) AS x_metres",
         f"IF({in_degrees}, 10, 5) AS decimals",
     )
 
@@ -114,6 +157,8 @@ def repair_boundary_coverage(
     sliver_width_m: float = 2.0,
     points_per_strip: int = POINTS_PER_STRIP,
     archive_tables: Sequence[str] = ("arquivo_limites", "arquivo_tracado"),
+    archive_folder: str | None = None,
+    split_bytes: int | None = None,
 ) -> DataFrame:
     """Every delivered or hand-traced record redrawn so that no point of its layer lies in two.
 
@@ -124,11 +169,13 @@ def repair_boundary_coverage(
     ``geometry_wkt`` is in longitude and latitude, and null for a record that is left without any ground.
     """
     sources = Sources.of(spark, source)
-    tables = (sources.read(table, "caminho", "camada", "conteudo") for table in archive_tables)
-    archives = grade_archives(delivered(sources.replacing(arquivo_limites=reduce(DataFrame.union, tables))))
+    if not archive_folder:
+        tables = (sources.read(table, "caminho", "camada", "conteudo") for table in archive_tables)
+        sources = sources.replacing(arquivo_limites=reduce(DataFrame.union, tables))
+    archives = Archives.find(sources, None, archive_folder, split_bytes)
     key, plane = ["caminho", "shape"], ["rings", "layout", "x_metres", "y_metres", "decimals"]
     own_area = (even_odd_area("rings") * F.col("x_metres") * F.col("y_metres")).alias("before")
-    drawn = _shapes_in_strips(_with_units(archives), points_per_strip)
+    drawn = _with_units(_shapes_in_strips(archives, points_per_strip))
     shapes = checkpoint(drawn.select(*key, *plane, "crs", own_area))
     # Single precision lets equal shapes tie despite rounding.
     layers = overlay(shapes.selectExpr(*key, *plane, "float(before) AS precedence"), "caminho")
