@@ -42,6 +42,15 @@ def test_permutations_and_footrule_by_their_definitions():
     ]
 
 
+def test_equally_near_pivots_keep_their_order_and_long_footrules_do_not_overflow():
+    pivots = Pivots(to_lists(np.vstack([np.eye(40), -np.eye(40)])), 80)
+    assert pivots.permutations(to_lists(np.eye(40)[[7]]), 80).tolist() == [
+        [7, *(pivot for pivot in range(80) if pivot not in (7, 47)), 47]
+    ]
+    backwards = np.arange(30_000, dtype=np.int16)[::-1, None]
+    assert footrule(np.arange(32)[None], backwards).item() == sum(29_999 - 2 * place for place in range(32))
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_recall_on_the_sample_embeddings(spark, scale):
     table = pq.read_table(f"{sample_folder(scale)}/embeddings.parquet").sort_by("vec_id")

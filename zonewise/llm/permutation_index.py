@@ -29,8 +29,8 @@ from zonewise.llm.pivots import Pivots, footrule
 from zonewise.llm.scratch import Scratch
 from zonewise.llm.text import run_starts
 from zonewise.llm.vectors import IS_FINITE, IS_NOT_ZERO, longest, to_lists, to_matrix
-from zonewise.operators.joins import lookup
-from zonewise.operators.ranking import first_per_key, top_per_key
+from zonewise.operators.joins import broadcast_if_small, lookup
+from zonewise.operators.ranking import top_per_key
 
 log = logging.getLogger(__name__)
 
@@ -78,7 +78,7 @@ class PermutationIndex:
         if not 1 <= postings <= prefix or not 1 <= most_pivots < 2**15:
             raise ValueError("postings must lie in 1..prefix, and most_pivots in 1..32767")
         with Scratch(embeddings.sparkSession) as scratch:
-            vectors, rows = scratch.measured(_usable(embeddings), "count(*)")
+            vectors, rows = _usable(embeddings, scratch)
             wanted = min(most_pivots, max(_LEAST_PIVOTS, 4 * math.isqrt(rows)))
             drawn = vectors.where(f"pmod(xxhash64(vec_id), {rows + 1}) < {3 * wanted}")
             pivots = Pivots(drawn.orderBy(F.xxhash64("vec_id")).limit(2 * wanted).toArrow()["embedding"], wanted)
@@ -109,7 +109,7 @@ class PermutationIndex:
             raise ValueError("count and trial_queries must be positive, and recall lie above 0 and up to 1")
         spark, sought = self.entries.sparkSession, count + 1
         with Scratch(spark) as scratch:
-            asked, rows = scratch.measured(_usable(queries), "count(*)")
+            asked, rows = _usable(queries, scratch)
             if not rows or not len(self.pivots):
                 return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
             distinct = scratch.table(asked.groupBy("embedding").agg(F.min("vec_id").alias("query")))
@@ -150,7 +150,7 @@ class PermutationIndex:
         visits = scratch.table(routed).selectExpr("query", "embedding", "explode(volumes) AS volume")
 
         # Ties go to the smaller id, so no query can find a later copy of a vector that has ``count`` earlier ones.
-        findable = top_per_key(self.entries, ["embedding"], "vec_id", count).drop("position")
+        findable = _at_most(count, self.entries, "embedding", "vec_id", scratch)[0]
         homes = f"explode(array_distinct(transform(slice(permutation, 1, {self.postings}), p -> p % {volumes})))"
         posted = findable.selectExpr("*", f"{homes} AS volume")
 
@@ -170,10 +170,27 @@ class PermutationIndex:
         return shelves.cogroup(readers).applyInArrow(lambda held, asking: reader.load().search(held, asking), _FOUND)
 
 
-def _usable(embeddings: DataFrame) -> DataFrame:
+def _usable(embeddings: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
+    """The vectors that take part, one for each id, and their number."""
     given = embeddings.select(F.col("vec_id").cast("long"), "embedding")
-    usable = given.where(f"vec_id IS NOT NULL AND {IS_FINITE} AND {IS_NOT_ZERO}")
-    return first_per_key(usable, ["vec_id"], "embedding DESC")
+    usable, rows = scratch.measured(given.where(f"vec_id IS NOT NULL AND {IS_FINITE} AND {IS_NOT_ZERO}"), "count(*)")
+    unique, surplus = _at_most(1, usable, "vec_id", "embedding DESC", scratch)
+    return unique, rows - surplus
+
+
+def _at_most(count: int, rows: DataFrame, key: str, order: str, scratch: Scratch) -> tuple[DataFrame, int]:
+    """The first ``count`` stored rows of each key, and how many more there are by the keys' hashes.
+
+    Those hashes are counted first, so that only the vectors of keys with too many rows are sorted and shuffled.
+    """
+    hashed = rows.withColumn("hash", F.xxhash64(key))
+    frequent = hashed.groupBy("hash").count().where(f"count > {count}")
+    frequent, (keys, surplus) = scratch.measured(frequent, f"array(count(*), sum(count - {count}))")
+    if not keys:
+        return rows, 0
+    frequent = broadcast_if_small(frequent.select("hash"), 64 * keys)
+    firsts = top_per_key(hashed.join(frequent, "hash", "left_semi"), ["hash", key], order, count).drop("position")
+    return hashed.join(frequent, "hash", "left_anti").unionByName(firsts).select(*rows.columns), surplus
 
 
 def _slices(rows: pa.Table | pa.RecordBatch, size: int) -> Iterator[pa.Table | pa.RecordBatch]:
@@ -197,6 +214,16 @@ def _best(keys: np.ndarray, count: int) -> np.ndarray:
     return np.partition(keys, min(count, keys.shape[1]) - 1, axis=1)[:, :count]
 
 
+def _offer(best: np.ndarray, queries: np.ndarray, keys: np.ndarray) -> None:
+    """Merge keys into the :func:`_best` of their ascending ``queries``. Those beyond the last cost little."""
+    better = keys < best[queries, -1]
+    improved, firsts, lines = np.unique(queries[better], return_index=True, return_inverse=True)
+    places = np.arange(len(lines)) - firsts[lines]
+    offered = np.full((len(improved), places.max(initial=0) + 1), np.inf, complex)
+    offered[lines, places] = keys[better]
+    best[improved] = _best(np.hstack([best[improved], offered]), best.shape[1])
+
+
 def _true_neighbours(entries: DataFrame, queries: pa.ChunkedArray, count: int) -> DataFrame:
     """``query, permutation``: the nearest entries of a few queries, numbered from zero, by comparing with all."""
     shared = Shared(entries.sparkSession, to_matrix(queries, longest(queries)))
@@ -283,13 +310,13 @@ class _Reader:
             for place in range(self.postings - 1):
                 settled |= read[np.ix_(permutations[rows, place], readers)] & (place < places)[:, None]
             distances[settled] = np.iinfo(distances.dtype).max
+            # A query that has found too few so far looks as far beyond the radius as it must.
+            near, wanting = distances <= self.effort.radius, np.flatnonzero(np.isinf(best[readers, -1]))
             last = min(self.count, len(rows)) - 1
-            radii = np.maximum(self.effort.radius, np.partition(distances, last, axis=0)[last])
-            posting, reader = np.nonzero((distances <= radii) & ~settled)
-
-            keys = np.full((len(readers), len(rows)), np.inf, complex)
-            keys[reader, posting] = 1j * rows[posting] - _products(vectors, rows[posting], asked, readers[reader])
-            best[readers] = _best(np.hstack([best[readers], keys]), self.count)
+            near[:, wanting] |= distances[:, wanting] <= np.partition(distances[:, wanting], last, axis=0)[last]
+            reader, posting = np.nonzero((near & ~settled).T)
+            asking, held = readers[reader], rows[posting]
+            _offer(best, asking, 1j * held - _products(vectors, held, asked, asking))
         return best
 
 

@@ -11,6 +11,7 @@ from zonewise.llm.vectors import longest, to_matrix
 # precision, so every task finds the same order whatever its batches are.
 _RESOLUTION = 2**24
 _PRODUCTS_AT_ONCE = 2**20
+_PIVOT_BITS = 15
 
 
 class Pivots:
@@ -34,20 +35,19 @@ class Pivots:
 
     def permutations(self, vectors: pa.Array, length: int) -> np.ndarray:
         """For each vector to be indexed, its ``length`` nearest pivots, nearest first."""
-        distances = self._distances(vectors, self._scale)
-        nearest = np.argpartition(distances, length - 1, axis=1)[:, :length]
-        order = np.lexsort((nearest, np.take_along_axis(distances, nearest, axis=1)))
-        return np.take_along_axis(nearest, order, axis=1).astype(np.int16)
+        return _in_order(np.partition(self._keys(vectors, self._scale), length - 1, axis=1)[:, :length])
 
     def query_ranks(self, queries: pa.Array | pa.ChunkedArray) -> np.ndarray:
         """The place of each pivot (a row) in the order of each query (a column)."""
-        orders = np.argsort(self._distances(queries, np.finfo(float).tiny), axis=1, kind="stable")
+        orders = _in_order(self._keys(queries, np.finfo(float).tiny))
         ranks = np.empty((len(self), len(queries)), np.int16)
         np.put_along_axis(ranks.T, orders, np.arange(len(self), dtype=np.int16), axis=1)
         return ranks
 
-    def _distances(self, vectors: pa.Array | pa.ChunkedArray, scale: float) -> np.ndarray:
-        return self._offsets - self._on_sphere(to_matrix(vectors, self._width), scale) @ self._points.T
+    def _keys(self, vectors: pa.Array | pa.ChunkedArray, scale: float) -> np.ndarray:
+        """For each vector and pivot, a long that holds a quarter of their distance and then the pivot's number."""
+        distances = self._offsets - self._on_sphere(to_matrix(vectors, self._width), scale) @ self._points.T
+        return (distances / 4).astype(np.int64) << _PIVOT_BITS | np.arange(len(self))
 
     @staticmethod
     def _on_sphere(vectors: np.ndarray, scale: float) -> np.ndarray:
@@ -56,9 +56,16 @@ class Pivots:
         return np.rint(np.hstack([vectors / radii, np.sqrt(1 - (norms / radii) ** 2)]) * _RESOLUTION)
 
 
+def _in_order(keys: np.ndarray) -> np.ndarray:
+    return (np.sort(keys, axis=1) & (2**_PIVOT_BITS - 1)).astype(np.int16)
+
+
 def footrule(permutations: np.ndarray, query_ranks: np.ndarray) -> np.ndarray:
     """Spearman's footrule between each vector (a row) and query (a column), over the pivots that the vector lists."""
-    distances = np.zeros((len(permutations), query_ranks.shape[1]), np.int32)
+    narrowest = np.uint16 if len(query_ranks) * permutations.shape[1] < 2**16 else np.uint32
+    distances = np.zeros((len(permutations), query_ranks.shape[1]), narrowest)
     for place, pivots in enumerate(permutations.T):
-        distances += np.abs(query_ranks.take(pivots, axis=0) - np.int16(place))
+        moved = query_ranks.take(pivots, axis=0)
+        moved -= place
+        distances += np.abs(moved, out=moved).view(np.uint16)
     return distances
