@@ -42,7 +42,8 @@ def lookup(
     """
     keys = [keys] if isinstance(keys, str) else keys
     key_hash = f"xxhash64({', '.join(keys)})"
-    fact_salt, dimension_salts = key_hash, f"array({key_hash})"
+    # One bit is salt enough here. The whole hash would add eight bytes that do not compress to every shuffled row.
+    fact_salt, dimension_salts = f"{key_hash} & 1", f"array({key_hash} & 1)"
     if hot:
         parts = f"CASE {key_hash} {' '.join(f'WHEN {key}L THEN {count}' for key, count in hot.items())} ELSE 1 END"
         fact_salt, dimension_salts = f"pmod(hash(*), {parts})", f"sequence(0, {parts} - 1)"

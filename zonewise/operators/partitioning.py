@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 IDS_PER_RANGE = 2**20
 _MOST_RANGES = 1024
+_MOST_FILES_PER_FOLDER = 32
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
@@ -18,6 +19,13 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores, key)
 
 
+def is_scattered(scan: DataFrame, column: str) -> bool:
+    """Whether a scan's own tasks, writing a folder per value of ``column``, would leave many files in each."""
+    files = scan.select(F.spark_partition_id(), column).distinct()
+    count, folders = files.agg(F.count("*"), F.count_distinct(column)).first()
+    return count > _MOST_FILES_PER_FOLDER * folders
+
+
 def id_range(column: str, ids_per_range: int) -> Column:
     """``id_range``, a partition for a stored table that keeps neighbouring ids together.
 

@@ -89,10 +89,6 @@ class AddressBook:
     def _copy(self) -> BucketedCopy | None:
         return BucketedCopy.open(self._sources, "endereco", raw_addresses(self._sources).columns)
 
-    def sources(self) -> Sources:
-        """The sources with all addresses as they are found here, for a build that needs most of them."""
-        return self._sources
-
     def typed(self, batch: DataFrame) -> DataFrame:
         """The addresses that the rows point to with ``enderecoid``, each once and as they were typed."""
         with self._opening:

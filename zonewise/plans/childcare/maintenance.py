@@ -17,7 +17,7 @@ from zonewise.plans.childcare.cohorts import (
     queue_entries,
     voucher_changes,
 )
-from zonewise.plans.childcare.mart import BY_CHILD, cohort_entries, mart_rows, placed, stored_form
+from zonewise.plans.childcare.mart import BY_CHILD, cohort_entries, placed, stored_form
 from zonewise.plans.current import CurrentTable, Ledger, Step
 from zonewise.session import concurrently
 from zonewise.sources.catalog import Sources
@@ -57,8 +57,14 @@ class CurrentChildcare(CurrentTable):
         return voucher_changes(delivered, AWARD_STATES + APPROVAL_STATES, *ALL_DAYS).drop("data_referencia")
 
     def _build(self, period: Period) -> DataFrame:
-        sources = self._addresses.sources().replacing(valecrechehistorico=self.ledger.table.read())
-        return mart_rows(sources, period[1], self.ledger.ids_per_range)
+        """The mart's own plan, with only the children and addresses that the period's entries lead to."""
+        whole, run_date = self.sources.replacing(valecrechehistorico=self.ledger.table.read()), period[1]
+        entries = materialize(cohort_entries(whole, run_date))
+        members = entries.selectExpr(f"{self.KEY} AS id").distinct()
+        everyone = whole.read("crianca", "id", "enderecoid", "datanascimento")
+        children = materialize(everyone.dropDuplicates(["id"]).join(members, "id"))
+        own = whole.narrowed(crianca=children, endereco=self._addresses.typed(children))
+        return stored_form(placed(entries, own, run_date), self.ledger.ids_per_range)
 
     def _due_on(self, days: Period) -> list[DataFrame]:
         births = self.sources.read("crianca", "id", "datanascimento")

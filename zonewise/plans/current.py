@@ -19,12 +19,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonewise.functions.calendar import Period, on_days
-from zonewise.operators.joins import lookup
-from zonewise.operators.partitioning import IDS_PER_RANGE, id_range
+from zonewise.operators.joins import broadcast_if_small, lookup
+from zonewise.operators.partitioning import IDS_PER_RANGE, id_range, is_scattered
+from zonewise.operators.range_join import block_of, mask_holds
 from zonewise.sources.catalog import Sources
 from zonewise.sources.revisions import Revision, Revisions
 from zonewise.sources.tables import StoredTable
-from zonewise.workspace import materialize_measuring
+from zonewise.workspace import materialize, materialize_measuring
+
+# Sets of keys are held as one bit mask per block of 64, which takes about this many bytes in a broadcast.
+_BLOCK, _BLOCK_BYTES = ["id_range", "block"], 64
 
 
 class Ledger:
@@ -37,21 +41,19 @@ class Ledger:
         self.table, self._key = StoredTable(spark, output, name, partition_by="id_range"), key
         self.ids_per_range = self.table.notes().get("ids_per_range", ids_per_range)
 
-    def record(self, facts: DataFrame, batch: int) -> None:
+    def record(self, facts: DataFrame, batch: int, rebalance: bool = True) -> None:
         """Add the facts of a batch, unless that batch is in already."""
         rows = self._in_ranges(facts).withColumn("batch", F.lit(batch))
-        self.table.append(rows, batch, {"ids_per_range": self.ids_per_range}, fold=_earliest_copies)
+        self.table.append(rows, batch, {"ids_per_range": self.ids_per_range}, _earliest_copies, rebalance)
 
     def record_unknown(self, facts: DataFrame) -> None:
         """Add, as the next batch, those of the facts that are new. If none is, no batch is made."""
-        if not self.table.exists():
-            self.record(facts, 1)
-            return
-        staged, ranges = self.stage(facts)
-        related = lookup(self.table.read(ranges), staged.select(self._key).distinct(), self._key, "left_semi")
-        unknown, found = materialize_measuring(staged.subtract(related.select(*staged.columns)), rows="count(*)")
-        if found["rows"]:
-            self.record(unknown, self.table.last_batch() + 1)
+        rows, batch = self._in_ranges(facts), 1
+        if self.table.exists():
+            rows, batch = self._unknown(rows), self.table.last_batch() + 1
+            if rows.isEmpty():
+                return
+        self.record(rows, batch, rebalance=is_scattered(rows, "id_range"))
 
     def stage(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         """Compute rows with a key once, and tell which ranges they concern."""
@@ -64,11 +66,38 @@ class Ledger:
     def _in_ranges(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("id_range", id_range(self._key, self.ids_per_range))
 
+    def _unknown(self, facts: DataFrame) -> DataFrame:
+        """The facts that the ledger lacks. Only those of records that it has met are shuffled, to be compared."""
+        delivered, ranges = self.table.stage(self._key_masks(facts, "delivered"))
+        known = self.table.read(ranges)
+        both = delivered.join(self._key_masks(known, "known"), _BLOCK).selectExpr(*_BLOCK, "delivered & known AS mask")
+        masks, found = materialize_measuring(both.where("mask != 0"), blocks="count(*)")
+        masks = broadcast_if_small(masks, found["blocks"] * _BLOCK_BYTES)
+
+        def of_records(rows: DataFrame, met: bool) -> DataFrame:
+            masked = self._in_blocks(rows).join(masks, _BLOCK, "left")
+            return masked.where(f"coalesce({mask_holds('mask', self._key)}, false) = {met}").select(*facts.columns)
+
+        news = of_records(facts, met=True).subtract(of_records(known, met=True))
+        return of_records(facts, met=False).union(materialize(news))
+
+    def _in_blocks(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("block", F.expr(block_of(self._key)))
+
+    def _key_masks(self, rows: DataFrame, name: str) -> DataFrame:
+        mask = F.expr(f"bit_or(shiftleft(1L, int({self._key} & 63))) AS {name}")
+        return self._in_blocks(rows).groupBy(*_BLOCK).agg(mask)
+
 
 def _earliest_copies(facts: DataFrame) -> DataFrame:
     return facts.groupBy(*facts.drop("batch").columns).agg(F.min("batch").alias("batch"))
 
 
+def _is_far_behind(shown: Period, period: Period) -> bool:
+    days_shown, days_missing = (shown[1] - shown[0]).days + 1, (period[1] - shown[1]).days
+    return days_missing > max(31, 4 * days_shown)
+
+
 class Step(NamedTuple):
     """What may have changed since a table was last written.
 
@@ -115,7 +144,8 @@ class CurrentTable(ABC):
         """Bring the table up to the ledger and to ``period`` in one write, and the first time to the lookup tables too.
 
         While the period only grows at its end, just the records concerned are computed again. Otherwise, as on
-        New Year's Day, the table is built anew from that period's part of the ledger.
+        New Year's Day, the table is built anew from that period's part of the ledger. So it is after a pause of
+        more than a month that has left it with under a fifth of the period, when nearly all records are concerned.
         """
         with self._revisions().pending() if self._lookups_unseen else nullcontext(Revision({})) as revision:
             self._advance(period, revision)
@@ -129,8 +159,8 @@ class CurrentTable(ABC):
         notes = {"period": list(map(str, period)), "ledger_version": ledger.version(), "batch": ledger.last_batch()}
         batch = None if self.table.is_done(notes["batch"]) else notes["batch"]
         extended = shown and shown[0] == period[0] and shown[1] <= period[1]
-        if not extended or revision.everything:
-            self.table.replace(self._build(period), batch, notes)
+        if not extended or revision.everything or _is_far_behind(shown, period):
+            self.table.replace(self._build(period), batch, notes, rebalance=not self._has_few_folders())
             return
         due = [self._concerned_by(table, keys) for table, keys in revision.keys.items()]
         if shown[1] < period[1]:
@@ -162,6 +192,10 @@ class CurrentTable(ABC):
         """The new rows of those records."""
         return changes
 
+    def _has_few_folders(self) -> bool:
+        """Whether every task of a build may write a file of its own to each."""
+        return False
+
     def _due_on(self, days: Period) -> list[DataFrame]:
         """Rows that name the records which change when these days join the period."""
         return [self.ledger.table.read().where(on_days(self.MOMENT, *days))]

@@ -15,7 +15,7 @@ from zonewise.functions.calendar import ALL_DAYS, RUN_DATE, Period, month_end, o
 from zonewise.operators.joins import find_hot_keys, lookup
 from zonewise.operators.partitioning import IDS_PER_RANGE
 from zonewise.plans.address_index import AddressIndex
-from zonewise.plans.addresses.grading import AddressBook, Grader, addresses_of
+from zonewise.plans.addresses.grading import AddressBook, Grader
 from zonewise.plans.corrections import CorrectedAddresses
 from zonewise.plans.current import CurrentTable, Ledger, Step
 from zonewise.plans.incidents.mart import (
@@ -87,10 +87,13 @@ class CurrentIncidents(CurrentTable):
         in_period = on_days(self.MOMENT, *period)
         nearby = self.ledger.table.read(self.ledger.ranges_with(in_period))
         own_rows = nearby.where(in_period)
-        places = self._grader.correct_per_zone(addresses_of(own_rows, self._addresses.sources()))
+        places = self._grader.correct_per_zone(self._addresses.cleaned(own_rows))
         incidents = self._incidents(nearby.where(in_period | F.isnull(self.MOMENT)))
         return placed_incidents(incidents, places, find_hot_keys(own_rows, "enderecoid"), *self._extra)
 
+    def _has_few_folders(self) -> bool:
+        return self.table.partition_by == BY_MONTH
+
     def _concerned_by(self, table: str, keys: DataFrame) -> DataFrame:
         return AddressIndex(self.table, self.ledger.ids_per_range).rows_at(keys)
 

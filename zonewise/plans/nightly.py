@@ -49,11 +49,14 @@ class ChangeLog:
                 rows.selectExpr(f"DATE '{period[1]}'", *self._described_by, sign).toDF(*CHANGE_KEY, "delta")
                 for rows, sign in zip(table.changes_since(self._log.last_batch() or 0), ("-1", "1"))
             ]
-            self._log.append(_net(DataFrame.union(*sides)), table.version(), fold=_net)
+            self._log.append(_net(DataFrame.union(*sides)), table.version(), fold=_net, rebalance=False)
 
     def read(self, run_dates: Sequence[date]) -> DataFrame:
-        """The net changes of the runs on those dates."""
-        return _net(self._log.read(run_dates))
+        """The net changes of the runs on those dates. A date with a single entry is net as it is stored."""
+        days = set(map(str, run_dates))
+        repeated = days & {day for day, loads in self._log.load_sizes().items() if len(loads) > 1}
+        single = self._log.read(days - repeated)
+        return single.unionByName(_net(self._log.read(repeated))) if repeated else single
 
 
 def _net(changes: DataFrame) -> DataFrame:

@@ -19,7 +19,8 @@ from zonewise.sources.files import Folder
 # Spark knows about buckets only through its catalog, so the copies are registered in this namespace.
 NAMESPACE = "zonewise_indexes"
 
-_BUCKET_BYTES, _MOST_BUCKETS = 2**27, 100_000
+# A bucket is sorted in one task's memory, where it takes several times its size on disk.
+_BUCKET_BYTES, _MOST_BUCKETS = 2**25, 100_000
 _MOST_TAIL_SHARE = 0.2
 _MOST_LISTED_IDS = 1000
 
@@ -71,7 +72,8 @@ class BucketedCopy:
 
         def found_in(rows: DataFrame) -> DataFrame:
             if len(listed) > _MOST_LISTED_IDS:
-                return rows.join(wanted, "id", "left_semi")
+                # Given ids in more parts than there are buckets, Spark would shuffle the copy to match them.
+                return rows.join(wanted.repartition(self.buckets, "id"), "id", "left_semi")
             return rows.where(f"id IN ({', '.join(f'{number}L' for number in listed)})" if listed else F.lit(False))
 
         if self.tail is None:

@@ -54,7 +54,8 @@ class Revisions:
         hashed = [self._hashed(self._sources, table) for table in sorted(whole)]
         hashed += [self._hashed(delivery.sources, table) for table in sorted(delivery.changed - whole)]
         if not known:
-            self._hashes.replace(reduce(DataFrame.union, hashed), notes={"due": sorted(whole), "everything": True})
+            notes = {"due": sorted(whole), "everything": True}
+            self._hashes.replace(reduce(DataFrame.union, hashed), notes=notes, rebalance=False)
         elif hashed:
             self._compare(materialize(reduce(DataFrame.union, hashed)), whole)
         self._files.acknowledge(delivery)

@@ -52,6 +52,9 @@ class StoredTable:
     of rows written. A write given a ``batch`` number that is already done is skipped, so a replayed
     delivery changes nothing. ``notes`` are a few values that take effect together with the rows.
     Columns whose names begin with an underscore are private to the jobs that maintain the table.
+
+    Rows are shuffled to give each partition a few files of a good size, however many tasks computed them. A writer
+    whose tasks each hold few partitions can turn that ``rebalance`` off.
     """
 
     def __init__(self, spark: SparkSession, output: str, name: str, partition_by: str | None = None):
@@ -123,15 +126,22 @@ class StoredTable:
         staged, found = materialize_measuring(rows, partitions=f"collect_set(string({self.partition_by}))")
         return staged, found["partitions"]
 
-    def replace(self, rows: DataFrame, batch: int | None = None, notes: Notes | None = None) -> int:
+    def replace(
+        self, rows: DataFrame, batch: int | None = None, notes: Notes | None = None, rebalance: bool = True
+    ) -> int:
         """Make ``rows`` the whole table."""
-        return self._write(rows, self._latest()["folders"], batch, notes or {})
+        return self._write(rows, self._latest()["folders"], batch, notes or {}, rebalance)
 
     def append(
-        self, rows: DataFrame, batch: int | None = None, notes: Notes | None = None, fold: Transform = _unchanged
+        self,
+        rows: DataFrame,
+        batch: int | None = None,
+        notes: Notes | None = None,
+        fold: Transform = _unchanged,
+        rebalance: bool = True,
     ) -> int:
         """Add ``rows``, which must have the table's columns, and :meth:`compact` the table if that is due."""
-        count = self._write(rows, [], batch, notes)
+        count = self._write(rows, [], batch, notes, rebalance)
         self.compact(fold)
         return count
 
@@ -223,7 +233,12 @@ class StoredTable:
         return rows.selectExpr(*(commit["columns"] if private else _public(commit["columns"])))
 
     def _write(
-        self, rows: DataFrame, replaced: Iterable[str], batch: int | None = None, notes: Notes | None = None
+        self,
+        rows: DataFrame,
+        replaced: Iterable[str],
+        batch: int | None = None,
+        notes: Notes | None = None,
+        rebalance: bool = True,
     ) -> int:
         if self.is_done(batch):
             return 0
@@ -235,8 +250,7 @@ class StoredTable:
         if kept:
             rows = conform(rows, previous["columns"], f"the addition to {self.name}")
 
-        # Rebalancing gives each partition a few files of a good size, however many tasks computed the rows.
-        arranged = rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+        arranged = rows.hint("rebalance", self.partition_by) if self.partition_by and rebalance else rows
         counted, written = observed(arranged, rows="count(*)")
         if self.partition_by:
             loaded = counted.withColumn("load", F.lit(load))
