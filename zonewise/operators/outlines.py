@@ -1,4 +1,8 @@
-"""From the border pieces of an overlay back to rings."""
+"""From the border pieces of an overlay back to rings.
+
+Most outlines have one way on from every point, and are followed in arrays, many shapes at a time. One that
+touches itself is walked step by step, since the way on depends on the way it came.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +10,7 @@ import cmath
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,20 +18,22 @@ from pyspark.sql import DataFrame
 
 from zonewise.functions.geometry import RING_TYPE
 from zonewise.operators.edges import EDGE
+from zonewise.operators.groups import apply_to_groups
 from zonewise.operators.rings import group_into_polygons, shapes_to_arrow
 
 Point = tuple[float, float]
 Step = tuple[Point, int | None]
 Side = tuple[float, float, float, float]
 
-_SHAPES_PER_CALL = 32
+# In place of the row of its side, for a step that is only implied.
+_VERTICAL = -1
 
 
 def trace_outlines(sides: DataFrame, layer: str) -> DataFrame:
     """The ``rings`` and ``polygons`` of every ``shape``, from sides that are directed with it to their right."""
     outline = f"layer string, shape int, rings array<{RING_TYPE}>, polygons array<array<int>>"
-    batches = sides.selectExpr("*", f"shape DIV {_SHAPES_PER_CALL} AS batch").groupBy(layer, "batch")
-    return batches.applyInArrow(_outlines, outline).withColumnRenamed("layer", layer)
+    traced = apply_to_groups(sides.withColumnRenamed(layer, "layer"), ["layer", "shape"], _outlines, outline)
+    return traced.withColumnRenamed("layer", layer)
 
 
 def _rows(table: pa.Table, *columns: str) -> Iterator[tuple]:
@@ -92,14 +98,71 @@ def _rings(sides: list[tuple]) -> list[np.ndarray]:
     return rings
 
 
-def _outlines(key: tuple[pa.Scalar, ...], sides: pa.Table) -> pa.Table:
-    by_shape = groupby(sorted(_rows(sides, "shape", "edge", "other", *EDGE)), lambda side: side[0])
-    shapes = {shape: _rings(list(own_sides)) for shape, own_sides in by_shape}
+def _numbered_points(sides: pa.Table, group: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each shape's distinct points in order, the group of each, and the numbers of the two ends of every side."""
+    x, y = (np.concatenate([sides[axis + end].to_numpy() for end in "12"]) for axis in "xy")
+    group = np.tile(group, 2)
+    order = np.lexsort((y, x, group))
+    is_new = np.diff([group[order], x[order], y[order]], prepend=-1).any(axis=0)
+    numbers = np.empty_like(order)
+    numbers[order] = is_new.cumsum() - 1
+    return np.column_stack([x, y])[order[is_new]], group[order[is_new]], numbers.reshape(2, -1)
+
+
+def _steps(start: np.ndarray, end: np.ndarray, points: int) -> np.ndarray:
+    """Like :func:`_exits`, as the start, end and row of each step. Only sides that are just a pair cancel."""
+    _, line, count = np.unique(
+        np.minimum(start, end) * points + np.maximum(start, end), return_inverse=True, return_counts=True
+    )
+    row = np.flatnonzero(((count != 2) | (np.bincount(line, start < end) != 1))[line])
+    northwards = np.cumsum(np.bincount(end, minlength=points) - np.bincount(start, minlength=points))
+    south = np.repeat(np.arange(points), abs(northwards))
+    vertical = south + (northwards[south] < 0), south + (northwards[south] > 0), np.full(len(south), _VERTICAL)
+    return np.hstack([(start[row], end[row], row), vertical])
+
+
+def _cycles(following: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each place of a permutation, the least place of its cycle and the steps that lead there."""
+    least, distance, stride = np.arange(len(following)), np.zeros_like(following), 1
+    while (better := least[following] < least).any():
+        distance = np.where(better, distance[following] + stride, distance)
+        least, following, stride = np.minimum(least, least[following]), following[following], 2 * stride
+    return least, distance
+
+
+def _unbranched_rings(sides: pa.Table, group: np.ndarray) -> dict[int, list[np.ndarray]]:
+    """By group, the :func:`_rings` of the shapes in which no two steps leave one point."""
+    points, owner, ends = _numbered_points(sides, group)
+    steps = _steps(*ends, len(points))
+    branched = np.bincount(owner, np.bincount(steps[0], minlength=len(points)) > 1) > 0
+    start, end, row = steps[:, ~branched[owner[steps[0]]]]
+    following, (arriving, leaving) = np.arange(len(points)), np.full((2, len(points)), _VERTICAL)
+    following[start], arriving[end], leaving[start] = end, row, row
+
+    is_seam = (arriving != _VERTICAL) & (leaving != _VERTICAL) & (np.bincount(ends[0], minlength=len(points)) == 1)
+    for values in (sides[name].to_numpy() for name in ("edge", "other")):
+        is_seam &= values[arriving] == values[leaving]
+    corners, (loop, distance) = start[~is_seam[start]], _cycles(following)
+    corners = corners[np.lexsort((-distance[corners], loop[corners]))]
+
+    shapes: dict[int, list[np.ndarray]] = {number: [] for number in np.flatnonzero(~branched).tolist()}
+    for ring in np.split(corners, np.flatnonzero(np.diff(loop[corners])) + 1):
+        if len(ring) >= 3:
+            shapes[owner[ring[0]]].append(points[np.concatenate([ring[-1:], ring])])
+    return shapes
+
+
+def _outlines(sides: pa.Table, group: np.ndarray) -> pa.Table:
+    traced, starts = _unbranched_rings(sides, group), group.searchsorted(np.arange(group[-1] + 2))
+    shapes = [
+        traced[number] if number in traced else _rings(sorted(_rows(sides[first:end], "shape", "edge", "other", *EDGE)))
+        for number, (first, end) in enumerate(pairwise(starts))
+    ]
     return pa.table(
         {
-            "layer": pa.repeat(key[0], len(shapes)),
-            "shape": pa.array(list(shapes), pa.int32()),
-            "rings": shapes_to_arrow(list(shapes.values())),
-            "polygons": pa.array(map(group_into_polygons, shapes.values()), pa.list_(pa.list_(pa.int32()))),
+            "layer": sides["layer"].take(starts[:-1]),
+            "shape": sides["shape"].take(starts[:-1]).cast(pa.int32()),
+            "rings": shapes_to_arrow(shapes),
+            "polygons": pa.array(map(group_into_polygons, shapes), pa.list_(pa.list_(pa.int32()))),
         }
     )

@@ -3,21 +3,24 @@
 Spark deals a layer's edges into vertical strips with equally many vertices, so a large layer is spread
 over many tasks. A task cuts its strip at every vertex and crossing. Between two cuts no edges cross, so
 they divide that slab into trapezoids, each wholly inside or outside every shape by the even-odd rule.
+A small layer is a single small strip, so a task takes many strips at a time, as the groups of one set of arrays.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from zonewise.operators.edges import EDGE, ring_edges
+from zonewise.operators.groups import apply_to_groups
 from zonewise.workspace import materialize
 
 POINTS_PER_STRIP = 2000
@@ -77,7 +80,7 @@ def shared_areas(shapes: DataFrame, layer: str) -> DataFrame:
 
     ``shapes`` have ``layer``, an integer ``shape``, ``rings`` and the layer's strip ``layout``.
     """
-    parts = _strips(shapes, layer).applyInArrow(_areas, "layer string, shape_a int, shape_b int, area double")
+    parts = _in_strips(shapes, layer, _areas, "layer string, shape_a int, shape_b int, area double")
     return parts.groupBy(F.col("layer").alias(layer), "shape_a", "shape_b").agg(F.sum("area").alias("area"))
 
 
@@ -85,7 +88,7 @@ def even_odd_area(rings: str) -> Column:
     """The area inside an odd number of a shape's rings. Its signed area would not do, as a bow tie's lobes cancel."""
 
     def areas(shapes: pa.Array) -> pa.Array:
-        return pa.array([_own_area(shape.values) for shape in shapes], pa.float64())
+        return pa.array(_own_areas(shapes))
 
     return F.arrow_udf(areas, "double")(rings)
 
@@ -98,42 +101,48 @@ def overlay(shapes: DataFrame, layer: str) -> Overlay:
     """
     schema = to_arrow_schema(StructType.fromDDL(_FOUND))
 
-    def examine(key: tuple[pa.Scalar, ...], strip: pa.Table) -> pa.Table:
+    def examine(strips: pa.Table, group: np.ndarray) -> pa.Table:
         tables = []
-        for kind, columns in _overlay_strip(strip).items():
-            common = {"layer": key[0], "strip": key[1], "kind": kind, "y_metres": strip["y_metres"][0]}
-            filled = {name: pa.repeat(common.get(name), len(columns["above"])) for name in schema.names}
-            tables.append(pa.table(filled | columns).cast(schema))
+        for kind, columns in _overlay_strips(strips, group).items():
+            row = group.searchsorted(columns["group"])
+            filled = dict.fromkeys(schema.names, pa.nulls(len(row))) | {"kind": pa.repeat(kind, len(row))}
+            filled |= {name: strips[name].take(row) for name in ("layer", "strip", "y_metres")}
+            tables.append(pa.table(filled | columns).select(schema.names).cast(schema))
         return pa.concat_tables(tables)
 
-    found = materialize(_strips(shapes, layer).applyInArrow(examine, _FOUND)).withColumnRenamed("layer", layer)
+    found = materialize(_in_strips(shapes, layer, examine, _FOUND)).withColumnRenamed("layer", layer)
     borders, gaps, doors, losses = (found.where(F.col("kind") == kind) for kind in Overlay._fields)
     return Overlay(borders, gaps, doors, losses.selectExpr(layer, "above AS shape", "area"))
 
 
-def _strips(shapes: DataFrame, layer: str) -> GroupedData:
+def _in_strips(
+    shapes: DataFrame, layer: str, function: Callable[[pa.Table, np.ndarray], pa.Table], schema: str
+) -> DataFrame:
+    """Apply a function to the edges of whole strips, given the ``group`` by which it can tell the strips apart."""
     edges = ring_edges(shapes.selectExpr("* EXCEPT (rings)", "explode_outer(rings) AS ring")).where("x1 < x2")
     first, last = "size(filter(layout, cut -> cut <= x1))", "size(filter(layout, cut -> cut < x2))"
-    return (
-        edges.selectExpr("*", f"explode_outer(sequence({first}, {last})) AS strip")
-        .selectExpr(
-            "* EXCEPT (layout)",
-            "xxhash64(x1, y1, x2, y2) AS edge",
-            "coalesce(get(layout, strip - 1), double('-inf')) AS strip_west",
-            "coalesce(get(layout, strip), double('inf')) AS strip_east",
-        )
-        .groupBy(layer, "strip")
+    dealt = edges.selectExpr("*", f"explode_outer(sequence({first}, {last})) AS strip").selectExpr(
+        "* EXCEPT (layout)",
+        "xxhash64(x1, y1, x2, y2) AS edge",
+        "coalesce(get(layout, strip - 1), double('-inf')) AS strip_west",
+        "coalesce(get(layout, strip), double('inf')) AS strip_east",
     )
+    return apply_to_groups(dealt.withColumnRenamed(layer, "layer"), ["layer", "strip"], function, schema)
 
 
 class _Pieces(NamedTuple):
-    """The edges of a strip cut into slabs, ordered by slab and then from south to north."""
+    """Edges cut into slabs, ordered by ``group``, by slab and then from south to north.
+
+    Two interpolated positions that are closer than their group's ``noise`` differ only by rounding.
+    """
 
     row: np.ndarray
+    group: np.ndarray
     x1: np.ndarray
     y1: np.ndarray
     x2: np.ndarray
     y2: np.ndarray
+    noise: np.ndarray
 
 
 def _ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -143,43 +152,63 @@ def _ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return source, np.arange(len(source)) + (stops - np.cumsum(lengths))[source]
 
 
-def _noise(pieces: _Pieces) -> float:
-    """A distance below which two interpolated positions differ only by rounding."""
-    return 16 * np.spacing(np.abs([pieces.x1, pieces.y1]).max(initial=0))
+def _pairs(major: np.ndarray, minor: np.ndarray) -> np.ndarray:
+    """Complex numbers, which sort and are searched as the pairs would be. Either part may be infinite."""
+    pairs = major.astype(complex)
+    pairs.imag = minor
+    return pairs
+
 
+def _distinct(*arrays: np.ndarray) -> np.ndarray:
+    """The sorted union of arrays, by a sort that is quick where they are in order already."""
+    values = np.sort(np.concatenate(arrays), kind="stable")
+    return np.append(values[:1], values[1:][values[1:] != values[:-1]])
 
-def _cut_strip(strip: pa.Table) -> _Pieces:
-    bounds = (strip[name][0].as_py() for name in ("strip_west", "strip_east"))
-    return _cut(np.array([strip[name].to_numpy() for name in EDGE]), *bounds)
 
+def _cut_strips(strips: pa.Table, group: np.ndarray) -> _Pieces:
+    bounds = (strips[name].to_numpy() for name in ("strip_west", "strip_east"))
+    return _cut(np.array([strips[name].to_numpy() for name in EDGE]), group, *bounds)
 
-def _cut(edges: np.ndarray, strip_west: float, strip_east: float) -> _Pieces:
+
+def _cut(edges: np.ndarray, group: np.ndarray, *bounds: np.ndarray | float) -> _Pieces:
+    """Cut each group of edges, between its west and east ``bounds``, at its own vertices and crossings."""
     x1, y1, x2, y2 = edges
-    first, last = x1.clip(strip_west, strip_east), x2.clip(strip_west, strip_east)
-    slope = (y2 - y1) / (x2 - x1)
-    cuts = np.union1d(first, last)
-    while True:
-        row, slab = _ranges(cuts.searchsorted(first), cuts.searchsorted(last))
-        west, east = cuts[slab], cuts[slab + 1]
+    first, last = _pairs(group, x1.clip(*bounds)), _pairs(group, x2.clip(*bounds))
+    slope, extent = (y2 - y1) / (x2 - x1), np.zeros(group.max(initial=0) + 1)
+    row, cuts, settled = np.arange(len(group)), _distinct(first, last), []
+    while len(row) or not settled:
+        source, slab = _ranges(cuts.searchsorted(first), cuts.searchsorted(last))
+        row, west, east = row[source], cuts.imag[slab], cuts.imag[slab + 1]
         at_west = y1[row] + slope[row] * (west - x1[row])
         at_east = np.where(east == x2[row], y2[row], y1[row] + slope[row] * (east - x1[row]))
         order = np.lexsort((at_west + at_east, slab))
-        pieces = _Pieces(*(values[order] for values in (row, west, at_west, east, at_east)))
-
-        # If any edges of a slab cross, two that are neighbours in its middle do.
-        gap_west, gap_east = np.diff(pieces.y1), np.diff(pieces.y2)
-        crossed = np.flatnonzero((np.diff(pieces.x1) == 0) & (np.minimum(gap_west, gap_east) < -_noise(pieces)))
-        share = gap_west[crossed] / (gap_west - gap_east)[crossed]
-        more_cuts = np.union1d(cuts, pieces.x1[crossed] + share * (pieces.x2 - pieces.x1)[crossed])
-        if len(more_cuts) == len(cuts):
-            return pieces
-        cuts = more_cuts
-
-
-def _cover(strip: pa.Table, pieces: _Pieces) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a trapezoid, named by the piece below it, and a strip row of a shape that covers it."""
+        slab, row, west, at_west, east, at_east = (each[order] for each in (slab, row, west, at_west, east, at_east))
+        np.maximum.at(extent, group[row], np.maximum(abs(west), abs(at_west)))
+        noise = 16 * np.spacing(extent)
+
+        # If any edges of a slab cross, two that are neighbours in its middle do. Only such slabs are cut again.
+        gap_west, gap_east = np.diff(at_west), np.diff(at_east)
+        crossed = np.flatnonzero((np.diff(slab) == 0) & (np.minimum(gap_west, gap_east) < -noise[group[row[1:]]]))
+        share = gap_west[crossed] / (gap_west[crossed] - gap_east[crossed])
+        crossing = west[crossed] + share * (east[crossed] - west[crossed])
+        inside = (west[crossed] < crossing) & (crossing < east[crossed])
+        is_cut = np.bincount(slab[crossed[inside]], minlength=len(cuts))[slab] > 0
+        settled.append([each[~is_cut] for each in (row, west, at_west, east, at_east)])
+        again = np.flatnonzero(is_cut)[row[is_cut].argsort(kind="stable")]
+        crossings = _pairs(group[row[crossed]], crossing)[inside]
+        row, first, last = row[again], cuts[slab[again]], cuts[slab[again] + 1]
+        cuts = _distinct(cuts, crossings)
+
+    row, *ends = map(np.concatenate, zip(*settled))
+    order = _pairs(group[row], ends[0]).argsort(kind="stable")
+    row = row[order]
+    return _Pieces(row, group[row], *(each[order] for each in ends), noise[group[row]])
+
+
+def _cover(shape: np.ndarray, pieces: _Pieces) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a trapezoid, named by the piece below it, and a row of a ``shape`` that covers it."""
     # A shape has an even number of pieces in every slab, which enter and leave it in turn.
-    by_shape = np.argsort(strip["shape"].to_numpy()[pieces.row], kind="stable")
+    by_shape = np.argsort(shape[pieces.row], kind="stable")
     span, trapezoid = _ranges(by_shape[0::2], by_shape[1::2])
     return trapezoid, pieces.row[by_shape[0::2]][span]
 
@@ -187,98 +216,125 @@ def _cover(strip: pa.Table, pieces: _Pieces) -> tuple[np.ndarray, np.ndarray]:
 def _trapezoid_areas(pieces: _Pieces) -> np.ndarray:
     """The area between each piece and the next; zero where they differ only by rounding."""
     height = (np.diff(pieces.y1) + np.diff(pieces.y2)) / 2
-    return np.where(height > _noise(pieces), height, 0) * (pieces.x2 - pieces.x1)[:-1]
+    return np.where(height > pieces.noise[:-1], height, 0) * (pieces.x2 - pieces.x1)[:-1]
 
 
-def _own_area(rings: pa.ListArray) -> float:
+def _own_areas(shapes: pa.ListArray) -> np.ndarray:
+    """Small shapes are measured together, and a large one alone, a strip at a time."""
+    rings = shapes.flatten()
     x, y = (axis.to_numpy() for axis in rings.flatten().flatten())
-    ends, following = np.cumsum(rings.value_lengths().to_numpy()), np.arange(1, len(x) + 1)
-    following[ends - 1] = np.append(0, ends)[:-1]
+    ring_starts, following = np.append(0, rings.value_lengths().to_numpy().cumsum()), np.arange(1, len(x) + 1)
+    following[ring_starts[1:] - 1] = ring_starts[:-1]
     edges = np.where(x < x[following], [x, y, x[following], y[following]], [x[following], y[following], x, y])
-    area = 0.0
-    for west, east in pairwise([-np.inf, *np.unique(np.sort(x)[POINTS_PER_STRIP::POINTS_PER_STRIP]), np.inf]):
-        within = np.maximum(edges[0], west) < np.minimum(edges[2], east)
-        area += _trapezoid_areas(_cut(edges[:, within], west, east))[::2].sum()
-    return area
-
 
-def _areas(key: tuple[pa.Scalar, ...], strip: pa.Table) -> pa.Table:
-    pieces = _cut_strip(strip)
+    starts = ring_starts[np.append(0, shapes.value_lengths().fill_null(0).to_numpy().cumsum())]
+    sizes, areas = np.diff(starts), np.zeros(len(shapes))
+    begins_run = (np.diff(starts[:-1] // POINTS_PER_STRIP, prepend=-1) > 0) | (sizes > POINTS_PER_STRIP)
+    for first, end in pairwise([*np.flatnonzero(begins_run), len(shapes)]):
+        run, group = slice(starts[first], starts[end]), np.repeat(np.arange(end - first), sizes[first:end])
+        layout = np.unique(np.sort(x[run])[POINTS_PER_STRIP::POINTS_PER_STRIP]) if end - first == 1 else []
+        for west, east in pairwise([-np.inf, *layout, np.inf]):
+            within = np.maximum(edges[0, run], west) < np.minimum(edges[2, run], east)
+            pieces = _cut(edges[:, run][:, within], group[within], west, east)
+            parts = np.split(_trapezoid_areas(pieces)[::2], pieces.group[::2].searchsorted(np.arange(1, end - first)))
+            areas[first:end] += [part.sum() for part in parts]
+    return areas
+
+
+def _areas(strips: pa.Table, group: np.ndarray) -> pa.Table:
+    pieces, shape = _cut_strips(strips, group), strips["shape"].to_numpy()
     area = _trapezoid_areas(pieces)
-    trapezoid, row = _cover(strip, pieces)
+    trapezoid, row = _cover(shape, pieces)
     order = np.argsort(trapezoid, kind="stable")
     order = order[area[trapezoid[order]] > 0]
-    trapezoid, shape = trapezoid[order], strip["shape"].to_numpy().astype(np.int64)[row[order]]
+    _, first_row, member = np.unique(_pairs(group, shape), return_index=True, return_inverse=True)
+    trapezoid, member = trapezoid[order], member[row[order]]
 
     a, b = _ranges(np.arange(len(trapezoid)), trapezoid.searchsorted(trapezoid, side="right"))
-    pairs, pair = np.unique(shape[a] << 32 | shape[b], return_inverse=True)
+    pairs, pair = np.unique(member[a] * len(first_row) + member[b], return_inverse=True)
+    row_a, row_b = (first_row[members] for members in divmod(pairs, len(first_row)))
     return pa.table(
         {
-            "layer": pa.repeat(key[0], len(pairs)),
-            "shape_a": (pairs >> 32).astype(np.int32),
-            "shape_b": pairs.astype(np.int32),
+            "layer": strips["layer"].take(row_a),
+            "shape_a": shape[row_a].astype(np.int32),
+            "shape_b": shape[row_b].astype(np.int32),
             "area": np.bincount(pair, area[trapezoid[a]]).astype(float),
         }
     )
 
 
-def _overlay_strip(strip: pa.Table) -> dict[str, Columns]:
-    strip = strip.sort_by([("precedence", "ascending"), ("shape", "ascending")])
+def _overlay_strips(strips: pa.Table, group: np.ndarray) -> dict[str, Columns]:
+    strips = strips.take(np.lexsort((strips["shape"].to_numpy(), strips["precedence"].to_numpy(), group)))
     settings = ("decimals", "strip_west", "strip_east", "x_metres", "y_metres")
-    decimals, west, east, *metres = (strip[name][0].as_py() for name in settings)
-    pieces, shape = _cut_strip(strip), strip["shape"].to_numpy()
-    trapezoid, row = _cover(strip, pieces)
-    winning_row = np.full(len(pieces.row), len(strip))
+    first_rows = np.flatnonzero(np.diff(group, prepend=-1))
+    decimals, west, east, *metres = (strips[name].to_numpy()[first_rows] for name in settings)
+    pieces, shape = _cut_strips(strips, group), strips["shape"].to_numpy()
+    trapezoid, row = _cover(shape, pieces)
+    winning_row = np.full(len(pieces.row), len(strips))
     np.minimum.at(winning_row, trapezoid, row)
     owner = np.append(shape, np.int32(NOBODY))[winning_row]
     ceded = shape[row] != owner[trapezoid]
-    losers, loser = np.unique(shape[row[ceded]], return_inverse=True)
-    lost = np.bincount(loser, _trapezoid_areas(pieces)[trapezoid[ceded]]) * np.prod(metres)
-
-    border = {name: getattr(pieces, name).round(decimals) for name in EDGE}
-    border |= {"edge": strip["edge"].to_numpy()[pieces.row], "above": owner}
+    losers, loser = np.unique(_pairs(group[row[ceded]], shape[row[ceded]]), return_inverse=True)
+    losses = {"group": losers.real.astype(int), "above": losers.imag.astype(int)}
+    lost = np.bincount(loser, _trapezoid_areas(pieces)[trapezoid[ceded]])
+    losses["area"] = lost * (metres[0] * metres[1])[losses["group"]]
+
+    scale = np.array([10.0**places for places in decimals.tolist()])
+    border = {name: np.rint(getattr(pieces, name) * scale[pieces.group]) / scale[pieces.group] for name in EDGE}
+    border |= {"group": pieces.group, "edge": strips["edge"].to_numpy()[pieces.row], "above": owner}
     # Coinciding pieces count as one, which the topmost stands for.
-    border = _take(border, np.diff([pieces.x1, border["y1"], border["y2"]], append=np.inf).any(axis=0))
-    border = _take(border, (np.roll(border["above"], 1) != border["above"]) & (border["x1"] != border["x2"]))
-    border, gaps, doors = _number_gaps(border, np.round([west, east], decimals), 1.5 * 10.0**-decimals, metres)
-    border = _rejoin(_take(border, np.lexsort((border["x1"], border["edge"]))))
-    border["length"] = np.hypot((border["x2"] - border["x1"]) * metres[0], (border["y2"] - border["y1"]) * metres[1])
-    return {"borders": border, "gaps": gaps, "doors": doors, "losses": {"above": losers, "area": lost}}
+    kept = np.flatnonzero(np.diff([pieces.group, pieces.x1, border["y1"], border["y2"]], append=np.inf).any(axis=0))
+    border = _take(border, kept[(np.roll(owner[kept], 1) != owner[kept]) & (border["x1"] != border["x2"])[kept]])
+    border, gaps, doors = _number_gaps(border, np.rint([west * scale, east * scale]) / scale, 1.5 / scale, metres)
+    border = _rejoin(border)
+    x_metres, y_metres = (axis[border["group"]] for axis in metres)
+    border["length"] = np.hypot((border["x2"] - border["x1"]) * x_metres, (border["y2"] - border["y1"]) * y_metres)
+    return {"borders": border, "gaps": gaps, "doors": doors, "losses": losses}
 
 
 def _number_gaps(
-    border: Columns, bounds: np.ndarray, slack: float, metres: list[float]
+    border: Columns, bounds: np.ndarray, slack: np.ndarray, metres: list[np.ndarray]
 ) -> tuple[Columns, Columns, Columns]:
-    """Unite the uncovered trapezoids that share some of a side. Return the border with its owners, gaps and doors."""
+    """Unite the uncovered trapezoids that share some of a side. Return the border with its owners, gaps and doors.
+
+    The settings are by group. The border also gets the number of the ``cut`` at which each piece begins.
+    """
     # Every slab, with pieces or not, gets a floor far to the south, so that the outside is trapezoids too.
-    cuts = np.unique(np.concatenate([border["x1"], border["x2"], bounds]))
-    at = border["x1"].searchsorted(cuts[:-1])
-    x = np.insert([border["x1"], border["x2"]], at, [cuts[:-1], cuts[1:]], axis=1)
+    ends = [_pairs(border["group"], border[name]) for name in ("x1", "x2")]
+    cuts = _distinct(*ends, *(_pairs(np.arange(len(slack)), bound) for bound in bounds))
+    slabs = np.flatnonzero(np.diff(cuts.real) == 0)
+    at = ends[0].searchsorted(cuts[slabs])
     low, owner = np.insert([border["y1"], border["y2"]], at, -_FAR, axis=1), np.insert(border["above"], at, NOBODY)
     floor = low[0] == -_FAR
     high = np.where(np.roll(floor, -1), _FAR, np.roll(low, -1, axis=1))
+    cut = np.repeat(slabs, np.diff(at, append=len(ends[0])) + 1)
+    group, x = cuts.real.astype(int)[cut], cuts.imag[[cut, cut + 1]]
+    slack = slack[group]
 
     is_door = (owner == NOBODY) & (high - low > slack)
     west, east = map(np.flatnonzero, is_door)
-    first = (x + 1j * high)[0, west].searchsorted((x + 1j * (low + slack))[1, east], side="right")
-    end = (x + 1j * low)[0, west].searchsorted((x + 1j * (high - slack))[1, east])
+    first = _pairs(cut[west], high[0, west]).searchsorted(_pairs(cut[east] + 1, low[1, east] + slack[east]), "right")
+    end = _pairs(cut[west], low[0, west]).searchsorted(_pairs(cut[east] + 1, high[1, east] - slack[east]))
     left, right = _ranges(first, np.maximum(first, end))
     left, right = east[left], west[right]
     gap = _least_linked(np.where(floor | np.roll(floor, -1), 0, np.arange(len(owner))), left, right)
-    owner = np.where(owner == NOBODY, -gap, owner)
+    inner = np.flatnonzero((owner == NOBODY) & (gap > 0))
+    # Counted from the start of its strip, a gap's number does not depend on the strips that are beside it here.
+    owner[inner] = group.searchsorted(group[inner]) - gap[inner]
 
-    inner = owner < NOBODY
+    x_metres, y_metres = (axis[group[inner]] for axis in metres)
     shared = np.minimum(high[1, left], high[0, right]) - np.maximum(low[1, left], low[0, right])
-    width, heights = (x[1, inner] - x[0, inner]) * metres[0], (high - low).sum(axis=0)[inner] * metres[1]
-    outline = heights - 2 * metres[1] * np.bincount(left, shared, len(owner))[inner]
-    outline += sum(np.hypot(width, (y[1, inner] - y[0, inner]) * metres[1]) for y in (low, high))
-    numbers, number = np.unique(owner[inner], return_inverse=True)
-    gaps = {"above": numbers, "area": np.bincount(number, width * heights / 2), "length": np.bincount(number, outline)}
+    width, heights = (x[1, inner] - x[0, inner]) * x_metres, (high[:, inner] - low[:, inner]).sum(axis=0) * y_metres
+    outline = heights - 2 * y_metres * np.bincount(left, shared, len(owner))[inner]
+    outline += sum(np.hypot(width, (y[1, inner] - y[0, inner]) * y_metres) for y in (low, high))
+    places, number = np.unique(gap[inner], return_inverse=True)
+    gaps = {"group": group[places], "above": owner[places]}
+    gaps |= {"area": np.bincount(number, width * heights / 2), "length": np.bincount(number, outline)}
 
-    is_door &= (x == bounds[:, None]) & np.isfinite(x)
-    doors = {"above": owner[np.nonzero(is_door)[1]], "x1": x[is_door], "y1": low[is_door], "y2": high[is_door]}
-    doors["slack"] = np.full(len(doors["above"]), slack)
-    return border | {"above": owner[~floor], "below": np.roll(owner, 1)[~floor]}, gaps, doors
+    is_door &= (x == bounds[:, group]) & np.isfinite(x)
+    doors = _take({"group": group, "above": owner, "slack": slack}, np.nonzero(is_door)[1])
+    doors |= {"x1": x[is_door], "y1": low[is_door], "y2": high[is_door]}
+    return border | _take({"above": owner, "below": np.roll(owner, 1), "cut": cut}, ~floor), gaps, doors
 
 
 def _least_linked(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -296,10 +352,13 @@ def _take(border: Columns, rows: np.ndarray) -> Columns:
 
 def _rejoin(border: Columns) -> Columns:
     """Make one piece of an edge's successive pieces between the same two shapes, unless another meets them."""
-    west, east = border["x1"] + 1j * border["y1"], border["x2"] + 1j * border["y2"]
-    _, point, meeting = np.unique(np.concatenate([west, east]), return_inverse=True, return_counts=True)
-    starts = (np.roll(east, 1) != west) | (meeting[point[: len(west)]] > 2)
+    west, east = _pairs(border["cut"], border["y1"]), _pairs(border["cut"] + 1, border["y2"])
+    points = np.sort(np.concatenate([west, east, [np.inf] * 2]), kind="stable")
+    is_junction = points[points.searchsorted(west) + 2] == west
+    order = np.lexsort((border["edge"], border["group"]))
+    before = np.roll(order, 1)
+    starts = (east[before] != west[order]) | is_junction[order]
     for name in ("edge", "below", "above"):
-        starts |= np.roll(border[name], 1) != border[name]
-    ends = np.roll(starts, -1)
-    return _take(border, starts) | {name: border[name][ends] for name in ("x2", "y2")}
+        starts |= border[name][before] != border[name][order]
+    ends = order[np.roll(starts, -1)]
+    return _take(border, order[starts]) | {name: border[name][ends] for name in ("x2", "y2")}
